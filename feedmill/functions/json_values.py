@@ -6,7 +6,7 @@ must keep the form they were sent in (`1.50` is not `1.5` to the API that issued
 therefore also remembers the source text, and goes back to it for just those values.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column
@@ -23,6 +23,23 @@ _TOKEN = rf'{_STRING_TOKEN}|[-0-9][-+.0-9eE]*+|[^"0-9-]++'
 # A Unicode noncharacter. It marks numbers that pass through Spark's JSON writer as strings.
 _NUMBER_MARK = "\uffff"
 
+# One move along a path, through a VARIANT and through JSON text in which the path is known to exist.
+_MOVE_IN_VALUE = """(node, step) -> coalesce(
+    try_element_at(try_cast(node AS MAP<STRING, VARIANT>), step.name),
+    get(try_cast(node AS ARRAY<VARIANT>), step.index),
+    if(step.name IS NULL AND try_cast(node AS ARRAY<VARIANT>) IS NULL, node, NULL))"""
+_MOVE_IN_TEXT = """(node, step) -> coalesce(
+    if(startswith(node, '['), get(from_json(node, 'ARRAY<STRING>'), step.index), NULL),
+    try_element_at(from_json(node, 'MAP<STRING, STRING>'), step.name),
+    node)"""
+
+# The ends of such a walk through text. The first unquotes the marked numbers. The writer has also
+# escaped surrogate pairs, so it escapes everything else and reads the whole as a JSON string.
+_AS_WRITTEN = rf"""node -> cast(try_parse_json('"' || regexp_replace(
+    regexp_replace(node, r'(?:\A|"){_NUMBER_MARK}([-+.0-9eE]+)(?:"|\z)', '$1'),
+    r'(\\)\\|\\(?!uD[89A-F])|"', r'\\$0$1') || '"') AS STRING)"""
+_AS_ELEMENTS = "node -> if(startswith(node, '['), from_json(node, 'ARRAY<STRING>'), array(node))"
+
 
 @dataclass(frozen=True, eq=False)
 class Json:
@@ -35,9 +52,12 @@ class Json:
     value: Column
     source: Column
     path: paths.Path = ()
+    _below: dict[str, "Json"] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, dotted_path: str) -> "Json":
-        return self.at(paths.dotted(dotted_path))
+        if dotted_path not in self._below:
+            self._below[dotted_path] = self.at(paths.dotted(dotted_path))
+        return self._below[dotted_path]
 
     def at(self, path: paths.Path) -> "Json":
         """The value at a path below this one."""
@@ -49,6 +69,8 @@ class Json:
                 return Json(value, self.source, self.path + path)
         else:
             value = follow(self.value, paths.as_column(path))
+        if self._is_root:
+            return Json(value, self.source, path)
         return Json(value, self.source, F.concat(*map(paths.as_column, (self.path, path))))
 
     @cached_property
@@ -122,16 +144,24 @@ class Json:
 
         Missing and null values have no text.
         """
-        written = _unmark(_marked_at(self.source, self.path))
+        written = self._from_source(_AS_WRITTEN)
         return F.coalesce(F.when(needs_source(self.value), written), _read(self.value, "string"))
 
     @cached_property
     def element_sources(self) -> Column:
         """A `source` for each element of an array, or for the value alone if it is no array."""
-        return bind(
-            _marked_at(self.source, self.path),
-            lambda text: F.when(_is_array_text(text), _element_texts(text)).otherwise(F.array(text)),
-        )
+        return self._from_source(_AS_ELEMENTS)
+
+    @property
+    def _is_root(self) -> bool:
+        return isinstance(self.path, tuple) and not self.path
+
+    def _from_source(self, finish: str) -> Column:
+        marked = F.regexp_replace(F.ltrim(self.source, F.lit(" \t\r\n")), _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+        if self._is_root:
+            marked = F.get_json_object(marked, "$")
+        steps = paths.as_column(self.path)
+        return F.call_function("aggregate", steps, marked, F.expr(_MOVE_IN_TEXT), F.expr(finish))
 
 
 def parse(text: Column) -> Column:
@@ -152,16 +182,7 @@ def parse(text: Column) -> Column:
 
 def follow(value: Column, steps: Column) -> Column:
     """The VARIANT that a column of steps leads to."""
-
-    def move(node: Column, step: Column) -> Column:
-        name, elements = step["name"], elements_of(node)
-        return F.coalesce(
-            F.try_element_at(members_of(node), name),
-            F.get(elements, step["index"]),
-            F.when(F.isnull(name) & F.isnull(elements), node),
-        )
-
-    return F.aggregate(steps, value, move)
+    return F.call_function("aggregate", steps, value, F.expr(_MOVE_IN_VALUE))
 
 
 def is_object(value: Column) -> Column:
@@ -269,38 +290,5 @@ def _fixed_step(node: Column, step: paths.Step) -> Column:
     return F.coalesce(F.try_variant_get(node, f"$[{step.index}]", "variant"), other)
 
 
-def _marked_at(source: Column, path: paths.Path) -> Column:
-    """The text at a path that is known to exist, its numbers turned into marked strings."""
-
-    def move(node: Column, step: Column) -> Column:
-        member = F.try_element_at(F.from_json(node, "map<string, string>"), step["name"])
-        element = F.get(_element_texts(node), step["index"])
-        return F.coalesce(F.when(_is_array_text(node), element), member, node)
-
-    marked = F.regexp_replace(source, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
-    # The extra array makes the first move strip the layout and unquote a lone number.
-    steps = F.concat(paths.as_column((paths.Step(None, 0),)), paths.as_column(path))
-    return F.aggregate(steps, F.concat(F.lit("["), marked, F.lit("]")), move)
-
-
-def _unmark(text: Column) -> Column:
-    """Give marked numbers their written form back, and undo the writer's surrogate escapes."""
-    plain = F.regexp_replace(text, rf'(?:\A|"){_NUMBER_MARK}([-+.0-9eE]+)(?:"|\z)', "$1")
-    return _map_tokens(
-        plain,
-        lambda token: F.coalesce(
-            F.when(F.contains(token, F.lit("\\uD")), F.to_json(F.try_parse_json(token))), token
-        ),
-    )
-
-
 def _map_tokens(text: Column, change) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), change), "")
-
-
-def _is_array_text(text: Column) -> Column:
-    return F.startswith(text, F.lit("["))
-
-
-def _element_texts(text: Column) -> Column:
-    return F.from_json(text, "array<string>")

@@ -1,5 +1,6 @@
 """Paths into JSON values: RFC 6901 pointers and dotted paths, fixed or taken from a column."""
 
+import json
 import re
 from typing import NamedTuple
 
@@ -75,9 +76,8 @@ def as_column(path: Path) -> Column:
     """Any path as a column of steps."""
     if isinstance(path, Column):
         return path
-    if path is None:
-        return F.lit(None).cast(STEPS_TYPE)
-    return F.array(*(_step(F.lit(name), F.lit(index)) for name, index in path)).cast(STEPS_TYPE)
+    steps = None if path is None else json.dumps([step._asdict() for step in path])
+    return F.from_json(F.lit(steps), STEPS_TYPE)
 
 
 def escape_token(name: Column) -> Column:

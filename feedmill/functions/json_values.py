@@ -1,12 +1,17 @@
 """Schemaless JSON as columns.
 
 A document is parsed once into a VARIANT, which answers every question about types and values.
-A VARIANT sorts members and normalises numbers, though, while ids, offsets and encrypted fields
-must keep the form they were sent in (`1.50` is not `1.5` to the API that issued it). `Json`
-therefore also remembers the source text, and goes back to it for just those values.
+Two things about VARIANTs shape this module:
+
+* Taking a container out of one rebuilds it, which costs half as much as parsing it. `Json`
+  therefore reads each value straight from the root, and only as the type that is asked for.
+* They sort members and normalise numbers, while ids, offsets and encrypted fields must keep the
+  form they were sent in: `1.50` is not `1.5` to the API that issued it. `Json` therefore also
+  remembers the source text, and goes back to it for just those values.
 """
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column
@@ -16,43 +21,63 @@ from feedmill.functions import paths
 from feedmill.functions.arrays import bind
 from feedmill.functions.text import to_integer, to_number
 
-_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
-_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING_TOKEN})*+)([-+.0-9eE]++)'
-_TOKEN = rf'{_STRING_TOKEN}|[-0-9][-+.0-9eE]*+|[^"0-9-]++'
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_REST})*+)([-+.0-9eE]++)'
+_TOKEN = rf'"{_STRING_REST}|[-0-9][-+.0-9eE]*+|[^"0-9-]++'
 
 # A Unicode noncharacter. It marks numbers that pass through Spark's JSON writer as strings.
-_NUMBER_MARK = "\uffff"
+_MARK = "\uffff"
 
-# One move along a path, through a VARIANT and through JSON text in which the path is known to exist.
+# One move along a path: through a VARIANT, and through text in which the path is known to exist.
 _MOVE_IN_VALUE = """(node, step) -> coalesce(
     try_element_at(try_cast(node AS MAP<STRING, VARIANT>), step.name),
     get(try_cast(node AS ARRAY<VARIANT>), step.index),
-    if(step.name IS NULL AND try_cast(node AS ARRAY<VARIANT>) IS NULL, node, NULL))"""
+    if(step.name IS NULL AND try_cast(node AS ARRAY<BOOLEAN>) IS NULL, node, NULL))"""
 _MOVE_IN_TEXT = """(node, step) -> coalesce(
     if(startswith(node, '['), get(from_json(node, 'ARRAY<STRING>'), step.index), NULL),
-    try_element_at(from_json(node, 'MAP<STRING, STRING>'), step.name),
-    node)"""
+    if(step.name IS NULL, node, from_json(node, 'MAP<STRING, STRING>')[step.name]))"""
 
-# The ends of such a walk through text. The first unquotes the marked numbers. The writer has also
+# The two ends of a walk through text. The first unquotes the marked numbers. The writer has also
 # escaped surrogate pairs, so it escapes everything else and reads the whole as a JSON string.
-_AS_WRITTEN = rf"""node -> cast(try_parse_json('"' || regexp_replace(
-    regexp_replace(node, r'(?:\A|"){_NUMBER_MARK}([-+.0-9eE]+)(?:"|\z)', '$1'),
-    r'(\\)\\|\\(?!uD[89A-F])|"', r'\\$0$1') || '"') AS STRING)"""
+_AS_WRITTEN = rf"""node -> if(startswith(node, '{_MARK}'), substr(node, 2),
+    cast(try_parse_json('"' || regexp_replace(
+        regexp_replace(node, '"{_MARK}([-+.0-9eE]+)"', '$1'),
+        r'(\\)\\|\\(?!uD[89A-F])|"', r'\\$0$1') || '"') AS STRING))"""
 _AS_ELEMENTS = "node -> if(startswith(node, '['), from_json(node, 'ARRAY<STRING>'), array(node))"
 
+# The JSON type of a scalar, by the first letters of its VARIANT type.
+_SCALAR_KINDS = """map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
+    'BOO', 'boolean', 'VOI', 'null')"""
+
+
+def parse(text: Column) -> Column:
+    """The parsed form of a text for `Json.parsed`; null unless all of it is one JSON value.
+
+    Spark's parser stops after the first value and ignores the rest. Parsing the text inside an
+    array, in front of a known last element, exposes anything that trails it.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+    is_whole = F.expr(f"pair -> try_variant_get(pair, '$[1]', 'string') = '{_MARK}'")
+    return F.get(F.call_function("filter", F.array(pair), is_whole), 0)
+
 
 @dataclass(frozen=True, eq=False)
 class Json:
-    """A JSON value in each row, with typed readers that give null instead of coercing.
+    """The JSON value at `path` in the VARIANT `root`, whose text is `source` if that is known.
 
-    `value` is the VARIANT, which is SQL null where the value is missing. It was found by
-    following `path` from the root of the JSON text `source`.
+    The typed readers give null for a value of another type; they never coerce.
     """
 
-    value: Column
-    source: Column
+    root: Column
+    source: Column | None = None
     path: paths.Path = ()
-    _below: dict[str, "Json"] = field(default_factory=dict, repr=False)
+    _start: str = "$"
+    _below: dict[str, "Json"] = field(default_factory=dict, init=False, repr=False)
+
+    @classmethod
+    def parsed(cls, document: Column, source: Column) -> "Json":
+        """The document that `parse` has made of `source`."""
+        return cls(document, source, (), "$[0]")
 
     def __getitem__(self, dotted_path: str) -> "Json":
         if dotted_path not in self._below:
@@ -61,72 +86,84 @@ class Json:
 
     def at(self, path: paths.Path) -> "Json":
         """The value at a path below this one."""
-        if isinstance(path, tuple):
-            value = self.value
-            for step in path:
-                value = _fixed_step(value, step)
-            if isinstance(self.path, tuple):
-                return Json(value, self.source, self.path + path)
-        else:
-            value = follow(self.value, paths.as_column(path))
-        if self._is_root:
-            return Json(value, self.source, path)
-        return Json(value, self.source, F.concat(*map(paths.as_column, (self.path, path))))
+        return replace(self, path=paths.join(self.path, path))
+
+    @cached_property
+    def value(self) -> Column:
+        """The value as a VARIANT, which is SQL null where the value is missing."""
+        return self.root if paths.is_root(self.path) and self._start == "$" else self._read("variant")
 
     @cached_property
     def exists(self) -> Column:
         """Whether there is a value, even a JSON null."""
-        return F.isnotnull(self.value)
+        return F.isnotnull(self.root if paths.is_root(self.path) else self.value)
 
     @cached_property
     def has_value(self) -> Column:
         """Whether the value is neither missing nor null."""
-        return self.exists & ~F.is_variant_null(self.value)
+        return ~F.is_variant_null(F.coalesce(self.value, F.parse_json(F.lit("null"))))
 
     @cached_property
     def is_object(self) -> Column:
         """Whether the value is an object; never null."""
-        return is_object(self.value)
+        return F.isnotnull(self._read("struct<>"))
+
+    @cached_property
+    def length(self) -> Column:
+        """The number of an array's elements, counted without taking them out."""
+        return F.array_size(self._read("array<boolean>"))
 
     @cached_property
     def kind(self) -> Column:
         """`object`, `array`, `string`, `number`, `boolean` or `null`; SQL null if missing."""
-        return kind_of(self.value)
+        scalar = F.try_element_at(F.expr(_SCALAR_KINDS), F.substring(self._type, 1, 3))
+        return F.when(self.is_object, "object").when(F.isnotnull(self.length), "array").otherwise(scalar)
 
     @cached_property
     def members(self) -> Column:
         """An object as a map of VARIANTs."""
-        return members_of(self.value)
+        return self._read("map<string, variant>")
+
+    @cached_property
+    def names(self) -> Column:
+        """The names of an object's members, listed without taking the members out."""
+        return F.map_keys(self._read("map<string, struct<>>"))
+
+    @cached_property
+    def element_names(self) -> Column:
+        """The member names that occur in the objects of an array."""
+        objects = F.array_compact(self._read("array<map<string, struct<>>>"))
+        return F.flatten(F.transform(objects, lambda members: F.map_keys(members)))
 
     @cached_property
     def elements(self) -> Column:
         """An array as an array of VARIANTs."""
-        return elements_of(self.value)
+        return self._read("array<variant>")
 
     @cached_property
     def string(self) -> Column:
         """A string's content."""
-        return string_of(self.value)
+        return self._only("STRING", "string")
 
     @cached_property
     def boolean(self) -> Column:
         """`true` or `false`, unquoted."""
-        return _typed(self.value, "BOOLEAN", "boolean")
+        return self._only("BOOLEAN", "boolean")
 
     @cached_property
     def number(self) -> Column:
         """Any number as a double."""
-        return number_of(self.value)
+        return self._only("BIGINT|DECIMAL|DOUBLE", "double")
 
     @cached_property
     def integer(self) -> Column:
         """A number that is written as an integer and fits 64 bits."""
-        return _typed(self.value, "BIGINT", "bigint")
+        return self._only("BIGINT", "bigint")
 
     @cached_property
     def whole_part(self) -> Column:
         """Any number cut toward zero, if that fits 64 bits."""
-        return number_of(self.value, "bigint")
+        return self._only("BIGINT|DECIMAL|DOUBLE", "bigint")
 
     @cached_property
     def loose_number(self) -> Column:
@@ -138,157 +175,114 @@ class Json:
         """A number cut toward zero, or a string that holds an integer, within 64 bits."""
         return F.coalesce(self.whole_part, to_integer(self.string))
 
+    @cached_property
+    def needs_source(self) -> Column:
+        """Whether the VARIANT may print otherwise than it was written: fractions and containers."""
+        return self._is("DECIMAL|DOUBLE|OBJECT|ARRAY")
+
     @cached_property
     def text(self) -> Column:
         """A string's content, else compact JSON with numbers and member order as written.
 
         Missing and null values have no text.
         """
-        written = self._from_source(_AS_WRITTEN)
-        return F.coalesce(F.when(needs_source(self.value), written), _read(self.value, "string"))
+        printed = F.try_variant_get(self.value, "$", "string")
+        if self.source is None:
+            return printed
+        return F.coalesce(F.when(self.needs_source, self._from_source(_AS_WRITTEN)), printed)
 
     @cached_property
     def element_sources(self) -> Column:
         """A `source` for each element of an array, or for the value alone if it is no array."""
         return self._from_source(_AS_ELEMENTS)
 
-    @property
-    def _is_root(self) -> bool:
-        return isinstance(self.path, tuple) and not self.path
-
-    def _from_source(self, finish: str) -> Column:
-        marked = F.regexp_replace(F.ltrim(self.source, F.lit(" \t\r\n")), _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
-        if self._is_root:
-            marked = F.get_json_object(marked, "$")
-        steps = paths.as_column(self.path)
-        return F.call_function("aggregate", steps, marked, F.expr(_MOVE_IN_TEXT), F.expr(finish))
-
-
-def parse(text: Column) -> Column:
-    """Text as a VARIANT; null unless all of it is one valid JSON value.
-
-    Spark's parser stops after the first value and ignores the rest. Parsing the text inside an
-    array, in front of a known last element, exposes anything that trails it.
-    """
-    closed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_NUMBER_MARK}"]')))
-    return bind(
-        closed,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _NUMBER_MARK,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )
-
-
-def follow(value: Column, steps: Column) -> Column:
-    """The VARIANT that a column of steps leads to."""
-    return F.call_function("aggregate", steps, value, F.expr(_MOVE_IN_VALUE))
-
-
-def is_object(value: Column) -> Column:
-    """Whether a VARIANT is an object, without reading its members."""
-    return F.isnotnull(_read(value, "struct<>"))
-
-
-def members_of(value: Column) -> Column:
-    """A VARIANT object as a map of VARIANTs; null for other values."""
-    return _read(value, "map<string, variant>")
-
-
-def elements_of(value: Column) -> Column:
-    """A VARIANT array as an array of VARIANTs; null for other values."""
-    return _read(value, "array<variant>")
-
+    @cached_property
+    def _type(self) -> Column:
+        return F.schema_of_variant(self.value)
 
-def string_of(value: Column) -> Column:
-    """The content of a VARIANT string; null for other values."""
-    return _typed(value, "STRING", "string")
+    def _is(self, variant_types: str) -> Column:
+        return F.rlike(self._type, F.lit(rf"\A(?:{variant_types})"))
 
+    def _only(self, variant_types: str, spark_type: str) -> Column:
+        return F.when(self._is(variant_types), self._read(spark_type))
 
-def number_of(value: Column, spark_type: str = "double") -> Column:
-    """A VARIANT number as the given type; null for other values, quoted numbers included."""
-    is_number = F.rlike(F.schema_of_variant(value), F.lit(r"\A(?:BIGINT|DECIMAL|DOUBLE)"))
-    return F.when(is_number, _read(value, spark_type))
+    def _read(self, spark_type: str) -> Column:
+        return F.try_variant_get(*self._location, spark_type)
 
+    @cached_property
+    def _location(self) -> tuple[Column, Column | str]:
+        """A VARIANT and a path in Spark's notation. Steps which that cannot say are taken first."""
+        node, route = self.root, self._start
+        if not isinstance(self.path, tuple):
+            path = paths.as_column(self.path)
+            direct, start = path["direct"], F.try_variant_get(node, route, "variant")
+            stepwise = F.call_function("aggregate", path["steps"], start, F.expr(_MOVE_IN_VALUE))
+            node = F.when(F.isnull(direct), stepwise).otherwise(node)
+            return node, F.coalesce(F.concat(F.lit(route), direct), F.lit("$"))
+        for step in self.path:
+            if step.direct is None:
+                node, route = _take(Json(node, None, (), route), step), "$"
+            else:
+                route += step.direct
+        return node, route
 
-def kind_of(value: Column) -> Column:
-    """The JSON type of a VARIANT."""
-    kinds = F.expr(
-        "map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',"
-        " 'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array')"
-    )
-    other = F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
-    return F.coalesce(F.when(is_object(value), "object"), other)
+    def _from_source(self, finish: str) -> Column:
+        marked = F.regexp_replace(F.ltrim(self.source, F.lit(" \t\r\n")), _NEXT_NUMBER, f'$1"{_MARK}$2"')
+        steps = paths.as_column(self.path)["steps"]
+        return F.call_function("aggregate", steps, marked, F.expr(_MOVE_IN_TEXT), F.expr(finish))
 
 
-def needs_source(value: Column) -> Column:
-    """Whether a VARIANT may print otherwise than it was written: fractions and containers."""
-    return F.rlike(F.schema_of_variant(value), F.lit(r"\A(?:DECIMAL|DOUBLE|OBJECT|ARRAY)"))
+def skeleton(text: Column) -> Column:
+    """Valid JSON with every string emptied and every number 0: equal for equally built documents."""
+    emptied = F.regexp_replace(text, rf'("{_STRING_REST}\s*+:)|("){_STRING_REST}', "$1$2$2")
+    return F.regexp_replace(emptied, _NEXT_NUMBER, r"$1\0")
 
 
 def canonical(value: Column) -> Column:
-    """JSON text that is equal for equal values, whatever their order, layout and notation."""
+    """JSON text that is equal for equal VARIANTs, whatever the notation of their numbers."""
+    # Only numbers that came with an exponent are doubles, and only those print with `.0` or `E`.
+    as_double = r"[0-9]\.0(?![0-9])|[0-9]E-?[0-9]"
 
     def plain(token: Column) -> Column:
-        double = token.try_cast("double")
+        double = F.when(token.rlike(as_double), token.try_cast("double"))
         decimal = double.try_cast("decimal(38, 18)")
-        return F.when(decimal.cast("double") == double, F.to_json(decimal.cast("variant"))).otherwise(
-            token
-        )
+        return F.when(decimal.cast("double") == double, F.to_json(decimal.cast("variant"))).otherwise(token)
 
-    # Only numbers that came with an exponent are doubles, and only those print with `.0` or `E`.
-    printed_as_double = r"[0-9]\.0(?![0-9])|[0-9]E-?[0-9]"
     return bind(
         F.to_json(value),
-        lambda text: F.when(
-            text.rlike(printed_as_double),
-            _map_tokens(text, lambda t: F.when(t.rlike(printed_as_double), plain(t)).otherwise(t)),
-        ).otherwise(text),
+        lambda text: F.when(text.rlike(as_double), _map_tokens(text, plain)).otherwise(text),
     )
 
 
 def replace_member(value: Column, names: Column, replacement: Column) -> Column:
     """A VARIANT object with the existing member at the nested `names` replaced."""
-    nodes = F.aggregate(
-        names,
-        F.array(value),
-        lambda above, name: F.array_append(
-            above, F.try_element_at(members_of(F.element_at(above, -1)), name)
-        ),
-    )
-    levels = F.arrays_zip(names.alias("name"), F.slice(nodes, 1, F.size(names)).alias("parent"))
-    return F.aggregate(
-        F.reverse(levels),
-        replacement,
-        lambda child, level: F.to_variant_object(
-            F.transform_values(
-                members_of(level["parent"]),
-                lambda name, old: F.when(name == level["name"], child).otherwise(old),
-            )
-        ),
-    )
 
+    def descend(levels: Column, name: Column) -> Column:
+        above = F.element_at(levels, -1)
+        return F.array_append(levels, level(name, F.try_element_at(above["members"], above["name"])))
 
-def _read(value: Column, spark_type: str) -> Column:
-    return F.try_variant_get(value, "$", spark_type)
+    def level(name: Column, node: Column) -> Column:
+        return F.struct(name.alias("name"), Json(node).members.alias("members"))
 
+    def ascend(child: Column, parent: Column) -> Column:
+        return F.to_variant_object(
+            F.transform_values(
+                parent["members"], lambda name, old: F.when(name == parent["name"], child).otherwise(old)
+            )
+        )
 
-def _typed(value: Column, variant_type: str, spark_type: str) -> Column:
-    is_that_type = F.equal_null(F.schema_of_variant(value), F.lit(variant_type))
-    return F.when(is_that_type, _read(value, spark_type))
+    top = F.array(level(F.get(names, 0), value))
+    levels = F.aggregate(F.slice(names, 2, F.size(names)), top, descend)
+    return F.aggregate(F.reverse(levels), replacement, ascend)
 
 
-def _fixed_step(node: Column, step: paths.Step) -> Column:
+def _take(node: Json, step: paths.Step) -> Column:
     if step.name is None:
-        other = F.when(F.isnull(elements_of(node)), node)
-    elif '"' in step.name:
-        other = F.try_element_at(members_of(node), F.lit(step.name))
+        other = F.when(F.isnull(node.length), node.value)
     else:
-        other = F.try_variant_get(node, f'$["{step.name}"]', "variant")
-    if step.index is None:
-        return other
-    return F.coalesce(F.try_variant_get(node, f"$[{step.index}]", "variant"), other)
+        other = F.try_element_at(node.members, F.lit(step.name))
+    return other if step.index is None else F.coalesce(F.get(node.elements, step.index), other)
 
 
-def _map_tokens(text: Column, change) -> Column:
+def _map_tokens(text: Column, change: Callable[[Column], Column]) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), change), "")

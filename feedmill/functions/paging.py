@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions import paths
 from feedmill.functions.arrays import bind
-from feedmill.functions.json_values import Json, string_of
+from feedmill.functions.json_values import Json
 from feedmill.functions.text import non_blank, non_empty
 from feedmill.functions.urls import form_decode
 
@@ -20,14 +20,13 @@ DEFAULT_PAGE_SIZE = 100
 
 def next_cursor(body: Json) -> Column:
     """The text of the first cursor member with a value; null if that is '' or no scalar."""
-    name = F.coalesce(*(F.when(body[name].has_value, name) for name in CURSOR_NAMES))
-    cursor = body.at(paths.pointer_column(name))
-    return F.when(~cursor.kind.isin("object", "array"), bind(cursor.text, non_empty))
+    found = (F.when(body[name].has_value, paths.as_column(paths.dotted(name))) for name in CURSOR_NAMES)
+    return bind(F.coalesce(*found), lambda path: _scalar_text(body.at(path)))
 
 
 def page_rows(body: Json) -> Column:
     """The length of the first array under one of the usual names."""
-    return F.array_size(F.coalesce(*(body[name].elements for name in ROW_ARRAY_NAMES)))
+    return F.coalesce(*(body[name].length for name in ROW_ARRAY_NAMES))
 
 
 def has_more(body: Json, page_size: Column) -> Column:
@@ -48,7 +47,7 @@ def announced_number(body: Json) -> Column:
 
 def link_member(body: Json, name: Column) -> Column:
     """A top-level member as a link: only a non-blank string counts, trimmed."""
-    return bind(string_of(F.try_element_at(body.members, name)), non_blank)
+    return bind(body.at(paths.members_column(F.array(name))).string, non_blank)
 
 
 def link_token(link: Column, parameter: Column) -> Column:
@@ -56,3 +55,7 @@ def link_token(link: Column, parameter: Column) -> Column:
     literal = F.regexp_replace(parameter, r"\p{Punct}", r"\\$0")
     token = F.regexp_extract_all(link, F.concat(literal, F.lit("=([^&]+)")), 1)
     return bind(F.get(token, 0), lambda text: F.coalesce(form_decode(text), text))
+
+
+def _scalar_text(value: Json) -> Column:
+    return F.when(~value.kind.isin("object", "array"), non_empty(value.text))

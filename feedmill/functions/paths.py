@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from feedmill.functions.text import matches_whole, non_empty
 
 ARRAY_INDEX = r"0|[1-9][0-9]{0,8}"
-STEPS_TYPE = "array<struct<name: string, index: int>>"
+
+# A path in a column: its steps and, where Spark's own notation can say them, that `direct` form.
+PATH_TYPE = "struct<direct: string, steps: array<struct<name: string, index: int>>>"
 
 
 class Step(NamedTuple):
@@ -22,8 +24,13 @@ class Step(NamedTuple):
     name: str | None
     index: int | None = None
 
+    @property
+    def direct(self) -> str | None:
+        """The step in Spark's notation, which has no escapes and no step of two meanings."""
+        return f'["{self.name}"]' if self.index is None and '"' not in self.name else None
+
 
-# A path is a fixed tuple of steps, a column of steps, or None for a path that finds nothing.
+# A path is a fixed tuple of steps, a column of `PATH_TYPE`, or None, which finds nothing.
 Path = tuple[Step, ...] | Column | None
 
 
@@ -57,27 +64,50 @@ def dotted(text: str) -> Path:
 
 
 def pointer_column(text: Column, *, empty_is_root: bool = False) -> Column:
-    """The steps of each row's own pointer. A null or empty one finds nothing, or the root."""
+    """The path of each row's own pointer. A null or empty one finds nothing, or the root.
+
+    Add it to the table that holds the pointers, so that it is not worked out for every record.
+    """
     steps = F.transform(
         F.split(F.regexp_replace(non_empty(text), r"\A/", ""), "/"),
         lambda token: _step(
             unescape_token(token), F.when(matches_whole(token, ARRAY_INDEX), token.cast("int"))
         ),
     )
-    return F.coalesce(steps, as_column(())) if empty_is_root else steps
+    return _path_of(F.coalesce(steps, F.array()) if empty_is_root else steps)
 
 
 def members_column(names: Column) -> Column:
-    """The steps through an array of member names, which never enter an array."""
-    return F.transform(names, lambda name: _step(name, F.lit(None).cast("int")))
+    """The path through an array of member names, which never enters an array."""
+    return _path_of(F.transform(names, lambda name: _step(name, F.lit(None).cast("int"))))
 
 
 def as_column(path: Path) -> Column:
-    """Any path as a column of steps."""
+    """Any path as a column of `PATH_TYPE`."""
     if isinstance(path, Column):
         return path
-    steps = None if path is None else json.dumps([step._asdict() for step in path])
-    return F.from_json(F.lit(steps), STEPS_TYPE)
+    fields = {}
+    if path is not None:
+        direct = [step.direct for step in path]
+        fields = {
+            "direct": None if None in direct else "".join(direct),
+            "steps": [step._asdict() for step in path],
+        }
+    return F.from_json(F.lit(json.dumps(fields)), PATH_TYPE)
+
+
+def is_root(path: Path) -> bool:
+    """Whether a path is known to have no steps."""
+    return isinstance(path, tuple) and not path
+
+
+def join(first: Path, second: Path) -> Path:
+    """One path after another."""
+    if is_root(first):
+        return second
+    if isinstance(first, tuple) and isinstance(second, tuple):
+        return first + second
+    return _path_of(F.concat(as_column(first)["steps"], as_column(second)["steps"]))
 
 
 def escape_token(name: Column) -> Column:
@@ -97,3 +127,12 @@ def is_malformed_pointer(text: Column) -> Column:
 
 def _step(name: Column, index: Column) -> Column:
     return F.named_struct(F.lit("name"), name, F.lit("index"), index)
+
+
+def _path_of(steps: Column) -> Column:
+    with_direct = F.expr(
+        """steps -> named_struct('direct', aggregate(steps, '', (route, step) ->
+            if(step.index IS NULL AND NOT contains(step.name, '"'), route || '["' || step.name || '"]', NULL)
+        ), 'steps', steps)"""
+    )
+    return F.get(F.call_function("transform", F.array(steps), with_direct), 0)

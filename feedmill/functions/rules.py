@@ -33,7 +33,7 @@ CONVERSIONS = {
     ),
     "timestamp": ("timestamp", lambda value: bind(value.string, parse_rfc3339)),
     "object": ("variant", lambda value: F.when(value.is_object, value.value)),
-    "array": ("variant", lambda value: F.when(F.isnotnull(value.elements), value.value)),
+    "array": ("variant", lambda value: F.when(F.isnotnull(value.length), value.value)),
     "json": ("variant", lambda value: value.value),
 }
 

@@ -38,7 +38,7 @@ class Field:
         value, reader = document[self.name], _READERS[self.type]
         if not self.repeated:
             return getattr(value, reader)
-        typed = F.transform(value.elements, lambda item: getattr(Json(item, value.source), reader))
+        typed = F.transform(value.elements, lambda item: getattr(Json(item), reader))
         return F.array_compact(typed)
 
 

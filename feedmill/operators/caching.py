@@ -98,14 +98,19 @@ def changed_only(responses: DataFrame) -> DataFrame:
 
 
 def canonical_requests(log: DataFrame) -> DataFrame:
-    """One row per API and request, however its parameters were ordered and encoded."""
+    """One row per API and request, however its parameters were ordered and encoded.
+
+    Equal URLs are counted first, so that each is taken apart only once.
+    """
+    key = urls.request_key(F.col("http_method"), F.col("request_url"))
     return (
         distinct_requests(log, "api_id", "ts", "http_method", "request_url")
-        .withColumn("request_key", urls.request_key(F.col("http_method"), F.col("request_url")))
-        .groupBy("api_id", "request_key")
+        .groupBy("api_id", "http_method", "request_url")
+        .agg(F.count("*").alias("requests"), F.min(F.struct(*REQUEST_ORDER)).alias("first"), F.max("ts").alias("ts"))
+        .groupBy("api_id", key.alias("request_key"))
         .agg(
-            F.count("*").alias("requests"),
-            F.min(F.struct(*REQUEST_ORDER))["request_id"].alias("first_request_id"),
+            F.sum("requests").alias("requests"),
+            F.min("first")["request_id"].alias("first_request_id"),
             F.max("ts").alias("last_ts"),
         )
     )

@@ -36,66 +36,62 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add `document`, the parsed body of each page; it is null for other responses."""
-    text = F.when(is_success(F.col("status_code")), F.col("body"))
-    return computed_once(responses, "document", json_values.parse(text))
+def parse_bodies(responses: DataFrame, configs: DataFrame, how: str = "inner") -> DataFrame:
+    """Responses with their API's settings and `document`, which is null unless they are pages."""
+    data_path = paths.pointer_column(F.col("data_pointer"), empty_is_root=True)
+    configured = with_config(responses, configs.withColumn("data_path", data_path), how)
+    text = F.when(F.col("status_code").between(200, 299), F.col("body"))
+    return computed_once(configured, "document", json_values.parse(text))
 
 
 def pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """The pages of the given APIs, with their settings."""
     succeeded = responses.where(F.col("status_code").between(200, 299))
-    return parse_bodies(with_config(succeeded, configs)).where(F.isnotnull("document"))
+    return parse_bodies(succeeded, configs).where(F.isnotnull("document"))
 
 
 def body() -> Json:
     """The body of a page."""
-    return Json(F.col("document"), F.col("body"))
+    return Json.parsed(F.col("document"), F.col("body"))
 
 
 def page_data() -> Json:
     """The value at the data pointer of a page."""
-    return body().at(paths.pointer_column(F.col("data_pointer"), empty_is_root=True))
-
-
-def page_records() -> Column:
-    """A page's records as an array of VARIANTs; null if it has no data."""
-    return bind(
-        page_data().value,
-        lambda data: F.coalesce(
-            json_values.elements_of(data),
-            F.when(F.isnotnull(data) & ~F.is_variant_null(data), F.array(data)),
-        ),
-    )
+    return body().at(F.col("data_path"))
 
 
 def record_count() -> Column:
-    """The number of records in a response, 0 if it is no page."""
-    return F.coalesce(F.array_size(page_records()), F.lit(0))
+    """The number of records in a response, 0 if it is no page of a configured API."""
+    data = page_data()
+    return F.coalesce(data.length, data.has_value.cast("int"))
 
 
-def records_with_sources(text_paths: Sequence[paths.Path] | Column) -> Column:
+def records_with_sources(text_paths: Sequence[paths.Path], more_paths: Column | None = None) -> Column:
     """A page's records as `(record, record_source)`, from which `Json.text` can read.
 
-    `text_paths` are the paths whose text will be read. The body is split a second time, as text,
-    only if some record has a value there that its VARIANT does not preserve.
+    `text_paths` and the array `more_paths` are the paths whose text will be read. The body is split
+    a second time, as text, only if a record has a value there that its VARIANT does not preserve.
     """
-    if not isinstance(text_paths, Column):
-        text_paths = F.array(*map(paths.as_column, text_paths))
+    data = page_data()
 
     def is_lossy(value: Column) -> Column:
-        return F.exists(text_paths, lambda p: json_values.needs_source(json_values.follow(value, p)))
+        lossy = F.lit(False)
+        for path in text_paths:
+            lossy |= Json(value).at(path).needs_source
+        if more_paths is not None:
+            lossy |= F.exists(more_paths, lambda path: Json(value).at(path).needs_source)
+        return lossy
 
     def zipped(values: Column) -> Column:
-        sources = F.when(F.exists(values, is_lossy), page_data().element_sources).otherwise(F.array())
+        sources = F.when(F.exists(values, is_lossy), data.element_sources).otherwise(F.array())
         return F.arrays_zip(values.alias("record"), sources.alias("record_source"))
 
-    return bind(page_records(), zipped)
+    return bind(F.coalesce(data.elements, F.when(data.has_value, F.array(data.value))), zipped)
 
 
-def explode_records(page_rows: DataFrame, text_paths: Sequence[paths.Path] | Column = (ID,)) -> DataFrame:
+def explode_records(page_rows: DataFrame, text_paths: Sequence[paths.Path] = (ID,), more_paths: Column | None = None) -> DataFrame:
     """One row per record, numbered by `record_seq` from 0 within its page. See `record`."""
-    records = F.posexplode(records_with_sources(text_paths)).alias("record_seq", "_item")
+    records = F.posexplode(records_with_sources(text_paths, more_paths)).alias("record_seq", "_item")
     return page_rows.select("*", records).select("*", "_item.*").drop("_item", "document", "body")
 
 
@@ -117,8 +113,8 @@ def classify_responses(responses: DataFrame, configs: DataFrame) -> DataFrame:
     malformed = F.isnull("document") & ~is_blank(F.col("body"))
     rejected = ~F.col("configured") | ~is_success(F.col("status_code")) | malformed
     return (
-        parse_bodies(with_config(responses, configs, "left"))
-        .withColumn("records", F.when(F.col("configured"), record_count()).otherwise(0))
+        parse_bodies(responses, configs, "left")
+        .withColumn("records", record_count())
         .withColumns({"outcome": outcome, "rejected": rejected})
     )
 
@@ -130,7 +126,7 @@ def parse_payloads(records: DataFrame) -> DataFrame:
 
 def payload() -> Json:
     """The payload in a row of `parse_payloads`."""
-    return Json(F.col("document"), F.col("payload"))
+    return Json.parsed(F.col("document"), F.col("payload"))
 
 
 def object_records(records: DataFrame, entity: str | None = None) -> DataFrame:
@@ -161,17 +157,17 @@ def extract_pointers(records: DataFrame, pointers: Sequence[str]) -> DataFrame:
             for text in pointers
         )
     )
-    found = F.col("found")
+    found = Json(F.col("found"))
     return (
         parse_payloads(records)
         .select("record_id", F.inline(values))
-        .where(F.isnotnull(found))
+        .where(found.exists)
         .select(
             "record_id",
             "pointer",
-            json_values.kind_of(found).alias("json_type"),
-            json_values.string_of(found).alias("string_value"),
-            json_values.number_of(found).alias("number_value"),
+            found.kind.alias("json_type"),
+            found.string.alias("string_value"),
+            found.number.alias("number_value"),
         )
         .distinct()
     )
@@ -197,7 +193,7 @@ def flatten_array(
     element_fields: Mapping[str, tuple[str, str]],
 ) -> DataFrame:
     """One typed row per element of a nested array of parsed records."""
-    element = Json(F.col("_element"), F.lit(None))
+    element = Json(F.col("_element"))
     elements = F.posexplode(payload()[array_path].elements).alias(position, "_element")
     return (
         records.select("record_id", *typed_columns(payload(), record_fields), "document")

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from feedmill.functions import paths
 from feedmill.functions.urls import join_url
+from feedmill.operators import protection
 from feedmill.operators.extraction import (
     ID,
     PAGE_ORDER,
     RECORD_IDENTITY,
     classify_responses,
     explode_records,
+    page_data,
     pages,
     record,
 )
 from feedmill.operators.offsets import offset_path
-from feedmill.operators.protection import seal_whole, with_ciphertexts, with_field_rules, with_rules_of, with_sealed_fields
 from feedmill.operators.schemas import bad_fields
 from feedmill.sources.rule_tables import DeclaredField
 
@@ -49,7 +50,8 @@ _QUARANTINE_COLUMNS = (
 
 def ruled_pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """The pages of the given APIs, with their settings and their encryption rules."""
-    return pages(responses, with_field_rules(configs))
+    per_api = {"offset_path": offset_path(), "source_url": join_url(F.col("base_url"), F.col("api_path"))}
+    return pages(responses, protection.with_field_rules(configs).withColumns(per_api))
 
 
 def distinct_pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
@@ -65,11 +67,11 @@ def to_messages(page_rows: DataFrame, key: Column, text_paths: Sequence[paths.Pa
     `record_key` and `source_offset` are read before that, since a ciphertext resumes nothing.
     """
     item, offset = record(), F.col("offset_path")
-    read = F.array(*map(paths.as_column, [ID, offset, *text_paths]))
-    protected = with_ciphertexts(item.value, F.col("sealed_fields"))
-    per_page = {"offset_path": offset_path(), "source_url": join_url(F.col("base_url"), F.col("api_path"))}
-    records = explode_records(page_rows.withColumns(per_page), F.concat(read, "field_rules.steps"))
-    return with_sealed_fields(records, item, key).withColumns(
+    data = page_data()
+    ruled = protection.with_relevant_rules(page_rows, F.coalesce(data.element_names, data.names))
+    protected = protection.with_ciphertexts(item.value, F.col("sealed_fields"))
+    records = explode_records(ruled, [ID, offset, *text_paths], F.col("field_rules.path"))
+    return protection.with_sealed_fields(records, item, key).withColumns(
         {
             "key": F.lit(None).cast("string"),
             "value": protected.cast("string"),
@@ -89,7 +91,7 @@ def quarantined(responses: DataFrame, configs: DataFrame, key: Column | None = N
     rows = rejected.select(*_QUARANTINE_COLUMNS, F.col("outcome").alias("reason")).dropDuplicates(["response_id"])
     if key is None:
         return rows
-    return seal_whole(with_rules_of(rows, configs), "body", key).drop("field_rules")
+    return protection.seal_whole(protection.with_rules_of(rows, configs), "body", key).drop("field_rules")
 
 
 def checked_messages(

@@ -21,7 +21,6 @@ from feedmill.operators.extraction import (
     pages,
     parse_bodies,
     record_count,
-    with_config,
 )
 from feedmill.operators.skew import HotKeys
 from feedmill.operators.timeline import Timeline, Total, position
@@ -40,7 +39,7 @@ def continuation(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """Each page's cursor, row count, more flag and total, found under their usual names."""
     page, page_size = body(), F.coalesce("page_size", F.lit(paging.DEFAULT_PAGE_SIZE))
     return (
-        parse_bodies(with_config(responses, configs, "left"))
+        parse_bodies(responses, configs, "left")
         .where(page.exists)
         .select(
             "response_id",
@@ -140,7 +139,7 @@ def statistics(responses: DataFrame, configs: DataFrame) -> DataFrame:
     ok, size = F.col("ok"), F.col("size")
     filled = F.when(size > 0, size)
     outcomes = (
-        parse_bodies(with_config(responses, configs))
+        parse_bodies(responses, configs)
         .withColumn("ok", is_success(F.col("status_code")))
         .select(
             *("api_id", *PAGE_ORDER, "ok", "duration_ms", "retry_count"),

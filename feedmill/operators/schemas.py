@@ -24,14 +24,9 @@ from feedmill.sources.rule_tables import DeclaredField
 
 def shapes(records: DataFrame) -> DataFrame:
     """Each API's distinct sets of top-level `name:type`, numbered in the order they appeared."""
-    members = payload().members
-    kinds = F.sort_array(
-        F.arrays_zip(
-            F.map_keys(members).alias("name"),
-            F.transform(F.map_values(members), json_values.kind_of).alias("kind"),
-        )
-    )
-    shape = F.array_join(F.transform(kinds, lambda m: F.concat_ws(":", m["name"], m["kind"])), ",")
+    kinds = F.map_entries(F.transform_values(payload().members, lambda _, member: Json(member).kind))
+    pairs = F.transform(F.sort_array(kinds), lambda kind: F.concat_ws(":", kind["key"], kind["value"]))
+    shape = F.array_join(pairs, ",")
     seen = (
         object_records(records)
         .select("record_id", "api_id", "emitted_at", shape.alias("shape"))
@@ -53,16 +48,23 @@ def shapes(records: DataFrame) -> DataFrame:
 def merged_schemas(records: DataFrame, configs: DataFrame) -> DataFrame:
     """Per topic and path, at any depth, the types seen there and how often. `*` is any index.
 
+    Records are first counted by their skeleton, so that each build of record is walked only once.
     The root is counted like any other path, which yields each topic's number of records.
     """
+    skeletons = (
+        object_records(with_config(records, configs))
+        .select("record_id", "topic", json_values.skeleton(F.col("payload")).alias("payload"))
+        .distinct()
+        .groupBy("topic", "payload")
+        .count()
+    )
     values, once = F.col("values"), F.lit(None).cast("string")
     per_record = F.transform(F.array_distinct(values["field_path"]), lambda path: _typed_path(path, once))
-    parsed = object_records(with_config(records.dropDuplicates(["record_id"]), configs))
     fields = materialize(
-        computed_once(parsed, "values", _all_values(payload()))
-        .select("topic", F.inline(F.concat(values, per_record)))
+        computed_once(parse_payloads(skeletons), "values", _all_values(payload()))
+        .select("topic", "count", F.inline(F.concat(values, per_record)))
         .groupBy("topic", "field_path", "json_type")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy("topic", "field_path")
         .agg(
             F.sort_array(F.collect_list("json_type")).alias("json_types"),
@@ -112,17 +114,17 @@ def _all_values(document: Json) -> Column:
     def children(parent: Column) -> Column:
         path, value = parent["path"], parent["value"]
         members = F.transform_values(
-            json_values.members_of(value),
+            Json(value).members,
             lambda name, member: node(F.concat(path, F.lit("/"), paths.escape_token(name)), member),
         )
         elements = F.transform(
-            json_values.elements_of(value), lambda element: node(F.concat(path, F.lit("/*")), element)
+            Json(value).elements, lambda element: node(F.concat(path, F.lit("/*")), element)
         )
         return F.coalesce(F.map_values(members), elements, F.array())
 
     def descend(walk: Column, _: Column) -> Column:
         level = walk["level"]
-        typed = F.transform(level, lambda n: _typed_path(n["path"], json_values.kind_of(n["value"])))
+        typed = F.transform(level, lambda n: _typed_path(n["path"], Json(n["value"]).kind))
         deeper = {"found": F.concat(walk["found"], typed), "level": F.flatten(F.transform(level, children))}
         return F.when(F.size(level) > 0, as_struct(deeper)).otherwise(walk)
 

@@ -3,6 +3,8 @@
 A revision is a full set of `(setting_key, setting_value)` rows. A null value counts as absent.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,8 +95,9 @@ def dependency_violations(settings: DataFrame) -> DataFrame:
             for key, offends in tests
         )
     )
-    revisions = settings.groupBy(*REVISION).agg(found.alias("found"))
-    return revisions.select(*REVISION, F.inline(F.array_compact("found")))
+    switches = (AUTH_TYPE, "pagination.type", "rate.limit.enabled", "ssl.enabled", "ssl.keystore.location", "ssl.certificate.pinning.enabled")
+    keys = [*switches, *(key for tests in offences.values() for key, _ in tests)]
+    return _revisions(settings, keys).select(*REVISION, F.inline(F.array_compact(found)))
 
 
 def start_check(settings: DataFrame) -> DataFrame:
@@ -107,28 +110,27 @@ def start_check(settings: DataFrame) -> DataFrame:
     bad_count = not_within(api_count, 1, MAX_APIS)
 
     def some_api_lacks(suffix: str) -> Column:
-        number = F.regexp_extract("setting_key", rf"\Aapi([1-9][0-9]?)\Q.{suffix}\E\z", 1)
-        filled = F.collect_set(F.when(~is_blank(F.col("setting_value")), number.try_cast("bigint")))
-        wanted = F.sequence(F.lit(1), F.when(~bad_count, to_integer(api_count)))
-        return F.array_size(F.array_except(wanted, filled)) > 0
+        numbers = F.sequence(F.lit(1), F.when(~bad_count, to_integer(api_count)))
+        return F.exists(numbers, lambda n: is_blank(_value(F.format_string(f"api%d.{suffix}", n))))
 
     tasks = _value("tasks.max")
-    bad_timeout = F.col("setting_key").isin(*TIMEOUTS) & not_within(F.col("setting_value"), 0, MAX_TIMEOUT_MS)
+    timeouts = F.array(*map(_value, TIMEOUTS))
     checks = [
         Check("BASE_URL", ~matches_whole(F.coalesce(_value(BASE_URL), F.lit("")), URL_FORM)),
         Check("API_COUNT", bad_count),
         Check("API_PATH", some_api_lacks("http.api.path")),
         Check("API_TOPIC", some_api_lacks("topics")),
         Check("TASKS", F.isnotnull(tasks) & F.isnull(to_integer(tasks))),
-        Check("TIMEOUT", F.bool_or(bad_timeout)),
+        Check("TIMEOUT", F.exists(timeouts, lambda text: not_within(text, 0, MAX_TIMEOUT_MS))),
         Check("MANY_TASKS", to_integer(tasks) > USUAL_MAX_TASKS, "WARNING"),
         Check("SHORT_POLL", to_integer(_value(POLL_INTERVAL)) < USUAL_MIN_POLL_MS, "WARNING"),
         Check("SSL_OFF", _value("ssl.enabled") == "false", "WARNING"),
         Check("NO_AUTH", _value(AUTH_TYPE) == "none", "WARNING"),
     ]
+    per_api = [f"api{n}.{suffix}" for n in range(1, MAX_APIS + 1) for suffix in ("http.api.path", "topics")]
     return (
-        settings.groupBy(*REVISION)
-        .agg(broken_codes(checks, "ERROR").alias("errors"), broken_codes(checks, "WARNING").alias("warnings"))
+        _revisions(settings, [BASE_URL, AUTH_TYPE, "apis.num", "tasks.max", "ssl.enabled", *TIMEOUTS, *per_api])
+        .select(*REVISION, broken_codes(checks, "ERROR").alias("errors"), broken_codes(checks, "WARNING").alias("warnings"))
         .withColumn("can_start", F.size("errors") == 0)
     )
 
@@ -169,6 +171,11 @@ def secrets_in_clear(settings: DataFrame) -> DataFrame:
     )
 
 
-def _value(key: str) -> Column:
-    """One setting's value, as an aggregate over the rows of a revision."""
-    return F.max(F.when(F.col("setting_key") == key, F.col("setting_value")))
+def _revisions(settings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per revision, from which `_value` reads the given settings."""
+    wanted = F.when(F.col("setting_key").isin(*keys), F.struct("setting_key", "setting_value"))
+    return settings.groupBy(*REVISION).agg(F.map_from_entries(F.collect_set(wanted)).alias("values"))
+
+
+def _value(key: Column | str) -> Column:
+    return F.try_element_at("values", F.lit(key))

@@ -14,7 +14,7 @@ from feedmill.sources.tables import CONFIGS, RECORDS, RESPONSES
 def record_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the records that came again within an hour, and write the others to `kept`."""
     records = RECORDS.read(spark, data_dir)
-    marked = materialize(changes.mark_redeliveries(changes.identities(records)))
+    marked = materialize(changes.mark_redeliveries(materialize(changes.identities(records))))
     first_deliveries = marked.where(F.isnull("duplicate_of"))
     kept = records.dropDuplicates(["record_id"]).join(first_deliveries, "record_id", "left_semi")
     append_new(kept, f"{output_folder(spark, output_dir)}/kept", ["record_id"])

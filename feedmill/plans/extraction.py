@@ -40,7 +40,7 @@ def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
         *extraction.RECORD_IDENTITY,
         "api_id",
         record.kind.alias("json_type"),
-        F.array_size(F.map_keys(record.members)).alias("member_count"),
+        F.array_size(record.names).alias("member_count"),
         record["id"].text.alias("record_key"),
         F.to_json(record.value).alias("record_json"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.operators import quality, settings
-from feedmill.session import output_folder
+from feedmill.session import materialize, output_folder
 from feedmill.sinks.tables import append_new, publish
 from feedmill.sources.tables import SETTINGS
 
@@ -12,7 +12,7 @@ from feedmill.sources.tables import SETTINGS
 def connector_start_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Say which revisions a connector may start with. Writes `accepted`, `refused` and `counts`."""
     out = output_folder(spark, output_dir)
-    checked = settings.start_check(SETTINGS.read(spark, data_dir))
+    checked = materialize(settings.start_check(SETTINGS.read(spark, data_dir)))
     accepted = append_new(checked.where("can_start"), f"{out}/accepted", settings.REVISION)
     refused = append_new(checked.where(~F.col("can_start")), f"{out}/refused", settings.REVISION)
     revisions = accepted.union(refused)

@@ -128,9 +128,10 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str) -> None:
-    if partition_by:
-        # Rebalancing gives a small partition one file and still spreads a dominant one.
-        rows = rows.hint("rebalance", *partition_by)
+    if "topic" in partition_by:
+        # There are too many topics for every task to write a file for each. Rebalancing gives a
+        # small topic one file and still spreads a dominant one.
+        rows = rows.hint("rebalance", "topic")
     writer = rows.write.mode("append").format(file_format).partitionBy(*partition_by)
     if file_format == "json":
         writer.options(ignoreNullFields=False, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

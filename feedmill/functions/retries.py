@@ -14,6 +14,7 @@ NEVER_RETRIED = (
     "CertificateException",
 )
 DEFAULT_RETRY_STATUSES = "400-"
+CONSTANT_POLICY = "CONSTANT_VALUE"
 MAX_BACKOFF_MS = 60_000
 _JITTER_STEPS = 1_000_000
 
@@ -37,13 +38,14 @@ def is_retryable(status: Column, error_class: Column, ranges: Column) -> Column:
     return F.when(status.isNull(), io_error).otherwise(status.isin(*ALWAYS_RETRIED) | listed)
 
 
-def exponential_delay(backoff_ms: Column, attempt: Column) -> Column:
-    """The backoff doubled once per earlier attempt, at most a minute."""
+def base_delay(policy: Column, backoff_ms: Column, attempt: Column) -> Column:
+    """The backoff. Unless it is constant, it doubles with each attempt, up to a minute."""
     doublings = F.least(F.greatest(attempt, F.lit(0)), F.lit(31))
-    return F.least(backoff_ms * F.pow(F.lit(2), doublings), F.lit(MAX_BACKOFF_MS)).cast("bigint")
+    growing = F.least(backoff_ms * F.pow(F.lit(2), doublings), F.lit(MAX_BACKOFF_MS))
+    return F.when(policy == CONSTANT_POLICY, backoff_ms).otherwise(growing).cast("bigint")
 
 
-def jittered(delay_ms: Column, seed: Column) -> Column:
-    """The delay times 0.5 to 1.5. The factor is a hash of `seed`, so that reruns agree."""
+def jittered(policy: Column, delay_ms: Column, seed: Column) -> Column:
+    """A growing delay times 0.5 to 1.5. The factor is a hash of `seed`, so that reruns agree."""
     factor = F.pmod(F.xxhash64(seed), F.lit(_JITTER_STEPS)) / _JITTER_STEPS + 0.5
-    return F.floor(delay_ms * factor)
+    return F.when(policy == CONSTANT_POLICY, delay_ms).otherwise(F.floor(delay_ms * factor))

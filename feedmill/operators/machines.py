@@ -1,14 +1,15 @@
-"""The step rules that `folds.fold` runs: rate limiters, the circuit breaker and a cooldown.
+"""The step rules that `folds.fold` runs: rate limiters, the circuit breaker and two simple ones.
 
 Times are microseconds. `step` is the definition of each rule; `digest` and `skip` let a fold
-jump over a slice of a hot key. Both digests rest on the same fact: a state that enters a slice
-can only matter until the first refill or the end of the first pause, so only the rows up to
-there need an answer of their own.
+jump over a slice of a hot key. The digests of the bucket and the breaker rest on one fact: the
+clock that enters a slice only matters until the first refill or the end of the first pause, so
+only the rows up to there need an answer of their own.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 SECOND = 1_000_000
@@ -136,6 +137,27 @@ class CircuitBreaker:
         return from_probe[probe] if probe < len(times) else state
 
 
+@dataclass(frozen=True)
+class BoundedSum:
+    """Input: a change. The sum starts at 0 and is cut off at either bound after every change."""
+
+    inputs: tuple[str]
+    low: int
+    high: int
+    fields = ("level",)
+
+    def step(self, state, change):
+        return (_clamp((state or (0,))[0] + change, self.low, self.high),)
+
+    def digest(self, changes):
+        (low,), (high,) = (reduce(self.step, changes, (bound,)) for bound in (self.low, self.high))
+        return sum(changes), low, high
+
+    def skip(self, state, digest):
+        shift, low, high = digest
+        return (_clamp((state or (0,))[0] + shift, low, high),)
+
+
 @dataclass(frozen=True)
 class Cooldown:
     """Inputs: time and row id. A row is kept unless the last kept one is under `pause` old."""

@@ -86,11 +86,8 @@ def missing_pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
     needed = F.least(F.col("model.total") / F.col("page_size"), F.col("max_pages"))
     last_page = F.col("expected") - 1
     block_end = F.least(F.col("block") + (_PAGES_PER_BLOCK - 1), last_page)
-    page_no, size, model = F.col("page_no"), F.col("page_size"), F.col("model.request_url")
-    url = F.when(
-        F.col("pagination_type") == "OFFSET_LIMIT",
-        urls.with_query_params(model, {"offset": page_no * size, "limit": size}),
-    ).otherwise(urls.with_query_params(model, {"page": page_no + 1, "size": size}))
+    url = numbered_url(F.col("model.request_url"), F.col("page_no"))
+    landed_numbers = _numbered_pages(responses, configs).select(*RUN, "page_no").distinct()
     return (
         landed.where(F.isnotnull("total"))
         .groupBy(*RUN, "pagination_type", "page_size", "max_pages")
@@ -100,8 +97,8 @@ def missing_pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
         .withColumn("block", F.explode(F.sequence(F.lit(0), last_page, F.lit(_PAGES_PER_BLOCK))))
         .hint("rebalance")
         .withColumn("page_no", F.explode(F.sequence("block", block_end)))
-        .join(_numbered_pages(responses, configs).select(*RUN, "page_no").distinct(), [*RUN, "page_no"], "left_anti")
-        .select(*RUN, page_no.cast("int"), url.alias("request_url"))
+        .join(landed_numbers, [*RUN, "page_no"], "left_anti")
+        .select(*RUN, F.col("page_no").cast("int"), url.alias("request_url"))
     )
 
 
@@ -167,12 +164,11 @@ def statistics(responses: DataFrame, configs: DataFrame) -> DataFrame:
 def cursor_walk(responses: DataFrame, configs: DataFrame, parameter: str = "cursor") -> DataFrame:
     """The pages that each run reaches by cursors, from its first page without one."""
     cursor = urls.query_param(F.col("request_url"), parameter)
-    next_cursor = bind(body().at(paths.pointer_column(F.col("next_page_pointer"))).text, non_empty)
     # No cursor leads to a page with an empty one, which frees '' to name the start.
     addressed = (
         computed_once(pages(responses, _of_type(configs, "CURSOR")), "cursor", cursor)
         .where(~F.col("cursor").eqNullSafe(""))
-        .withColumns({"node": F.coalesce("cursor", F.lit("")), "successor": next_cursor})
+        .withColumns({"node": F.coalesce("cursor", F.lit("")), "successor": _cursor_at_pointer()})
     )
     return _capped(_walk_pages(addressed, F.isnull("cursor"), responses), "next_cursor")
 
@@ -246,6 +242,55 @@ def with_odata_links(page_rows: DataFrame) -> DataFrame:
     )
 
 
+def with_next_url(page_rows: DataFrame) -> DataFrame:
+    """Add `next_url`, the request for the page after each page, whichever way its API pages.
+
+    It is null at the end of a run. A delta link is such an end: it starts the next run.
+    """
+    page, url, size = body(), F.col("request_url"), F.col("page_size")
+    cursor = F.when(F.col("next_page_pointer") != "", _cursor_at_pointer()).otherwise(paging.next_cursor(page))
+    by_number = F.when((size > 0) & paging.has_more(page, size), numbered_url(url, requested_page() + 1))
+    by_cursor = bind(
+        cursor, lambda found: F.when(F.isnotnull(found), urls.with_query_params(url, {"cursor": found, "limit": size}))
+    )
+    kind, odata = F.col("pagination_type"), F.col("offset_mode") == "ODATA_PAGINATION"
+    link = F.when(odata, paging.link_member(page, F.col("next_link_field"))).otherwise(link_target(F.col("response_headers")))
+    following = (
+        F.when(odata | (kind == "LINK_HEADER"), bind(link, lambda found: urls.resolve_link(found, url)))
+        .when(kind.isin(*COUNTED_TYPES), by_number)
+        .when(kind == "CURSOR", by_cursor)
+    )
+    return computed_once(page_rows, "next_url", following)
+
+
+def requested_page() -> Column:
+    """The page, from 0, that the URL of a counted API asks for; the first if it names none."""
+    by_offset = F.col("pagination_type") == "OFFSET_LIMIT"
+
+    def page(value: Column) -> Column:
+        return F.when(value > 0, F.when(by_offset, floor_div(value, F.col("page_size"))).otherwise(value - 1))
+
+    return F.coalesce(bind(_page_parameter(), page).try_cast("int"), F.lit(0)).cast("bigint")
+
+
+def numbered_url(url: Column, page_no: Column) -> Column:
+    """A URL of a counted API, rewritten to ask for the given page, from 0."""
+    size = F.col("page_size").cast("bigint")
+    by_offset = urls.with_query_params(url, {"offset": page_no * size, "limit": size})
+    by_page = urls.with_query_params(url, {"page": page_no + 1, "size": size})
+    return F.when(F.col("pagination_type") == "OFFSET_LIMIT", by_offset).otherwise(by_page)
+
+
+def _page_parameter() -> Column:
+    name = F.when(F.col("pagination_type") == "OFFSET_LIMIT", "offset").otherwise("page")
+    return bind(urls.query_param(F.col("request_url"), name), to_integer)
+
+
+def _cursor_at_pointer() -> Column:
+    path = paths.pointer_column(F.col("next_page_pointer"))
+    return bind(path, lambda steps: non_empty(body().at(steps).text))
+
+
 def _of_type(configs: DataFrame, pagination_type: str) -> DataFrame:
     return configs.where(F.col("pagination_type") == pagination_type)
 
@@ -254,13 +299,12 @@ def _numbered_pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """Pages of counted APIs with `page_no`, null unless the URL names a page below the cap."""
     size, by_offset = F.col("page_size"), F.col("pagination_type") == "OFFSET_LIMIT"
     counted = configs.where(F.col("pagination_type").isin(*COUNTED_TYPES) & (size > 0))
-    written = urls.query_param(F.col("request_url"), F.when(by_offset, "offset").otherwise("page"))
 
     def number(value: Column) -> Column:
         page_no = F.when(value < 0, None).when(~by_offset, value - 1).when(value % size == 0, floor_div(value, size))
         return F.when((page_no >= 0) & (page_no < F.col("max_pages")), page_no.cast("int"))
 
-    return computed_once(pages(responses, counted), "page_no", bind(bind(written, to_integer), number))
+    return computed_once(pages(responses, counted), "page_no", bind(_page_parameter(), number))
 
 
 def _walk_pages(addressed: DataFrame, may_start: Column, responses: DataFrame, *kept: str) -> DataFrame:

@@ -11,17 +11,17 @@ DEFAULT_MAX_RETRIES = 5
 
 def decisions(log: DataFrame, configs: DataFrame) -> DataFrame:
     """For each failed attempt of a configured API, whether it is retried and after what delay."""
-    attempt, backoff, base = F.col("attempt"), F.col("retry_backoff_ms"), F.col("base_delay_ms")
-    constant = F.col("retry_policy") == "CONSTANT_VALUE"
+    attempt, policy = F.col("attempt"), F.col("retry_policy")
     policies = configs.withColumn("ranges", retries.status_ranges(F.col("retry_on_status")))
-    planned = F.when(constant, backoff).otherwise(retries.exponential_delay(backoff, attempt))
+    planned = retries.base_delay(policy, F.col("retry_backoff_ms"), attempt)
+    retryable = retries.is_retryable(F.col("status_code"), F.col("error_class"), F.col("ranges"))
     return (
         distinct_requests(log.where(failed()), "api_id", attempt, "status_code", "error_class")
         .join(policies, "api_id")
-        .withColumn("retryable", retries.is_retryable(*map(F.col, ("status_code", "error_class", "ranges"))))
+        .withColumn("retryable", retryable)
         .withColumn("will_retry", F.col("retryable") & (attempt < F.col("max_retries")))
         .withColumn("base_delay_ms", F.when(F.col("will_retry"), planned))
-        .withColumn("delay_ms", F.when(constant, base).otherwise(retries.jittered(base, F.col("request_id"))))
+        .withColumn("delay_ms", retries.jittered(policy, F.col("base_delay_ms"), F.col("request_id")))
         .select("request_id", "api_id", "retryable", "will_retry", "base_delay_ms", "delay_ms")
     )
 

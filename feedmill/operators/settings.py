@@ -66,18 +66,18 @@ def dependency_violations(settings: DataFrame) -> DataFrame:
     """The settings that are blank, absent or wrong although another of the revision needs them."""
 
     def is_on(key: str) -> Column:
-        return _value(key) == "true"
+        return setting(key) == "true"
 
     def blank(key: str, needed: Column) -> tuple[str, Column]:
-        return key, needed & is_blank(_value(key))
+        return key, needed & is_blank(setting(key))
 
     def unlisted(key: str, choices: tuple[str, ...], needed: Column) -> tuple[str, Column]:
-        return key, needed & ~_value(key).isin(*choices)
+        return key, needed & ~setting(key).isin(*choices)
 
-    has_keystore = is_on("ssl.enabled") & ~is_blank(_value("ssl.keystore.location"))
-    no_cursor = (_value("pagination.type") == "cursor") & F.isnull(_value("pagination.cursor.param"))
+    has_keystore = is_on("ssl.enabled") & ~is_blank(setting("ssl.keystore.location"))
+    no_cursor = (setting("pagination.type") == "cursor") & F.isnull(setting("pagination.cursor.param"))
     offences = {
-        "OAUTH2_CONFIG_ERROR": [blank(key, _value(AUTH_TYPE) == "oauth2") for key in OAUTH2_SETTINGS],
+        "OAUTH2_CONFIG_ERROR": [blank(key, setting(AUTH_TYPE) == "oauth2") for key in OAUTH2_SETTINGS],
         "SSL_CONFIG_ERROR": [
             unlisted("ssl.validation.level", VALIDATION_LEVELS, is_on("ssl.enabled")),
             blank("ssl.keystore.password", has_keystore),
@@ -97,7 +97,7 @@ def dependency_violations(settings: DataFrame) -> DataFrame:
     )
     switches = (AUTH_TYPE, "pagination.type", "rate.limit.enabled", "ssl.enabled", "ssl.keystore.location", "ssl.certificate.pinning.enabled")
     keys = [*switches, *(key for tests in offences.values() for key, _ in tests)]
-    return _revisions(settings, keys).select(*REVISION, F.inline(F.array_compact(found)))
+    return by_revision(settings, keys).select(*REVISION, F.inline(F.array_compact(found)))
 
 
 def start_check(settings: DataFrame) -> DataFrame:
@@ -106,30 +106,30 @@ def start_check(settings: DataFrame) -> DataFrame:
     def not_within(text: Column, low: int, high: int) -> Column:
         return F.coalesce(~to_integer(text).between(low, high), F.isnotnull(text))
 
-    api_count = F.coalesce(_value("apis.num"), F.lit("1"))
+    api_count = F.coalesce(setting("apis.num"), F.lit("1"))
     bad_count = not_within(api_count, 1, MAX_APIS)
 
     def some_api_lacks(suffix: str) -> Column:
         numbers = F.sequence(F.lit(1), F.when(~bad_count, to_integer(api_count)))
-        return F.exists(numbers, lambda n: is_blank(_value(F.format_string(f"api%d.{suffix}", n))))
+        return F.exists(numbers, lambda n: is_blank(setting(F.format_string(f"api%d.{suffix}", n))))
 
-    tasks = _value("tasks.max")
-    timeouts = F.array(*map(_value, TIMEOUTS))
+    tasks = setting("tasks.max")
+    timeouts = F.array(*map(setting, TIMEOUTS))
     checks = [
-        Check("BASE_URL", ~matches_whole(F.coalesce(_value(BASE_URL), F.lit("")), URL_FORM)),
+        Check("BASE_URL", ~matches_whole(F.coalesce(setting(BASE_URL), F.lit("")), URL_FORM)),
         Check("API_COUNT", bad_count),
         Check("API_PATH", some_api_lacks("http.api.path")),
         Check("API_TOPIC", some_api_lacks("topics")),
         Check("TASKS", F.isnotnull(tasks) & F.isnull(to_integer(tasks))),
         Check("TIMEOUT", F.exists(timeouts, lambda text: not_within(text, 0, MAX_TIMEOUT_MS))),
         Check("MANY_TASKS", to_integer(tasks) > USUAL_MAX_TASKS, "WARNING"),
-        Check("SHORT_POLL", to_integer(_value(POLL_INTERVAL)) < USUAL_MIN_POLL_MS, "WARNING"),
-        Check("SSL_OFF", _value("ssl.enabled") == "false", "WARNING"),
-        Check("NO_AUTH", _value(AUTH_TYPE) == "none", "WARNING"),
+        Check("SHORT_POLL", to_integer(setting(POLL_INTERVAL)) < USUAL_MIN_POLL_MS, "WARNING"),
+        Check("SSL_OFF", setting("ssl.enabled") == "false", "WARNING"),
+        Check("NO_AUTH", setting(AUTH_TYPE) == "none", "WARNING"),
     ]
     per_api = [f"api{n}.{suffix}" for n in range(1, MAX_APIS + 1) for suffix in ("http.api.path", "topics")]
     return (
-        _revisions(settings, [BASE_URL, AUTH_TYPE, "apis.num", "tasks.max", "ssl.enabled", *TIMEOUTS, *per_api])
+        by_revision(settings, [BASE_URL, AUTH_TYPE, "apis.num", "tasks.max", "ssl.enabled", *TIMEOUTS, *per_api])
         .select(*REVISION, broken_codes(checks, "ERROR").alias("errors"), broken_codes(checks, "WARNING").alias("warnings"))
         .withColumn("can_start", F.size("errors") == 0)
     )
@@ -171,11 +171,12 @@ def secrets_in_clear(settings: DataFrame) -> DataFrame:
     )
 
 
-def _revisions(settings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per revision, from which `_value` reads the given settings."""
+def by_revision(settings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per revision, from which `setting` reads the given settings."""
     wanted = F.when(F.col("setting_key").isin(*keys), F.struct("setting_key", "setting_value"))
     return settings.groupBy(*REVISION).agg(F.map_from_entries(F.collect_set(wanted)).alias("values"))
 
 
-def _value(key: Column | str) -> Column:
+def setting(key: Column | str) -> Column:
+    """One setting's value in a row of `by_revision`."""
     return F.try_element_at("values", F.lit(key))

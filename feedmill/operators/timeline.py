@@ -98,6 +98,11 @@ class Timeline:
         """All rows, with the columns that were added so far."""
         return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))
 
+    def with_columns(self, **columns: Column) -> "Timeline":
+        """Add columns that each row can work out on its own."""
+        sliced = None if self.sliced is None else self.sliced.withColumns(columns)
+        return replace(self, whole=self.whole.withColumns(columns), sliced=sliced)
+
     def running(self, **aggregates: Total | Latest) -> "Timeline":
         """Add one column per running aggregate."""
         whole = self._windowed(self.whole, self.keys, aggregates)

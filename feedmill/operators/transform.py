@@ -40,9 +40,9 @@ def apply_rule(rows: DataFrame, rule: Rule, document: Json, keep: Sequence[str])
 def apply_entity_rules(records: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """Give every distinct record an `outcome`, a JSON `value` and `problems` by its entity's rule.
 
-    TRANSFORMED records have the rule's output, UNCHANGED ones, which have no rule, their payload.
-    FILTERED ones have no value. UNREADABLE ones, which are no JSON objects, and REJECTED ones,
-    which have problems, keep their payload for inspection.
+    TRANSFORMED records have the rule's output. UNCHANGED ones, whose rule at most filters, have
+    their payload, and FILTERED ones no value. UNREADABLE ones, which are no JSON objects, and
+    REJECTED ones, which have problems, keep their payload for inspection.
     """
     document = payload()
     no_problems = Rule().problems(F.lit(None))
@@ -50,20 +50,21 @@ def apply_entity_rules(records: DataFrame, rules: Mapping[str, Rule]) -> DataFra
     def verdict(outcome: str, value: Column, problems: Column = no_problems) -> Column:
         return as_struct({"outcome": F.lit(outcome), "value": value, "problems": problems})
 
-    results, verdicts = {}, {}
+    results, verdicts, unchanged = {}, {}, verdict("UNCHANGED", F.col("payload"))
     for i, (entity, rule) in enumerate(rules.items()):
         wanted = (F.col("entity") == entity) & document.is_object & passes(rule.conditions, document)
         results[f"r{i}"] = F.when(wanted, rule.results(document))
         own = F.col(f"_results.r{i}")
         problems = rule.problems(own)
         value = F.to_json(as_struct(rule.output(own, document)), {"ignoreNullFields": "false", "timeZone": "UTC"})
+        passed = verdict("TRANSFORMED", value) if rule.mappings or rule.enrichments else unchanged
         verdicts[entity] = (
             F.when(F.isnull(own), verdict("FILTERED", F.lit(None)))
             .when(F.size(problems) > 0, verdict("REJECTED", F.col("payload"), problems))
-            .otherwise(verdict("TRANSFORMED", value))
+            .otherwise(passed)
         )
     judged = F.when(~document.is_object, verdict("UNREADABLE", F.col("payload"))).otherwise(
-        choose(F.col("entity"), verdicts, verdict("UNCHANGED", F.col("payload")))
+        choose(F.col("entity"), verdicts, unchanged)
     )
     parsed = parse_payloads(records.dropDuplicates(["record_id"]))
     return computed_once(parsed, "_results", as_struct(results)).select(

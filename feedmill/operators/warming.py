@@ -2,13 +2,14 @@
 
 The model is a life table. A URL is at risk of being requested in every slot after its last use.
 Its chance is estimated from all slots in which some URL had been idle about as long (`idleness`)
-and had been used in about the same share of slots before (`rarity`).
+and had been used in about the same share of slots before (`rarity`). Where there are few such
+slots, the URL's own rate of use, fading with its idle time, fills in.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions.numbers import bit_length, floor_div
+from feedmill.functions.numbers import bit_length
 from feedmill.functions.times import MICROS_PER_MINUTE, period_number
 
 SLOT_MICROS = 5 * MICROS_PER_MINUTE
@@ -25,7 +26,7 @@ def slot_uses(log: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def histories(uses: DataFrame, last_slot: Column) -> DataFrame:
-    """The uses up to `last_slot`, each with its URL's `rarity` so far and its `next_slot`.
+    """The uses up to `last_slot`, each with its URL's `rate` and `rarity` so far, and `next_slot`.
 
     The window sees one row per URL and slot, however many requests that had.
     """
@@ -34,17 +35,14 @@ def histories(uses: DataFrame, last_slot: Column) -> DataFrame:
     return (
         uses.withColumn("last_slot", last_slot)
         .where(F.col("slot") <= F.col("last_slot"))
-        .withColumns(
-            {
-                "rarity": bit_length(floor_div(known_slots * 4, F.row_number().over(history)) - 4),
-                "next_slot": F.lead("slot").over(history),
-            }
-        )
+        .withColumn("rate", F.row_number().over(history) / known_slots)
+        .withColumn("next_slot", F.lead("slot").over(history))
+        .withColumn("rarity", F.floor(-2 * F.log2("rate")))
     )
 
 
 def train(history: DataFrame) -> DataFrame:
-    """The `probability` of a request per rarity and idleness: at most 64 by 64 rows.
+    """The slots `at_risk` and the `returns` per rarity and idleness: under 10,000 rows.
 
     The idle slots between two uses are counted per power of two, never listed one by one.
     """
@@ -56,20 +54,22 @@ def train(history: DataFrame) -> DataFrame:
         history.where(waited > 0)
         .withColumn("idleness", F.explode(F.sequence(F.lit(1), bit_length(waited))))
         .groupBy("rarity", "idleness")
-        .agg((F.count_if(returned) / (F.sum(at_risk) + 1)).alias("probability"))
+        .agg(F.sum(at_risk).alias("at_risk"), F.count_if(returned).alias("returns"))
     )
 
 
 def candidates(history: DataFrame, model: DataFrame) -> DataFrame:
     """Every known URL with its last `slot` and its `probability` in the slot after the history."""
+    idle_slots = F.col("last_slot") + 1 - F.col("slot")
+    returns, at_risk = (F.coalesce(name, F.lit(0)) for name in ("returns", "at_risk"))
     return (
         history.where(F.isnull("next_slot"))
-        .withColumn("idleness", bit_length(F.col("last_slot") + 1 - F.col("slot")))
+        .withColumn("idleness", bit_length(idle_slots))
         .join(F.broadcast(model), ["rarity", "idleness"], "left")
         .select(
             *URL_KEY,
             "slot",
-            F.coalesce("probability", F.lit(0.0)).alias("probability"),
+            ((returns + F.col("rate") / idle_slots) / (at_risk + 1)).alias("probability"),
             F.timestamp_micros((F.col("last_slot") + 1) * SLOT_MICROS).alias("warm_from"),
         )
     )

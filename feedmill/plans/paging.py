@@ -35,6 +35,12 @@ def odata_next_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.select("response_id", "api_id", "link", "link_type", "token", "next_path").distinct()
 
 
+def next_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the URL that follows each page, for every kind of paging; a run's last page has none."""
+    page_rows = extraction.pages(RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir))
+    return paging.with_next_url(page_rows).select("response_id", *paging.RUN, "next_url").dropna().distinct()
+
+
 def page_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cursor, the more flag and the total of any page under their usual names."""
     return paging.continuation(RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.operators import poll_yield, streaks
+from feedmill.operators import pacing, poll_yield, streaks
 from feedmill.session import materialize, output_folder
 from feedmill.sinks.tables import publish
-from feedmill.sources.tables import REQUESTS
+from feedmill.sources.tables import CONFIGS, REQUESTS, RESPONSES
 
 
 def empty_poll_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +13,23 @@ def empty_poll_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaks.idle_spells(REQUESTS.read(spark, data_dir))
 
 
+def adaptive_poll_intervals(spark: SparkSession, data_dir: str, interval_ms: int = pacing.DEFAULT_INTERVAL_MS) -> DataFrame:
+    """Give the interval after each poll, which data shortens and idleness stretches."""
+    return pacing.adaptive_intervals(REQUESTS.read(spark, data_dir), interval_ms)
+
+
+def next_poll_times(
+    spark: SparkSession,
+    data_dir: str,
+    interval_ms: int = pacing.DEFAULT_INTERVAL_MS,
+    next_link_ms: int = 2000,
+    delta_link_ms: int = 600_000,
+) -> DataFrame:
+    """Say when each API is due again, sooner amid OData pages and later when waiting for changes."""
+    responses, configs = RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir)
+    return pacing.due_times(responses, configs, interval_ms, next_link_ms, delta_link_ms)
+
+
 def poll_yield_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from the first half of the log whether a poll brings data, and predict the second.
 

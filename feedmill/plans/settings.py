@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.operators import quality, settings
+from feedmill.operators import onboarding, quality, settings
 from feedmill.session import materialize, output_folder
 from feedmill.sinks.tables import append_new, publish
 from feedmill.sources.tables import SETTINGS
@@ -22,6 +22,11 @@ def connector_start_check(spark: SparkSession, data_dir: str, output_dir: str |
     return revisions
 
 
+def apis_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the table of APIs from each connector's latest revision that can start."""
+    return onboarding.api_table(SETTINGS.read(spark, data_dir))
+
+
 def setting_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find values of the wrong form, choice or size for their key. Writes totals to `counts`."""
     found = settings.value_violations(SETTINGS.read(spark, data_dir))

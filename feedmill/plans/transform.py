@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.json_values import Json
-from feedmill.functions.rules import Enrichment, Rule
+from feedmill.functions.rules import Enrichment, Rule, renaming
 from feedmill.functions.times import parse_rfc3339
 from feedmill.operators import custom, extraction, schemas, transform
 from feedmill.session import output_folder
@@ -19,6 +19,13 @@ from feedmill.sources.tables import CONFIGS, FIELD_MAPPINGS, FILTER_RULES, RECOR
 # The stored filter that each entity's rule applies.
 ENTITY_FILTERS = {"order": "paid", "lead": "open_lead", "employee": "sound_tax_id"}
 
+# The source paths of the entities that name a person, and their place in a common layout.
+CONTACT_FIELDS = {
+    "lead": {"id": "source_id", "last_name": "contact.name", "email": "contact.email"},
+    "employee": {"id": "source_id", "name": "contact.name", "email": "contact.email", "address": "contact.address"},
+    "order": {"customer.id": "source_id", "customer.name": "contact.name", "customer.email": "contact.email", "customer.address": "contact.address"},
+}
+
 ORDER_TEMPLATES = {
     "label": "${upper(currency)}-${id}: ${lower(customer.name)} (${length(notes)})${unknown}",
     "handling": "${if (status == 'paid') {ship} else {hold}}",
@@ -69,6 +76,13 @@ def transform_records(
     return append_new(results, f"{output_folder(spark, output_dir)}/records", ["record_id"], ["outcome"])
 
 
+def rename_fields(spark: SparkSession, data_dir: str, fields: Mapping[str, Mapping[str, str]] = CONTACT_FIELDS) -> DataFrame:
+    """Copy each entity's fields, of whatever type, to new paths and return the records as JSON."""
+    records = RECORDS.read(spark, data_dir).where(F.col("entity").isin(*fields))
+    rules = {entity: renaming(targets) for entity, targets in fields.items()}
+    return transform.apply_entity_rules(records, rules).drop("problems")
+
+
 def map_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stored text mappings: extract, fill the template, validate, fall back to a default."""
     stored = load_mappings(FIELD_MAPPINGS.read(spark, data_dir))

@@ -6,7 +6,7 @@ tables of current state are published as numbered snapshots.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,24 +57,19 @@ class Snapshots:
     spark: SparkSession
     path: str
 
-    def versions(self) -> dict[int, str]:
-        """The folder of each complete snapshot, by rising version."""
-        found = {}
-        for folder in sorted(list_folder(self.spark, self.path)):
-            name = re.search(r"/v(\d+)-\w+\Z", folder)
-            if name and exists(self.spark, f"{folder}/_SUCCESS"):
-                found[int(name[1])] = folder
-        return found
+    def complete(self, before: int | None = None) -> Iterator[str]:
+        """The folders of the complete snapshots, or of those below a version, newest first."""
+        return (folder for _, folder in self._complete(lambda v: before is None or v < before))
 
     def latest(self, schema: StructType | str | None = None, before: int | None = None) -> DataFrame | None:
         """The newest snapshot, or the newest below version `before`; None if there is none."""
-        folders = [f for v, f in self.versions().items() if before is None or v < before]
-        return read_files(self.spark, folders[-1], schema) if folders else None
+        folder = next(self.complete(before), None)
+        return None if folder is None else read_files(self.spark, folder, schema)
 
     def latest_partitions(self, schema: StructType | str) -> DataFrame:
         """Each partition as the newest snapshot that has it wrote it."""
         seen, table = set(), None
-        for folder in reversed(self.versions().values()):
+        for folder in self.complete():
             partitions = {p.rpartition("/")[2] for p in list_folder(self.spark, folder)}
             wanted = [f"{folder}/{name}" for name in sorted(partitions - seen) if "=" in name]
             seen |= partitions
@@ -87,15 +82,20 @@ class Snapshots:
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Write the given or the next version and return it. An existing version stays as it is."""
-        versions = self.versions()
         if version is None:
-            version = max(versions, default=-1) + 1
-        folder = versions.get(version)
+            version = next((newest + 1 for newest, _ in self._complete(lambda _: True)), 0)
+        folder = next((found for _, found in self._complete(lambda v: v == version)), None)
         if folder is None:
             folder = f"{self.path}/v{version:010d}-{uuid.uuid4().hex[:8]}"
             _write(rows, folder, partition_by, "parquet")
         return read_files(self.spark, folder, rows.schema).select(*rows.columns)
 
+    def _complete(self, wanted: Callable[[int], bool]) -> Iterator[tuple[int, str]]:
+        for folder in sorted(list_folder(self.spark, self.path), reverse=True):
+            name = re.search(r"/v(\d+)-\w+\Z", folder)
+            if name and wanted(int(name[1])) and exists(self.spark, f"{folder}/_SUCCESS"):
+                yield int(name[1]), folder
+
 
 def read_files(
     spark: SparkSession, path: str, schema: StructType | str | None, file_format: str = "parquet"

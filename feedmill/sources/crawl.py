@@ -1,0 +1,161 @@
+"""Fetching the pages of many APIs in waves, through a transport of the caller's choice.
+
+Each wave sends all open requests in parallel and writes the answers. Spark then derives the next
+wave from what was written: the following page of each answer, and a retry of each failure that its
+API's policy allows. A crawl that is started again continues after its last complete wave.
+"""
+
+import time
+from collections.abc import Callable, Iterator, Sequence
+from datetime import UTC, datetime
+from functools import partial
+from itertools import count
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from feedmill.functions import retries
+from feedmill.functions.errors import is_success
+from feedmill.functions.numbers import ceil_div, positive_or
+from feedmill.functions.paging import announced_total
+from feedmill.operators import paging
+from feedmill.operators.extraction import PAGE_ORDER, body, parse_bodies, with_config
+from feedmill.operators.throttling import DEFAULT_RATE_PER_SECOND
+from feedmill.operators.timeline import last_rows
+from feedmill.sinks.tables import Snapshots
+from feedmill.sources.tables import RESPONSES
+
+# A transport adds the `ANSWER` columns to a table of requests.
+Transport = Callable[[DataFrame], DataFrame]
+ANSWER = """requested_at TIMESTAMP, status_code INT,
+    response_headers ARRAY<STRUCT<name: STRING, value: STRING>>, body STRING, duration_ms BIGINT,
+    error_class STRING, error_message STRING"""
+
+# Takes an API's id, a method and a URL. Returns status, headers and body, or raises.
+Sender = Callable[[int, str, str], tuple[int, Sequence[tuple[str, str]], str | None]]
+
+_CALL = ("api_id", "run_id", "parent_value", "http_method")
+
+
+def calling(send: Sender, tasks: int | None = None) -> Transport:
+    """A transport that calls `send` on the executors, which is where a client and its credentials go.
+
+    A lost executor repeats its requests, so they must be safe to repeat.
+    """
+
+    def transport(requests: DataFrame) -> DataFrame:
+        answer = StructType.fromDDL(ANSWER)
+        spread = requests.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism)
+        return spread.sortWithinPartitions("delay_ms").mapInPandas(
+            partial(_send_all, send, answer.names), StructType([*requests.schema, *answer])
+        )
+
+    return transport
+
+
+def replaying(responses: DataFrame) -> Transport:
+    """A transport that answers with the latest landed response to the same URL, or with 404."""
+    address = ["api_id", "request_url"]
+    answers = last_rows(responses, address, PAGE_ORDER).select(*address, *StructType.fromDDL(ANSWER).names)
+
+    def transport(requests: DataFrame) -> DataFrame:
+        return requests.join(answers, address, "left").withColumns(
+            {
+                "status_code": F.when(F.isnull("requested_at"), 404).otherwise(F.col("status_code")),
+                "requested_at": F.coalesce("requested_at", F.current_timestamp()),
+            }
+        )
+
+    return transport
+
+
+def crawl(requests: DataFrame, configs: DataFrame, transport: Transport, folder: str) -> DataFrame:
+    """Follow each request to its last page, and return the final responses as `api_responses` rows.
+
+    `requests` has `api_id` and `request_url`, and `parent_value` for child APIs. Each starts a run.
+    `folder` receives every attempt, the failed ones that were retried included.
+    """
+    spark = requests.sparkSession
+    if "parent_value" not in requests.columns:
+        requests = requests.withColumn("parent_value", F.lit(None).cast("string"))
+    wave = (
+        with_config(requests.select("api_id", "request_url", "parent_value").distinct(), configs)
+        .withColumn("run_id", F.xxhash64(F.lit(folder), "api_id", "request_url", "parent_value"))
+        .select(*_CALL, "request_url")
+        .withColumns({"page_no": F.lit(0), "retry_count": F.lit(0), "delay_ms": F.lit(0.0), "leads_on": F.lit(True)})
+    )
+    waves = Snapshots(spark, folder)
+    for number in count():
+        answered = waves.publish(_judged(transport(wave), configs), version=number)
+        attempts = spark.read.schema(answered.schema).parquet(*waves.complete())
+        unseen = _following_pages(answered, configs).join(attempts, ["run_id", "request_url"], "left_anti")
+        retried = answered.where(F.isnotnull("delay_ms")).withColumn("retry_count", F.col("retry_count") + 1)
+        wave = retried.select(*wave.columns).unionByName(unseen)
+        if wave.isEmpty():
+            final = attempts.where(F.isnull("delay_ms")).withColumn("request_headers", F.lit(None))
+            return final.to(StructType.fromDDL(RESPONSES.schema))
+
+
+def _judged(answers: DataFrame, configs: DataFrame) -> DataFrame:
+    """Answers with an id and, as `delay_ms`, the wait before their retry; null if they are final."""
+    status, attempt = F.col("status_code"), F.col("retry_count")
+    retryable = retries.is_retryable(status, F.col("error_class"), retries.status_ranges(F.col("retry_on_status")))
+    policy, response_id = F.col("retry_policy"), F.xxhash64("run_id", "request_url", attempt)
+    delay = retries.jittered(policy, retries.base_delay(policy, F.col("retry_backoff_ms"), attempt), response_id)
+    again = ~is_success(status) & retryable & (attempt < F.col("max_retries"))
+    return with_config(answers, configs).select(
+        *answers.drop("delay_ms").columns,
+        response_id.alias("response_id"),
+        F.when(again, delay.cast("double")).alias("delay_ms"),
+        F.current_timestamp().alias("landed_at"),
+    )
+
+
+def _following_pages(answered: DataFrame, configs: DataFrame) -> DataFrame:
+    """The next page of each answer. A first page that announces its total opens all others at once."""
+    page_no, following = F.col("page_no"), F.col("following")
+    total_pages = ceil_div(announced_total(body()), F.col("page_size"))
+    counted = F.col("pagination_type").isin(*paging.COUNTED_TYPES) & (page_no == 0)
+    opens_all = F.coalesce(counted & (paging.requested_page() == 0) & (total_pages > 1), F.lit(False))
+    last = F.when(F.col("opens_all"), F.least(total_pages, F.col("max_pages")) - 1).otherwise(page_no + 1)
+    pace_ms = 1000 / positive_or(F.col("rate_per_second"), DEFAULT_RATE_PER_SECOND)
+    url = F.when(F.col("opens_all"), paging.numbered_url(F.col("request_url"), following))
+    return (
+        paging.with_next_url(parse_bodies(answered.where("leads_on"), configs).where(body().exists))
+        .where(F.isnotnull("next_url") & (page_no + 1 < F.col("max_pages")))
+        .withColumn("opens_all", opens_all)
+        .withColumn("following", F.explode(F.sequence(page_no + 1, last.cast("int"))))
+        .select(
+            *_CALL,
+            url.otherwise(F.col("next_url")).alias("request_url"),
+            following.alias("page_no"),
+            F.lit(0).alias("retry_count"),
+            ((following - page_no) * pace_ms).alias("delay_ms"),
+            (~F.col("opens_all")).alias("leads_on"),
+        )
+    )
+
+
+def _send_all(send: Sender, columns: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    started = time.monotonic()
+    for requests in batches:
+        answers = []
+        for request in requests.itertuples():
+            time.sleep(max(0.0, started + request.delay_ms / 1000 - time.monotonic()))
+            answers.append(_send_one(send, request.api_id, request.http_method, request.request_url))
+        yield requests.join(pd.DataFrame(answers, requests.index, columns))
+
+
+def _send_one(send: Sender, api_id: int, method: str, url: str) -> dict:
+    answer, clock = {"requested_at": datetime.now(UTC)}, time.monotonic()
+    try:
+        status, headers, text = send(api_id, method, url)
+    except OSError as error:
+        answer |= {"error_class": type(error).__name__, "error_message": str(error)}
+    else:
+        entries = [{"name": name, "value": value} for name, value in headers]
+        answer |= {"status_code": status, "response_headers": entries, "body": text}
+    blank = dict.fromkeys(["response_headers", "body", "error_class", "error_message"])
+    return blank | answer | {"duration_ms": int((time.monotonic() - clock) * 1000)}

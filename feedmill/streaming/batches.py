@@ -10,12 +10,13 @@ memory. Here each batch runs the batch operators, which spread such a key over t
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedmill.session import materialize
 from feedmill.sinks.tables import Snapshots, append_new, exists, read_files
 
 
@@ -24,11 +25,15 @@ class StreamRun:
     """Where a stream writes and saves its progress, and how often it looks for new rows.
 
     Without an `interval`, such as '1 minute', it handles what has arrived and then stops.
+
+    Without a `copy_horizon` it remembers every row id for good, to tell copies. With one, such as
+    '6 hours', that state is bounded, and a row that lags the newest by more is taken for a copy.
     """
 
     output_dir: str
     progress_dir: str
     interval: str | None = None
+    copy_horizon: str | None = None
 
     def start(self, stream: DataFrame, handle: Callable[["Batch"], None]) -> StreamingQuery:
         """Start or resume the stream, calling `handle` for each of its batches."""
@@ -40,6 +45,15 @@ class StreamRun:
             .start()
         )
 
+    def start_distinct(self, stream: DataFrame, row_id: str, arrival: str, handle: Callable[["Batch"], None]) -> StreamingQuery:
+        """Like `start`, but each row is handled once, whichever batches its copies come in."""
+        if self.copy_horizon is None:
+            distinct = stream.dropDuplicates([row_id])
+        else:
+            distinct = stream.withWatermark(arrival, self.copy_horizon).dropDuplicates([row_id, arrival])
+        # Reading a batch updates Spark's store of ids, which must happen once and in full.
+        return self.start(distinct, lambda batch: handle(replace(batch, rows=materialize(batch.rows))))
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -88,14 +102,3 @@ class Batch:
 
     def _snapshots(self, name: str) -> Snapshots:
         return Snapshots(self.rows.sparkSession, f"{self.run.output_dir}/{name}")
-
-
-def first_copies(stream: DataFrame, row_id: str, arrival: str, horizon: str | None) -> DataFrame:
-    """Pass each row once, whichever batches its copies come in.
-
-    Without a `horizon` every id is remembered for good. With one, such as '6 hours', the state is
-    bounded, and a row whose `arrival` lags the newest by more than that is taken for a copy.
-    """
-    if horizon is None:
-        return stream.dropDuplicates([row_id])
-    return stream.withWatermark(arrival, horizon).dropDuplicates([row_id, arrival])

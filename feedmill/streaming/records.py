@@ -10,11 +10,11 @@ from feedmill.operators import chaining, changes, failures
 from feedmill.operators.chaining import LINK
 from feedmill.operators.changes import RECORD_ORDER, RECORD_VERSION
 from feedmill.session import materialize
-from feedmill.streaming.batches import Batch, StreamRun, first_copies
+from feedmill.streaming.batches import Batch, StreamRun
 
 
 def split_dead_letters(
-    records: DataFrame, configs: DataFrame, run: StreamRun, horizon: str | None = None
+    records: DataFrame, configs: DataFrame, run: StreamRun
 ) -> StreamingQuery:
     """Append each record once to `messages`, under `sink=records` or `sink=dead_letters`.
 
@@ -24,7 +24,7 @@ def split_dead_letters(
     def handle(batch: Batch) -> None:
         batch.append("messages", failures.route_records(batch.rows, configs), ["record_id"], ["sink"])
 
-    return run.start(first_copies(records, "record_id", "emitted_at", horizon), handle)
+    return run.start_distinct(records, "record_id", "emitted_at", handle)
 
 
 def drop_redeliveries(
@@ -52,7 +52,7 @@ def drop_redeliveries(
 
 
 def release_children(
-    records: DataFrame, configs: DataFrame, run: StreamRun, horizon: str | None = None
+    records: DataFrame, configs: DataFrame, run: StreamRun
 ) -> StreamingQuery:
     """Append each child record to `released` as soon as both it and its first parent have come.
 
@@ -78,4 +78,4 @@ def release_children(
         )
         batch.append("released", released, ["record_id"])
 
-    return run.start(first_copies(records, "record_id", "emitted_at", horizon), handle)
+    return run.start_distinct(records, "record_id", "emitted_at", handle)

@@ -10,7 +10,7 @@ from feedmill.operators.skew import HotKeys
 from feedmill.operators.timeline import last_rows
 from feedmill.operators.traffic import REQUEST_ORDER, failed
 from feedmill.session import materialize
-from feedmill.streaming.batches import Batch, StreamRun, first_copies
+from feedmill.streaming.batches import Batch, StreamRun
 
 WINDOW_MICROS = 5 * MICROS_PER_MINUTE
 LATE_AFTER_MICROS = 10 * MICROS_PER_MINUTE
@@ -29,7 +29,7 @@ def throttle(log: DataFrame, configs: DataFrame, run: StreamRun) -> StreamingQue
         batch.append("verdicts", _new(judged).select("request_id", "api_id", *verdicts), ["request_id"])
         batch.save_state("limiters", last_rows(judged.drop("resumed"), API, REQUEST_ORDER))
 
-    return run.start(log, handle)
+    return run.start(log.select(*API, *REQUEST_ORDER, "status_code"), handle)
 
 
 def track_breakers(log: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -54,7 +54,7 @@ def track_breakers(log: DataFrame, run: StreamRun) -> StreamingQuery:
         current = states.select("*", "last.*").drop("last").withColumn("breaker_state", breaker.state_name())
         batch.save_state("breakers", current)
 
-    return run.start(log, handle)
+    return run.start(log.select(*API, *REQUEST_ORDER, "status_code", "error_class", "error_message"), handle)
 
 
 def raise_alerts(log: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -77,10 +77,10 @@ def raise_alerts(log: DataFrame, run: StreamRun) -> StreamingQuery:
         batch.save_state("last_alerts", last_rows(raised, ["api_id", "alert_type"], REQUEST_ORDER))
         batch.save_state("figures", last_rows(figures.drop("resumed"), API, REQUEST_ORDER))
 
-    return run.start(log, handle)
+    return run.start(log.select(*API, *REQUEST_ORDER, "status_code", "duration_ms"), handle)
 
 
-def measure(log: DataFrame, run: StreamRun, horizon: str | None = "1 hour") -> StreamingQuery:
+def measure(log: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append each batch's sums per API and five-minute window to `metrics`; see `window_totals`.
 
     Sums need no state to wait for late rows, so a row of any lateness is still counted as late.
@@ -100,7 +100,7 @@ def measure(log: DataFrame, run: StreamRun, horizon: str | None = "1 hour") -> S
         batch.append("metrics", sums, ["api_id", "window_start"])
 
     needed = log.select("request_id", "api_id", "ts", "logged_at", "duration_ms", failed())
-    return run.start(first_copies(needed, "request_id", "logged_at", horizon), handle)
+    return run.start_distinct(needed, "request_id", "logged_at", handle)
 
 
 def window_totals(metrics: DataFrame) -> DataFrame:

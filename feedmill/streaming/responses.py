@@ -11,11 +11,11 @@ from feedmill.keys import key_column
 from feedmill.operators import messages
 from feedmill.operators.extraction import PAGE_ORDER, RECORD_IDENTITY, body, pages
 from feedmill.operators.offsets import with_latest_commit
-from feedmill.streaming.batches import Batch, StreamRun, first_copies
+from feedmill.streaming.batches import Batch, StreamRun
 
 
 def ingest(
-    responses: DataFrame, configs: DataFrame, run: StreamRun, key: bytes | None, horizon: str | None = None
+    responses: DataFrame, configs: DataFrame, run: StreamRun, key: bytes | None
 ) -> StreamingQuery:
     """Append each page's protected records to `topics` once, and bad responses to `quarantine`."""
     secret = key_column(responses.sparkSession, key)
@@ -25,18 +25,18 @@ def ingest(
         batch.append("topics", records.select(*messages.MESSAGE_COLUMNS), RECORD_IDENTITY, ["topic"])
         batch.append("quarantine", messages.quarantined(batch.rows, configs, secret), ["response_id"])
 
-    return run.start(first_copies(responses, "response_id", "landed_at", horizon), handle)
+    return run.start_distinct(responses, "response_id", "landed_at", handle)
 
 
 def track_cursors(
-    responses: DataFrame, configs: DataFrame, commits: DataFrame, run: StreamRun, horizon: str | None = None
+    responses: DataFrame, configs: DataFrame, commits: DataFrame, run: StreamRun
 ) -> StreamingQuery:
     """Append the pages that cursor APIs got after their last commit, and keep `offsets` up with them.
 
     The commits are read once, in the first batch. A late page is counted but moves no offset back.
     """
-    apis = configs.where(F.col("offset_mode") == "CURSOR_PAGINATION")
-    cursor = bind(body().at(paths.pointer_column(F.col("next_page_pointer"))).text, non_blank)
+    apis = configs.where(F.col("offset_mode") == "CURSOR_PAGINATION").withColumn("cursor_path", paths.pointer_column(F.col("next_page_pointer")))
+    cursor = bind(body().at(F.col("cursor_path")).text, non_blank)
     restored = with_latest_commit(apis, commits).select(
         "api_id", "committed_at", F.lit(0).alias("new_pages"), F.col("offset_value").alias("current_offset")
     )
@@ -61,4 +61,6 @@ def track_cursors(
         )
         batch.save_state("offsets", offsets.select("api_id", "committed_at", "new_pages", "last.*"))
 
-    return run.start(first_copies(responses, "response_id", "landed_at", horizon), handle)
+    successes = responses.where(F.col("status_code").between(200, 299)).join(apis, "api_id", "left_semi")
+    needed = successes.select("api_id", *PAGE_ORDER, "landed_at", "request_url", "status_code", "body")
+    return run.start_distinct(needed, "response_id", "landed_at", handle)

@@ -342,12 +342,66 @@ def missing_page_requests(t):
             if not with_total or n >= api.max_pages or n * size >= first_member(with_total[-1], TOTALS, c.Number):
                 break
             if not any(is_page_number(page, n) for page in pages):
-                url = with_total[-1].request_url
-                by_offset = api.pagination_type == "OFFSET_LIMIT"
-                own = {"offset": n * size, "limit": size} if by_offset else {"page": n + 1, "size": size}
-                pairs = sorted((c.url_params(url) | own).items())
-                query = "&".join("=".join(quote_plus(str(side), "*") for side in pair) for pair in pairs)
-                yield *run, n, re.split("[?#]", url)[0] + "?" + query.replace("~", "%7E")
+                yield *run, n, numbered_url(with_total[-1], n)
+
+
+def with_params(url, **params):
+    pairs = sorted((c.url_params(url) | params).items())
+    query = "&".join("=".join(quote_plus(str(side), "*") for side in pair) for pair in pairs)
+    return re.split("[?#]", url)[0] + "?" + query.replace("~", "%7E")
+
+
+def numbered_url(page, n):
+    size = page.api.page_size
+    if page.api.pagination_type == "OFFSET_LIMIT":
+        return with_params(page.request_url, offset=n * size, limit=size)
+    return with_params(page.request_url, page=n + 1, size=size)
+
+
+def resolved(link, page):
+    url = re.split("[?#]", page.request_url)[0]
+    return link and {"/": "/".join(url.split("/")[:3]), "?": url}.get(link[0], "") + link
+
+
+def link_header_target(page):
+    values = [h["value"] for h in page.response_headers or () if h and (h["name"] or "").lower() == "link"]
+    links = [link for v in values for link in re.findall(r"<([^>]+)> *; *rel *= *([^,;]+)", v or "")]
+    return next((url for url, rel in links if rel.strip() in ("next", "'next'", '"next"')), None)
+
+
+def odata_target(page):
+    return resolved(link_in(page, page.api.next_link_field), page)
+
+
+@model
+def next_page_requests(t):
+    usual_cursors = {row[0]: row[2] for row in page_continuation(t)}
+    for page in t.pages:
+        api, url, size = page.api, None, page.api.page_size
+        if api.offset_mode == "ODATA_PAGINATION":
+            url = odata_target(page)
+        elif api.pagination_type == "LINK_HEADER":
+            url = resolved(link_header_target(page), page)
+        elif api.pagination_type == "CURSOR":
+            own = text(c.at_pointer(page.json, api.next_page_pointer))
+            cursor = own if api.next_page_pointer else usual_cursors[page.response_id]
+            url = cursor and with_params(page.request_url, cursor=cursor, limit=size)
+        elif api.pagination_type in COUNTED and size > 0 and has_more(page):
+            offset, number = (c.integer(c.url_params(page.request_url).get(n)) or 0 for n in ("offset", "page"))
+            url = numbered_url(page, max(1, offset // size + 1 if api.pagination_type == "OFFSET_LIMIT" else number))
+        if url:
+            yield page.response_id, page.api_id, page.run_id, url
+
+
+@model
+def next_poll_times(t):
+    polled = {row.api_id: row.requested_at for row in t.responses}
+    links = {page.api_id: odata_link(page)[1] for page in t.pages_where("offset_mode", "ODATA_PAGINATION")}
+    fruitful = {None, *(page.api_id for page in t.pages if page.items)}
+    for api_id, api in t.apis.items():
+        interval, last = {"NEXTLINK": 2000, "DELTALINK": 600_000}.get(links.get(api_id), 60_000), polled.get(api_id)
+        due = last and last + timedelta(milliseconds=interval)
+        yield api_id, links.get(api_id), interval, last, due, api.parent_api_id in fruitful
 
 
 @model
@@ -406,24 +460,15 @@ def cursor_page_walk(t):
 
 @model
 def link_page_walk(t):
-    def target(page):
-        values = [h["value"] for h in page.response_headers or () if h and (h["name"] or "").lower() == "link"]
-        links = [link for v in values for link in re.findall(r"<([^>]+)> *; *rel *= *([^,;]+)", v or "")]
-        return next((url for url, rel in links if rel.strip() in ("next", "'next'", '"next"')), None)
-
     for run, pages in runs(t.pages_where("pagination_type", "LINK_HEADER")):
-        for hop, page, *end in walk(pages[0], pages, lambda p: p.request_url, target, pages[0].api.max_pages):
+        for hop, page, *end in walk(pages[0], pages, lambda p: p.request_url, link_header_target, pages[0].api.max_pages):
             yield *run, hop, page.response_id, *end
 
 
 @model
 def odata_page_walk(t):
-    def target(page):
-        link, url = link_in(page, page.api.next_link_field), re.split("[?#]", page.request_url)[0]
-        return link and {"/": "/".join(url.split("/")[:3]), "?": url}.get(link[0], "") + link
-
     for run, pages in runs(t.pages_where("offset_mode", "ODATA_PAGINATION")):
-        *_, (hop, last, _, reason) = walk(pages[0], pages, lambda page: page.request_url, target)
+        *_, (hop, last, _, reason) = walk(pages[0], pages, lambda page: page.request_url, odata_target)
         delta = link_in(last, last.api.delta_link_field) if reason == "END" else None
         yield *run, hop + 1, len(pages) - hop - 1, last.response_id, "DELTA" if delta else reason, delta
 

@@ -215,6 +215,16 @@ def retry_decisions(t):
         yield row.request_id, row.api_id, retryable, will_retry, *delays
 
 
+@model
+def adaptive_poll_intervals(t):
+    for api_id, polls in c.by_api(r for r in t.requests if ok(r) and r.record_count is not None).items():
+        empty, interval = 0, 60_000
+        for poll in polls:
+            empty = 0 if poll.record_count > 0 else empty + 1
+            interval = min(240_000, max(15_000, interval * (0.8 if empty == 0 else 1 if empty < 3 else 1.5)))
+            yield poll.request_id, api_id, empty == 0, empty, Between(interval - 0.501, interval + 0.501)
+
+
 @model
 def dedup_requests(t):
     def identity(row):

@@ -2,13 +2,17 @@
 
 import inspect
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.models import ANY, aes
 
@@ -22,8 +26,34 @@ def run_job(job, spark: SparkSession, data_dir, **options) -> DataFrame:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with times that know their zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    columns = (result.toArrow() if isinstance(result, DataFrame) else result).columns
+    return list(zip(*(column.to_pylist() for column in columns)))
+
+
+def evaluate(spark: SparkSession, expression: Callable[..., Column], inputs: Iterable, schema: str = "x string") -> list:
+    """The value of an expression for each input, which is a tuple if there are several columns."""
+    frame = table(spark, [item if isinstance(item, tuple) else (item,) for item in inputs], schema)
+    return [value for (value,) in rows_of(frame.select(expression(*map(F.col, frame.columns))))]
+
+
+def assert_cases(spark: SparkSession, expression: Callable[..., Column], cases: dict, schema: str = "x string") -> None:
+    """Check that an expression maps each key of `cases` to its value."""
+    assert dict(zip(cases, evaluate(spark, expression, cases, schema))) == cases
+
+
+def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small DataFrame, sent as Arrow so that no Python worker has to start."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
+def copy_tables(source, target: Path, **changes: Callable[[pa.Table], pa.Table]) -> Path:
+    """A copy of a data folder in which some tables are changed."""
+    target.mkdir(exist_ok=True)
+    for path in Path(source).glob("*.parquet"):
+        rows = pq.read_table(path)
+        pq.write_table(changes[path.stem](rows) if path.stem in changes else rows, target / path.name)
+    return target
 
 
 def run_sql(query: str, data_dir) -> pa.Table:

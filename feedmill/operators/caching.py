@@ -139,14 +139,9 @@ def frequent_urls(log: DataFrame, one_in: int) -> DataFrame:
     Dropping copies needs a shuffle anyway, after which exact counts cost little more than a sketch.
     """
     url, count = F.col("request_url"), F.col("estimated_requests")
-    total = log.agg(F.countDistinct("request_id")).scalar()
-    return (
-        distinct_requests(log, "request_url")
-        .groupBy(url)
-        .agg(F.count("*").alias("estimated_requests"))
-        .where(count * one_in >= total)
-        .select(url, urls.url_host(url).alias("host"), urls.url_path(url).alias("path"), count)
-    )
+    counts = distinct_requests(log, url).groupBy(url).agg(F.count("*").alias("estimated_requests"))
+    frequent = counts.where(count * one_in >= counts.agg(F.sum(count)).scalar())
+    return frequent.select(url, urls.url_host(url).alias("host"), urls.url_path(url).alias("path"), count)
 
 
 def _by_cache_key(responses: DataFrame, where: Column | None = None, **facts: Column) -> Timeline:

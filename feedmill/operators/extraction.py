@@ -3,8 +3,8 @@
 A page is a successful response whose body is valid JSON. Its records are the elements of the
 array at its API's data pointer, nulls included, or the lone value there.
 
-Copies of a row pass through these operators. Callers drop them where their rows are narrowest,
-so that a job which only needs a few values of each body never shuffles the bodies.
+Copies of a row pass through unless `distinct` is asked for. Callers drop them where their rows are
+narrowest, so that a job which only needs a few values of each body never shuffles the bodies.
 """
 
 from collections.abc import Mapping, Sequence
@@ -36,18 +36,20 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def parse_bodies(responses: DataFrame, configs: DataFrame, how: str = "inner") -> DataFrame:
+def parse_bodies(responses: DataFrame, configs: DataFrame, how: str = "inner", *, distinct: bool = False) -> DataFrame:
     """Responses with their API's settings and `document`, which is null unless they are pages."""
     data_path = paths.pointer_column(F.col("data_pointer"), empty_is_root=True)
-    configured = with_config(responses, configs.withColumn("data_path", data_path), how)
+    rows = with_config(responses, configs.withColumn("data_path", data_path), how)
+    if distinct:
+        rows = rows.dropDuplicates(["response_id"])
     text = F.when(F.col("status_code").between(200, 299), F.col("body"))
-    return computed_once(configured, "document", json_values.parse(text))
+    return computed_once(rows, "document", json_values.parse(text))
 
 
-def pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
+def pages(responses: DataFrame, configs: DataFrame, *, distinct: bool = False) -> DataFrame:
     """The pages of the given APIs, with their settings."""
     succeeded = responses.where(F.col("status_code").between(200, 299))
-    return parse_bodies(succeeded, configs).where(F.isnotnull("document"))
+    return parse_bodies(succeeded, configs, distinct=distinct).where(F.isnotnull("document"))
 
 
 def body() -> Json:
@@ -100,8 +102,11 @@ def record() -> Json:
     return Json(F.col("record"), F.col("record_source"))
 
 
-def classify_responses(responses: DataFrame, configs: DataFrame) -> DataFrame:
-    """Add to every response its `outcome`, whether it is `rejected` and its number of `records`."""
+def classify_responses(responses: DataFrame, configs: DataFrame, how: str = "inner") -> DataFrame:
+    """Responses with their `outcome`, whether they are `rejected` and their number of `records`.
+
+    A left join also keeps the responses of APIs that are not in `configs`, as UNCONFIGURED.
+    """
     outcome = (
         F.when(~F.col("configured"), "UNCONFIGURED")
         .when(~is_success(F.col("status_code")), "REQUEST_FAILED")
@@ -113,7 +118,7 @@ def classify_responses(responses: DataFrame, configs: DataFrame) -> DataFrame:
     malformed = F.isnull("document") & ~is_blank(F.col("body"))
     rejected = ~F.col("configured") | ~is_success(F.col("status_code")) | malformed
     return (
-        parse_bodies(responses, configs, "left")
+        parse_bodies(responses, configs, how)
         .withColumn("records", record_count())
         .withColumns({"outcome": outcome, "rejected": rejected})
     )
@@ -129,12 +134,12 @@ def payload() -> Json:
     return Json.parsed(F.col("document"), F.col("payload"))
 
 
-def object_records(records: DataFrame, entity: str | None = None) -> DataFrame:
-    """The parsed records, of one entity if it is named, whose payload is a JSON object."""
-    return parse_payloads(_of_entity(records, entity)).where(payload().is_object)
+def object_records(records: DataFrame) -> DataFrame:
+    """The parsed records whose payload is a JSON object."""
+    return parse_payloads(records).where(payload().is_object)
 
 
-def non_object_records(records: DataFrame, entity: str | None = None) -> DataFrame:
+def non_object_records(records: DataFrame) -> DataFrame:
     """The distinct records that `object_records` leaves out, with a `reason`."""
     reason = (
         F.when(F.isnull("payload"), "NO_PAYLOAD")
@@ -142,7 +147,7 @@ def non_object_records(records: DataFrame, entity: str | None = None) -> DataFra
         .otherwise("NOT_AN_OBJECT")
     )
     return (
-        parse_payloads(_of_entity(records, entity))
+        parse_payloads(records)
         .where(~payload().is_object)
         .select(*records.columns, reason.alias("reason"))
         .dropDuplicates(["record_id"])
@@ -201,7 +206,3 @@ def flatten_array(
         .select("record_id", position, *record_fields, *typed_columns(element, element_fields))
         .distinct()
     )
-
-
-def _of_entity(records: DataFrame, entity: str | None) -> DataFrame:
-    return records if entity is None else records.where(F.col("entity") == entity)

@@ -13,7 +13,6 @@ from feedmill.operators.extraction import (
     ID,
     PAGE_ORDER,
     RECORD_IDENTITY,
-    classify_responses,
     explode_records,
     page_data,
     pages,
@@ -44,54 +43,58 @@ _QUARANTINE_COLUMNS = (
     "status_code",
     "error_class",
     "error_message",
+    "reason",
     "body",
+    "sealed",
 )
 
 
-def ruled_pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
-    """The pages of the given APIs, with their settings and their encryption rules."""
-    per_api = {"offset_path": offset_path(), "source_url": join_url(F.col("base_url"), F.col("api_path"))}
-    return pages(responses, protection.with_field_rules(configs).withColumns(per_api))
+def message_settings(configs: DataFrame) -> DataFrame:
+    """Add what messages need of each API: its `field_rules`, `offset_path` and `source_url`."""
+    source_url = join_url(F.col("base_url"), F.col("api_path"))
+    return protection.with_field_rules(configs).withColumns({"offset_path": offset_path(), "source_url": source_url})
 
 
 def distinct_pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
-    """`ruled_pages` without copies. Only responses that can be such pages are shuffled for it."""
-    wanted = responses.where(F.col("status_code").between(200, 299)).join(configs, "api_id", "left_semi")
-    return ruled_pages(wanted.dropDuplicates(["response_id"]), configs)
+    """Each page of the given APIs once, with its `message_settings`."""
+    return pages(responses, message_settings(configs), distinct=True)
 
 
-def to_messages(page_rows: DataFrame, key: Column, text_paths: Sequence[paths.Path] = ()) -> DataFrame:
-    """One row per record of `ruled_pages`, with the `MESSAGE_COLUMNS` and all others.
+def keyed_records(page_rows: DataFrame, text_paths: Sequence[paths.Path] = ()) -> DataFrame:
+    """One row per record of `distinct_pages`, with its `record_key` and `source_offset`.
 
-    `value` is the record as JSON with its ruled fields encrypted; a string record gives its content.
-    `record_key` and `source_offset` are read before that, since a ciphertext resumes nothing.
+    Both are read before anything is encrypted, since a ciphertext resumes nothing.
     """
-    item, offset = record(), F.col("offset_path")
-    data = page_data()
+    data, item, offset = page_data(), record(), F.col("offset_path")
     ruled = protection.with_relevant_rules(page_rows, F.coalesce(data.element_names, data.names))
-    protected = protection.with_ciphertexts(item.value, F.col("sealed_fields"))
     records = explode_records(ruled, [ID, offset, *text_paths], F.col("field_rules.path"))
-    return protection.with_sealed_fields(records, item, key).withColumns(
-        {
-            "key": F.lit(None).cast("string"),
-            "value": protected.cast("string"),
-            "source_offset": item.at(offset).text,
-            "record_key": item.at(ID).text,
-            "processed_at": F.current_timestamp(),
-        }
+    return records.withColumns({"source_offset": item.at(offset).text, "record_key": item.at(ID).text})
+
+
+def with_values(records: DataFrame, key: Column) -> DataFrame:
+    """Complete the `MESSAGE_COLUMNS` of `keyed_records`.
+
+    `value` is the record as JSON with its ruled fields encrypted; a string record gives its content.
+    """
+    protected = protection.with_ciphertexts(record().value, F.col("sealed_fields"))
+    return protection.with_sealed_fields(records, record(), key).withColumns(
+        {"key": F.lit(None).cast("string"), "value": protected.cast("string"), "processed_at": F.current_timestamp()}
     )
 
 
-def quarantined(responses: DataFrame, configs: DataFrame, key: Column | None = None) -> DataFrame:
-    """The failed, malformed and unconfigured responses, each once, with a `reason`.
+def to_messages(page_rows: DataFrame, key: Column, text_paths: Sequence[paths.Path] = ()) -> DataFrame:
+    """One row per record of `distinct_pages`, with the `MESSAGE_COLUMNS` and all others."""
+    return with_values(keyed_records(page_rows, text_paths), key)
+
+
+def quarantined(classified: DataFrame, key: Column | None = None) -> DataFrame:
+    """The rejected rows of `classify_responses`, each once, with a `reason`.
 
     With a key, a body that may hold ruled fields is encrypted as a whole.
     """
-    rejected = classify_responses(responses, configs).where("rejected")
-    rows = rejected.select(*_QUARANTINE_COLUMNS, F.col("outcome").alias("reason")).dropDuplicates(["response_id"])
-    if key is None:
-        return rows
-    return protection.seal_whole(protection.with_rules_of(rows, configs), "body", key).drop("field_rules")
+    rejected = classified.where("rejected").withColumnRenamed("outcome", "reason")
+    rows = rejected.withColumn("sealed", F.lit(False)) if key is None else protection.seal_whole(rejected, "body", key)
+    return rows.select(*_QUARANTINE_COLUMNS).dropDuplicates(["response_id"])
 
 
 def checked_messages(

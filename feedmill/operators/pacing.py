@@ -9,7 +9,7 @@ from feedmill.operators import paging
 from feedmill.operators.extraction import PAGE_ORDER, pages, record_count
 from feedmill.operators.folds import fold
 from feedmill.operators.machines import BoundedSum
-from feedmill.operators.skew import join_summary
+from feedmill.operators.skew import as_lookup, join_summary
 from feedmill.operators.streaks import IDLE_AFTER_EMPTY_POLLS, polls
 from feedmill.operators.timeline import Latest, Timeline, position
 from feedmill.operators.traffic import REQUEST_ORDER
@@ -59,7 +59,7 @@ def due_times(responses: DataFrame, configs: DataFrame, interval_ms: int, next_l
     )
     parents = configs.join(configs.select(F.col("parent_api_id").alias("api_id")), "api_id", "left_semi")
     fruitful = (
-        pages(responses, parents)
+        pages(responses, as_lookup(parents))
         .groupBy(F.col("api_id").alias("parent_api_id"))
         .agg(F.bool_or(record_count() > 0).alias("delivered"))
     )

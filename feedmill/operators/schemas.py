@@ -16,7 +16,7 @@ from feedmill.operators.extraction import (
     payload,
     with_config,
 )
-from feedmill.operators.skew import HotKeys, join_summary
+from feedmill.operators.skew import join_summary
 from feedmill.operators.timeline import Timeline, position
 from feedmill.session import materialize
 from feedmill.sources.rule_tables import DeclaredField
@@ -27,7 +27,7 @@ def shapes(records: DataFrame) -> DataFrame:
     kinds = F.map_entries(F.transform_values(payload().members, lambda _, member: Json(member).kind))
     pairs = F.transform(F.sort_array(kinds), lambda kind: F.concat_ws(":", kind["key"], kind["value"]))
     shape = F.array_join(pairs, ",")
-    seen = (
+    seen = materialize(
         object_records(records)
         .select("record_id", "api_id", "emitted_at", shape.alias("shape"))
         .distinct()
@@ -39,7 +39,7 @@ def shapes(records: DataFrame) -> DataFrame:
         )
     )
     return (
-        Timeline.of(seen, ["api_id"], ["first_seen", "shape"], HotKeys.find(records, ["api_id"]))
+        Timeline.of(seen, ["api_id"], ["first_seen", "shape"])
         .running(version=position())
         .rows.select("api_id", "shape", F.col("version").cast("int"), "records", "first_seen", "last_seen")
     )

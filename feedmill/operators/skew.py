@@ -58,10 +58,15 @@ class HotKeys:
         return rows.where(~self.is_hot), rows.where(self.is_hot)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate with one row per key, splitting dominant keys.
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Prepare a table that was just grouped or joined by some keys for a join on the same keys.
 
-    Spark broadcasts the summary if it proves small. Otherwise it splits skewed partitions only
-    when both sides come straight from a shuffle, which a side grouped by the join keys does not.
+    Spark broadcasts the table if it proves small. Otherwise it splits the other side's dominant keys
+    only when both sides come straight from a shuffle, which this table would not.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    return table.hint("rebalance")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate with one row per key, so that dominant keys can be split."""
+    return rows.join(as_lookup(summary), list(keys), how)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from feedmill.functions import errors
 from feedmill.functions.arrays import labels_where
-from feedmill.functions.numbers import percent
+from feedmill.functions.numbers import ceil_div, percent
 from feedmill.functions.times import MICROS_PER_SECOND, period_start, utc_date
 from feedmill.operators.extraction import parse_payloads, payload
-from feedmill.operators.skew import HotKeys, join_summary
+from feedmill.operators.skew import join_summary
 from feedmill.operators.timeline import Timeline, Total
+from feedmill.session import materialize
 
 REQUEST_ORDER = ("ts", "request_id")
 
@@ -113,34 +114,29 @@ def latency_quantiles(log: DataFrame) -> DataFrame:
 
 
 def service_levels(log: DataFrame) -> DataFrame:
-    """Per API and UTC date: error rate, availability of calls, exact p95 and the targets missed."""
-    day = ["api_id", "report_date"]
+    """Per API and UTC date: error rate, availability of calls, p95 and the targets missed.
+
+    The p95 is exact. It is read from a count of each duration, not from a list of all of them.
+    """
+    day, duration = ["api_id", "report_date"], F.col("duration_ms")
     dated = log.withColumn("report_date", utc_date(F.col("ts")))
-    totals = (
-        distinct_requests(dated, *day, "call_id", "duration_ms", failed())
-        .groupBy(*day)
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if("failed").alias("failures"),
-            F.count("duration_ms").alias("timed"),
-            F.countDistinct("call_id").alias("calls"),
-            F.countDistinct(F.when(~F.col("failed"), F.col("call_id"))).alias("served"),
-        )
-    )
-    histogram = (
-        distinct_requests(dated.where(F.isnotnull("duration_ms")), *day, "duration_ms")
-        .groupBy(*day, "duration_ms")
-        .count()
+    histogram = materialize(
+        distinct_requests(dated, *day, duration, failed())
+        .groupBy(*day, duration)
+        .agg(F.count("*").alias("requests"), F.count_if("failed").alias("failures"), F.count(duration).alias("timed"))
     )
-    ranked = Timeline.of(histogram, day, ["duration_ms"], HotKeys.find(dated, day)).running(
-        rank=Total(F.col("count"))
+    ranked = Timeline.of(histogram, day, ["duration_ms"]).running(rank=Total(F.col("timed"))).rows
+    wanted_rank = histogram.groupBy(*day).agg(ceil_div(F.sum("timed") * 95, 100).alias("p95_rank"))
+    totals = join_summary(ranked, wanted_rank, day).groupBy(*day).agg(
+        F.sum("requests").alias("requests"),
+        F.sum("failures").alias("failures"),
+        F.min(F.when(F.col("rank") >= F.col("p95_rank"), duration)).alias("p95_ms"),
     )
-    timed = histogram.groupBy(*day).agg(F.sum("count").alias("timed"))
-    p95 = (
-        join_summary(ranked.rows, timed, day)
-        .where(F.col("rank") * 100 >= F.col("timed") * 95)
+    availability = (
+        dated.groupBy(*day, "call_id")
+        .agg(F.bool_or(~failed()).alias("served"))
         .groupBy(*day)
-        .agg(F.min("duration_ms").alias("p95_ms"))
+        .agg(F.count("*").alias("calls"), F.count_if("served").alias("served"))
     )
     requests, failures, calls, served = map(F.col, ("requests", "failures", "calls", "served"))
     missed = {
@@ -148,7 +144,7 @@ def service_levels(log: DataFrame) -> DataFrame:
         "ERROR_RATE": failures * ALLOWED_FAILURE_ONE_IN >= requests,
         "LATENCY": F.col("p95_ms") >= P95_TARGET_MS,
     }
-    return totals.join(p95, day, "left").select(
+    return totals.join(availability, day).select(
         *day,
         requests,
         percent(failures, requests).alias("error_pct"),

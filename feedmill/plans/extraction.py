@@ -34,9 +34,9 @@ LINE_FIELDS = {"sku": ("sku", "string"), "quantity": ("quantity", "number"), "pr
 
 def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every page into its records, at its own API's data pointer."""
-    responses = RESPONSES.read(spark, data_dir).dropDuplicates(["response_id"])
+    responses, configs = RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir)
     record = extraction.record()
-    return extraction.explode_records(extraction.pages(responses, CONFIGS.read(spark, data_dir))).select(
+    return extraction.explode_records(extraction.pages(responses, configs, distinct=True)).select(
         *extraction.RECORD_IDENTITY,
         "api_id",
         record.kind.alias("json_type"),
@@ -55,7 +55,7 @@ def json_pointer_extract(
 
 def typed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten orders into one typed row per line. A value of the wrong type is null, nothing more."""
-    orders = extraction.object_records(RECORDS.read(spark, data_dir), "order")
+    orders = extraction.object_records(RECORDS.read(spark, data_dir).where(F.col("entity") == "order"))
     return extraction.flatten_array(orders, "lines", "line_no", ORDER_FIELDS, LINE_FIELDS)
 
 
@@ -66,7 +66,7 @@ def split_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     out, responses = output_folder(spark, output_dir), RESPONSES.read(spark, data_dir)
     classified = (
-        extraction.classify_responses(responses, CONFIGS.read(spark, data_dir))
+        extraction.classify_responses(responses, CONFIGS.read(spark, data_dir), "left")
         .select(*responses.columns, "outcome", "rejected", "records")
         .withColumns({name: mask_headers(F.col(name)) for name in ("request_headers", "response_headers")})
     )

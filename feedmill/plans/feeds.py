@@ -8,7 +8,7 @@ from feedmill.functions.wire import AvroMessage, Field, ProtobufMessage
 from feedmill.operators import extraction, messages
 from feedmill.operators.extraction import RECORD_IDENTITY, payload, record
 from feedmill.operators.transform import apply_rule
-from feedmill.session import output_folder
+from feedmill.session import alongside, output_folder
 from feedmill.sinks.tables import append_new, publish, write_text_once
 from feedmill.sources.tables import CONFIGS, RECORDS, RESPONSES
 
@@ -82,16 +82,23 @@ def order_feed_transform(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     out = output_folder(spark, output_dir)
     apis = CONFIGS.read(spark, data_dir).where(F.col("entity") == "order")
-    responses = RESPONSES.read(spark, data_dir).join(apis, "api_id", "left_semi")
+    responses = RESPONSES.read(spark, data_dir)
     page_rows, item, keep = extraction.pages(responses, apis), record(), [*RECORD_IDENTITY, "api_id"]
 
-    append_new(messages.quarantined(responses, apis), f"{out}/quarantine", ["response_id"])
-    strays = extraction.explode_records(page_rows).where(~item.is_object)
-    strays = strays.select(*keep, F.to_json(item.value).alias("record_json")).distinct()
-    append_new(strays, f"{out}/stray_records", RECORD_IDENTITY)
+    def write_quarantine() -> None:
+        classified = extraction.classify_responses(responses, apis)
+        append_new(messages.quarantined(classified), f"{out}/quarantine", ["response_id"])
 
-    orders = apply_rule(extraction.explode_records(page_rows, PAID_ORDERS.text_paths), PAID_ORDERS, item, keep)
-    return append_new(orders.distinct(), f"{out}/orders", RECORD_IDENTITY).select(
+    def write_strays() -> None:
+        strays = extraction.explode_records(page_rows, text_paths=()).where(~item.is_object)
+        strays = strays.select(*keep, F.to_json(item.value).alias("record_json")).distinct()
+        append_new(strays, f"{out}/stray_records", RECORD_IDENTITY)
+
+    with alongside(spark, write_quarantine, write_strays):
+        records = extraction.explode_records(page_rows, PAID_ORDERS.text_paths)
+        orders = apply_rule(records, PAID_ORDERS, item, keep).distinct()
+        written = append_new(orders, f"{out}/orders", RECORD_IDENTITY)
+    return written.select(
         *keep,
         *(mapping.target for mapping in PAID_ORDERS.mappings),
         F.col("problems.target").alias("conversion_errors"),

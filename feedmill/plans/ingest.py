@@ -4,6 +4,8 @@ Every job may be run again on the same or on more input; it adds only what its t
 key is the `key` argument or, without one, the `FEEDMILL_KEY` environment variable.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,8 @@ from feedmill.functions.text import trimmed
 from feedmill.functions.times import utc_date
 from feedmill.keys import key_column
 from feedmill.operators import chaining, failures, messages, offsets, paging, protection
-from feedmill.operators.extraction import PAGE_ORDER, RECORD_IDENTITY, computed_once, pages
-from feedmill.operators.skew import join_summary
-from feedmill.session import materialize, output_folder
+from feedmill.operators.extraction import PAGE_ORDER, RECORD_IDENTITY, classify_responses, computed_once, pages, with_config
+from feedmill.session import alongside, materialize, output_folder
 from feedmill.sinks.tables import append_new, publish, upsert
 from feedmill.sources.dumps import read_dumps
 from feedmill.sources.rule_tables import load_schemas
@@ -29,9 +30,10 @@ def ingest_to_topics(
     """
     out, secret = output_folder(spark, output_dir), key_column(spark, key)
     responses, configs = RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir)
-    responses = responses.join(paging.odata_apis(configs), "api_id", "left_anti")
-    written = _write_topics(messages.to_messages(messages.distinct_pages(responses, configs), secret), out)
-    _write_quarantine(responses, configs, secret, out)
+    wanted = ~F.col("offset_mode").eqNullSafe("ODATA_PAGINATION")
+    with _quarantining(classify_responses(responses, configs, "left").where(wanted), secret, out):
+        page_rows = messages.distinct_pages(responses, configs.where(wanted))
+        written = _write_topics(messages.to_messages(page_rows, secret), out)
     return written.select(*RECORD_IDENTITY, "api_id", "topic", "source_url", "source_offset", "value")
 
 
@@ -44,10 +46,11 @@ def odata_ingest(
     """
     out, secret = output_folder(spark, output_dir), key_column(spark, key)
     apis = paging.odata_apis(CONFIGS.read(spark, data_dir))
-    responses = RESPONSES.read(spark, data_dir).join(apis, "api_id", "left_semi")
-    records = messages.to_messages(paging.with_odata_links(messages.distinct_pages(responses, apis)), secret)
-    written = _write_topics(records.withColumn("source_offset", F.col("page_offset")), out)
-    _write_quarantine(responses, apis, secret, out)
+    responses = RESPONSES.read(spark, data_dir)
+    with _quarantining(classify_responses(responses, apis), secret, out):
+        page_rows = paging.with_odata_links(messages.distinct_pages(responses, apis))
+        records = messages.to_messages(page_rows, secret)
+        written = _write_topics(records.withColumn("source_offset", F.col("page_offset")), out)
     links = paging.with_odata_links(pages(responses, apis)).select(
         "api_id", *PAGE_ORDER, F.col("page_offset").alias("offset_value"), "link_type"
     )
@@ -64,17 +67,16 @@ def snapshot_incremental_load(
     """
     out, secret = output_folder(spark, output_dir), key_column(spark, key)
     apis = CONFIGS.read(spark, data_dir).where(F.col("offset_mode") == "SNAPSHOT_PAGINATION")
-    responses = RESPONSES.read(spark, data_dir).join(apis, "api_id", "left_semi")
+    responses = RESPONSES.read(spark, data_dir)
     restored = offsets.with_latest_commit(apis, COMMITS.read(spark, data_dir)).withColumn(
         "stored_offset", F.coalesce("offset_value", "initial_offset")
     )
-    records = messages.to_messages(messages.distinct_pages(responses, restored), secret)
     offset = F.col("source_offset")
-    kept = computed_once(records, "source_offset", trimmed(offset)).where(
-        offsets.is_beyond(offset, F.col("stored_offset"))
-    )
-    written = _write_topics(kept, out, "stored_offset")
-    _write_quarantine(responses, apis, secret, out)
+    with _quarantining(classify_responses(responses, apis), secret, out):
+        records = messages.keyed_records(messages.distinct_pages(responses, restored))
+        records = computed_once(records, "source_offset", trimmed(offset))
+        kept = records.where(offsets.is_beyond(offset, F.col("stored_offset")))
+        written = _write_topics(messages.with_values(kept, secret), out, "stored_offset")
     order = [*PAGE_ORDER, "record_seq"]
     reached = written.where(offset != "").select("api_id", *order, offset.alias("offset_value"))
     upsert(reached, f"{out}/offsets", ["api_id"], order)
@@ -91,17 +93,21 @@ def chained_ingest(
     """
     out, secret = output_folder(spark, output_dir), key_column(spark, key)
     responses, configs = RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir)
-    publish(chaining.dependencies(configs).where(F.col("verdict") != "OK"), f"{out}/broken_chains")
-
     values = materialize(chaining.values_in_pages(responses, configs))
-    page_rows = messages.distinct_pages(responses, chaining.chained_apis(configs))
-    linked = join_summary(page_rows, values, chaining.LINK, "left")
-    attached = F.isnotnull("parent_response_id")
+    apis = chaining.chained_apis(configs)
+    page_rows = messages.distinct_pages(chaining.with_parent_page(responses, apis, values), apis)
+    attached, parentage = F.isnotnull("parent_response_id"), ("parent_api_id", "parent_value", "parent_response_id")
     ready = F.isnull("parent_api_id") | attached
-    parentage = ("parent_api_id", "parent_value", "parent_response_id")
-    written = _write_topics(messages.to_messages(linked.where(ready), secret), out, *parentage)
-    held = protection.seal_whole(linked.where(~ready), "body", secret)
-    publish(held.select("api_id", *PAGE_ORDER, "parent_api_id", "parent_value", "body", "sealed"), f"{out}/held_pages")
+
+    def report_broken_chains() -> None:
+        publish(chaining.dependencies(configs).where(F.col("verdict") != "OK"), f"{out}/broken_chains")
+
+    def hold_pages() -> None:
+        held = protection.seal_whole(page_rows.where(~ready), "body", secret)
+        publish(held.select("api_id", *PAGE_ORDER, "parent_api_id", "parent_value", "body", "sealed"), f"{out}/held_pages")
+
+    with alongside(spark, report_broken_chains, hold_pages):
+        written = _write_topics(messages.to_messages(page_rows.where(ready), secret), out, *parentage)
     return written.where(attached).select(*RECORD_IDENTITY, "api_id", "topic", "record_key", *parentage)
 
 
@@ -119,9 +125,9 @@ def checked_ingest(
 
     delivered = append_new(messages.first_deliveries(checked), f"{out}/topics", messages.DELIVERY, ["topic"])
     letters = failures.dead_letters(failures.failed_responses(responses, configs))
-    letters = protection.seal_whole(protection.with_rules_of(letters, configs), "response_payload", secret)
+    letters = protection.seal_whole(with_config(letters, configs), "response_payload", secret)
     misfits = failures.dead_letters(failures.misfit_records(checked)).withColumn("sealed", F.lit(False))
-    letters = append_new(misfits.unionByName(letters.drop("field_rules")), f"{out}/dead_letters", RECORD_IDENTITY)
+    letters = append_new(misfits.unionByName(letters.select(*misfits.columns)), f"{out}/dead_letters", RECORD_IDENTITY)
 
     counts = publish(messages.reconcile(checked, delivered, letters, configs), f"{out}/counts")
     if mismatch := counts.where(~F.col("reconciled")).first():
@@ -177,5 +183,8 @@ def _write_topics(records: DataFrame, out: str, *more_columns: str) -> DataFrame
     return append_new(rows, f"{out}/topics", RECORD_IDENTITY, ["topic"])
 
 
-def _write_quarantine(responses: DataFrame, configs: DataFrame, secret: Column, out: str) -> None:
-    append_new(messages.quarantined(responses, configs, secret), f"{out}/quarantine", ["response_id"])
+def _quarantining(classified: DataFrame, secret: Column, out: str) -> AbstractContextManager:
+    def write() -> None:
+        append_new(messages.quarantined(classified, secret), f"{out}/quarantine", ["response_id"])
+
+    return alongside(classified.sparkSession, write)

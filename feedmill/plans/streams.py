@@ -1,8 +1,10 @@
-"""The streaming jobs, run over a landed table instead of live files.
+"""The streaming jobs. Each catches up with its input table and returns what its sinks then hold.
 
-Each job plays its table into an inbox in several increments. The stream is started for each of
-them and stopped again, so everything that it remembers has to come back from its saved progress.
-To follow live files, call the function in `feedmill.streaming` with a stream of your own inbox.
+By default a job backfills: it plays the table, in order of time, as `batches` increments. The stream
+is started for each and stopped again, so all that it remembers comes back from its saved progress.
+With `batches=0` it reads the table's own files instead, and a later run on the same output folder
+handles just the files that were added since. For a stream that keeps running, call the function in
+`feedmill.streaming` with an interval.
 """
 
 from collections.abc import Callable
@@ -136,9 +138,16 @@ class _Replay:
     ):
         out = output_folder(spark, output_dir)
         self.spark, self.data_dir, self.batches = spark, data_dir, batches
-        self.run = StreamRun(out, progress_dir or f"{out}/progress")
+        # Increments are in order, so a short memory for copies loses nothing.
+        horizon = "1 hour" if batches else None
+        self.run = StreamRun(out, progress_dir or f"{out}/progress", copy_horizon=horizon)
 
     def play(self, table: Table, by: str, start: Callable[[DataFrame, StreamRun], StreamingQuery]) -> None:
+        if not self.batches:
+            # The braces make a pattern, which a stream accepts for a lone file as well as a folder.
+            own_files = f"{self.data_dir}/{{{table.name}.parquet}}"
+            start(table.stream(self.spark, own_files), self.run).awaitTermination()
+            return
         inbox = f"{self.run.progress_dir}/inbox"
         for _ in arrivals(table.read(self.spark, self.data_dir), by, inbox, self.batches):
             start(table.stream(self.spark, inbox), self.run).awaitTermination()

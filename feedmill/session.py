@@ -2,7 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 REQUIRED_SETTINGS = {
@@ -18,6 +22,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site per expression dominates the time to build a rule's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A megabyte of shuffled JSON is seconds of work, so small shuffles should still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Listing a few hundred topic folders is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Streams remember more row ids than fit on the heap, and checkpoint in every batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -67,3 +75,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def alongside(spark: SparkSession, *writes: Callable[[], object]) -> Iterator[None]:
+    """Run side writes during a block, on the cores that it leaves idle, and wait for them after it."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        yield
+        for write in running:
+            write.result()

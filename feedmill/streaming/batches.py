@@ -47,12 +47,19 @@ class StreamRun:
 
     def start_distinct(self, stream: DataFrame, row_id: str, arrival: str, handle: Callable[["Batch"], None]) -> StreamingQuery:
         """Like `start`, but each row is handled once, whichever batches its copies come in."""
-        if self.copy_horizon is None:
-            distinct = stream.dropDuplicates([row_id])
-        else:
-            distinct = stream.withWatermark(arrival, self.copy_horizon).dropDuplicates([row_id, arrival])
-        # Reading a batch updates Spark's store of ids, which must happen once and in full.
-        return self.start(distinct, lambda batch: handle(replace(batch, rows=materialize(batch.rows))))
+        distinct = stream.dropDuplicates([row_id])
+        if self.copy_horizon is not None:
+            # A watermark starts at the epoch, which would make any earlier row a late one.
+            timed = stream.withColumn("_arrival", F.greatest(arrival, F.timestamp_seconds(F.lit(1))))
+            distinct = timed.withWatermark("_arrival", self.copy_horizon).dropDuplicates([row_id, "_arrival"])
+
+        def handle_distinct(batch: Batch) -> None:
+            # Reading a batch updates Spark's store of ids, which must happen once and in full.
+            rows = materialize(batch.rows.drop("_arrival"))
+            if batch.number == 0 or not rows.isEmpty():
+                handle(replace(batch, rows=rows))
+
+        return self.start(distinct, handle_distinct)
 
 
 @dataclass(frozen=True)

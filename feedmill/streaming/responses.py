@@ -9,8 +9,10 @@ from feedmill.functions.arrays import bind
 from feedmill.functions.text import non_blank
 from feedmill.keys import key_column
 from feedmill.operators import messages
-from feedmill.operators.extraction import PAGE_ORDER, RECORD_IDENTITY, body, pages
+from feedmill.operators.extraction import PAGE_ORDER, RECORD_IDENTITY, body, classify_responses, pages
 from feedmill.operators.offsets import with_latest_commit
+from feedmill.operators.skew import as_lookup
+from feedmill.session import alongside
 from feedmill.streaming.batches import Batch, StreamRun
 
 
@@ -18,12 +20,16 @@ def ingest(
     responses: DataFrame, configs: DataFrame, run: StreamRun, key: bytes | None
 ) -> StreamingQuery:
     """Append each page's protected records to `topics` once, and bad responses to `quarantine`."""
-    secret = key_column(responses.sparkSession, key)
+    secret, apis = key_column(responses.sparkSession, key), messages.message_settings(configs)
 
     def handle(batch: Batch) -> None:
-        records = messages.to_messages(messages.ruled_pages(batch.rows, configs), secret)
-        batch.append("topics", records.select(*messages.MESSAGE_COLUMNS), RECORD_IDENTITY, ["topic"])
-        batch.append("quarantine", messages.quarantined(batch.rows, configs, secret), ["response_id"])
+        def write_quarantine() -> None:
+            classified = classify_responses(batch.rows, configs, "left")
+            batch.append("quarantine", messages.quarantined(classified, secret), ["response_id"])
+
+        with alongside(batch.rows.sparkSession, write_quarantine):
+            records = messages.to_messages(pages(batch.rows, apis), secret)
+            batch.append("topics", records.select(*messages.MESSAGE_COLUMNS), RECORD_IDENTITY, ["topic"])
 
     return run.start_distinct(responses, "response_id", "landed_at", handle)
 
@@ -44,8 +50,9 @@ def track_cursors(
     def handle(batch: Batch) -> None:
         stored = batch.state("offsets")
         stored = restored if stored is None else stored
+        committed = apis.join(stored.select("api_id", "committed_at"), "api_id", "left")
         new_pages = (
-            pages(batch.rows, apis.join(stored.select("api_id", "committed_at"), "api_id", "left"))
+            pages(batch.rows, as_lookup(committed))
             .where(F.isnull("committed_at") | (F.col("requested_at") > F.col("committed_at")))
             .select("api_id", *PAGE_ORDER, "request_url", "body", cursor.alias("current_offset"))
         )

@@ -16,7 +16,6 @@ from feedmill.sinks.tables import Snapshots
 from tests.models import MODELS, aes
 from tests.models import common as c
 from tests.models.pages import Protected, odata_link
-from tests.models.records import rules_of
 from tests.support import assert_same_rows, copy_tables, rows_of, run_job
 
 JOBS = jobs()
@@ -57,7 +56,7 @@ def test_ingest_continues_on_more_input_without_doubling(run, written, awkward,
     assert_same_rows(written("quarantine", "response_id", "reason"), rejected)
     for response_id, body, sealed in written("quarantine", "response_id", "body", "sealed"):
         row = responses[response_id]
-        assert sealed == (not row.api or bool(rules_of(row.api)))
+        assert sealed == (not row.api or bool(row.api.encryption_rules))
         assert len(body or "") > 5000 or (aes.unseal(body) if sealed else body) == row.body
 
 

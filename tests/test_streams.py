@@ -77,3 +77,12 @@ def test_identities_are_forgotten_after_their_window(spark, sample, tmp_path):
     jobs()["stream_record_dedup"](spark, sample.folder, str(tmp_path), batches=2)
     times = [time for (time,) in rows_of(Snapshots(spark, f"{tmp_path}/recent").latest().select("emitted_at"))]
     assert max(times) - min(times) < timedelta(hours=1) < max(times) - sample.records[0].emitted_at
+
+
+def test_a_job_can_follow_the_files_of_its_table(spark, sample, tmp_path):
+    log, folder = REQUESTS.read(spark, sample.folder), f"{tmp_path}/in"
+    for part in (log.where("request_id % 2 = 0"), log):
+        part.write.mode("append").parquet(f"{folder}/request_log.parquet")
+        found = jobs()["stream_metrics"](spark, folder, f"{tmp_path}/out", batches=0)
+    assert_same_rows(rows_of(found), rows_of(jobs()["stream_metrics"](spark, sample.folder, batches=0)))
+    assert found.agg(F.sum(F.col("requests") + F.col("late_rows"))).first()[0] == len(sample.requests)

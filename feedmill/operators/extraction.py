@@ -20,7 +20,6 @@ from feedmill.functions.text import is_blank
 
 PAGE_ORDER = ("requested_at", "response_id")
 RECORD_IDENTITY = ("response_id", "record_seq")
-REJECTED_OUTCOMES = ("UNCONFIGURED", "REQUEST_FAILED", "DATA_FORMAT")
 ID = paths.dotted("id")
 
 

@@ -14,6 +14,9 @@ MAX_LISTED_KEYS = 10_000
 MAX_SLICES = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
+# Slices are hashed to tasks, which evens out only if there are several for each.
+_SLICES_PER_CORE = 4
+
 
 @dataclass(frozen=True, eq=False)
 class HotKeys:
@@ -48,7 +51,7 @@ class HotKeys:
         else:
             is_hot = key_hash.isin([row["key_hash"] for row in found])
             hot_rows = sum(row["count"] for row in found) / fraction
-        slices = max(spark.sparkContext.defaultParallelism, int(hot_rows / limit))
+        slices = max(spark.sparkContext.defaultParallelism * _SLICES_PER_CORE, int(hot_rows / limit))
         return cls(is_hot, min(slices, MAX_SLICES))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:

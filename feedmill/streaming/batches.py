@@ -9,9 +9,12 @@ State that depends on the order of a key's rows is kept in such tables rather th
 memory. Here each batch runs the batch operators, which spread such a key over the cluster.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,8 +41,15 @@ class StreamRun:
     def start(self, stream: DataFrame, handle: Callable[["Batch"], None]) -> StreamingQuery:
         """Start or resume the stream, calling `handle` for each of its batches."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        # A stateful stream's own session has adaptive execution, and so skew joins, switched off.
+        # A union that starts from no rows moves each batch back into the caller's session.
+        no_rows = stream.sparkSession.range(1).limit(0).select()
+
+        def handle_rows(rows: DataFrame, number: int) -> None:
+            handle(Batch(no_rows.unionByName(rows, allowMissingColumns=True), number, self))
+
         return (
-            stream.writeStream.foreachBatch(lambda rows, number: handle(Batch(rows, number, self)))
+            stream.writeStream.foreachBatch(handle_rows)
             .option("checkpointLocation", f"{self.progress_dir}/stream")
             .trigger(**trigger)
             .start()
@@ -47,6 +57,7 @@ class StreamRun:
 
     def start_distinct(self, stream: DataFrame, row_id: str, arrival: str, handle: Callable[["Batch"], None]) -> StreamingQuery:
         """Like `start`, but each row is handled once, whichever batches its copies come in."""
+        stream = stream.mapInArrow(partial(_without_near_copies, row_id), stream.schema)
         distinct = stream.dropDuplicates([row_id])
         if self.copy_horizon is not None:
             # A watermark starts at the epoch, which would make any earlier row a late one.
@@ -109,3 +120,10 @@ class Batch:
 
     def _snapshots(self, name: str) -> Snapshots:
         return Snapshots(self.rows.sparkSession, f"{self.run.output_dir}/{name}")
+
+
+def _without_near_copies(row_id: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin a flood of copies before the shuffle, as Spark does for tables but not for streams."""
+    for batch in batches:
+        firsts = np.unique(batch[row_id].to_numpy(), return_index=True)[1]
+        yield batch.take(firsts)

@@ -86,3 +86,16 @@ def test_a_job_can_follow_the_files_of_its_table(spark, sample, tmp_path):
         found = jobs()["stream_metrics"](spark, folder, f"{tmp_path}/out", batches=0)
     assert_same_rows(rows_of(found), rows_of(jobs()["stream_metrics"](spark, sample.folder, batches=0)))
     assert found.agg(F.sum(F.col("requests") + F.col("late_rows"))).first()[0] == len(sample.requests)
+
+
+def test_batches_of_a_stateful_stream_can_split_skewed_joins(spark, sample, tmp_path):
+    adaptive = []
+
+    def note_setting(batch):
+        adaptive.append(batch.rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    def start(stream, run):
+        return run.start_distinct(stream, "record_id", "emitted_at", note_setting)
+
+    feed(spark, RECORDS, [RECORDS.read(spark, sample.folder)], start, tmp_path)
+    assert adaptive == ["true"]

@@ -14,7 +14,7 @@ _NOT_OPTIONS = ("spark", "data_dir", "output_dir", "key", "new_key")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job and show its first rows. A job that writes no tables of its own publishes `result`."""
+    """Run a job and show its first rows. One without tables of its own publishes `result`."""
     catalog = jobs()
     listing = (f"  {name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in catalog.items())
     parser = argparse.ArgumentParser(
@@ -28,7 +28,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", help="folder for all that the job writes")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument(
-        "--set", action="append", default=[], metavar="NAME=VALUE", help="a job parameter, as text or JSON"
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a job parameter, as text or JSON",
     )
     given = parser.parse_args(arguments)
 

@@ -24,4 +24,6 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def job_sql() -> dict[str, str]:
     """For the jobs that have one, the DuckDB query that states the same result."""
     files = {name: resources.files(plans) / f"{name}.sql" for name in jobs()}
-    return {name: file.read_text(encoding="utf-8") for name, file in files.items() if file.is_file()}
+    return {
+        name: file.read_text(encoding="utf-8") for name, file in files.items() if file.is_file()
+    }

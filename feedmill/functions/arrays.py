@@ -1,4 +1,4 @@
-"""Building blocks for expressions over arrays."""
+"""Building blocks for expressions over arrays and structs."""
 
 from collections.abc import Callable, Mapping
 
@@ -16,6 +16,11 @@ def first_match(items: Column, matches: Callable[[Column], Column]) -> Column:
     return F.get(F.filter(items, matches), 0)
 
 
+def as_struct(fields: Mapping[str, Column]) -> Column:
+    """Named columns as one struct."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def entry(name: Column, value: Column) -> Column:
     """A `(name, value)` struct, the form of headers, URL parameters and the like."""
     return F.named_struct(F.lit("name"), name, F.lit("value"), value)

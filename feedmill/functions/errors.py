@@ -31,7 +31,9 @@ def is_success(status: Column) -> Column:
 def error_category(status: Column, error_class: Column, error_message: Column) -> Column:
     """What kind of failure this is. The status decides first, then the exception."""
     message = F.lower(error_message)
-    misconfigured = error_class.isin(*CONFIGURATION_ERRORS) | contains_any(message, CONFIGURATION_WORDS)
+    misconfigured = (
+        error_class.isin(*CONFIGURATION_ERRORS) | contains_any(message, CONFIGURATION_WORDS)
+    )
     return (
         F.when(status.isin(401, 403), "AUTHENTICATION")
         .when(status == 429, "RATE_LIMIT")
@@ -46,7 +48,9 @@ def error_category(status: Column, error_class: Column, error_message: Column) -
 def trips_breaker(status: Column, error_class: Column, error_message: Column) -> Column:
     """Whether a failure suggests that the API itself is overloaded or down; never null."""
     answered = (status == 429) | (status >= 500)
-    return F.coalesce(answered, _is_network_error(error_class, F.lower(error_message)), F.lit(False))
+    return F.coalesce(
+        answered, _is_network_error(error_class, F.lower(error_message)), F.lit(False)
+    )
 
 
 def connection_diagnosis(error_class: Column, error_message: Column) -> Column:

@@ -48,7 +48,9 @@ def link_target(headers: Column, relation: str = "next") -> Column:
     """The first URL that the Link headers name under a relation."""
     word = re.escape(relation)
     link = rf"""<([^<>]+)>\s*;\s*rel\s*=\s*(?:"{word}"|'{word}'|{word}(?![^\s,;]))"""
-    targets = F.transform(header_values(headers, "link"), lambda text: F.regexp_extract(text, link, 1))
+    targets = F.transform(
+        header_values(headers, "link"), lambda text: F.regexp_extract(text, link, 1)
+    )
     return first_match(targets, lambda target: target != "")
 
 

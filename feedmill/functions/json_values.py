@@ -91,7 +91,9 @@ class Json:
     @cached_property
     def value(self) -> Column:
         """The value as a VARIANT, which is SQL null where the value is missing."""
-        return self.root if paths.is_root(self.path) and self._start == "$" else self._read("variant")
+        return (
+            self.root if paths.is_root(self.path) and self._start == "$" else self._read("variant")
+        )
 
     @cached_property
     def exists(self) -> Column:
@@ -117,7 +119,11 @@ class Json:
     def kind(self) -> Column:
         """`object`, `array`, `string`, `number`, `boolean` or `null`; SQL null if missing."""
         scalar = F.try_element_at(F.expr(_SCALAR_KINDS), F.substring(self._type, 1, 3))
-        return F.when(self.is_object, "object").when(F.isnotnull(self.length), "array").otherwise(scalar)
+        return (
+            F.when(self.is_object, "object")
+            .when(F.isnotnull(self.length), "array")
+            .otherwise(scalar)
+        )
 
     @cached_property
     def members(self) -> Column:
@@ -215,7 +221,8 @@ class Json:
         node, route = self.root, self._start
         if not isinstance(self.path, tuple):
             path = paths.as_column(self.path)
-            direct, start = path["direct"], F.try_variant_get(node, route, "variant")
+            direct = path["direct"]
+            start = F.try_variant_get(node, route, "variant")
             stepwise = F.call_function("aggregate", path["steps"], start, F.expr(_MOVE_IN_VALUE))
             node = F.when(F.isnull(direct), stepwise).otherwise(node)
             return node, F.coalesce(F.concat(F.lit(route), direct), F.lit("$"))
@@ -227,13 +234,15 @@ class Json:
         return node, route
 
     def _from_source(self, finish: str) -> Column:
-        marked = F.regexp_replace(F.ltrim(self.source, F.lit(" \t\r\n")), _NEXT_NUMBER, f'$1"{_MARK}$2"')
+        marked = F.regexp_replace(
+            F.ltrim(self.source, F.lit(" \t\r\n")), _NEXT_NUMBER, f'$1"{_MARK}$2"'
+        )
         steps = paths.as_column(self.path)["steps"]
         return F.call_function("aggregate", steps, marked, F.expr(_MOVE_IN_TEXT), F.expr(finish))
 
 
 def skeleton(text: Column) -> Column:
-    """Valid JSON with every string emptied and every number 0: equal for equally built documents."""
+    """Valid JSON with every string emptied and every number 0, which leaves only its build."""
     emptied = F.regexp_replace(text, rf'("{_STRING_REST}\s*+:)|("){_STRING_REST}', "$1$2$2")
     return F.regexp_replace(emptied, _NEXT_NUMBER, r"$1\0")
 
@@ -246,7 +255,8 @@ def canonical(value: Column) -> Column:
     def plain(token: Column) -> Column:
         double = F.when(token.rlike(as_double), token.try_cast("double"))
         decimal = double.try_cast("decimal(38, 18)")
-        return F.when(decimal.cast("double") == double, F.to_json(decimal.cast("variant"))).otherwise(token)
+        is_exact = decimal.cast("double") == double
+        return F.when(is_exact, F.to_json(decimal.cast("variant"))).otherwise(token)
 
     return bind(
         F.to_json(value),
@@ -259,7 +269,9 @@ def replace_member(value: Column, names: Column, replacement: Column) -> Column:
 
     def descend(levels: Column, name: Column) -> Column:
         above = F.element_at(levels, -1)
-        return F.array_append(levels, level(name, F.try_element_at(above["members"], above["name"])))
+        return F.array_append(
+            levels, level(name, F.try_element_at(above["members"], above["name"]))
+        )
 
     def level(name: Column, node: Column) -> Column:
         return F.struct(name.alias("name"), Json(node).members.alias("members"))
@@ -267,7 +279,8 @@ def replace_member(value: Column, names: Column, replacement: Column) -> Column:
     def ascend(child: Column, parent: Column) -> Column:
         return F.to_variant_object(
             F.transform_values(
-                parent["members"], lambda name, old: F.when(name == parent["name"], child).otherwise(old)
+                parent["members"],
+                lambda name, old: F.when(name == parent["name"], child).otherwise(old),
             )
         )
 

@@ -20,7 +20,9 @@ DEFAULT_PAGE_SIZE = 100
 
 def next_cursor(body: Json) -> Column:
     """The text of the first cursor member with a value; null if that is '' or no scalar."""
-    found = (F.when(body[name].has_value, paths.as_column(paths.dotted(name))) for name in CURSOR_NAMES)
+    found = (
+        F.when(body[name].has_value, paths.as_column(paths.dotted(name))) for name in CURSOR_NAMES
+    )
     return bind(F.coalesce(*found), lambda path: _scalar_text(body.at(path)))
 
 

@@ -132,7 +132,8 @@ def _step(name: Column, index: Column) -> Column:
 def _path_of(steps: Column) -> Column:
     with_direct = F.expr(
         """steps -> named_struct('direct', aggregate(steps, '', (route, step) ->
-            if(step.index IS NULL AND NOT contains(step.name, '"'), route || '["' || step.name || '"]', NULL)
+            if(step.index IS NULL AND NOT contains(step.name, '"'),
+               route || '["' || step.name || '"]', NULL)
         ), 'steps', steps)"""
     )
     return F.get(F.call_function("transform", F.array(steps), with_direct), 0)

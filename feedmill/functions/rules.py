@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedmill.functions import paths
-from feedmill.functions.arrays import bind
+from feedmill.functions.arrays import as_struct, bind
 from feedmill.functions.json_values import Json
 from feedmill.functions.templates import Scope, render
 from feedmill.functions.text import PLAIN_DECIMAL, matches_whole
@@ -29,7 +29,9 @@ CONVERSIONS = {
     "double": ("double", lambda value: value.loose_number),
     "boolean": (
         "boolean",
-        lambda value: F.coalesce(value.boolean, matches_whole(value.string, "(?i)true"), F.lit(False)),
+        lambda value: F.coalesce(
+            value.boolean, matches_whole(value.string, "(?i)true"), F.lit(False)
+        ),
     ),
     "timestamp": ("timestamp", lambda value: bind(value.string, parse_rfc3339)),
     "object": ("variant", lambda value: F.when(value.is_object, value.value)),
@@ -122,7 +124,9 @@ class FieldMapping:
 
         def result(outcome: str, value: Column, failed_text: Column = no_text) -> Column:
             return F.struct(
-                F.lit(outcome).alias("outcome"), value.alias("value"), failed_text.alias("failed_text")
+                F.lit(outcome).alias("outcome"),
+                value.alias("value"),
+                failed_text.alias("failed_text"),
             )
 
         def judge(converted: Column) -> Column:
@@ -133,7 +137,9 @@ class FieldMapping:
                 ~found.has_value, result("JSON_NULL", default if self.default_on_null else nothing)
             )
             if self.type != "string":
-                verdict = verdict.when(F.isnull(converted), result("UNCONVERTIBLE", nothing, found.text))
+                verdict = verdict.when(
+                    F.isnull(converted), result("UNCONVERTIBLE", nothing, found.text)
+                )
             if self.validation != Validation():
                 text = value.cast("string")
                 for broken in self.validation.violations(text, text.try_cast("double")).values():
@@ -253,9 +259,14 @@ class Rule:
         for i, mapping in enumerate(self.mappings):
             result = results[f"m{i}"]
             required = mapping.validation.required
-            is_problem = F.isnull(result["value"]) if required else F.isnotnull(result["failed_text"])
+            is_problem = (
+                F.isnull(result["value"]) if required else F.isnotnull(result["failed_text"])
+            )
             found.append(
-                F.when(is_problem, F.struct(F.lit(mapping.target), result["outcome"], result["failed_text"]))
+                F.when(
+                    is_problem,
+                    F.struct(F.lit(mapping.target), result["outcome"], result["failed_text"]),
+                )
             )
         problem = "struct<target: string, outcome: string, failed_text: string>"
         return F.sort_array(F.array_compact(F.array(*found).cast(f"array<{problem}>")))
@@ -265,7 +276,9 @@ def renaming(targets: Mapping[str, str]) -> Rule:
     """A rule that copies each source path to a target, whatever its type, and stamps the result."""
     return Rule(
         [FieldMapping(source, target, "json") for source, target in targets.items()],
-        enrichments=[Enrichment("processed_timestamp", "EPOCH_MILLIS"), Enrichment("processed_id", "UUID")],
+        enrichments=[
+            Enrichment("processed_timestamp", "EPOCH_MILLIS"), Enrichment("processed_id", "UUID")
+        ],
     )
 
 
@@ -279,9 +292,7 @@ def nest(targets: Mapping[str, Column]) -> dict[str, Column]:
             tree[head] = (below if isinstance(below, dict) else {}) | {rest: value}
         else:
             tree[head] = value
-    return {name: as_struct(nest(node)) if isinstance(node, dict) else node for name, node in tree.items()}
-
-
-def as_struct(fields: Mapping[str, Column]) -> Column:
-    """Named columns as one struct."""
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return {
+        name: as_struct(nest(node)) if isinstance(node, dict) else node
+        for name, node in tree.items()
+    }

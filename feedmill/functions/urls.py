@@ -14,7 +14,9 @@ _BAD_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 
 def join_url(base: Column, path: Column) -> Column:
     """A base URL and a path: a slash is added if neither has one, and dropped if both do."""
-    return F.concat(F.regexp_replace(base, r"/\z", ""), F.lit("/"), F.regexp_replace(path, r"\A/", ""))
+    return F.concat(
+        F.regexp_replace(base, r"/\z", ""), F.lit("/"), F.regexp_replace(path, r"\A/", "")
+    )
 
 
 def is_web_url(url: Column) -> Column:
@@ -100,7 +102,9 @@ def request_key(method: Column, url: Column) -> Column:
         ),
     )
     query = F.when(url.contains("?"), F.array_join(pairs, "")).otherwise("")
-    return F.concat(F.upper(F.coalesce(method, F.lit("GET"))), F.lit(":"), without_query(url), query)
+    return F.concat(
+        F.upper(F.coalesce(method, F.lit("GET"))), F.lit(":"), without_query(url), query
+    )
 
 
 def _decoded_pairs(url: Column) -> Column:

@@ -5,7 +5,7 @@ reads from schemaless JSON. A value of another type than its field declares coun
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from feedmill.functions.arrays import bind
 from feedmill.functions.json_values import Json
 
+Encoder = Callable[[Column], Column]
+
 _READERS = {"long": "integer", "double": "number", "string": "string", "boolean": "boolean"}
 
 # Protobuf's name and wire type for each field type.
@@ -55,7 +57,9 @@ class AvroMessage:
         fields = [
             {
                 "name": field.name,
-                "type": ["null", {"type": "array", "items": field.type} if field.repeated else field.type],
+                "type": [
+                    "null", {"type": "array", "items": field.type} if field.repeated else field.type
+                ],
                 "default": None,
             }
             for field in self.fields
@@ -69,20 +73,18 @@ class AvroMessage:
     def _field(self, field: Field, value: Column) -> Column:
         def present(found: Column) -> Column:
             if not field.repeated:
-                return self._scalar(field.type, found)
-            block = _joined(found, lambda item: self._scalar(field.type, item))
+                return _scalar(field.type, found, _zigzag)
+            block = _joined(found, lambda item: _scalar(field.type, item, _zigzag))
             blocks = F.when(F.size(found) > 0, F.concat(_zigzag(F.size(found)), block))
             return F.concat(F.coalesce(blocks, F.lit(b"")), F.lit(b"\x00"))
 
         return bind(
             value,
-            lambda v: F.when(F.isnull(v), F.lit(b"\x00")).otherwise(F.concat(F.lit(b"\x02"), present(v))),
+            lambda v: F.when(F.isnull(v), F.lit(b"\x00")).otherwise(
+                F.concat(F.lit(b"\x02"), present(v))
+            ),
         )
 
-    @staticmethod
-    def _scalar(field_type: str, value: Column) -> Column:
-        return _scalar(field_type, value, _zigzag)
-
 
 @dataclass(frozen=True)
 class ProtobufMessage:
@@ -94,15 +96,17 @@ class ProtobufMessage:
 
     def schema_text(self) -> str:
         """The schema that a reader needs."""
-        lines = [
-            f"  {'repeated' if f.repeated else 'optional'} {_PROTOBUF_TYPES[f.type][0]} {f.name} = {n};"
-            for n, f in enumerate(self.fields, 1)
-        ]
-        return "\n".join(['syntax = "proto2";', "", f"message {self.name} {{", *lines, "}", ""])
+        lines = ['syntax = "proto2";', "", f"message {self.name} {{"]
+        for number, field in enumerate(self.fields, 1):
+            label = "repeated" if field.repeated else "optional"
+            lines.append(f"  {label} {_PROTOBUF_TYPES[field.type][0]} {field.name} = {number};")
+        return "\n".join([*lines, "}", ""])
 
     def encode(self, document: Json) -> Column:
         """The wire encoding of one message, without framing or schema id."""
-        return F.concat(*(self._field(n, f, f.read(document)) for n, f in enumerate(self.fields, 1)))
+        return F.concat(
+            *(self._field(n, f, f.read(document)) for n, f in enumerate(self.fields, 1))
+        )
 
     @staticmethod
     def _field(number: int, field: Field, value: Column) -> Column:
@@ -114,7 +118,7 @@ class ProtobufMessage:
         return F.coalesce((_joined if field.repeated else bind)(value, tagged), F.lit(b""))
 
 
-def _scalar(field_type: str, value: Column, integer_bytes) -> Column:
+def _scalar(field_type: str, value: Column, integer_bytes: Encoder) -> Column:
     if field_type == "string":
         return F.concat(integer_bytes(F.octet_length(value)), value.cast("binary"))
     if field_type == "double":
@@ -131,7 +135,8 @@ def _varint(number: Column) -> Column:
     def byte(shift: Column) -> Column:
         rest = F.call_function("shiftrightunsigned", number, shift)
         more = F.when(rest.between(0, 127), 0).otherwise(128)
-        return F.when(rest != 0, F.unhex(F.hex(F.pmod(rest, F.lit(128)) + more))).otherwise(F.lit(b""))
+        value = F.pmod(rest, F.lit(128)) + more
+        return F.when(rest != 0, F.unhex(F.hex(value))).otherwise(F.lit(b""))
 
     longer = _joined(F.sequence(F.lit(0), F.lit(63), F.lit(7)), byte)
     return F.when(number.between(0, 127), F.unhex(F.hex(number))).otherwise(longer)
@@ -148,5 +153,5 @@ def _little_endian(double: Column) -> Column:
     return F.unhex(swapped)
 
 
-def _joined(items: Column, item_bytes) -> Column:
+def _joined(items: Column, item_bytes: Encoder) -> Column:
     return F.aggregate(items, F.lit(b""), lambda done, item: F.concat(done, item_bytes(item)))

@@ -5,9 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions.arrays import choose, labels_where
+from feedmill.functions.arrays import as_struct, choose, labels_where
 from feedmill.functions.numbers import ceil_div, floor_div
-from feedmill.functions.rules import as_struct
 from feedmill.functions.times import MICROS_PER_MINUTE, period_number
 from feedmill.operators.skew import HotKeys
 from feedmill.operators.thinning import thin
@@ -38,7 +37,8 @@ def running_figures(
     """
     failure = failed().cast("bigint")
     rows = log.select(
-        *("api_id", *REQUEST_ORDER),
+        "api_id",
+        *REQUEST_ORDER,
         F.lit(1).alias("requests"),
         failure.alias("failures"),
         F.col("duration_ms").alias("total_ms"),
@@ -50,7 +50,9 @@ def running_figures(
     failures = F.col("failures")
     return (
         Timeline.of(rows, ["api_id"], REQUEST_ORDER, hot)
-        .running(**{name: Total(F.col(name)) for name in ("requests", "failures", "total_ms", "timed")})
+        .running(
+            **{name: Total(F.col(name)) for name in ("requests", "failures", "total_ms", "timed")}
+        )
         .running(before_streak=Latest(failures - F.col("streak")))
         .rows.withColumn("streak", failures - F.coalesce("before_streak", F.lit(0)))
         .drop("before_streak")
@@ -63,11 +65,15 @@ def conditions(figures: DataFrame) -> DataFrame:
     mean = F.when(timed > 0, floor_div(F.col("total_ms"), timed))
 
     def alert(holds: Column, alert_type: str, severity: str, observed: Column) -> Column:
-        fields = {"alert_type": F.lit(alert_type), "severity": F.lit(severity), "observed": observed}
+        fields = {
+            "alert_type": F.lit(alert_type), "severity": F.lit(severity), "observed": observed
+        }
         return F.when(holds, as_struct(fields))
 
     alerts = F.array(
-        alert(failures * FAILURE_ONE_IN > requests, "HIGH_ERROR_RATE", "WARNING", failures / requests),
+        alert(
+            failures * FAILURE_ONE_IN > requests, "HIGH_ERROR_RATE", "WARNING", failures / requests
+        ),
         alert(mean > MEAN_LATENCY_MS, "HIGH_RESPONSE_TIME", "WARNING", mean.cast("double")),
         alert(streak > FAILURE_STREAK, "CONSECUTIVE_FAILURES", "CRITICAL", streak.cast("double")),
     )
@@ -78,9 +84,13 @@ def conditions(figures: DataFrame) -> DataFrame:
     )
 
 
-def raised(candidates: DataFrame, hot: HotKeys | None = None, pause: timedelta = SUPPRESSION) -> DataFrame:
+def raised(
+    candidates: DataFrame, hot: HotKeys | None = None, pause: timedelta = SUPPRESSION
+) -> DataFrame:
     """The `conditions` that are raised: one per API and type, then none for the pause."""
-    thinned = thin(candidates.drop("observed"), ["api_id", "alert_type"], *REQUEST_ORDER, pause, hot)
+    thinned = thin(
+        candidates.drop("observed"), ["api_id", "alert_type"], *REQUEST_ORDER, pause, hot
+    )
     return thinned.where(F.col("kept_id") == F.col("request_id")).drop("kept_id")
 
 
@@ -91,7 +101,10 @@ def in_batches(alerts: DataFrame, configs: DataFrame, size: int = ALERTS_PER_BAT
         Timeline.of(owned, ["connector_id"], [*REQUEST_ORDER, "alert_type"])
         .running(rank=position())
         .rows.select(
-            *("request_id", "alert_type", "api_id", "connector_id"),
+            "request_id",
+            "alert_type",
+            "api_id",
+            "connector_id",
             F.col("ts").alias("raised_at"),
             "severity",
             ceil_div(F.col("rank"), size).alias("batch_no"),
@@ -109,8 +122,12 @@ def sustained(log: DataFrame, configs: DataFrame) -> DataFrame:
         "LATENCY_HIGH": F.sum("duration_ms") > F.count("duration_ms") * MINUTE_LATENCY_MS,
         "ERROR_RATE_HIGH": F.count_if("failed") * MINUTE_FAILURE_ONE_IN > F.count("*"),
     }
-    run = minute - F.row_number().over(Window.partitionBy("connector_id", alert_type).orderBy(minute))
-    shortest = choose(alert_type, {name: F.lit(n) for name, n in SUSTAINED_MINUTES.items()}, F.lit(None))
+    run = (
+        minute - F.row_number().over(Window.partitionBy("connector_id", alert_type).orderBy(minute))
+    )
+    shortest = choose(
+        alert_type, {name: F.lit(n) for name, n in SUSTAINED_MINUTES.items()}, F.lit(None)
+    )
     minute_of_request = period_number(F.col("ts"), MICROS_PER_MINUTE).alias("minute")
     return (
         distinct_requests(log, "api_id", minute_of_request, "duration_ms", failed())

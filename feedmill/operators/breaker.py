@@ -32,17 +32,51 @@ def replay(
     status = F.col("status_code")
     outcome = (
         F.when(is_success(status), machines.SUCCESS)
-        .when(trips_breaker(status, F.col("error_class"), F.col("error_message")), machines.COUNTED_FAILURE)
+        .when(
+            trips_breaker(status, F.col("error_class"), F.col("error_message")),
+            machines.COUNTED_FAILURE,
+        )
         .otherwise(machines.OTHER_FAILURE)
     )
-    rows = log.select("api_id", *REQUEST_ORDER, F.unix_micros("ts").alias("at"), outcome.alias("outcome"))
+    rows = log.select(
+        "api_id", *REQUEST_ORDER, F.unix_micros("ts").alias("at"), outcome.alias("outcome")
+    )
     if resume_from is not None:
         rows = rows.unionByName(resume_from, allowMissingColumns=True)
-    machine = machines.CircuitBreaker(("at", "outcome"), threshold, recovery_seconds * machines.SECOND)
+    machine = machines.CircuitBreaker(
+        ("at", "outcome"), threshold, recovery_seconds * machines.SECOND
+    )
     timeline = Timeline.of(rows, ["api_id"], REQUEST_ORDER, HotKeys.find(log, ["api_id"]))
     return fold(timeline, breaker=machine).rows
 
 
+def current_states(log: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each API's last row of `replay`, with how often its breaker has opened and blocked.
+
+    `earlier` is this function's result for the requests before those in `log`.
+    """
+    replayed = replay(log, earlier)
+
+    def so_far(name: str, own_share: Column) -> Column:
+        if earlier is None:
+            return own_share
+        # An earlier row brings the figure up to and including itself.
+        return F.when(F.isnull("breaker_state"), own_share).otherwise(F.col(name))
+
+    return (
+        replayed.groupBy("api_id")
+        .agg(
+            F.max(F.struct(*REQUEST_ORDER, "at", "outcome", "breaker")).alias("last"),
+            F.sum(so_far("times_opened", has_opened().cast("int"))).alias("times_opened"),
+            F.sum(so_far("blocked_requests", was_blocked().cast("int"))).alias("blocked_requests"),
+            F.max(so_far("opened_at", F.when(has_opened(), F.col("ts")))).alias("opened_at"),
+        )
+        .select("*", "last.*")
+        .drop("last")
+        .withColumn("breaker_state", state_name())
+    )
+
+
 def state_name() -> Column:
     """CLOSED, OPEN or HALF_OPEN, after the request in a row of `replay`."""
     return F.get(F.lit(list(machines.BREAKER_STATES)), F.col("breaker.phase").cast("int"))

@@ -31,7 +31,9 @@ def lookups(responses: DataFrame) -> DataFrame:
     )
     stored = F.when(F.col("cacheable"), F.struct(*PAGE_ORDER, "ttl"))
     return timeline.running(cached=Previous(stored)).rows.select(
-        *("response_id", "api_id", "cacheable"),
+        "response_id",
+        "api_id",
+        "cacheable",
         outcome.alias("outcome"),
         F.col("cached.response_id").alias("cached_response_id"),
         F.col("cached.ttl").alias("ttl_seconds"),
@@ -65,7 +67,10 @@ def conditional_verdicts(responses: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.isnull("stored"), "NO_ENTRY")
         .when(F.col("if_etag") == F.col("stored.etag"), "ETAG_MATCH")
-        .when(parse_http_date(F.col("stored.modified")) <= parse_http_date(F.col("if_since")), "NOT_MODIFIED")
+        .when(
+            parse_http_date(F.col("stored.modified")) <= parse_http_date(F.col("if_since")),
+            "NOT_MODIFIED",
+        )
         .otherwise("MODIFIED")
     )
     stored = F.when(F.col("succeeded"), F.struct("response_id", "etag", "modified"))
@@ -93,7 +98,12 @@ def changed_only(responses: DataFrame) -> DataFrame:
     return (
         timeline.running(previous=Previous(F.struct("response_id", "etag", "digest")))
         .rows.where(~F.coalesce(same, F.lit(False)))
-        .select("response_id", "api_id", "etag", F.col("previous.response_id").alias("previous_response_id"))
+        .select(
+            "response_id",
+            "api_id",
+            "etag",
+            F.col("previous.response_id").alias("previous_response_id"),
+        )
     )
 
 
@@ -106,7 +116,11 @@ def canonical_requests(log: DataFrame) -> DataFrame:
     return (
         distinct_requests(log, "api_id", "ts", "http_method", "request_url")
         .groupBy("api_id", "http_method", "request_url")
-        .agg(F.count("*").alias("requests"), F.min(F.struct(*REQUEST_ORDER)).alias("first"), F.max("ts").alias("ts"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.min(F.struct(*REQUEST_ORDER)).alias("first"),
+            F.max("ts").alias("ts"),
+        )
         .groupBy("api_id", key.alias("request_key"))
         .agg(
             F.sum("requests").alias("requests"),
@@ -117,17 +131,25 @@ def canonical_requests(log: DataFrame) -> DataFrame:
 
 
 def stalest_keys(log: DataFrame, configs: DataFrame, per_connector: int) -> DataFrame:
-    """Each connector's least recently used URLs. Spark ranks within each task before it shuffles."""
+    """Each connector's least recently used URLs. Each task shuffles only its own stalest."""
     staleness = Window.partitionBy("connector_id").orderBy("last_used", "api_id", "request_url")
     return (
         distinct_requests(log, "api_id", "request_url", "ts")
         .groupBy("api_id", "request_url")
-        .agg(F.count("*").alias("uses"), F.min("ts").alias("first_used"), F.max("ts").alias("last_used"))
+        .agg(
+            F.count("*").alias("uses"),
+            F.min("ts").alias("first_used"),
+            F.max("ts").alias("last_used"),
+        )
         .join(configs.select("api_id", "connector_id"), "api_id")
         .select(
             "connector_id",
             F.row_number().over(staleness).alias("eviction_rank"),
-            *("api_id", "request_url", "uses", "first_used", "last_used"),
+            "api_id",
+            "request_url",
+            "uses",
+            "first_used",
+            "last_used",
         )
         .where(F.col("eviction_rank") <= per_connector)
     )
@@ -141,14 +163,20 @@ def frequent_urls(log: DataFrame, one_in: int) -> DataFrame:
     url, count = F.col("request_url"), F.col("estimated_requests")
     counts = distinct_requests(log, url).groupBy(url).agg(F.count("*").alias("estimated_requests"))
     frequent = counts.where(count * one_in >= counts.agg(F.sum(count)).scalar())
-    return frequent.select(url, urls.url_host(url).alias("host"), urls.url_path(url).alias("path"), count)
+    return frequent.select(
+        url, urls.url_host(url).alias("host"), urls.url_path(url).alias("path"), count
+    )
 
 
 def _by_cache_key(responses: DataFrame, where: Column | None = None, **facts: Column) -> Timeline:
     """The facts of each key's responses in order; bodies and headers stay behind."""
     rows = (responses if where is None else responses.where(where)).select(
-        *("api_id", "request_url", *PAGE_ORDER),
+        "api_id",
+        "request_url",
+        *PAGE_ORDER,
         F.upper("http_method").alias("method"),
         *(fact.alias(name) for name, fact in facts.items()),
     )
-    return Timeline.of(rows, CACHE_KEY, PAGE_ORDER, HotKeys.find(responses, ["api_id", "request_url"]))
+    return Timeline.of(
+        rows, CACHE_KEY, PAGE_ORDER, HotKeys.find(responses, ["api_id", "request_url"])
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.skew import HotKeys, join_summary
@@ -31,7 +31,8 @@ def reach(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame
     """
     node = [*keys, "node"]
     reached = materialize(starts.select(*node, F.lit(0).cast("bigint").alias("hop")))
-    jumps, stride = links.where(F.isnotnull("successor")).select(*node, "successor"), 1
+    jumps = links.where(F.isnotnull("successor")).select(*node, "successor")
+    stride = 1
     while not reached.where(F.col("hop") == stride - 1).isEmpty():
         jumps = materialize(jumps)
         ahead = reached.join(jumps, node).select(*keys, "successor", F.col("hop") + stride)
@@ -60,7 +61,9 @@ def find_roots(parents: DataFrame) -> DataFrame:
     )
     unsettled, before = state.where(F.isnull("verdict")).count(), None
     while unsettled and unsettled != before:
-        above = state.select(F.col("node").alias("top"), F.struct("top", "depth", "verdict").alias("up"))
+        above = state.select(
+            F.col("node").alias("top"), F.struct("top", "depth", "verdict").alias("up")
+        )
         climbed = (
             state.where(F.isnull("verdict"))
             .join(above, "top", "left")
@@ -88,30 +91,25 @@ def _walk_in_memory(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     start_first = F.sort_array(F.collect_list(F.struct(F.isnull("start_rank"), *others)))
     chain, path = F.col("_chain"), F.col("_path")
     visit = F.pandas_udf(_visit, "array<int>")
-    steps = F.transform(
-        path,
-        lambda index, hop: F.struct(
-            F.get(chain, index).alias("link"),
-            hop.cast("bigint").alias("hop"),
-            _ending(
-                hop == F.size(path) - 1,
-                F.get(chain, index)["successor"],
-                F.array_contains(chain["node"], F.get(chain, index)["successor"]),
-            ).alias("ending"),
-        ),
-    )
+
+    def step(index: Column, hop: Column) -> Column:
+        link = F.get(chain, index)
+        is_known = F.array_contains(chain["node"], link["successor"])
+        ending = _ending(hop == F.size(path) - 1, link["successor"], is_known)
+        return F.struct(link.alias("link"), hop.cast("bigint").alias("hop"), ending.alias("ending"))
+
     return (
         links.groupBy(*keys)
         .agg(start_first.alias("_chain"))
         .where(F.isnotnull(F.get(chain, 0)["start_rank"]))
         .withColumn("_path", visit(chain["node"], chain["successor"]))
-        .select(*keys, F.inline(steps))
+        .select(*keys, F.inline(F.transform(path, step)))
         .select(*keys, *(f"link.{name}" for name in others), "hop", "ending")
     )
 
 
 def _visit(nodes: pd.Series, successors: pd.Series) -> pd.Series:
-    def path(names, following):
+    def path(names: Sequence[str], following: Sequence[str | None]) -> list[int]:
         unvisited = {name: index for index, name in enumerate(names)}
         visited, name = [], names[0]
         while name in unvisited:
@@ -137,7 +135,7 @@ def _walk_by_doubling(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_summary(walked, ends, keys).withColumn("ending", ending).drop("_last_hop", "_known")
 
 
-def _ending(is_last, successor, successor_exists):
+def _ending(is_last: Column, successor: Column, successor_exists: Column) -> Column:
     return F.when(
         is_last, F.when(F.isnull(successor), "END").when(successor_exists, "LOOP").otherwise("GAP")
     )

@@ -68,18 +68,25 @@ def snapshot_changes(responses: DataFrame, configs: DataFrame) -> DataFrame:
         added = F.when(F.isnull(old), "ADDITION")
         return added.when(F.isnull(new), "REMOVAL").when(old != new, "MODIFICATION")
 
-    keyed = F.filter(F.transform(records_with_sources([ID]), digest), lambda e: F.isnotnull(e["name"]))
-    snapshots = pages(responses, configs.where(F.col("offset_mode") == "SNAPSHOT_PAGINATION")).select(
+    keyed = F.filter(
+        F.transform(records_with_sources([ID]), digest), lambda e: F.isnotnull(e["name"])
+    )
+    apis = configs.where(F.col("offset_mode") == "SNAPSHOT_PAGINATION")
+    snapshots = pages(responses, apis).select(
         "api_id", *PAGE_ORDER, F.coalesce(last_per_name(keyed), F.array()).alias("digests")
     )
-    changes = F.map_zip_with(F.map_from_entries("previous.digests"), F.map_from_entries("digests"), change)
+    changes = F.map_zip_with(
+        F.map_from_entries("previous.digests"), F.map_from_entries("digests"), change
+    )
     return (
         Timeline.of(snapshots, ["api_id"], PAGE_ORDER, HotKeys.find(responses, ["api_id"]))
         .running(previous=Previous(F.struct("response_id", "digests")))
         .rows.select("*", F.explode(changes).alias("record_key", "change_type"))
         .where(F.isnotnull("change_type"))
         .select(
-            *("response_id", "record_key", "api_id"),
+            "response_id",
+            "record_key",
+            "api_id",
             F.col("previous.response_id").alias("previous_response_id"),
             "change_type",
         )
@@ -91,7 +98,10 @@ def entity_changes(responses: DataFrame, configs: DataFrame) -> DataFrame:
     item = record()
     name = item["name"]
     return explode_records(pages(responses, odata_apis(configs)), [ID, name.path]).select(
-        *("api_id", *PAGE_ORDER, "record_seq", "landed_at"),
+        "api_id",
+        *PAGE_ORDER,
+        "record_seq",
+        "landed_at",
         F.to_json(item.value).alias("record_json"),
         item.at(ID).text.alias("record_key"),
         item["@removed"].exists.alias("removed"),

@@ -13,7 +13,9 @@ BatchProcessor = Callable[[pd.Series], pd.Series]
 SchemaProvider = Callable[[str], Sequence[DeclaredField] | None]
 
 
-def provided_schemas(records: DataFrame, provider: SchemaProvider) -> dict[str, Sequence[DeclaredField]]:
+def provided_schemas(
+    records: DataFrame, provider: SchemaProvider
+) -> dict[str, Sequence[DeclaredField]]:
     """Ask the provider once for the schema of each entity that occurs."""
     entities = bounded_rows(records.select("entity").dropna().distinct(), "entity")
     return {row.entity: fields for row in entities if (fields := provider(row.entity))}

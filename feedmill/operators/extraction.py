@@ -35,7 +35,9 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def parse_bodies(responses: DataFrame, configs: DataFrame, how: str = "inner", *, distinct: bool = False) -> DataFrame:
+def parse_bodies(
+    responses: DataFrame, configs: DataFrame, how: str = "inner", *, distinct: bool = False
+) -> DataFrame:
     """Responses with their API's settings and `document`, which is null unless they are pages."""
     data_path = paths.pointer_column(F.col("data_pointer"), empty_is_root=True)
     rows = with_config(responses, configs.withColumn("data_path", data_path), how)
@@ -67,7 +69,9 @@ def record_count() -> Column:
     return F.coalesce(data.length, data.has_value.cast("int"))
 
 
-def records_with_sources(text_paths: Sequence[paths.Path], more_paths: Column | None = None) -> Column:
+def records_with_sources(
+    text_paths: Sequence[paths.Path], more_paths: Column | None = None
+) -> Column:
     """A page's records as `(record, record_source)`, from which `Json.text` can read.
 
     `text_paths` and the array `more_paths` are the paths whose text will be read. The body is split
@@ -90,9 +94,12 @@ def records_with_sources(text_paths: Sequence[paths.Path], more_paths: Column |
     return bind(F.coalesce(data.elements, F.when(data.has_value, F.array(data.value))), zipped)
 
 
-def explode_records(page_rows: DataFrame, text_paths: Sequence[paths.Path] = (ID,), more_paths: Column | None = None) -> DataFrame:
+def explode_records(
+    page_rows: DataFrame, text_paths: Sequence[paths.Path] = (ID,), more_paths: Column | None = None
+) -> DataFrame:
     """One row per record, numbered by `record_seq` from 0 within its page. See `record`."""
-    records = F.posexplode(records_with_sources(text_paths, more_paths)).alias("record_seq", "_item")
+    items = records_with_sources(text_paths, more_paths)
+    records = F.posexplode(items).alias("record_seq", "_item")
     return page_rows.select("*", records).select("*", "_item.*").drop("_item", "document", "body")
 
 
@@ -157,7 +164,9 @@ def extract_pointers(records: DataFrame, pointers: Sequence[str]) -> DataFrame:
     """One row per record and pointer that finds a value, JSON null included."""
     values = F.array(
         *(
-            F.struct(F.lit(text).alias("pointer"), payload().at(paths.pointer(text)).value.alias("found"))
+            F.struct(
+                F.lit(text).alias("pointer"), payload().at(paths.pointer(text)).value.alias("found")
+            )
             for text in pointers
         )
     )

@@ -13,6 +13,7 @@ from feedmill.operators.extraction import (
     payload,
     with_config,
 )
+from feedmill.operators.protection import seal_whole
 from feedmill.operators.skew import join_summary
 
 TASK = ("connector_id", "task_no")
@@ -41,10 +42,12 @@ MESSAGE_HEADERS = {
 
 
 def failed_responses(responses: DataFrame, configs: DataFrame) -> DataFrame:
-    """The distinct failed or unreadable responses of configured APIs, described for `dead_letters`."""
+    """The distinct failed or unreadable responses of configured APIs, for `dead_letters`."""
     status, unreadable = F.col("status_code"), F.col("outcome") == "DATA_FORMAT"
     category = error_category(status, F.col("error_class"), F.col("error_message"))
-    code = F.coalesce(F.concat(F.lit("HTTP_"), status.cast("string")), "error_class", F.lit("NO_ANSWER"))
+    code = F.coalesce(
+        F.concat(F.lit("HTTP_"), status.cast("string")), "error_class", F.lit("NO_ANSWER")
+    )
     message = F.when(unreadable, "The body is not valid JSON.").otherwise("The request failed.")
     return (
         classify_responses(responses, configs)
@@ -82,14 +85,27 @@ def misfit_records(checked: DataFrame) -> DataFrame:
 def dead_letters(failures: DataFrame, key_strategy: str = DEFAULT_KEY_STRATEGY) -> DataFrame:
     """Failures as messages for their connector's dead-letter topic, with credentials masked."""
     if key_strategy not in KEY_STRATEGIES:
-        raise ValueError(f"Unknown key strategy {key_strategy!r}; choose from {sorted(KEY_STRATEGIES)}.")
-    key_parts = [F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in KEY_STRATEGIES[key_strategy]]
+        raise ValueError(
+            f"Unknown key strategy {key_strategy!r}; choose from {sorted(KEY_STRATEGIES)}."
+        )
+    key_parts = [
+        F.coalesce(F.col(name).cast("string"), F.lit("null"))
+        for name in KEY_STRATEGIES[key_strategy]
+    ]
     headers = F.map_from_arrays(
-        F.lit(list(MESSAGE_HEADERS)), F.array(*(F.col(name).cast("string") for name in MESSAGE_HEADERS.values()))
+        F.lit(list(MESSAGE_HEADERS)),
+        F.array(*(F.col(name).cast("string") for name in MESSAGE_HEADERS.values())),
     )
     return failures.select(
-        *("response_id", "record_seq", "api_id", "connector_name", "task_no"),
-        *("error_category", "error_code", "error_message", "status_code"),
+        "response_id",
+        "record_seq",
+        "api_id",
+        "connector_name",
+        "task_no",
+        "error_category",
+        "error_code",
+        "error_message",
+        "status_code",
         dead_letter_topic().alias("dlq_topic"),
         F.col("topic").alias("original_topic"),
         F.lit(None).cast("int").alias("original_partition"),
@@ -110,6 +126,16 @@ def dead_letters(failures: DataFrame, key_strategy: str = DEFAULT_KEY_STRATEGY)
     )
 
 
+def protected_dead_letters(
+    responses: DataFrame, checked: DataFrame, configs: DataFrame, key: Column
+) -> DataFrame:
+    """Dead letters of failed responses and rejected records, with no ruled field in clear."""
+    of_records = dead_letters(misfit_records(checked)).withColumn("sealed", F.lit(False))
+    of_responses = with_config(dead_letters(failed_responses(responses, configs)), configs)
+    sealed = seal_whole(of_responses, "response_payload", key)
+    return of_records.unionByName(sealed.select(*of_records.columns))
+
+
 def dead_letter_topic() -> Column:
     """The dead-letter topic of a row's connector."""
     return F.concat(F.coalesce("connector_name", F.lit("unknown")), F.lit(DEAD_LETTER_SUFFIX))

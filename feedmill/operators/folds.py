@@ -9,20 +9,22 @@ three steps, exactly and in parallel:
 """
 
 import pickle
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from feedmill.operators.timeline import SLICE, Timeline
 
 State = tuple[int, ...]
+Batches = Iterator[pa.RecordBatch]
 
 _FIRST = "_first"
 _ENTRY = "_entry"
@@ -64,7 +66,9 @@ def fold(timeline: Timeline, **machines: Machine) -> Timeline:
     group, order = (*timeline.keys, SLICE), timeline.order
     sliced = timeline.sliced.withColumns(blank)
     states = sliced.select(*group, *machines).schema
-    needed = dict.fromkeys([*states.names, *order, *(c for m in machines.values() for c in m.inputs)])
+    needed = dict.fromkeys(
+        [*states.names, *order, *(c for m in machines.values() for c in m.inputs)]
+    )
     digest_schema = StructType(
         [StructField(f.name, BinaryType()) if f.name in machines else f for f in states]
     )
@@ -73,21 +77,23 @@ def fold(timeline: Timeline, **machines: Machine) -> Timeline:
         .groupBy(*group)
         .applyInArrow(lambda table: _digest(machines, group, order, table), digest_schema)
     )
-    entries = _in_order(digests, timeline.keys, [SLICE]).mapInArrow(partial(_enter, machines), states)
+    entries = _in_order(digests, timeline.keys, [SLICE]).mapInArrow(
+        partial(_enter, machines), states
+    )
     seeded = sliced.unionByName(entries.withColumn(_ENTRY, F.lit(True)), allowMissingColumns=True)
     replayed = _in_order(seeded, group, [F.desc(_ENTRY), *order]).mapInArrow(replay, seeded.schema)
     return replace(timeline, whole=whole, sliced=replayed.where(F.isnull(_ENTRY)).drop(_ENTRY))
 
 
-def _in_order(rows: DataFrame, group, order) -> DataFrame:
+def _in_order(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     first = F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
     return rows.withColumn(_FIRST, first).sortWithinPartitions(*group, *order)
 
 
-def _replay(machines: Mapping[str, Machine], batches: Iterator[pa.RecordBatch]):
+def _replay(machines: Mapping[str, Machine], batches: Batches) -> Batches:
     carried = dict.fromkeys(machines)
     for batch in batches:
-        firsts = np.flatnonzero(batch[_FIRST].to_numpy(zero_copy_only=False)).tolist()
+        firsts = pc.indices_nonzero(batch[_FIRST]).to_pylist()
         for name, machine in machines.items():
             given = _given_states(batch[name])
             resets = dict.fromkeys(firsts) | given
@@ -104,7 +110,9 @@ def _replay(machines: Mapping[str, Machine], batches: Iterator[pa.RecordBatch]):
         yield batch.drop_columns(_FIRST)
 
 
-def _digest(machines: Mapping[str, Machine], group, order, table: pa.Table) -> pa.Table:
+def _digest(
+    machines: Mapping[str, Machine], group: Sequence[str], order: Sequence[str], table: pa.Table
+) -> pa.Table:
     rows = table.sort_by([(name, "ascending") for name in order]).combine_chunks().to_batches()[0]
     result = table.select(group).slice(0, 1)
     for name, machine in machines.items():
@@ -115,7 +123,7 @@ def _digest(machines: Mapping[str, Machine], group, order, table: pa.Table) -> p
     return result
 
 
-def _enter(machines: Mapping[str, Machine], batches: Iterator[pa.RecordBatch]):
+def _enter(machines: Mapping[str, Machine], batches: Batches) -> Batches:
     """Replace each slice's digests by its entry states. A key's first slice needs none."""
     carried = dict.fromkeys(machines)
     for batch in batches:
@@ -129,15 +137,15 @@ def _enter(machines: Mapping[str, Machine], batches: Iterator[pa.RecordBatch]):
                 carried[name] = machine.skip(resumed or entry, digest) if digest else resumed
             state_type = pa.struct([(field, pa.int64()) for field in machine.fields])
             batch = _set(batch, name, pa.array(entries, state_type))
-        yield batch.filter(pa.array([not first for first in firsts], pa.bool_())).drop_columns(_FIRST)
+        yield batch.filter(pc.invert(batch[_FIRST])).drop_columns(_FIRST)
 
 
 def _given_states(column: pa.StructArray) -> dict[int, State]:
-    rows = np.flatnonzero(column.is_valid().to_numpy(zero_copy_only=False)).tolist()
+    rows = pc.indices_nonzero(column.is_valid()).to_pylist()
     return {i: tuple(state.values()) for i, state in zip(rows, column.drop_null().to_pylist())}
 
 
-def _integers(batch: pa.RecordBatch, names) -> list[list[int]]:
+def _integers(batch: pa.RecordBatch, names: Sequence[str]) -> list[list[int]]:
     return [batch[name].fill_null(0).to_numpy().tolist() for name in names]
 
 

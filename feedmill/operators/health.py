@@ -48,7 +48,9 @@ def connector_grades(log: DataFrame, configs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("requests"), F.count_if(~F.col("failed")).alias("successes"))
     )
     apis = {grade: F.count_if(F.col("grade") == grade) for grade in GRADES}
-    worst = F.coalesce(*(F.when(apis[grade] > 0, grade) for grade in ("DOWN", "DEGRADED", "UP", "UNKNOWN")))
+    worst = F.coalesce(
+        *(F.when(apis[grade] > 0, grade) for grade in ("DOWN", "DEGRADED", "UP", "UNKNOWN"))
+    )
     return (
         configs.select("api_id", "connector_id")
         .join(figures, "api_id", "left")
@@ -73,7 +75,11 @@ def connector_votes(log: DataFrame, configs: DataFrame) -> DataFrame:
         & (F.col("streak") < alerts.FAILURE_STREAK)
     )
     healthy, unhealthy = F.count_if(well), F.count_if(~well)
-    verdict = F.when(unhealthy == 0, "HEALTHY").when(unhealthy < healthy, "DEGRADED").otherwise("UNHEALTHY")
+    verdict = (
+        F.when(unhealthy == 0, "HEALTHY")
+        .when(unhealthy < healthy, "DEGRADED")
+        .otherwise("UNHEALTHY")
+    )
     return (
         last_rows(alerts.running_figures(log), ["api_id"], REQUEST_ORDER)
         .select("api_id", is_well.alias("well"))

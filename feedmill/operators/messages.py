@@ -52,7 +52,9 @@ _QUARANTINE_COLUMNS = (
 def message_settings(configs: DataFrame) -> DataFrame:
     """Add what messages need of each API: its `field_rules`, `offset_path` and `source_url`."""
     source_url = join_url(F.col("base_url"), F.col("api_path"))
-    return protection.with_field_rules(configs).withColumns({"offset_path": offset_path(), "source_url": source_url})
+    return protection.with_field_rules(configs).withColumns(
+        {"offset_path": offset_path(), "source_url": source_url}
+    )
 
 
 def distinct_pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
@@ -68,21 +70,29 @@ def keyed_records(page_rows: DataFrame, text_paths: Sequence[paths.Path] = ()) -
     data, item, offset = page_data(), record(), F.col("offset_path")
     ruled = protection.with_relevant_rules(page_rows, F.coalesce(data.element_names, data.names))
     records = explode_records(ruled, [ID, offset, *text_paths], F.col("field_rules.path"))
-    return records.withColumns({"source_offset": item.at(offset).text, "record_key": item.at(ID).text})
+    return records.withColumns(
+        {"source_offset": item.at(offset).text, "record_key": item.at(ID).text}
+    )
 
 
 def with_values(records: DataFrame, key: Column) -> DataFrame:
     """Complete the `MESSAGE_COLUMNS` of `keyed_records`.
 
-    `value` is the record as JSON with its ruled fields encrypted; a string record gives its content.
+    `value` is the record as JSON with its ruled fields encrypted; a string gives its content.
     """
     protected = protection.with_ciphertexts(record().value, F.col("sealed_fields"))
     return protection.with_sealed_fields(records, record(), key).withColumns(
-        {"key": F.lit(None).cast("string"), "value": protected.cast("string"), "processed_at": F.current_timestamp()}
+        {
+            "key": F.lit(None).cast("string"),
+            "value": protected.cast("string"),
+            "processed_at": F.current_timestamp(),
+        }
     )
 
 
-def to_messages(page_rows: DataFrame, key: Column, text_paths: Sequence[paths.Path] = ()) -> DataFrame:
+def to_messages(
+    page_rows: DataFrame, key: Column, text_paths: Sequence[paths.Path] = ()
+) -> DataFrame:
     """One row per record of `distinct_pages`, with the `MESSAGE_COLUMNS` and all others."""
     return with_values(keyed_records(page_rows, text_paths), key)
 
@@ -93,7 +103,11 @@ def quarantined(classified: DataFrame, key: Column | None = None) -> DataFrame:
     With a key, a body that may hold ruled fields is encrypted as a whole.
     """
     rejected = classified.where("rejected").withColumnRenamed("outcome", "reason")
-    rows = rejected.withColumn("sealed", F.lit(False)) if key is None else protection.seal_whole(rejected, "body", key)
+    rows = (
+        rejected.withColumn("sealed", F.lit(False))
+        if key is None
+        else protection.seal_whole(rejected, "body", key)
+    )
     return rows.select(*_QUARANTINE_COLUMNS).dropDuplicates(["response_id"])
 
 
@@ -111,7 +125,11 @@ def checked_messages(
         to_messages(page_rows, key, [updated_at])
         .select(
             *MESSAGE_COLUMNS,
-            *("connector_name", "task_no", "request_url", "status_code", "retry_count"),
+            "connector_name",
+            "task_no",
+            "request_url",
+            "status_code",
+            "retry_count",
             bad_fields(item, strict_entity, schemas).alias("bad_fields"),
             version.otherwise(item.at(updated_at).text).alias("version"),
         )
@@ -122,10 +140,17 @@ def checked_messages(
 def first_deliveries(checked: DataFrame) -> DataFrame:
     """The first accepted message of each API, key and version."""
     first = F.min_by(F.struct(*MESSAGE_COLUMNS, "version"), F.struct(*PAGE_ORDER, "record_seq"))
-    return checked.where(~F.col("rejected")).groupBy(*DELIVERY).agg(first.alias("first")).select("first.*")
+    return (
+        checked.where(~F.col("rejected"))
+        .groupBy(*DELIVERY)
+        .agg(first.alias("first"))
+        .select("first.*")
+    )
 
 
-def reconcile(checked: DataFrame, topics: DataFrame, dead_letters: DataFrame, configs: DataFrame) -> DataFrame:
+def reconcile(
+    checked: DataFrame, topics: DataFrame, dead_letters: DataFrame, configs: DataFrame
+) -> DataFrame:
     """Per configured API, what became of its records, and whether the tables hold just those."""
 
     def per_api(rows: DataFrame, name: str) -> DataFrame:
@@ -149,11 +174,20 @@ def reconcile(checked: DataFrame, topics: DataFrame, dead_letters: DataFrame, co
         .groupBy("api_id")
         .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in kinds))
     )
-    agree = (F.col("in_topics") == F.col("delivered")) & (F.col("in_dead_letters") == F.col("rejected"))
+    agree = (
+        (F.col("in_topics") == F.col("delivered")) & (F.col("in_dead_letters") == F.col("rejected"))
+    )
     duplicates = F.col("extracted") - F.col("rejected") - F.col("delivered")
     return (
         configs.select("api_id")
         .join(counts, "api_id", "left")
         .fillna(0)
-        .select("api_id", "extracted", "rejected", duplicates.alias("duplicates"), "delivered", agree.alias("reconciled"))
+        .select(
+            "api_id",
+            "extracted",
+            "rejected",
+            duplicates.alias("duplicates"),
+            "delivered",
+            agree.alias("reconciled"),
+        )
     )

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.functions.text import to_integer, trimmed
-from feedmill.operators.settings import BASE_URL, MAX_APIS, REVISION, by_revision, setting, start_check
+from feedmill.operators.settings import (
+    BASE_URL,
+    MAX_APIS,
+    REVISION,
+    by_revision,
+    setting,
+    start_check,
+)
 from feedmill.sources.tables import CONFIGS
 
 # Each column of the API table, with the setting that fills it after `apiN.` and its default.
@@ -70,19 +77,31 @@ def api_table(settings: DataFrame) -> DataFrame:
     API N of a connector gets the id `connector_id * 100 + N`, which no later revision changes. APIs
     are dealt to the connector's tasks in turn.
     """
-    current = start_check(settings).where("can_start").groupBy("connector_id").agg(F.max("revision").alias("revision"))
+    current = (
+        start_check(settings)
+        .where("can_start")
+        .groupBy("connector_id")
+        .agg(F.max("revision").alias("revision"))
+    )
     keys = [f"api{n}.{key}" for n in range(1, MAX_APIS + 1) for key, _ in API_SETTINGS.values()]
     keys += [*(key for key, _ in CONNECTOR_SETTINGS.values()), *_OTHER_KEYS]
 
     number, name = F.col("number"), F.format_string("api%d", "number")
-    columns = {c: _typed(F.concat(name, F.lit(f".{key}")), default) for c, (key, default) in API_SETTINGS.items()}
+    columns = {
+        c: _typed(F.concat(name, F.lit(f".{key}")), default)
+        for c, (key, default) in API_SETTINGS.items()
+    }
     columns |= {c: _typed(key, default) for c, (key, default) in CONNECTOR_SETTINGS.items()}
-    paging = F.map_from_arrays(F.lit(list(PAGINATION_TYPES)), F.lit(list(PAGINATION_TYPES.values())))
+    paging = F.map_from_arrays(
+        F.lit(list(PAGINATION_TYPES)), F.lit(list(PAGINATION_TYPES.values()))
+    )
     encrypts = F.lower(trimmed(setting("field.encryption.enabled"))) == "true"
     columns |= {
         "api_id": _api_id(number),
         "connector_id": F.col("connector_id"),
-        "connector_name": F.coalesce(columns["connector_name"], F.format_string("connector-%d", "connector_id")),
+        "connector_name": F.coalesce(
+            columns["connector_name"], F.format_string("connector-%d", "connector_id")
+        ),
         "api_name": name,
         "task_no": (number - 1) % F.greatest(_typed("tasks.max", 1), F.lit(1)),
         "pagination_type": F.try_element_at(paging, setting("pagination.type")),
@@ -92,7 +111,12 @@ def api_table(settings: DataFrame) -> DataFrame:
     return (
         by_revision(settings.join(current, list(REVISION), "left_semi"), keys)
         .withColumn("number", F.explode(F.sequence(F.lit(1), _typed("apis.num", 1))))
-        .select(*(columns[f.name].try_cast(f.dataType).alias(f.name) for f in StructType.fromDDL(CONFIGS.schema)))
+        .select(
+            *(
+                columns[f.name].try_cast(f.dataType).alias(f.name)
+                for f in StructType.fromDDL(CONFIGS.schema)
+            )
+        )
     )
 
 
@@ -103,7 +127,7 @@ def _typed(key: Column | str, default: int | str | None) -> Column:
 
 
 def _parent_number(child: Column) -> Column:
-    """The number of an API's parent in a list such as `api2:api1, api3:api1`; the last entry counts."""
+    """The number of an API's parent in a list such as `api2:api1, api3:api1`; the last counts."""
     entry = F.concat(F.lit(r"(?:\A|,)\s*"), child, F.lit(r"\s*:\s*api([0-9]{1,2})\s*(?=,|\z)"))
     return F.try_element_at(F.regexp_extract_all(setting(PARENTS), entry, 1), F.lit(-1)).cast("int")
 

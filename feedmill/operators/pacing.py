@@ -30,9 +30,15 @@ def adaptive_intervals(log: DataFrame, interval_ms: int = DEFAULT_INTERVAL_MS) -
     The factors are added as logarithms, which makes the rule a bounded sum that can be sliced.
     """
     had_data = F.col("had_data")
-    rows = polls(log).select("api_id", *REQUEST_ORDER, (F.col("record_count") > 0).alias("had_data"))
+    rows = polls(log).select(
+        "api_id", *REQUEST_ORDER, (F.col("record_count") > 0).alias("had_data")
+    )
     empty_polls = F.col("poll_no") - F.coalesce("fruitful_no", F.lit(0))
-    change = F.when(had_data, _log(SPEED_UP)).when(empty_polls >= IDLE_AFTER_EMPTY_POLLS, _log(SLOW_DOWN)).otherwise(0)
+    change = (
+        F.when(had_data, _log(SPEED_UP))
+        .when(empty_polls >= IDLE_AFTER_EMPTY_POLLS, _log(SLOW_DOWN))
+        .otherwise(0)
+    )
     timeline = (
         Timeline.of(rows, ["api_id"], REQUEST_ORDER)
         .running(poll_no=position())
@@ -41,10 +47,18 @@ def adaptive_intervals(log: DataFrame, interval_ms: int = DEFAULT_INTERVAL_MS) -
     )
     pace = BoundedSum(("change",), -_log(MAX_FACTOR), _log(MAX_FACTOR))
     interval = F.round(F.exp(F.col("pace.level") / _LOG_UNITS) * interval_ms).cast("bigint")
-    return fold(timeline, pace=pace).rows.select("request_id", "api_id", had_data, "empty_polls", interval.alias("interval_ms"))
+    return fold(timeline, pace=pace).rows.select(
+        "request_id", "api_id", had_data, "empty_polls", interval.alias("interval_ms")
+    )
 
 
-def due_times(responses: DataFrame, configs: DataFrame, interval_ms: int, next_link_ms: int, delta_link_ms: int) -> DataFrame:
+def due_times(
+    responses: DataFrame,
+    configs: DataFrame,
+    interval_ms: int,
+    next_link_ms: int,
+    delta_link_ms: int,
+) -> DataFrame:
     """Per configured API, when its next poll is `due_at` and whether it is `ready` for one.
 
     An OData API in the middle of its pages and one that waits for changes have intervals of their
@@ -57,14 +71,21 @@ def due_times(responses: DataFrame, configs: DataFrame, interval_ms: int, next_l
         .groupBy("api_id")
         .agg(F.max_by("link_type", F.struct(*PAGE_ORDER)).alias("link_type"))
     )
-    parents = configs.join(configs.select(F.col("parent_api_id").alias("api_id")), "api_id", "left_semi")
+    parents = configs.join(
+        configs.select(F.col("parent_api_id").alias("api_id")), "api_id", "left_semi"
+    )
     fruitful = (
         pages(responses, as_lookup(parents))
         .groupBy(F.col("api_id").alias("parent_api_id"))
         .agg(F.bool_or(record_count() > 0).alias("delivered"))
     )
+    due_micros = F.unix_micros("last_polled_at") + F.col("interval_ms") * 1000
     link_type = F.col("link_type")
-    interval = F.when(link_type == "NEXTLINK", next_link_ms).when(link_type == "DELTALINK", delta_link_ms).otherwise(interval_ms)
+    interval = (
+        F.when(link_type == "NEXTLINK", next_link_ms)
+        .when(link_type == "DELTALINK", delta_link_ms)
+        .otherwise(interval_ms)
+    )
     return (
         join_summary(configs, fruitful, ["parent_api_id"], "left")
         .join(polled, "api_id", "left")
@@ -75,7 +96,7 @@ def due_times(responses: DataFrame, configs: DataFrame, interval_ms: int, next_l
             "link_type",
             "interval_ms",
             "last_polled_at",
-            F.timestamp_micros(F.unix_micros("last_polled_at") + F.col("interval_ms") * 1000).alias("due_at"),
+            F.timestamp_micros(due_micros).alias("due_at"),
             F.coalesce("delivered", F.isnull("parent_api_id")).alias("ready"),
         )
     )

@@ -37,7 +37,8 @@ def odata_apis(configs: DataFrame) -> DataFrame:
 
 def continuation(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """Each page's cursor, row count, more flag and total, found under their usual names."""
-    page, page_size = body(), F.coalesce("page_size", F.lit(paging.DEFAULT_PAGE_SIZE))
+    page = body()
+    page_size = F.coalesce("page_size", F.lit(paging.DEFAULT_PAGE_SIZE))
     return (
         parse_bodies(responses, configs, "left")
         .where(page.exists)
@@ -78,7 +79,10 @@ def counted_pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def missing_pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
-    """The URL of each numbered page that a run's latest total implies but that never landed."""
+    """The URL of each numbered page that a run's latest total implies but that never landed.
+
+    Page numbers are listed in blocks, so that one enormous total is spread over many tasks.
+    """
     landed = computed_once(
         _numbered_pages(responses, configs), "total", paging.announced_number(body())
     )
@@ -109,6 +113,8 @@ def progress(responses: DataFrame, configs: DataFrame) -> DataFrame:
         *PAGE_ORDER, record_count().alias("records"), paging.announced_total(body()).alias("total")
     )
     known = (total > 0) & (size > 0)
+    done = F.least(percent(records, total), F.lit(100.0))
+    remaining = F.greatest(ceil_div(total - records, size), F.lit(0))
     return (
         pages(responses, configs.where(F.col("pagination_type").isin(*COUNTED_TYPES)))
         .select(*RUN, "page_size", "request_url", facts.alias("page"))
@@ -122,8 +128,8 @@ def progress(responses: DataFrame, configs: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "progress_pct": F.when(known, F.least(percent(records, total), F.lit(100.0))).otherwise(-1.0),
-                "remaining_pages": F.when(known, F.greatest(ceil_div(total - records, size), F.lit(0))).otherwise(-1),
+                "progress_pct": F.when(known, done).otherwise(-1.0),
+                "remaining_pages": F.when(known, remaining).otherwise(-1),
                 "records_per_page": records / F.col("pages"),
             }
         )
@@ -139,7 +145,11 @@ def statistics(responses: DataFrame, configs: DataFrame) -> DataFrame:
         parse_bodies(responses, configs)
         .withColumn("ok", is_success(F.col("status_code")))
         .select(
-            *("api_id", *PAGE_ORDER, "ok", "duration_ms", "retry_count"),
+            "api_id",
+            *PAGE_ORDER,
+            "ok",
+            "duration_ms",
+            "retry_count",
             record_count().alias("size"),
             F.when(~ok, F.col("error_message")).alias("error"),
         )
@@ -158,7 +168,12 @@ def statistics(responses: DataFrame, configs: DataFrame) -> DataFrame:
         percent(F.count_if(ok), F.count("*")).alias("success_pct"),
         F.max_by("error", F.struct(*PAGE_ORDER)).alias("last_error"),
     )
-    return configs.select("api_id").join(per_api, "api_id", "left").fillna({"success_pct": 100}).fillna(0)
+    return (
+        configs.select("api_id")
+        .join(per_api, "api_id", "left")
+        .fillna({"success_pct": 100})
+        .fillna(0)
+    )
 
 
 def cursor_walk(responses: DataFrame, configs: DataFrame, parameter: str = "cursor") -> DataFrame:
@@ -215,6 +230,7 @@ def with_odata_links(page_rows: DataFrame) -> DataFrame:
     link, token, path = F.col("link"), F.col("token"), F.col("api_path")
     skips = F.isnotnull("skip_token")
     token_only = (F.col("token_mode") == "TOKEN_ONLY") & F.isnotnull(token)
+    link_type = F.when(skips, "NEXTLINK").when(F.isnotnull(token), "DELTALINK").otherwise("UNKNOWN")
     parameter = F.when(skips, F.col("skip_token_param")).otherwise(F.col("delta_token_param"))
     next_path = (
         F.when(F.isnull(link), path)
@@ -231,10 +247,12 @@ def with_odata_links(page_rows: DataFrame) -> DataFrame:
         )
         .withColumn("link", F.coalesce("next_link", "delta_link"))
         .withColumn("skip_token", paging.link_token(link, F.col("skip_token_param")))
-        .withColumn("token", F.coalesce("skip_token", paging.link_token(link, F.col("delta_token_param"))))
+        .withColumn(
+            "token", F.coalesce("skip_token", paging.link_token(link, F.col("delta_token_param")))
+        )
         .withColumns(
             {
-                "link_type": F.when(skips, "NEXTLINK").when(F.isnotnull(token), "DELTALINK").otherwise("UNKNOWN"),
+                "link_type": link_type,
                 "page_offset": F.when(token_only, token).otherwise(urls.path_and_query(link)),
                 "next_path": next_path,
             }
@@ -248,15 +266,24 @@ def with_next_url(page_rows: DataFrame) -> DataFrame:
     It is null at the end of a run. A delta link is such an end: it starts the next run.
     """
     page, url, size = body(), F.col("request_url"), F.col("page_size")
-    cursor = F.when(F.col("next_page_pointer") != "", _cursor_at_pointer()).otherwise(paging.next_cursor(page))
-    by_number = F.when((size > 0) & paging.has_more(page, size), numbered_url(url, requested_page() + 1))
+    has_pointer = F.col("next_page_pointer") != ""
+    cursor = F.when(has_pointer, _cursor_at_pointer()).otherwise(paging.next_cursor(page))
+    by_number = F.when(
+        (size > 0) & paging.has_more(page, size), numbered_url(url, requested_page() + 1)
+    )
     by_cursor = bind(
-        cursor, lambda found: F.when(F.isnotnull(found), urls.with_query_params(url, {"cursor": found, "limit": size}))
+        cursor,
+        lambda found: F.when(
+            F.isnotnull(found), urls.with_query_params(url, {"cursor": found, "limit": size})
+        ),
     )
     kind, odata = F.col("pagination_type"), F.col("offset_mode") == "ODATA_PAGINATION"
-    link = F.when(odata, paging.link_member(page, F.col("next_link_field"))).otherwise(link_target(F.col("response_headers")))
+    link = F.when(odata, paging.link_member(page, F.col("next_link_field"))).otherwise(
+        link_target(F.col("response_headers"))
+    )
+    by_link = bind(link, lambda found: urls.resolve_link(found, url))
     following = (
-        F.when(odata | (kind == "LINK_HEADER"), bind(link, lambda found: urls.resolve_link(found, url)))
+        F.when(odata | (kind == "LINK_HEADER"), by_link)
         .when(kind.isin(*COUNTED_TYPES), by_number)
         .when(kind == "CURSOR", by_cursor)
     )
@@ -268,7 +295,9 @@ def requested_page() -> Column:
     by_offset = F.col("pagination_type") == "OFFSET_LIMIT"
 
     def page(value: Column) -> Column:
-        return F.when(value > 0, F.when(by_offset, floor_div(value, F.col("page_size"))).otherwise(value - 1))
+        return F.when(
+            value > 0, F.when(by_offset, floor_div(value, F.col("page_size"))).otherwise(value - 1)
+        )
 
     return F.coalesce(bind(_page_parameter(), page).try_cast("int"), F.lit(0)).cast("bigint")
 
@@ -301,13 +330,19 @@ def _numbered_pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
     counted = configs.where(F.col("pagination_type").isin(*COUNTED_TYPES) & (size > 0))
 
     def number(value: Column) -> Column:
-        page_no = F.when(value < 0, None).when(~by_offset, value - 1).when(value % size == 0, floor_div(value, size))
+        page_no = (
+            F.when(value < 0, None)
+            .when(~by_offset, value - 1)
+            .when(value % size == 0, floor_div(value, size))
+        )
         return F.when((page_no >= 0) & (page_no < F.col("max_pages")), page_no.cast("int"))
 
     return computed_once(pages(responses, counted), "page_no", bind(_page_parameter(), number))
 
 
-def _walk_pages(addressed: DataFrame, may_start: Column, responses: DataFrame, *kept: str) -> DataFrame:
+def _walk_pages(
+    addressed: DataFrame, may_start: Column, responses: DataFrame, *kept: str
+) -> DataFrame:
     page = F.struct(*PAGE_ORDER, "successor", "max_pages", may_start.alias("may_start"), *kept)
     links = (
         addressed.select(*RUN, "node", page.alias("page"))
@@ -321,7 +356,9 @@ def _walk_pages(addressed: DataFrame, may_start: Column, responses: DataFrame, *
 
 def _capped(walked: DataFrame, successor_name: str) -> DataFrame:
     hop, cap = F.col("hop"), F.greatest("max_pages", F.lit(1))
-    reason = F.when(F.isnull("successor"), "END").when(hop + 1 == cap, "CAP").otherwise(F.col("ending"))
+    reason = (
+        F.when(F.isnull("successor"), "END").when(hop + 1 == cap, "CAP").otherwise(F.col("ending"))
+    )
     return walked.where(hop < cap).select(
         *RUN,
         hop.cast("int"),

@@ -30,7 +30,9 @@ def situations(log: DataFrame) -> DataFrame:
         Timeline.of(rows, ["api_id"], REQUEST_ORDER)
         .running(previous=Previous(F.struct("ts", "record_count")))
         .rows.select(
-            *("request_id", "api_id", "ts"),
+            "request_id",
+            "api_id",
+            "ts",
             (F.col("record_count") > 0).alias("had_data"),
             (brought > 0).cast("int").alias("previous_had_data"),
             bit_length(brought).alias("previous_size"),
@@ -48,19 +50,28 @@ def in_first_half(rows: DataFrame) -> Column:
 
 def train(examples: DataFrame) -> DataFrame:
     """The model: `polls` and `fruitful` ones per situation, of which there are under 10,000."""
-    return examples.groupBy(*SITUATION).agg(F.count("*").alias("polls"), F.count_if("had_data").alias("fruitful"))
+    return examples.groupBy(*SITUATION).agg(
+        F.count("*").alias("polls"), F.count_if("had_data").alias("fruitful")
+    )
 
 
 def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add the model's `probability` of data, and the `baseline`'s."""
     share = F.sum("fruitful") / F.sum("polls")
-    baselines = model.where(F.col("previous_had_data") >= 0).groupBy("previous_had_data").agg(share.alias("baseline"))
+    baselines = (
+        model.where(F.col("previous_had_data") >= 0)
+        .groupBy("previous_had_data")
+        .agg(share.alias("baseline"))
+    )
     fruitful, seen = (F.coalesce(name, F.lit(0)) for name in ("fruitful", "polls"))
     return (
         rows.join(F.broadcast(baselines), "previous_had_data", "left")
         .join(F.broadcast(model), list(SITUATION), "left")
         .withColumn("baseline", F.coalesce("baseline", model.agg(share).scalar(), F.lit(0.5)))
-        .withColumn("probability", (fruitful + F.col("baseline") * BASELINE_WEIGHT) / (seen + BASELINE_WEIGHT))
+        .withColumn(
+            "probability",
+            (fruitful + F.col("baseline") * BASELINE_WEIGHT) / (seen + BASELINE_WEIGHT),
+        )
         .select("request_id", "api_id", "had_data", "probability", "baseline")
     )
 

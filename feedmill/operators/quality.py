@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.arrays import bind, labels_where
+from feedmill.functions.arrays import as_struct, bind, labels_where
 from feedmill.functions.json_values import replace_member
-from feedmill.functions.rules import Validation, as_struct
+from feedmill.functions.rules import Validation
 from feedmill.operators.extraction import computed_once, payload
 
 
@@ -24,7 +24,10 @@ def violations(rows: DataFrame, checks: Sequence[Check], keep: Sequence[str]) ->
     """The `keep` columns with `code` and `severity`, once per row and check that it violates."""
     found = F.array(
         *(
-            F.when(check.broken, as_struct({"code": F.lit(check.code), "severity": F.lit(check.severity)}))
+            F.when(
+                check.broken,
+                as_struct({"code": F.lit(check.code), "severity": F.lit(check.severity)}),
+            )
             for check in checks
         )
     )
@@ -33,7 +36,9 @@ def violations(rows: DataFrame, checks: Sequence[Check], keep: Sequence[str]) ->
 
 def broken_codes(checks: Sequence[Check], severity: str) -> Column:
     """The sorted codes of one severity that a row violates."""
-    return labels_where({check.code: check.broken for check in checks if check.severity == severity})
+    return labels_where(
+        {check.code: check.broken for check in checks if check.severity == severity}
+    )
 
 
 def count_by(found: DataFrame, *columns: str) -> DataFrame:
@@ -42,7 +47,9 @@ def count_by(found: DataFrame, *columns: str) -> DataFrame:
 
 
 def validate_fields(
-    records: DataFrame, limits: Mapping[str, Validation], defaults: Mapping[str, object] | None = None
+    records: DataFrame,
+    limits: Mapping[str, Validation],
+    defaults: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Check parsed records against limits per dotted path.
 
@@ -75,7 +82,9 @@ def validate_fields(
     return computed_once(records, "_checked", checked).select(
         "record_id",
         "api_id",
-        F.when(F.size(failures) > 0, F.to_json(cleaned)).otherwise(F.col("payload")).alias("payload"),
+        F.when(F.size(failures) > 0, F.to_json(cleaned))
+        .otherwise(F.col("payload"))
+        .alias("payload"),
         failures.alias("failures"),
     )
 
@@ -88,4 +97,6 @@ def list_failures(validated: DataFrame) -> DataFrame:
 
 def _replaced_if(condition: Column, value: Column, path: str, replacement: Column) -> Column:
     names = F.lit(path.split("."))
-    return bind(value, lambda old: F.when(condition, replace_member(old, names, replacement)).otherwise(old))
+    return bind(
+        value, lambda old: F.when(condition, replace_member(old, names, replacement)).otherwise(old)
+    )

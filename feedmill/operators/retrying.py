@@ -21,13 +21,15 @@ def decisions(log: DataFrame, configs: DataFrame) -> DataFrame:
         .withColumn("retryable", retryable)
         .withColumn("will_retry", F.col("retryable") & (attempt < F.col("max_retries")))
         .withColumn("base_delay_ms", F.when(F.col("will_retry"), planned))
-        .withColumn("delay_ms", retries.jittered(policy, F.col("base_delay_ms"), F.col("request_id")))
+        .withColumn(
+            "delay_ms", retries.jittered(policy, F.col("base_delay_ms"), F.col("request_id"))
+        )
         .select("request_id", "api_id", "retryable", "will_retry", "base_delay_ms", "delay_ms")
     )
 
 
 def call_outcomes(log: DataFrame, configs: DataFrame) -> DataFrame:
-    """Per API, how many calls succeeded at once, recovered, ran out of retries or were abandoned."""
+    """Per API, how many calls succeeded at once, recovered, ran out of retries or were dropped."""
     attempt, last_failed = F.col("last.attempt"), F.col("last.failed")
     out_of_retries = attempt >= F.coalesce("max_retries", F.lit(DEFAULT_MAX_RETRIES))
     recovered = ~last_failed & (attempt != 0)

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import json_values, paths
-from feedmill.functions.arrays import choose
+from feedmill.functions.arrays import as_struct, choose
 from feedmill.functions.json_values import Json
-from feedmill.functions.rules import as_struct
 from feedmill.operators.extraction import (
     computed_once,
     object_records,
@@ -24,8 +23,12 @@ from feedmill.sources.rule_tables import DeclaredField
 
 def shapes(records: DataFrame) -> DataFrame:
     """Each API's distinct sets of top-level `name:type`, numbered in the order they appeared."""
-    kinds = F.map_entries(F.transform_values(payload().members, lambda _, member: Json(member).kind))
-    pairs = F.transform(F.sort_array(kinds), lambda kind: F.concat_ws(":", kind["key"], kind["value"]))
+    kinds = F.map_entries(
+        F.transform_values(payload().members, lambda _, member: Json(member).kind)
+    )
+    pairs = F.transform(
+        F.sort_array(kinds), lambda kind: F.concat_ws(":", kind["key"], kind["value"])
+    )
     shape = F.array_join(pairs, ",")
     seen = materialize(
         object_records(records)
@@ -41,7 +44,9 @@ def shapes(records: DataFrame) -> DataFrame:
     return (
         Timeline.of(seen, ["api_id"], ["first_seen", "shape"])
         .running(version=position())
-        .rows.select("api_id", "shape", F.col("version").cast("int"), "records", "first_seen", "last_seen")
+        .rows.select(
+            "api_id", "shape", F.col("version").cast("int"), "records", "first_seen", "last_seen"
+        )
     )
 
 
@@ -59,7 +64,9 @@ def merged_schemas(records: DataFrame, configs: DataFrame) -> DataFrame:
         .count()
     )
     values, once = F.col("values"), F.lit(None).cast("string")
-    per_record = F.transform(F.array_distinct(values["field_path"]), lambda path: _typed_path(path, once))
+    per_record = F.transform(
+        F.array_distinct(values["field_path"]), lambda path: _typed_path(path, once)
+    )
     fields = materialize(
         computed_once(parse_payloads(skeletons), "values", _all_values(payload()))
         .select("topic", "count", F.inline(F.concat(values, per_record)))
@@ -81,7 +88,9 @@ def merged_schemas(records: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
-def bad_fields(document: Json, entity: Column, schemas: Mapping[str, Sequence[DeclaredField]]) -> Column:
+def bad_fields(
+    document: Json, entity: Column, schemas: Mapping[str, Sequence[DeclaredField]]
+) -> Column:
     """The sorted names of the declared fields that a value violates; `['$']` if it is no object."""
 
     def violated(field: DeclaredField) -> Column:
@@ -100,9 +109,8 @@ def enforce(
     """The distinct records with `bad_fields` and `accepted`. Only a STRICT API refuses misfits."""
     parsed = parse_payloads(with_config(records.dropDuplicates(["record_id"]), configs, "left"))
     refused = (F.size("bad_fields") > 0) & F.col("schema_enforce").eqNullSafe("STRICT")
-    return computed_once(parsed, "bad_fields", bad_fields(payload(), F.col("entity"), schemas)).select(
-        *records.columns, "bad_fields", (~refused).alias("accepted")
-    )
+    checked = computed_once(parsed, "bad_fields", bad_fields(payload(), F.col("entity"), schemas))
+    return checked.select(*records.columns, "bad_fields", (~refused).alias("accepted"))
 
 
 def _all_values(document: Json) -> Column:
@@ -125,7 +133,10 @@ def _all_values(document: Json) -> Column:
     def descend(walk: Column, _: Column) -> Column:
         level = walk["level"]
         typed = F.transform(level, lambda n: _typed_path(n["path"], Json(n["value"]).kind))
-        deeper = {"found": F.concat(walk["found"], typed), "level": F.flatten(F.transform(level, children))}
+        deeper = {
+            "found": F.concat(walk["found"], typed),
+            "level": F.flatten(F.transform(level, children)),
+        }
         return F.when(F.size(level) > 0, as_struct(deeper)).otherwise(walk)
 
     start = {

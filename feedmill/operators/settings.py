@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.arrays import as_struct
 from feedmill.functions.paths import is_malformed_pointer
-from feedmill.functions.rules import as_struct
 from feedmill.functions.text import contains_any, is_blank, masked, matches_whole, to_integer
 from feedmill.operators.quality import Check, broken_codes, violations
 from feedmill.operators.skew import HotKeys, join_summary
@@ -75,9 +75,13 @@ def dependency_violations(settings: DataFrame) -> DataFrame:
         return key, needed & ~setting(key).isin(*choices)
 
     has_keystore = is_on("ssl.enabled") & ~is_blank(setting("ssl.keystore.location"))
-    no_cursor = (setting("pagination.type") == "cursor") & F.isnull(setting("pagination.cursor.param"))
+    no_cursor = (
+        (setting("pagination.type") == "cursor") & F.isnull(setting("pagination.cursor.param"))
+    )
     offences = {
-        "OAUTH2_CONFIG_ERROR": [blank(key, setting(AUTH_TYPE) == "oauth2") for key in OAUTH2_SETTINGS],
+        "OAUTH2_CONFIG_ERROR": [
+            blank(key, setting(AUTH_TYPE) == "oauth2") for key in OAUTH2_SETTINGS
+        ],
         "SSL_CONFIG_ERROR": [
             unlisted("ssl.validation.level", VALIDATION_LEVELS, is_on("ssl.enabled")),
             blank("ssl.keystore.password", has_keystore),
@@ -95,7 +99,14 @@ def dependency_violations(settings: DataFrame) -> DataFrame:
             for key, offends in tests
         )
     )
-    switches = (AUTH_TYPE, "pagination.type", "rate.limit.enabled", "ssl.enabled", "ssl.keystore.location", "ssl.certificate.pinning.enabled")
+    switches = (
+        AUTH_TYPE,
+        "pagination.type",
+        "rate.limit.enabled",
+        "ssl.enabled",
+        "ssl.keystore.location",
+        "ssl.certificate.pinning.enabled",
+    )
     keys = [*switches, *(key for tests in offences.values() for key, _ in tests)]
     return by_revision(settings, keys).select(*REVISION, F.inline(F.array_compact(found)))
 
@@ -127,30 +138,41 @@ def start_check(settings: DataFrame) -> DataFrame:
         Check("SSL_OFF", setting("ssl.enabled") == "false", "WARNING"),
         Check("NO_AUTH", setting(AUTH_TYPE) == "none", "WARNING"),
     ]
-    per_api = [f"api{n}.{suffix}" for n in range(1, MAX_APIS + 1) for suffix in ("http.api.path", "topics")]
+    per_api = [
+        f"api{n}.{suffix}" for n in range(1, MAX_APIS + 1) for suffix in ("http.api.path", "topics")
+    ]
+    keys = [BASE_URL, AUTH_TYPE, "apis.num", "tasks.max", "ssl.enabled", *TIMEOUTS, *per_api]
     return (
-        by_revision(settings, [BASE_URL, AUTH_TYPE, "apis.num", "tasks.max", "ssl.enabled", *TIMEOUTS, *per_api])
-        .select(*REVISION, broken_codes(checks, "ERROR").alias("errors"), broken_codes(checks, "WARNING").alias("warnings"))
+        by_revision(settings, keys)
+        .select(
+            *REVISION,
+            broken_codes(checks, "ERROR").alias("errors"),
+            broken_codes(checks, "WARNING").alias("warnings"),
+        )
         .withColumn("can_start", F.size("errors") == 0)
     )
 
 
 def revision_changes(settings: DataFrame) -> DataFrame:
-    """What each revision adds, removes and modifies, and whether that breaks a running connector."""
+    """What each revision adds, removes and modifies, and whether that breaks its connector."""
     revisions = settings.select(*REVISION).distinct()
+    hot = HotKeys.find(settings, ["connector_id"])
     steps = (
-        Timeline.of(revisions, ["connector_id"], ["revision"], HotKeys.find(settings, ["connector_id"]))
+        Timeline.of(revisions, ["connector_id"], ["revision"], hot)
         .running(previous_revision=Previous(F.col("revision")))
         .rows.where(F.isnotnull("previous_revision"))
     )
     present = settings.where(F.isnotnull("setting_value"))
     after = present.withColumnRenamed("setting_value", "new_value").join(steps, list(REVISION))
-    before = present.withColumnsRenamed(
-        {"setting_value": "old_value", "revision": "previous_revision"}
-    ).join(steps, ["connector_id", "previous_revision"])
+    as_previous = {"setting_value": "old_value", "revision": "previous_revision"}
+    before = present.withColumnsRenamed(as_previous).join(
+        steps, ["connector_id", "previous_revision"]
+    )
 
     key, old, new = F.col("setting_key"), F.col("old_value"), F.col("new_value")
-    change = F.when(F.isnull(old), "ADDITION").when(F.isnull(new), "REMOVAL").otherwise("MODIFICATION")
+    change = (
+        F.when(F.isnull(old), "ADDITION").when(F.isnull(new), "REMOVAL").otherwise("MODIFICATION")
+    )
     weakens_tls = key.startswith("ssl.") & (old == "true") & (new == "false")
     breaking = (change == "MODIFICATION") & (key.isin(AUTH_TYPE, BASE_URL) | weakens_tls)
     identity = [*REVISION, "setting_key", "previous_revision"]
@@ -164,17 +186,23 @@ def revision_changes(settings: DataFrame) -> DataFrame:
 def secrets_in_clear(settings: DataFrame) -> DataFrame:
     """Sensitive settings that hold their value instead of pointing at it, with the value masked."""
     value = F.col("setting_value")
-    exposed = settings.where(contains_any(F.lower("setting_key"), SECRET_WORDS) & ~value.rlike(SECRET_LOOKUP))
+    in_clear = contains_any(F.lower("setting_key"), SECRET_WORDS) & ~value.rlike(SECRET_LOOKUP)
+    exposed = settings.where(in_clear).withColumn("masked_value", masked(value))
     latest = settings.groupBy("connector_id").agg(F.max("revision").alias("latest"))
-    return join_summary(exposed.withColumn("masked_value", masked(value)), latest, ["connector_id"]).select(
-        *REVISION, "setting_key", "masked_value", (F.col("revision") == F.col("latest")).alias("in_latest")
+    return join_summary(exposed, latest, ["connector_id"]).select(
+        *REVISION,
+        "setting_key",
+        "masked_value",
+        (F.col("revision") == F.col("latest")).alias("in_latest"),
     )
 
 
 def by_revision(settings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per revision, from which `setting` reads the given settings."""
     wanted = F.when(F.col("setting_key").isin(*keys), F.struct("setting_key", "setting_value"))
-    return settings.groupBy(*REVISION).agg(F.map_from_entries(F.collect_set(wanted)).alias("values"))
+    return settings.groupBy(*REVISION).agg(
+        F.map_from_entries(F.collect_set(wanted)).alias("values")
+    )
 
 
 def setting(key: Column | str) -> Column:

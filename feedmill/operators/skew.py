@@ -51,7 +51,9 @@ class HotKeys:
         else:
             is_hot = key_hash.isin([row["key_hash"] for row in found])
             hot_rows = sum(row["count"] for row in found) / fraction
-        slices = max(spark.sparkContext.defaultParallelism * _SLICES_PER_CORE, int(hot_rows / limit))
+        slices = max(
+            spark.sparkContext.defaultParallelism * _SLICES_PER_CORE, int(hot_rows / limit)
+        )
         return cls(is_hot, min(slices, MAX_SLICES))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -64,12 +66,14 @@ class HotKeys:
 def as_lookup(table: DataFrame) -> DataFrame:
     """Prepare a table that was just grouped or joined by some keys for a join on the same keys.
 
-    Spark broadcasts the table if it proves small. Otherwise it splits the other side's dominant keys
-    only when both sides come straight from a shuffle, which this table would not.
+    Spark broadcasts the table if it proves small. Otherwise it splits the other side's dominant
+    keys only when both sides come straight from a shuffle, which this table would not.
     """
     return table.hint("rebalance")
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows to an aggregate with one row per key, so that dominant keys can be split."""
     return rows.join(as_lookup(summary), list(keys), how)

@@ -16,14 +16,17 @@ def streaks(log: DataFrame, condition: Column) -> DataFrame:
     `broken_at` is the time of the request that ends the run, null while there is none.
     """
     met, ts = F.col("met"), F.col("ts")
+    starts_run = ~F.col("follows_one").eqNullSafe(True)
     breaks = (~met).cast("int")
     return (
-        Timeline.of(log.select("api_id", *REQUEST_ORDER, condition.alias("met")), ["api_id"], REQUEST_ORDER)
+        Timeline.of(
+            log.select("api_id", *REQUEST_ORDER, condition.alias("met")), ["api_id"], REQUEST_ORDER
+        )
         .running(breaks=Total(breaks), follows_one=Previous(met))
         .rows.where(met | F.col("follows_one"))
         .groupBy("api_id", (F.col("breaks") - breaks).alias("run"))
         .agg(
-            F.max(F.when(~F.col("follows_one").eqNullSafe(True), F.col("request_id"))).alias("first_request_id"),
+            F.max(F.when(starts_run, F.col("request_id"))).alias("first_request_id"),
             F.count_if(met).alias("length"),
             F.min(ts).alias("started_at"),
             F.max(F.when(met, ts)).alias("last_at"),

@@ -43,7 +43,9 @@ def thin(
     return thinned.drop("_at")
 
 
-def _thin_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str, pause: int, slices: int) -> DataFrame:
+def _thin_hot_keys(
+    rows: DataFrame, keys: Sequence[str], row_id: str, pause: int, slices: int
+) -> DataFrame:
     """Link each instant to the first one a pause later; the kept rows are the chain of the first.
 
     A long pause can span many slices, so there is no small digest of a slice to fold over.

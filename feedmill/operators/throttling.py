@@ -40,7 +40,11 @@ def limiter_states(
     cost = F.when(F.col("status_code") == 429, 1 + OVERLOAD_PENALTY).otherwise(1)
     inputs = {"at": F.unix_micros("ts"), "cost": cost, "unit_cost": F.lit(1)}
     needed = dict.fromkeys(column for name in names for column in LIMITERS[name].inputs)
-    rows = _with_limits(log, configs).withColumns(inputs).select("api_id", *REQUEST_ORDER, "window_ms", *needed)
+    rows = (
+        _with_limits(log, configs)
+        .withColumns(inputs)
+        .select("api_id", *REQUEST_ORDER, "window_ms", *needed)
+    )
     if resume_from is not None:
         rows = rows.unionByName(resume_from, allowMissingColumns=True)
     timeline = Timeline.of(rows, ["api_id"], REQUEST_ORDER, HotKeys.find(log, ["api_id"]))
@@ -54,11 +58,15 @@ def allowed_by(name: str) -> Column:
 
 def fixed_window(log: DataFrame, configs: DataFrame) -> DataFrame:
     """The first requests of each window pass. Denials change nothing, so a rank decides."""
-    rows = _with_limits(log, configs).select("api_id", *REQUEST_ORDER, "window_ms", "window_no", "quota")
+    rows = _with_limits(log, configs).select(
+        "api_id", *REQUEST_ORDER, "window_ms", "window_no", "quota"
+    )
     ranked = Timeline.of(rows, ["api_id", "window_no"], REQUEST_ORDER).running(rank=position()).rows
     start = F.timestamp_millis(F.col("window_no") * F.col("window_ms")).alias("window_start")
     allowed = F.col("rank") <= F.col("quota")
-    return ranked.select("request_id", "api_id", start, allowed.alias("allowed"), _window_wait(allowed))
+    return ranked.select(
+        "request_id", "api_id", start, allowed.alias("allowed"), _window_wait(allowed)
+    )
 
 
 def sliding_window(log: DataFrame, configs: DataFrame) -> DataFrame:
@@ -71,7 +79,8 @@ def sliding_window(log: DataFrame, configs: DataFrame) -> DataFrame:
 
 def token_bucket(log: DataFrame, configs: DataFrame) -> DataFrame:
     """A request passes if a token is left; an answer of 429 drains more."""
-    allowed, tokens = allowed_by("token"), F.col("token.tokens").alias("tokens_left")
+    allowed = allowed_by("token")
+    tokens = F.col("token.tokens").alias("tokens_left")
     return limiter_states(log, configs, ["token"]).select(
         "request_id", "api_id", allowed.alias("allowed"), tokens, _refill_wait(allowed)
     )
@@ -79,7 +88,8 @@ def token_bucket(log: DataFrame, configs: DataFrame) -> DataFrame:
 
 def leaky_bucket(log: DataFrame, configs: DataFrame) -> DataFrame:
     """A request passes if the bucket, which leaks at the API's rate, has room for it."""
-    allowed, level = allowed_by("leaky"), (F.col("burst") - F.col("leaky.tokens")).alias("level_after")
+    allowed = allowed_by("leaky")
+    level = (F.col("burst") - F.col("leaky.tokens")).alias("level_after")
     return limiter_states(log, configs, ["leaky"]).select(
         "request_id", "api_id", allowed.alias("allowed"), level, _refill_wait(allowed)
     )
@@ -112,14 +122,18 @@ def pooled_windows(log: DataFrame, configs: DataFrame, scopes: Sequence[str]) ->
         )
         apis = join_summary(apis, pools, SCOPES[scope])
     windows = {f"{scope}_window": _window_no(F.col(f"{scope}_ms")) for scope in scopes}
-    ranked = requests = log.select("api_id", *REQUEST_ORDER).join(apis, "api_id").withColumns(windows)
+    ranked = requests = (
+        log.select("api_id", *REQUEST_ORDER).join(apis, "api_id").withColumns(windows)
+    )
     for scope in scopes:
         keys = [*SCOPES[scope], f"{scope}_window"]
         timeline = Timeline.of(ranked, keys, REQUEST_ORDER, HotKeys.find(requests, keys))
         ranked = timeline.running(rank=position()).rows.withColumn(
             f"{scope}_allowed", F.col("rank") <= F.col(f"{scope}_quota")
         )
-    return ranked.select("request_id", "connector_id", "task_no", *(f"{scope}_allowed" for scope in scopes))
+    return ranked.select(
+        "request_id", "connector_id", "task_no", *(f"{scope}_allowed" for scope in scopes)
+    )
 
 
 def _limits() -> dict[str, Column]:
@@ -133,9 +147,15 @@ def _limits() -> dict[str, Column]:
 def _with_limits(log: DataFrame, configs: DataFrame) -> DataFrame:
     window_ms = F.col("window_ms")
     return (
-        log.join(configs.select("api_id", "rate_per_second", "burst_size", "rate_window_ms"), "api_id", "left")
+        log.join(
+            configs.select("api_id", "rate_per_second", "burst_size", "rate_window_ms"),
+            "api_id",
+            "left",
+        )
         .withColumns(_limits())
-        .withColumns({"window_no": _window_no(window_ms), "quota": _quota(F.col("rate"), window_ms)})
+        .withColumns(
+            {"window_no": _window_no(window_ms), "quota": _quota(F.col("rate"), window_ms)}
+        )
     )
 
 

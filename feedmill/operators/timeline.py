@@ -91,12 +91,16 @@ class Timeline:
             # Range borders are sampled anew by every job, so the slices must be stored.
             ranges = sliced.dropDuplicates(identity).repartitionByRange(hot.slices, *identity)
             sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-        return cls(tuple(keys), tuple(order), ordinary.repartition(*keys).dropDuplicates(identity), sliced)
+        return cls(
+            tuple(keys), tuple(order), ordinary.repartition(*keys).dropDuplicates(identity), sliced
+        )
 
     @property
     def rows(self) -> DataFrame:
         """All rows, with the columns that were added so far."""
-        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))
+        return (
+            self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))
+        )
 
     def with_columns(self, **columns: Column) -> "Timeline":
         """Add columns that each row can work out on its own."""

@@ -34,7 +34,9 @@ def distinct_requests(log: DataFrame, *columns: Column | str) -> DataFrame:
 
 def request_totals(log: DataFrame) -> DataFrame:
     """Requests, successes and latency per API and, with a null `api_id`, over all of them."""
-    count, failures, duration = F.count("request_id"), F.count_if("failed"), F.col("duration_ms")
+    count = F.count("request_id")
+    failures = F.count_if("failed")
+    duration = F.col("duration_ms")
     # A rollup of no rows has no overall row. A blank row keeps it there and counts for nothing.
     blank = log.sparkSession.range(0, 1, 1, 1).select()
     return (
@@ -53,7 +55,17 @@ def request_totals(log: DataFrame) -> DataFrame:
         )
         .where((F.col("scope") == "all") | (F.col("requests") > 0))
         .fillna(0, ["mean_ms", "min_ms", "max_ms"])
-        .select("scope", "api_id", "requests", "successes", "failures", "success_pct", "mean_ms", "min_ms", "max_ms")
+        .select(
+            "scope",
+            "api_id",
+            "requests",
+            "successes",
+            "failures",
+            "success_pct",
+            "mean_ms",
+            "min_ms",
+            "max_ms",
+        )
     )
 
 
@@ -100,9 +112,11 @@ def rates(log: DataFrame, period_seconds: int) -> DataFrame:
 
 
 def latency_quantiles(log: DataFrame) -> DataFrame:
-    """Each API's median, p95 and p99 from a mergeable sketch, within a thousandth of their ranks."""
+    """Each API's median, p95 and p99 from a sketch, within a thousandth of their ranks."""
     levels = (50, 95, 99)
-    quantiles = F.percentile_approx("duration_ms", [level / 100 for level in levels], _PERCENTILE_ACCURACY)
+    quantiles = F.percentile_approx(
+        "duration_ms", [level / 100 for level in levels], _PERCENTILE_ACCURACY
+    )
     return (
         distinct_requests(log.where(F.isnotnull("duration_ms")), "api_id", "duration_ms")
         .groupBy("api_id")
@@ -123,7 +137,11 @@ def service_levels(log: DataFrame) -> DataFrame:
     histogram = materialize(
         distinct_requests(dated, *day, duration, failed())
         .groupBy(*day, duration)
-        .agg(F.count("*").alias("requests"), F.count_if("failed").alias("failures"), F.count(duration).alias("timed"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if("failed").alias("failures"),
+            F.count(duration).alias("timed"),
+        )
     )
     ranked = Timeline.of(histogram, day, ["duration_ms"]).running(rank=Total(F.col("timed"))).rows
     wanted_rank = histogram.groupBy(*day).agg(ceil_div(F.sum("timed") * 95, 100).alias("p95_rank"))
@@ -182,5 +200,8 @@ def entity_estimates(records: DataFrame, configs: DataFrame) -> DataFrame:
         .distinct()
         .join(configs.select("api_id", "topic"), "api_id")
         .groupBy("topic")
-        .agg(F.count("*").alias("deliveries"), F.least(estimate, F.count("*")).alias("estimated_entities"))
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.least(estimate, F.count("*")).alias("estimated_entities"),
+        )
     )

@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.arrays import choose, labels_where
+from feedmill.functions.arrays import as_struct, choose, labels_where
 from feedmill.functions.json_values import Json
 from feedmill.functions.numbers import percent
-from feedmill.functions.rules import Condition, Enrichment, Rule, as_struct, passes
+from feedmill.functions.rules import Condition, Enrichment, Rule, passes
 from feedmill.functions.templates import Scope, render
 from feedmill.operators.extraction import computed_once, object_records, parse_payloads, payload
 from feedmill.operators.timeline import Timeline, position
@@ -28,7 +28,9 @@ _TYPED_COLUMNS = {
 
 def apply_rule(rows: DataFrame, rule: Rule, document: Json, keep: Sequence[str]) -> DataFrame:
     """The rows that pass the rule: the `keep` columns, its typed output and its `problems`."""
-    mapped = computed_once(rows.where(passes(rule.conditions, document)), "_results", rule.results(document))
+    mapped = computed_once(
+        rows.where(passes(rule.conditions, document)), "_results", rule.results(document)
+    )
     output = rule.output(F.col("_results"), document)
     return mapped.select(
         *keep,
@@ -50,13 +52,19 @@ def apply_entity_rules(records: DataFrame, rules: Mapping[str, Rule]) -> DataFra
     def verdict(outcome: str, value: Column, problems: Column = no_problems) -> Column:
         return as_struct({"outcome": F.lit(outcome), "value": value, "problems": problems})
 
-    results, verdicts, unchanged = {}, {}, verdict("UNCHANGED", F.col("payload"))
+    results = {}
+    verdicts = {}
+    unchanged = verdict("UNCHANGED", F.col("payload"))
     for i, (entity, rule) in enumerate(rules.items()):
-        wanted = (F.col("entity") == entity) & document.is_object & passes(rule.conditions, document)
+        wanted = (
+            (F.col("entity") == entity) & document.is_object & passes(rule.conditions, document)
+        )
         results[f"r{i}"] = F.when(wanted, rule.results(document))
         own = F.col(f"_results.r{i}")
         problems = rule.problems(own)
-        value = F.to_json(as_struct(rule.output(own, document)), {"ignoreNullFields": "false", "timeZone": "UTC"})
+        value = F.to_json(
+            as_struct(rule.output(own, document)), {"ignoreNullFields": "false", "timeZone": "UTC"}
+        )
         passed = verdict("TRANSFORMED", value) if rule.mappings or rule.enrichments else unchanged
         verdicts[entity] = (
             F.when(F.isnull(own), verdict("FILTERED", F.lit(None)))
@@ -77,7 +85,9 @@ def mapped_texts(records: DataFrame, stored: Sequence[StoredMapping]) -> DataFra
     document = payload()
 
     def result(item: StoredMapping) -> Column:
-        return F.struct(F.lit(item.mapping_id), F.lit(item.mapping.target), item.mapping.apply(document))
+        return F.struct(
+            F.lit(item.mapping_id), F.lit(item.mapping.target), item.mapping.apply(document)
+        )
 
     rows = _per_mapping(
         records,
@@ -86,7 +96,9 @@ def mapped_texts(records: DataFrame, stored: Sequence[StoredMapping]) -> DataFra
         "mapping_id: bigint, target_path: string,"
         " result: struct<outcome: string, mapped_value: string, failed_text: string>",
     )
-    return rows.select("record_id", "mapping_id", "target_path", "result.outcome", "result.mapped_value")
+    return rows.select(
+        "record_id", "mapping_id", "target_path", "result.outcome", "result.mapped_value"
+    )
 
 
 def converted_values(records: DataFrame, stored: Sequence[StoredMapping]) -> DataFrame:
@@ -94,7 +106,8 @@ def converted_values(records: DataFrame, stored: Sequence[StoredMapping]) -> Dat
     document = payload()
 
     def result(item: StoredMapping) -> Column:
-        found, converted = document[item.mapping.source], item.mapping.convert(document)
+        found = document[item.mapping.source]
+        converted = item.mapping.convert(document)
         columns = dict.fromkeys(_TYPED_COLUMNS.values(), F.lit(None))
         columns[_TYPED_COLUMNS[item.declared_type]] = converted
         columns["failed_text"] = F.when(F.isnull(converted), found.text)
@@ -116,7 +129,9 @@ def filter_matches(
     """One row per record and filter of its entity that it passes."""
     document = payload()
     passed = {
-        entity: labels_where({name: passes(conditions, document) for name, conditions in named.items()})
+        entity: labels_where(
+            {name: passes(conditions, document) for name, conditions in named.items()}
+        )
         for entity, named in filters.items()
     }
     names = choose(F.col("entity"), passed, labels_where({}))
@@ -138,7 +153,11 @@ def rendered_fields(
 
 def number_records(records: DataFrame) -> DataFrame:
     """The distinct records with `sequence_no`, which counts each API's from 1 without gaps."""
-    return Timeline.of(records, ["api_id"], ["emitted_at", "record_id"]).running(sequence_no=position()).rows
+    return (
+        Timeline.of(records, ["api_id"], ["emitted_at", "record_id"])
+        .running(sequence_no=position())
+        .rows
+    )
 
 
 def enrich(rows: DataFrame, enrichments: Sequence[Enrichment]) -> DataFrame:
@@ -147,19 +166,26 @@ def enrich(rows: DataFrame, enrichments: Sequence[Enrichment]) -> DataFrame:
     return rows.withColumns({item.target: item.column(scope) for item in enrichments})
 
 
-def rule_coverage(records: DataFrame, configs: DataFrame, stored: Sequence[StoredMapping]) -> DataFrame:
-    """Per configured API, how many records are unreadable or lack a field that a mapping requires."""
+def rule_coverage(
+    records: DataFrame, configs: DataFrame, stored: Sequence[StoredMapping]
+) -> DataFrame:
+    """Per configured API, how many records are unreadable or lack a required field."""
     document = payload()
 
     def is_lacking(item: StoredMapping) -> Column:
         found = document[item.mapping.source]
-        return F.col("entity").eqNullSafe(item.entity) & (~found.has_value | found.string.eqNullSafe(""))
+        return (
+            F.col("entity").eqNullSafe(item.entity)
+            & (~found.has_value | found.string.eqNullSafe(""))
+        )
 
     required = [item for item in stored if item.mapping.validation.required]
     incomplete = document.is_object & reduce(operator.or_, map(is_lacking, required), F.lit(False))
     counts = (
         parse_payloads(records)
-        .select("record_id", "api_id", document.is_object.alias("readable"), incomplete.alias("lacking"))
+        .select(
+            "record_id", "api_id", document.is_object.alias("readable"), incomplete.alias("lacking")
+        )
         .distinct()
         .groupBy("api_id")
         .agg(

@@ -21,7 +21,9 @@ _UNSEEN_SLOTS = 12
 
 def slot_uses(log: DataFrame, configs: DataFrame) -> DataFrame:
     """One row per URL of a configured API and slot in which it was requested."""
-    slots = log.select("api_id", "request_url", period_number(F.col("ts"), SLOT_MICROS).alias("slot"))
+    slots = log.select(
+        "api_id", "request_url", period_number(F.col("ts"), SLOT_MICROS).alias("slot")
+    )
     return slots.distinct().join(configs.select("api_id", "connector_id"), "api_id")
 
 
@@ -78,7 +80,9 @@ def candidates(history: DataFrame, model: DataFrame) -> DataFrame:
 def best(scored: DataFrame, count: int, by: str, *groups: str) -> DataFrame:
     """Each group's top candidates by a column, with `warm_rank` from 1."""
     order = Window.partitionBy(*groups).orderBy(F.desc(by), F.desc("slot"), "api_id", "request_url")
-    return scored.withColumn("warm_rank", F.row_number().over(order)).where(F.col("warm_rank") <= count)
+    return scored.withColumn("warm_rank", F.row_number().over(order)).where(
+        F.col("warm_rank") <= count
+    )
 
 
 def backtest(uses: DataFrame, per_connector: int) -> DataFrame:
@@ -86,7 +90,9 @@ def backtest(uses: DataFrame, per_connector: int) -> DataFrame:
     last_slot = uses.agg(F.max("slot")).scalar()
     history = histories(uses, last_slot - 1)
     scored = candidates(history, train(history))
-    strategies = F.create_map(F.lit("model"), F.col("probability"), F.lit("most_recent"), F.col("slot"))
+    strategies = F.create_map(
+        F.lit("model"), F.col("probability"), F.lit("most_recent"), F.col("slot")
+    )
     rivals = scored.select("*", F.explode(strategies).alias("strategy", "score"))
     requested = uses.where(F.col("slot") == last_slot).select(*URL_KEY, F.lit(True).alias("hit"))
     return (

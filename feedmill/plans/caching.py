@@ -36,7 +36,9 @@ def dedup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def least_recent_keys(spark: SparkSession, data_dir: str, cache_entries: int = 1000) -> DataFrame:
     """Pick the keys that each connector's full cache evicts: its least recently used quarter."""
-    return caching.stalest_keys(REQUESTS.read(spark, data_dir), CONFIGS.read(spark, data_dir), cache_entries // 4)
+    return caching.stalest_keys(
+        REQUESTS.read(spark, data_dir), CONFIGS.read(spark, data_dir), cache_entries // 4
+    )
 
 
 def hot_request_keys(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
@@ -52,7 +54,9 @@ def predictive_cache_warming(
     Publishes the `model`, and a `backtest` against plain recency on the log's last five minutes.
     """
     out = output_folder(spark, output_dir)
-    uses = materialize(warming.slot_uses(REQUESTS.read(spark, data_dir), CONFIGS.read(spark, data_dir)))
+    uses = materialize(
+        warming.slot_uses(REQUESTS.read(spark, data_dir), CONFIGS.read(spark, data_dir))
+    )
     publish(warming.backtest(uses, per_connector), f"{out}/backtest")
     history = warming.histories(uses, uses.agg(F.max("slot")).scalar())
     scored = warming.candidates(history, publish(warming.train(history), f"{out}/model"))

@@ -27,7 +27,10 @@ def snapshot_record_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def odata_delta_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_INCREMENTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_INCREMENTS,
 ) -> DataFrame:
     """Merge OData pages, in increments as they landed, into the current state `entities`.
 
@@ -35,8 +38,12 @@ def odata_delta_upsert(
     entity. Records without an id go to `quarantine`.
     """
     out = output_folder(spark, output_dir)
-    records = materialize(changes.entity_changes(RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir)))
-    append_new(records.where(F.isnull("record_key")).distinct(), f"{out}/quarantine", RECORD_IDENTITY)
+    records = materialize(
+        changes.entity_changes(RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir))
+    )
+    append_new(
+        records.where(F.isnull("record_key")).distinct(), f"{out}/quarantine", RECORD_IDENTITY
+    )
     for increment in increments(records.where(F.isnotnull("record_key")), "landed_at", batches):
         entities = upsert(increment, f"{out}/entities", changes.ENTITY, [*PAGE_ORDER, "record_seq"])
     return entities.where(~F.col("removed")).select(

@@ -29,7 +29,9 @@ ORDER_FIELDS = {
     "city": ("customer.address.city", "string"),
     "is_gift": ("gift", "boolean"),
 }
-LINE_FIELDS = {"sku": ("sku", "string"), "quantity": ("quantity", "number"), "price": ("price", "number")}
+LINE_FIELDS = {
+    "sku": ("sku", "string"), "quantity": ("quantity", "number"), "price": ("price", "number")
+}
 
 
 def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +56,10 @@ def json_pointer_extract(
 
 
 def typed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten orders into one typed row per line. A value of the wrong type is null, nothing more."""
-    orders = extraction.object_records(RECORDS.read(spark, data_dir).where(F.col("entity") == "order"))
+    """Flatten orders into one typed row per line. A value of the wrong type becomes null."""
+    orders = extraction.object_records(
+        RECORDS.read(spark, data_dir).where(F.col("entity") == "order")
+    )
     return extraction.flatten_array(orders, "lines", "line_no", ORDER_FIELDS, LINE_FIELDS)
 
 
@@ -64,14 +68,19 @@ def split_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Credentials in the headers are masked; bodies are kept as they are.
     """
-    out, responses = output_folder(spark, output_dir), RESPONSES.read(spark, data_dir)
+    out = output_folder(spark, output_dir)
+    responses = RESPONSES.read(spark, data_dir)
     classified = (
         extraction.classify_responses(responses, CONFIGS.read(spark, data_dir), "left")
         .select(*responses.columns, "outcome", "rejected", "records")
-        .withColumns({name: mask_headers(F.col(name)) for name in ("request_headers", "response_headers")})
+        .withColumns(
+            {name: mask_headers(F.col(name)) for name in ("request_headers", "response_headers")}
+        )
     )
     accepted, rejects = (
-        append_new(classified.where(side).dropDuplicates(["response_id"]), f"{out}/{name}", ["response_id"])
+        append_new(
+            classified.where(side).dropDuplicates(["response_id"]), f"{out}/{name}", ["response_id"]
+        )
         for name, side in (("accepted", ~F.col("rejected")), ("rejects", F.col("rejected")))
     )
     return accepted.union(rejects).select("response_id", "api_id", "outcome", "rejected", "records")

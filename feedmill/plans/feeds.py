@@ -21,7 +21,9 @@ PAID_ORDERS = Rule(
         FieldMapping("customer.email", "customer_email"),
     ],
     conditions=[Condition("status", "EQUALS", ["paid"])],
-    enrichments=[Enrichment("source_system", "CONSTANT", "shop"), Enrichment("ingested_at", "TIMESTAMP")],
+    enrichments=[
+        Enrichment("source_system", "CONSTANT", "shop"), Enrichment("ingested_at", "TIMESTAMP")
+    ],
 )
 
 PLAUSIBLE_READINGS = Rule(
@@ -56,7 +58,10 @@ OPEN_LEADS = Rule(
         FieldMapping("email", "person.contact.email"),
         FieldMapping("phone", "person.contact.phone", default="unknown"),
     ],
-    conditions=[Condition("email", "IS_NOT_NULL"), Condition("status", "IN", ["New", "Working", "Qualified"])],
+    conditions=[
+        Condition("email", "IS_NOT_NULL"),
+        Condition("status", "IN", ["New", "Working", "Qualified"]),
+    ],
     enrichments=[
         Enrichment("data_classification", "CONSTANT", "customer_data"),
         Enrichment("synced_at", "TIMESTAMP"),
@@ -65,16 +70,28 @@ OPEN_LEADS = Rule(
 
 READING_MESSAGE = AvroMessage(
     "Reading",
-    [Field("id", "long"), Field("sensor_id", "string"), Field("temperature", "double"), Field("status", "string")],
+    [
+        Field("id", "long"),
+        Field("sensor_id", "string"),
+        Field("temperature", "double"),
+        Field("status", "string"),
+    ],
 )
 
 LEAD_MESSAGE = ProtobufMessage(
     "Lead",
-    [Field("id", "string"), Field("email", "string"), Field("score", "double"), Field("tags", "string", repeated=True)],
+    [
+        Field("id", "string"),
+        Field("email", "string"),
+        Field("score", "double"),
+        Field("tags", "string", repeated=True),
+    ],
 )
 
 
-def order_feed_transform(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_feed_transform(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn order pages into the typed table `orders` of paid orders.
 
     A value that does not convert is null, and its text is kept in the table's `problems`. Bad
@@ -83,7 +100,9 @@ def order_feed_transform(spark: SparkSession, data_dir: str, output_dir: str | N
     out = output_folder(spark, output_dir)
     apis = CONFIGS.read(spark, data_dir).where(F.col("entity") == "order")
     responses = RESPONSES.read(spark, data_dir)
-    page_rows, item, keep = extraction.pages(responses, apis), record(), [*RECORD_IDENTITY, "api_id"]
+    page_rows = extraction.pages(responses, apis)
+    item = record()
+    keep = [*RECORD_IDENTITY, "api_id"]
 
     def write_quarantine() -> None:
         classified = extraction.classify_responses(responses, apis)
@@ -102,18 +121,24 @@ def order_feed_transform(spark: SparkSession, data_dir: str, output_dir: str | N
         *keep,
         *(mapping.target for mapping in PAID_ORDERS.mappings),
         F.col("problems.target").alias("conversion_errors"),
-        *("source_system", "ingested_at"),
+        "source_system",
+        "ingested_at",
     )
 
 
-def sensor_feed_transform(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sensor_feed_transform(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the plausible readings of active sensors in `readings`, typed and graded.
 
     `counts` says how many records were read, filtered out, quarantined and written.
     """
-    out, records = output_folder(spark, output_dir), _records_of(spark, data_dir, "reading")
+    out = output_folder(spark, output_dir)
+    records = _records_of(spark, data_dir, "reading")
     unreadable = _quarantine_non_objects(records, out)
-    readings = append_new(_transformed(records, PLAUSIBLE_READINGS), f"{out}/readings", ["record_id"])
+    readings = append_new(
+        _transformed(records, PLAUSIBLE_READINGS), f"{out}/readings", ["record_id"]
+    )
     counts = (
         records.select("record_id")
         .distinct()
@@ -130,19 +155,28 @@ def sensor_feed_transform(spark: SparkSession, data_dir: str, output_dir: str |
     return readings
 
 
-def lead_feed_transform(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lead_feed_transform(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the open sales leads to `leads` as nested JSON lines."""
-    out, records = output_folder(spark, output_dir), _records_of(spark, data_dir, "lead")
+    out = output_folder(spark, output_dir)
+    records = _records_of(spark, data_dir, "lead")
     _quarantine_non_objects(records, out)
-    return append_new(_transformed(records, OPEN_LEADS), f"{out}/leads", ["record_id"], file_format="json")
+    return append_new(
+        _transformed(records, OPEN_LEADS), f"{out}/leads", ["record_id"], file_format="json"
+    )
 
 
-def avro_record_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def avro_record_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write sensor readings to their topics as Avro messages, with the schema beside them."""
     return _write_encoded(spark, data_dir, output_dir, "reading", READING_MESSAGE)
 
 
-def protobuf_record_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def protobuf_record_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write leads to their topics as Protobuf messages, with the schema beside them."""
     return _write_encoded(spark, data_dir, output_dir, "lead", LEAD_MESSAGE)
 
@@ -167,9 +201,14 @@ def _write_encoded(
     entity: str,
     message: AvroMessage | ProtobufMessage,
 ) -> DataFrame:
-    out, records = output_folder(spark, output_dir), _records_of(spark, data_dir, entity)
+    out = output_folder(spark, output_dir)
+    records = _records_of(spark, data_dir, entity)
     _quarantine_non_objects(records, out)
     write_text_once(spark, f"{out}/{message.name}.{message.file_suffix}", message.schema_text())
-    routed = extraction.with_config(records.dropDuplicates(["record_id"]), CONFIGS.read(spark, data_dir))
-    encoded = extraction.object_records(routed).select("record_id", "topic", message.encode(payload()).alias("value"))
+    routed = extraction.with_config(
+        records.dropDuplicates(["record_id"]), CONFIGS.read(spark, data_dir)
+    )
+    encoded = extraction.object_records(routed).select(
+        "record_id", "topic", message.encode(payload()).alias("value")
+    )
     return append_new(encoded, f"{out}/topics", ["record_id"], ["topic"])

@@ -18,7 +18,9 @@ def api_health(spark: SparkSession, data_dir: str, output_dir: str | None = None
     out = output_folder(spark, output_dir)
     grades = health.api_grades(REQUESTS.read(spark, data_dir), CONFIGS.read(spark, data_dir))
     grades = publish(grades, f"{out}/health")
-    publish(grades.groupBy("breaker_state").agg(F.count("*").alias("apis")), f"{out}/breaker_counts")
+    publish(
+        grades.groupBy("breaker_state").agg(F.count("*").alias("apis")), f"{out}/breaker_counts"
+    )
     return grades
 
 

@@ -13,7 +13,13 @@ from feedmill.functions.text import trimmed
 from feedmill.functions.times import utc_date
 from feedmill.keys import key_column
 from feedmill.operators import chaining, failures, messages, offsets, paging, protection
-from feedmill.operators.extraction import PAGE_ORDER, RECORD_IDENTITY, classify_responses, computed_once, pages, with_config
+from feedmill.operators.extraction import (
+    PAGE_ORDER,
+    RECORD_IDENTITY,
+    classify_responses,
+    computed_once,
+    pages,
+)
 from feedmill.session import alongside, materialize, output_folder
 from feedmill.sinks.tables import append_new, publish, upsert
 from feedmill.sources.dumps import read_dumps
@@ -34,7 +40,9 @@ def ingest_to_topics(
     with _quarantining(classify_responses(responses, configs, "left").where(wanted), secret, out):
         page_rows = messages.distinct_pages(responses, configs.where(wanted))
         written = _write_topics(messages.to_messages(page_rows, secret), out)
-    return written.select(*RECORD_IDENTITY, "api_id", "topic", "source_url", "source_offset", "value")
+    return written.select(
+        *RECORD_IDENTITY, "api_id", "topic", "source_url", "source_offset", "value"
+    )
 
 
 def odata_ingest(
@@ -55,7 +63,9 @@ def odata_ingest(
         "api_id", *PAGE_ORDER, F.col("page_offset").alias("offset_value"), "link_type"
     )
     upsert(links, f"{out}/offsets", ["api_id"], PAGE_ORDER)
-    return written.select(*RECORD_IDENTITY, "api_id", "topic", "record_key", "source_offset", "value")
+    return written.select(
+        *RECORD_IDENTITY, "api_id", "topic", "record_key", "source_offset", "value"
+    )
 
 
 def snapshot_incremental_load(
@@ -80,7 +90,9 @@ def snapshot_incremental_load(
     order = [*PAGE_ORDER, "record_seq"]
     reached = written.where(offset != "").select("api_id", *order, offset.alias("offset_value"))
     upsert(reached, f"{out}/offsets", ["api_id"], order)
-    return written.select(*RECORD_IDENTITY, "api_id", offset.alias("record_offset"), "stored_offset")
+    return written.select(
+        *RECORD_IDENTITY, "api_id", offset.alias("record_offset"), "stored_offset"
+    )
 
 
 def chained_ingest(
@@ -96,19 +108,27 @@ def chained_ingest(
     values = materialize(chaining.values_in_pages(responses, configs))
     apis = chaining.chained_apis(configs)
     page_rows = messages.distinct_pages(chaining.with_parent_page(responses, apis, values), apis)
-    attached, parentage = F.isnotnull("parent_response_id"), ("parent_api_id", "parent_value", "parent_response_id")
+    attached = F.isnotnull("parent_response_id")
+    parentage = ("parent_api_id", "parent_value", "parent_response_id")
     ready = F.isnull("parent_api_id") | attached
 
     def report_broken_chains() -> None:
-        publish(chaining.dependencies(configs).where(F.col("verdict") != "OK"), f"{out}/broken_chains")
+        broken = chaining.dependencies(configs).where(F.col("verdict") != "OK")
+        publish(broken, f"{out}/broken_chains")
 
     def hold_pages() -> None:
         held = protection.seal_whole(page_rows.where(~ready), "body", secret)
-        publish(held.select("api_id", *PAGE_ORDER, "parent_api_id", "parent_value", "body", "sealed"), f"{out}/held_pages")
+        publish(
+            held.select("api_id", *PAGE_ORDER, "parent_api_id", "parent_value", "body", "sealed"),
+            f"{out}/held_pages",
+        )
 
     with alongside(spark, report_broken_chains, hold_pages):
-        written = _write_topics(messages.to_messages(page_rows.where(ready), secret), out, *parentage)
-    return written.where(attached).select(*RECORD_IDENTITY, "api_id", "topic", "record_key", *parentage)
+        records = messages.to_messages(page_rows.where(ready), secret)
+        written = _write_topics(records, out, *parentage)
+    return written.where(attached).select(
+        *RECORD_IDENTITY, "api_id", "topic", "record_key", *parentage
+    )
 
 
 def checked_ingest(
@@ -121,13 +141,15 @@ def checked_ingest(
     out, secret = output_folder(spark, output_dir), key_column(spark, key)
     responses, configs = RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir)
     schemas = load_schemas(RECORD_SCHEMAS.read(spark, data_dir))
-    checked = materialize(messages.checked_messages(messages.distinct_pages(responses, configs), schemas, secret))
+    checked = materialize(
+        messages.checked_messages(messages.distinct_pages(responses, configs), schemas, secret)
+    )
 
-    delivered = append_new(messages.first_deliveries(checked), f"{out}/topics", messages.DELIVERY, ["topic"])
-    letters = failures.dead_letters(failures.failed_responses(responses, configs))
-    letters = protection.seal_whole(with_config(letters, configs), "response_payload", secret)
-    misfits = failures.dead_letters(failures.misfit_records(checked)).withColumn("sealed", F.lit(False))
-    letters = append_new(misfits.unionByName(letters.select(*misfits.columns)), f"{out}/dead_letters", RECORD_IDENTITY)
+    delivered = append_new(
+        messages.first_deliveries(checked), f"{out}/topics", messages.DELIVERY, ["topic"]
+    )
+    letters = failures.protected_dead_letters(responses, checked, configs, secret)
+    letters = append_new(letters, f"{out}/dead_letters", RECORD_IDENTITY)
 
     counts = publish(messages.reconcile(checked, delivered, letters, configs), f"{out}/counts")
     if mismatch := counts.where(~F.col("reconciled")).first():
@@ -135,7 +157,9 @@ def checked_ingest(
     return counts.drop("reconciled")
 
 
-def multi_api_error_policy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def multi_api_error_policy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge each task's APIs into one flow in which a failure is skipped or halts the task.
 
     Writes `delivered` and `errors`, and returns what became of each API's responses.
@@ -155,13 +179,25 @@ def dead_letter_export(
     output_dir: str | None = None,
     key_strategy: str = failures.DEFAULT_KEY_STRATEGY,
 ) -> DataFrame:
-    """Write every failed or unreadable response to `dead_letters`, with its category and context."""
-    failed = failures.failed_responses(RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir))
+    """Write every failed or unreadable response to `dead_letters`, with its context."""
+    responses, configs = RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir)
+    failed = failures.failed_responses(responses, configs)
     path = f"{output_folder(spark, output_dir)}/dead_letters"
     return append_new(failures.dead_letters(failed, key_strategy), path, ["response_id"]).select(
-        *("response_id", "dlq_topic", "dlq_key", "original_topic"),
-        *("error_category", "error_code", "error_message", "status_code"),
-        *("api_endpoint", "response_payload", "timestamp_ms", "retry_count", "connector_name", "task_no"),
+        "response_id",
+        "dlq_topic",
+        "dlq_key",
+        "original_topic",
+        "error_category",
+        "error_code",
+        "error_message",
+        "status_code",
+        "api_endpoint",
+        "response_payload",
+        "timestamp_ms",
+        "retry_count",
+        "connector_name",
+        "task_no",
     )
 
 
@@ -174,7 +210,9 @@ def land_dumps(spark: SparkSession, data_dir: str, output_dir: str | None = None
     out = output_folder(spark, output_dir)
     responses, unreadable = read_dumps(spark, data_dir)
     append_new(unreadable.distinct(), f"{out}/unreadable_lines", ["file", "line"])
-    dated = responses.dropDuplicates(["response_id"]).withColumn("request_date", utc_date(F.col("requested_at")))
+    dated = responses.dropDuplicates(["response_id"]).withColumn(
+        "request_date", utc_date(F.col("requested_at"))
+    )
     return append_new(dated, f"{out}/{RESPONSES.name}.parquet", ["response_id"], ["request_date"])
 
 

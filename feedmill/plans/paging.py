@@ -32,13 +32,19 @@ def odata_next_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each OData page's link type and token, and the path of the request that follows it."""
     apis = paging.odata_apis(CONFIGS.read(spark, data_dir))
     linked = paging.with_odata_links(extraction.pages(RESPONSES.read(spark, data_dir), apis))
-    return linked.select("response_id", "api_id", "link", "link_type", "token", "next_path").distinct()
+    links = linked.select("response_id", "api_id", "link", "link_type", "token", "next_path")
+    return links.distinct()
 
 
 def next_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the URL that follows each page, for every kind of paging; a run's last page has none."""
+    """Build the URL that follows each page, however its API pages; last pages have none."""
     page_rows = extraction.pages(RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir))
-    return paging.with_next_url(page_rows).select("response_id", *paging.RUN, "next_url").dropna().distinct()
+    return (
+        paging.with_next_url(page_rows)
+        .select("response_id", *paging.RUN, "next_url")
+        .dropna()
+        .distinct()
+    )
 
 
 def page_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +62,9 @@ def pagination_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.progress(RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir))
 
 
-def missing_page_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def missing_page_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Plan a backfill: publish as `requests` the URL of every numbered page that never landed."""
     missing = paging.missing_pages(RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir))
     return publish(missing, f"{output_folder(spark, output_dir)}/requests")

@@ -13,7 +13,9 @@ def empty_poll_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaks.idle_spells(REQUESTS.read(spark, data_dir))
 
 
-def adaptive_poll_intervals(spark: SparkSession, data_dir: str, interval_ms: int = pacing.DEFAULT_INTERVAL_MS) -> DataFrame:
+def adaptive_poll_intervals(
+    spark: SparkSession, data_dir: str, interval_ms: int = pacing.DEFAULT_INTERVAL_MS
+) -> DataFrame:
     """Give the interval after each poll, which data shortens and idleness stretches."""
     return pacing.adaptive_intervals(REQUESTS.read(spark, data_dir), interval_ms)
 
@@ -25,12 +27,14 @@ def next_poll_times(
     next_link_ms: int = 2000,
     delta_link_ms: int = 600_000,
 ) -> DataFrame:
-    """Say when each API is due again, sooner amid OData pages and later when waiting for changes."""
+    """Say when each API is due again: sooner after a next link, later after a delta link."""
     responses, configs = RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir)
     return pacing.due_times(responses, configs, interval_ms, next_link_ms, delta_link_ms)
 
 
-def poll_yield_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def poll_yield_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn from the first half of the log whether a poll brings data, and predict the second.
 
     Publishes the `model`, which is read back for the predictions, and their `errors`.

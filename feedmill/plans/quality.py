@@ -33,7 +33,9 @@ def validate_values(
     Writes the records with failing values set to null to `cleaned`, and totals to `counts`.
     """
     out = output_folder(spark, output_dir)
-    records = RECORDS.read(spark, data_dir).where(F.col("entity") == entity).dropDuplicates(["record_id"])
+    records = (
+        RECORDS.read(spark, data_dir).where(F.col("entity") == entity).dropDuplicates(["record_id"])
+    )
     validated = quality.validate_fields(extraction.object_records(records), limits)
     failures = quality.list_failures(append_new(validated, f"{out}/cleaned", ["record_id"]))
     publish(quality.count_by(failures, "field_name", "rule"), f"{out}/counts")
@@ -47,8 +49,12 @@ def schema_enforce(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     declared = load_schemas(RECORD_SCHEMAS.read(spark, data_dir))
     judged = schemas.enforce(RECORDS.read(spark, data_dir), CONFIGS.read(spark, data_dir), declared)
-    placed = judged.withColumn("area", F.when(F.col("accepted"), "accepted").otherwise("quarantine"))
-    written = append_new(placed, f"{output_folder(spark, output_dir)}/records", ["record_id"], ["area"])
+    placed = judged.withColumn(
+        "area", F.when(F.col("accepted"), "accepted").otherwise("quarantine")
+    )
+    written = append_new(
+        placed, f"{output_folder(spark, output_dir)}/records", ["record_id"], ["area"]
+    )
     return written.select("record_id", "api_id", "bad_fields", "accepted")
 
 
@@ -57,7 +63,9 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.shapes(RECORDS.read(spark, data_dir))
 
 
-def schema_inference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def schema_inference(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge all records of each topic into one nested schema, published by topic as `schemas`."""
     merged = schemas.merged_schemas(RECORDS.read(spark, data_dir), CONFIGS.read(spark, data_dir))
     return publish(merged, f"{output_folder(spark, output_dir)}/schemas", ["topic"])

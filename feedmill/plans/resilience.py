@@ -13,7 +13,7 @@ def circuit_breaker_states(
     threshold: int = breaker.FAILURE_THRESHOLD,
     recovery_seconds: int = breaker.RECOVERY_SECONDS,
 ) -> DataFrame:
-    """Label each request with its API's breaker state, and say whether it would have been blocked."""
+    """Label each request with its API's breaker state, and whether that would have blocked it."""
     replayed = breaker.replay(REQUESTS.read(spark, data_dir), None, threshold, recovery_seconds)
     return replayed.select(
         "request_id",

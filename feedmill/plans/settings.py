@@ -9,7 +9,9 @@ from feedmill.sinks.tables import append_new, publish
 from feedmill.sources.tables import SETTINGS
 
 
-def connector_start_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def connector_start_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Say which revisions a connector may start with. Writes `accepted`, `refused` and `counts`."""
     out = output_folder(spark, output_dir)
     checked = materialize(settings.start_check(SETTINGS.read(spark, data_dir)))
@@ -18,7 +20,10 @@ def connector_start_check(spark: SparkSession, data_dir: str, output_dir: str |
     revisions = accepted.union(refused)
     by_severity = F.create_map(F.lit("ERROR"), F.col("errors"), F.lit("WARNING"), F.col("warnings"))
     codes = revisions.select(F.explode(by_severity).alias("severity", "codes"))
-    publish(quality.count_by(codes.withColumn("code", F.explode("codes")), "code", "severity"), f"{out}/counts")
+    publish(
+        quality.count_by(codes.withColumn("code", F.explode("codes")), "code", "severity"),
+        f"{out}/counts",
+    )
     return revisions
 
 
@@ -27,10 +32,14 @@ def apis_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return onboarding.api_table(SETTINGS.read(spark, data_dir))
 
 
-def setting_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def setting_violations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find values of the wrong form, choice or size for their key. Writes totals to `counts`."""
     found = settings.value_violations(SETTINGS.read(spark, data_dir))
-    publish(quality.count_by(found, "code", "severity"), f"{output_folder(spark, output_dir)}/counts")
+    publish(
+        quality.count_by(found, "code", "severity"), f"{output_folder(spark, output_dir)}/counts"
+    )
     return found
 
 

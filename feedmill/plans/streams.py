@@ -1,7 +1,7 @@
 """The streaming jobs. Each catches up with its input table and returns what its sinks then hold.
 
-By default a job backfills: it plays the table, in order of time, as `batches` increments. The stream
-is started for each and stopped again, so all that it remembers comes back from its saved progress.
+By default a job backfills: it plays the table, in order of time, as `batches` increments. The
+stream is stopped after each, so all that it remembers has to come back from its saved progress.
 With `batches=0` it reads the table's own files instead, and a later run on the same output folder
 handles just the files that were added since. For a stream that keeps running, call the function in
 `feedmill.streaming` with an interval.
@@ -31,8 +31,11 @@ def stream_ingest_restart(
     batches: int = DEFAULT_INCREMENTS,
 ) -> DataFrame:
     """Ingest responses as a stream that is stopped and resumed, and return the topics' records."""
-    configs, replay = CONFIGS.read(spark, data_dir), _Replay(spark, data_dir, output_dir, batches, progress_dir)
-    replay.play(RESPONSES, "landed_at", lambda stream, run: responses.ingest(stream, configs, run, key))
+    configs = CONFIGS.read(spark, data_dir)
+    replay = _Replay(spark, data_dir, output_dir, batches, progress_dir)
+    replay.play(
+        RESPONSES, "landed_at", lambda stream, run: responses.ingest(stream, configs, run, key)
+    )
     return replay.sink(
         "topics",
         "response_id BIGINT, record_seq INT, api_id BIGINT, topic STRING, requested_at TIMESTAMP,"
@@ -41,42 +44,67 @@ def stream_ingest_restart(
 
 
 def stream_paged_offsets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_INCREMENTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_INCREMENTS,
 ) -> DataFrame:
-    """Stream the pages that cursor APIs got since their last commit, and return where each stands."""
+    """Stream the pages that cursor APIs got since their last commit, and return the offsets."""
     configs, commits = CONFIGS.read(spark, data_dir), COMMITS.read(spark, data_dir)
     replay = _Replay(spark, data_dir, output_dir, batches)
-    replay.play(RESPONSES, "landed_at", lambda stream, run: responses.track_cursors(stream, configs, commits, run))
+    replay.play(
+        RESPONSES,
+        "landed_at",
+        lambda stream, run: responses.track_cursors(stream, configs, commits, run),
+    )
     last_response = F.col("response_id").alias("last_response_id")
     return replay.state("offsets").select("api_id", "new_pages", last_response, "current_offset")
 
 
 def stream_dead_letter_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_INCREMENTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_INCREMENTS,
 ) -> DataFrame:
     """Split a stream of records between their topics and dead-letter topics, each exactly once."""
-    configs, replay = CONFIGS.read(spark, data_dir), _Replay(spark, data_dir, output_dir, batches)
-    replay.play(RECORDS, "emitted_at", lambda stream, run: records.split_dead_letters(stream, configs, run))
+    configs = CONFIGS.read(spark, data_dir)
+    replay = _Replay(spark, data_dir, output_dir, batches)
+    replay.play(
+        RECORDS, "emitted_at", lambda stream, run: records.split_dead_letters(stream, configs, run)
+    )
     return replay.sink(
-        "messages", "record_id BIGINT, sink STRING, destination STRING, error_category STRING, payload STRING"
+        "messages",
+        "record_id BIGINT, sink STRING, destination STRING, error_category STRING, payload STRING",
     )
 
 
 def stream_record_dedup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_INCREMENTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_INCREMENTS,
 ) -> DataFrame:
     """Drop from a stream the records that come again within an hour, and return the others."""
     replay = _Replay(spark, data_dir, output_dir, batches)
     replay.play(RECORDS, "emitted_at", records.drop_redeliveries)
-    return replay.sink("kept", "record_id BIGINT, api_id BIGINT, record_key STRING, emitted_at TIMESTAMP")
+    return replay.sink(
+        "kept", "record_id BIGINT, api_id BIGINT, record_key STRING, emitted_at TIMESTAMP"
+    )
 
 
 def stream_chain_join(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_INCREMENTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_INCREMENTS,
 ) -> DataFrame:
     """Hold streamed child records until their parent has come, and return the released ones."""
-    configs, replay = CONFIGS.read(spark, data_dir), _Replay(spark, data_dir, output_dir, batches)
-    replay.play(RECORDS, "emitted_at", lambda stream, run: records.release_children(stream, configs, run))
+    configs = CONFIGS.read(spark, data_dir)
+    replay = _Replay(spark, data_dir, output_dir, batches)
+    replay.play(
+        RECORDS, "emitted_at", lambda stream, run: records.release_children(stream, configs, run)
+    )
     return replay.sink(
         "released",
         "record_id BIGINT, api_id BIGINT, parent_value STRING, parent_record_id BIGINT,"
@@ -85,10 +113,14 @@ def stream_chain_join(
 
 
 def stream_throttle(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_INCREMENTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_INCREMENTS,
 ) -> DataFrame:
     """Run all four rate limiters over a stream of requests, and return their verdicts."""
-    configs, replay = CONFIGS.read(spark, data_dir), _Replay(spark, data_dir, output_dir, batches)
+    configs = CONFIGS.read(spark, data_dir)
+    replay = _Replay(spark, data_dir, output_dir, batches)
     replay.play(REQUESTS, "ts", lambda stream, run: requests.throttle(stream, configs, run))
     return replay.sink(
         "verdicts",
@@ -98,18 +130,28 @@ def stream_throttle(
 
 
 def stream_breaker(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_INCREMENTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_INCREMENTS,
 ) -> DataFrame:
     """Track each API's circuit breaker over a stream of requests, and return the final states."""
     replay = _Replay(spark, data_dir, output_dir, batches)
     replay.play(REQUESTS, "ts", requests.track_breakers)
     return replay.state("breakers").select(
-        "api_id", "breaker_state", "times_opened", "blocked_requests", "last_opened_at"
+        "api_id",
+        "breaker_state",
+        "times_opened",
+        "blocked_requests",
+        F.col("opened_at").alias("last_opened_at"),
     )
 
 
 def stream_alert_dedup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_INCREMENTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_INCREMENTS,
 ) -> DataFrame:
     """Raise alerts from a stream of requests, at most one per API and type every 15 minutes."""
     replay = _Replay(spark, data_dir, output_dir, batches)
@@ -119,7 +161,10 @@ def stream_alert_dedup(
 
 
 def stream_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_INCREMENTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_INCREMENTS,
 ) -> DataFrame:
     """Keep five-minute figures per API over a stream of requests, counting late rows apart."""
     replay = _Replay(spark, data_dir, output_dir, batches)
@@ -142,7 +187,9 @@ class _Replay:
         horizon = "1 hour" if batches else None
         self.run = StreamRun(out, progress_dir or f"{out}/progress", copy_horizon=horizon)
 
-    def play(self, table: Table, by: str, start: Callable[[DataFrame, StreamRun], StreamingQuery]) -> None:
+    def play(
+        self, table: Table, by: str, start: Callable[[DataFrame, StreamRun], StreamingQuery]
+    ) -> None:
         if not self.batches:
             # The braces make a pattern, which a stream accepts for a lone file as well as a folder.
             own_files = f"{self.data_dir}/{{{table.name}.parquet}}"

@@ -34,4 +34,6 @@ def throttle_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def throttle_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise how hard its token bucket throttles each API."""
-    return throttling.token_statistics(REQUESTS.read(spark, data_dir), CONFIGS.read(spark, data_dir))
+    return throttling.token_statistics(
+        REQUESTS.read(spark, data_dir), CONFIGS.read(spark, data_dir)
+    )

@@ -27,7 +27,9 @@ def connection_error_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the requests, records and bytes per second of each API and minute."""
-    return traffic.rates(REQUESTS.read(spark, data_dir), 60).withColumnRenamed("period_start", "minute_start")
+    return traffic.rates(REQUESTS.read(spark, data_dir), 60).withColumnRenamed(
+        "period_start", "minute_start"
+    )
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

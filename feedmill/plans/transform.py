@@ -22,8 +22,18 @@ ENTITY_FILTERS = {"order": "paid", "lead": "open_lead", "employee": "sound_tax_i
 # The source paths of the entities that name a person, and their place in a common layout.
 CONTACT_FIELDS = {
     "lead": {"id": "source_id", "last_name": "contact.name", "email": "contact.email"},
-    "employee": {"id": "source_id", "name": "contact.name", "email": "contact.email", "address": "contact.address"},
-    "order": {"customer.id": "source_id", "customer.name": "contact.name", "customer.email": "contact.email", "customer.address": "contact.address"},
+    "employee": {
+        "id": "source_id",
+        "name": "contact.name",
+        "email": "contact.email",
+        "address": "contact.address",
+    },
+    "order": {
+        "customer.id": "source_id",
+        "customer.name": "contact.name",
+        "customer.email": "contact.email",
+        "customer.address": "contact.address",
+    },
 }
 
 ORDER_TEMPLATES = {
@@ -72,11 +82,17 @@ def transform_records(
         )
         for entity in dict.fromkeys(item.entity for item in stored)
     }
-    results = transform.apply_entity_rules(RECORDS.read(spark, data_dir), stored_rules | dict(rules or {}))
-    return append_new(results, f"{output_folder(spark, output_dir)}/records", ["record_id"], ["outcome"])
+    results = transform.apply_entity_rules(
+        RECORDS.read(spark, data_dir), stored_rules | dict(rules or {})
+    )
+    return append_new(
+        results, f"{output_folder(spark, output_dir)}/records", ["record_id"], ["outcome"]
+    )
 
 
-def rename_fields(spark: SparkSession, data_dir: str, fields: Mapping[str, Mapping[str, str]] = CONTACT_FIELDS) -> DataFrame:
+def rename_fields(
+    spark: SparkSession, data_dir: str, fields: Mapping[str, Mapping[str, str]] = CONTACT_FIELDS
+) -> DataFrame:
     """Copy each entity's fields, of whatever type, to new paths and return the records as JSON."""
     records = RECORDS.read(spark, data_dir).where(F.col("entity").isin(*fields))
     rules = {entity: renaming(targets) for entity, targets in fields.items()}
@@ -84,7 +100,7 @@ def rename_fields(spark: SparkSession, data_dir: str, fields: Mapping[str, Mappi
 
 
 def map_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stored text mappings: extract, fill the template, validate, fall back to a default."""
+    """Apply the stored text mappings: extract, fill a template, validate, else the default."""
     stored = load_mappings(FIELD_MAPPINGS.read(spark, data_dir))
     return transform.mapped_texts(RECORDS.read(spark, data_dir), stored)
 
@@ -114,22 +130,30 @@ def render_templates(
     """
     records = RECORDS.read(spark, data_dir).where(F.col("entity") == entity)
     rendered = transform.rendered_fields(records, templates, now=F.col("emitted_at"))
-    return rendered.withColumns({name: F.col(name).try_cast("double") for name in numbers if name in templates})
+    return rendered.withColumns(
+        {name: F.col(name).try_cast("double") for name in numbers if name in templates}
+    )
 
 
 def enrich_records(
     spark: SparkSession, data_dir: str, enrichments: Sequence[Enrichment] = RECORD_STAMPS
 ) -> DataFrame:
-    """Stamp every record with its origin, a running number per API, an id and the processing time."""
+    """Stamp every record with its origin, a number within its API, an id and the time."""
     records = RECORDS.read(spark, data_dir).select("record_id", "api_id", "emitted_at")
-    rows = extraction.with_config(transform.number_records(records), CONFIGS.read(spark, data_dir), "left")
-    return transform.enrich(rows, enrichments).select("record_id", "api_id", *(e.target for e in enrichments))
+    rows = extraction.with_config(
+        transform.number_records(records), CONFIGS.read(spark, data_dir), "left"
+    )
+    return transform.enrich(rows, enrichments).select(
+        "record_id", "api_id", *(e.target for e in enrichments)
+    )
 
 
 def transform_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per API how many of its records have what their entity's mappings require."""
     stored = load_mappings(FIELD_MAPPINGS.read(spark, data_dir))
-    return transform.rule_coverage(RECORDS.read(spark, data_dir), CONFIGS.read(spark, data_dir), stored)
+    return transform.rule_coverage(
+        RECORDS.read(spark, data_dir), CONFIGS.read(spark, data_dir), stored
+    )
 
 
 def _deflate(payloads: pd.Series) -> pd.Series:
@@ -163,12 +187,21 @@ def custom_record_step(
     results = (
         extraction.parse_payloads(records.dropDuplicates(["record_id"]))
         .select(
-            *("record_id", "api_id", "payload"),
+            "record_id",
+            "api_id",
+            "payload",
             F.coalesce(quality_rule(record), F.lit(False)).alias("passed"),
             schemas.bad_fields(record, F.col("entity"), declared).alias("bad_fields"),
         )
         .withColumn("result", custom.run_processor(processor, F.col("payload")))
-        .select("record_id", "api_id", "passed", "bad_fields", F.octet_length("payload").alias("size"), "result.*")
+        .select(
+            "record_id",
+            "api_id",
+            "passed",
+            "bad_fields",
+            F.octet_length("payload").alias("size"),
+            "result.*",
+        )
     )
     return (
         append_new(results, f"{output_folder(spark, output_dir)}/processed", ["record_id"])

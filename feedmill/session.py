@@ -35,7 +35,9 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session for the jobs; without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("feedmill")
     if master:
@@ -79,7 +81,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def alongside(spark: SparkSession, *writes: Callable[[], object]) -> Iterator[None]:
-    """Run side writes during a block, on the cores that it leaves idle, and wait for them after it."""
+    """Run side writes during a block, on the cores that it leaves idle, then wait for them."""
     with ThreadPoolExecutor(len(writes)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
         yield

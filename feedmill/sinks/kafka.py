@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 def message_rows(messages: DataFrame) -> DataFrame:
     """The rows of a `topics` table, with their source and offset as headers."""
-    source = F.create_map(F.lit("source.url"), F.col("source_url"), F.lit("source.offset"), F.col("source_offset"))
+    source = F.create_map(
+        F.lit("source.url"), F.col("source_url"), F.lit("source.offset"), F.col("source_offset")
+    )
     return _rows(messages, F.col("topic"), F.col("key"), F.col("value"), source)
 
 

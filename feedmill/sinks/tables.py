@@ -7,6 +7,7 @@ tables of current state are published as numbered snapshots.
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,9 @@ def upsert(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str]
     `order` decides, not arrival, so a late or repeated row changes nothing.
     """
     stored = Snapshots(rows.sparkSession, path).latest(rows.schema)
-    return publish(last_rows(rows if stored is None else rows.unionByName(stored), keys, order), path)
+    return publish(
+        last_rows(rows if stored is None else rows.unionByName(stored), keys, order), path
+    )
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,9 @@ class Snapshots:
         """The folders of the complete snapshots, or of those below a version, newest first."""
         return (folder for _, folder in self._complete(lambda v: before is None or v < before))
 
-    def latest(self, schema: StructType | str | None = None, before: int | None = None) -> DataFrame | None:
+    def latest(
+        self, schema: StructType | str | None = None, before: int | None = None
+    ) -> DataFrame | None:
         """The newest snapshot, or the newest below version `before`; None if there is none."""
         folder = next(self.complete(before), None)
         return None if folder is None else read_files(self.spark, folder, schema)
@@ -122,9 +127,18 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, such as a schema, unless it is there already."""
     system, location = _locate(spark, path)
     if not system.exists(location):
-        stream = system.create(location, False)
+        draft = location.suffix(f".{uuid.uuid4().hex}")
+        stream = system.create(draft)
         stream.write(bytearray(text.encode()))
         stream.close()
+        system.rename(draft, location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str) -> None:

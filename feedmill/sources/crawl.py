@@ -40,14 +40,16 @@ _CALL = ("api_id", "run_id", "parent_value", "http_method")
 
 
 def calling(send: Sender, tasks: int | None = None) -> Transport:
-    """A transport that calls `send` on the executors, which is where a client and its credentials go.
+    """A transport that calls `send` on the executors, where a client and its credentials go.
 
     A lost executor repeats its requests, so they must be safe to repeat.
     """
 
     def transport(requests: DataFrame) -> DataFrame:
         answer = StructType.fromDDL(ANSWER)
-        spread = requests.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism)
+        spread = requests.repartition(
+            tasks or requests.sparkSession.sparkContext.defaultParallelism
+        )
         return spread.sortWithinPartitions("delay_ms").mapInPandas(
             partial(_send_all, send, answer.names), StructType([*requests.schema, *answer])
         )
@@ -58,12 +60,15 @@ def calling(send: Sender, tasks: int | None = None) -> Transport:
 def replaying(responses: DataFrame) -> Transport:
     """A transport that answers with the latest landed response to the same URL, or with 404."""
     address = ["api_id", "request_url"]
-    answers = last_rows(responses, address, PAGE_ORDER).select(*address, *StructType.fromDDL(ANSWER).names)
+    status = F.when(F.isnull("requested_at"), 404).otherwise(F.col("status_code"))
+    answers = last_rows(responses, address, PAGE_ORDER).select(
+        *address, *StructType.fromDDL(ANSWER).names
+    )
 
     def transport(requests: DataFrame) -> DataFrame:
         return requests.join(answers, address, "left").withColumns(
             {
-                "status_code": F.when(F.isnull("requested_at"), 404).otherwise(F.col("status_code")),
+                "status_code": status,
                 "requested_at": F.coalesce("requested_at", F.current_timestamp()),
             }
         )
@@ -84,14 +89,25 @@ def crawl(requests: DataFrame, configs: DataFrame, transport: Transport, folder:
         with_config(requests.select("api_id", "request_url", "parent_value").distinct(), configs)
         .withColumn("run_id", F.xxhash64(F.lit(folder), "api_id", "request_url", "parent_value"))
         .select(*_CALL, "request_url")
-        .withColumns({"page_no": F.lit(0), "retry_count": F.lit(0), "delay_ms": F.lit(0.0), "leads_on": F.lit(True)})
+        .withColumns(
+            {
+                "page_no": F.lit(0),
+                "retry_count": F.lit(0),
+                "delay_ms": F.lit(0.0),
+                "leads_on": F.lit(True),
+            }
+        )
     )
     waves = Snapshots(spark, folder)
     for number in count():
         answered = waves.publish(_judged(transport(wave), configs), version=number)
         attempts = spark.read.schema(answered.schema).parquet(*waves.complete())
-        unseen = _following_pages(answered, configs).join(attempts, ["run_id", "request_url"], "left_anti")
-        retried = answered.where(F.isnotnull("delay_ms")).withColumn("retry_count", F.col("retry_count") + 1)
+        unseen = _following_pages(answered, configs).join(
+            attempts, ["run_id", "request_url"], "left_anti"
+        )
+        retried = answered.where(F.isnotnull("delay_ms")).withColumn(
+            "retry_count", F.col("retry_count") + 1
+        )
         wave = retried.select(*wave.columns).unionByName(unseen)
         if wave.isEmpty():
             final = attempts.where(F.isnull("delay_ms")).withColumn("request_headers", F.lit(None))
@@ -99,11 +115,16 @@ def crawl(requests: DataFrame, configs: DataFrame, transport: Transport, folder:
 
 
 def _judged(answers: DataFrame, configs: DataFrame) -> DataFrame:
-    """Answers with an id and, as `delay_ms`, the wait before their retry; null if they are final."""
+    """Answers with an id and, as `delay_ms`, the wait before their retry; null for final ones."""
     status, attempt = F.col("status_code"), F.col("retry_count")
-    retryable = retries.is_retryable(status, F.col("error_class"), retries.status_ranges(F.col("retry_on_status")))
-    policy, response_id = F.col("retry_policy"), F.xxhash64("run_id", "request_url", attempt)
-    delay = retries.jittered(policy, retries.base_delay(policy, F.col("retry_backoff_ms"), attempt), response_id)
+    retryable = retries.is_retryable(
+        status, F.col("error_class"), retries.status_ranges(F.col("retry_on_status"))
+    )
+    policy = F.col("retry_policy")
+    response_id = F.xxhash64("run_id", "request_url", attempt)
+    delay = retries.jittered(
+        policy, retries.base_delay(policy, F.col("retry_backoff_ms"), attempt), response_id
+    )
     again = ~is_success(status) & retryable & (attempt < F.col("max_retries"))
     return with_config(answers, configs).select(
         *answers.drop("delay_ms").columns,
@@ -114,12 +135,15 @@ def _judged(answers: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def _following_pages(answered: DataFrame, configs: DataFrame) -> DataFrame:
-    """The next page of each answer. A first page that announces its total opens all others at once."""
+    """The next page of each answer. A first page with a total opens all others at once."""
     page_no, following = F.col("page_no"), F.col("following")
     total_pages = ceil_div(announced_total(body()), F.col("page_size"))
     counted = F.col("pagination_type").isin(*paging.COUNTED_TYPES) & (page_no == 0)
-    opens_all = F.coalesce(counted & (paging.requested_page() == 0) & (total_pages > 1), F.lit(False))
-    last = F.when(F.col("opens_all"), F.least(total_pages, F.col("max_pages")) - 1).otherwise(page_no + 1)
+    opens_all = F.coalesce(
+        counted & (paging.requested_page() == 0) & (total_pages > 1), F.lit(False)
+    )
+    last_counted = F.least(total_pages, F.col("max_pages")) - 1
+    last = F.when(F.col("opens_all"), last_counted).otherwise(page_no + 1)
     pace_ms = 1000 / positive_or(F.col("rate_per_second"), DEFAULT_RATE_PER_SECOND)
     url = F.when(F.col("opens_all"), paging.numbered_url(F.col("request_url"), following))
     return (
@@ -138,13 +162,17 @@ def _following_pages(answered: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
-def _send_all(send: Sender, columns: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _send_all(
+    send: Sender, columns: list[str], batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
     started = time.monotonic()
     for requests in batches:
         answers = []
         for request in requests.itertuples():
             time.sleep(max(0.0, started + request.delay_ms / 1000 - time.monotonic()))
-            answers.append(_send_one(send, request.api_id, request.http_method, request.request_url))
+            answers.append(
+                _send_one(send, request.api_id, request.http_method, request.request_url)
+            )
         yield requests.join(pd.DataFrame(answers, requests.index, columns))
 
 

@@ -20,9 +20,14 @@ def read_dumps(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     )
     # from_json alone would read two objects on one line as the first of them.
     whole = F.when(F.isnotnull(json_values.parse(F.col("line"))), F.col("line"))
-    response = F.from_json(whole, f"{RESPONSES.schema}, misfit STRING", {"columnNameOfCorruptRecord": "misfit"})
+    response = F.from_json(
+        whole, f"{RESPONSES.schema}, misfit STRING", {"columnNameOfCorruptRecord": "misfit"}
+    )
     parsed = computed_once(lines, "response", response)
     readable = F.isnull("response.misfit")
     for name in ("response_id", "api_id", "requested_at"):
         readable &= F.isnotnull(f"response.{name}")
-    return parsed.where(readable).select("response.*").drop("misfit"), parsed.where(~readable).drop("response")
+    return (
+        parsed.where(readable).select("response.*").drop("misfit"),
+        parsed.where(~readable).drop("response"),
+    )

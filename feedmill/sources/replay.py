@@ -1,5 +1,6 @@
 """Playing landed data again: as increments, as a stream of files, or as a paged source."""
 
+import json
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from feedmill.operators.paging import counted_pages
-from feedmill.sinks.tables import Snapshots
+from feedmill.sinks.tables import Snapshots, exists, read_text, write_text_once
 from feedmill.sources.tables import CONFIGS, RESPONSES
 
 DEFAULT_INCREMENTS = 3
@@ -15,24 +16,24 @@ DEFAULT_INCREMENTS = 3
 
 def increments(rows: DataFrame, by: str, count: int = DEFAULT_INCREMENTS) -> list[DataFrame]:
     """Cut rows into about equal, consecutive ranges of a time or integer column without nulls."""
-    is_time = isinstance(rows.schema[by].dataType, TimestampType)
-    shares = [i / count for i in range(1, count)]
-    number = F.unix_micros(by) if is_time else F.col(by)
-    quantiles = rows.agg(F.percentile_approx(number, shares)).first()[0] if shares else None
-    cuts = [F.timestamp_micros(F.lit(cut)) if is_time else F.lit(cut) for cut in sorted(set(quantiles or ()))]
-    after = [F.lit(True), *(F.col(by) > cut for cut in cuts)]
-    up_to = [*(F.col(by) <= cut for cut in cuts), F.lit(True)]
-    return [rows.where(low & high) for low, high in zip(after, up_to)]
+    return _between(rows, by, _borders(rows, by, count))
 
 
-def arrivals(rows: DataFrame, by: str, inbox: str, count: int = DEFAULT_INCREMENTS) -> Iterator[int]:
+def arrivals(
+    rows: DataFrame, by: str, inbox: str, count: int = DEFAULT_INCREMENTS
+) -> Iterator[int]:
     """Write one increment after another below `inbox`, pausing after each for a stream to read it.
 
-    Increments that an earlier replay has written are not written again.
+    The borders are estimates. They are stored, so that a replay which is started again writes just
+    the increments that are missing, without a gap.
     """
-    landed = Snapshots(rows.sparkSession, inbox)
-    for number, increment in enumerate(increments(rows, by, count)):
-        landed.publish(increment, version=number)
+    spark, borders_file = rows.sparkSession, f"{inbox}/_borders.json"
+    if not exists(spark, borders_file):
+        write_text_once(spark, borders_file, json.dumps(_borders(rows, by, count)))
+    for number, increment in enumerate(
+        _between(rows, by, json.loads(read_text(spark, borders_file)))
+    ):
+        Snapshots(spark, inbox).publish(increment, version=number)
         yield number
 
 
@@ -40,4 +41,25 @@ def replay_counted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed responses that a client paging by number would read, with `page_no` and body."""
     responses = RESPONSES.read(spark, data_dir)
     read = counted_pages(responses, CONFIGS.read(spark, data_dir))
-    return read.join(responses.drop("api_id", "run_id").dropDuplicates(["response_id"]), "response_id")
+    return read.join(
+        responses.drop("api_id", "run_id").dropDuplicates(["response_id"]), "response_id"
+    )
+
+
+def _borders(rows: DataFrame, by: str, count: int) -> list[int]:
+    if count < 2:
+        return []
+    number = F.unix_micros(by) if _is_time(rows, by) else F.col(by)
+    shares = [i / count for i in range(1, count)]
+    return sorted(set(rows.agg(F.percentile_approx(number, shares)).first()[0] or ()))
+
+
+def _between(rows: DataFrame, by: str, borders: list[int]) -> list[DataFrame]:
+    cuts = [F.timestamp_micros(F.lit(at)) if _is_time(rows, by) else F.lit(at) for at in borders]
+    after = [F.lit(True), *(F.col(by) > cut for cut in cuts)]
+    up_to = [*(F.col(by) <= cut for cut in cuts), F.lit(True)]
+    return [rows.where(low & high) for low, high in zip(after, up_to)]
+
+
+def _is_time(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, TimestampType)

@@ -36,7 +36,9 @@ class DeclaredField(NamedTuple):
 def load_mappings(table: DataFrame) -> list[StoredMapping]:
     """The stored mappings by id. One of an unknown type copies its value unconverted."""
     stored = []
-    for row in bounded_rows(table.withColumn("match_pattern", _usable(F.col("match_pattern"))), "mapping_id"):
+    for row in bounded_rows(
+        table.withColumn("match_pattern", _usable(F.col("match_pattern"))), "mapping_id"
+    ):
         declared = "string" if row.target_type is None else row.target_type
         mapping = FieldMapping(
             row.source_path,
@@ -44,7 +46,9 @@ def load_mappings(table: DataFrame) -> list[StoredMapping]:
             declared if declared in CONVERSIONS else "json",
             row.value_template,
             row.default_value,
-            validation=Validation(row.is_required, row.match_pattern, row.min_length, row.max_length),
+            validation=Validation(
+                row.is_required, row.match_pattern, row.min_length, row.max_length
+            ),
         )
         stored.append(StoredMapping(row.mapping_id, row.entity, declared, mapping))
     return stored
@@ -73,7 +77,9 @@ def bounded_rows(table: DataFrame, order: str) -> list[Row]:
     """All rows of a table that becomes part of a plan; fails if there are too many for that."""
     rows = table.orderBy(order).take(MAX_RULE_ROWS + 1)
     if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"More than {MAX_RULE_ROWS} values of {order} cannot be built into a plan.")
+        raise ValueError(
+            f"More than {MAX_RULE_ROWS} values of {order} cannot be built into a plan."
+        )
     return rows
 
 

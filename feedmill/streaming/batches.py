@@ -55,14 +55,19 @@ class StreamRun:
             .start()
         )
 
-    def start_distinct(self, stream: DataFrame, row_id: str, arrival: str, handle: Callable[["Batch"], None]) -> StreamingQuery:
+    def start_distinct(
+        self, stream: DataFrame, row_id: str, arrival: str, handle: Callable[["Batch"], None]
+    ) -> StreamingQuery:
         """Like `start`, but each row is handled once, whichever batches its copies come in."""
         stream = stream.mapInArrow(partial(_without_near_copies, row_id), stream.schema)
         distinct = stream.dropDuplicates([row_id])
         if self.copy_horizon is not None:
             # A watermark starts at the epoch, which would make any earlier row a late one.
-            timed = stream.withColumn("_arrival", F.greatest(arrival, F.timestamp_seconds(F.lit(1))))
-            distinct = timed.withWatermark("_arrival", self.copy_horizon).dropDuplicates([row_id, "_arrival"])
+            distinct = (
+                stream.withColumn("_arrival", F.greatest(arrival, F.timestamp_seconds(F.lit(1))))
+                .withWatermark("_arrival", self.copy_horizon)
+                .dropDuplicates([row_id, "_arrival"])
+            )
 
         def handle_distinct(batch: Batch) -> None:
             # Reading a batch updates Spark's store of ids, which must happen once and in full.
@@ -81,9 +86,13 @@ class Batch:
     number: int
     run: StreamRun
 
-    def append(self, sink: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(
+        self, sink: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Write this batch's part of a sink, and return that part as it was written."""
-        return append_new(rows, f"{self.run.output_dir}/{sink}/batch={self.number}", keys, partition_by)
+        return append_new(
+            rows, f"{self.run.output_dir}/{sink}/batch={self.number}", keys, partition_by
+        )
 
     def earlier(self, sink: str, like: DataFrame) -> DataFrame:
         """What earlier batches have appended to a sink that has the columns of `like`."""
@@ -112,17 +121,22 @@ class Batch:
         if reached is None:
             return rows
         key, moment = F.struct(*keys).alias("_key"), F.struct(*order)
-        placed = rows.select("*", key).join(reached.select(key, moment.alias("_reached")), "_key", "left")
+        placed = rows.select("*", key).join(
+            reached.select(key, moment.alias("_reached")), "_key", "left"
+        )
         overtaken = placed.where(moment < F.col("_reached")).select(*rows.columns)
         if not overtaken.isEmpty():
             self.append("out_of_order", overtaken.dropDuplicates(list(order)), order)
-        return placed.where(F.isnull("_reached") | (moment > F.col("_reached"))).select(*rows.columns)
+        follows = F.isnull("_reached") | (moment > F.col("_reached"))
+        return placed.where(follows).select(*rows.columns)
 
     def _snapshots(self, name: str) -> Snapshots:
         return Snapshots(self.rows.sparkSession, f"{self.run.output_dir}/{name}")
 
 
-def _without_near_copies(row_id: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without_near_copies(
+    row_id: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Thin a flood of copies before the shuffle, as Spark does for tables but not for streams."""
     for batch in batches:
         firsts = np.unique(batch[row_id].to_numpy(), return_index=True)[1]

@@ -13,16 +13,16 @@ from feedmill.session import materialize
 from feedmill.streaming.batches import Batch, StreamRun
 
 
-def split_dead_letters(
-    records: DataFrame, configs: DataFrame, run: StreamRun
-) -> StreamingQuery:
+def split_dead_letters(records: DataFrame, configs: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append each record once to `messages`, under `sink=records` or `sink=dead_letters`.
 
     One write fills both, so a batch cannot reach one without the other.
     """
 
     def handle(batch: Batch) -> None:
-        batch.append("messages", failures.route_records(batch.rows, configs), ["record_id"], ["sink"])
+        batch.append(
+            "messages", failures.route_records(batch.rows, configs), ["record_id"], ["sink"]
+        )
 
     return run.start_distinct(records, "record_id", "emitted_at", handle)
 
@@ -39,10 +39,14 @@ def drop_redeliveries(
         recent = batch.state("recent")
         arrived = materialize(changes.identities(batch.rows))
         fresh = batch.rows_after(arrived, recent, RECORD_VERSION, RECORD_ORDER)
-        marked = changes.mark_redeliveries(fresh if recent is None else fresh.unionByName(recent), window)
+        marked = changes.mark_redeliveries(
+            fresh if recent is None else fresh.unionByName(recent), window
+        )
         kept = materialize(marked.where(F.isnull("duplicate_of")).drop("duplicate_of"))
         newly_kept = kept if recent is None else kept.join(recent, "record_id", "left_anti")
-        rows = batch.rows.dropDuplicates(["record_id"]).join(newly_kept.select("record_id", "record_key"), "record_id")
+        rows = batch.rows.dropDuplicates(["record_id"]).join(
+            newly_kept.select("record_id", "record_key"), "record_id"
+        )
         batch.append("kept", rows, ["record_id"])
         micros = F.unix_micros("emitted_at")
         oldest_open = kept.agg(F.max(micros)).scalar() - window // timedelta(microseconds=1)
@@ -51,9 +55,7 @@ def drop_redeliveries(
     return run.start(records, handle)
 
 
-def release_children(
-    records: DataFrame, configs: DataFrame, run: StreamRun
-) -> StreamingQuery:
+def release_children(records: DataFrame, configs: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append each child record to `released` as soon as both it and its first parent have come.
 
     `parent_values` and `held` only grow. A value is new in just one batch, and that batch releases
@@ -64,7 +66,9 @@ def release_children(
     def handle(batch: Batch) -> None:
         offered = chaining.values_in_records(batch.rows, configs)
         known = batch.earlier("parent_values", offered)
-        new_values = batch.append("parent_values", offered.join(known, list(LINK), "left_anti"), LINK)
+        new_values = batch.append(
+            "parent_values", offered.join(known, list(LINK), "left_anti"), LINK
+        )
 
         children = batch.rows.join(feeds, "api_id")
         matched = children.join(new_values.unionByName(known), list(LINK), "left")

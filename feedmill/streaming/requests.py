@@ -26,7 +26,9 @@ def throttle(log: DataFrame, configs: DataFrame, run: StreamRun) -> StreamingQue
         reached = batch.state("limiters")
         fresh = batch.rows_after(batch.rows, reached, API, REQUEST_ORDER)
         judged = materialize(throttling.limiter_states(fresh, configs, names, _resumed(reached)))
-        batch.append("verdicts", _new(judged).select("request_id", "api_id", *verdicts), ["request_id"])
+        batch.append(
+            "verdicts", _new(judged).select("request_id", "api_id", *verdicts), ["request_id"]
+        )
         batch.save_state("limiters", last_rows(judged.drop("resumed"), API, REQUEST_ORDER))
 
     return run.start(log.select(*API, *REQUEST_ORDER, "status_code"), handle)
@@ -34,27 +36,15 @@ def throttle(log: DataFrame, configs: DataFrame, run: StreamRun) -> StreamingQue
 
 def track_breakers(log: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep `breakers` up to date: each API's state, and how often it opened and blocked."""
-    last_request = F.struct(*REQUEST_ORDER, "at", "outcome", "breaker")
-    counted = {"times_opened": breaker.has_opened(), "blocked_requests": breaker.was_blocked()}
 
     def handle(batch: Batch) -> None:
         reached = batch.state("breakers")
         fresh = batch.rows_after(batch.rows, reached, API, REQUEST_ORDER)
-        replayed = breaker.replay(fresh, reached)
-
-        def so_far(name: str, own):
-            # The resumed row brings the figure of all earlier batches, its own share included.
-            return own if reached is None else F.when(F.isnull("breaker_state"), own).otherwise(F.col(name))
+        batch.save_state("breakers", breaker.current_states(fresh, reached))
 
-        states = replayed.groupBy("api_id").agg(
-            F.max(last_request).alias("last"),
-            *(F.sum(so_far(name, flag.cast("int"))).alias(name) for name, flag in counted.items()),
-            F.max(so_far("last_opened_at", F.when(breaker.has_opened(), F.col("ts")))).alias("last_opened_at"),
-        )
-        current = states.select("*", "last.*").drop("last").withColumn("breaker_state", breaker.state_name())
-        batch.save_state("breakers", current)
-
-    return run.start(log.select(*API, *REQUEST_ORDER, "status_code", "error_class", "error_message"), handle)
+    return run.start(
+        log.select(*API, *REQUEST_ORDER, "status_code", "error_class", "error_message"), handle
+    )
 
 
 def raise_alerts(log: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -86,10 +76,11 @@ def measure(log: DataFrame, run: StreamRun) -> StreamingQuery:
     Sums need no state to wait for late rows, so a row of any lateness is still counted as late.
     """
     late = F.unix_micros("logged_at") - F.unix_micros("ts") > LATE_AFTER_MICROS
+    window = period_start(F.col("ts"), WINDOW_MICROS).alias("window_start")
     duration = F.when(~late, F.col("duration_ms"))
 
     def handle(batch: Batch) -> None:
-        sums = batch.rows.groupBy("api_id", period_start(F.col("ts"), WINDOW_MICROS).alias("window_start")).agg(
+        sums = batch.rows.groupBy("api_id", window).agg(
             F.count_if(~late).alias("requests"),
             F.count_if(~late & F.col("failed")).alias("failures"),
             F.sum(duration).alias("total_ms"),

@@ -9,7 +9,13 @@ from feedmill.functions.arrays import bind
 from feedmill.functions.text import non_blank
 from feedmill.keys import key_column
 from feedmill.operators import messages
-from feedmill.operators.extraction import PAGE_ORDER, RECORD_IDENTITY, body, classify_responses, pages
+from feedmill.operators.extraction import (
+    PAGE_ORDER,
+    RECORD_IDENTITY,
+    body,
+    classify_responses,
+    pages,
+)
 from feedmill.operators.offsets import with_latest_commit
 from feedmill.operators.skew import as_lookup
 from feedmill.session import alongside
@@ -20,7 +26,8 @@ def ingest(
     responses: DataFrame, configs: DataFrame, run: StreamRun, key: bytes | None
 ) -> StreamingQuery:
     """Append each page's protected records to `topics` once, and bad responses to `quarantine`."""
-    secret, apis = key_column(responses.sparkSession, key), messages.message_settings(configs)
+    secret = key_column(responses.sparkSession, key)
+    apis = messages.message_settings(configs)
 
     def handle(batch: Batch) -> None:
         def write_quarantine() -> None:
@@ -29,7 +36,9 @@ def ingest(
 
         with alongside(batch.rows.sparkSession, write_quarantine):
             records = messages.to_messages(pages(batch.rows, apis), secret)
-            batch.append("topics", records.select(*messages.MESSAGE_COLUMNS), RECORD_IDENTITY, ["topic"])
+            batch.append(
+                "topics", records.select(*messages.MESSAGE_COLUMNS), RECORD_IDENTITY, ["topic"]
+            )
 
     return run.start_distinct(responses, "response_id", "landed_at", handle)
 
@@ -37,14 +46,19 @@ def ingest(
 def track_cursors(
     responses: DataFrame, configs: DataFrame, commits: DataFrame, run: StreamRun
 ) -> StreamingQuery:
-    """Append the pages that cursor APIs got after their last commit, and keep `offsets` up with them.
+    """Append the pages that cursor APIs got after their last commit, and update `offsets`.
 
     The commits are read once, in the first batch. A late page is counted but moves no offset back.
     """
-    apis = configs.where(F.col("offset_mode") == "CURSOR_PAGINATION").withColumn("cursor_path", paths.pointer_column(F.col("next_page_pointer")))
+    apis = configs.where(F.col("offset_mode") == "CURSOR_PAGINATION").withColumn(
+        "cursor_path", paths.pointer_column(F.col("next_page_pointer"))
+    )
     cursor = bind(body().at(F.col("cursor_path")).text, non_blank)
     restored = with_latest_commit(apis, commits).select(
-        "api_id", "committed_at", F.lit(0).alias("new_pages"), F.col("offset_value").alias("current_offset")
+        "api_id",
+        "committed_at",
+        F.lit(0).alias("new_pages"),
+        F.col("offset_value").alias("current_offset"),
     )
 
     def handle(batch: Batch) -> None:
@@ -56,9 +70,9 @@ def track_cursors(
             .where(F.isnull("committed_at") | (F.col("requested_at") > F.col("committed_at")))
             .select("api_id", *PAGE_ORDER, "request_url", "body", cursor.alias("current_offset"))
         )
-        written = batch.append("pages", new_pages, ["response_id"]).withColumn("new_pages", F.lit(1))
+        written = batch.append("pages", new_pages, ["response_id"])
         offsets = (
-            stored.unionByName(written, allowMissingColumns=True)
+            stored.unionByName(written.withColumn("new_pages", F.lit(1)), allowMissingColumns=True)
             .groupBy("api_id")
             .agg(
                 F.max("committed_at").alias("committed_at"),
@@ -68,6 +82,10 @@ def track_cursors(
         )
         batch.save_state("offsets", offsets.select("api_id", "committed_at", "new_pages", "last.*"))
 
-    successes = responses.where(F.col("status_code").between(200, 299)).join(apis, "api_id", "left_semi")
-    needed = successes.select("api_id", *PAGE_ORDER, "landed_at", "request_url", "status_code", "body")
+    successes = responses.where(F.col("status_code").between(200, 299)).join(
+        apis, "api_id", "left_semi"
+    )
+    needed = successes.select(
+        "api_id", *PAGE_ORDER, "landed_at", "request_url", "status_code", "body"
+    )
     return run.start_distinct(needed, "response_id", "landed_at", handle)

@@ -19,29 +19,71 @@ ENTITIES = ("order", "reading", "lead", "company", "employee", "account", None)
 
 # JSON texts that any member may have instead of its usual value.
 ODD_VALUES = (
-    *("null", "true", "false", "0", "7", "-3", "1.50", "1.5", "15e-1", "1e3", "1000", "12345678.90"),
+    "null",
+    "true",
+    "false",
+    "0",
+    "7",
+    "-3",
+    "1.50",
+    "1.5",
+    "15e-1",
+    "1e3",
+    "1000",
+    "12345678.90",
     *("2147483648", "9223372036854775807", "-9223372036854775808", "18446744073709551616"),
-    *('""', '" "', '"7"', '"+7"', '" 7"', '"12.5"', '"1e3"', '"TRUE"', '"False"', '"n/a"', '"7\\n"'),
-    *('"${value}${offset}"', '"Stra\\u00dfe \\ud83d\\udce6"', '"[1]"', '"a\\\\uD83D \\"q\\""', '"' + "é" * 210 + '"'),
-    *("[]", "{}", '[ 1.0, "📦", null ]', '{"z": 1.10, "a": ["\\u00e9\\\\"]}', '{"0": {"sku": "K"}, "1": 5}'),
+    '""',
+    '" "',
+    '"7"',
+    '"+7"',
+    '" 7"',
+    '"12.5"',
+    '"1e3"',
+    '"TRUE"',
+    '"False"',
+    '"n/a"',
+    '"7\\n"',
+    '"${value}${offset}"',
+    '"Stra\\u00dfe \\ud83d\\udce6"',
+    '"[1]"',
+    '"a\\\\uD83D \\"q\\""',
+    '"' + "é" * 210 + '"',
+    "[]",
+    "{}",
+    '[ 1.0, "📦", null ]',
+    '{"z": 1.10, "a": ["\\u00e9\\\\"]}',
+    '{"0": {"sku": "K"}, "1": 5}',
 )
 USUAL_VALUES = {
     "id": ("1", "2", "3", '"co-1"', '"co-2"', '"CO-1"'),
     "updated_at": (
-        *('"2025-05-13T22:00:00Z"', '"2025-05-13T22:00:00Z"', '"2025-05-14t01:00:00.123456789+02:00"'),
+        '"2025-05-13T22:00:00Z"',
+        '"2025-05-13T22:00:00Z"',
+        '"2025-05-14t01:00:00.123456789+02:00"',
         *('"2025-02-30T00:00:00Z"', '"2025-05-13 22:00:00Z"', '"2025-05-13T22:00:00"'),
     ),
-    "status": ('"paid"', '"paid"', '"active"', '"active"', '"New"', '"Qualified"', '"void"', '"Paid "'),
+    "status": (
+        '"paid"', '"paid"', '"active"', '"active"', '"New"', '"Qualified"', '"void"', '"Paid "'
+    ),
     "total_price": ("600.25", "100", '"750"'),
     "currency": ('"EUR"', '"usd"', '"USD"'),
     "gift": ("true", "false"),
-    "customer": ('{"name": "ÄRGER İ", "id": 4, "email": "a@b.example", "address": {"street": "S", "city": "C"}}',),
+    "customer": (
+        '{"name": "ÄRGER İ", "id": 4, "email": "a@b.example",'
+        ' "address": {"street": "S", "city": "C"}}',
+    ),
     "payment": ('{"card_number": "0000-0000", "card_type": "x"}', '{"card_number": null}'),
-    "lines": ('[{"sku": "K", "quantity": 3, "price": 1.50}, {"quantity": "2"}, null, 5]', '{"quantity": 4}'),
+    "lines": (
+        '[{"sku": "K", "quantity": 3, "price": 1.50}, {"quantity": "2"}, null, 5]',
+        '{"quantity": 4}',
+    ),
     "sensor_id": ('"s-001"',),
     "temperature": ("-50", "80", "80.01", "-20", "22.50", '"60"'),
     "humidity": ("0", "100", '"10"', "55"),
-    "meta": ('{"wind m/s": 2.5, "fw.rev": "r", "~drift": null, "samples": [1, 2.0, 3.50]}', '{"samples": {"1": 8}}'),
+    "meta": (
+        '{"wind m/s": 2.5, "fw.rev": "r", "~drift": null, "samples": [1, 2.0, 3.50]}',
+        '{"samples": {"1": 8}}',
+    ),
     "email": ('"a@b.example"', '"A@b.example"', '"a@b.example\\n"'),
     "first_name": ('"Al"', '"Bartholomew"'),
     "name": ('"Acme"',),
@@ -55,10 +97,30 @@ USUAL_VALUES = {
     "fax": ('"1"',),
 }
 NON_OBJECTS = ("null", '"text"', "17", "2.50", "true", "[1, [2]]", "{}", '{"id": 1, "id": 2}')
-BROKEN = (None, "", " \n", "<html>", '{"id": 1', '{"id": 1} x', "1, 2", "1] [2", "{'id': 1}", "NaN", "[" + "é" * 11_000)
+BROKEN = (
+    None,
+    "",
+    " \n",
+    "<html>",
+    '{"id": 1',
+    '{"id": 1} x',
+    "1, 2",
+    "1] [2",
+    "{'id': 1}",
+    "NaN",
+    "[" + "é" * 11_000,
+)
 
 HEADERS = {
-    "Cache-Control": ("max-age=60", "Max-Age=0", "max-age=x, max-age=900 ", "s-maxage=5", "No-Store", "max-age=-1", None),
+    "Cache-Control": (
+        "max-age=60",
+        "Max-Age=0",
+        "max-age=x, max-age=900 ",
+        "s-maxage=5",
+        "No-Store",
+        "max-age=-1",
+        None,
+    ),
     "ETag": ('"a"', 'W/"a"', '"b"', None),
     "If-None-Match": ('"a"', '"b"', None),
     "Last-Modified": ("Tue, 13 May 2025 18:00:00 GMT", "Wed, 14 May 2025 09:00:00 GMT", "0"),
@@ -74,27 +136,82 @@ HEADERS = {
     None: ("nameless",),
 }
 LINKS = (
-    *("https://h.example/o?$skiptoken=a%2Bb#f", "https://h.example/o?$skiptoken=1", " /o?$skiptoken=2 "),
-    *("?$skiptoken=3", "/o?$skiptoken=&$deltatoken=d+e&x=1", "/o?mark=%zz&since=%2525", "junk", " ", "", None, 5),
+    "https://h.example/o?$skiptoken=a%2Bb#f",
+    "https://h.example/o?$skiptoken=1",
+    " /o?$skiptoken=2 ",
+    "?$skiptoken=3",
+    "/o?$skiptoken=&$deltatoken=d+e&x=1",
+    "/o?mark=%zz&since=%2525",
+    "junk",
+    " ",
+    "",
+    None,
+    5,
 )
 QUERIES = (
-    *("", "", "?", "?a=1&b=2", "?b=2&a=1", "?b=%32&a=0&a=1#top", "?q=a+b", "?q=a%20b&flag", "?q=50%"),
+    "",
+    "",
+    "?",
+    "?a=1&b=2",
+    "?b=2&a=1",
+    "?b=%32&a=0&a=1#top",
+    "?q=a+b",
+    "?q=a%20b&flag",
+    "?q=50%",
     *("?q=%C3%A9&=x", "#x?a=1", "?q=a=b&q=%+1"),
 )
 ERRORS = (
-    *(("ConnectException", None), ("SSLHandshakeException", "x"), ("OpenSSLError", None), (None, "Read TIMEOUT")),
-    *(("IOException", "Connection closed"), ("IllegalStateException", "bad"), ("UnknownHostException", None)),
-    *(("RuntimeException", "cannot parse"), ("CertificateException", None), ("X", "401 Invalid"), (None, None)),
+    ("ConnectException", None),
+    ("SSLHandshakeException", "x"),
+    ("OpenSSLError", None),
+    (None, "Read TIMEOUT"),
+    ("IOException", "Connection closed"),
+    ("IllegalStateException", "bad"),
+    ("UnknownHostException", None),
+    ("RuntimeException", "cannot parse"),
+    ("CertificateException", None),
+    ("X", "401 Invalid"),
+    (None, None),
 )
 SETTING_VALUES = (
-    *(None, "", " ", "true", "false", "TRUE", "0", "1", "2", "+2", "15", "16", "17", "-1", "999", " 5", "5\n"),
-    *("10001", "86400001", "9223372036854775808", "oauth2", "none", "cursor", "STRICT", "TOKEN_BUCKET"),
-    *("https://h.example/", "https://h.example.", "/a~", "/a~2", "a/b", "${env:X}", "${ENV:X}", "made-up-secret-" * 3),
+    None,
+    "",
+    " ",
+    "true",
+    "false",
+    "TRUE",
+    "0",
+    "1",
+    "2",
+    "+2",
+    "15",
+    "16",
+    "17",
+    "-1",
+    "999",
+    " 5",
+    "5\n",
+    "10001",
+    "86400001",
+    "9223372036854775808",
+    "oauth2",
+    "none",
+    "cursor",
+    "STRICT",
+    "TOKEN_BUCKET",
+    "https://h.example/",
+    "https://h.example.",
+    "/a~",
+    "/a~2",
+    "a/b",
+    "${env:X}",
+    "${ENV:X}",
+    "made-up-secret-" * 3,
 )
 
 
 def write_fleet(folder, sample_dir, seed=0):
-    """Write all tables to `folder`. Schemas, setting keys and the plain rules come from the sample."""
+    """Write all tables to `folder`. Schemas, setting keys and plain rules come from the sample."""
     maker = _Maker(random.Random(seed))
 
     def sample(name):
@@ -125,14 +242,21 @@ class _Maker:
     def pick(self, *values):
         return self.chance.choice(values)
 
+    def mostly(self, usual, odd):
+        return self.chance.choice(usual if self.chance.random() < 0.75 else odd)
+
     def api_id(self):
         """A third of all rows belong to API 1. The last API has none, and two have no settings."""
         return self.pick(1, self.chance.randrange(APIS), self.chance.randrange(-1, APIS))
 
     def moment(self):
         """On a grid of quarter hours and half minutes, so that borders are hit exactly."""
-        grid = timedelta(minutes=15 * self.chance.randrange(12), seconds=30 * self.chance.randrange(7))
-        return START + grid + timedelta(microseconds=self.pick(0, 0, 1, 333_334, 999_999, 2_500_000))
+        grid = timedelta(
+            minutes=15 * self.chance.randrange(12), seconds=30 * self.chance.randrange(7)
+        )
+        return (
+            START + grid + timedelta(microseconds=self.pick(0, 0, 1, 333_334, 999_999, 2_500_000))
+        )
 
     def with_copies(self, make, count):
         rows = [make(number) for number in range(count)]
@@ -151,9 +275,13 @@ class _Maker:
         )
         mode, paging = kinds[api_id % len(kinds)]
         rules = (
-            *(None, "", "id:DETERMINISTIC, phone : aes_gcm ,,notes,revenue:DETERMINISTIC,lines.0.sku:RANDOM"),
-            "customer:DETERMINISTIC,customer.email:AES_GCM,api1.notes:SCRAMBLE,api2.notes:RANDOM,tags:A:B",
-            "customer.address.city:RANDOM,payment.card_number:AES_GCM,api1.payment.card_number:DETERMINISTIC",
+            None,
+            "",
+            "id:DETERMINISTIC, phone : aes_gcm ,,notes,revenue:DETERMINISTIC,lines.0.sku:RANDOM",
+            "customer:DETERMINISTIC,customer.email:AES_GCM,api1.notes:SCRAMBLE,"
+            "api2.notes:RANDOM,tags:A:B",
+            "customer.address.city:RANDOM,payment.card_number:AES_GCM,"
+            "api1.payment.card_number:DETERMINISTIC",
         )
         return dict(
             api_id=api_id,
@@ -164,11 +292,17 @@ class _Maker:
             entity=ENTITIES[api_id % len(ENTITIES)],
             topic=pick("shop.orders", "007", "a/b=c %41", "ünï"),
             base_url=pick("https://h.example", "https://h.example/", "https://h.example//"),
-            api_path=pick("/o", "o/${offset}", "/o?p=${parent_value}&v=${parent_api_id}&z=${zone}", ""),
+            api_path=pick(
+                "/o", "o/${offset}", "/o?p=${parent_value}&v=${parent_api_id}&z=${zone}", ""
+            ),
             http_method="GET",
-            request_params=pick(None, "", "after=${offset}&x=${b}${a}", " c = ${offset} &flag&=&d=e=f"),
+            request_params=pick(
+                None, "", "after=${offset}&x=${b}${a}", " c = ${offset} &flag&=&d=e=f"
+            ),
             offset_mode=mode,
-            initial_offset=pick(None, "", "2", "+02", "co-1", "/o?$top=5", "9223372036854775807", "${a}&b=1"),
+            initial_offset=pick(
+                None, "", "2", "+02", "co-1", "/o?$top=5", "9223372036854775807", "${a}&b=1"
+            ),
             data_pointer=pick("/data", "/data", "data", None, "", "/wrap/0/a~1b"),
             offset_pointer=pick("/id", "id", "/updated_at", "/lines/0", None, ""),
             pagination_type=paging,
@@ -180,7 +314,9 @@ class _Maker:
             delta_link_field=pick("@odata.deltaLink", 'it\'s "delta"'),
             skip_token_param=pick("$skiptoken", "$skiptoken", "mark"),
             delta_token_param=pick("$deltatoken", "since"),
-            parent_api_id=pick(None, None, None, 1, 1, api_id - 1, api_id - 1, api_id + 1, api_id, -1),
+            parent_api_id=pick(
+                None, None, None, 1, 1, api_id - 1, api_id - 1, api_id + 1, api_id, -1
+            ),
             chaining_pointer=pick("/id", "/id", "id", "/customer/id", None, ""),
             encryption_rules=rules[api_id % len(rules)],
             schema_enforce=pick("STRICT", "NONE"),
@@ -198,11 +334,14 @@ class _Maker:
         if self.chance.random() < 0.08:
             return self.pick(*NON_OBJECTS)
         members = [
-            f"{json.dumps(name)}: {self.pick(*(usual if self.chance.random() < 0.75 else ODD_VALUES))}"
+            f"{json.dumps(name)}: {self.mostly(usual, ODD_VALUES)}"
             for name, usual in USUAL_VALUES.items()
             if self.chance.random() < 0.85
         ]
-        members = members[: self.pick(1, 2, 99, 99, 99, 99)] + ['"@removed": null'] * (self.chance.random() < 0.1)
+        members = (
+            members[: self.pick(1, 2, 99, 99, 99, 99)]
+            + ['"@removed": null'] * (self.chance.random() < 0.1)
+        )
         return "{" + self.pick(",", ",\n  ").join(self.chance.sample(members, len(members))) + "}"
 
     def body(self, api):
@@ -217,26 +356,36 @@ class _Maker:
             "@odata.nextLink": pick(*LINKS),
             api["delta_link_field"]: pick(*LINKS),
         }
-        members = [f"{json.dumps(k)}:{json.dumps(v)}" for k, v in extras.items() if self.chance.random() < 0.8]
+        members = [
+            f"{json.dumps(k)}:{json.dumps(v)}"
+            for k, v in extras.items()
+            if self.chance.random() < 0.8
+        ]
         envelope = "{" + ",".join([f'"data":{data}', f'"wrap":[{{"a/b":{data}}}]', *members]) + "}"
         return pick(*[envelope] * 10, f" {data} ", pick(*BROKEN))
 
     def headers(self):
         names = self.chance.choices(list(HEADERS), k=9)
-        entries = [dict(name=n and self.pick(n, n.lower()), value=self.pick(*HEADERS[n])) for n in names]
+        entries = [
+            dict(name=n and self.pick(n, n.lower()), value=self.pick(*HEADERS[n])) for n in names
+        ]
         return self.pick(*[entries] * 8, [], None, [None, *entries])
 
     def answer(self):
         status = self.pick(*[200] * 14, 299, 304, 401, 404, 429, 500, 503, None)
         error_class, message = self.pick(*ERRORS) if status != 200 else (None, None)
         duration = self.pick(None, 0, 120, 2000, 5000, 5001, 18_000)
-        return dict(status_code=status, error_class=error_class, error_message=message, duration_ms=duration)
+        return dict(
+            status_code=status, error_class=error_class, error_message=message, duration_ms=duration
+        )
 
     def response(self, number):
         pick, api_id = self.pick, self.pick(self.api_id(), self.chance.randrange(APIS))
         api = self.apis.get(api_id, self.apis[1])
         urls = {
-            "CURSOR": "p" + pick("", "?cursor=a", "?cursor=b", "?cursor=c+d", "?cursor=7", "?cursor=", "?cursor=%"),
+            "CURSOR": "p" + pick(
+                "", "?cursor=a", "?cursor=b", "?cursor=c+d", "?cursor=7", "?cursor=", "?cursor=%"
+            ),
             "OFFSET_LIMIT": f"p?z=~*%20&bad=%&offset={pick(0, 0, 2, 3, 4, -2, 'x')}#f",
             "PAGE_SIZE": f"p?page=9&page={pick(1, 1, 2, 3, 0)}&size=1",
             "LINK_HEADER": f"p?f=a,b&n={pick(0, 1, 2, 3)}",
@@ -258,11 +407,19 @@ class _Maker:
         )
 
     def parent_value(self):
-        return self.pick("1", "4", "co-1", "co-1 ", "1.50", '{"z":1.10,"a":["é\\\\"]}', "", "none", None)
+        return self.pick(
+            "1", "4", "co-1", "co-1 ", "1.50", '{"z":1.10,"a":["é\\\\"]}', "", "none", None
+        )
 
     def request(self, number):
         pick, ts = self.pick, self.moment()
-        address = pick("https://h.example/p", "https://h.example/p", "HTTP://u@H.example:81", "ftp://h/p", "junk")
+        address = pick(
+            "https://h.example/p",
+            "https://h.example/p",
+            "HTTP://u@H.example:81",
+            "ftp://h/p",
+            "junk",
+        )
         return self.answer() | dict(
             request_id=number,
             api_id=self.api_id(),
@@ -287,12 +444,24 @@ class _Maker:
         )
 
     def commit(self, number):
-        offset = self.pick(None, "", " \t", "1", "10", "co-1", "/o?$skiptoken=1", "2025-05-13T22:00:00Z")
-        return dict(commit_id=number, api_id=self.api_id(), offset_value=offset, committed_at=self.moment())
+        offset = self.pick(
+            None, "", " \t", "1", "10", "co-1", "/o?$skiptoken=1", "2025-05-13T22:00:00Z"
+        )
+        return dict(
+            commit_id=number, api_id=self.api_id(), offset_value=offset, committed_at=self.moment()
+        )
 
     def sealed_value(self, number):
         good = aes.seal(self.pick("", "x", "Straße 📦", "long " * 40), iv=self.chance.randbytes(12))
-        damaged = (None, "", good[:-4], good[:20], "AAAA" + good[4:], "left in clear", aes.seal("x", aes.NEW_KEY))
+        damaged = (
+            None,
+            "",
+            good[:-4],
+            good[:20],
+            "AAAA" + good[4:],
+            "left in clear",
+            aes.seal("x", aes.NEW_KEY),
+        )
         return dict(
             value_id=number,
             api_id=self.api_id(),
@@ -309,7 +478,9 @@ class _Maker:
                 connector_id=connector,
                 revision=revision,
                 setting_key=key,
-                setting_value=self.pick(usual.get(key, "true"), self.pick(*SETTING_VALUES)) if revision != 7 else None,
+                setting_value=self.pick(usual.get(key, "true"), self.pick(*SETTING_VALUES))
+                if revision != 7
+                else None,
             )
             for connector in range(4)
             for revision in (1, *range(4, 60 if connector == 1 else 12, 3))
@@ -322,21 +493,35 @@ def _odd_mappings():
     plain = dict(entity="order", is_required=False, min_length=0, max_length=0)
     odd = [
         dict(source_path="customer", target_type=None, value_template="<${value}|${other}>"),
-        dict(source_path="currency", target_type="string", match_pattern="[broken", default_value="?"),
+        dict(
+            source_path="currency", target_type="string", match_pattern="[broken", default_value="?"
+        ),
         dict(source_path="lines.0.sku", target_type="string", min_length=-1, max_length=-1),
         dict(source_path="id", target_type="int"),
         dict(source_path="updated_at", target_type="unheard of"),
     ]
-    return [plain | rule | dict(mapping_id=100 + i, target_path=f"odd.f{i}") for i, rule in enumerate(odd)]
+    return [
+        plain | rule | dict(mapping_id=100 + i, target_path=f"odd.f{i}")
+        for i, rule in enumerate(odd)
+    ]
 
 
 def _odd_filters():
     odd = [
-        *(("REGEX_MATCH", ["(broken"]), ("REGEX_MATCH", None), ("EQUALS", ["1.50"]), ("NOT_EQUALS", [None, "1"])),
-        *(("NOT_IN", []), ("NOT_IN", [None, "1"]), ("BETWEEN", ["1"]), ("LESS_THAN", ["1e9"]), ("RESEMBLES", ["1"])),
+        ("REGEX_MATCH", ["(broken"]),
+        ("REGEX_MATCH", None),
+        ("EQUALS", ["1.50"]),
+        ("NOT_EQUALS", [None, "1"]),
+        ("NOT_IN", []),
+        ("NOT_IN", [None, "1"]),
+        ("BETWEEN", ["1"]),
+        ("LESS_THAN", ["1e9"]),
+        ("RESEMBLES", ["1"]),
     ]
     return [
-        dict(rule_id=100 + i, filter_name=f"odd {i}", entity="order", field_path="id", and_next=True)
+        dict(
+            rule_id=100 + i, filter_name=f"odd {i}", entity="order", field_path="id", and_next=True
+        )
         | dict(filter_op=name, operands=operands)
         for i, (name, operands) in enumerate(odd)
     ]

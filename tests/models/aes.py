@@ -64,13 +64,17 @@ def _encrypt_block(key, block):
         state = [sbox[state[i * 5 % 16]] for i in range(16)]
         if step < 14:
             columns = [state[i : i + 4] for i in range(0, 16, 4)]
-            state = [c[i] ^ reduce(xor, c) ^ _double(c[i] ^ c[i - 3]) for c in columns for i in range(4)]
+            state = [
+                c[i] ^ reduce(xor, c) ^ _double(c[i] ^ c[i - 3]) for c in columns for i in range(4)
+            ]
         state = list(map(xor, state, keys[step]))
     return bytes(state)
 
 
 def _with_keystream(key, iv, data):
-    stream = b"".join(_encrypt_block(key, iv + (i + 2).to_bytes(4)) for i in range(len(data) // 16 + 1))
+    stream = b"".join(
+        _encrypt_block(key, iv + (i + 2).to_bytes(4)) for i in range(len(data) // 16 + 1)
+    )
     return bytes(map(xor, data, stream))
 
 

@@ -31,7 +31,11 @@ class Protected:
             if clear is not None:
                 is_known = cipher in ("AES_GCM", "RANDOM", "DETERMINISTIC")
                 member(wanted, *above)[name] = sealed if is_known else None
-                if is_known and (aes.unseal(sealed), sealed == aes.seal(clear)) != (clear, cipher == "DETERMINISTIC"):
+                if (
+                    is_known
+                    and (aes.unseal(sealed), sealed == aes.seal(clear))
+                    != (clear, cipher == "DETERMINISTIC")
+                ):
                     return False
         return same_json(found, wanted)
 
@@ -72,7 +76,10 @@ def page_rows(page):
 
 def has_more(page):
     flag = first_member(page, ("has_more", "hasMore", "more", "has_next", "hasNext"), bool)
-    return first(flag, page_rows(page) is None or page_rows(page) >= (page.api.page_size if page.api else 100))
+    return first(
+        flag,
+        page_rows(page) is None or page_rows(page) >= (page.api.page_size if page.api else 100),
+    )
 
 
 def whole_total(page):
@@ -93,7 +100,9 @@ def odata_link(page):
     """The link, its type, the name of its token and the token."""
     api = page.api
     link = link_in(page, api.next_link_field) or link_in(page, api.delta_link_field)
-    for link_type, name in (("NEXTLINK", api.skip_token_param), ("DELTALINK", api.delta_token_param)):
+    for link_type, name in (
+        ("NEXTLINK", api.skip_token_param), ("DELTALINK", api.delta_token_param)
+    ):
         if found := re.search(re.escape(name) + "=([^&]+)", link or ""):
             return link, link_type, name, first(c.decode(found[1]), found[1])
     return link, "UNKNOWN", None, None
@@ -126,7 +135,8 @@ def walk(start, pages, address, target, cap=None):
 def ingest_to_topics(t):
     for page, seq, item in items(p for p in t.pages if p.api.offset_mode != "ODATA_PAGINATION"):
         api = page.api
-        url, offset = c.full_url(api.base_url, api.api_path), text(c.at_pointer(item, api.offset_pointer))
+        url = c.full_url(api.base_url, api.api_path)
+        offset = text(c.at_pointer(item, api.offset_pointer))
         yield page.response_id, seq, api.api_id, api.topic, url, offset, Protected(item, api)
 
 
@@ -135,14 +145,30 @@ def odata_ingest(t):
     for page, seq, item in items(t.pages_where("offset_mode", "ODATA_PAGINATION")):
         link, _, _, token = odata_link(page)
         offset = token if token and page.api.token_mode == "TOKEN_ONLY" else without_origin(link)
-        yield page.response_id, seq, page.api_id, page.api.topic, key_of(item), offset, Protected(item, page.api)
+        yield (
+            page.response_id,
+            seq,
+            page.api_id,
+            page.api.topic,
+            key_of(item),
+            offset,
+            Protected(item, page.api),
+        )
 
 
 @model
 def stream_ingest_restart(t):
     for page, seq, item in items(t.pages):
         value = Protected(item, page.api)
-        yield page.response_id, seq, page.api_id, page.api.topic, page.requested_at, key_of(item), value
+        yield (
+            page.response_id,
+            seq,
+            page.api_id,
+            page.api.topic,
+            page.requested_at,
+            key_of(item),
+            value,
+        )
 
 
 @model
@@ -152,7 +178,11 @@ def snapshot_incremental_load(t):
         stored = first(commit and commit.offset_value, page.api.initial_offset)
         offset = trim(text(c.at_pointer(item, page.api.offset_pointer)))
         numbers = c.integer(offset), c.integer(stored)
-        if not offset or not stored or (offset > stored if None in numbers else numbers[0] > numbers[1]):
+        if (
+            not offset
+            or not stored
+            or (offset > stored if None in numbers else numbers[0] > numbers[1])
+        ):
             yield page.response_id, seq, page.api_id, offset, stored
 
 
@@ -176,8 +206,13 @@ def checked_ingest(t):
         records = [item for _, _, item in items(pages[api.api_id])]
         entity = api.entity if api.schema_enforce == "STRICT" else None
         good = [item for item in records if not schema_violations(t, entity, item)]
-        groups = {(first(key_of(item), i), text(member(item, "updated_at"))) for i, item in enumerate(good)}
-        yield api.api_id, len(records), len(records) - len(good), len(good) - len(groups), len(groups)
+        groups = {
+            (first(key_of(item), i), text(member(item, "updated_at")))
+            for i, item in enumerate(good)
+        }
+        yield (
+            api.api_id, len(records), len(records) - len(good), len(good) - len(groups), len(groups)
+        )
 
 
 @model
@@ -197,7 +232,9 @@ def multi_api_error_policy(t):
 
 def category(row):
     status, message = row.status_code or 0, (row.error_message or "").lower()
-    network = row.error_class in ("ConnectException", "SocketTimeoutException", "UnknownHostException")
+    network = row.error_class in (
+        "ConnectException", "SocketTimeoutException", "UnknownHostException"
+    )
     illegal = row.error_class in ("IllegalArgumentException", "IllegalStateException")
     tests = [
         ("DATA_FORMAT", ok(row)),
@@ -217,9 +254,20 @@ def dead_letter_export(t):
         if (api := row.api) and (not ok(row) or (trim(row.body) and row.json is MISSING)):
             millis = c.micros(row.requested_at) // 1000
             yield (
-                *(row.response_id, f"{api.connector_name}-dlq", f"{api.connector_name}_{api.task_no}_{millis}"),
-                *(api.topic, category(row), ANY, ANY, row.status_code, row.request_url, c.cut(row.body)),
-                *(millis, row.retry_count or 0, api.connector_name, api.task_no),
+                row.response_id,
+                f"{api.connector_name}-dlq",
+                f"{api.connector_name}_{api.task_no}_{millis}",
+                api.topic,
+                category(row),
+                ANY,
+                ANY,
+                row.status_code,
+                row.request_url,
+                c.cut(row.body),
+                millis,
+                row.retry_count or 0,
+                api.connector_name,
+                api.task_no,
             )
 
 
@@ -234,7 +282,13 @@ def split_rejects(t):
             "NO_DATA": not row.items,
         }
         outcome = next((name for name, applies in tests.items() if applies), "DATA")
-        yield row.response_id, row.api_id, outcome, outcome not in ("NO_BODY", "NO_DATA", "DATA"), len(row.items)
+        yield (
+            row.response_id,
+            row.api_id,
+            outcome,
+            outcome not in ("NO_BODY", "NO_DATA", "DATA"),
+            len(row.items),
+        )
 
 
 @model
@@ -253,8 +307,15 @@ def order_feed_transform(t):
     }
     for page, seq, item in items(t.pages_where("entity", "order")):
         if member(item, "status") == "paid":
-            typed = {name: convert(member(item, source)) for name, (source, convert) in conversions.items()}
-            errors = sorted(n for n in typed if typed[n] is None and not c.absent(member(item, conversions[n][0])))
+            typed = {
+                name: convert(member(item, source))
+                for name, (source, convert) in conversions.items()
+            }
+            errors = sorted(
+                n
+                for n in typed
+                if typed[n] is None and not c.absent(member(item, conversions[n][0]))
+            )
             texts = text(member(item, "currency")), text(member(item, "customer", "email"))
             yield page.response_id, seq, page.api_id, *typed.values(), *texts, errors, "shop", ANY
 
@@ -262,7 +323,9 @@ def order_feed_transform(t):
 @model
 def odata_delta_upsert(t):
     changes = items(t.pages_where("offset_mode", "ODATA_PAGINATION"))
-    for (api_id, key), (page, item) in {(p.api_id, key_of(i)): (p, i) for p, _, i in changes}.items():
+    for (api_id, key), (page, item) in {
+        (p.api_id, key_of(i)): (p, i) for p, _, i in changes
+    }.items():
         if key is not None and "@removed" not in item:
             facts = text(member(item, "name")), c.loose_number(member(item, "revenue"))
             yield api_id, key, *facts, page.response_id, page.requested_at
@@ -275,7 +338,13 @@ def snapshot_record_diff(t):
             old, new = ({key_of(item): item for item in p.items} for p in (before, page))
             for key in (old.keys() | new.keys()) - {None}:
                 if not same_json(old.get(key), new.get(key)):
-                    change = "ADDITION" if key not in old else "REMOVAL" if key not in new else "MODIFICATION"
+                    change = (
+                        "ADDITION"
+                        if key not in old
+                        else "REMOVAL"
+                        if key not in new
+                        else "MODIFICATION"
+                    )
                     yield page.response_id, key, api_id, before.response_id, change
 
 
@@ -287,7 +356,12 @@ def record_offsets(t):
         for rank, (page, seq, item) in enumerate(items(pages), 1):
             offset = trim(text(c.at_pointer(item, api.offset_pointer))) or offset
             counted = str((c.integer(api.initial_offset) or 0) + rank)
-            yield page.response_id, seq, api.api_id, offset if api.offset_mode == "CHAINING" else counted
+            yield (
+                page.response_id,
+                seq,
+                api.api_id,
+                offset if api.offset_mode == "CHAINING" else counted,
+            )
 
 
 @model
@@ -305,9 +379,18 @@ def restart_request_plan(t):
                 path += f"{'&' if '?' in path else '?'}{api.skip_token_param}={offset}"
             elif offset.startswith("/"):
                 path = offset
-        params = ["=".join(map(trim, piece.split("=", 1))) for piece in query.split("&") if "=" in piece]
+        params = [
+            "=".join(map(trim, piece.split("=", 1))) for piece in query.split("&") if "=" in piece
+        ]
         names = {name for template in templates for name in re.findall(r"\$\{([^}]+)\}", template)}
-        yield api.api_id, offset, api.http_method, c.full_url(api.base_url, path), params, sorted(names - {"offset"})
+        yield (
+            api.api_id,
+            offset,
+            api.http_method,
+            c.full_url(api.base_url, path),
+            params,
+            sorted(names - {"offset"}),
+        )
 
 
 @model
@@ -315,7 +398,9 @@ def stream_paged_offsets(t):
     pages = c.by_api(t.pages)
     for api in (api for api in t.apis.values() if api.offset_mode == "CURSOR_PAGINATION"):
         commit = t.last_commit.get(api.api_id)
-        if new := [p for p in pages[api.api_id] if not commit or p.requested_at > commit.committed_at]:
+        if new := [
+            p for p in pages[api.api_id] if not commit or p.requested_at > commit.committed_at
+        ]:
             cursor = trim(text(c.at_pointer(new[-1].json, api.next_page_pointer)))
             yield api.api_id, len(new), new[-1].response_id, cursor or None
         else:
@@ -324,7 +409,9 @@ def stream_paged_offsets(t):
 
 @model
 def counted_page_read(t):
-    for run, pages in runs(p for p in t.pages_where("pagination_type", *COUNTED) if p.api.page_size > 0):
+    for run, pages in runs(
+        p for p in t.pages_where("pagination_type", *COUNTED) if p.api.page_size > 0
+    ):
         for n in range(pages[0].api.max_pages):
             page = next((page for page in pages if is_page_number(page, n)), None)
             if page:
@@ -335,11 +422,17 @@ def counted_page_read(t):
 
 @model
 def missing_page_requests(t):
-    for run, pages in runs(p for p in t.pages_where("pagination_type", *COUNTED) if p.api.page_size > 0):
+    for run, pages in runs(
+        p for p in t.pages_where("pagination_type", *COUNTED) if p.api.page_size > 0
+    ):
         with_total = [page for page in pages if first_member(page, TOTALS, c.Number) is not None]
         api, size = pages[0].api, pages[0].api.page_size
         for n in count():
-            if not with_total or n >= api.max_pages or n * size >= first_member(with_total[-1], TOTALS, c.Number):
+            if (
+                not with_total
+                or n >= api.max_pages
+                or n * size >= first_member(with_total[-1], TOTALS, c.Number)
+            ):
                 break
             if not any(is_page_number(page, n) for page in pages):
                 yield *run, n, numbered_url(with_total[-1], n)
@@ -364,8 +457,12 @@ def resolved(link, page):
 
 
 def link_header_target(page):
-    values = [h["value"] for h in page.response_headers or () if h and (h["name"] or "").lower() == "link"]
-    links = [link for v in values for link in re.findall(r"<([^>]+)> *; *rel *= *([^,;]+)", v or "")]
+    values = [
+        h["value"] for h in page.response_headers or () if h and (h["name"] or "").lower() == "link"
+    ]
+    links = [
+        link for v in values for link in re.findall(r"<([^>]+)> *; *rel *= *([^,;]+)", v or "")
+    ]
     return next((url for url, rel in links if rel.strip() in ("next", "'next'", '"next"')), None)
 
 
@@ -387,8 +484,13 @@ def next_page_requests(t):
             cursor = own if api.next_page_pointer else usual_cursors[page.response_id]
             url = cursor and with_params(page.request_url, cursor=cursor, limit=size)
         elif api.pagination_type in COUNTED and size > 0 and has_more(page):
-            offset, number = (c.integer(c.url_params(page.request_url).get(n)) or 0 for n in ("offset", "page"))
-            url = numbered_url(page, max(1, offset // size + 1 if api.pagination_type == "OFFSET_LIMIT" else number))
+            offset, number = (
+                c.integer(c.url_params(page.request_url).get(n)) or 0 for n in ("offset", "page")
+            )
+            url = numbered_url(
+                page,
+                max(1, offset // size + 1 if api.pagination_type == "OFFSET_LIMIT" else number),
+            )
         if url:
             yield page.response_id, page.api_id, page.run_id, url
 
@@ -396,10 +498,14 @@ def next_page_requests(t):
 @model
 def next_poll_times(t):
     polled = {row.api_id: row.requested_at for row in t.responses}
-    links = {page.api_id: odata_link(page)[1] for page in t.pages_where("offset_mode", "ODATA_PAGINATION")}
+    links = {
+        page.api_id: odata_link(page)[1]
+        for page in t.pages_where("offset_mode", "ODATA_PAGINATION")
+    }
     fruitful = {None, *(page.api_id for page in t.pages if page.items)}
     for api_id, api in t.apis.items():
-        interval, last = {"NEXTLINK": 2000, "DELTALINK": 600_000}.get(links.get(api_id), 60_000), polled.get(api_id)
+        interval = {"NEXTLINK": 2000, "DELTALINK": 600_000}.get(links.get(api_id), 60_000)
+        last = polled.get(api_id)
         due = last and last + timedelta(milliseconds=interval)
         yield api_id, links.get(api_id), interval, last, due, api.parent_api_id in fruitful
 
@@ -425,8 +531,13 @@ def pagination_stats(t):
         sizes = [len(row.items) for row in good if row.items]
         times = [row.duration_ms for row in good if row.duration_ms is not None]
         yield (
-            *(api_id, len(rows), len(good), sum(sizes), len(good) - len(sizes)),
-            *(min(sizes, default=0), max(sizes, default=0)),
+            api_id,
+            len(rows),
+            len(good),
+            sum(sizes),
+            len(good) - len(sizes),
+            min(sizes, default=0),
+            max(sizes, default=0),
             *(sum(values) / max(len(values), 1) for values in (sizes, times)),
             sum(row.retry_count or 0 for row in rows),
             100 * len(good) / len(rows) if rows else 100.0,
@@ -461,16 +572,27 @@ def cursor_page_walk(t):
 @model
 def link_page_walk(t):
     for run, pages in runs(t.pages_where("pagination_type", "LINK_HEADER")):
-        for hop, page, *end in walk(pages[0], pages, lambda p: p.request_url, link_header_target, pages[0].api.max_pages):
+        for hop, page, *end in walk(
+            pages[0], pages, lambda p: p.request_url, link_header_target, pages[0].api.max_pages
+        ):
             yield *run, hop, page.response_id, *end
 
 
 @model
 def odata_page_walk(t):
     for run, pages in runs(t.pages_where("offset_mode", "ODATA_PAGINATION")):
-        *_, (hop, last, _, reason) = walk(pages[0], pages, lambda page: page.request_url, odata_target)
+        *_, (hop, last, _, reason) = walk(
+            pages[0], pages, lambda page: page.request_url, odata_target
+        )
         delta = link_in(last, last.api.delta_link_field) if reason == "END" else None
-        yield *run, hop + 1, len(pages) - hop - 1, last.response_id, "DELTA" if delta else reason, delta
+        yield (
+            *run,
+            hop + 1,
+            len(pages) - hop - 1,
+            last.response_id,
+            "DELTA" if delta else reason,
+            delta,
+        )
 
 
 @model
@@ -485,7 +607,9 @@ def odata_next_request(t):
 
 
 def header(headers, name):
-    return next((h["value"] for h in headers or () if h and (h["name"] or "").lower() == name), None)
+    return next(
+        (h["value"] for h in headers or () if h and (h["name"] or "").lower() == name), None
+    )
 
 
 def cache_key(row):
@@ -504,7 +628,9 @@ def cache_ttl_lookup(t):
         outcome = "MISS" if not stored else "HIT" if fresh else "STALE"
         yield row.response_id, row.api_id, cacheable, outcome, stored and stored.response_id, ttl
         if cacheable:
-            ages = [c.integer(d[8:]) for d in map(trim, control.split(",")) if d.startswith("max-age=")]
+            ages = [
+                c.integer(d[8:]) for d in map(trim, control.split(",")) if d.startswith("max-age=")
+            ]
             cache[cache_key(row)] = row, first(*ages, 3600)
 
 
@@ -513,7 +639,15 @@ def cache_stats(t):
     for api_id, rows in c.grouped(cache_ttl_lookup(t), lambda row: row[1]).items():
         outcomes, cacheable = Counter(row[3] for row in rows), sum(row[2] for row in rows)
         hits, total = outcomes["HIT"], len(rows)
-        yield api_id, hits, total - hits, outcomes["STALE"], hits / total, cacheable, total - cacheable
+        yield (
+            api_id,
+            hits,
+            total - hits,
+            outcomes["STALE"],
+            hits / total,
+            cacheable,
+            total - cacheable,
+        )
 
 
 @model
@@ -526,7 +660,9 @@ def conditional_match(t):
 
     cache = {}
     for row in t.responses:
-        etag, since = (header(row.request_headers, name) for name in ("if-none-match", "if-modified-since"))
+        etag, since = (
+            header(row.request_headers, name) for name in ("if-none-match", "if-modified-since")
+        )
         stored, verdict = cache.get(cache_key(row)), "NO_ENTRY"
         if stored:
             modified = date(header(stored.response_headers, "last-modified"))
@@ -556,7 +692,11 @@ def mask_sensitive_headers(t):
         for side in ("request", "response"):
             for number, entry in enumerate(getattr(row, f"{side}_headers") or ()):
                 name, value = (entry["name"], entry["value"]) if entry else (None, None)
-                secret = bool(re.search("authorization|token|key|secret|password|credential", (name or "").lower()))
+                secret = bool(
+                    re.search(
+                        "authorization|token|key|secret|password|credential", (name or "").lower()
+                    )
+                )
                 if secret:
                     hidden = len(value or "") - 8
                     value = value[:4] + "*" * min(hidden, 10) + value[-4:] if hidden > 0 else "***"

@@ -17,12 +17,18 @@ class Sealed:
         self.clear, self.key = clear, key
 
     def __eq__(self, stored):
-        return aes.unseal(stored, self.key) == self.clear and stored != aes.seal(self.clear, self.key)
+        return (
+            aes.unseal(stored, self.key) == self.clear and stored != aes.seal(self.clear, self.key)
+        )
 
 
 def ciphertexts(clear, cipher, key=aes.KEY):
     stable = aes.seal(clear, key)
-    return (stable, len(stable), stable) if cipher == "DETERMINISTIC" else (Sealed(clear, key), len(stable), None)
+    return (
+        (stable, len(stable), stable)
+        if cipher == "DETERMINISTIC"
+        else (Sealed(clear, key), len(stable), None)
+    )
 
 
 def rules_of(api):
@@ -41,7 +47,9 @@ def schema_violations(t, entity, value):
         return field.is_required if c.absent(found) else c.kind(found) != field.json_type
 
     declared = [field for field in t.fields if field.entity == entity]
-    return sorted(f.field_name for f in declared if violated(f)) if isinstance(value, dict) else ["$"]
+    return (
+        sorted(f.field_name for f in declared if violated(f)) if isinstance(value, dict) else ["$"]
+    )
 
 
 def matches(pattern, string):
@@ -64,14 +72,26 @@ def zigzag(number):
 
 
 def with_mappings(t, *types):
-    return [(r, m) for r in t.objects() for m in t.mappings if m.entity == r.entity and m.target_type in types]
+    return [
+        (r, m)
+        for r in t.objects()
+        for m in t.mappings
+        if m.entity == r.entity and m.target_type in types
+    ]
 
 
 @model
 def json_pointer_extract(t):
     pointers = (
-        *("/id", "customer/email", "/customer/address", "/lines/0/sku", "/meta/wind m~1s"),
-        *("/meta/fw.rev", "/meta/~0drift", "/meta/samples/1", "/@odata.etag"),
+        "/id",
+        "customer/email",
+        "/customer/address",
+        "/lines/0/sku",
+        "/meta/wind m~1s",
+        "/meta/fw.rev",
+        "/meta/~0drift",
+        "/meta/samples/1",
+        "/@odata.etag",
     )
     for row in t.records:
         for pointer in pointers:
@@ -85,20 +105,30 @@ def typed_order_lines(t):
         order, customer = row.json, member(row.json, "customer")
         for number, line in enumerate(only(member(order, "lines"), list) or ()):
             yield (
-                *(row.record_id, number, strict_integer(member(order, "id")), strict_integer(member(customer, "id"))),
-                *(only(member(customer, "address", "city"), str), only(member(order, "gift"), bool)),
-                *(only(member(line, "sku"), str), c.number(member(line, "quantity")), c.number(member(line, "price"))),
+                row.record_id,
+                number,
+                strict_integer(member(order, "id")),
+                strict_integer(member(customer, "id")),
+                only(member(customer, "address", "city"), str),
+                only(member(order, "gift"), bool),
+                only(member(line, "sku"), str),
+                c.number(member(line, "quantity")),
+                c.number(member(line, "price")),
             )
 
 
 @model
 def sensor_feed_transform(t):
     for row in t.objects("reading"):
-        values = [c.loose_number(member(row.json, name)) for name in ("temperature", "humidity", "pressure")]
+        values = [
+            c.loose_number(member(row.json, name))
+            for name in ("temperature", "humidity", "pressure")
+        ]
         heat, humidity, _ = values
         plausible = None not in (heat, humidity) and -50 <= heat <= 80 and 0 <= humidity <= 100
         if plausible and member(row.json, "status") == "active":
-            device, time = text(member(row.json, "sensor_id")), c.instant(member(row.json, "updated_at"))
+            device = text(member(row.json, "sensor_id"))
+            time = c.instant(member(row.json, "updated_at"))
             quality = "good" if -20 < heat < 60 else "questionable"
             yield row.record_id, row.api_id, device, time, *values, quality, "outdoor"
 
@@ -106,13 +136,17 @@ def sensor_feed_transform(t):
 @model
 def lead_feed_transform(t):
     for row in t.objects("lead"):
-        lead = defaultdict(lambda: None, {"phone": "unknown"} | {k: text(v) for k, v in row.json.items()})
+        lead = defaultdict(
+            lambda: None, {"phone": "unknown"} | {k: text(v) for k, v in row.json.items()}
+        )
         if lead["email"] is not None and lead["status"] in ("New", "Working", "Qualified"):
             person = {
                 "name": {"given": lead["first_name"], "family": lead["last_name"]},
                 "contact": {"email": lead["email"], "phone": lead["phone"]},
             }
-            yield row.record_id, row.api_id, lead["id"], lead["status"], person, "customer_data", ANY
+            yield (
+                row.record_id, row.api_id, lead["id"], lead["status"], person, "customer_data", ANY
+            )
 
 
 @model
@@ -127,7 +161,11 @@ def avro_record_sink(t):
             (c.number(member(row.json, "temperature")), struct.Struct("<d").pack),
             (only(member(row.json, "status"), str), string),
         ]
-        yield row.record_id, row.api.topic, b"".join(b"\0" if v is None else b"\2" + pack(v) for v, pack in fields)
+        yield (
+            row.record_id,
+            row.api.topic,
+            b"".join(b"\0" if v is None else b"\2" + pack(v) for v, pack in fields),
+        )
 
 
 @model
@@ -175,13 +213,24 @@ def convert_types(t):
             elif rule.target_type == "double":
                 typed[1] = c.loose_number(value)
             else:
-                typed[0] = c.within(c.loose_integer(value), 64 if rule.target_type == "long" else 32)
-            yield row.record_id, rule.mapping_id, *typed, text(value) if c.first(*typed) is None else None
+                typed[0] = c.within(
+                    c.loose_integer(value), 64 if rule.target_type == "long" else 32
+                )
+            yield (
+                row.record_id,
+                rule.mapping_id,
+                *typed,
+                text(value) if c.first(*typed) is None else None,
+            )
 
 
 def condition_holds(rule, record):
     value, name, operands = c.at_path(record, rule.field_path), rule.filter_op, rule.operands or []
-    presence = {"EXISTS": value is not MISSING, "NOT_EXISTS": value is MISSING, "IS_NOT_NULL": not c.absent(value)}
+    presence = {
+        "EXISTS": value is not MISSING,
+        "NOT_EXISTS": value is MISSING,
+        "IS_NOT_NULL": not c.absent(value),
+    }
     if name in presence or c.absent(value):
         return presence.get(name, False)
     found, amount, listed = text(value), c.loose_number(value), set(operands) - {None}
@@ -191,7 +240,11 @@ def condition_holds(rule, record):
     if listed:
         tests |= {"IN": found in listed, "NOT_IN": found not in listed}
     if operand is not None:
-        tests |= {"EQUALS": found == operand, "CONTAINS": operand in found, "REGEX_MATCH": matches(operand, found)}
+        tests |= {
+            "EQUALS": found == operand,
+            "CONTAINS": operand in found,
+            "REGEX_MATCH": matches(operand, found),
+        }
         tests |= {"NOT_EQUALS": found != operand, "NOT_CONTAINS": operand not in found}
     if None not in (amount, low):
         tests |= {"GREATER_THAN": amount > low, "GREATER_EQUAL": amount >= low}
@@ -202,11 +255,15 @@ def condition_holds(rule, record):
 
 @model
 def filter_records(t):
-    for (name, entity), rules in c.grouped(t.filters, lambda rule: (rule.filter_name, rule.entity)).items():
+    for (name, entity), rules in c.grouped(
+        t.filters, lambda rule: (rule.filter_name, rule.entity)
+    ).items():
         for row in t.objects(entity):
             verdict = condition_holds(rules[0], row.json)
             for before, rule in zip(rules, rules[1:]):
-                verdict = (all if before.and_next else any)([verdict, condition_holds(rule, row.json)])
+                verdict = (all if before.and_next else any)(
+                    [verdict, condition_holds(rule, row.json)]
+                )
             if verdict:
                 yield name, row.record_id, row.api_id
 
@@ -215,9 +272,12 @@ def filter_records(t):
 def render_templates(t):
     for row in t.objects("order"):
         paths = ("currency", "id", "customer.name", "notes", "status", "gift")
-        currency, key, name, notes, status, gift = (text(c.at_path(row.json, path)) or "" for path in paths)
+        currency, key, name, notes, status, gift = (
+            text(c.at_path(row.json, path)) or "" for path in paths
+        )
         lines = only(member(row.json, "lines"), list) or [None]
-        total, quantity = c.loose_number(member(row.json, "total_price")), c.loose_number(member(lines[0], "quantity"))
+        total = c.loose_number(member(row.json, "total_price"))
+        quantity = c.loose_number(member(lines[0], "quantity"))
         today = row.emitted_at.date()
         yield (
             row.record_id,
@@ -242,7 +302,10 @@ def enrich_records(t):
 def transform_stats(t):
     def is_incomplete(row):
         required = [m for m in t.mappings if m.is_required and m.entity == row.entity]
-        return isinstance(row.json, dict) and not all(text(c.at_path(row.json, m.source_path)) for m in required)
+        return (
+            isinstance(row.json, dict)
+            and not all(text(c.at_path(row.json, m.source_path)) for m in required)
+        )
 
     records = c.by_api(t.records)
     for api_id in t.apis:
@@ -270,7 +333,12 @@ def validate_values(t):
 def schema_enforce(t):
     for row in t.records:
         bad = schema_violations(t, row.entity, row.json)
-        yield row.record_id, row.api_id, bad, not (bad and row.api and row.api.schema_enforce == "STRICT")
+        yield (
+            row.record_id,
+            row.api_id,
+            bad,
+            not (bad and row.api and row.api.schema_enforce == "STRICT"),
+        )
 
 
 @model
@@ -279,7 +347,9 @@ def schema_drift(t):
         return ",".join(f"{name}:{c.kind(row.json[name])}" for name in sorted(row.json))
 
     for api_id, rows in c.by_api(t.objects()).items():
-        shapes = sorted(c.grouped(rows, shape).items(), key=lambda pair: (pair[1][0].emitted_at, pair[0]))
+        shapes = sorted(
+            c.grouped(rows, shape).items(), key=lambda pair: (pair[1][0].emitted_at, pair[0])
+        )
         for version, (name, seen) in enumerate(shapes, 1):
             yield api_id, name, version, len(seen), seen[0].emitted_at, seen[-1].emitted_at
 
@@ -289,16 +359,27 @@ def schema_inference(t):
     def values(node, path):
         below = [("*", element) for element in node] if isinstance(node, list) else ()
         if isinstance(node, dict):
-            below = [(name.replace("~", "~0").replace("/", "~1"), value) for name, value in node.items()]
+            below = [
+                (name.replace("~", "~0").replace("/", "~1"), value) for name, value in node.items()
+            ]
         for token, value in below:
             yield f"{path}/{token}", c.kind(value)
             yield from values(value, f"{path}/{token}")
 
-    for topic, rows in c.grouped((row for row in t.objects() if row.api), lambda row: row.api.topic).items():
+    for topic, rows in c.grouped(
+        (row for row in t.objects() if row.api), lambda row: row.api.topic
+    ).items():
         found = [(*value, row.record_id) for row in rows for value in values(row.json, "")]
         for path, seen in c.grouped(found, lambda value: value[0]).items():
             records = len({record_id for _, _, record_id in seen})
-            yield topic, path, sorted({kind for _, kind, _ in seen}), len(seen), records, records == len(rows)
+            yield (
+                topic,
+                path,
+                sorted({kind for _, kind, _ in seen}),
+                len(seen),
+                records,
+                records == len(rows),
+            )
 
 
 def redeliveries(t):
@@ -319,7 +400,11 @@ def record_dedup(t):
 
 @model
 def stream_record_dedup(t):
-    return [(r.record_id, r.api_id, key, r.emitted_at) for r, key, earlier in redeliveries(t) if earlier is None]
+    return [
+        (r.record_id, r.api_id, key, r.emitted_at)
+        for r, key, earlier in redeliveries(t)
+        if earlier is None
+    ]
 
 
 @model
@@ -328,7 +413,13 @@ def stream_dead_letter_split(t):
         if not row.api:
             yield row.record_id, "dead_letters", "unknown-dlq", "CONFIGURATION", c.cut(row.payload)
         elif row.payload is not None and row.json is MISSING:
-            yield row.record_id, "dead_letters", f"{row.api.connector_name}-dlq", "DATA_FORMAT", c.cut(row.payload)
+            yield (
+                row.record_id,
+                "dead_letters",
+                f"{row.api.connector_name}-dlq",
+                "DATA_FORMAT",
+                c.cut(row.payload),
+            )
         else:
             yield row.record_id, "records", row.api.topic, None, row.payload
 
@@ -350,7 +441,11 @@ def families(t):
     for api in (api for api in t.apis.values() if api.parent_api_id is not None):
         parents = reversed(records[api.parent_api_id])
         offered = {text(c.at_pointer(row.json, api.chaining_pointer)): row for row in parents}
-        yield api, records[api.api_id], {value: row for value, row in offered.items() if value is not None}
+        yield (
+            api,
+            records[api.api_id],
+            {value: row for value, row in offered.items() if value is not None},
+        )
 
 
 @model
@@ -358,7 +453,10 @@ def chain_requests(t):
     for api, _, offered in families(t):
         parent = t.apis.get(api.parent_api_id)
         pieces = c.full_url(api.base_url, api.api_path).split("${parent_value}")
-        pieces = [piece.replace("${parent_api_id}", parent.api_name) if parent else piece for piece in pieces]
+        pieces = [
+            piece.replace("${parent_api_id}", parent.api_name) if parent else piece
+            for piece in pieces
+        ]
         yield from ((api.api_id, value, api.parent_api_id, value.join(pieces)) for value in offered)
 
 
@@ -401,7 +499,11 @@ def chain_dependency_check(t):
             path.append(current)
             current = t.apis[current].parent_api_id
         broken = "CYCLE" if current in path else "MISSING_PARENT"
-        yield (api_id, "OK", path[-1], len(path) - 1) if current is None else (api_id, broken, None, None)
+        yield (
+            (api_id, "OK", path[-1], len(path) - 1)
+            if current is None
+            else (api_id, broken, None, None)
+        )
 
 
 @model
@@ -410,22 +512,33 @@ def encrypt_by_rules(t):
         for path, cipher in rules_of(row.api).items():
             if (clear := text(member(row.json, *path.split(".")))) is not None:
                 known = cipher in ("AES_GCM", "RANDOM", "DETERMINISTIC")
-                yield row.record_id, path, cipher, *(ciphertexts(clear, cipher) if known else (None,) * 3)
+                yield (
+                    row.record_id,
+                    path,
+                    cipher,
+                    *(ciphertexts(clear, cipher) if known else (None,) * 3),
+                )
 
 
 @model
 def encrypted_join(t):
     leads = Counter(only(member(row.json, "email"), str) for row in t.objects("lead"))
-    orders = c.grouped(t.objects("order"), lambda row: only(member(row.json, "customer", "email"), str))
+    orders = c.grouped(
+        t.objects("order"), lambda row: only(member(row.json, "customer", "email"), str)
+    )
     for address in filter(None, leads.keys() & orders.keys()):
-        yield aes.seal(address), leads[address], len(orders[address]), orders[address][-1].emitted_at
+        yield (
+            aes.seal(address), leads[address], len(orders[address]), orders[address][-1].emitted_at
+        )
 
 
 @model
 def decrypt_values(t):
     for row in t.sealed:
         clear = aes.unseal(row.ciphertext)
-        outcome = "NO_VALUE" if row.ciphertext is None else "UNREADABLE" if clear is None else "DECRYPTED"
+        outcome = (
+            "NO_VALUE" if row.ciphertext is None else "UNREADABLE" if clear is None else "DECRYPTED"
+        )
         yield row.value_id, row.api_id, row.field_path, outcome, clear
 
 

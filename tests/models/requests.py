@@ -22,7 +22,10 @@ class Between:
 
 def limits(api):
     settings = (api.rate_per_second, api.burst_size, api.rate_window_ms) if api else (None,) * 3
-    return [value if (value or 0) > 0 else default for value, default in zip(settings, (100, 200, 60_000))]
+    return [
+        value if (value or 0) > 0 else default
+        for value, default in zip(settings, (100, 200, 60_000))
+    ]
 
 
 def window_verdicts(t, sliding):
@@ -33,7 +36,12 @@ def window_verdicts(t, sliding):
         used = admitted[row.api_id, window] + (admitted[row.api_id, window - 1] if sliding else 0)
         allowed = used < rate * (length // 1000)
         admitted[row.api_id, window] += allowed
-        yield row, allowed, c.EPOCH + timedelta(milliseconds=window * length), 0 if allowed else length - elapsed
+        yield (
+            row,
+            allowed,
+            c.EPOCH + timedelta(milliseconds=window * length),
+            0 if allowed else length - elapsed,
+        )
 
 
 def token_verdicts(t):
@@ -64,7 +72,10 @@ def leaky_verdicts(t):
 
 @model
 def throttle_fixed_window(t):
-    return [(r.request_id, r.api_id, start, yes, wait) for r, yes, start, wait in window_verdicts(t, False)]
+    return [
+        (r.request_id, r.api_id, start, yes, wait)
+        for r, yes, start, wait in window_verdicts(t, False)
+    ]
 
 
 @model
@@ -84,7 +95,9 @@ def throttle_leaky_bucket(t):
 
 @model
 def stream_throttle(t):
-    limiters = window_verdicts(t, False), window_verdicts(t, True), token_verdicts(t), leaky_verdicts(t)
+    limiters = (
+        window_verdicts(t, False), window_verdicts(t, True), token_verdicts(t), leaky_verdicts(t)
+    )
     for row, *verdicts in zip(t.requests, *limiters):
         yield row.request_id, row.api_id, *(verdict[1] for verdict in verdicts)
 
@@ -117,12 +130,14 @@ def throttle_scopes(t):
 def is_counted(row):
     if row.status_code is not None:
         return row.status_code == 429 or row.status_code >= 500
-    network = row.error_class in ("ConnectException", "SocketTimeoutException", "UnknownHostException")
+    network = row.error_class in (
+        "ConnectException", "SocketTimeoutException", "UnknownHostException"
+    )
     return network or re.search("connection|timeout", (row.error_message or "").lower())
 
 
 def breaker_steps(rows):
-    """After each request of one API: whether it was blocked, the state, the count and all openings."""
+    """Per request of one API: whether it was blocked, then the state, count and all openings."""
     state, failures, openings = "CLOSED", 0, []
     for row in rows:
         blocked = state == "OPEN" and row.ts - openings[-1] <= timedelta(seconds=30)
@@ -139,7 +154,9 @@ def breaker_steps(rows):
 @model
 def circuit_breaker_states(t):
     for api_id, rows in c.by_api(t.requests).items():
-        yield from ((row.request_id, api_id, *step[:3]) for row, step in zip(rows, breaker_steps(rows)))
+        yield from (
+            (row.request_id, api_id, *step[:3]) for row, step in zip(rows, breaker_steps(rows))
+        )
 
 
 @model
@@ -147,7 +164,13 @@ def stream_breaker(t):
     for api_id, rows in c.by_api(t.requests).items():
         steps = list(breaker_steps(rows))
         _, state, _, openings = steps[-1]
-        yield api_id, state, len(openings), sum(step[0] for step in steps), max(openings, default=None)
+        yield (
+            api_id,
+            state,
+            len(openings),
+            sum(step[0] for step in steps),
+            max(openings, default=None),
+        )
 
 
 @model
@@ -167,12 +190,22 @@ def alert_conditions(t):
     figures = {}
     for row in t.requests:
         seen = figures.setdefault(row.api_id, Counter())
-        seen.update(requests=1, failures=not ok(row), timed=row.duration_ms is not None, ms=row.duration_ms or 0)
+        seen.update(
+            requests=1,
+            failures=not ok(row),
+            timed=row.duration_ms is not None,
+            ms=row.duration_ms or 0,
+        )
         seen["streak"] = 0 if ok(row) else seen["streak"] + 1
         mean = seen["ms"] // max(seen["timed"], 1)
         for holds, alert_type, severity, observed in (
             (seen["streak"] > 5, "CONSECUTIVE_FAILURES", "CRITICAL", seen["streak"]),
-            (seen["failures"] * 10 > seen["requests"], "HIGH_ERROR_RATE", "WARNING", seen["failures"] / seen["requests"]),
+            (
+                seen["failures"] * 10 > seen["requests"],
+                "HIGH_ERROR_RATE",
+                "WARNING",
+                seen["failures"] / seen["requests"],
+            ),
             (mean > 5000, "HIGH_RESPONSE_TIME", "WARNING", mean),
         ):
             if holds:
@@ -183,7 +216,10 @@ def alert_conditions(t):
 def stream_alert_dedup(t):
     raised_at = {}
     for request_id, alert_type, api_id, ts, severity, _ in alert_conditions(t):
-        if (api_id, alert_type) not in raised_at or ts - raised_at[api_id, alert_type] >= timedelta(minutes=15):
+        if (
+            (api_id, alert_type) not in raised_at
+            or ts - raised_at[api_id, alert_type] >= timedelta(minutes=15)
+        ):
             raised_at[api_id, alert_type] = ts
             yield request_id, alert_type, api_id, ts, severity
 
@@ -193,19 +229,36 @@ def alert_dedup(t):
     sent = Counter()
     for request_id, alert_type, api_id, ts, severity in stream_alert_dedup(t):
         if api := t.apis.get(api_id):
-            yield request_id, alert_type, api_id, api.connector_id, ts, severity, sent[api.connector_id] // 10 + 1
+            yield (
+                request_id,
+                alert_type,
+                api_id,
+                api.connector_id,
+                ts,
+                severity,
+                sent[api.connector_id] // 10 + 1,
+            )
             sent[api.connector_id] += 1
 
 
 @model
 def retry_decisions(t):
-    final = ("RuntimeException", "IllegalArgumentException", "IllegalStateException", "CertificateException")
+    final = (
+        "RuntimeException",
+        "IllegalArgumentException",
+        "IllegalStateException",
+        "CertificateException",
+    )
     for row in (row for row in t.requests if row.api and not ok(row)):
         api, statuses = row.api, {401, 408, 429, 502, 503, 504}
         for entry in (c.trim(api.retry_on_status) or "400-").split(","):
             if found := re.fullmatch(r"([0-9]+)(-([0-9]*))?", c.trim(entry)):
-                statuses.update(range(int(found[1]), int((found[3] or 9999) if found[2] else found[1]) + 1))
-        retryable = row.error_class not in final if row.status_code is None else row.status_code in statuses
+                statuses.update(
+                    range(int(found[1]), int((found[3] or 9999) if found[2] else found[1]) + 1)
+                )
+        retryable = (
+            row.error_class not in final if row.status_code is None else row.status_code in statuses
+        )
         will_retry, delays = retryable and row.attempt < api.max_retries, (None, None)
         if will_retry and api.retry_policy == "CONSTANT_VALUE":
             delays = api.retry_backoff_ms, api.retry_backoff_ms
@@ -217,22 +270,39 @@ def retry_decisions(t):
 
 @model
 def adaptive_poll_intervals(t):
-    for api_id, polls in c.by_api(r for r in t.requests if ok(r) and r.record_count is not None).items():
+    for api_id, polls in c.by_api(
+        r for r in t.requests if ok(r) and r.record_count is not None
+    ).items():
         empty, interval = 0, 60_000
         for poll in polls:
             empty = 0 if poll.record_count > 0 else empty + 1
-            interval = min(240_000, max(15_000, interval * (0.8 if empty == 0 else 1 if empty < 3 else 1.5)))
-            yield poll.request_id, api_id, empty == 0, empty, Between(interval - 0.501, interval + 0.501)
+            interval = min(
+                240_000, max(15_000, interval * (0.8 if empty == 0 else 1 if empty < 3 else 1.5))
+            )
+            yield (
+                poll.request_id,
+                api_id,
+                empty == 0,
+                empty,
+                Between(interval - 0.501, interval + 0.501),
+            )
 
 
 @model
 def dedup_requests(t):
     def identity(row):
-        pairs = "".join(f"{name}={value}&" for name, value in sorted(c.url_params(row.request_url).items()))
+        pairs = "".join(
+            f"{name}={value}&" for name, value in sorted(c.url_params(row.request_url).items())
+        )
         address = re.split("[?#]", row.request_url)[0]
-        return row.api_id, f"{c.first(row.http_method, 'GET').upper()}:{address}{pairs and '?'}{pairs}"
+        return (
+            row.api_id, f"{c.first(row.http_method, 'GET').upper()}:{address}{pairs and '?'}{pairs}"
+        )
 
-    return [(*key, len(rows), rows[0].request_id, rows[-1].ts) for key, rows in c.grouped(t.requests, identity).items()]
+    return [
+        (*key, len(rows), rows[0].request_id, rows[-1].ts)
+        for key, rows in c.grouped(t.requests, identity).items()
+    ]
 
 
 @model
@@ -241,12 +311,18 @@ def hot_request_keys(t):
         if uses * 1000 >= len(t.requests):
             parts = urlsplit(url)
             host = re.sub(r":[0-9]*\Z", "", parts.netloc.rpartition("@")[2])
-            yield url, *((host, parts.path) if parts.scheme in ("http", "https") else (None, None)), uses
+            yield (
+                url,
+                *((host, parts.path) if parts.scheme in ("http", "https") else (None, None)),
+                uses,
+            )
 
 
 @model
 def latency_percentiles(t):
     for api_id, rows in c.by_api(row for row in t.requests if row.duration_ms is not None).items():
         times, n = sorted(row.duration_ms for row in rows), len(rows)
-        ranks = [(max(1, floor((q - 0.01) * n)), min(n, ceil((q + 0.01) * n))) for q in (0.5, 0.95, 0.99)]
+        ranks = [
+            (max(1, floor((q - 0.01) * n)), min(n, ceil((q + 0.01) * n))) for q in (0.5, 0.95, 0.99)
+        ]
         yield api_id, n, *(Between(times[low - 1], times[high - 1]) for low, high in ranks)

@@ -30,13 +30,20 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
-def evaluate(spark: SparkSession, expression: Callable[..., Column], inputs: Iterable, schema: str = "x string") -> list:
+def evaluate(
+    spark: SparkSession,
+    expression: Callable[..., Column],
+    inputs: Iterable,
+    schema: str = "x string",
+) -> list:
     """The value of an expression for each input, which is a tuple if there are several columns."""
     frame = table(spark, [item if isinstance(item, tuple) else (item,) for item in inputs], schema)
     return [value for (value,) in rows_of(frame.select(expression(*map(F.col, frame.columns))))]
 
 
-def assert_cases(spark: SparkSession, expression: Callable[..., Column], cases: dict, schema: str = "x string") -> None:
+def assert_cases(
+    spark: SparkSession, expression: Callable[..., Column], cases: dict, schema: str = "x string"
+) -> None:
     """Check that an expression maps each key of `cases` to its value."""
     assert dict(zip(cases, evaluate(spark, expression, cases, schema))) == cases
 
@@ -44,7 +51,9 @@ def assert_cases(spark: SparkSession, expression: Callable[..., Column], cases:
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A small DataFrame, sent as Arrow so that no Python worker has to start."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    )
 
 
 def copy_tables(source, target: Path, **changes: Callable[[pa.Table], pa.Table]) -> Path:
@@ -52,7 +61,9 @@ def copy_tables(source, target: Path, **changes: Callable[[pa.Table], pa.Table])
     target.mkdir(exist_ok=True)
     for path in Path(source).glob("*.parquet"):
         rows = pq.read_table(path)
-        pq.write_table(changes[path.stem](rows) if path.stem in changes else rows, target / path.name)
+        pq.write_table(
+            changes[path.stem](rows) if path.stem in changes else rows, target / path.name
+        )
     return target
 
 
@@ -69,11 +80,15 @@ def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple]) -> None:
     found, expected = list(found), list(expected)
     assert len(found) == len(expected)
     width = 1
-    while expected and width < len(expected[0]) and len({_key(r, width) for r in expected}) < len(expected):
+    while (
+        expected
+        and width < len(expected[0])
+        and len({_key(r, width) for r in expected}) < len(expected)
+    ):
         width += 1
     pairs = zip(*(sorted(rows, key=lambda row: _key(row, width)) for rows in (found, expected)))
     wrong = [(a, b) for a, b in pairs if len(a) != len(b) or not all(map(_same, a, b))]
-    assert not wrong, f"{len(wrong)} of {len(found)} rows differ:\n found {wrong[0][0]}\nwanted {wrong[0][1]}"
+    assert not wrong, f"{len(wrong)} rows differ:\n found {wrong[0][0]}\nwanted {wrong[0][1]}"
 
 
 @contextmanager
@@ -91,7 +106,9 @@ def setting(spark: SparkSession, name: str, value: object):
 
 
 def _key(row: tuple, width: int) -> tuple[str, ...]:
-    return tuple(str(value.timestamp() if hasattr(value, "timestamp") else value) for value in row[:width])
+    return tuple(
+        str(value.timestamp() if hasattr(value, "timestamp") else value) for value in row[:width]
+    )
 
 
 def _same(found: object, expected: object) -> bool:

@@ -18,7 +18,17 @@ def use_the_test_session(spark, monkeypatch):
 
 
 def test_a_report_is_published_with_the_given_parameters(spark, sample, tmp_path, capsys):
-    command_line.main(["least_recent_keys", "--input", sample.folder, "--output", str(tmp_path), "--set", "cache_entries=8"])
+    command_line.main(
+        [
+            "least_recent_keys",
+            "--input",
+            sample.folder,
+            "--output",
+            str(tmp_path),
+            "--set",
+            "cache_entries=8",
+        ]
+    )
     assert "eviction_rank" in capsys.readouterr().out
     ranks = Snapshots(spark, f"{tmp_path}/result").latest().select("eviction_rank")
     assert set(rows_of(ranks)) == {(1,), (2,)}
@@ -31,7 +41,9 @@ def test_keys_are_refused_on_the_command_line(sample, capsys):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 

@@ -14,7 +14,13 @@ def one_header(name, value):
 
 
 def test_joining_base_and_path(spark):
-    cases = {("h", "p"): "h/p", ("h/", "p"): "h/p", ("h", "/p"): "h/p", ("h/", "/p"): "h/p", ("h//", "/p"): "h//p"}
+    cases = {
+        ("h", "p"): "h/p",
+        ("h/", "p"): "h/p",
+        ("h", "/p"): "h/p",
+        ("h/", "/p"): "h/p",
+        ("h//", "/p"): "h//p",
+    }
     assert_cases(spark, urls.join_url, cases, TWO_TEXTS)
 
 
@@ -24,11 +30,15 @@ def test_parts_of_a_url(spark):
         "http://[::1]:80": ["[::1]", "", ""],
         "/relative?x=1": [None, None, "/relative?x=1"],
     }
-    assert_cases(spark, lambda x: F.array(urls.url_host(x), urls.url_path(x), urls.path_and_query(x)), cases)
+    assert_cases(
+        spark, lambda x: F.array(urls.url_host(x), urls.url_path(x), urls.path_and_query(x)), cases
+    )
 
 
 def test_the_last_decodable_parameter_counts(spark):
-    cases = {"p?a=1&a=2": "2", "p?a=1&a=%zz": "1", "p?%61=x+y%3D": "x y=", "p?a": None, "p#?a=1": None}
+    cases = {
+        "p?a=1&a=2": "2", "p?a=1&a=%zz": "1", "p?%61=x+y%3D": "x y=", "p?a": None, "p#?a=1": None
+    }
     assert_cases(spark, lambda x: urls.query_param(x, "a"), cases)
 
 
@@ -66,7 +76,9 @@ def test_lifetime_of_a_response(spark):
 
 def test_masking(spark):
     # These secrets are made up for the test.
-    cases = {None: "***", "12345678": "***", "123456789": "1234*6789", "x" * 40: "xxxx**********xxxx"}
+    cases = {
+        None: "***", "12345678": "***", "123456789": "1234*6789", "x" * 40: "xxxx**********xxxx"
+    }
     assert_cases(spark, text.masked, cases)
 
 

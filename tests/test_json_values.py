@@ -39,12 +39,22 @@ def parsed(text):
 
 def test_only_whole_texts_are_valid(spark):
     valid = ["null", " 1 ", '"a"', "\n[]\t", '{"a": 1, "a": 2}', "1e5"]
-    invalid = [None, "", " ", "{} x", "{}{}", "1, 2", "1] [2", "[1,]", "01", "NaN", "{'a': 1}", '"a\nb"']
-    assert_cases(spark, lambda x: parsed(x).exists, dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
+    invalid = [
+        None, "", " ", "{} x", "{}{}", "1, 2", "1] [2", "[1,]", "01", "NaN", "{'a': 1}", '"a\nb"'
+    ]
+    assert_cases(
+        spark,
+        lambda x: parsed(x).exists,
+        dict.fromkeys(valid, True) | dict.fromkeys(invalid, False),
+    )
 
 
 def test_pointers_from_a_column(spark):
-    assert_cases(spark, lambda x: parsed(F.lit(DOCUMENT)).at(paths.pointer_column(x)).text, POINTERS | {"": None})
+    assert_cases(
+        spark,
+        lambda x: parsed(F.lit(DOCUMENT)).at(paths.pointer_column(x)).text,
+        POINTERS | {"": None},
+    )
 
 
 def test_fixed_pointers(spark):
@@ -56,7 +66,14 @@ def test_fixed_pointers(spark):
 
 @pytest.mark.parametrize(
     "path, text",
-    [("a[1].b", "2.0"), ("a[2].b", None), ("a[x].b", None), ("a.1.b", None), ("c[3]", "1.10"), ("d[0][1]", "6")],
+    [
+        ("a[1].b", "2.0"),
+        ("a[2].b", None),
+        ("a[x].b", None),
+        ("a.1.b", None),
+        ("c[3]", "1.10"),
+        ("d[0][1]", "6"),
+    ],
 )
 def test_dotted_paths(spark, path, text):
     document = '{"a": [{"b": 1}, {"b": 2.0}], "c": 1.10, "d": [[5, 6]]}'
@@ -71,7 +88,9 @@ def test_text_keeps_numbers_and_member_order_as_written(spark):
         "1" * 50: "1" * 50,
         '"caf\\u00e9"': "café",
         "null": None,
-        '{ "z": 0.10, "a": [ "1.0", "\\ud83d\\udce6", "\\\\uD83D\\n" ] }': '{"z":0.10,"a":["1.0","📦","\\\\uD83D\\n"]}',
+        '{ "z": 0.10, "a": [ "1.0", "\\ud83d\\udce6", "\\\\uD83D\\n" ] }': (
+            '{"z":0.10,"a":["1.0","📦","\\\\uD83D\\n"]}'
+        ),
     }
     assert_cases(spark, lambda x: parsed(F.format_string('{"v": %s}', x))["v"].text, cases)
 
@@ -85,8 +104,17 @@ def test_text_of_a_large_document(spark):
 def test_typed_readers_do_not_coerce(spark):
     def readings(x):
         value = parsed(x)
-        readers = value.kind, value.string, value.number, value.integer, value.boolean, value.loose_integer
-        return F.concat_ws("|", *(F.coalesce(reader.cast("string"), F.lit("")) for reader in readers))
+        readers = (
+            value.kind,
+            value.string,
+            value.number,
+            value.integer,
+            value.boolean,
+            value.loose_integer,
+        )
+        return F.concat_ws(
+            "|", *(F.coalesce(reader.cast("string"), F.lit("")) for reader in readers)
+        )
 
     cases = {
         "7": "number||7.0|7||7",

@@ -28,7 +28,10 @@ def assert_skipping_is_exact(machine, rows, cuts):
 
 @thorough
 @given(
-    series(st.sampled_from([0, 1, 100_000, 333_333, 333_334, 500_000, 10**6, 10**7]), st.sampled_from([1, 1, 6])),
+    series(
+        st.sampled_from([0, 1, 100_000, 333_333, 333_334, 500_000, 10**6, 10**7]),
+        st.sampled_from([1, 1, 6]),
+    ),
     st.integers(1, 5),
     st.integers(1, 9),
     borders,
@@ -40,10 +43,16 @@ def test_token_bucket_can_be_sliced(steps, rate, capacity, cuts):
 
 
 @thorough
-@given(series(st.sampled_from([0, 1, 5, 10, 30, 31]), st.sampled_from([0, 1, 1, 2])), st.integers(1, 5), borders)
+@given(
+    series(st.sampled_from([0, 1, 5, 10, 30, 31]), st.sampled_from([0, 1, 1, 2])),
+    st.integers(1, 5),
+    borders,
+)
 def test_breaker_can_be_sliced(steps, threshold, cuts):
     gaps, outcomes = zip(*steps)
-    assert_skipping_is_exact(m.CircuitBreaker((), threshold, 30), list(zip(accumulate(gaps), outcomes)), cuts)
+    assert_skipping_is_exact(
+        m.CircuitBreaker((), threshold, 30), list(zip(accumulate(gaps), outcomes)), cuts
+    )
 
 
 @thorough

@@ -59,7 +59,11 @@ def shop(api_id, method, url):
 
 
 def api_table(spark, revisions):
-    rows = [(*revision, key, value) for revision, settings in revisions.items() for key, value in settings.items()]
+    rows = [
+        (*revision, key, value)
+        for revision, settings in revisions.items()
+        for key, value in settings.items()
+    ]
     return onboarding.api_table(table(spark, rows, SETTINGS.schema))
 
 
@@ -67,8 +71,12 @@ def api_table(spark, revisions):
 def crawled(spark, tmp_path_factory):
     """A data folder with the APIs of `CONNECTORS` and the responses of one crawl."""
     folder = tmp_path_factory.mktemp("crawled")
-    api_table(spark, {(i, 1): s for i, s in enumerate(CONNECTORS)}).write.parquet(f"{folder}/api_configs.parquet")
-    fetch(spark, folder, crawl.calling(shop, tasks=2), "waves").write.parquet(f"{folder}/api_responses.parquet")
+    api_table(spark, {(i, 1): s for i, s in enumerate(CONNECTORS)}).write.parquet(
+        f"{folder}/api_configs.parquet"
+    )
+    fetch(spark, folder, crawl.calling(shop, tasks=2), "waves").write.parquet(
+        f"{folder}/api_responses.parquet"
+    )
     return folder
 
 
@@ -85,10 +93,24 @@ def test_the_latest_revision_that_can_start_becomes_the_apis(spark):
         "api.chaining.parent.child.relationship": "api2:api1, api3 : api2",
         "field.encryption.enabled": "true",
         "field.encryption.rules": "ssn:AES_GCM",
-        **{f"api{n}.{key}": "x" for n in (2, 3, 4) for key in ("http.api.path", "topics", "max.retries")},
+        **{
+            f"api{n}.{key}": "x"
+            for n in (2, 3, 4)
+            for key in ("http.api.path", "topics", "max.retries")
+        },
     }
-    apis = api_table(spark, {(7, 1): CONNECTORS[0], (7, 2): family, (7, 3): family | {"apis.num": "5"}})
-    columns = "api_id", "api_name", "task_no", "parent_api_id", "max_retries", "http_method", "encryption_rules"
+    apis = api_table(
+        spark, {(7, 1): CONNECTORS[0], (7, 2): family, (7, 3): family | {"apis.num": "5"}}
+    )
+    columns = (
+        "api_id",
+        "api_name",
+        "task_no",
+        "parent_api_id",
+        "max_retries",
+        "http_method",
+        "encryption_rules",
+    )
     assert sorted(rows_of(apis.select(*columns))) == [
         (701, "api1", 0, None, 2, "GET", "ssn:AES_GCM"),
         (702, "api2", 1, 701, 5, "GET", "ssn:AES_GCM"),
@@ -99,14 +121,19 @@ def test_the_latest_revision_that_can_start_becomes_the_apis(spark):
 def test_the_sample_settings_give_a_complete_api_table(spark, data_root):
     apis = apis_from_settings(spark, str(data_root / "sf0.01"))
     assert apis.dtypes == CONFIGS.read(spark, str(data_root / "sf0.01")).dtypes
-    needed = rows_of(apis.select("api_id", "topic", "base_url", "api_path", "task_no", "connector_name"))
+    needed = rows_of(
+        apis.select("api_id", "topic", "base_url", "api_path", "task_no", "connector_name")
+    )
     assert len({row[0] for row in needed}) == len(needed) > 0
     assert all(None not in row for row in needed)
 
 
 def test_a_crawl_brings_every_record_once(spark, crawled):
     records = ingest_to_topics(spark, str(crawled), key=aes.KEY)
-    found = sorted((topic, json.loads(value)["id"]) for topic, value in rows_of(records.select("topic", "value")))
+    found = sorted(
+        (topic, json.loads(value)["id"])
+        for topic, value in rows_of(records.select("topic", "value"))
+    )
     sizes = {"counted": 11, "cursors": 5, "endless": 4, "linked": 5, "paged": 5}
     assert found == [(topic, i) for topic, size in sizes.items() for i in range(size)]
 
@@ -125,4 +152,7 @@ def test_a_finished_crawl_sends_nothing_again(spark, crawled):
 def test_landed_responses_can_stand_in_for_the_hosts(spark, crawled):
     landed = spark.read.parquet(f"{crawled}/api_responses.parquet")
     replayed = fetch(spark, crawled, crawl.replaying(landed), "replay")
-    assert set(rows_of(replayed.select("request_url", "body"))) == set(rows_of(landed.select("request_url", "body")))
+    assert (
+        set(rows_of(replayed.select("request_url", "body")))
+        == set(rows_of(landed.select("request_url", "body")))
+    )

@@ -37,7 +37,9 @@ def written(spark, tmp_path):
 
     def read(name, *columns):
         path = str(tmp_path / "out" / name)
-        return rows_of((Snapshots(spark, path).latest() or spark.read.parquet(path)).select(*columns))
+        return rows_of(
+            (Snapshots(spark, path).latest() or spark.read.parquet(path)).select(*columns)
+        )
 
     return read
 
@@ -47,12 +49,22 @@ def first_half(rows):
 
 
 def test_ingest_continues_on_more_input_without_doubling(run, written, awkward, tmp_path):
-    run("ingest_to_topics", copy_tables(awkward.folder, tmp_path / "half", api_responses=first_half))
+    run(
+        "ingest_to_topics", copy_tables(awkward.folder, tmp_path / "half", api_responses=first_half)
+    )
     assert_same_rows(rows_of(run("ingest_to_topics")), MODELS["ingest_to_topics"](awkward))
 
     responses = {row.response_id: row for row in awkward.responses}
-    others = {i for i, row in responses.items() if not row.api or row.api.offset_mode != "ODATA_PAGINATION"}
-    rejected = [(i, outcome) for i, _, outcome, bad, _ in MODELS["split_rejects"](awkward) if bad and i in others]
+    others = {
+        i
+        for i, row in responses.items()
+        if not row.api or row.api.offset_mode != "ODATA_PAGINATION"
+    }
+    rejected = [
+        (i, outcome)
+        for i, _, outcome, bad, _ in MODELS["split_rejects"](awkward)
+        if bad and i in others
+    ]
     assert_same_rows(written("quarantine", "response_id", "reason"), rejected)
     for response_id, body, sealed in written("quarantine", "response_id", "body", "sealed"):
         row = responses[response_id]
@@ -62,27 +74,39 @@ def test_ingest_continues_on_more_input_without_doubling(run, written, awkward,
 
 def test_odata_offsets_follow_the_last_page_even_if_it_is_empty(run, written, awkward):
     run("odata_ingest")
-    last_pages = {page.api_id: page for page in awkward.pages_where("offset_mode", "ODATA_PAGINATION")}
-    expected = [(api_id, page.response_id, odata_link(page)[1]) for api_id, page in last_pages.items()]
+    last_pages = {
+        page.api_id: page for page in awkward.pages_where("offset_mode", "ODATA_PAGINATION")
+    }
+    expected = [
+        (api_id, page.response_id, odata_link(page)[1]) for api_id, page in last_pages.items()
+    ]
     assert_same_rows(written("offsets", "api_id", "response_id", "link_type"), expected)
 
 
 def test_an_incremental_load_stores_its_last_offsets(run, written, awkward):
     run("snapshot_incremental_load")
     kept = MODELS["snapshot_incremental_load"](awkward)
-    assert dict(written("offsets", "api_id", "offset_value")) == {row[2]: row[3] for row in kept if row[3]}
+    assert dict(written("offsets", "api_id", "offset_value")) == {
+        row[2]: row[3] for row in kept if row[3]
+    }
 
 
 def test_child_pages_without_a_parent_are_held(run, written, awkward):
     attached = {row[0] for row in rows_of(run("chained_ingest"))}
     held = {response_id for (response_id,) in written("held_pages", "response_id")}
-    children = {page.response_id for page in awkward.pages if page.api.parent_api_id is not None and page.items}
+    children = {
+        page.response_id
+        for page in awkward.pages
+        if page.api.parent_api_id is not None and page.items
+    }
     assert held & children == children - attached
     broken = [row[:2] for row in MODELS["chain_dependency_check"](awkward) if row[1] != "OK"]
     assert_same_rows(written("broken_chains", "api_id", "verdict"), broken)
 
 
-def test_checked_ingest_notices_a_table_that_differs_from_its_counts(spark, run, written, sample, tmp_path):
+def test_checked_ingest_notices_a_table_that_differs_from_its_counts(
+    spark, run, written, sample, tmp_path
+):
     run("checked_ingest", sample.folder)
     counts = run("checked_ingest", sample.folder)
     assert len(written("topics", "value")) == counts.agg(F.sum("delivered")).first()[0]
@@ -94,20 +118,31 @@ def test_checked_ingest_notices_a_table_that_differs_from_its_counts(spark, run,
 
 
 def test_the_error_policy_writes_what_it_counts(run, written):
-    delivered, failed = run("multi_api_error_policy").selectExpr("sum(delivered)", "sum(ignored + fatal)").first()
-    assert (len(written("delivered", "api_id")), len(written("errors", "api_id"))) == (delivered, failed)
+    delivered, failed = (
+        run("multi_api_error_policy").selectExpr("sum(delivered)", "sum(ignored + fatal)").first()
+    )
+    assert (
+        (len(written("delivered", "api_id")), len(written("errors", "api_id")))
+        == (delivered, failed)
+    )
 
 
 def test_dead_letters_carry_masked_headers_and_the_chosen_key(run, written):
     run("dead_letter_export", key_strategy="connector_task")
-    for key, connector, task, headers in written("dead_letters", "dlq_key", "connector_name", "task_no", "request_headers"):
+    for key, connector, task, headers in written(
+        "dead_letters", "dlq_key", "connector_name", "task_no", "request_headers"
+    ):
         assert key == f"{connector}_{task}"
-        assert all("*" in h["value"] for h in headers or () if (h["name"] or "").lower() == "x-api-key")
+        assert all(
+            "*" in h["value"] for h in headers or () if (h["name"] or "").lower() == "x-api-key"
+        )
     with pytest.raises(ValueError, match="strategy"):
         failures.dead_letters(None, "unheard of")
 
 
-@pytest.mark.parametrize("name", ["odata_delta_upsert", "offset_store_upsert", "lead_feed_transform", "split_rejects"])
+@pytest.mark.parametrize(
+    "name", ["odata_delta_upsert", "offset_store_upsert", "lead_feed_transform", "split_rejects"]
+)
 def test_a_second_run_changes_nothing(run, name):
     first = rows_of(run(name))
     assert_same_rows(rows_of(run(name)), first)
@@ -115,7 +150,9 @@ def test_a_second_run_changes_nothing(run, name):
 
 def test_rerunning_a_date_replaces_only_that_date(run, awkward, tmp_path):
     before = rows_of(run("service_level_report"))
-    one_api = copy_tables(awkward.folder, tmp_path / "in", request_log=lambda t: t.filter(pc.field("api_id") == 1))
+    one_api = copy_tables(
+        awkward.folder, tmp_path / "in", request_log=lambda t: t.filter(pc.field("api_id") == 1)
+    )
     after = rows_of(run("service_level_report", one_api, date="2025-05-14"))
     assert_same_rows(after, [row for row in before if row[0] == 1 or row[1] != date(2025, 5, 14)])
 
@@ -127,14 +164,20 @@ def test_encrypted_records_differ_only_in_their_ruled_fields(run, written, awkwa
     assert payloads.keys() == {row.record_id for row in readable}
     assert len(written("quarantine", "reason")) == len(awkward.records) - len(readable)
     for row in readable:
-        assert (Protected(row.json, row.api) if isinstance(row.json, dict) else row.payload) == payloads[row.record_id]
+        assert (
+            Protected(row.json, row.api) if isinstance(row.json, dict) else row.payload
+        ) == payloads[row.record_id]
 
 
 def test_rotation_writes_no_text_and_loses_no_value(run, written, awkward):
-    rotated = rows_of(run("key_rotation").where(F.col("cipher_type") != "DETERMINISTIC").select("new_ciphertext"))
+    rotated = rows_of(
+        run("key_rotation").where(F.col("cipher_type") != "DETERMINISTIC").select("new_ciphertext")
+    )
     assert len(set(rotated)) == len(rotated)
     assert len(written("rotated", "*")) + len(written("quarantine", "*")) == len(awkward.sealed)
-    assert not any("Straße" in str(row) for name in ("rotated", "quarantine") for row in written(name, "*"))
+    assert not any(
+        "Straße" in str(row) for name in ("rotated", "quarantine") for row in written(name, "*")
+    )
 
 
 def test_a_key_is_required(spark, sample, monkeypatch):
@@ -156,15 +199,35 @@ def test_the_key_shows_in_no_plan(spark, sample, monkeypatch, capsys):
 def test_dumps_are_landed_once_and_bad_lines_are_kept(run, written, tmp_path):
     # The responses, and the damage done to their lines, are made up for the test.
     def line(response_id, **fields):
-        return json.dumps({"response_id": response_id, "api_id": 1, "requested_at": "2025-05-13T23:59:59.999999Z"} | fields)
+        return json.dumps(
+            {"response_id": response_id, "api_id": 1, "requested_at": "2025-05-13T23:59:59.999999Z"}
+            | fields
+        )
 
     good = [line(1, body='{"cut\r\n 📦'), line(2, body="", response_headers=[]), line(3)]
-    bad = [line(4)[:30], line(5) + line(6), line(7, status_code="fine"), line(None), "[]", "null", "plain text"]
+    bad = [
+        line(4)[:30],
+        line(5) + line(6),
+        line(7, status_code="fine"),
+        line(None),
+        "[]",
+        "null",
+        "plain text",
+    ]
     (tmp_path / "dumps").mkdir()
     (tmp_path / "dumps" / "a.jsonl").write_text("\n".join(good + bad + good))
     for _ in range(2):
         landed = run("land_dumps", tmp_path / "dumps")
-    found = landed.select("response_id", "body", "response_headers", "request_date", F.unix_micros("requested_at") % 10)
+    found = landed.select(
+        "response_id",
+        "body",
+        "response_headers",
+        "request_date",
+        F.unix_micros("requested_at") % 10,
+    )
     day = date(2025, 5, 13)
-    assert_same_rows(rows_of(found), [(1, '{"cut\r\n 📦', None, day, 9), (2, "", [], day, 9), (3, None, None, day, 9)])
+    assert_same_rows(
+        rows_of(found),
+        [(1, '{"cut\r\n 📦', None, day, 9), (2, "", [], day, 9), (3, None, None, day, 9)],
+    )
     assert sorted(written("unreadable_lines", "line")) == sorted((text,) for text in bad)

@@ -25,7 +25,9 @@ def split_polls(tables):
     polls = [row for row in tables.requests if c.ok(row) and row.record_count is not None]
     middle, previous, halves = polls[0].ts + (polls[-1].ts - polls[0].ts) / 2, {}, ([], [])
     for poll in polls:
-        halves[poll.ts >= middle].append((poll.request_id, previous.get(poll.api_id), poll.record_count > 0))
+        halves[poll.ts >= middle].append(
+            (poll.request_id, previous.get(poll.api_id), poll.record_count > 0)
+        )
         previous[poll.api_id] = poll.record_count > 0
     return halves
 
@@ -36,11 +38,20 @@ def test_the_yield_model_beats_the_previous_poll_alone(spark, fleet, tmp_path):
     for before in (True, False, None):
         alike = [had_data for _, previous, had_data in training if before in (previous, None)]
         shares[before] = sum(alike) / len(alike)
-    baseline_error = sum((shares[before] - had_data) ** 2 for _, before, had_data in held_out) / len(held_out)
+    baseline_error = (
+        sum((shares[before] - had_data) ** 2 for _, before, had_data in held_out) / len(held_out)
+    )
 
-    predicted = dict(rows_of(poll_yield_model(spark, fleet.folder, str(tmp_path)).select("request_id", "probability")))
+    predicted = dict(
+        rows_of(
+            poll_yield_model(spark, fleet.folder, str(tmp_path)).select("request_id", "probability")
+        )
+    )
     assert predicted.keys() == {request_id for request_id, _, _ in held_out}
-    error = sum((predicted[request_id] - had_data) ** 2 for request_id, _, had_data in held_out) / len(held_out)
+    error = (
+        sum((predicted[request_id] - had_data) ** 2 for request_id, _, had_data in held_out)
+        / len(held_out)
+    )
     assert error < 0.97 * baseline_error
     report = Snapshots(spark, f"{tmp_path}/errors").latest()
     assert rows_of(report) == [(len(held_out), pytest.approx(error), pytest.approx(baseline_error))]
@@ -48,7 +59,9 @@ def test_the_yield_model_beats_the_previous_poll_alone(spark, fleet, tmp_path):
 
 def test_a_prediction_does_not_see_its_own_poll(spark, awkward, tmp_path):
     held_out = {request_id for request_id, _, _ in split_polls(awkward)[1]}
-    last_polls = {row.api_id: row.request_id for row in awkward.requests if row.request_id in held_out}
+    last_polls = {
+        row.api_id: row.request_id for row in awkward.requests if row.request_id in held_out
+    }
 
     def flipped(log):
         is_last = pc.is_in(log["request_id"], pa.array(last_polls.values()))
@@ -66,15 +79,24 @@ def test_a_prediction_does_not_see_its_own_poll(spark, awkward, tmp_path):
 
 def test_warming_prefers_a_habit_to_a_recent_stray(spark, awkward, tmp_path):
     def habits(log):
-        visits = [(slot, "/regular") for slot in range(100) if slot != 98] + [(s, f"/a-stray/{s}") for s in range(100)]
+        visits = [(slot, "/regular") for slot in range(100) if slot != 98] + [
+            (s, f"/a-stray/{s}") for s in range(100)
+        ]
         rows = [
-            {"request_id": number, "api_id": 1, "ts": START + timedelta(minutes=5 * slot), "request_url": url}
+            {
+                "request_id": number,
+                "api_id": 1,
+                "ts": START + timedelta(minutes=5 * slot),
+                "request_url": url,
+            }
             for number, (slot, url) in enumerate(visits)
         ]
         return pa.Table.from_pylist(rows, log.schema)
 
     folder = copy_tables(awkward.folder, tmp_path / "in", request_log=habits)
-    [chosen] = rows_of(predictive_cache_warming(spark, str(folder), str(tmp_path / "out"), per_connector=1))
+    [chosen] = rows_of(
+        predictive_cache_warming(spark, str(folder), str(tmp_path / "out"), per_connector=1)
+    )
     assert chosen[3:] == ("/regular", pytest.approx(0.95, abs=0.05), START + timedelta(minutes=500))
     backtest = Snapshots(spark, f"{tmp_path}/out/backtest").latest()
     assert sorted(rows_of(backtest)) == [("model", 1, 1), ("most_recent", 1, 0)]

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.rules import Condition, Enrichment, FieldMapping, Rule, Validation
 from feedmill.operators import custom, extraction, quality, transform
-from feedmill.plans.transform import ENTITY_FILTERS, custom_record_step, rename_fields, transform_records
+from feedmill.plans.transform import (
+    ENTITY_FILTERS,
+    custom_record_step,
+    rename_fields,
+    transform_records,
+)
 from feedmill.sources import rule_tables
 from tests.models import MODELS
 from tests.models import common as c
@@ -22,7 +27,9 @@ def records(spark, *payloads):
 
 
 def outcomes(spark, rule, *payloads):
-    result = transform.apply_entity_rules(records(spark, *payloads), {"thing": rule} if rule else {})
+    result = transform.apply_entity_rules(
+        records(spark, *payloads), {"thing": rule} if rule else {}
+    )
     return [row[3:] for row in sorted(rows_of(result))]
 
 
@@ -38,7 +45,9 @@ def test_a_rule_maps_filters_on_the_input_and_enriches(spark):
         [Enrichment("out.label", "TEMPLATE", "${out.count * 2} of ${kind}")],
     )
     good = '{"n": -2.9, "at": "2025-01-01T02:00:00+02:00", "tags": [1], "note": null, "kind": "k"}'
-    (outcome, value, _), *others = outcomes(spark, rule, good, '{"hidden": null}', '{"n": "2.5"}', "[")
+    (outcome, value, _), *others = outcomes(
+        spark, rule, good, '{"hidden": null}', '{"n": "2.5"}', "["
+    )
     assert outcome == "TRANSFORMED"
     assert json.loads(value) == {
         "out": {"count": 1, "when": {"utc": "2025-01-01T00:00:00.000Z"}, "label": "2 of k"},
@@ -46,7 +55,9 @@ def test_a_rule_maps_filters_on_the_input_and_enriches(spark):
         "note": "none",
     }
     problem = {"target": "out.count", "outcome": "UNCONVERTIBLE", "failed_text": "2.5"}
-    assert others == [("FILTERED", None, []), ("REJECTED", '{"n": "2.5"}', [problem]), ("UNREADABLE", "[", [])]
+    assert others == [
+        ("FILTERED", None, []), ("REJECTED", '{"n": "2.5"}', [problem]), ("UNREADABLE", "[", [])
+    ]
 
 
 def test_records_without_a_rule_stay_as_they_are(spark):
@@ -55,7 +66,9 @@ def test_records_without_a_rule_stay_as_they_are(spark):
 
 def test_a_rule_may_only_filter(spark):
     rule = Rule(conditions=[Condition("a", "GREATER_THAN", ["1"])])
-    assert outcomes(spark, rule, '{"a": 2}', '{"a": 1}') == [("UNCHANGED", '{"a": 2}', []), ("FILTERED", None, [])]
+    assert outcomes(spark, rule, '{"a": 2}', '{"a": 1}') == [
+        ("UNCHANGED", '{"a": 2}', []), ("FILTERED", None, [])
+    ]
 
 
 def test_unknown_types_are_refused():
@@ -69,9 +82,17 @@ def test_oversized_rule_tables_are_refused(spark):
 
 
 def test_failing_values_are_replaced_by_their_defaults(spark):
-    limits = {"a.b": Validation(max_length=2), "c": Validation(required=True), "d": Validation(pattern="x")}
-    parsed = extraction.object_records(records(spark, '{"a": {"b": "long", "z": 1}, "d": "y"}', '{"c": 1.0}'))
-    cleaned = quality.validate_fields(parsed, limits, {"d": "x"}).orderBy("record_id").select("payload")
+    limits = {
+        "a.b": Validation(max_length=2),
+        "c": Validation(required=True),
+        "d": Validation(pattern="x"),
+    }
+    parsed = extraction.object_records(
+        records(spark, '{"a": {"b": "long", "z": 1}, "d": "y"}', '{"c": 1.0}')
+    )
+    cleaned = (
+        quality.validate_fields(parsed, limits, {"d": "x"}).orderBy("record_id").select("payload")
+    )
     assert rows_of(cleaned) == [('{"a":{"b":null,"z":1},"d":"x"}',), ('{"c": 1.0}',)]
 
 
@@ -81,7 +102,10 @@ def test_stored_rules_agree_with_their_parts(spark, awkward):
 
     passing = {(name, record_id) for name, record_id, _ in MODELS["filter_records"](awkward)}
     for row in awkward.objects():
-        filtered = row.entity in ENTITY_FILTERS and (ENTITY_FILTERS[row.entity], row.record_id) not in passing
+        filtered = (
+            row.entity in ENTITY_FILTERS
+            and (ENTITY_FILTERS[row.entity], row.record_id) not in passing
+        )
         assert (result[row.record_id][1] == "FILTERED") == filtered
 
     compared = 0
@@ -110,18 +134,30 @@ def test_a_failing_processor_costs_only_the_records_at_fault(spark):
     def doubled(payloads):
         return (payloads.astype(int) * 2).astype(str)
 
-    results = evaluate(spark, lambda x: custom.run_processor(doubled, x), ["1", "two", None, "3"] * 10)
+    results = evaluate(
+        spark, lambda x: custom.run_processor(doubled, x), ["1", "two", None, "3"] * 10
+    )
     assert [result["output"] for result in results] == [b"2", None, None, b"6"] * 10
     assert [bool(result["error"]) for result in results] == [False, True, False, False] * 10
 
 
 def test_the_custom_step_accounts_for_every_record(spark, awkward, tmp_path):
     totals = custom_record_step(spark, awkward.folder, str(tmp_path))
-    assert dict(rows_of(totals.select("api_id", "records"))) == Counter(row.api_id for row in awkward.records)
+    assert (
+        dict(rows_of(totals.select("api_id", "records")))
+        == Counter(row.api_id for row in awkward.records)
+    )
     undated = sum(c.instant(c.member(row.json, "updated_at")) is None for row in awkward.records)
     size = sum(len((row.payload or "").encode()) for row in awkward.records)
-    assert rows_of(totals.agg(F.sum("rule_violations"), F.sum("bytes_in"), F.sum("failed"))) == [(undated, size, 0)]
+    assert rows_of(
+        totals.agg(F.sum("rule_violations"), F.sum("bytes_in"), F.sum("failed"))
+    ) == [(undated, size, 0)]
 
-    outputs = dict(rows_of(spark.read.parquet(f"{tmp_path}/processed").select("record_id", "output")))
+    outputs = dict(
+        rows_of(spark.read.parquet(f"{tmp_path}/processed").select("record_id", "output"))
+    )
     for row in awkward.records:
-        assert (outputs[row.record_id] and zlib.decompress(outputs[row.record_id]).decode()) == row.payload
+        assert (
+            (outputs[row.record_id] and zlib.decompress(outputs[row.record_id]).decode())
+            == row.payload
+        )

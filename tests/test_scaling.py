@@ -24,14 +24,18 @@ def plan_of(frame):
 def skewed(spark):
     """30,000 rows, a third of them under the null key."""
     with setting(spark, HOT_KEY_ROWS, 500):
-        yield spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 != 0, F.col("id") % 1000))
+        yield spark.range(30_000).withColumn(
+            "key", F.when(F.col("id") % 3 != 0, F.col("id") % 1000)
+        )
 
 
 def test_a_hot_key_is_cut_into_small_slices(skewed):
     timeline = Timeline.of(skewed, ["key"], ["id"])
     sizes = [size for _, size in rows_of(timeline.sliced.groupBy(SLICE).count())]
     assert sum(sizes) == 10_000 and max(sizes) < 1000
-    ranked = timeline.running(rank=position(), before=Previous(F.col("id"))).rows.where(F.isnull("key"))
+    ranked = timeline.running(
+        rank=position(), before=Previous(F.col("id"))
+    ).rows.where(F.isnull("key"))
     found = sorted(rows_of(ranked.select("rank", "id", "before")))
     assert found == [(n + 1, 3 * n, 3 * n - 3 if n else None) for n in range(10_000)]
 
@@ -48,7 +52,9 @@ def test_too_many_hot_keys_make_all_keys_hot(spark, skewed, monkeypatch):
 
 
 def test_a_join_with_a_large_summary_splits_its_skewed_partition(spark):
-    rows = spark.range(200_000).withColumn("key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
+    rows = spark.range(200_000).withColumn(
+        "key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id"))
+    )
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
         setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
@@ -65,17 +71,28 @@ def test_a_long_chain_is_walked_by_doubling(spark):
     links = spark.range(1500).select(
         F.lit(1).alias("run"),
         node.alias("node"),
-        F.when(F.col("id") == 1199, 700).otherwise(F.col("id") + 1).cast("string").alias("successor"),
+        F.when(F.col("id") == 1199, 700)
+        .otherwise(F.col("id") + 1)
+        .cast("string")
+        .alias("successor"),
         F.when(F.col("id") >= 100, F.col("id")).alias("start_rank"),
     )
     for hot in (HotKeys(), HotKeys(F.lit(True), 4)):
         found = sorted(rows_of(chains.walk(links, ["run"], hot).select("hop", "node", "ending")))
-        assert found == [(hop, str(hop + 100), "LOOP" if hop == 1099 else None) for hop in range(1100)]
+        assert (
+            found == [(hop, str(hop + 100), "LOOP" if hop == 1099 else None) for hop in range(1100)]
+        )
 
 
 def test_deep_families_and_long_cycles_are_resolved(spark):
-    parent = F.when(F.col("id") == 300, 599).when(F.col("id") == 600, -1).when(F.col("id") > 0, F.col("id") - 1)
-    roots = chains.find_roots(spark.range(900).select(F.col("id").alias("node"), parent.alias("parent")))
+    parent = (
+        F.when(F.col("id") == 300, 599)
+        .when(F.col("id") == 600, -1)
+        .when(F.col("id") > 0, F.col("id") - 1)
+    )
+    roots = chains.find_roots(
+        spark.range(900).select(F.col("id").alias("node"), parent.alias("parent"))
+    )
     assert sorted(rows_of(roots)) == [
         *((n, "OK", 0, n) for n in range(300)),
         *((n, "CYCLE", None, None) for n in range(300, 600)),
@@ -84,13 +101,25 @@ def test_deep_families_and_long_cycles_are_resolved(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["alert_conditions", "cache_ttl_lookup", "circuit_breaker_states", "failure_streaks", "record_offsets"]
+    "name",
+    [
+        "alert_conditions",
+        "cache_ttl_lookup",
+        "circuit_breaker_states",
+        "failure_streaks",
+        "record_offsets",
+    ],
 )
 def test_dropping_copies_and_ordering_share_one_shuffle(spark, sample, name):
-    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(jobs()[name](spark, sample.folder)), re.M)) == 1
+    assert (
+        len(re.findall(r"^\(\d+\) Exchange", plan_of(jobs()[name](spark, sample.folder)), re.M))
+        == 1
+    )
 
 
-@pytest.mark.parametrize("name", ["page_continuation", "pagination_stats", "cursor_page_walk", "snapshot_record_diff"])
+@pytest.mark.parametrize(
+    "name", ["page_continuation", "pagination_stats", "cursor_page_walk", "snapshot_record_diff"]
+)
 def test_reports_parse_each_body_once_and_shuffle_none(spark, sample, name):
     plan = plan_of(jobs()[name](spark, sample.folder))
     assert len(re.findall(r"parseJson\(concat\(\[, ", plan)) == 1

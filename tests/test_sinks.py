@@ -22,14 +22,24 @@ FIELDS = [
     Field("steps", "long", repeated=True),
 ]
 MESSAGES = [
-    {"count": -(2**63), "ratio": -1.5e-300, "label": "é" * 10_000, "flag": True, "steps": [0, 127, 128, -1]},
+    {
+        "count": -(2**63),
+        "ratio": -1.5e-300,
+        "label": "é" * 10_000,
+        "flag": True,
+        "steps": [0, 127, 128, -1],
+    },
     {"count": 2**63 - 1, "ratio": 0.0, "label": "", "flag": False, "steps": []},
     {"count": 16384, "ratio": 22.1, "label": "📦", "flag": False, "steps": [64]},
 ]
 
 
 def encoded(spark, message, values):
-    return evaluate(spark, lambda x: message.encode(Json.parsed(json_values.parse(x), x)), map(json.dumps, values))
+    return evaluate(
+        spark,
+        lambda x: message.encode(Json.parsed(json_values.parse(x), x)),
+        map(json.dumps, values),
+    )
 
 
 def test_appending_adds_only_missing_keys(spark, tmp_path):
@@ -58,7 +68,9 @@ def test_an_unfinished_snapshot_is_ignored(spark, tmp_path):
 
 def test_a_late_upsert_changes_nothing(spark, tmp_path):
     for rows in ([(1, 5, "new")], [(1, 4, "late"), (2, 1, None)], [(1, 5, "new")]):
-        stored = upsert(table(spark, rows, "id int, at int, value string"), str(tmp_path), ["id"], ["at"])
+        stored = upsert(
+            table(spark, rows, "id int, at int, value string"), str(tmp_path), ["id"], ["at"]
+        )
     assert set(rows_of(stored)) == {(1, 5, "new"), (2, 1, None)}
 
 
@@ -66,7 +78,10 @@ def test_avro_messages_decode_with_the_avro_library(spark):
     message, avro = AvroMessage("Sample", FIELDS), spark._jvm.org.apache.avro
     reader = avro.generic.GenericDatumReader(avro.Schema.Parser().parse(message.schema_text()))
     values = [*MESSAGES, dict.fromkeys(MESSAGES[0])]
-    decoders = (avro.io.DecoderFactory.get().binaryDecoder(raw, None) for raw in encoded(spark, message, values))
+    decoders = (
+        avro.io.DecoderFactory.get().binaryDecoder(raw, None)
+        for raw in encoded(spark, message, values)
+    )
     assert [json.loads(reader.read(None, decoder).toString()) for decoder in decoders] == values
 
 
@@ -75,7 +90,9 @@ def test_protobuf_messages_equal_those_of_the_protobuf_library(spark):
     factory = pytest.importorskip("google.protobuf.message_factory")
     file = descriptors.FileDescriptorProto(name="sample.proto")
     declared = file.message_type.add(name="Sample")
-    for number, (field, kind) in enumerate(zip(FIELDS, ("INT64", "DOUBLE", "STRING", "BOOL", "INT64")), 1):
+    for number, (field, kind) in enumerate(
+        zip(FIELDS, ("INT64", "DOUBLE", "STRING", "BOOL", "INT64")), 1
+    ):
         label = "LABEL_REPEATED" if field.repeated else "LABEL_OPTIONAL"
         declared.field.add(name=field.name, number=number, type=f"TYPE_{kind}", label=label)
     sample = factory.GetMessages([file])["Sample"]
@@ -86,15 +103,23 @@ def test_protobuf_messages_equal_those_of_the_protobuf_library(spark):
 
 def test_messages_for_kafka(spark):
     schema = "topic string, key string, value string, source_url string, source_offset string"
-    rows = kafka.message_rows(table(spark, [("t", None, '{"fax":null}', "https://h.example", None)], schema))
-    assert rows_of(rows) == [("t", None, b'{"fax":null}', [{"key": "source.url", "value": b"https://h.example"}])]
+    rows = kafka.message_rows(
+        table(spark, [("t", None, '{"fax":null}', "https://h.example", None)], schema)
+    )
+    assert rows_of(rows) == [
+        ("t", None, b'{"fax":null}', [{"key": "source.url", "value": b"https://h.example"}])
+    ]
 
 
 def test_dead_letters_for_kafka(spark, sample):
-    failed = failures.failed_responses(RESPONSES.read(spark, sample.folder), CONFIGS.read(spark, sample.folder))
+    failed = failures.failed_responses(
+        RESPONSES.read(spark, sample.folder), CONFIGS.read(spark, sample.folder)
+    )
     rows = rows_of(kafka.dead_letter_rows(failures.dead_letters(failed, "error_category")))
     assert rows
     for topic, key, value, headers in rows:
         letter = json.loads(value)
-        assert (topic, key.decode()) == (letter["connector_name"] + "-dlq", letter["error_category"])
+        assert (
+            (topic, key.decode()) == (letter["connector_name"] + "-dlq", letter["error_category"])
+        )
         assert {"key": "dlq.error.category", "value": key} in headers

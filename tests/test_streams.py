@@ -32,12 +32,14 @@ def feed(spark, table, increments, start, folder, **options):
         ("stream_chain_join", "append"),
     ],
 )
-def test_a_crash_within_a_batch_loses_and_doubles_nothing(spark, awkward, tmp_path, monkeypatch, name, step):
+def test_a_crash_within_a_batch_loses_and_doubles_nothing(
+    spark, awkward, tmp_path, monkeypatch, name, step
+):
     whole_step = getattr(Batch, step)
 
     def crash_after_step(batch, *arguments):
         result = whole_step(batch, *arguments)
-        if batch.number == 1:
+        if batch.number > 0:
             raise OSError("A power cut, made up for the test.")
         return result
 
@@ -57,7 +59,14 @@ def test_copies_in_a_later_batch_are_dropped(spark, sample, tmp_path, horizon):
     def start(stream, run):
         return records.split_dead_letters(stream, configs, run)
 
-    feed(spark, RECORDS, [rows.where("record_id % 2 = 0"), rows], start, tmp_path, copy_horizon=horizon)
+    feed(
+        spark,
+        RECORDS,
+        [rows.where("record_id % 2 = 0"), rows],
+        start,
+        tmp_path,
+        copy_horizon=horizon,
+    )
     found = spark.read.parquet(f"{tmp_path}/out/messages").select("record_id")
     assert_same_rows(rows_of(found), [(row.record_id,) for row in sample.records])
 
@@ -67,7 +76,7 @@ def test_rows_behind_their_key_are_set_aside(spark, awkward, tmp_path):
     early = log.where(F.col("ts") < awkward.requests[1000].ts)
     feed(spark, REQUESTS, [early, log], requests.track_breakers, tmp_path)
     states = Snapshots(spark, f"{tmp_path}/out/breakers").latest()
-    columns = "api_id", "breaker_state", "times_opened", "blocked_requests", "last_opened_at"
+    columns = "api_id", "breaker_state", "times_opened", "blocked_requests", "opened_at"
     assert_same_rows(rows_of(states.select(*columns)), MODELS["stream_breaker"](awkward))
     behind = early.agg(F.countDistinct("request_id") - F.countDistinct("api_id")).first()[0]
     assert spark.read.parquet(f"{tmp_path}/out/out_of_order").count() == behind
@@ -75,7 +84,10 @@ def test_rows_behind_their_key_are_set_aside(spark, awkward, tmp_path):
 
 def test_identities_are_forgotten_after_their_window(spark, sample, tmp_path):
     jobs()["stream_record_dedup"](spark, sample.folder, str(tmp_path), batches=2)
-    times = [time for (time,) in rows_of(Snapshots(spark, f"{tmp_path}/recent").latest().select("emitted_at"))]
+    times = [
+        time
+        for (time,) in rows_of(Snapshots(spark, f"{tmp_path}/recent").latest().select("emitted_at"))
+    ]
     assert max(times) - min(times) < timedelta(hours=1) < max(times) - sample.records[0].emitted_at
 
 
@@ -84,8 +96,12 @@ def test_a_job_can_follow_the_files_of_its_table(spark, sample, tmp_path):
     for part in (log.where("request_id % 2 = 0"), log):
         part.write.mode("append").parquet(f"{folder}/request_log.parquet")
         found = jobs()["stream_metrics"](spark, folder, f"{tmp_path}/out", batches=0)
-    assert_same_rows(rows_of(found), rows_of(jobs()["stream_metrics"](spark, sample.folder, batches=0)))
-    assert found.agg(F.sum(F.col("requests") + F.col("late_rows"))).first()[0] == len(sample.requests)
+    assert_same_rows(
+        rows_of(found), rows_of(jobs()["stream_metrics"](spark, sample.folder, batches=0))
+    )
+    assert (
+        found.agg(F.sum(F.col("requests") + F.col("late_rows"))).first()[0] == len(sample.requests)
+    )
 
 
 def test_batches_of_a_stateful_stream_can_split_skewed_joins(spark, sample, tmp_path):

@@ -1,6 +1,7 @@
 """Building blocks for expressions over arrays and structs."""
 
 from collections.abc import Callable, Mapping
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,12 +19,12 @@ def first_match(items: Column, matches: Callable[[Column], Column]) -> Column:
 
 def as_struct(fields: Mapping[str, Column]) -> Column:
     """Named columns as one struct."""
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.named_struct(*chain.from_iterable((F.lit(name), fields[name]) for name in fields))
 
 
 def entry(name: Column, value: Column) -> Column:
     """A `(name, value)` struct, the form of headers, URL parameters and the like."""
-    return F.named_struct(F.lit("name"), name, F.lit("value"), value)
+    return as_struct({"name": name, "value": value})
 
 
 def last_per_name(entries: Column) -> Column:

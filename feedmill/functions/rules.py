@@ -123,13 +123,10 @@ class FieldMapping:
         no_text = F.lit(None).cast("string")
 
         def result(outcome: str, value: Column, failed_text: Column = no_text) -> Column:
-            return F.struct(
-                F.lit(outcome).alias("outcome"),
-                value.alias("value"),
-                failed_text.alias("failed_text"),
-            )
+            fields = {"outcome": F.lit(outcome), "value": value, "failed_text": failed_text}
+            return as_struct(fields)
 
-        def judge(converted: Column) -> Column:
+        def assess(converted: Column) -> Column:
             value = converted
             if self.template is not None:
                 value = render(self.template, Scope(variables={"value": converted}))
@@ -146,7 +143,7 @@ class FieldMapping:
                     verdict = verdict.when(broken, result("INVALID", default))
             return verdict.otherwise(result("MAPPED", value))
 
-        return bind(CONVERSIONS[self.type][1](found), judge)
+        return bind(CONVERSIONS[self.type][1](found), assess)
 
 
 @dataclass(frozen=True)
@@ -244,7 +241,7 @@ class Rule:
 
     def results(self, document: Json) -> Column:
         """The results of all mappings, for `output` and `problems` to share."""
-        return F.struct(*(m.apply(document).alias(f"m{i}") for i, m in enumerate(self.mappings)))
+        return as_struct({f"m{i}": m.apply(document) for i, m in enumerate(self.mappings)})
 
     def output(self, results: Column, document: Json) -> dict[str, Column]:
         """The top-level fields of the output. Templates can name targets and source paths."""

@@ -26,9 +26,7 @@ MINUTE_FAILURE_ONE_IN = 20
 SUSTAINED_MINUTES = {"LATENCY_HIGH": 3, "ERROR_RATE_HIGH": 2}
 
 
-def running_figures(
-    log: DataFrame, hot: HotKeys | None = None, resume_from: DataFrame | None = None
-) -> DataFrame:
+def running_figures(log: DataFrame, resume_from: DataFrame | None = None) -> DataFrame:
     """Each distinct request with its API's figures so far.
 
     These are `requests`, `failures`, `total_ms` over the `timed` requests, and the current `streak`
@@ -49,7 +47,7 @@ def running_figures(
         rows = rows.unionByName(resume_from, allowMissingColumns=True)
     failures = F.col("failures")
     return (
-        Timeline.of(rows, ["api_id"], REQUEST_ORDER, hot)
+        Timeline.of(rows, ["api_id"], REQUEST_ORDER, HotKeys.find(log, ["api_id"]))
         .running(
             **{name: Total(F.col(name)) for name in ("requests", "failures", "total_ms", "timed")}
         )
@@ -84,13 +82,9 @@ def conditions(figures: DataFrame) -> DataFrame:
     )
 
 
-def raised(
-    candidates: DataFrame, hot: HotKeys | None = None, pause: timedelta = SUPPRESSION
-) -> DataFrame:
+def raised(candidates: DataFrame, pause: timedelta = SUPPRESSION) -> DataFrame:
     """The `conditions` that are raised: one per API and type, then none for the pause."""
-    thinned = thin(
-        candidates.drop("observed"), ["api_id", "alert_type"], *REQUEST_ORDER, pause, hot
-    )
+    thinned = thin(candidates.drop("observed"), ["api_id", "alert_type"], *REQUEST_ORDER, pause)
     return thinned.where(F.col("kept_id") == F.col("request_id")).drop("kept_id")
 
 

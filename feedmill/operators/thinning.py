@@ -15,12 +15,7 @@ from feedmill.session import materialize
 
 
 def thin(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    row_id: str,
-    pause: timedelta,
-    hot: HotKeys | None = None,
+    rows: DataFrame, keys: Sequence[str], time: str, row_id: str, pause: timedelta
 ) -> DataFrame:
     """Add `kept_id`: a kept row's own id, or that of the kept row which suppresses it.
 
@@ -30,7 +25,7 @@ def thin(
     micros = pause // timedelta(microseconds=1)
     if micros <= 0:
         raise ValueError("The pause must be positive.")
-    hot = hot or HotKeys.find(rows, keys)
+    hot = HotKeys.find(rows, keys)
     ordinary, busy = hot.split(rows.withColumn("_at", F.unix_micros(time)))
     timeline = Timeline.of(ordinary, keys, ["_at", row_id], HotKeys())
     thinned = (

@@ -4,18 +4,37 @@ An ordinary key is handled by one window. A hot key is cut into consecutive slic
 gets its own window and is then corrected by a summary of the slices before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedmill.functions.arrays import as_struct
 from feedmill.operators.skew import HotKeys
 from feedmill.session import materialize
 
+# A hot row's key and slice number as one struct, so that windows and joins share a shuffle.
 SLICE = "_slice"
 
 
+class Running(Protocol):
+    """A running aggregate that can be computed slice by slice."""
+
+    def within(self, window: WindowSpec) -> Column:
+        """Its value from the rows of one key or slice alone."""
+
+    def summary(self, order: Sequence[str]) -> Column:
+        """The aggregate that tells later slices all they need to know about a slice."""
+
+    def carried(self, summary: str, window: WindowSpec) -> Column:
+        """The combined summaries of a key's earlier slices."""
+
+    def merge(self, own: Column, carried: Column) -> Column:
+        """Its value over the whole key."""
+
+
 @dataclass(frozen=True, eq=False)
 class Total:
     """The sum of a value up to and including the row, 0 while there is none."""
@@ -91,6 +110,7 @@ class Timeline:
             # Range borders are sampled anew by every job, so the slices must be stored.
             ranges = sliced.dropDuplicates(identity).repartitionByRange(hot.slices, *identity)
             sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+            sliced = sliced.withColumn(SLICE, F.struct(*keys, SLICE))
         return cls(
             tuple(keys), tuple(order), ordinary.repartition(*keys).dropDuplicates(identity), sliced
         )
@@ -107,27 +127,27 @@ class Timeline:
         sliced = None if self.sliced is None else self.sliced.withColumns(columns)
         return replace(self, whole=self.whole.withColumns(columns), sliced=sliced)
 
-    def running(self, **aggregates: Total | Latest) -> "Timeline":
+    def running(self, **aggregates: Running) -> "Timeline":
         """Add one column per running aggregate."""
         whole = self._windowed(self.whole, self.keys, aggregates)
         if self.sliced is None:
             return replace(self, whole=whole)
 
-        group = [*self.keys, SLICE]
-        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
-        carried = F.struct(*(a.carried(name, slices).alias(name) for name, a in aggregates.items()))
+        slices = Window.partitionBy(*(F.col(SLICE)[key] for key in self.keys)).orderBy(SLICE)
+        carried = as_struct({name: a.carried(name, slices) for name, a in aggregates.items()})
         carry = (
-            self.sliced.groupBy(*group)
+            self.sliced.groupBy(SLICE)
             .agg(*(a.summary(self.order).alias(name) for name, a in aggregates.items()))
-            .select(F.struct(*group).alias("_group"), carried.alias("_carried"))
+            .select(SLICE, carried.alias("_carried"))
         )
         merged = {n: a.merge(F.col(n), F.col("_carried")[n]) for n, a in aggregates.items()}
-        same_slice = [F.col(name).eqNullSafe(F.col("_group")[name]) for name in group]
-        own = self._windowed(self.sliced, group, aggregates)
-        sliced = own.join(carry, same_slice).withColumns(merged).drop("_group", "_carried")
+        own = self._windowed(self.sliced, [SLICE], aggregates)
+        sliced = own.join(carry, SLICE).withColumns(merged).drop("_carried")
         return replace(self, whole=whole, sliced=sliced)
 
-    def _windowed(self, rows: DataFrame, group: Sequence[str], aggregates: dict) -> DataFrame:
+    def _windowed(
+        self, rows: DataFrame, group: Sequence[str], aggregates: Mapping[str, Running]
+    ) -> DataFrame:
         window = Window.partitionBy(*group).orderBy(*self.order)
         return rows.withColumns({name: a.within(window) for name, a in aggregates.items()})
 

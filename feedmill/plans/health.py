@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.operators import alerts, health, streaks
-from feedmill.operators.skew import HotKeys
 from feedmill.session import materialize, output_folder
 from feedmill.sinks.tables import publish
 from feedmill.sources.tables import CONFIGS, REQUESTS
@@ -30,7 +29,7 @@ def connector_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_health_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each connector by a vote of its APIs on errors, latency and their failure streak."""
+    """Grade each connector by a vote of its APIs on errors, latency and their failure streak."""
     return health.connector_votes(REQUESTS.read(spark, data_dir), CONFIGS.read(spark, data_dir))
 
 
@@ -52,8 +51,8 @@ def alert_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish as `alerts` one alert per API and type every 15 minutes, in batches of ten."""
     log = REQUESTS.read(spark, data_dir)
-    hot = HotKeys.find(log, ["api_id"])
-    raised = materialize(alerts.raised(alerts.conditions(alerts.running_figures(log, hot)), hot))
+    candidates = materialize(alerts.conditions(alerts.running_figures(log)))
+    raised = materialize(alerts.raised(candidates))
     batched = alerts.in_batches(raised, CONFIGS.read(spark, data_dir))
     return publish(batched, f"{output_folder(spark, output_dir)}/alerts")
 

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.functions.times import MICROS_PER_MINUTE, period_start
 from feedmill.operators import alerts, breaker, throttling
-from feedmill.operators.skew import HotKeys
 from feedmill.operators.timeline import last_rows
 from feedmill.operators.traffic import REQUEST_ORDER, failed
 from feedmill.session import materialize
@@ -57,12 +56,11 @@ def raise_alerts(log: DataFrame, run: StreamRun) -> StreamingQuery:
     def handle(batch: Batch) -> None:
         reached, last_alerts = batch.state("figures"), batch.state("last_alerts")
         fresh = batch.rows_after(batch.rows, reached, API, REQUEST_ORDER)
-        hot = HotKeys.find(batch.rows, API)
-        figures = materialize(alerts.running_figures(fresh, hot, _resumed(reached)))
+        figures = materialize(alerts.running_figures(fresh, _resumed(reached)))
         candidates = alerts.conditions(_new(figures))
         if last_alerts is not None:
             candidates = candidates.unionByName(_resumed(last_alerts), allowMissingColumns=True)
-        raised = batch.append("alerts", _new(alerts.raised(candidates, hot)), identity)
+        raised = batch.append("alerts", _new(alerts.raised(candidates)), identity)
         raised = raised if last_alerts is None else raised.unionByName(last_alerts)
         batch.save_state("last_alerts", last_rows(raised, ["api_id", "alert_type"], REQUEST_ORDER))
         batch.save_state("figures", last_rows(figures.drop("resumed"), API, REQUEST_ORDER))

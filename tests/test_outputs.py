@@ -15,7 +15,7 @@ from feedmill.operators import failures
 from feedmill.sinks.tables import Snapshots
 from tests.models import MODELS, aes
 from tests.models import common as c
-from tests.models.pages import Protected, odata_link
+from tests.models.pages import Protected, odata_link, same_json
 from tests.support import assert_same_rows, copy_tables, rows_of, run_job
 
 JOBS = jobs()
@@ -231,3 +231,54 @@ def test_dumps_are_landed_once_and_bad_lines_are_kept(run, written, tmp_path):
         [(1, '{"cut\r\n 📦', None, day, 9), (2, "", [], day, 9), (3, None, None, day, 9)],
     )
     assert sorted(written("unreadable_lines", "line")) == sorted((text,) for text in bad)
+
+
+def test_the_sensor_feed_accounts_for_every_reading(run, written, awkward):
+    kept = run("sensor_feed_transform").count()
+    read = sum(row.entity == "reading" for row in awkward.records)
+    objects = len(awkward.objects("reading"))
+    assert written("counts", "*") == [(read, objects - kept, read - objects, kept)]
+
+
+def test_the_order_feed_keeps_what_it_cannot_use(run, written, awkward):
+    run("order_feed_transform")
+    pages = {page.response_id: page for page in awkward.pages_where("entity", "order")}
+    strays = [
+        (i, n) for i in pages for n, item in enumerate(pages[i].items) if not isinstance(item, dict)
+    ]
+    assert_same_rows(written("stray_records", "response_id", "record_seq"), strays)
+    sources = {"order_id": "id", "order_date": "updated_at", "amount": "total_price"}
+    problems = written("orders", "response_id", "record_seq", F.inline("problems"))
+    assert problems
+    for response_id, seq, target, _, failed_text in problems:
+        assert same_json(
+            c.parse(failed_text), c.parse(c.text(pages[response_id].items[seq][sources[target]]))
+        )
+
+
+def test_leads_are_nested_json_with_their_nulls(run, tmp_path):
+    run("lead_feed_transform")
+    files = (tmp_path / "out" / "leads").glob("*.json")
+    people = [
+        json.loads(line)["person"] for file in files for line in file.read_text().splitlines()
+    ]
+    assert {tuple(person["name"]) for person in people} == {("given", "family")}
+    assert None in {person["name"]["family"] for person in people}
+
+
+def test_binary_messages_have_their_schema_beside_them(run, written, awkward, tmp_path):
+    run("avro_record_sink")
+    schema = json.loads((tmp_path / "out" / "Reading.avsc").read_text())
+    assert [field["name"] for field in schema["fields"]] == [
+        "id", "sensor_id", "temperature", "status"
+    ]
+    assert set(written("quarantine", "reason")) <= {
+        ("NO_PAYLOAD",), ("DATA_FORMAT",), ("NOT_AN_OBJECT",)
+    }
+
+
+def test_the_start_check_sorts_revisions_and_counts_codes(run, written):
+    revisions = rows_of(run("connector_start_check"))
+    assert len(written("refused", "revision")) == sum(not row[4] for row in revisions)
+    codes = Counter(code for _, _, errors, warnings, _ in revisions for code in errors + warnings)
+    assert dict(written("counts", "code", "violations")) == codes

@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedmill.functions import paths
-from feedmill.functions.arrays import bind
+from feedmill.functions.arrays import as_struct, bind
 from feedmill.functions.text import to_integer, to_number
 
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
@@ -247,6 +247,18 @@ def skeleton(text: Column) -> Column:
     return F.regexp_replace(emptied, _NEXT_NUMBER, r"$1\0")
 
 
+def depth(text: Column) -> Column:
+    """How many containers of valid JSON lie within each other at most."""
+    brackets = F.regexp_replace(text, rf'"{_STRING_REST}|[^"\[\]{{}}]++', "")
+
+    def count(seen: Column, bracket: Column) -> Column:
+        still_open = seen["open"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return as_struct({"open": still_open, "most": F.greatest(still_open, seen["most"])})
+
+    start = as_struct({"open": F.lit(0), "most": F.lit(0)})
+    return F.aggregate(F.split(brackets, ""), start, count)["most"]
+
+
 def canonical(value: Column) -> Column:
     """JSON text that is equal for equal VARIANTs, whatever the notation of their numbers."""
     # Only numbers that came with an exponent are doubles, and only those print with `.0` or `E`.

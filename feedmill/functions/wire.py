@@ -154,4 +154,4 @@ def _little_endian(double: Column) -> Column:
 
 
 def _joined(items: Column, item_bytes: Encoder) -> Column:
-    return F.aggregate(items, F.lit(b""), lambda done, item: F.concat(done, item_bytes(item)))
+    return F.unhex(F.array_join(F.transform(items, lambda item: F.hex(item_bytes(item))), ""))

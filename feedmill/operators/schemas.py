@@ -143,8 +143,7 @@ def _all_values(document: Json) -> Column:
         "found": F.array().cast("array<struct<field_path: string, json_type: string>>"),
         "level": F.array(node(F.lit(""), document.value)),
     }
-    # No document has more levels below its root than it has opening brackets.
-    levels = F.sequence(F.lit(0), F.regexp_count(document.source, F.lit(r"[\[{]")))
+    levels = F.sequence(F.lit(0), json_values.depth(document.source))
     return F.aggregate(levels, as_struct(start), descend)["found"]
 
 

@@ -149,6 +149,11 @@ def test_skeleton_keeps_names_and_types(spark):
     assert_cases(spark, json_values.skeleton, cases)
 
 
+def test_depth_ignores_brackets_in_strings(spark):
+    cases = {"1": 0, "{}": 1, '{"[[": [{}, {}, ["]"]], "b": {}}': 3}
+    assert_cases(spark, json_values.depth, cases)
+
+
 def test_pointer_tokens_survive_escaping(spark):
     assert_cases(spark, paths.escape_token, {"a/b~1": "a~1b~01"})
     assert_cases(spark, paths.unescape_token, {"a~1b~01": "a/b~1"})

@@ -58,7 +58,8 @@ class AvroMessage:
             {
                 "name": field.name,
                 "type": [
-                    "null", {"type": "array", "items": field.type} if field.repeated else field.type
+                    "null",
+                    {"type": "array", "items": field.type} if field.repeated else field.type,
                 ],
                 "default": None,
             }

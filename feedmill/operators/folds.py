@@ -57,32 +57,42 @@ def fold(timeline: Timeline, **machines: Machine) -> Timeline:
         for name, machine in machines.items()
         if name not in timeline.whole.columns
     }
-    replay = partial(_replay, machines)
-    whole = timeline.whole.withColumns(blank)
-    whole = _in_order(whole, timeline.keys, timeline.order).mapInArrow(replay, whole.schema)
+    whole = _replayed(timeline.whole.withColumns(blank), timeline.keys, timeline.order, machines)
     if timeline.sliced is None:
         return replace(timeline, whole=whole)
 
-    group, order = (*timeline.keys, SLICE), timeline.order
     sliced = timeline.sliced.withColumns(blank)
-    states = sliced.select(*group, *machines).schema
-    needed = dict.fromkeys(
-        [*states.names, *order, *(c for m in machines.values() for c in m.inputs)]
-    )
+    entries = _entry_states(sliced, timeline.keys, timeline.order, machines)
+    seeded = sliced.unionByName(entries.withColumn(_ENTRY, F.lit(True)), allowMissingColumns=True)
+    replayed = _replayed(seeded, [SLICE], [F.desc(_ENTRY), *timeline.order], machines)
+    return replace(timeline, whole=whole, sliced=replayed.where(F.isnull(_ENTRY)).drop(_ENTRY))
+
+
+def _replayed(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    machines: Mapping[str, Machine],
+) -> DataFrame:
+    return _in_order(rows, group, order).mapInArrow(partial(_replay, machines), rows.schema)
+
+
+def _entry_states(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], machines: Mapping[str, Machine]
+) -> DataFrame:
+    """One row per slice but a key's first, with the states from which it resumes."""
+    group = [*keys, SLICE]
+    inputs = [column for machine in machines.values() for column in machine.inputs]
+    state_schema = sliced.select(*group, *machines).schema
     digest_schema = StructType(
-        [StructField(f.name, BinaryType()) if f.name in machines else f for f in states]
+        [StructField(f.name, BinaryType()) if f.name in machines else f for f in state_schema]
     )
     digests = (
-        sliced.select(*needed)
-        .groupBy(*group)
+        sliced.select(*dict.fromkeys([*group, *machines, *order, *inputs]))
+        .groupBy(SLICE)
         .applyInArrow(lambda table: _digest(machines, group, order, table), digest_schema)
     )
-    entries = _in_order(digests, timeline.keys, [SLICE]).mapInArrow(
-        partial(_enter, machines), states
-    )
-    seeded = sliced.unionByName(entries.withColumn(_ENTRY, F.lit(True)), allowMissingColumns=True)
-    replayed = _in_order(seeded, group, [F.desc(_ENTRY), *order]).mapInArrow(replay, seeded.schema)
-    return replace(timeline, whole=whole, sliced=replayed.where(F.isnull(_ENTRY)).drop(_ENTRY))
+    return _in_order(digests, keys, [SLICE]).mapInArrow(partial(_enter, machines), state_schema)
 
 
 def _in_order(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -91,6 +101,7 @@ def _in_order(rows: DataFrame, group: Sequence[str], order: Sequence[Column | st
 
 
 def _replay(machines: Mapping[str, Machine], batches: Batches) -> Batches:
+    """Step through sorted rows. A group's first row starts afresh or brings its own state."""
     carried = dict.fromkeys(machines)
     for batch in batches:
         firsts = pc.indices_nonzero(batch[_FIRST]).to_pylist()
@@ -113,6 +124,7 @@ def _replay(machines: Mapping[str, Machine], batches: Batches) -> Batches:
 def _digest(
     machines: Mapping[str, Machine], group: Sequence[str], order: Sequence[str], table: pa.Table
 ) -> pa.Table:
+    """One slice as one row: per machine, the state that it brings, if any, and its digest."""
     rows = table.sort_by([(name, "ascending") for name in order]).combine_chunks().to_batches()[0]
     result = table.select(group).slice(0, 1)
     for name, machine in machines.items():

@@ -103,11 +103,10 @@ def quarantined(classified: DataFrame, key: Column | None = None) -> DataFrame:
     With a key, a body that may hold ruled fields is encrypted as a whole.
     """
     rejected = classified.where("rejected").withColumnRenamed("outcome", "reason")
-    rows = (
-        rejected.withColumn("sealed", F.lit(False))
-        if key is None
-        else protection.seal_whole(rejected, "body", key)
-    )
+    if key is None:
+        rows = rejected.withColumn("sealed", F.lit(False))
+    else:
+        rows = protection.seal_whole(rejected, "body", key)
     return rows.select(*_QUARANTINE_COLUMNS).dropDuplicates(["response_id"])
 
 

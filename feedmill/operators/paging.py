@@ -285,7 +285,7 @@ def with_next_url(page_rows: DataFrame) -> DataFrame:
     following = (
         F.when(odata | (kind == "LINK_HEADER"), by_link)
         .when(kind.isin(*COUNTED_TYPES), by_number)
-        .when(kind == "CURSOR", by_cursor)
+        .when((kind == "CURSOR") | (F.col("offset_mode") == "CURSOR_PAGINATION"), by_cursor)
     )
     return computed_once(page_rows, "next_url", following)
 

@@ -22,7 +22,8 @@ PAID_ORDERS = Rule(
     ],
     conditions=[Condition("status", "EQUALS", ["paid"])],
     enrichments=[
-        Enrichment("source_system", "CONSTANT", "shop"), Enrichment("ingested_at", "TIMESTAMP")
+        Enrichment("source_system", "CONSTANT", "shop"),
+        Enrichment("ingested_at", "TIMESTAMP"),
     ],
 )
 

@@ -7,7 +7,7 @@ handles just the files that were added since. For a stream that keeps running, c
 `feedmill.streaming` with an interval.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,7 +121,12 @@ def stream_throttle(
     """Run all four rate limiters over a stream of requests, and return their verdicts."""
     configs = CONFIGS.read(spark, data_dir)
     replay = _Replay(spark, data_dir, output_dir, batches)
-    replay.play(REQUESTS, "ts", lambda stream, run: requests.throttle(stream, configs, run))
+    replay.play(
+        REQUESTS,
+        "ts",
+        lambda stream, run: requests.throttle(stream, configs, run),
+        requests.THROTTLE_COLUMNS,
+    )
     return replay.sink(
         "verdicts",
         "request_id BIGINT, api_id BIGINT, fixed_allowed BOOLEAN, sliding_allowed BOOLEAN,"
@@ -137,7 +142,7 @@ def stream_breaker(
 ) -> DataFrame:
     """Track each API's circuit breaker over a stream of requests, and return the final states."""
     replay = _Replay(spark, data_dir, output_dir, batches)
-    replay.play(REQUESTS, "ts", requests.track_breakers)
+    replay.play(REQUESTS, "ts", requests.track_breakers, requests.BREAKER_COLUMNS)
     return replay.state("breakers").select(
         "api_id",
         "breaker_state",
@@ -155,7 +160,7 @@ def stream_alert_dedup(
 ) -> DataFrame:
     """Raise alerts from a stream of requests, at most one per API and type every 15 minutes."""
     replay = _Replay(spark, data_dir, output_dir, batches)
-    replay.play(REQUESTS, "ts", requests.raise_alerts)
+    replay.play(REQUESTS, "ts", requests.raise_alerts, requests.ALERT_COLUMNS)
     schema = "request_id BIGINT, alert_type STRING, api_id BIGINT, ts TIMESTAMP, severity STRING"
     return replay.sink("alerts", schema).withColumnRenamed("ts", "raised_at")
 
@@ -168,11 +173,13 @@ def stream_metrics(
 ) -> DataFrame:
     """Keep five-minute figures per API over a stream of requests, counting late rows apart."""
     replay = _Replay(spark, data_dir, output_dir, batches)
-    replay.play(REQUESTS, "logged_at", requests.measure)
+    replay.play(REQUESTS, "logged_at", requests.measure, requests.METRIC_COLUMNS)
     return requests.window_totals(spark.read.parquet(f"{replay.run.output_dir}/metrics"))
 
 
 class _Replay:
+    """The folders of one streaming job, and the way its input reaches it."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -188,20 +195,28 @@ class _Replay:
         self.run = StreamRun(out, progress_dir or f"{out}/progress", copy_horizon=horizon)
 
     def play(
-        self, table: Table, by: str, start: Callable[[DataFrame, StreamRun], StreamingQuery]
+        self,
+        table: Table,
+        by: str,
+        start: Callable[[DataFrame, StreamRun], StreamingQuery],
+        columns: Sequence[str] = ("*",),
     ) -> None:
+        """Run a stream over the table, in increments ordered `by` a column, until it is through."""
         if not self.batches:
             # The braces make a pattern, which a stream accepts for a lone file as well as a folder.
             own_files = f"{self.data_dir}/{{{table.name}.parquet}}"
             start(table.stream(self.spark, own_files), self.run).awaitTermination()
             return
         inbox = f"{self.run.progress_dir}/inbox"
-        for _ in arrivals(table.read(self.spark, self.data_dir), by, inbox, self.batches):
+        rows = table.read(self.spark, self.data_dir).select(*columns)
+        for _ in arrivals(rows, by, inbox, self.batches):
             start(table.stream(self.spark, inbox), self.run).awaitTermination()
 
     def sink(self, name: str, columns: str) -> DataFrame:
+        """Some columns of a sink, over all batches."""
         schema = StructType.fromDDL(columns)
         return read_files(self.spark, f"{self.run.output_dir}/{name}", schema).select(*schema.names)
 
     def state(self, name: str) -> DataFrame:
+        """A state table as the last batch left it."""
         return Snapshots(self.spark, f"{self.run.output_dir}/{name}").latest()

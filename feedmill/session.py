@@ -16,22 +16,28 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-DEFAULT_SETTINGS = {
+# Settings that are fixed once a session has started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site per expression dominates the time to build a rule's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream checkpoints in every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# Settings that apply unless the cluster or the caller has made a choice.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     # A megabyte of shuffled JSON is seconds of work, so small shuffles should still use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Listing a few hundred topic folders is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
-    # Streams remember more row ids than fit on the heap, and checkpoint in every batch.
+    # Streams remember more row ids than fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -42,7 +48,11 @@ def build_session(
     builder = SparkSession.builder.appName("feedmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map=DEFAULT_SETTINGS | REQUIRED_SETTINGS | (settings or {})).getOrCreate()
+    spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return prepare(spark)
 
 
 def prepare(spark: SparkSession) -> SparkSession:

@@ -12,7 +12,7 @@ from functools import partial
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,7 @@ from feedmill.functions import retries
 from feedmill.functions.errors import is_success
 from feedmill.functions.numbers import ceil_div, positive_or
 from feedmill.functions.paging import announced_total
+from feedmill.functions.urls import append_param
 from feedmill.operators import paging
 from feedmill.operators.extraction import PAGE_ORDER, body, parse_bodies, with_config
 from feedmill.operators.throttling import DEFAULT_RATE_PER_SECOND
@@ -42,7 +43,8 @@ _CALL = ("api_id", "run_id", "parent_value", "http_method")
 def calling(send: Sender, tasks: int | None = None) -> Transport:
     """A transport that calls `send` on the executors, where a client and its credentials go.
 
-    A lost executor repeats its requests, so they must be safe to repeat.
+    A lost executor repeats its requests, so they must be safe to repeat. Links come from the APIs,
+    so `send` should check a URL's host before it adds credentials.
     """
 
     def transport(requests: DataFrame) -> DataFrame:
@@ -79,26 +81,15 @@ def replaying(responses: DataFrame) -> Transport:
 def crawl(requests: DataFrame, configs: DataFrame, transport: Transport, folder: str) -> DataFrame:
     """Follow each request to its last page, and return the final responses as `api_responses` rows.
 
-    `requests` has `api_id` and `request_url`, and `parent_value` for child APIs. Each starts a run.
-    `folder` receives every attempt, the failed ones that were retried included.
+    `requests` has `api_id` and `request_url`, and may have the `params` of a restart plan or the
+    `parent_value` of a child call. Each request starts a run. `folder` receives every attempt, the
+    failed ones that were retried included; take a new one for each crawl.
     """
     spark = requests.sparkSession
-    if "parent_value" not in requests.columns:
-        requests = requests.withColumn("parent_value", F.lit(None).cast("string"))
-    wave = (
-        with_config(requests.select("api_id", "request_url", "parent_value").distinct(), configs)
-        .withColumn("run_id", F.xxhash64(F.lit(folder), "api_id", "request_url", "parent_value"))
-        .select(*_CALL, "request_url")
-        .withColumns(
-            {
-                "page_no": F.lit(0),
-                "retry_count": F.lit(0),
-                "delay_ms": F.lit(0.0),
-                "leads_on": F.lit(True),
-            }
-        )
+    wave, waves = _first_wave(requests, configs), Snapshots(spark, folder)
+    wave = wave.withColumn(
+        "run_id", F.xxhash64(F.lit(folder), "api_id", "request_url", "parent_value")
     )
-    waves = Snapshots(spark, folder)
     for number in count():
         answered = waves.publish(_judged(transport(wave), configs), version=number)
         attempts = spark.read.schema(answered.schema).parquet(*waves.complete())
@@ -114,6 +105,39 @@ def crawl(requests: DataFrame, configs: DataFrame, transport: Transport, folder:
             return final.to(StructType.fromDDL(RESPONSES.schema))
 
 
+def _first_wave(requests: DataFrame, configs: DataFrame) -> DataFrame:
+    """Requests with their parameters in the URL. A counted API is also told its page size."""
+    optional = {
+        "params": F.array().cast("array<string>"), "parent_value": F.lit(None).cast("string")
+    }
+    given = requests.withColumns(
+        {name: blank for name, blank in optional.items() if name not in requests.columns}
+    )
+
+    def with_param(url: Column, param: Column) -> Column:
+        name, value = (F.url_encode(F.get(F.split(param, "=", 2), side)) for side in (0, 1))
+        return append_param(url, name, value)
+
+    url = F.col("request_url")
+    counted = F.col("pagination_type").isin(*paging.COUNTED_TYPES) & (F.col("page_size") > 0)
+    sized = F.when(counted, paging.numbered_url(url, paging.requested_page())).otherwise(url)
+    return (
+        with_config(given, configs)
+        .withColumn("request_url", F.aggregate("params", url, with_param))
+        .select(
+            "api_id",
+            "parent_value",
+            "http_method",
+            sized.alias("request_url"),
+            F.lit(0).alias("page_no"),
+            F.lit(0).alias("retry_count"),
+            F.lit(0.0).alias("delay_ms"),
+            F.lit(True).alias("leads_on"),
+        )
+        .distinct()
+    )
+
+
 def _judged(answers: DataFrame, configs: DataFrame) -> DataFrame:
     """Answers with an id and, as `delay_ms`, the wait before their retry; null for final ones."""
     status, attempt = F.col("status_code"), F.col("retry_count")

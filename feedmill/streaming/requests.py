@@ -15,6 +15,12 @@ WINDOW_MICROS = 5 * MICROS_PER_MINUTE
 LATE_AFTER_MICROS = 10 * MICROS_PER_MINUTE
 API = ("api_id",)
 
+# Spark cannot see which columns a batch handler uses, so each stream selects its own.
+THROTTLE_COLUMNS = (*API, *REQUEST_ORDER, "status_code")
+BREAKER_COLUMNS = (*THROTTLE_COLUMNS, "error_class", "error_message")
+ALERT_COLUMNS = (*THROTTLE_COLUMNS, "duration_ms")
+METRIC_COLUMNS = (*ALERT_COLUMNS, "logged_at")
+
 
 def throttle(log: DataFrame, configs: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append the verdicts of all four limiters to `verdicts`; `limiters` carries their state."""
@@ -30,7 +36,7 @@ def throttle(log: DataFrame, configs: DataFrame, run: StreamRun) -> StreamingQue
         )
         batch.save_state("limiters", last_rows(judged.drop("resumed"), API, REQUEST_ORDER))
 
-    return run.start(log.select(*API, *REQUEST_ORDER, "status_code"), handle)
+    return run.start(log.select(*THROTTLE_COLUMNS), handle)
 
 
 def track_breakers(log: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -41,9 +47,7 @@ def track_breakers(log: DataFrame, run: StreamRun) -> StreamingQuery:
         fresh = batch.rows_after(batch.rows, reached, API, REQUEST_ORDER)
         batch.save_state("breakers", breaker.current_states(fresh, reached))
 
-    return run.start(
-        log.select(*API, *REQUEST_ORDER, "status_code", "error_class", "error_message"), handle
-    )
+    return run.start(log.select(*BREAKER_COLUMNS), handle)
 
 
 def raise_alerts(log: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -65,7 +69,7 @@ def raise_alerts(log: DataFrame, run: StreamRun) -> StreamingQuery:
         batch.save_state("last_alerts", last_rows(raised, ["api_id", "alert_type"], REQUEST_ORDER))
         batch.save_state("figures", last_rows(figures.drop("resumed"), API, REQUEST_ORDER))
 
-    return run.start(log.select(*API, *REQUEST_ORDER, "status_code", "duration_ms"), handle)
+    return run.start(log.select(*ALERT_COLUMNS), handle)
 
 
 def measure(log: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -80,7 +84,7 @@ def measure(log: DataFrame, run: StreamRun) -> StreamingQuery:
     def handle(batch: Batch) -> None:
         sums = batch.rows.groupBy("api_id", window).agg(
             F.count_if(~late).alias("requests"),
-            F.count_if(~late & F.col("failed")).alias("failures"),
+            F.count_if(~late & failed()).alias("failures"),
             F.sum(duration).alias("total_ms"),
             F.count(duration).alias("timed"),
             F.max(duration).alias("max_ms"),
@@ -88,8 +92,7 @@ def measure(log: DataFrame, run: StreamRun) -> StreamingQuery:
         )
         batch.append("metrics", sums, ["api_id", "window_start"])
 
-    needed = log.select("request_id", "api_id", "ts", "logged_at", "duration_ms", failed())
-    return run.start_distinct(needed, "request_id", "logged_at", handle)
+    return run.start_distinct(log.select(*METRIC_COLUMNS), "request_id", "logged_at", handle)
 
 
 def window_totals(metrics: DataFrame) -> DataFrame:

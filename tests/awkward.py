@@ -63,7 +63,14 @@ USUAL_VALUES = {
         *('"2025-02-30T00:00:00Z"', '"2025-05-13 22:00:00Z"', '"2025-05-13T22:00:00"'),
     ),
     "status": (
-        '"paid"', '"paid"', '"active"', '"active"', '"New"', '"Qualified"', '"void"', '"Paid "'
+        '"paid"',
+        '"paid"',
+        '"active"',
+        '"active"',
+        '"New"',
+        '"Qualified"',
+        '"void"',
+        '"Paid "',
     ),
     "total_price": ("600.25", "100", '"750"'),
     "currency": ('"EUR"', '"usd"', '"USD"'),

@@ -101,7 +101,8 @@ def odata_link(page):
     api = page.api
     link = link_in(page, api.next_link_field) or link_in(page, api.delta_link_field)
     for link_type, name in (
-        ("NEXTLINK", api.skip_token_param), ("DELTALINK", api.delta_token_param)
+        ("NEXTLINK", api.skip_token_param),
+        ("DELTALINK", api.delta_token_param),
     ):
         if found := re.search(re.escape(name) + "=([^&]+)", link or ""):
             return link, link_type, name, first(c.decode(found[1]), found[1])
@@ -211,7 +212,11 @@ def checked_ingest(t):
             for i, item in enumerate(good)
         }
         yield (
-            api.api_id, len(records), len(records) - len(good), len(good) - len(groups), len(groups)
+            api.api_id,
+            len(records),
+            len(records) - len(good),
+            len(good) - len(groups),
+            len(groups),
         )
 
 
@@ -233,7 +238,9 @@ def multi_api_error_policy(t):
 def category(row):
     status, message = row.status_code or 0, (row.error_message or "").lower()
     network = row.error_class in (
-        "ConnectException", "SocketTimeoutException", "UnknownHostException"
+        "ConnectException",
+        "SocketTimeoutException",
+        "UnknownHostException",
     )
     illegal = row.error_class in ("IllegalArgumentException", "IllegalStateException")
     tests = [
@@ -479,7 +486,7 @@ def next_page_requests(t):
             url = odata_target(page)
         elif api.pagination_type == "LINK_HEADER":
             url = resolved(link_header_target(page), page)
-        elif api.pagination_type == "CURSOR":
+        elif api.pagination_type == "CURSOR" or api.offset_mode == "CURSOR_PAGINATION":
             own = text(c.at_pointer(page.json, api.next_page_pointer))
             cursor = own if api.next_page_pointer else usual_cursors[page.response_id]
             url = cursor and with_params(page.request_url, cursor=cursor, limit=size)

@@ -145,7 +145,13 @@ def lead_feed_transform(t):
                 "contact": {"email": lead["email"], "phone": lead["phone"]},
             }
             yield (
-                row.record_id, row.api_id, lead["id"], lead["status"], person, "customer_data", ANY
+                row.record_id,
+                row.api_id,
+                lead["id"],
+                lead["status"],
+                person,
+                "customer_data",
+                ANY,
             )
 
 
@@ -528,7 +534,10 @@ def encrypted_join(t):
     )
     for address in filter(None, leads.keys() & orders.keys()):
         yield (
-            aes.seal(address), leads[address], len(orders[address]), orders[address][-1].emitted_at
+            aes.seal(address),
+            leads[address],
+            len(orders[address]),
+            orders[address][-1].emitted_at,
         )
 
 

@@ -96,7 +96,10 @@ def throttle_leaky_bucket(t):
 @model
 def stream_throttle(t):
     limiters = (
-        window_verdicts(t, False), window_verdicts(t, True), token_verdicts(t), leaky_verdicts(t)
+        window_verdicts(t, False),
+        window_verdicts(t, True),
+        token_verdicts(t),
+        leaky_verdicts(t),
     )
     for row, *verdicts in zip(t.requests, *limiters):
         yield row.request_id, row.api_id, *(verdict[1] for verdict in verdicts)
@@ -131,7 +134,9 @@ def is_counted(row):
     if row.status_code is not None:
         return row.status_code == 429 or row.status_code >= 500
     network = row.error_class in (
-        "ConnectException", "SocketTimeoutException", "UnknownHostException"
+        "ConnectException",
+        "SocketTimeoutException",
+        "UnknownHostException",
     )
     return network or re.search("connection|timeout", (row.error_message or "").lower())
 
@@ -296,7 +301,8 @@ def dedup_requests(t):
         )
         address = re.split("[?#]", row.request_url)[0]
         return (
-            row.api_id, f"{c.first(row.http_method, 'GET').upper()}:{address}{pairs and '?'}{pairs}"
+            row.api_id,
+            f"{c.first(row.http_method, 'GET').upper()}:{address}{pairs and '?'}{pairs}",
         )
 
     return [

@@ -40,7 +40,18 @@ def parsed(text):
 def test_only_whole_texts_are_valid(spark):
     valid = ["null", " 1 ", '"a"', "\n[]\t", '{"a": 1, "a": 2}', "1e5"]
     invalid = [
-        None, "", " ", "{} x", "{}{}", "1, 2", "1] [2", "[1,]", "01", "NaN", "{'a': 1}", '"a\nb"'
+        None,
+        "",
+        " ",
+        "{} x",
+        "{}{}",
+        "1, 2",
+        "1] [2",
+        "[1,]",
+        "01",
+        "NaN",
+        "{'a': 1}",
+        '"a\nb"',
     ]
     assert_cases(
         spark,

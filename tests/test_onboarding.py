@@ -31,6 +31,7 @@ def connector(path, pagination, **more):
         "api1.http.response.data.json.pointer": "/data",
         "api1.retry.backoff.ms": "1",
         "api1.max.retries": "2",
+        "api1.http.request.parameters": "shelf = a b",
         "pagination.type": pagination,
         "pagination.page.size": "2",
     } | more
@@ -51,10 +52,12 @@ def shop(api_id, method, url):
     start = int(params.get("offset") or params.get("cursor") or 2 * int(params.get("page", 1)) - 2)
     size = {"/counted": 11, "/endless": 1000}.get(path, 5)
     page, more = {"data": [{"id": i} for i in range(start, min(start + 2, size))]}, start + 2 < size
+    if params.get("shelf") != "a b":
+        return 400, [], None
     if path == "/down":
         raise ConnectionRefusedError("Connection refused")
     extras = {"/counted": {"total": size}, "/cursors": {"nextCursor": start + 2 if more else None}}
-    link = f'<?offset={start + 2 if more else 2}>; rel="next"'
+    link = f'<?shelf=a+b&offset={start + 2 if more else 2}>; rel="next"'
     return 200, [("Link", link)], json.dumps(page | extras.get(path, {}))
 
 

@@ -270,10 +270,15 @@ def test_binary_messages_have_their_schema_beside_them(run, written, awkward, tm
     run("avro_record_sink")
     schema = json.loads((tmp_path / "out" / "Reading.avsc").read_text())
     assert [field["name"] for field in schema["fields"]] == [
-        "id", "sensor_id", "temperature", "status"
+        "id",
+        "sensor_id",
+        "temperature",
+        "status",
     ]
     assert set(written("quarantine", "reason")) <= {
-        ("NO_PAYLOAD",), ("DATA_FORMAT",), ("NOT_AN_OBJECT",)
+        ("NO_PAYLOAD",),
+        ("DATA_FORMAT",),
+        ("NOT_AN_OBJECT",),
     }
 
 

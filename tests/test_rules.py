@@ -56,7 +56,9 @@ def test_a_rule_maps_filters_on_the_input_and_enriches(spark):
     }
     problem = {"target": "out.count", "outcome": "UNCONVERTIBLE", "failed_text": "2.5"}
     assert others == [
-        ("FILTERED", None, []), ("REJECTED", '{"n": "2.5"}', [problem]), ("UNREADABLE", "[", [])
+        ("FILTERED", None, []),
+        ("REJECTED", '{"n": "2.5"}', [problem]),
+        ("UNREADABLE", "[", []),
     ]
 
 
@@ -67,7 +69,8 @@ def test_records_without_a_rule_stay_as_they_are(spark):
 def test_a_rule_may_only_filter(spark):
     rule = Rule(conditions=[Condition("a", "GREATER_THAN", ["1"])])
     assert outcomes(spark, rule, '{"a": 2}', '{"a": 1}') == [
-        ("UNCHANGED", '{"a": 2}', []), ("FILTERED", None, [])
+        ("UNCHANGED", '{"a": 2}', []),
+        ("FILTERED", None, []),
     ]
 
 

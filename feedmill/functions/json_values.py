@@ -235,7 +235,7 @@ class Json:
 
     def _from_source(self, finish: str) -> Column:
         marked = F.regexp_replace(
-            F.ltrim(self.source, F.lit(" \t\r\n")), _NEXT_NUMBER, f'$1"{_MARK}$2"'
+            F.btrim(self.source, F.lit(" \t\r\n")), _NEXT_NUMBER, f'$1"{_MARK}$2"'
         )
         steps = paths.as_column(self.path)["steps"]
         return F.call_function("aggregate", steps, marked, F.expr(_MOVE_IN_TEXT), F.expr(finish))

@@ -117,12 +117,11 @@ class FieldMapping:
 
         The outcome is MAPPED, MISSING, JSON_NULL, UNCONVERTIBLE or INVALID.
         """
-        found = document[self.source]
+        found, nothing = document[self.source], F.lit(None)
         spark_type = CONVERSIONS[self.type][0] if self.template is None else "string"
-        default, nothing = F.lit(self.default).try_cast(spark_type), F.lit(None).cast(spark_type)
-        no_text = F.lit(None).cast("string")
+        default = nothing if self.default is None else F.lit(self.default).try_cast(spark_type)
 
-        def result(outcome: str, value: Column, failed_text: Column = no_text) -> Column:
+        def result(outcome: str, value: Column, failed_text: Column = nothing) -> Column:
             fields = {"outcome": F.lit(outcome), "value": value, "failed_text": failed_text}
             return as_struct(fields)
 
@@ -130,20 +129,20 @@ class FieldMapping:
             value = converted
             if self.template is not None:
                 value = render(self.template, Scope(variables={"value": converted}))
-            verdict = F.when(~found.exists, result("MISSING", default)).when(
-                ~found.has_value, result("JSON_NULL", default if self.default_on_null else nothing)
-            )
-            if self.type != "string":
-                verdict = verdict.when(
-                    F.isnull(converted), result("UNCONVERTIBLE", nothing, found.text)
-                )
+            for_null = default if self.default_on_null else nothing
+            verdict = F.when(F.isnull(found.value), result("MISSING", default))
+            verdict = verdict.when(F.is_variant_null(found.value), result("JSON_NULL", for_null))
+            if self.type not in ("string", "boolean", "json"):
+                failure = result("UNCONVERTIBLE", nothing, found.text)
+                verdict = verdict.when(F.isnull(converted), failure)
             if self.validation != Validation():
-                text = value.cast("string")
+                text, invalid = value.cast("string"), result("INVALID", default)
                 for broken in self.validation.violations(text, text.try_cast("double")).values():
-                    verdict = verdict.when(broken, result("INVALID", default))
+                    verdict = verdict.when(broken, invalid)
             return verdict.otherwise(result("MAPPED", value))
 
-        return bind(CONVERSIONS[self.type][1](found), assess)
+        typed = f"struct<outcome: string, value: {spark_type}, failed_text: string>"
+        return bind(self.convert(document), assess).cast(typed)
 
 
 @dataclass(frozen=True)

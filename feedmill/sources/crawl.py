@@ -25,6 +25,7 @@ from feedmill.operators import paging
 from feedmill.operators.extraction import PAGE_ORDER, body, parse_bodies, with_config
 from feedmill.operators.throttling import DEFAULT_RATE_PER_SECOND
 from feedmill.operators.timeline import last_rows
+from feedmill.session import materialize
 from feedmill.sinks.tables import Snapshots
 from feedmill.sources.tables import RESPONSES
 
@@ -99,7 +100,7 @@ def crawl(requests: DataFrame, configs: DataFrame, transport: Transport, folder:
         retried = answered.where(F.isnotnull("delay_ms")).withColumn(
             "retry_count", F.col("retry_count") + 1
         )
-        wave = retried.select(*wave.columns).unionByName(unseen)
+        wave = materialize(retried.select(*wave.columns).unionByName(unseen))
         if wave.isEmpty():
             final = attempts.where(F.isnull("delay_ms")).withColumn("request_headers", F.lit(None))
             return final.to(StructType.fromDDL(RESPONSES.schema))

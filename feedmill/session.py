@@ -38,6 +38,8 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No stream here emits on a watermark, so old ids can wait for the next batch with data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

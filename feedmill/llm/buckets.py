@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feedmill.llm.vectors import first_equal, mix, runs, stable_order
+from feedmill.llm.vectors import first_equal, mix, runs, stable_order, totals
 
 PACKED = "bucket BIGINT, records BINARY"
+COUNT = np.dtype([("key", "<i8"), ("count", "<i8")])
 
 # How many records a task handles at a time, on either side of a shuffle.
 RECORDS = 1 << 19
@@ -143,3 +144,43 @@ def shared_prints(
             yield pack(bucket_of(records["owner"], count), records)
 
     return gathered(gathered(rows.mapInArrow(send, PACKED)).mapInArrow(sift, PACKED))
+
+
+def tallies(keys: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Count 64-bit keys within a task, into portions of distinct keys and their counts."""
+    counted = (tuple(np.unique_counts(part)) for (part,) in pooled((own,) for own in keys))
+    return (totals(part.view(np.int64), counts) for part, counts in pooled(counted))
+
+
+def summed(payloads: Iterable[pa.Buffer]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and total counts of any number of packed rows of `COUNT` records."""
+    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for more in decode_portions(payloads, COUNT):
+        keys, counts = totals(np.append(keys, more["key"]), np.append(counts, more["count"]))
+    return keys, counts
+
+
+def added_up(rows: DataFrame) -> DataFrame:
+    """The total `count` of each `key` in packed rows of `COUNT` records."""
+
+    def add_up(batches: Batches) -> Batches:
+        for _, payloads in payloads_by_bucket(batches):
+            yield pa.record_batch(list(summed(payloads)), COUNT.names)
+
+    return gathered(rows).mapInArrow(add_up, "key BIGINT, count BIGINT")
+
+
+def count_keys(
+    rows: DataFrame, keys: Callable[[Batches], Iterable[tuple]], expected: float
+) -> DataFrame:
+    """The total `count` of each 64-bit `key`; `keys` turns batches of `rows` into `tallies`.
+
+    `expected` is a generous guess at the number of distinct keys.
+    """
+    count = bucket_count(expected)
+
+    def send(batches: Batches) -> Batches:
+        for found, counts in keys(batches):
+            yield pack(bucket_of(found, count), records_of(COUNT, found, counts))
+
+    return added_up(rows.mapInArrow(send, PACKED))

@@ -20,6 +20,11 @@ NO_ID = 2**63 - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test items of a data folder: `item_id`, of any type, and `text`."""
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
 def doc_id() -> Column:
     """A document's id, never null."""
     return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
@@ -59,10 +64,16 @@ def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     return rows.join(facts.hint("shuffle_hash"), ["id", "key"], how)
 
 
+def stored_bytes(docs: DataFrame) -> int:
+    """The size of the files that a table is read from, as far as Spark knows it."""
+    leaves = docs._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    return sum(size for size in sizes if size < 1 << 62)
+
+
 def spread(docs: DataFrame) -> DataFrame:
     """Deal a table over the cores if it is too small for Spark to split its files."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores, size = docs.sparkSession.sparkContext.defaultParallelism, stored_bytes(docs)
     return docs.repartition(min(cores, size >> 18)) if 1 << 19 <= size < cores << 22 else docs
 
 
@@ -98,3 +109,10 @@ def scratch(spark: SparkSession) -> Iterator[Keep]:
     finally:
         made = spark._jvm.org.apache.hadoop.fs.Path(folder)
         made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as the full URI that Spark takes it for, so that tasks can open it by themselves."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.makeQualified(location).toUri().toASCIIString()

@@ -1,10 +1,114 @@
 """Each operator applied to a whole table of documents, with a compact row of results for each."""
 
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.llm import repeats, spans
+from feedmill.llm import (
+    corpus,
+    decontamination,
+    divergence,
+    jaccard,
+    languages,
+    licenses,
+    packing,
+    repeats,
+    shards,
+    spans,
+    token_files,
+)
 from feedmill.llm.corpus import DOCUMENTS
+from feedmill.llm.ngram_model import NgramModel
+from feedmill.llm.tokens import Encoder, tokenizer_file
+from feedmill.session import output_folder
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in ten consecutive words of a benchmark item."""
+    docs, benchmark = DOCUMENTS.read(spark, data_dir), corpus.read_benchmark(spark, data_dir)
+    return decontamination.find_contamination(docs, benchmark, window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.array_size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.array_size("spans").cast("bigint").alias("n_spans"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share nine tenths of their three-word shingles."""
+    return jaccard.similar_groups(DOCUMENTS.read(spark, data_dir), width=3, threshold=0.9)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each document by its counts, and by its distance to the languages of the corpus."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return divergence.judge(docs, divergence.references(docs)).select(
+        "doc_id", *counts, "base_failed", "kept", "reference_lang", "character_distance", "word_distance"
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens that each mirror the mixture of sources."""
+    encoder = Encoder(spark, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1)
+    pieces = packing.pack(DOCUMENTS.read(spark, data_dir), encoder, window=2048)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
+def balanced_shards(spark: SparkSession, path: str, count: int = 8) -> DataFrame:
+    """Deal the shards at `path` into `count` of equal size, and list where each document lies."""
+    shards.reshard(spark, path, count)
+    return shards.read_shards(spark, path).select(
+        "doc.doc_id",
+        "size",
+        F.crc32(F.coalesce("doc.text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, learning from three quarters of them."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), corpus.held_out(folds=4, fold=2)
+    found = languages.identify(docs, languages.LanguageModel.fit(docs.where(~held_out)))
+    n_spans = F.array_size("spans").cast("bigint").alias("n_spans")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_spans)
+
+
+def token_file_digests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the token ids of all documents as Parquet, and checksum each one's from the files."""
+
+    def checksums(column: pa.Array) -> pa.Array:
+        ids, bounds = column.values.to_numpy().astype("<u4"), column.offsets.to_pylist()
+        return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
+
+    path = output_folder(spark, output_dir)
+    encoder = Encoder(spark, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=2)
+    token_files.write_tokens(DOCUMENTS.read(spark, data_dir), path, encoder)
+    checksum = F.arrow_udf(checksums, "BIGINT")("ids").alias("ids_crc32")
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", checksum)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences whose notices each document holds."""
+    return licenses.scan_licenses(DOCUMENTS.read(spark, data_dir)).select(
+        "doc_id",
+        (F.array_size("matches") > 0).alias("has_license"),
+        F.array_join("licenses", ",").alias("licenses"),
+        F.array_size("matches").cast("bigint").alias("n_matches"),
+        F.array_max("matches.containment").alias("best_containment"),
+    )
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +120,20 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score every document with a trigram model that has learned from six sevenths of them."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), corpus.held_out(folds=7, fold=2)
+    model = NgramModel.fit(docs.where(~held_out), output_dir)
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )

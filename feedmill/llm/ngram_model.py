@@ -100,7 +100,7 @@ class NgramModel:
         if not 0 <= word_ids < ID_MASK:
             raise ValueError(f"There must be fewer than {ID_MASK} word ids.")
         spark, texts = docs.sparkSession, corpus.spread(docs).select("text")
-        path = corpus.qualified(spark, output_folder(spark, path))
+        path = output_folder(spark, path)
 
         def count_words(batches: Batches) -> Iterator[tuple]:
             return buckets.tallies(_tokens(block)[0] for _, block in blocks(batches))
@@ -125,7 +125,6 @@ class NgramModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NgramModel":
         """The model that `fit` wrote to `path`."""
-        path = corpus.qualified(spark, path)
         total, distinct, least, shard_tokens = spark.read.parquet(f"{path}/settings").first()
         words = spark.read.parquet(f"{path}/words")
         named = words.where(F.col("count") >= least).toArrow()
@@ -209,6 +208,7 @@ class NgramModel:
     def _trigram_costs(self, texts: DataFrame) -> DataFrame:
         """The total `cost` of each `owner`'s trigrams."""
         spark, path, shared = texts.sparkSession, self.path, self._vocabulary
+        uri = corpus.qualified(spark, path)
         owner_buckets = buckets.bucket_count(corpus.stored_bytes(texts) / 100)
 
         def ask(batches: Batches) -> Batches:
@@ -232,7 +232,7 @@ class NgramModel:
                 unigram_costs = cost_of(shared.value["unigrams"])
                 for shard, payloads in buckets.payloads_by_bucket(batches):
                     has_file = filled[shard // 8] >> shard % 8 & 1
-                    trie = Trie.open(_shard_file(path, shard)) if has_file else None
+                    trie = Trie.open(_shard_file(uri, shard)) if has_file else None
                     for asked in buckets.decode_portions(payloads, _QUESTION):
                         asked = asked.take(np.argsort(asked["gram"]))
                         grams = np.ascontiguousarray(asked["gram"])
@@ -249,12 +249,13 @@ class NgramModel:
         return buckets.added_up(answers).toDF("owner", "cost")
 
 
-def _shard_file(path: str, shard: int) -> str:
-    return f"{path}/trie/{shard // 1000}/{shard}.bin"
+def _shard_file(uri: str, shard: int) -> str:
+    return f"{uri}/trie/{shard // 1000}/{shard}.bin"
 
 
 def _built_shards(texts: DataFrame, path: str, shared: Broadcast) -> DataFrame:
     """Count all trigrams and write each shard's trie; a row per `shard` tells its size."""
+    uri = corpus.qualified(texts.sparkSession, path)
 
     def count(batches: Batches) -> Batches:
         vocabulary = _Vocabulary(**shared.value)
@@ -267,7 +268,7 @@ def _built_shards(texts: DataFrame, path: str, shared: Broadcast) -> DataFrame:
             grams, counts = buckets.summed(payloads)
             order = np.argsort(grams)
             trie = Trie.estimate(grams[order], counts[order], shared.value["unigrams"])
-            size = trie.save(_shard_file(path, shard))
+            size = trie.save(_shard_file(uri, shard))
             yield pa.record_batch({"shard": [shard], "trigrams": [len(grams)], "bytes": [size]})
 
     counts = buckets.gathered(texts.mapInArrow(count, PACKED))

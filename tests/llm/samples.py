@@ -79,3 +79,8 @@ def frame(spark, rows, partitions=3):
 def unordered(rows):
     """Rows as tuples in an order that does not depend on the one they came in."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def lower_ascii(text):
+    """The text with A to Z lower-cased; null is empty."""
+    return (text or "").encode().lower().decode()

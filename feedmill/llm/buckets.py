@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feedmill.llm.vectors import first_equal, mix, runs, stable_order, totals
+from feedmill.llm.vectors import first_equal, mix, reuse_freed_memory, runs, stable_order, totals
 
 PACKED = "bucket BIGINT, records BINARY"
 COUNT = np.dtype([("key", "<i8"), ("count", "<i8")])
@@ -55,6 +55,7 @@ def gathered(rows: DataFrame) -> DataFrame:
 
 def payloads_by_bucket(batches: Batches) -> Iterator[tuple[int, Iterator[pa.Buffer]]]:
     """Each bucket of gathered rows with the packed records of those rows."""
+    reuse_freed_memory()
     rows = (
         (bucket, payload.as_buffer())
         for batch in batches

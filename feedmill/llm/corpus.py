@@ -17,6 +17,11 @@ DOCUMENTS = Table(
 # Stands for a null doc_id, so that such documents can be joined and sort after all others.
 NO_ID = 2**63 - 1
 
+# A row is a whole document, so Spark's usual batches would take tens of megabytes in every worker.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -64,6 +69,14 @@ def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     return rows.join(facts.hint("shuffle_hash"), ["id", "key"], how)
 
 
+def prepared(spark: SparkSession) -> SparkSession:
+    """The session with small batches, unless the cluster or the caller has chosen their size."""
+    for name, value in _SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return prepare(spark)
+
+
 def stored_bytes(docs: DataFrame) -> int:
     """The size of the files that a table is read from, as far as Spark knows it."""
     leaves = docs._jdf.queryExecution().optimizedPlan().collectLeaves()
@@ -73,14 +86,14 @@ def stored_bytes(docs: DataFrame) -> int:
 
 def spread(docs: DataFrame) -> DataFrame:
     """Deal a table over the cores if it is too small for Spark to split its files."""
-    cores, size = docs.sparkSession.sparkContext.defaultParallelism, stored_bytes(docs)
+    cores, size = prepared(docs.sparkSession).sparkContext.defaultParallelism, stored_bytes(docs)
     return docs.repartition(min(cores, size >> 18)) if 1 << 19 <= size < cores << 22 else docs
 
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each write in the block as soon as it has ended."""
-    before = prepare(spark).conf.get(_SHUFFLE_CLEANUP)
+    before = prepared(spark).conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield

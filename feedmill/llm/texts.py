@@ -6,7 +6,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from feedmill.llm.vectors import ODD, bounds_of, limbs, mix, owners_of, portions, ranges
+from feedmill.llm.vectors import (
+    ODD,
+    bounds_of,
+    limbs,
+    mix,
+    owners_of,
+    portions,
+    ranges,
+    reuse_freed_memory,
+)
 
 # Arrays derived from this much text stay in the processor's cache.
 BLOCK_BYTES = 1 << 18
@@ -91,6 +100,7 @@ class Block:
 
     def split(self, limit: int = BLOCK_BYTES) -> Iterator[tuple[slice, "Block"]]:
         """Blocks of whole texts, each of at most `limit` bytes or of one text, with their rows."""
+        reuse_freed_memory()
         for rows in portions(self.bounds, limit):
             bounds = self.bounds[rows.start : rows.stop + 1]
             yield rows, Block(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])

@@ -6,6 +6,8 @@ tokenizer that encodes a probe text differently that way is given whole texts in
 """
 
 import os
+import re
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -24,6 +26,15 @@ _CACHE_SLOTS = 1 << 22
 _CACHE_IDS = 1 << 23
 _WORDS_PER_CALL = 64
 
+# The Latin, Greek and Cyrillic letters end here. No two of them combine into one.
+_SIMPLE_LETTERS_END = 0x530
+_NOT_SIMPLE = "\uffff"
+_is_simple = re.compile(f" ?[A-{chr(_SIMPLE_LETTERS_END - 1)}]+").fullmatch
+
+_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_MARKS = np.isin(np.arange(256), list(b'!"#$%&)*,.:;?'))
+# The first bytes of most accented Latin and Cyrillic letters, and of the signs × and ÷.
+_LETTER_LEADS = np.isin(np.arange(256), [0xC3, 0xC5, 0xD0, 0xD1])
 # The last but one byte of each space character beyond ASCII.
 _IN_WIDE_SPACES = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
@@ -42,8 +53,12 @@ class Encoder:
     def __init__(self, spark: SparkSession, path: str, end_id: int, plain_specials: bool = False):
         settings = Path(path).read_text(encoding="utf-8"), plain_specials
         trial = _WordCache(*settings)
-        by_word, _ = trial.encode(Block.of(pa.array([_PROBE])))
-        self.by_word = by_word.tolist() == trial.whole([_PROBE])[0]
+        added = (token.content for token in trial.tokenizer.get_added_tokens_decoder().values())
+        marks = (f"a{mark}b" for mark in string.punctuation)
+        letters = (f"{chr(code)}," for code in range(0xC0, _SIMPLE_LETTERS_END))
+        probe = " ".join([_PROBE, *marks, *letters, *added])
+        by_word, _ = trial.encode(Block.of(pa.array([probe])))
+        self.by_word = by_word.tolist() == trial.whole([probe])[0]
         self.end_id = end_id
         largest = max(end_id, *trial.tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if largest < 1 << 16 else "<u4")
@@ -56,28 +71,30 @@ class Encoder:
         if "cache" not in state:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["cache"] = _WordCache(*state["settings"])
-        for batch, block in blocks(batches, 1 << 19):
+        for batch, block in blocks(batches):
             if self.by_word:
                 ids, bounds = state["cache"].encode(block)
             else:
                 each = state["cache"].whole(batch["text"].fill_null("").to_pylist())
-                ids, bounds = _flat(each), bounds_of([len(own) for own in each])
+                ids = np.array([token for own in each for token in own], np.int32)
+                bounds = bounds_of([len(own) for own in each])
             yield batch, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
-def _flat(lists: list[list[int]]) -> np.ndarray:
-    return np.array([item for own in lists for item in own], np.int32)
-
-
 def _word_starts(block: Block) -> np.ndarray:
-    """Cut at each text, where white space begins, and at a comma or full stop after a letter."""
+    """Cut at each text and where white space begins, and part a word from line breaks and marks."""
     data = block.data
     cuts = np.zeros(len(data) + 1, bool)
-    blank = (data == 32) | (data == 10)
-    cuts[1:-1] = blank[1:] & (data[:-1] > 32)
-    cuts[1:-1] |= (data[1:] | 2 == 46) & ((data[:-1] | 32) - np.uint8(97) < 26)
-    unsure = np.flatnonzero(cuts[2:-1] & (data[1:-1] > 127))
-    cuts[unsure + 2] = ~_IN_WIDE_SPACES[data[unsure]]
+    np.logical_and(data[1:] == 32, data[:-1] - np.uint8(33) < 94, out=cuts[1:-1])
+
+    rare = np.flatnonzero((data[2:] < 64) > cuts[2:-1]) + 2
+    own, before, earlier = data[rare], data[rare - 1], data[rare - 2]
+    after_letter = _LETTERS[before] | _LETTER_LEADS[earlier] & (before | 32 != 0xB7)
+    after_word = (before > 32) & ((before < 128) | ~_IN_WIDE_SPACES[earlier])
+    cuts[rare] = _MARKS[own] & after_letter | ((own == 32) | (own == 10)) & after_word
+
+    lines = rare[cuts[rare] & (own == 10) & (rare < len(data) - 1)] + 1
+    cuts[lines] |= _LETTERS[data[lines]] | _LETTER_LEADS[data[lines]]
     cuts[block.bounds] = True
     return np.flatnonzero(cuts)
 
@@ -90,14 +107,7 @@ class _WordCache:
         self.tokenizer.encode_special_tokens = plain_specials
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        # The tokens that end a word or, if none is marked so, that begin with a space or newline.
-        self.suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        vocabulary = self.tokenizer.get_vocab()
-        self.at_edge = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.at_edge[list(vocabulary.values())] = [
-            token.endswith(self.suffix) if self.suffix else token.startswith(("Ġ", "Ċ"))
-            for token in vocabulary
-        ]
+        self.spelling = self._letter_spellings()
         # A slot holds a hash, and the start and length of its ids as the halves of a number.
         self.slots = np.zeros((_CACHE_SLOTS, 2), np.int64)
         self.ids, self.used = np.zeros(_CACHE_IDS, np.int32), 0
@@ -114,13 +124,14 @@ class _WordCache:
         hashes = hash_pieces(block.padded(), cuts[:-1], np.diff(cuts)).view(np.int64)
         slots = hashes & _CACHE_SLOTS - 1
         held = self.slots.take(slots, axis=0)
+        missed = np.flatnonzero(held[:, 0] != hashes)
         # A word whose slot is taken has a second one, from which it may push another word.
-        taken = np.flatnonzero((held[:, 0] != hashes) & (held[:, 0] != 0))
+        taken = missed[held[missed, 0] != 0]
         slots[taken] = hashes[taken] >> 32 & _CACHE_SLOTS - 1
         held[taken] = self.slots.take(slots[taken], axis=0)
 
         places = held[:, 1]
-        if len(missed := np.flatnonzero(held[:, 0] != hashes)):
+        if len(missed := missed[held[missed, 0] != hashes[missed]]):
             firsts, numbers = numbered(hashes[missed])
             new, raw = missed[firsts], block.data.tobytes()
             edges = zip(cuts[new].tolist(), cuts[new + 1].tolist())
@@ -128,33 +139,52 @@ class _WordCache:
             self.slots[slots[new]] = np.column_stack([hashes[new], learned])
             places[missed] = learned[numbers]
         lengths = places & 0xFFFFFFFF
-        ids = self.ids[ranges(places >> 32, lengths)]
+        ids = self.ids.take(ranges(places >> 32, lengths))
         return ids, bounds_of(lengths)[np.searchsorted(cuts, block.bounds)]
 
+    def _letter_spellings(self) -> list[str]:
+        """How the tokenizer hands each simple letter, and the space before a word, to its model.
+
+        Words of just those can go straight to the model, which takes a third of the time. The table
+        is all `_NOT_SIMPLE` for a tokenizer that does more to a word than respell its letters.
+        """
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        table, none = ([_NOT_SIMPLE] * _SIMPLE_LETTERS_END for _ in range(2))
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if splitter is None or any(token.content.strip().isalpha() for token in added):
+            return none
+
+        def spelled(text: str) -> list[str]:
+            text = text if normalizer is None else normalizer.normalize_str(text)
+            return [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+        for code in range(_SIMPLE_LETTERS_END):
+            if chr(code).isalpha() and len(pieces := spelled(f"a{chr(code)}a")) == 1:
+                table[code] = pieces[0][1:-1]
+        letters = "".join(chr(code) for code, own in enumerate(table) if own != _NOT_SIMPLE)
+        table[32] = "".join(spelled(" a"))[:-1]
+        words = (letters, f" {letters[::-1]}")
+        return table if all(spelled(word) == [word.translate(table)] for word in words) else none
+
     def _learn(self, words: list[str]) -> np.ndarray:
         """Encode words into `ids`, and return the place of each."""
-        places = np.empty(len(words), np.int64)
-        plain = np.array([word[0] in " \n" and word[1:].isalpha() for word in words])
-        for chosen, encode in (plain, self._together), (~plain, self._apart):
-            chosen = np.flatnonzero(chosen)
-            for start in range(0, len(chosen), _WORDS_PER_CALL):
-                rows = chosen[start : start + _WORDS_PER_CALL]
-                ids, bounds = encode([words[row] for row in rows.tolist()])
-                if self.used + len(ids) > len(self.ids):
-                    self.ids = np.pad(self.ids, (0, len(ids) + len(self.ids) // 4))
-                self.ids[self.used : self.used + len(ids)] = ids
-                places[rows] = (self.used + bounds[:-1]) << 32 | bounds[1:] - bounds[:-1]
-                self.used += len(ids)
+        ids, ends, simple, tokenize = [], [], [], self.tokenizer.model.tokenize
+        for number, word in enumerate(words):
+            if _is_simple(word) and _NOT_SIMPLE not in (spelled := word.translate(self.spelling)):
+                ids += [token.id for token in tokenize(spelled)]
+                ends.append(len(ids))
+                simple.append(number)
+        others = np.delete(np.arange(len(words)), simple).tolist()
+        for start in range(0, len(others), _WORDS_PER_CALL):
+            some = [words[number] for number in others[start : start + _WORDS_PER_CALL]]
+            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ends += list(len(ids) + np.searchsorted(found.word_ids, range(len(some)), "right"))
+            ids += found.ids
+
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.pad(self.ids, (0, len(ids)))
+        self.ids[self.used : self.used + len(ids)] = ids
+        bounds, places = self.used + np.array([0, *ends]), np.empty(len(words), np.int64)
+        places[simple + others] = bounds[:-1] << 32 | np.diff(bounds)
+        self.used += len(ids)
         return places
-
-    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words of letters as one text, which is faster, if its tokens show their edges."""
-        ids = np.array(self.whole(["".join(words)])[0], np.int32)
-        edges = np.flatnonzero(self.at_edge[ids])
-        if len(edges) != len(words):
-            return self._apart(words)
-        return ids, np.append(0, edges + 1) if self.suffix else np.append(edges, len(ids))
-
-    def _apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return _flat([found.ids]), np.searchsorted(found.word_ids, np.arange(len(words) + 1))

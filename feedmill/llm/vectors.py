@@ -7,6 +7,14 @@ import numpy as np
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
+def reuse_freed_memory() -> None:
+    """Keep short-lived arrays from being mapped and unmapped one by one, which can double the work.
+
+    The C library serves blocks from its heap up to the size of the largest that was ever freed.
+    """
+    np.empty(24 << 20, np.uint8)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finaliser of SplitMix64."""
     mixed = values ^ (values >> np.uint64(30))

@@ -39,7 +39,7 @@ def test_cached_words_give_the_ids_of_whole_texts(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "_CACHE_SLOTS", 256)
     monkeypatch.setattr(tokens, "_CACHE_IDS", 4096)
     parts = [*" \n\t\r,.'!-1aAzZéÀİΣß́\x1c\x85\xa0    　日😀\x00", "'s"]
-    parts += [" ", " ", " the", "ing", "<|endoftext|>"]
+    parts += [*"×÷яł#?  \n", " the", "ing", "<|endoftext|>"]
     rng = random.Random(0)
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(3000)]
     texts += [None, prose(1, 500, "south"), prose(2, 500, "east")]

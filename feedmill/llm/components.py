@@ -1,36 +1,62 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.llm import buckets
+from feedmill.llm.buckets import Batches
 from feedmill.llm.corpus import Keep
+from feedmill.operators.skew import as_lookup
 
 
 def components(links: DataFrame, keep: Keep) -> DataFrame:
     """Each linked `node` with the least node that it reaches as `component`, unless that is itself.
 
     `links` has two columns of node numbers. Every step is a minimum and a join, so a node may have
-    any number of links, and a chain of n nodes takes about log n rounds.
+    any number of links, and a chain of n nodes takes about log n rounds. Before each round, tasks
+    contract the links that they read, a bounded portion at a time, which saves many of the rounds.
     """
-    edges = keep(_downward(links))
-    while not _all_stars(edges):
+    edges = keep(links.toDF("node", "component"))
+    while True:
+        portions = edges.count() // buckets.RECORDS + 1
+        edges = keep(edges.coalesce(portions).mapInArrow(_contract, "node BIGINT, component BIGINT"))
+        if portions == 1:
+            return edges
+        edges = edges.distinct()
+        if _all_stars(edges):
+            return keep(edges)
         lowest = _lowest(edges).withColumnRenamed("node", "component")
         large = edges.join(lowest, "component", "left").select(
             "node", F.coalesce("lowest", "component").alias("component")
         )
         lowest = _lowest(large)
-        small = large.join(lowest, "node").select("component", "lowest").union(lowest)
-        edges = keep(_downward(small))
-    return edges
+        small = lowest.union(large.join(lowest, "node").select("component", "lowest"))
+        edges = keep(small.toDF("node", "component").where("node != component").distinct())
 
 
-def _downward(links: DataFrame) -> DataFrame:
-    ends = links.toDF("a", "b").where("a != b")
-    return ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS component").distinct()
+def stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some links that reach a smaller one by them, and the least that each reaches."""
+    nodes, ends = np.unique(np.append(first, second), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    moved = roots != np.arange(len(nodes))
+    return nodes[moved], nodes[roots[moved]]
+
+
+def _contract(batches: Batches) -> Batches:
+    for ends in buckets.pooled(tuple(column.to_numpy() for column in b.columns) for b in batches):
+        yield pa.record_batch(list(stars(*ends)), ["node", "component"])
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("component").alias("lowest"))
+    return as_lookup(edges.groupBy("node").agg(F.min("component").alias("lowest")))
 
 
 def _all_stars(edges: DataFrame) -> bool:

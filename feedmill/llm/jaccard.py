@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 
 from feedmill.llm import buckets, corpus
 from feedmill.llm.buckets import Batches
-from feedmill.llm.components import components
+from feedmill.llm.components import components, stars
 from feedmill.llm.segments import Bands, Cut, Sets
 from feedmill.llm.texts import blocks
 from feedmill.llm.vectors import (
     bounds_of,
     find,
-    mix,
     numbered,
     owners_of,
     portions,
@@ -36,6 +35,7 @@ from feedmill.llm.vectors import (
     stable_order,
     sums_within,
 )
+from feedmill.operators.skew import as_lookup
 
 _PRINT = np.dtype([("print", "<u4"), ("owner", "<i8")])
 _POSTINGS = "list BIGINT, node BIGINT, size BIGINT, centrality BIGINT, probe BOOLEAN, indexed BOOLEAN"
@@ -85,7 +85,7 @@ def _members(docs: DataFrame, width: int, threshold: float) -> DataFrame:
 
         texts = _labelled(sets.select("node", "digest", "id", "key", "n_shingles"), labels)
         firsts = texts.groupBy("component").agg(F.min(F.struct("id", "key")).alias("first"))
-        texts = texts.join(firsts, "component").select("digest", "n_shingles", "first")
+        texts = texts.join(as_lookup(firsts), "component").select("digest", "n_shingles", "first")
         leader = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.struct("id", "key"))
         rows = known.join(texts, "digest")
         return corpus.store(rows.select("id", "key", "n_shingles", leader.alias("leader")))
@@ -136,15 +136,17 @@ def _labels(sets: DataFrame, bands: Bands, keep: corpus.Keep) -> DataFrame:
         (F.max("probe") & (F.min("node") < F.max("node"))).alias("meeting"),
     )
     lists = lists.where("meeting AND pivot IS NOT NULL").select("list", "pivot")
-    postings = keep(postings.join(lists, "list").drop("centrality"))
+    postings = keep(postings.join(as_lookup(lists), "list").drop("centrality"))
 
-    stars = postings.where("probe OR node = pivot").selectExpr(
+    around_pivots = postings.where("probe OR node = pivot").selectExpr(
         "pivot AS hub", "0 AS part", "node = pivot AS left", "node", "node AS component", "size"
     )
-    labels = components(_links(stars, sets, bands), keep)
+    labels = components(_links(around_pivots, sets, bands), keep)
 
     weights = labels.groupBy("component").agg(F.count("*").alias("weight"))
-    postings = _labelled(postings, labels).join(weights, "component", "left").fillna({"weight": 0})
+    roots = weights.withColumn("node", F.col("component"))
+    weighted = keep(labels.join(as_lookup(weights), "component").unionByName(roots))
+    postings = _labelled(postings, weighted).fillna({"weight": 0})
     lists = postings.groupBy("list").agg(
         F.max_by("component", _untied("weight", "component")).alias("hub"),
         (F.min("component") < F.max("component")).alias("open"),
@@ -241,7 +243,7 @@ def _links(members: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
     members, left = members.distinct(), F.col("left")
     load = lambda side: F.ceil(F.sum(F.when(side, F.col("size") + _SET_TOKENS)) / _TILE_TOKENS)
     grids = members.groupBy("hub", "part").agg(load(left).alias("high"), load(~left).alias("wide"))
-    placed = members.join(grids.dropna(), ["hub", "part"]).join(sets, "node")
+    placed = members.join(as_lookup(grids.dropna()), ["hub", "part"]).join(sets, "node")
     placed = placed.selectExpr(
         "*",
         "pmod(xxhash64(node), if(left, high, wide)) AS own",
@@ -258,7 +260,8 @@ def _links(members: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
                 tokens[row["left"]].append(np.frombuffer(row["text"], np.uint64))
                 labels[row["left"]].append(row["component"])
             sizes = np.add.outer(*([len(own) for own in side] for side in tokens))
-            yield _forest(bands.similar(_common_tokens(*tokens), sizes), *map(np.array, labels))
+            linked = np.nonzero(bands.similar(_common_tokens(*tokens), sizes))
+            yield stars(*(np.array(own)[at] for own, at in zip(labels, linked)))
 
     def link(batches: Batches) -> Batches:
         for ends in buckets.pooled(compare(batches)):
@@ -296,15 +299,3 @@ def _common_tokens(above: list[np.ndarray], beside: list[np.ndarray]) -> np.ndar
         met = columns[ranges(starts[part], partners[part])]
         np.add.at(common, np.repeat(rows[part], partners[part]) * width + met, 1)
     return common.reshape(height, width)
-
-
-def _forest(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Link the label of each row and column of a matrix of links to the least that it reaches."""
-    across, down, none = rows, columns, np.iinfo(np.int64).max
-    while True:
-        down = np.minimum(down, np.where(linked, across[:, None], none).min(axis=0))
-        lower = np.minimum(across, np.where(linked, down, none).min(axis=1))
-        if (lower == across).all():
-            labels, least = np.append(rows, columns), np.append(across, down)
-            return labels[labels != least], least[labels != least]
-        across = lower

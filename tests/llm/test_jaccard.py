@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from feedmill.llm import corpus, jaccard
+from feedmill.llm import buckets, corpus, jaccard
 from feedmill.llm.components import components
 from feedmill.llm.segments import Bands, Sets
 from feedmill.llm.vectors import bounds_of
@@ -84,7 +84,8 @@ def test_any_allocation_finds_a_partner_at_the_threshold(threshold):
     assert second_levels or threshold == 1
 
 
-def test_components_of_a_shuffled_chain(spark):
+def test_components_of_a_shuffled_chain(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "RECORDS", 2)
     nodes = random.Random(0).sample(range(12), 12)
     links = spark.createDataFrame([*itertools.pairwise(nodes), (50, 51), (60, 60)], "a LONG, b LONG")
     with corpus.scratch(spark) as keep:

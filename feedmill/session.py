@@ -33,13 +33,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Listing a few hundred topic folders is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
-    # Streams remember more row ids than fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No stream here emits on a watermark, so old ids can wait for the next batch with data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -85,6 +78,19 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir or f"{shared_folder(spark)}/feedmill-{uuid.uuid4().hex}")
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that rows are read from, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    return sum(size for size in sizes if size < 1 << 62)
+
+
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Deal rows over the cores if their `source` is too small for Spark to split its files."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(source or rows)
+    return rows.repartition(min(cores, size >> 18)) if 1 << 19 <= size < cores << 22 else rows
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

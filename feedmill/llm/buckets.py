@@ -44,7 +44,10 @@ def pack(buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     starts, lengths = runs(buckets)
     payloads = [table[at : at + n].T.tobytes() for at, n in zip(starts.tolist(), lengths.tolist())]
     return pa.record_batch(
-        {"bucket": pa.array(buckets[starts], pa.int64()), "records": pa.array(payloads, pa.binary())}
+        {
+            "bucket": pa.array(buckets[starts], pa.int64()),
+            "records": pa.array(payloads, pa.binary()),
+        }
     )
 
 

@@ -21,7 +21,9 @@ def components(links: DataFrame, keep: Keep) -> DataFrame:
     edges = keep(links.toDF("node", "component"))
     while True:
         portions = edges.count() // buckets.RECORDS + 1
-        edges = keep(edges.coalesce(portions).mapInArrow(_contract, "node BIGINT, component BIGINT"))
+        edges = keep(
+            edges.coalesce(portions).mapInArrow(_contract, "node BIGINT, component BIGINT")
+        )
         if portions == 1:
             return edges
         edges = edges.distinct()

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill import session
 from feedmill.session import output_folder, prepare
 from feedmill.sources.tables import Table
 
@@ -77,17 +78,10 @@ def prepared(spark: SparkSession) -> SparkSession:
     return prepare(spark)
 
 
-def stored_bytes(docs: DataFrame) -> int:
-    """The size of the files that a table is read from, as far as Spark knows it."""
-    leaves = docs._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
-    return sum(size for size in sizes if size < 1 << 62)
-
-
 def spread(docs: DataFrame) -> DataFrame:
-    """Deal a table over the cores if it is too small for Spark to split its files."""
-    cores, size = prepared(docs.sparkSession).sparkContext.defaultParallelism, stored_bytes(docs)
-    return docs.repartition(min(cores, size >> 18)) if 1 << 19 <= size < cores << 22 else docs
+    """Documents for work in Python: in a `prepared` session, and on all cores however few."""
+    prepared(docs.sparkSession)
+    return session.spread(docs)
 
 
 @contextmanager

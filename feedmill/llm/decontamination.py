@@ -24,7 +24,9 @@ from feedmill.llm.vectors import (
     stable_order,
 )
 
-_FOUND = f"STRUCT<n_words: BIGINT, items: ARRAY<STRING>, words: {spans.SPANS}, spans: {spans.SPANS}>"
+_FOUND = (
+    f"STRUCT<n_words: BIGINT, items: ARRAY<STRING>, words: {spans.SPANS}, spans: {spans.SPANS}>"
+)
 
 SHARD_BYTES = 1 << 20
 BENCHMARK_BYTES = 8 << 20
@@ -45,7 +47,9 @@ def find_contamination(
     A null text has no words, on either side. An item without an id hits but isn't listed. Each row
     is judged on its own, whatever its id, and other columns are ignored.
     """
-    found = _searched(corpus.spread(docs).select("doc_id", "text"), benchmark, window, benchmark_bytes)
+    found = _searched(
+        corpus.spread(docs).select("doc_id", "text"), benchmark, window, benchmark_bytes
+    )
     n_hit = spans.covered(F.col("words")).alias("n_hit")
     return found.select("doc.doc_id", "n_words", n_hit, "items", "spans")
 
@@ -69,7 +73,9 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: in
         if part:
             rows = corpus.store(rows)
             columns["items"] = F.array_union("items", found["items"])
-            columns |= {name: spans.merged(F.concat(name, found[name])) for name in ("words", "spans")}
+            columns |= {
+                name: spans.merged(F.concat(name, found[name])) for name in ("words", "spans")
+            }
         rows = rows.withColumns(columns)
     return rows.withColumn("items", F.sort_array(F.array_distinct(F.array_compact("items"))))
 

@@ -18,6 +18,7 @@ from feedmill.llm import buckets, corpus
 from feedmill.llm.buckets import Batches
 from feedmill.llm.texts import Block, Words, alphanumeric, blocks, hash_pieces, structs
 from feedmill.llm.vectors import find, first_equal, owners_of, sums_within
+from feedmill.session import stored_bytes
 
 SYMBOLS = "#*$%&|<>"
 
@@ -101,7 +102,7 @@ def references(docs: DataFrame, common_words: int = 24) -> list[Reference]:
 
     listed = F.array_position(F.lit(names).cast("array<string>"), lang)
     texts = corpus.spread(docs).select((F.coalesce(listed, F.lit(1)) - 1).alias("row"), "text")
-    counts = buckets.count_keys(texts, keys, corpus.stored_bytes(docs) / 16)
+    counts = buckets.count_keys(texts, keys, stored_bytes(docs) / 16)
     # Word keys are negative. Spark picks each task's commonest before it ranks them all.
     kind = Window.partitionBy(F.col("key").bitwiseAND(255), F.col("key") < 0)
     place = F.row_number().over(kind.orderBy(F.desc("count"), "key"))
@@ -116,7 +117,9 @@ def references(docs: DataFrame, common_words: int = 24) -> list[Reference]:
         *characters, terms = np.bincount(key[is_sum] >> 8, count[is_sum], _CLASSES + 1)
         if terms:
             words = np.append(count[is_word], terms - count[is_word].sum())
-            found.append(Reference(name, _shares(np.array(characters)), key[is_word] - row, words / terms))
+            found.append(
+                Reference(name, _shares(np.array(characters)), key[is_word] - row, words / terms)
+            )
     return found
 
 
@@ -131,7 +134,7 @@ def jensen_shannon(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def judge(docs: DataFrame, known: list[Reference], limits: Limits = Limits()) -> DataFrame:
-    """Per row of `docs`: `doc_id`, its counts and distances, `base_failed`, and whether it is `kept`.
+    """Per row of `docs`: `doc_id`, counts and distances, `base_failed`, and whether it is `kept`.
 
     `n_words`, `word_chars`, `n_dup_lines` and `n_repeat_words`, which counts the words in repeated
     runs of three, take words between ASCII white space. Too few words or too many repeated ones

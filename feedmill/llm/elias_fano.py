@@ -7,7 +7,9 @@ import numpy as np
 from feedmill.llm.vectors import bounds_of, limbs
 
 # For each byte, the places of its set bits in ascending order.
-_SET_BITS = np.argsort(np.arange(256)[:, None] >> np.arange(8) & 1 ^ 1, axis=1, kind="stable").ravel()
+_SET_BITS = (
+    np.argsort(np.arange(256)[:, None] >> np.arange(8) & 1 ^ 1, axis=1, kind="stable").ravel()
+)
 
 
 class Packed(NamedTuple):
@@ -23,7 +25,9 @@ class Packed(NamedTuple):
         octets = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : width // 8 + 1]
         bits = values if width == 1 else np.unpackbits(octets, 1, width, "little")
         data = np.packbits(bits & 1, bitorder="little")
-        return cls(len(values), width, np.pad(data, (0, cls.bytes_for(len(values), width) - len(data))))
+        return cls(
+            len(values), width, np.pad(data, (0, cls.bytes_for(len(values), width) - len(data)))
+        )
 
     @staticmethod
     def bytes_for(size: int, width: int) -> int:

@@ -42,8 +42,8 @@ class RankedBits:
 class FmIndex:
     """The Burrows-Wheeler transform in a level-wise wavelet tree, and a sample of the suffixes.
 
-    Each level holds one bit of every symbol, and orders the next level stably by that bit. Following
-    a position down all levels therefore counts the equal symbols before it.
+    Each level holds one bit of every symbol, and orders the next level stably by that bit.
+    Following a position down all levels therefore counts the equal symbols before it.
     """
 
     def __init__(self, symbols: np.ndarray):
@@ -60,7 +60,7 @@ class FmIndex:
             level = np.concatenate([zeros, level.compress(ones)])
 
     def search(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple:
-        """The first row and the number of rows that begin with each phrase, a range of `symbols`."""
+        """The first and the number of the rows that begin with each range of `symbols`."""
         edges = np.tile([[0], [self.length]], len(starts))
         alive = np.arange(len(starts))
         for step in range(int(lengths.max(initial=0))):

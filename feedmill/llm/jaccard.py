@@ -38,7 +38,9 @@ from feedmill.llm.vectors import (
 from feedmill.operators.skew import as_lookup
 
 _PRINT = np.dtype([("print", "<u4"), ("owner", "<i8")])
-_POSTINGS = "list BIGINT, node BIGINT, size BIGINT, centrality BIGINT, probe BOOLEAN, indexed BOOLEAN"
+_POSTINGS = (
+    "list BIGINT, node BIGINT, size BIGINT, centrality BIGINT, probe BOOLEAN, indexed BOOLEAN"
+)
 
 # The allocation knows the lengths of this many of the longest lists and takes the others as short.
 _KNOWN_LISTS = 100_000
@@ -109,7 +111,9 @@ def _sets(docs: DataFrame, known: DataFrame, width: int, bands: Bands) -> DataFr
             sets, hopeful = Sets.of_shingles(block, width), np.zeros(len(block), bool)
             for cut in bands.cuts(sets):
                 filled = sums_within(cut.sizes > 0, cut.bounds)
-                hopeful[cut.rows] |= filled - batch["shared"].to_numpy()[cut.rows] <= cut.differences
+                hopeful[cut.rows] |= (
+                    filled - batch["shared"].to_numpy()[cut.rows] <= cut.differences
+                )
             rows = zip(hopeful, sets.bounds, sets.bounds[1:])
             tokens = [sets.tokens[start:end].tobytes() if go else None for go, start, end in rows]
             batch = batch.select(["digest", "id", "key"]).append_column("n_shingles", sets.sizes)
@@ -218,7 +222,9 @@ def _postings(sets: DataFrame, bands: Bands, keep: corpus.Keep) -> DataFrame:
             levels, widths, at = cut.allocate(list_length), np.diff(cut.bounds), cut.segments
             # The set that shares the most with others makes the best pivot.
             shared = 16 * sums_within(list_length(cut.subsets), cut.bounds) // widths
-            yield rows(cut.subsets, nodes, sizes, np.repeat(shared, widths), levels > 0, cut.own_band)
+            yield rows(
+                cut.subsets, nodes, sizes, np.repeat(shared, widths), levels > 0, cut.own_band
+            )
             yield rows(cut.deletions(), nodes[at], sizes[at], 0, levels[at] > 1, False)
             yield rows(~cut.subsets, nodes, sizes, 0, levels > 1, False)
             # A row without a set asks for the deletions of a segment to be indexed.

@@ -122,7 +122,9 @@ class LanguageModel:
         """Learn from `text` and `lang` of all rows in which neither is null."""
         labelled = corpus.spread(docs).select(F.col("lang").cast("string"), "text")
         ranked = docs.groupBy(F.col("lang").cast("string").alias("lang")).count().dropna()
-        names = [row.lang for row in ranked.orderBy(F.desc("count"), "lang").head(MAX_LANGUAGES + 1)]
+        names = [
+            row.lang for row in ranked.orderBy(F.desc("count"), "lang").head(MAX_LANGUAGES + 1)
+        ]
         if len(names) > MAX_LANGUAGES:
             raise ValueError(f"A model can tell at most {MAX_LANGUAGES} languages apart.")
         alphabet, features = _alphabet(), 1 << _FEATURE_BITS
@@ -204,9 +206,9 @@ def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarra
 def identify(docs: DataFrame, model: LanguageModel, penalty: float = 20.0) -> DataFrame:
     """Per row of `docs`: `doc_id`, `lang_pred`, `score`, and the byte `spans` of each language.
 
-    `lang_pred` is the language with the most letters; in a tie, the commoner in training. `score` is
-    its share of the letters times its posterior probability on those. Letters of a script that no
-    language writes count for none. A text that is null or has no letter gets "und" and 0, and so
+    `lang_pred` is the language with the most letters; in a tie, the commoner in training. `score`
+    is its share of the letters times its posterior probability on those. Letters of a script that
+    no language writes count for none. A text that is null or has no letter gets "und" and 0, and so
     does every text if nothing was learned. Only `text` decides, and each row is judged on its own.
     """
     verdict = _verdict(docs, model, penalty).alias("verdict")

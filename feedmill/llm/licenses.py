@@ -73,7 +73,15 @@ class _Shelf:
         keys = np.concatenate([_band_keys(own, np.array([0, len(own)]), bands)[0] for own in sets])
         order = np.argsort(keys)
         return cls(
-            stride, list(licenses), sizes, needed, vocabulary, members, bands, keys[order], order // bands
+            stride,
+            list(licenses),
+            sizes,
+            needed,
+            vocabulary,
+            members,
+            bands,
+            keys[order],
+            order // bands,
         )
 
     def matches(self, texts: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> Iterator[tuple]:
@@ -139,13 +147,17 @@ def scan_licenses(
         words = block.words(alphanumeric)
         texts, firsts, hashes = words.shingles(width)
         known = np.flatnonzero(sieve[(hashes >> np.uint64(44)).view(np.int64)])
-        texts, places, hashes = texts[known], firsts[known] - words.bounds[texts[known]], hashes[known]
+        texts, places, hashes = (
+            texts[known], firsts[known] - words.bounds[texts[known]], hashes[known]
+        )
         found = [[] for _ in range(len(block))]
         for shelf in shelves:
             for text, template, first, last, share in shelf.matches(texts, places, hashes):
                 start = words.starts[words.bounds[text] + first] - block.bounds[text]
                 end = words.ends[words.bounds[text] + last + width - 1] - block.bounds[text]
-                found[text].append((share, shelf.sizes[template], start, end, shelf.licenses[template]))
+                found[text].append(
+                    (share, shelf.sizes[template], start, end, shelf.licenses[template])
+                )
         return [_fullest(own) for own in found]
 
     def scan(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -153,7 +165,9 @@ def scan_licenses(
             found = [own for _, block in Block.of(texts).split() for own in scan_block(block)]
             yield pa.array(found, pa.list_(_MATCH))
 
-    rows = corpus.spread(docs).select("doc_id", F.arrow_udf(scan, _MATCHES)("text").alias("matches"))
+    rows = corpus.spread(docs).select(
+        "doc_id", F.arrow_udf(scan, _MATCHES)("text").alias("matches")
+    )
     names = F.sort_array(F.array_distinct("matches.license"))
     return rows.select("doc_id", names.alias("licenses"), "matches")
 
@@ -177,7 +191,9 @@ def _shelves(notices: Mapping, containment: float, width: int, miss: float) -> l
 def _fullest(found: list[tuple]) -> list[dict]:
     """Keep a match unless a better one covers half of it, or lies half within it."""
     kept = []
-    for share, _, start, end, name in sorted(found, key=lambda m: (-m[0], -m[1], m[3] - m[2], m[2:])):
+    for share, _, start, end, name in sorted(
+        found, key=lambda m: (-m[0], -m[1], m[3] - m[2], m[2:])
+    ):
         at = bisect.bisect(kept, (start,))
         if all(
             2 * (min(end, b) - max(start, a)) < min(end - start, b - a)

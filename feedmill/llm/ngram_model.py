@@ -24,7 +24,7 @@ from feedmill.llm.buckets import PACKED, Batches
 from feedmill.llm.ngram_trie import COST_STEPS, ID_BITS, ID_MASK, Trie, cost_of
 from feedmill.llm.texts import Block, blocks, lists
 from feedmill.llm.vectors import bounds_of, owners_of, sums_within, totals
-from feedmill.session import output_folder
+from feedmill.session import output_folder, stored_bytes
 
 # The key that stands for the end of a document, and the ids of its beginning and of the rare words.
 _END = 1
@@ -105,10 +105,12 @@ class NgramModel:
         def count_words(batches: Batches) -> Iterator[tuple]:
             return buckets.tallies(_tokens(block)[0] for _, block in blocks(batches))
 
-        counts = buckets.count_keys(texts, count_words, corpus.stored_bytes(docs) / 16)
+        counts = buckets.count_keys(texts, count_words, stored_bytes(docs) / 16)
         words = corpus.store(counts, f"{path}/words")
         # N tokens have at most sqrt(2 N) different counts.
-        spectrum = words.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by("count")
+        spectrum = (
+            words.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by("count")
+        )
         count, having = (column.to_numpy()[::-1] for column in spectrum.columns)
         settings = {
             "train_tokens": count @ having,
@@ -142,7 +144,9 @@ class NgramModel:
             np.where(counts > shard_tokens, counts, 1),
             shard_tokens,
         )
-        return cls(path, words, total, distinct, least, spark.sparkContext.broadcast(vars(vocabulary)))
+        return cls(
+            path, words, total, distinct, least, spark.sparkContext.broadcast(vars(vocabulary))
+        )
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row of `docs`: `doc_id`, `n_tokens`, `n_known`, and two log10 probabilities of it.
@@ -158,14 +162,17 @@ class NgramModel:
         ids = docs.groupBy(corpus.doc_id()).count()
         unique = ids.where("count > 1").count() == 0
         owner = corpus.doc_id() if unique else F.xxhash64(corpus.doc_id(), corpus.text_key())
-        texts = corpus.spread(docs).select(F.col("doc_id").cast("bigint"), owner.alias("owner"), "text")
+        texts = corpus.spread(docs).select(
+            F.col("doc_id").cast("bigint"), owner.alias("owner"), "text"
+        )
 
         with corpus.scratch(docs.sparkSession) as keep:
             costs, rows = keep(self._trigram_costs(texts)), keep(self._unigrams(texts))
             rare = rows.select("owner", F.explode("rare").alias("key"))
             rare = rare.join(self.words.where(F.col("count") < self.least_count), "key")
             rare = rare.groupBy("owner").agg(
-                F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
+                F.count("*").alias("rare_known"),
+                F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"),
             )
             # The sums of an owner cover all its repeated rows.
             sums = rows.groupBy("owner").agg(F.count("*").alias("copies"))
@@ -209,7 +216,7 @@ class NgramModel:
         """The total `cost` of each `owner`'s trigrams."""
         spark, path, shared = texts.sparkSession, self.path, self._vocabulary
         uri = corpus.qualified(spark, path)
-        owner_buckets = buckets.bucket_count(corpus.stored_bytes(texts) / 100)
+        owner_buckets = buckets.bucket_count(stored_bytes(texts) / 100)
 
         def ask(batches: Batches) -> Batches:
             vocabulary = _Vocabulary(**shared.value)
@@ -220,7 +227,9 @@ class NgramModel:
                     yield grams, np.repeat(batch["owner"].to_numpy(), np.diff(bounds))
 
             for grams, owners in buckets.pooled(questions()):
-                yield buckets.pack(vocabulary.shards(grams), buckets.records_of(_QUESTION, grams, owners))
+                yield buckets.pack(
+                    vocabulary.shards(grams), buckets.records_of(_QUESTION, grams, owners)
+                )
 
         # A bit per shard tells a shard without trigrams from a file that has gone missing.
         filled = np.zeros(shared.value["starts"][-1] // shared.value["shard_tokens"] + 1, bool)
@@ -236,7 +245,11 @@ class NgramModel:
                     for asked in buckets.decode_portions(payloads, _QUESTION):
                         asked = asked.take(np.argsort(asked["gram"]))
                         grams = np.ascontiguousarray(asked["gram"])
-                        own = trie.costs(grams, unigram_costs) if trie else unigram_costs[grams & ID_MASK]
+                        own = (
+                            trie.costs(grams, unigram_costs)
+                            if trie
+                            else unigram_costs[grams & ID_MASK]
+                        )
                         yield asked["owner"], own
 
             for owners, own in buckets.pooled(costs()):
@@ -244,7 +257,9 @@ class NgramModel:
                 yield buckets.pack(buckets.bucket_of(sums["key"], owner_buckets), sums)
 
         # Any task can open any shard, so Spark is free to split the questions to a busy one.
-        questions = texts.select("owner", "text").mapInArrow(ask, PACKED).hint("rebalance", "bucket")
+        questions = (
+            texts.select("owner", "text").mapInArrow(ask, PACKED).hint("rebalance", "bucket")
+        )
         answers = questions.sortWithinPartitions("bucket").mapInArrow(answer, PACKED)
         return buckets.added_up(answers).toDF("owner", "cost")
 

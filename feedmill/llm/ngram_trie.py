@@ -34,7 +34,9 @@ _COST_BITS = 10
 
 def cost_of(probabilities: np.ndarray) -> np.ndarray:
     """Quantise probabilities."""
-    return np.rint(-COST_STEPS * np.log10(probabilities)).astype(np.int64).clip(0, 2**_COST_BITS - 1)
+    return (
+        np.rint(-COST_STEPS * np.log10(probabilities)).astype(np.int64).clip(0, 2**_COST_BITS - 1)
+    )
 
 
 class Level(NamedTuple):
@@ -64,7 +66,11 @@ class Level(NamedTuple):
         nodes, equal = self.labels.successor(np.repeat(floor, asked) + labels)
         found = equal & (nodes < np.repeat(end, asked))
         ranks, kept = nodes - np.repeat(begin, asked), repeats * found
-        return np.flatnonzero(np.repeat(found, repeats)), np.repeat(nodes, kept), np.repeat(ranks, kept)
+        return (
+            np.flatnonzero(np.repeat(found, repeats)),
+            np.repeat(nodes, kept),
+            np.repeat(ranks, kept),
+        )
 
 
 class Trie(NamedTuple):
@@ -92,7 +98,9 @@ class Trie(NamedTuple):
             return contexts[starts], kinds, weight, own
 
         words = pairs & ID_MASK
-        middles, followers, weights, pair_odds = smooth(pairs >> ID_BITS, predecessors, unigrams[words])
+        middles, followers, weights, pair_odds = smooth(
+            pairs >> ID_BITS, predecessors, unigrams[words]
+        )
         contexts, ends, context_weights, odds = smooth(grams >> ID_BITS, counts, pair_odds[pair_of])
         ranks = np.arange(len(pairs)) - np.repeat(bounds_of(followers)[:-1], followers)
         return cls(
@@ -141,7 +149,7 @@ class Trie(NamedTuple):
 
     @classmethod
     def open(cls, uri: str) -> "Trie":
-        """Map a file into memory; one in a remote store is first copied to an unnamed local file."""
+        """Map a file into memory; a remote one is first copied to an unnamed local file."""
         system, path = fs.FileSystem.from_uri(uri)
         if isinstance(system, fs.LocalFileSystem):
             data = np.asarray(np.memmap(path, np.uint8, "r"))

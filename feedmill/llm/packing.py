@@ -51,7 +51,9 @@ class Schedule:
     def given(self, queues: np.ndarray | int, rounds: np.ndarray) -> np.ndarray:
         """How many tokens queues have given after so many rounds."""
         lengths, quanta = self.lengths[queues], self.quanta[queues]
-        return np.minimum(np.minimum(rounds, lengths * UNIT // quanta + 1) * quanta // UNIT, lengths)
+        return np.minimum(
+            np.minimum(rounds, lengths * UNIT // quanta + 1) * quanta // UNIT, lengths
+        )
 
     def round_of(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The round, from 0, in which queues give the tokens with these numbers."""
@@ -119,7 +121,7 @@ def pack(
 
 
 def sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Join pieces into one row per `sequence_id`, with `window` ids and the `offsets` of its pieces."""
+    """One row per `sequence_id`, with `window` ids and the `offsets` of its pieces."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     ids = F.aggregate(parts["ids"], F.lit(b""), lambda before, part: F.concat(before, part))
     padded = F.rpad(ids, 4 * window, F.lit(pad_id.to_bytes(4, "little")))
@@ -140,13 +142,19 @@ def _encoded(docs: DataFrame, encoder: Encoder, seed: int) -> DataFrame:
     texts = corpus.spread(docs).select(
         F.col("doc_id").cast("bigint"), F.col("source").cast("string"), draw, "text"
     )
-    return texts.mapInArrow(encode, "doc_id BIGINT, source STRING, draw BIGINT, n BIGINT, text BINARY")
+    return texts.mapInArrow(
+        encode, "doc_id BIGINT, source STRING, draw BIGINT, n BIGINT, text BINARY"
+    )
 
 
 def _in_line(queued: DataFrame, lengths: list[int]) -> DataFrame:
     """Add the number of tokens that are `ahead` of each document in its queue."""
-    slices = F.lit([min(n // _SLICE_TOKENS + 8, _MAX_SLICES) for n in lengths]).cast("array<bigint>")
-    rows = queued.withColumn("slice", F.shiftright(F.shiftright("draw", 32) * slices[queued.queue], 32))
+    slices = (
+        F.lit([min(n // _SLICE_TOKENS + 8, _MAX_SLICES) for n in lengths]).cast("array<bigint>")
+    )
+    rows = queued.withColumn(
+        "slice", F.shiftright(F.shiftright("draw", 32) * slices[queued.queue], 32)
+    )
 
     earlier = F.sum("n").over(Window.partitionBy("queue").orderBy("slice")) - F.col("n")
     totals = rows.groupBy("queue", "slice").agg(F.sum("n").alias("n"))
@@ -178,10 +186,14 @@ def _pieces(lined_up: DataFrame, schedule: Schedule, window: int, dtype: np.dtyp
                 }
             )
 
-    return lined_up.select("doc_id", "source", "queue", "ahead", "n", "text").mapInArrow(cut, _PIECES)
+    return (
+        lined_up.select("doc_id", "source", "queue", "ahead", "n", "text").mapInArrow(cut, _PIECES)
+    )
 
 
 def _binaries(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of the numbers between each two bounds."""
     offsets = pa.py_buffer((bounds * numbers.itemsize).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(numbers)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(numbers)]
+    )

@@ -49,11 +49,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = DOCUMENTS.read(spark, data_dir)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return divergence.judge(docs, divergence.references(docs)).select(
-        "doc_id", *counts, "base_failed", "kept", "reference_lang", "character_distance", "word_distance"
+        "doc_id",
+        *counts,
+        "base_failed",
+        "kept",
+        "reference_lang",
+        "character_distance",
+        "word_distance",
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens that each mirror the mixture of sources."""
     encoder = Encoder(spark, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1)
     pieces = packing.pack(DOCUMENTS.read(spark, data_dir), encoder, window=2048)
@@ -85,7 +93,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_file_digests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write the token ids of all documents as Parquet, and checksum each one's from the files."""
 

@@ -99,11 +99,11 @@ class Bands:
         self.segments = (_SPARE_SEGMENTS * self._differences(self.tops)).astype(np.int64) + 3
 
     def similar(self, common: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Whether pairs with so many common tokens, and `sizes` between them, reach the threshold."""
+        """Whether pairs with so many common tokens, and `sizes` between them, are similar."""
         return self.union * common >= self.common * (sizes - common)
 
     def cuts(self, sets: Sets) -> Iterator[Cut]:
-        """The sets that aren't empty in their own band, then those that reach it in the one below."""
+        """All but empty sets in their own band, then in the band below those that reach it."""
         sizes = sets.sizes
         own = np.searchsorted(self.tops, sizes)
         lowest = np.searchsorted(self.tops, -(-sizes * self.common // self.union))
@@ -119,8 +119,10 @@ class Bands:
             np.add.at(subsets, segments, tokens)
             differences = self._differences(np.minimum(counts, self.tops[bands]))
             filled = np.bincount(segments, minlength=bounds[-1])
-            yield Cut(own_band, rows, differences, bounds, places, subsets, filled, segments, tokens)
+            yield Cut(
+                own_band, rows, differences, bounds, places, subsets, filled, segments, tokens
+            )
 
     def _differences(self, sizes: np.ndarray) -> np.ndarray:
-        """The most tokens in which two similar sets differ, if one of them has at most this size."""
+        """The most tokens in which two similar sets differ, if one has at most this size."""
         return sizes * (self.union - self.common) // self.common

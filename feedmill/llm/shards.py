@@ -27,7 +27,11 @@ _MANIFEST = "block BIGINT, shard INT, file INT, generation STRING, bytes BIGINT,
 
 
 def write_shards(
-    docs: DataFrame, path: str, shards: int, blocks_per_shard: int = 1024, file_bytes: int = 256 << 20
+    docs: DataFrame,
+    path: str,
+    shards: int,
+    blocks_per_shard: int = 1024,
+    file_bytes: int = 256 << 20,
 ) -> None:
     """Write all documents, with all their columns, as a new set of shards at `path`.
 
@@ -41,7 +45,10 @@ def write_shards(
     spark = docs.sparkSession
     size = (F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1).alias("size")
     rows = docs.select(
-        corpus.doc_id().alias("id"), corpus.text_key().alias("key"), size, F.struct("*").alias("doc")
+        corpus.doc_id().alias("id"),
+        corpus.text_key().alias("key"),
+        size,
+        F.struct("*").alias("doc"),
     )
     with corpus.scratch(spark) as keep:
         groups = keep(rows.groupBy("key").agg(F.sum("size").alias("bytes")))
@@ -82,7 +89,9 @@ def reshard(
     np.add.at(sizes, manifest.shard, manifest.bytes)
     if isinstance(capacities, int):
         capacities = [-(-sizes.sum() // capacities)] * capacities
-    prices = np.array([[cost(old, new) for new in range(len(capacities))] for old in range(len(sizes))])
+    prices = np.array(
+        [[cost(old, new) for new in range(len(capacities))] for old in range(len(sizes))]
+    )
     flow = cheapest_flow(sizes, np.array(capacities), prices)
 
     old_shards = manifest.shard.to_numpy()
@@ -101,14 +110,16 @@ def reshard(
 
 
 def read_shards(spark: SparkSession, path: str, shards: Sequence[int] | None = None) -> DataFrame:
-    """The documents of all or some shards: `shard`, `slot` there from 0, `size`, and the struct `doc`."""
+    """The rows of all or some shards: `shard`, `slot` from 0, `size`, and the struct `doc`."""
     manifest = _manifest(spark, path)
     if shards is not None:
         manifest = manifest[manifest.shard.isin(shards)]
     manifest = manifest.assign(first_slot=manifest.groupby("shard").rows.cumsum() - manifest.rows)
     places = _frame(spark, manifest).select("block", "shard", "first_slot")
     rows = _read(spark, path, _folders(path, manifest)).join(F.broadcast(places), "block")
-    return rows.select("shard", (F.col("first_slot") + F.col("position")).alias("slot"), "size", "doc")
+    return rows.select(
+        "shard", (F.col("first_slot") + F.col("position")).alias("slot"), "size", "doc"
+    )
 
 
 def _deal_blocks(manifest: pd.DataFrame, flow: np.ndarray) -> np.ndarray:
@@ -133,7 +144,12 @@ def _manifest(spark: SparkSession, path: str) -> pd.DataFrame:
     latest = Snapshots(spark, f"{path}/manifest").latest(_MANIFEST)
     if latest is None:
         raise FileNotFoundError(f"There are no shards at {path}.")
-    order = [("shard", "ascending"), ("file", "ascending"), ("bytes", "descending"), ("block", "ascending")]
+    order = [
+        ("shard", "ascending"),
+        ("file", "ascending"),
+        ("bytes", "descending"),
+        ("block", "ascending"),
+    ]
     return latest.toArrow().sort_by(order).to_pandas()
 
 

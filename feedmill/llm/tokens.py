@@ -114,7 +114,9 @@ class _WordCache:
 
     def whole(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text, without the cache."""
-        return [own.ids for own in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [
+            own.ids for own in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ]
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block, and the bounds of each text's."""

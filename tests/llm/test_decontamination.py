@@ -1,6 +1,7 @@
 """Benchmark passages, against a search at every word."""
 
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -25,16 +26,23 @@ def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
 
 
-def brute_force(doc_id, text):
+def phrases_of(items):
+    holders = defaultdict(set)
+    for item_id, text in items:
+        own = words(text)
+        for at in range(max(len(own) - 9, 1) if own else 0):
+            holders[tuple(own[at : at + 10])].add(item_id)
+    return holders
+
+
+def brute_force(doc_id, text, phrases=phrases_of(ITEMS)):
     own, hit, items = words(text), set(), set()
-    for item_id, item in ITEMS:
-        width = min(len(item := words(item)), 10)
-        phrases = {tuple(item[at : at + width]) for at in range(len(item) - width + 1) if item}
+    for width in set(map(len, phrases)):
         for at in range(len(own) - width + 1):
-            if tuple(own[at : at + width]) in phrases:
+            if holders := phrases.get(tuple(own[at : at + width])):
                 hit |= set(range(at, at + width))
-                items |= {str(item_id)} - {"None"}
-    return doc_id, len(own), len(hit), sorted(items)
+                items |= holders - {None}
+    return doc_id, len(own), len(hit), sorted(map(str, items))
 
 
 @pytest.fixture

@@ -23,12 +23,27 @@ def counts(doc_id, text):
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
     repeated = len({at + n for at, own in enumerate(windows) if seen[own] > 1 for n in range(3)})
-    symbols, failed = len(re.findall(r"[#*$%&|<>]", text)), len(words) < 50 or 2 * repeated > len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
+    symbols, failed = (
+        len(re.findall(r"[#*$%&|<>]", text)), len(words) < 50 or 2 * repeated > len(words)
+    )
+    return (
+        doc_id,
+        len(words),
+        len("".join(words)),
+        symbols,
+        len(lines) - len(set(lines)),
+        repeated,
+        failed,
+    )
 
 
 def test_counts_of_odd_rows(spark):
-    rows = [*odd_rows(), row(1, "a b c\n \na b c\r\n \n<a> B c\na b c"), row(2, "a b c\n"), row(3, "x " * 60)]
+    rows = [
+        *odd_rows(),
+        row(1, "a b c\n \na b c\r\n \n<a> B c\na b c"),
+        row(2, "a b c\n"),
+        row(3, "x " * 60),
+    ]
     docs = frame(spark, rows, 1)
     columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
     found = judge(docs, references(docs))
@@ -44,7 +59,9 @@ def test_junk_is_far_from_every_language_and_prose_is_not(spark, known):
         " ".join(word for word in words if word not in COMMON["north"]),
         " ".join(str(n * n) for n in range(200)),
     ]
-    rows = [row(*r[:2], lang=None) for r in CLEAN] + [row(-1 - n, text) for n, text in enumerate(junk)]
+    rows = [row(*r[:2], lang=None) for r in CLEAN] + [
+        row(-1 - n, text) for n, text in enumerate(junk)
+    ]
     found = judge(frame(spark, rows), known).collect()
     assert not any(r.base_failed for r in found)
     assert {r.doc_id: r.reference_lang for r in found if r.kept} == {r[0]: r[2] for r in CLEAN}
@@ -57,7 +74,9 @@ def test_the_word_distance_is_the_jensen_shannon_distance(spark, known):
 
     p, q = shares(text := "og OG til sk sktr"), shares(" ".join(r[1] for r in CLEAN[::3]))
     middle = {word: (p.get(word, 0) + q[word]) / 2 for word in q}
-    divergence = sum(x * math.log2(x / middle[word]) for own in (p, q) for word, x in own.items()) / 2
+    divergence = (
+        sum(x * math.log2(x / middle[word]) for own in (p, q) for word, x in own.items()) / 2
+    )
     north = [reference for reference in known if reference.lang == "north"]
     (found,) = judge(frame(spark, [row(1, text)]), north).collect()
     assert found.word_distance == pytest.approx(math.sqrt(divergence))

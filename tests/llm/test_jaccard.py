@@ -87,7 +87,9 @@ def test_any_allocation_finds_a_partner_at_the_threshold(threshold):
 def test_components_of_a_shuffled_chain(spark, monkeypatch):
     monkeypatch.setattr(buckets, "RECORDS", 2)
     nodes = random.Random(0).sample(range(12), 12)
-    links = spark.createDataFrame([*itertools.pairwise(nodes), (50, 51), (60, 60)], "a LONG, b LONG")
+    links = spark.createDataFrame(
+        [*itertools.pairwise(nodes), (50, 51), (60, 60)], "a LONG, b LONG"
+    )
     with corpus.scratch(spark) as keep:
         found = dict(components(links, keep).collect())
     assert found == dict.fromkeys(range(1, 12), 0) | {51: 50}

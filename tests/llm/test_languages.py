@@ -28,7 +28,9 @@ def test_held_out_texts_are_identified_without_their_label(spark, model):
 
 
 def test_spans_follow_a_change_of_language_but_not_a_single_word(spark, model):
-    parts = [f"{prose(1, 40)} queñaés {prose(2, 40)}", prose(3, 20, "south").upper(), "кали", prose(4, 9)]
+    parts = [
+        f"{prose(1, 40)} queñaés {prose(2, 40)}", prose(3, 20, "south").upper(), "кали", prose(4, 9)
+    ]
     (found,) = identify(frame(spark, [row(1, text := ". ".join(parts))]), model).collect()
     spans = [(text.encode()[s.start : s.end].decode(), s.lang) for s in found.spans]
     assert spans == list(zip(parts, ["north", "south", "east", "north"]))
@@ -53,7 +55,9 @@ def test_odd_rows(spark, model):
 
 def test_empty_tables(spark, model):
     assert identify(frame(spark, []), model).collect() == []
-    (found,) = identify(frame(spark, [row(1, "word")]), LanguageModel.fit(frame(spark, []))).collect()
+    (found,) = (
+        identify(frame(spark, [row(1, "word")]), LanguageModel.fit(frame(spark, []))).collect()
+    )
     assert (found.lang_pred, found.score) == ("und", 0)
 
 

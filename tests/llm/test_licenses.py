@@ -13,8 +13,13 @@ from tests.llm.samples import edited, frame, odd_rows, prose, row
 
 def test_each_notice_is_told_from_its_relatives_and_located(spark):
     notices = [(name, text) for name, texts in NOTICES.items() for text in texts]
-    texts = [f"{prose(n, n, 'south')}\n{own.upper()}\n{prose(n, 30)}" for n, (_, own) in enumerate(notices)]
-    for found in scan_licenses(frame(spark, [row(n, text) for n, text in enumerate(texts)])).collect():
+    texts = [
+        f"{prose(n, n, 'south')}\n{own.upper()}\n{prose(n, 30)}"
+        for n, (_, own) in enumerate(notices)
+    ]
+    for found in scan_licenses(
+        frame(spark, [row(n, text) for n, text in enumerate(texts)])
+    ).collect():
         (name, notice), (match,) = notices[found.doc_id], found.matches
         assert found.licenses == [name] and match.containment == 1
         assert texts[found.doc_id].encode()[match.start : match.end].decode() == notice.upper()
@@ -31,9 +36,12 @@ def test_retrieval_misses_no_window_that_holds_enough(spark):
     for n in range(400):
         name = rng.choice(list(notices))
         wanted = set(pairs(template := notices[name][0]))
-        text = f"{prose(n, n % 37)} {edited(template, n, rng.randrange(len(wanted) // 6 + 2))} {prose(n, 9)}"
+        notice = edited(template, n, rng.randrange(len(wanted) // 6 + 2))
+        text = f"{prose(n, n % 37)} {notice} {prose(n, 9)}"
         own, stride = pairs(text), 2 ** math.ceil(math.log2(1.25 * len(wanted)))
-        best = max(len(wanted & set(own[at : at + 2 * stride])) for at in range(0, len(own), stride))
+        best = max(
+            len(wanted & set(own[at : at + 2 * stride])) for at in range(0, len(own), stride)
+        )
         expected[n] = [(name, best / len(wanted))] if 5 * best >= 4 * len(wanted) else []
         rows.append(row(n, text))
     found = scan_licenses(frame(spark, rows), notices).collect()
@@ -42,10 +50,15 @@ def test_retrieval_misses_no_window_that_holds_enough(spark):
 
 
 def test_odd_rows_and_repeated_notices(spark):
-    rows = [*odd_rows(), row(1, "All rights reserved. " * 50), row(2, "All rights"), row(3, "reserved")]
+    rows = [
+        *odd_rows(), row(1, "All rights reserved. " * 50), row(2, "All rights"), row(3, "reserved")
+    ]
     found = scan_licenses(frame(spark, rows, 1)).collect()
     assert len(found) == len(rows)
-    assert {r.doc_id: r.licenses for r in found if r.matches} == {1: ["LicenseRef-All-Rights-Reserved"]}
+    assert (
+        {r.doc_id: r.licenses for r in found if r.matches}
+        == {1: ["LicenseRef-All-Rights-Reserved"]}
+    )
     assert scan_licenses(frame(spark, [])).collect() == []
 
 

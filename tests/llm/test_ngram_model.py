@@ -50,7 +50,9 @@ def paired(found, expected):
 
 
 def test_scores_match_kneser_ney(spark, tmp_path):
-    rows = TRAINING + [row(100 + n, prose(100 + n, 30, "south").upper()) for n in range(9)] + odd_rows()
+    rows = TRAINING + [
+        row(100 + n, prose(100 + n, 30, "south").upper()) for n in range(9)
+    ] + odd_rows()
     NgramModel.fit(frame(spark, TRAINING + odd_rows()[:5]), str(tmp_path / "a model"))
     found = NgramModel.load(spark, str(tmp_path / "a model")).score(frame(spark, rows)).collect()
     for own, expected in paired(found, brute_force(TRAINING + odd_rows()[:5], rows)):
@@ -79,7 +81,9 @@ def test_probabilities_from_a_mapped_file_sum_to_one(tmp_path):
     ids = np.random.default_rng(0).zipf(1.5, (3, 5000)) % 30
     grams, counts = np.unique((ids[0] << ID_BITS | ids[1]) << ID_BITS | ids[2], return_counts=True)
     unigrams = np.full(32, 1 / 32)
-    assert Trie.estimate(grams, counts, unigrams).save(uri := (tmp_path / "trie").as_uri()) < 4 * len(grams)
+    assert Trie.estimate(grams, counts, unigrams).save(
+        uri := (tmp_path / "trie").as_uri()
+    ) < 4 * len(grams)
     a, b, c = np.indices((32, 32, 32)).reshape(3, -1)
     costs = Trie.open(uri).costs((a << ID_BITS | b) << ID_BITS | c, cost_of(unigrams))
     assert np.allclose((10 ** (-costs / COST_STEPS)).reshape(-1, 32).sum(axis=1), 1, atol=0.06)
@@ -91,4 +95,6 @@ def test_elias_fano_access_and_successor(values, other):
     sequence, asked = EliasFano.of(values), np.concatenate([values, values + 1, [0, other]])
     assert (sequence.get(np.arange(len(values))) == values).all()
     places, equal = sequence.successor(asked)
-    assert (places == np.searchsorted(values, asked)).all() and (equal == np.isin(asked, values)).all()
+    assert (
+        (places == np.searchsorted(values, asked)).all() and (equal == np.isin(asked, values)).all()
+    )

@@ -41,7 +41,9 @@ def test_copies_passages_and_odd_rows(spark):
 
 def test_the_threshold_is_exact_and_strings_do_not_cross_documents(spark):
     text = prose(3, 100)
-    cuts = [text, f"<{text[:99]}>", f"[{text[100:200]}]", f"{'-' * 60}{text[300:360]}", text[360:420]]
+    cuts = [
+        text, f"<{text[:99]}>", f"[{text[100:200]}]", f"{'-' * 60}{text[300:360]}", text[360:420]
+    ]
     assert_matches(spark, [row(n, cut) for n, cut in enumerate(cuts)])
 
 

@@ -12,7 +12,7 @@ from tests.llm.samples import frame, odd_rows, prose, row, unordered
 
 
 def layout(spark, path, docs):
-    """The rows of the shards, which must be those of `docs` in gapless slots, and each one's size."""
+    """The rows of the shards, which must be those of `docs` in gapless slots, and their sizes."""
     rows, sizes = read_shards(spark, path).collect(), Counter()
     assert unordered(r.doc for r in rows) == unordered(docs.collect())
     for shard, count in Counter(r.shard for r in rows).items():
@@ -58,7 +58,9 @@ def test_odd_and_empty_tables(spark, tmp_path, rows):
 @pytest.mark.parametrize("seed", range(30))
 def test_the_flow_is_the_cheapest(seed):
     rng = np.random.default_rng(seed)
-    supply, capacity, cost = rng.integers(0, 3, 3), rng.integers(2, 4, 3), rng.integers(0, 6, (3, 3))
+    supply, capacity, cost = (
+        rng.integers(0, 3, 3), rng.integers(2, 4, 3), rng.integers(0, 6, (3, 3))
+    )
     flow, units = cheapest_flow(supply, capacity, cost), np.repeat(range(3), supply)
     assert (flow >= 0).all() and (flow.sum(1) == supply).all() and (flow.sum(0) <= capacity).all()
     assert (flow * cost).sum() == min(

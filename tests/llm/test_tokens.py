@@ -30,7 +30,9 @@ def ids_of(name, text, end_id):
 def encoded(encoder, texts):
     batches = [pa.record_batch({"text": texts[at : at + 50]}) for at in range(0, len(texts), 50)]
     return [
-        own.tolist() for _, ids, bounds in encoder.encode(batches) for own in np.split(ids, bounds[1:-1])
+        own.tolist()
+        for _, ids, bounds in encoder.encode(batches)
+        for own in np.split(ids, bounds[1:-1])
     ]
 
 
@@ -66,8 +68,12 @@ def test_token_files_round_trip_in_order(spark, tmp_path, encoding, used):
     token_files.write_tokens(frame(spark, rows), str(tmp_path), encoder, layout)
 
     found = token_files.read_tokens(spark, str(tmp_path)).orderBy("start").collect()
-    assert [r.doc_id for r in found] == sorted((r[0] for r in rows), key=lambda i: (i is None, i or 0))
-    assert [r.start for r in found[1:]] == list(itertools.accumulate(len(r.ids) for r in found[:-1]))
+    assert (
+        [r.doc_id for r in found] == sorted((r[0] for r in rows), key=lambda i: (i is None, i or 0))
+    )
+    assert (
+        [r.start for r in found[1:]] == list(itertools.accumulate(len(r.ids) for r in found[:-1]))
+    )
     assert Counter((r.doc_id, r.n_tokens, *r.ids) for r in found) == Counter(
         (r[0], len(ids := ids_of(BYTES, r[1], 2)), *ids) for r in rows
     )
@@ -133,7 +139,9 @@ def test_pieces_hold_every_token_once_and_fill_each_window_to_the_mixture(spark)
 
     again = packing.pack(frame(spark, rows[::-1], 5), encoder, window=256).collect()
     assert sorted(again, key=lambda p: (p.sequence_id, p.offset)) == pieces
-    joined = b"".join(r.ids for r in packing.sequences(packed, 256, 7).orderBy("sequence_id").collect())
+    joined = b"".join(
+        r.ids for r in packing.sequences(packed, 256, 7).orderBy("sequence_id").collect()
+    )
     assert joined == b"".join(p.ids for p in pieces) + b"\x07\0\0\0" * (-totals.total() % 256)
 
 

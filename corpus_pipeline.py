@@ -38,7 +38,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into the pieces of sequences of 2048 tokens, each with its ids and a checksum."""
+    """Cut every row into pieces of sequences of 2048 tokens, with their ids and a checksum."""
     encoder = Encoder(spark, tokenizer_file("word_bpe_49k.json"), end_id=1)
     return packing.pack(docs, encoder, window=2048).withColumn("ids_crc32", F.crc32("ids"))
 

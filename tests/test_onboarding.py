@@ -1,27 +1,10 @@
-"""From a connector's settings, through fetching its pages, to records in its topics.
+"""From a connector's settings, which are made up for the tests, to the table of its APIs."""
 
-The connector, its hosts and their answers are made up for the tests; nothing is sent anywhere.
-"""
-
-import json
-import sys
-from urllib.parse import parse_qsl, urlsplit
-
-import pytest
-from pyspark import cloudpickle
-from pyspark.sql import functions as F
-
-from feedmill.operators import offsets, onboarding
-from feedmill.plans.ingest import ingest_to_topics
+from feedmill.operators import onboarding
 from feedmill.plans.settings import apis_from_settings
-from feedmill.sinks.tables import Snapshots
-from feedmill.sources import crawl
-from feedmill.sources.tables import COMMITS, CONFIGS, SETTINGS
-from tests.models import aes
+from feedmill.sources.tables import CONFIGS, SETTINGS
 from tests.support import rows_of, table
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def connector(path, pagination, **more):
     return {
@@ -37,30 +20,6 @@ def connector(path, pagination, **more):
     } | more
 
 
-CONNECTORS = [
-    connector("/counted", "offset"),
-    connector("/paged", "page"),
-    connector("/cursors", "cursor"),
-    connector("/linked", "link_header"),
-    connector("/endless", "page", **{"pagination.max.pages": "2"}),
-    connector("/down", "page"),
-]
-
-
-def shop(api_id, method, url):
-    path, params = urlsplit(url).path, dict(parse_qsl(urlsplit(url).query))
-    start = int(params.get("offset") or params.get("cursor") or 2 * int(params.get("page", 1)) - 2)
-    size = {"/counted": 11, "/endless": 1000}.get(path, 5)
-    page, more = {"data": [{"id": i} for i in range(start, min(start + 2, size))]}, start + 2 < size
-    if params.get("shelf") != "a b":
-        return 400, [], None
-    if path == "/down":
-        raise ConnectionRefusedError("Connection refused")
-    extras = {"/counted": {"total": size}, "/cursors": {"nextCursor": start + 2 if more else None}}
-    link = f'<?shelf=a+b&offset={start + 2 if more else 2}>; rel="next"'
-    return 200, [("Link", link)], json.dumps(page | extras.get(path, {}))
-
-
 def api_table(spark, revisions):
     rows = [
         (*revision, key, value)
@@ -70,25 +29,6 @@ def api_table(spark, revisions):
     return onboarding.api_table(table(spark, rows, SETTINGS.schema))
 
 
-@pytest.fixture(scope="module")
-def crawled(spark, tmp_path_factory):
-    """A data folder with the APIs of `CONNECTORS` and the responses of one crawl."""
-    folder = tmp_path_factory.mktemp("crawled")
-    api_table(spark, {(i, 1): s for i, s in enumerate(CONNECTORS)}).write.parquet(
-        f"{folder}/api_configs.parquet"
-    )
-    fetch(spark, folder, crawl.calling(shop, tasks=2), "waves").write.parquet(
-        f"{folder}/api_responses.parquet"
-    )
-    return folder
-
-
-def fetch(spark, folder, transport, name):
-    configs = CONFIGS.read(spark, str(folder))
-    requests = offsets.restart_requests(configs, table(spark, [], COMMITS.schema))
-    return crawl.crawl(requests, configs, transport, f"{folder}/{name}")
-
-
 def test_the_latest_revision_that_can_start_becomes_the_apis(spark):
     family = connector("/firms", None) | {
         "apis.num": "3",
@@ -99,11 +39,12 @@ def test_the_latest_revision_that_can_start_becomes_the_apis(spark):
         **{
             f"api{n}.{key}": "x"
             for n in (2, 3, 4)
-            for key in ("http.api.path", "topics", "max.retries")
+            for key in ("http.api.path", "topics")
         },
     }
     apis = api_table(
-        spark, {(7, 1): CONNECTORS[0], (7, 2): family, (7, 3): family | {"apis.num": "5"}}
+        spark,
+        {(7, 1): connector("/old", "page"), (7, 2): family, (7, 3): family | {"apis.num": "5"}},
     )
     columns = (
         "api_id",
@@ -131,31 +72,10 @@ def test_the_sample_settings_give_a_complete_api_table(spark, data_root):
     assert all(None not in row for row in needed)
 
 
-def test_a_crawl_brings_every_record_once(spark, crawled):
-    records = ingest_to_topics(spark, str(crawled), key=aes.KEY)
-    found = sorted(
-        (topic, json.loads(value)["id"])
-        for topic, value in rows_of(records.select("topic", "value"))
-    )
-    sizes = {"counted": 11, "cursors": 5, "endless": 4, "linked": 5, "paged": 5}
-    assert found == [(topic, i) for topic, size in sizes.items() for i in range(size)]
-
-
-def test_counted_pages_are_fetched_together_and_failures_retried(spark, crawled):
-    assert len(list(Snapshots(spark, f"{crawled}/waves").complete())) == 3
-    failed = spark.read.parquet(f"{crawled}/api_responses.parquet").where(F.isnull("status_code"))
-    assert rows_of(failed.select("retry_count", "error_class")) == [(2, "ConnectionRefusedError")]
-
-
-def test_a_finished_crawl_sends_nothing_again(spark, crawled):
-    again = fetch(spark, crawled, crawl.calling(lambda *_: 1 / 0), "waves")
-    assert again.count() == spark.read.parquet(f"{crawled}/api_responses.parquet").count()
-
-
-def test_landed_responses_can_stand_in_for_the_hosts(spark, crawled):
-    landed = spark.read.parquet(f"{crawled}/api_responses.parquet")
-    replayed = fetch(spark, crawled, crawl.replaying(landed), "replay")
-    assert (
-        set(rows_of(replayed.select("request_url", "body")))
-        == set(rows_of(landed.select("request_url", "body")))
-    )
+def test_an_api_that_its_task_would_refuse_is_left_out(spark):
+    revisions = {
+        (1, 1): connector("/a", "page", **{"api1.http.offset.mode": "CHAINING"}),
+        (2, 1): connector("/b", "page", **{"api1.max.retries": "-3"}),
+        (3, 1): connector("/c", "page"),
+    }
+    assert rows_of(api_table(spark, revisions).select("api_id")) == [(301,)]

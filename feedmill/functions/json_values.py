@@ -7,9 +7,11 @@ Two things about VARIANTs shape this module:
   therefore reads each value straight from the root, and only as the type that is asked for.
 * They sort members and normalise numbers, while ids, offsets and encrypted fields must keep the
   form they were sent in: `1.50` is not `1.5` to the API that issued it. `Json` therefore also
-  remembers the source text, and goes back to it for just those values.
+  remembers the source text, and goes back to it for just those values. Whole records are never
+  printed from a VARIANT: they are cut out of the source, and changes are spliced into that text.
 """
 
+import secrets
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from functools import cached_property
@@ -19,14 +21,29 @@ from pyspark.sql import functions as F
 
 from feedmill.functions import paths
 from feedmill.functions.arrays import as_struct, bind
+from feedmill.functions.numbers import exact_number
 from feedmill.functions.text import to_integer, to_number
 
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_REST})*+)([-+.0-9eE]++)'
 _TOKEN = rf'"{_STRING_REST}|[-0-9][-+.0-9eE]*+|[^"0-9-]++'
 
-# A Unicode noncharacter. It marks numbers that pass through Spark's JSON writer as strings.
-_MARK = "\uffff"
+# Spark's parser refuses JSON that is nested this deep or has a number this long.
+PARSER_LIMIT = 1000
+
+# One value of valid JSON. Regular expressions cannot recurse, so this nests only so many levels.
+_LEVELS = 48
+_OPENING, _CLOSING = rf'[\[{{](?:[^"\[\]{{}}]++|"{_STRING_REST}|', r")*+[\]}]"
+_VALUE = rf'(?:"{_STRING_REST}|[-+.\w]++|{_OPENING * _LEVELS}(?!){_CLOSING * _LEVELS})'
+
+# An object's text as pieces: up to a member's colon, its value, and so on, and then the rest.
+# In both patterns, a value that is nested deeper takes all that follows with it.
+_PIECES = rf'(?s)(?<=:)(?:\s*+{_VALUE}|.++)|[^"]*+"{_STRING_REST}\s*+:|.++'
+_ELEMENTS = rf"(?s)(?:\A\s*+\[|\G\s*+,)\s*+({_VALUE}|[\[{{].++)"
+
+# This marks the end of a text, and numbers that pass through Spark's JSON writer as strings. It is
+# drawn anew by each process, so that no input can hold it.
+_MARK = f"#{secrets.token_urlsafe(9)}"
 
 # One move along a path: through a VARIANT, and through text in which the path is known to exist.
 _MOVE_IN_VALUE = """(node, step) -> coalesce(
@@ -39,11 +56,10 @@ _MOVE_IN_TEXT = """(node, step) -> coalesce(
 
 # The two ends of a walk through text. The first unquotes the marked numbers. The writer has also
 # escaped surrogate pairs, so it escapes everything else and reads the whole as a JSON string.
-_AS_WRITTEN = rf"""node -> if(startswith(node, '{_MARK}'), substr(node, 2),
+_AS_WRITTEN = rf"""node -> if(startswith(node, '{_MARK}'), substr(node, {len(_MARK) + 1}),
     cast(try_parse_json('"' || regexp_replace(
         regexp_replace(node, '"{_MARK}([-+.0-9eE]+)"', '$1'),
         r'(\\)\\|\\(?!uD[89A-F])|"', r'\\$0$1') || '"') AS STRING))"""
-_AS_ELEMENTS = "node -> if(startswith(node, '['), from_json(node, 'ARRAY<STRING>'), array(node))"
 
 # The JSON type of a scalar, by the first letters of its VARIANT type.
 _SCALAR_KINDS = """map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
@@ -199,8 +215,25 @@ class Json:
 
     @cached_property
     def element_sources(self) -> Column:
-        """A `source` for each element of an array, or for the value alone if it is no array."""
-        return self._from_source(_AS_ELEMENTS)
+        """The text of each element of an array as it was sent, or of a value that is no array."""
+
+        def move(node: Column, step: Column) -> Column:
+            element = F.get(_elements(node), step["index"])
+            member = bind(_pieces(node), lambda pieces: _member(pieces, step["name"]))
+            return F.when(_is_array(node), element).when(F.isnull(step["name"]), node).otherwise(
+                member
+            )
+
+        def split(node: Column) -> Column:
+            return F.when(_is_array(node), _elements(node)).otherwise(F.array(_stripped(node)))
+
+        return F.aggregate(paths.as_column(self.path)["steps"], self.source, move, split)
+
+    @cached_property
+    def verbatim(self) -> Column:
+        """The value as a VARIANT whose JSON has its numbers as written once it is `unmarked`."""
+        marked = "node -> try_parse_json(if(startswith(node, '#'), '\"' || node || '\"', node))"
+        return F.coalesce(F.when(self.needs_source, self._from_source(marked)), self.value)
 
     @cached_property
     def _type(self) -> Column:
@@ -234,9 +267,7 @@ class Json:
         return node, route
 
     def _from_source(self, finish: str) -> Column:
-        marked = F.regexp_replace(
-            F.btrim(self.source, F.lit(" \t\r\n")), _NEXT_NUMBER, f'$1"{_MARK}$2"'
-        )
+        marked = _marked(_stripped(self.source))
         steps = paths.as_column(self.path)["steps"]
         return F.call_function("aggregate", steps, marked, F.expr(_MOVE_IN_TEXT), F.expr(finish))
 
@@ -259,46 +290,116 @@ def depth(text: Column) -> Column:
     return F.aggregate(F.split(brackets, ""), start, count)["most"]
 
 
-def canonical(value: Column) -> Column:
-    """JSON text that is equal for equal VARIANTs, whatever the notation of their numbers."""
-    # Only numbers that came with an exponent are doubles, and only those print with `.0` or `E`.
-    as_double = r"[0-9]\.0(?![0-9])|[0-9]E-?[0-9]"
+def exceeds_parser(text: Column) -> Column:
+    """Whether a text is nested too deep, or has too long a number, to be parsed even if valid."""
+    brackets = F.length(text) - F.length(F.translate(text, "[{", ""))
+    too_deep = F.when(brackets >= PARSER_LIMIT, depth(text) >= PARSER_LIMIT).otherwise(False)
+    return too_deep | text.rlike(f"(?<![0-9])[0-9]{{{PARSER_LIMIT}}}")
 
-    def plain(token: Column) -> Column:
-        double = F.when(token.rlike(as_double), token.try_cast("double"))
-        decimal = double.try_cast("decimal(38, 18)")
-        is_exact = decimal.cast("double") == double
-        return F.when(is_exact, F.to_json(decimal.cast("variant"))).otherwise(token)
 
-    return bind(
-        F.to_json(value),
-        lambda text: F.when(text.rlike(as_double), _map_tokens(text, plain)).otherwise(text),
-    )
+def unmarked(text: Column) -> Column:
+    """JSON that was printed from `Json.verbatim` values, with their numbers restored."""
+    return F.regexp_replace(text, f'"{_MARK}([-+.0-9eE]+)"', "$1")
 
 
-def replace_member(value: Column, names: Column, replacement: Column) -> Column:
-    """A VARIANT object with the existing member at the nested `names` replaced."""
+def canonical(text: Column) -> Column:
+    """Valid JSON in a form that is equal for equal values, whatever their layout and notation."""
 
-    def descend(levels: Column, name: Column) -> Column:
-        above = F.element_at(levels, -1)
-        return F.array_append(
-            levels, level(name, F.try_element_at(above["members"], above["name"]))
+    def spelled(number: Column) -> Column:
+        """A plain decimal if a VARIANT can hold that exactly, else a string of its digits."""
+        digits, sign = number["digits"], F.when(number["sign"] < 0, "-").otherwise("")
+        point, length = number["point"].try_cast("int"), F.length(digits)
+        padded = F.concat(
+            F.repeat(F.lit("0"), 1 - point), digits, F.repeat(F.lit("0"), point - length)
         )
+        dot = F.when(point < length, ".").otherwise("")
+        plain = F.overlay(padded, dot, F.greatest(point, F.lit(1)) + 1, 0)
+        fits = (length <= 38) & point.between(length - 38, 38)
+        other = F.concat(F.lit(f'"{_MARK}'), sign, digits, F.lit("e"), number["point"], F.lit('"'))
+        return F.when(fits, F.concat(sign, plain)).otherwise(other)
+
+    def respelled(token: Column) -> Column:
+        is_unusual = token.rlike(r"\A[-0-9](?:.{38}|.*[eE])")
+        return F.when(is_unusual, bind(exact_number(token), spelled)).otherwise(token)
+
+    may_be_unusual = text.rlike(r"[0-9][eE]|[-.0-9]{39}")
+    exact = F.when(may_be_unusual, _map_tokens(text, respelled)).otherwise(text)
+    return F.to_json(F.try_parse_json(exact))
+
+
+def spliced(text: Column, names: Column, replacement: Column) -> Column:
+    """An object's text with the JSON `replacement` for the existing member at the nested `names`.
+
+    All else stays as it was written. A name that an object repeats gets the new value each time, so
+    that no earlier value of it is left behind.
+    """
 
     def level(name: Column, node: Column) -> Column:
-        return F.struct(name.alias("name"), Json(node).members.alias("members"))
+        return as_struct({"name": name, "pieces": _pieces(node)})
+
+    def descend(levels: Column, name: Column) -> Column:
+        above = F.try_element_at(levels, F.lit(-1))
+        node = F.when(F.isnull(above), text).otherwise(_member(above["pieces"], above["name"]))
+        return F.array_append(levels, level(name, node))
 
     def ascend(child: Column, parent: Column) -> Column:
-        return F.to_variant_object(
-            F.transform_values(
-                parent["members"],
-                lambda name, old: F.when(name == parent["name"], child).otherwise(old),
-            )
-        )
+        def piece(old: Column, at: Column) -> Column:
+            padded = F.concat(F.regexp_extract(old, r"\A\s*", 0), _stripped(child))
+            return F.when(_is_value_of(parent["pieces"], at, parent["name"]), padded).otherwise(old)
+
+        return F.array_join(F.transform(parent["pieces"], piece), "")
+
+    no_levels = F.array().cast("array<struct<name: string, pieces: array<string>>>")
+    return F.aggregate(F.reverse(F.aggregate(names, no_levels, descend)), replacement, ascend)
+
+
+def _stripped(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\r\n"))
+
+
+def _is_array(text: Column) -> Column:
+    return _stripped(text).startswith("[")
+
+
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+
+
+def _elements(array: Column) -> Column:
+    """The text of each element. Beyond `_LEVELS`, values stay exact but their layout does not."""
+    found = F.regexp_extract_all(F.concat(array, F.lit("#")), F.lit(_ELEMENTS), 1)
+    parsed = Json(F.try_parse_json(_marked(array))).elements
+    printed = F.transform(parsed, lambda value: unmarked(F.to_json(value)))
+    return bind(
+        found,
+        lambda own: F.when(F.try_element_at(own, F.lit(-1)).endswith("#"), printed).otherwise(own),
+    )
+
+
+def _pieces(members: Column) -> Column:
+    """An object's `_PIECES`. Beyond `_LEVELS`, values stay exact but their layout does not."""
+
+    def member(own: Column, index: Column) -> Column:
+        name = F.to_json(own["key"].cast("variant"))
+        lead = F.concat(F.when(index == 0, "{").otherwise(","), name, F.lit(":"))
+        return F.array(lead, unmarked(F.to_json(own["value"])))
+
+    parsed = F.map_entries(Json(F.try_parse_json(_marked(members))).members)
+    printed = F.array_append(F.flatten(F.transform(parsed, member)), "}")
+    found = F.regexp_extract_all(members, F.lit(_PIECES), 0)
+    return bind(found, lambda own: F.when(F.array_size(own) % 2 == 0, printed).otherwise(own))
+
+
+def _is_value_of(pieces: Column, at: Column, name: Column) -> Column:
+    lead = F.get(pieces, at - 1)
+    escaped = F.try_parse_json(F.regexp_extract(lead, '(?s)".*"', 0)).cast("string")
+    plain = F.substring_index(F.substring_index(lead, '"', 2), '"', -1)
+    return (at % 2 == 1) & (F.when(lead.contains("\\"), escaped).otherwise(plain) == name)
+
 
-    top = F.array(level(F.get(names, 0), value))
-    levels = F.aggregate(F.slice(names, 2, F.size(names)), top, descend)
-    return F.aggregate(F.reverse(levels), replacement, ascend)
+def _member(pieces: Column, name: Column) -> Column:
+    named = F.filter(pieces, lambda _, at: _is_value_of(pieces, at, name))
+    return F.try_element_at(named, F.lit(-1))
 
 
 def _take(node: Json, step: paths.Step) -> Column:

@@ -1,8 +1,12 @@
 """Arithmetic that stays exact, or defined, where the plain operators do not."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedmill.functions.arrays import as_struct, bind
+
 
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Integer division by a positive number, toward minus infinity and without a double."""
@@ -19,7 +23,7 @@ def percent(part: Column, whole: Column, if_empty: float = 0.0) -> Column:
     return F.coalesce(F.try_divide(part * 100.0, whole), F.lit(if_empty))
 
 
-def positive_or(setting: Column, default: int) -> Column:
+def positive_or(setting: Column, default: Column | int) -> Column:
     """A numeric setting, or its default where it is null or not positive."""
     return F.when(setting > 0, setting).otherwise(default).cast("bigint")
 
@@ -27,3 +31,32 @@ def positive_or(setting: Column, default: int) -> Column:
 def bit_length(count: Column) -> Column:
     """A count's order of magnitude: 0 for none, then 1 for 1, 2 for 2-3, 3 for 4-7 and so on."""
     return F.when(count > 0, F.length(F.bin(count))).when(count <= 0, 0)
+
+
+def exact_number(text: Column) -> Column:
+    """A number of any length as `sign * 0.digits * 10^point`, which is equal for equal numbers."""
+    fraction = F.regexp_extract(text, r"\.([0-9]+)", 1)
+    exponent = F.regexp_extract(text, r"[eE](.+)", 1).try_cast("decimal(37, 0)")
+
+    def parts(figures: Column) -> Column:
+        sign = F.when(figures == "", 0).when(text.startswith("-"), -1).otherwise(1)
+        point = F.coalesce(exponent, F.lit(0)) + (F.length(figures) - F.length(fraction))
+        digits = F.rtrim(figures, F.lit("0"))
+        return as_struct(
+            {"sign": sign, "point": F.when(figures == "", 0).otherwise(point), "digits": digits}
+        )
+
+    return bind(F.ltrim(F.concat(F.regexp_extract(text, "[0-9]+", 0), fraction), F.lit("0")), parts)
+
+
+def compare_exactly(text: Column, other: Decimal) -> Column:
+    """-1, 0 or 1 as the number written in `text` is below, at or above `other`."""
+    sign, digits = int(other.compare(0)), "".join(map(str, other.as_tuple().digits)).strip("0")
+    point = F.lit(other.adjusted() + 1 if sign else 0).cast("decimal(38, 0)")
+    fixed = as_struct({"sign": F.lit(sign), "point": point, "digits": F.lit(digits)})
+
+    def order(own: Column) -> Column:
+        by_parts = (own > fixed).cast("int") - (own < fixed).cast("int")
+        return F.when(own["sign"] == sign, by_parts * sign).otherwise(by_parts)
+
+    return bind(bind(text, exact_number), order)

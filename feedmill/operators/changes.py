@@ -10,6 +10,7 @@ from feedmill.functions.json_values import Json, canonical
 from feedmill.operators.extraction import (
     ID,
     PAGE_ORDER,
+    estimated_records,
     explode_records,
     pages,
     parse_payloads,
@@ -17,7 +18,6 @@ from feedmill.operators.extraction import (
     record,
     records_with_sources,
 )
-from feedmill.operators.paging import odata_apis
 from feedmill.operators.skew import HotKeys
 from feedmill.operators.thinning import thin
 from feedmill.operators.timeline import Previous, Timeline
@@ -62,15 +62,14 @@ def snapshot_changes(responses: DataFrame, configs: DataFrame) -> DataFrame:
 
     def digest(item: Column) -> Column:
         value = Json(item["record"], item["record_source"])
-        return entry(value.at(ID).text, F.unhex(F.sha2(canonical(value.value), 256)))
+        return entry(value.at(ID).text, F.unhex(F.sha2(canonical(value.source), 256)))
 
     def change(_: Column, old: Column, new: Column) -> Column:
         added = F.when(F.isnull(old), "ADDITION")
         return added.when(F.isnull(new), "REMOVAL").when(old != new, "MODIFICATION")
 
-    keyed = F.filter(
-        F.transform(records_with_sources([ID]), digest), lambda e: F.isnotnull(e["name"])
-    )
+    keyed = F.filter(F.transform(records_with_sources(), digest), lambda e: F.isnotnull(e["name"]))
+    hot = HotKeys.find(responses, ["api_id"], weight=estimated_records())
     apis = configs.where(F.col("offset_mode") == "SNAPSHOT_PAGINATION")
     snapshots = pages(responses, apis).select(
         "api_id", *PAGE_ORDER, F.coalesce(last_per_name(keyed), F.array()).alias("digests")
@@ -79,7 +78,7 @@ def snapshot_changes(responses: DataFrame, configs: DataFrame) -> DataFrame:
         F.map_from_entries("previous.digests"), F.map_from_entries("digests"), change
     )
     return (
-        Timeline.of(snapshots, ["api_id"], PAGE_ORDER, HotKeys.find(responses, ["api_id"]))
+        Timeline.of(snapshots, ["api_id"], PAGE_ORDER, hot)
         .running(previous=Previous(F.struct("response_id", "digests")))
         .rows.select("*", F.explode(changes).alias("record_key", "change_type"))
         .where(F.isnotnull("change_type"))
@@ -93,16 +92,17 @@ def snapshot_changes(responses: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
-def entity_changes(responses: DataFrame, configs: DataFrame) -> DataFrame:
-    """The records of OData pages as changes. `record_key` is null for a record without an id."""
+def entity_changes(page_rows: DataFrame) -> DataFrame:
+    """The records of OData pages with receipts as changes; without an id, `record_key` is null."""
     item = record()
     name = item["name"]
-    return explode_records(pages(responses, odata_apis(configs)), [ID, name.path]).select(
+    return explode_records(page_rows).select(
         "api_id",
         *PAGE_ORDER,
         "record_seq",
         "landed_at",
-        F.to_json(item.value).alias("record_json"),
+        "receipt",
+        item.source.alias("record_json"),
         item.at(ID).text.alias("record_key"),
         item["@removed"].exists.alias("removed"),
         name.text.alias("name"),

@@ -3,8 +3,8 @@
 A page is a successful response whose body is valid JSON. Its records are the elements of the
 array at its API's data pointer, nulls included, or the lone value there.
 
-Copies of a row pass through unless `distinct` is asked for. Callers drop them where their rows are
-narrowest, so that a job which only needs a few values of each body never shuffles the bodies.
+Copies of a row pass through. Callers drop them where their rows are narrowest, so that a job which
+only needs a few values of each body never shuffles the bodies.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +17,7 @@ from feedmill.functions.arrays import bind
 from feedmill.functions.errors import is_success
 from feedmill.functions.json_values import Json
 from feedmill.functions.text import is_blank
+from feedmill.session import spread
 
 PAGE_ORDER = ("requested_at", "response_id")
 RECORD_IDENTITY = ("response_id", "record_seq")
@@ -35,22 +36,25 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def parse_bodies(
-    responses: DataFrame, configs: DataFrame, how: str = "inner", *, distinct: bool = False
-) -> DataFrame:
+def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """Each of some wide rows once. The ids tell which have copies, and only those are sorted."""
+    repeated = rows.groupBy(row_id).count().where(F.col("count") > 1).select(row_id)
+    single, copied = (rows.join(repeated, row_id, how) for how in ("left_anti", "left_semi"))
+    return spread(single.union(copied.dropDuplicates([row_id])).select(*rows.columns), rows)
+
+
+def parse_bodies(responses: DataFrame, configs: DataFrame, how: str = "inner") -> DataFrame:
     """Responses with their API's settings and `document`, which is null unless they are pages."""
     data_path = paths.pointer_column(F.col("data_pointer"), empty_is_root=True)
     rows = with_config(responses, configs.withColumn("data_path", data_path), how)
-    if distinct:
-        rows = rows.dropDuplicates(["response_id"])
     text = F.when(F.col("status_code").between(200, 299), F.col("body"))
     return computed_once(rows, "document", json_values.parse(text))
 
 
-def pages(responses: DataFrame, configs: DataFrame, *, distinct: bool = False) -> DataFrame:
+def pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """The pages of the given APIs, with their settings."""
     succeeded = responses.where(F.col("status_code").between(200, 299))
-    return parse_bodies(succeeded, configs, distinct=distinct).where(F.isnotnull("document"))
+    return parse_bodies(succeeded, configs).where(F.isnotnull("document"))
 
 
 def body() -> Json:
@@ -69,13 +73,11 @@ def record_count() -> Column:
     return F.coalesce(data.length, data.has_value.cast("int"))
 
 
-def records_with_sources(
-    text_paths: Sequence[paths.Path], more_paths: Column | None = None
-) -> Column:
-    """A page's records as `(record, record_source)`, from which `Json.text` can read.
+def records_with_sources(text_paths: Sequence[paths.Path] | None = None) -> Column:
+    """A page's records as `(record, record_source)`: each as a VARIANT and as it was sent.
 
-    `text_paths` and the array `more_paths` are the paths whose text will be read. The body is split
-    a second time, as text, only if a record has a value there that its VARIANT does not preserve.
+    A caller that reads only the text at some `text_paths` names them. The body is then split as
+    text only if a record has a value there that its VARIANT does not preserve.
     """
     data = page_data()
 
@@ -83,26 +85,39 @@ def records_with_sources(
         lossy = F.lit(False)
         for path in text_paths:
             lossy |= Json(value).at(path).needs_source
-        if more_paths is not None:
-            lossy |= F.exists(more_paths, lambda path: Json(value).at(path).needs_source)
         return lossy
 
     def zipped(values: Column) -> Column:
-        sources = F.when(F.exists(values, is_lossy), data.element_sources).otherwise(F.array())
+        needed = F.array_size(values) > 0 if text_paths is None else F.exists(values, is_lossy)
+        sources = F.when(needed, data.element_sources).otherwise(F.array())
         return F.arrays_zip(values.alias("record"), sources.alias("record_source"))
 
     return bind(F.coalesce(data.elements, F.when(data.has_value, F.array(data.value))), zipped)
 
 
 def explode_records(
-    page_rows: DataFrame, text_paths: Sequence[paths.Path] = (ID,), more_paths: Column | None = None
+    page_rows: DataFrame, text_paths: Sequence[paths.Path] | None = None
 ) -> DataFrame:
-    """One row per record, numbered by `record_seq` from 0 within its page. See `record`."""
-    items = records_with_sources(text_paths, more_paths)
-    records = F.posexplode(items).alias("record_seq", "_item")
+    """One row per record, numbered by `record_seq` from 0 within its page. See `record`.
+
+    Responses that carry a `receipt` also give a row, without `record_seq`, if they have no records.
+    """
+    explode = F.posexplode_outer if "receipt" in page_rows.columns else F.posexplode
+    records = explode(records_with_sources(text_paths)).alias("record_seq", "_item")
     return page_rows.select("*", records).select("*", "_item.*").drop("_item", "document", "body")
 
 
+def estimated_records() -> Column:
+    """About how many records a response holds, judged without parsing it."""
+    neighbours = F.regexp_count(F.col("body"), F.lit(r"\}\s*+,\s*+\{"))
+    return F.greatest(neighbours + 1, F.octet_length("body") / 256, F.lit(1))
+
+
+def unreadable_reason(text: Column) -> Column:
+    """Why a text could not be parsed."""
+    return F.when(json_values.exceeds_parser(text), "PARSER_LIMIT").otherwise("DATA_FORMAT")
+
+
 def record() -> Json:
     """The record in a row of `explode_records`."""
     return Json(F.col("record"), F.col("record_source"))
@@ -149,7 +164,7 @@ def non_object_records(records: DataFrame) -> DataFrame:
     """The distinct records that `object_records` leaves out, with a `reason`."""
     reason = (
         F.when(F.isnull("payload"), "NO_PAYLOAD")
-        .when(F.isnull("document"), "DATA_FORMAT")
+        .when(F.isnull("document"), unreadable_reason(F.col("payload")))
         .otherwise("NOT_AN_OBJECT")
     )
     return (

@@ -1,13 +1,14 @@
 """Data quality: named checks over any table, and limits on the fields of records."""
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.arrays import as_struct, bind, labels_where
-from feedmill.functions.json_values import replace_member
+from feedmill.functions.arrays import as_struct, bind, choose, labels_where
+from feedmill.functions.json_values import spliced
 from feedmill.functions.rules import Validation
 from feedmill.operators.extraction import computed_once, payload
 
@@ -71,20 +72,20 @@ def validate_fields(
             ),
         )
 
-    cleaned = document.value
-    for i, path in enumerate(limits):
-        replace = (F.size(F.col("_checked")[i]["rules"]) > 0) & document[path].exists
-        default = F.lit((defaults or {}).get(path)).cast("variant")
-        cleaned = _replaced_if(replace, cleaned, path, default)
+    replacements = {path: F.lit(json.dumps(value)) for path, value in (defaults or {}).items()}
+    present = {path: document[path].exists for path in limits}
+
+    def clean(text: Column, field: Column) -> Column:
+        path = field["field_name"]
+        replaced = spliced(text, F.split(path, r"\."), choose(path, replacements, F.lit("null")))
+        return F.when(choose(path, present, F.lit(False)), replaced).otherwise(text)
 
     failures = F.filter("_checked", lambda field: F.size(field["rules"]) > 0)
     checked = F.array(*(failure(path, validation) for path, validation in limits.items()))
     return computed_once(records, "_checked", checked).select(
         "record_id",
         "api_id",
-        F.when(F.size(failures) > 0, F.to_json(cleaned))
-        .otherwise(F.col("payload"))
-        .alias("payload"),
+        F.aggregate(failures, F.col("payload"), clean).alias("payload"),
         failures.alias("failures"),
     )
 
@@ -93,10 +94,3 @@ def list_failures(validated: DataFrame) -> DataFrame:
     """One row per record, field and broken rule of `validate_fields`."""
     fields = validated.select("record_id", F.inline("failures"))
     return fields.select("record_id", "field_name", F.explode("rules").alias("rule"), "found")
-
-
-def _replaced_if(condition: Column, value: Column, path: str, replacement: Column) -> Column:
-    names = F.lit(path.split("."))
-    return bind(
-        value, lambda old: F.when(condition, replace_member(old, names, replacement)).otherwise(old)
-    )

@@ -38,13 +38,14 @@ def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every page into its records, at its own API's data pointer."""
     responses, configs = RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir)
     record = extraction.record()
-    return extraction.explode_records(extraction.pages(responses, configs, distinct=True)).select(
+    pages = extraction.pages(extraction.without_copies(responses, "response_id"), configs)
+    return extraction.explode_records(pages).select(
         *extraction.RECORD_IDENTITY,
         "api_id",
         record.kind.alias("json_type"),
         F.array_size(record.names).alias("member_count"),
         record["id"].text.alias("record_key"),
-        F.to_json(record.value).alias("record_json"),
+        record.source.alias("record_json"),
     )
 
 

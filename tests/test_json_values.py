@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions import json_values, paths
 from feedmill.functions.json_values import Json
-from tests.support import assert_cases, evaluate
+from tests.support import assert_cases, evaluate, rows_of, table
 
 # The example of RFC 6901, section 5, with an object whose names look like indexes.
 DOCUMENT = r"""{"foo": ["bar", "baz"], "": 0, "a/b": 1, "c%d": 2, "e^f": 3, "g|h": 4, "i\\j": 5,
@@ -52,6 +52,7 @@ def test_only_whole_texts_are_valid(spark):
         "NaN",
         "{'a': 1}",
         '"a\nb"',
+        '{"id":1},"\uffff"] junk',
     ]
     assert_cases(
         spark,
@@ -145,16 +146,54 @@ def test_typed_readers_do_not_coerce(spark):
     [
         ('{"a": 1.50, "b": "\\u0041"}', '{"b":"A","a":15e-1}', True),
         ("[1e10, 100.0]", "[10000000000, 1e2]", True),
+        ("[-0.00120, 0e9, 1e400, 1e-40]", f"[-12e-4, -0, 10E+399, 0.{'0' * 39}1]", True),
+        (f"[1{'0' * 37}, 1{'0' * 38}, 1.{'0' * 60}]", "[1e37, 1e38, 1]", True),
+        ("1" * 42 + "1", "1" * 42 + "2", False),
+        ("1e400", "1e401", False),
         ('["1.0"]', '["1"]', False),
         ("[1, 2]", "[2, 1]", False),
         ('{"a": null}', "{}", False),
     ],
 )
 def test_canonical_text(spark, left, right, equal):
-    first, second = evaluate(spark, lambda x: json_values.canonical(parsed(x).value), [left, right])
+    first, second = evaluate(spark, json_values.canonical, [left, right])
     assert (first == second) == equal
 
 
+def test_splicing_leaves_all_else_as_it_was_written(spark):
+    deep = "[" * 990 + '"]",1.50' + "]" * 990
+    cases = {
+        ' {"z": 1.50, "a" :{"b": [1, {"b": 2}] , "c":1e400}} ': (
+            ' {"z": 1.50, "a" :{"b": 0 , "c":1e400}} '
+        ),
+        '{"x":"\\"a\\":","\\u0061":{"b":"}","b":true}}': '{"x":"\\"a\\":","\\u0061":{"b":0,"b":0}}',
+        f'{{"a":{{"b":{deep}}},"d":{deep}}}': f'{{"a":{{"b":0}},"d":{deep}}}',
+    }
+    names = F.lit(["a", "b"])
+    found = table(spark, [(text,) for text in cases], "x string").repartition(1)
+    assert (
+        dict(rows_of(found.select("x", json_values.spliced(found.x, names, F.lit("0"))))) == cases
+    )
+
+
+def test_elements_are_cut_from_the_source(spark):
+    cases = {
+        '{"d": [0], "d": [ {"b": 1.0, "a": "],"} ,\n1e400, null ] }': [
+            '{"b": 1.0, "a": "],"}', "1e400", "null"
+        ],
+        '{"e": {"d": 1}, "d": 10.0 }': ["10.0"],
+        '{"d": [1.0,' + "[" * 99 + "1e400" + "]" * 99 + ",2]}": [
+            "1.0", "[" * 99 + "1e400" + "]" * 99, "2"
+        ],
+    }
+    assert_cases(spark, lambda x: parsed(x)["d"].element_sources, cases)
+
+
+def test_texts_beyond_the_parser_are_told_from_malformed_ones(spark):
+    cases = {"[" * 1000 + "]" * 1000: True, "1" * 1200: True, "[[]," * 900: False, "{": False}
+    assert_cases(spark, lambda x: json_values.exceeds_parser(x) & ~parsed(x).exists, cases)
+
+
 def test_skeleton_keeps_names_and_types(spark):
     cases = {'{"a1": "x:\\"y", "b" : [-1.5e3, true, null]}': '{"a1": "", "b" : [0, true, null]}'}
     assert_cases(spark, json_values.skeleton, cases)

@@ -11,15 +11,17 @@ NEW_KEY_VARIABLE = "FEEDMILL_NEW_KEY"
 AES_KEY_BYTES = (16, 24, 32)
 
 
-def key_column(spark: SparkSession, key: bytes | None, variable: str = KEY_VARIABLE) -> Column:
-    """The given key, else the base64 text in the environment variable; fails without either.
-
-    The key becomes a one-row subquery, because Spark prints literals in plans and event logs.
-    """
+def key_bytes(key: bytes | None, variable: str = KEY_VARIABLE) -> bytes:
+    """The given key, else the base64 text in the environment variable; fails without either."""
     if key is None:
         if variable not in os.environ:
             raise ValueError(f"This job needs an encryption key: pass one or set {variable}.")
         key = base64.b64decode(os.environ[variable], validate=True)
     if len(key) not in AES_KEY_BYTES:
         raise ValueError("An AES key has 16, 24 or 32 bytes.")
-    return spark.createDataFrame(pa.table({"secret": [bytes(key)]})).scalar()
+    return bytes(key)
+
+
+def key_column(spark: SparkSession, key: bytes | None, variable: str = KEY_VARIABLE) -> Column:
+    """`key_bytes` as a one-row subquery, because Spark prints literals in plans and logs."""
+    return spark.createDataFrame(pa.table({"secret": [key_bytes(key, variable)]})).scalar()

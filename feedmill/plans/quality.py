@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.rules import Validation
 from feedmill.operators import extraction, quality, schemas
 from feedmill.session import output_folder
-from feedmill.sinks.tables import append_new, publish
+from feedmill.sinks.tables import append_new, pin, pin_rows, publish
 from feedmill.sources.rule_tables import load_schemas
 from feedmill.sources.tables import CONFIGS, RECORD_SCHEMAS, RECORDS
 
@@ -33,6 +33,7 @@ def validate_values(
     Writes the records with failing values set to null to `cleaned`, and totals to `counts`.
     """
     out = output_folder(spark, output_dir)
+    pin(spark, out, limits=(entity, dict(limits)))
     records = (
         RECORDS.read(spark, data_dir).where(F.col("entity") == entity).dropDuplicates(["record_id"])
     )
@@ -48,13 +49,14 @@ def schema_enforce(spark: SparkSession, data_dir: str, output_dir: str | None =
     One pass writes `records/area=accepted` and `records/area=quarantine`.
     """
     declared = load_schemas(RECORD_SCHEMAS.read(spark, data_dir))
-    judged = schemas.enforce(RECORDS.read(spark, data_dir), CONFIGS.read(spark, data_dir), declared)
+    out, configs = output_folder(spark, output_dir), CONFIGS.read(spark, data_dir)
+    pin(spark, out, schemas=declared)
+    pin_rows(configs.select("api_id", "schema_enforce"), out, "api_id")()
+    judged = schemas.enforce(RECORDS.read(spark, data_dir), configs, declared)
     placed = judged.withColumn(
         "area", F.when(F.col("accepted"), "accepted").otherwise("quarantine")
     )
-    written = append_new(
-        placed, f"{output_folder(spark, output_dir)}/records", ["record_id"], ["area"]
-    )
+    written = append_new(placed, f"{out}/records", ["record_id"], ["area"])
     return written.select("record_id", "api_id", "bad_fields", "accepted")
 
 

@@ -1,20 +1,24 @@
 """Tables of plain files that can be written again safely.
 
-Nothing here deletes or overwrites a file. Tables of facts grow by the rows that they lack;
+No table's files are ever deleted or overwritten. Tables of facts grow by the rows that they lack;
 tables of current state are published as numbered snapshots.
 """
 
+import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.operators.timeline import last_rows
 
+DEFAULT_BUCKETS = 16
+
 
 def append_new(
     rows: DataFrame,
@@ -22,21 +26,50 @@ def append_new(
     keys: Sequence[str],
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
+    within: Column | None = None,
 ) -> DataFrame:
     """Append the rows whose keys the table lacks, and return the whole table.
 
-    A rerun adds nothing, and a run that died halfway is completed by the next.
+    A rerun adds nothing, and a run that died halfway is completed by the next. If all rows are
+    known to be `within` some range, only that part of the table is searched for them.
     """
     spark = rows.sparkSession
     new_rows = rows
     if exists(spark, path):
         stored = read_files(spark, path, rows.schema, file_format)
+        stored = stored if within is None else stored.where(within)
         same_keys = [rows[key].eqNullSafe(stored[key]) for key in keys]
         new_rows = rows.join(stored, same_keys, "left_anti")
     _write(new_rows, path, partition_by, file_format)
     return read_files(spark, path, rows.schema, file_format).select(*rows.columns)
 
 
+def pin(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Note a digest of the settings that a folder's facts are made by, and fail if they change.
+
+    Rows that are there already would otherwise pass for the result of the new settings.
+    """
+    for name, value in settings.items():
+        path, digest = f"{folder}/_made_by/{name}", hashlib.sha256(repr(value).encode()).hexdigest()
+        write_text_once(spark, path, digest)
+        if read_text(spark, path) != digest:
+            raise ValueError(f"{folder} was written with different {name}; choose a new folder.")
+
+
+def pin_rows(settings: DataFrame, folder: str, key: str) -> Callable[[], object]:
+    """Like `pin`, for settings per `key` that may gain rows. Returns the write that notes those."""
+    spark, path = settings.sparkSession, f"{folder}/_made_by/{key}"
+    digests = settings.select(key, F.sha2(F.to_json(F.struct("*")), 256).alias("digest"))
+    if exists(spark, path):
+        stored = read_files(spark, path, digests.schema).withColumnRenamed("digest", "stored")
+        if changed := digests.join(stored, key).where("digest != stored").first():
+            raise ValueError(
+                f"{folder} was written with different settings for {key} {changed[key]};"
+                " choose a new folder."
+            )
+    return lambda: append_new(digests, path, [key])
+
+
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as the next snapshot of the table at `path`, and return that snapshot."""
     return Snapshots(rows.sparkSession, path).publish(rows, partition_by=partition_by)
@@ -71,6 +104,10 @@ class Snapshots:
         folder = next(self.complete(before), None)
         return None if folder is None else read_files(self.spark, folder, schema)
 
+    def next_version(self) -> int:
+        """The number after that of the newest snapshot, from 0."""
+        return next((newest + 1 for newest, _ in self._complete(lambda _: True)), 0)
+
     def latest_partitions(self, schema: StructType | str) -> DataFrame:
         """Each partition as the newest snapshot that has it wrote it."""
         seen, table = set(), None
@@ -87,14 +124,26 @@ class Snapshots:
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Write the given or the next version and return it. An existing version stays as it is."""
-        if version is None:
-            version = next((newest + 1 for newest, _ in self._complete(lambda _: True)), 0)
+        version = self.next_version() if version is None else version
         folder = next((found for _, found in self._complete(lambda v: v == version)), None)
-        if folder is None:
-            folder = f"{self.path}/v{version:010d}-{uuid.uuid4().hex[:8]}"
-            _write(rows, folder, partition_by, "parquet")
+        folder = folder or self._write_version(rows, version, partition_by)
         return read_files(self.spark, folder, rows.schema).select(*rows.columns)
 
+    @contextmanager
+    def lent(self, rows: DataFrame, version: int) -> Iterator[None]:
+        """Publish a version for a block. If this call wrote it, it goes once that succeeds."""
+        is_new = next(self._complete(lambda v: v == version), None) is None
+        folder = self._write_version(rows, version, ()) if is_new else None
+        yield
+        if folder is not None:
+            system, location = _locate(self.spark, folder)
+            system.delete(location, True)
+
+    def _write_version(self, rows: DataFrame, version: int, partition_by: Sequence[str]) -> str:
+        folder = f"{self.path}/v{version:010d}-{uuid.uuid4().hex[:8]}"
+        _write(rows, folder, partition_by, "parquet")
+        return folder
+
     def _complete(self, wanted: Callable[[int], bool]) -> Iterator[tuple[int, str]]:
         for folder in sorted(list_folder(self.spark, self.path), reverse=True):
             name = re.search(r"/v(\d+)-\w+\Z", folder)
@@ -102,6 +151,57 @@ class Snapshots:
                 yield int(name[1]), folder
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A table of current state, hashed by `keys`. Each snapshot holds just the changed buckets."""
+
+    snapshots: Snapshots
+    keys: Sequence[str]
+    count: int
+
+    def __post_init__(self):
+        pin(self.snapshots.spark, self.snapshots.path, buckets=self.count)
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        """The buckets that some rows belong to."""
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+
+    def read(
+        self, like: DataFrame, buckets: Sequence[int] | None = None, before: int | None = None
+    ) -> DataFrame:
+        """The rows of some or all buckets, with the columns of `like`, below a version if given."""
+        spark, folders = self.snapshots.spark, []
+        wanted = {f"bucket={n}" for n in (range(self.count) if buckets is None else buckets)}
+        for snapshot in self.snapshots.complete(before):
+            found = wanted & {path.rpartition("/")[2] for path in list_folder(spark, snapshot)}
+            folders += [f"{snapshot}/{name}" for name in sorted(found)]
+            if not (wanted := wanted - found):
+                break
+        if not folders:
+            return like.limit(0)
+        schema = like.withColumn("placeholder", F.lit(True)).schema
+        rows = spark.read.schema(schema).parquet(*folders)
+        return rows.where(F.isnull("placeholder")).select(*like.columns)
+
+    def replace(self, rows: DataFrame, buckets: Sequence[int], version: int | None = None) -> None:
+        """Publish `rows` as all that these buckets now hold."""
+        # A placeholder gives an emptied bucket a folder, which hides its earlier rows.
+        numbers = F.explode(F.lit(list(buckets)).cast("array<bigint>")).alias("bucket")
+        marks = rows.sparkSession.range(1, numPartitions=1).select(numbers)
+        marked = rows.withColumn("bucket", self._bucket()).unionByName(
+            marks.withColumn("placeholder", F.lit(True)), allowMissingColumns=True
+        )
+        self.snapshots.publish(marked.hint("rebalance", "bucket"), version, ["bucket"])
+
+    def upsert(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Keep the last row of each key by `order` among the stored and the given ones."""
+        touched = self.touched_by(rows)
+        self.replace(last_rows(rows.union(self.read(rows, touched)), self.keys, order), touched)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), self.count)
+
+
 def read_files(
     spark: SparkSession, path: str, schema: StructType | str | None, file_format: str = "parquet"
 ) -> DataFrame:

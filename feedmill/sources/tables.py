@@ -4,21 +4,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmill.operators.skew import as_lookup
 from feedmill.session import prepare
+from feedmill.sinks.tables import exists
 
 _HEADERS = "ARRAY<STRUCT<name: STRING, value: STRING>>"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet file or folder called `<name>.parquet` in a data folder."""
+    """A Parquet file or folder called `<name>.parquet` in a data folder.
+
+    An `optional` table is empty where the folder lacks it.
+    """
 
     name: str
     schema: str
+    optional: bool = False
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The whole table."""
-        return prepare(spark).read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        path = f"{data_dir}/{self.name}.parquet"
+        paths = [] if self.optional and not exists(spark, path) else [path]
+        return prepare(spark).read.schema(self.schema).parquet(*paths)
 
     def stream(self, spark: SparkSession, inbox: str, **options: str) -> DataFrame:
         """The rows of the Parquet files that arrive anywhere below `inbox`."""
@@ -40,6 +48,17 @@ CONFIGS = Table(
     rate_per_second INT, burst_size INT, rate_window_ms INT""",
 )
 
+# Further options, in at most one row per API. Null means that an option is not set.
+OPTIONS = Table(
+    "api_options",
+    """api_id BIGINT, request_interval_ms BIGINT, next_link_interval_ms BIGINT,
+    delta_link_interval_ms BIGINT, header_template STRING, header_separator STRING,
+    body_template STRING, offset_param STRING, limit_param STRING, page_param STRING,
+    size_param STRING, cursor_param STRING, adaptive_polling BOOLEAN, output_format STRING,
+    breaker_threshold INT, breaker_recovery_ms BIGINT""",
+    optional=True,
+)
+
 # One row per landed response. Rows with the same response_id are copies.
 RESPONSES = Table(
     "api_responses",
@@ -74,6 +93,9 @@ SETTINGS = Table(
     "connector_id BIGINT, revision BIGINT, setting_key STRING, setting_value STRING",
 )
 
+# The keys of each revision that `SETTINGS` lacks.
+EXTRA_SETTINGS = Table("extra_settings", SETTINGS.schema, optional=True)
+
 SEALED_VALUES = Table(
     "sealed_values",
     """value_id BIGINT, api_id BIGINT, field_path STRING, cipher_type STRING, ciphertext STRING,
@@ -97,3 +119,9 @@ RECORD_SCHEMAS = Table(
     "record_schemas",
     "field_id BIGINT, entity STRING, field_name STRING, json_type STRING, is_required BOOLEAN",
 )
+
+
+def configs_with_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each configured API with its options, ready to be joined to rows of a dominant API."""
+    options = OPTIONS.read(spark, data_dir)
+    return as_lookup(CONFIGS.read(spark, data_dir).join(options, "api_id", "left"))

@@ -10,7 +10,7 @@ from feedmill.functions.json_values import Json
 from feedmill.functions.wire import AvroMessage, Field, ProtobufMessage
 from feedmill.operators import failures
 from feedmill.sinks import kafka
-from feedmill.sinks.tables import Snapshots, append_new, upsert
+from feedmill.sinks.tables import Buckets, Snapshots, append_new, upsert
 from feedmill.sources.tables import CONFIGS, RESPONSES
 from tests.support import evaluate, rows_of, table
 
@@ -74,6 +74,16 @@ def test_a_late_upsert_changes_nothing(spark, tmp_path):
     assert set(rows_of(stored)) == {(1, 5, "new"), (2, 1, None)}
 
 
+def test_an_increment_rewrites_only_its_own_buckets(spark, tmp_path):
+    state = Buckets(Snapshots(spark, str(tmp_path)), ["id"], 8)
+    state.upsert(spark.range(100).selectExpr("id", "1 AS at"), ["at"])
+    state.upsert(change := spark.range(1).selectExpr("id", "2 AS at"), ["at"])
+    assert len(list(Path(next(state.snapshots.complete())).glob("bucket=*"))) == 1
+    assert dict(rows_of(state.read(change))) == dict.fromkeys(range(100), 1) | {0: 2}
+    state.replace(change.limit(0), touched := state.touched_by(change))
+    assert state.read(change, touched).count() == 0 < state.read(change).count()
+
+
 def test_avro_messages_decode_with_the_avro_library(spark):
     message, avro = AvroMessage("Sample", FIELDS), spark._jvm.org.apache.avro
     reader = avro.generic.GenericDatumReader(avro.Schema.Parser().parse(message.schema_text()))

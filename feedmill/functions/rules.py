@@ -8,6 +8,7 @@ import operator
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from feedmill.functions import paths
 from feedmill.functions.arrays import as_struct, bind
 from feedmill.functions.json_values import Json
+from feedmill.functions.numbers import compare_exactly
 from feedmill.functions.templates import Scope, render
 from feedmill.functions.text import PLAIN_DECIMAL, matches_whole
 from feedmill.functions.times import parse_rfc3339
@@ -37,6 +39,8 @@ CONVERSIONS = {
     "object": ("variant", lambda value: F.when(value.is_object, value.value)),
     "array": ("variant", lambda value: F.when(F.isnotnull(value.length), value.value)),
     "json": ("variant", lambda value: value.value),
+    # For output as JSON, where it keeps every number as it was written.
+    "verbatim": ("variant", lambda value: value.verbatim),
 }
 
 _PRESENCE_TESTS = {
@@ -132,7 +136,7 @@ class FieldMapping:
             for_null = default if self.default_on_null else nothing
             verdict = F.when(F.isnull(found.value), result("MISSING", default))
             verdict = verdict.when(F.is_variant_null(found.value), result("JSON_NULL", for_null))
-            if self.type not in ("string", "boolean", "json"):
+            if self.type not in ("string", "boolean", "json", "verbatim"):
                 failure = result("UNCONVERTIBLE", nothing, found.text)
                 verdict = verdict.when(F.isnull(converted), failure)
             if self.validation != Validation():
@@ -176,7 +180,7 @@ class Condition:
             test = value.text.isin(given) == (name == "IN")
         elif name in _NUMBER_TESTS:
             comparisons = [
-                compare(value.loose_number, float(operand))
+                compare(_order(value, Decimal(operand)), 0)
                 for compare, operand in zip(_NUMBER_TESTS[name], self.operands)
                 if re.fullmatch(PLAIN_DECIMAL, operand or "")
             ]
@@ -185,6 +189,16 @@ class Condition:
         return F.coalesce(test, F.lit(False))
 
 
+def _order(value: Json, other: Decimal) -> Column:
+    """-1, 0 or 1 as a value is below, at or above a number. Digits break a tie of doubles."""
+
+    def order(rounded: Column) -> Column:
+        apart = F.when(rounded < float(other), -1).when(rounded > float(other), 1)
+        return apart.when(F.isnotnull(rounded), compare_exactly(value.text, other))
+
+    return bind(value.loose_number, order)
+
+
 def passes(conditions: Sequence[Condition], document: Json) -> Column:
     """Conditions joined from left to right, without precedence. No condition passes everything."""
     verdict, with_and = F.lit(True), True
@@ -225,11 +239,15 @@ class Enrichment:
 
 @dataclass(frozen=True)
 class Rule:
-    """Map fields, filter on the input, enrich. Dotted targets build nested objects."""
+    """Map fields, filter on the input, enrich. Dotted targets build nested objects.
+
+    A target without a value is written as null, unless the rule is `sparse`; then it is left out.
+    """
 
     mappings: Sequence[FieldMapping] = ()
     conditions: Sequence[Condition] = ()
     enrichments: Sequence[Enrichment] = ()
+    sparse: bool = False
 
     @property
     def text_paths(self) -> list[paths.Path]:
@@ -246,7 +264,8 @@ class Rule:
         """The top-level fields of the output. Templates can name targets and source paths."""
         targets = {m.target: results[f"m{i}"]["value"] for i, m in enumerate(self.mappings)}
         scope = Scope(document, dict(targets))
-        return nest(targets | {item.target: item.column(scope) for item in self.enrichments})
+        added = {item.target: item.column(scope) for item in self.enrichments}
+        return nest(targets | added, self.sparse)
 
     def problems(self, results: Column) -> Column:
         """The `(target, outcome, failed_text)` of conversions that failed and of required fields
@@ -269,18 +288,27 @@ class Rule:
 
 
 def renaming(targets: Mapping[str, str]) -> Rule:
-    """A rule that copies each source path to a target, whatever its type, and stamps the result."""
+    """A rule that copies each source that exists to its target as it is, and stamps the result."""
     return Rule(
-        [FieldMapping(source, target, "json") for source, target in targets.items()],
+        [FieldMapping(source, target, "verbatim") for source, target in targets.items()],
         enrichments=[
             Enrichment("processed_timestamp", "EPOCH_MILLIS"),
             Enrichment("processed_id", "UUID"),
         ],
+        sparse=True,
     )
 
 
-def nest(targets: Mapping[str, Column]) -> dict[str, Column]:
-    """Dotted targets as top-level columns and structs. Of two that collide, the later wins."""
+def nest(targets: Mapping[str, Column], sparse: bool = False) -> dict[str, Column]:
+    """Dotted targets as top-level columns and structs. Of two that collide, the later wins.
+
+    With `sparse`, a struct without any value is null.
+    """
+
+    def packed(fields: dict[str, Column]) -> Column:
+        filled = reduce(operator.or_, map(F.isnotnull, fields.values()))
+        return F.when(filled, as_struct(fields)) if sparse else as_struct(fields)
+
     tree = {}
     for target, value in targets.items():
         head, dot, rest = target.partition(".")
@@ -290,6 +318,6 @@ def nest(targets: Mapping[str, Column]) -> dict[str, Column]:
         else:
             tree[head] = value
     return {
-        name: as_struct(nest(node)) if isinstance(node, dict) else node
+        name: packed(nest(node, sparse)) if isinstance(node, dict) else node
         for name, node in tree.items()
     }

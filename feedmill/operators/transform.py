@@ -8,12 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.arrays import as_struct, choose, labels_where
-from feedmill.functions.json_values import Json
+from feedmill.functions.json_values import Json, unmarked
 from feedmill.functions.numbers import percent
 from feedmill.functions.rules import Condition, Enrichment, Rule, passes
 from feedmill.functions.templates import Scope, render
-from feedmill.operators.extraction import computed_once, object_records, parse_payloads, payload
+from feedmill.operators.extraction import (
+    computed_once,
+    object_records,
+    parse_payloads,
+    payload,
+    without_copies,
+)
 from feedmill.operators.timeline import Timeline, position
+from feedmill.session import spread
 from feedmill.sources.rule_tables import StoredMapping
 
 # The column of `converted_values` that receives each target type.
@@ -62,9 +69,8 @@ def apply_entity_rules(records: DataFrame, rules: Mapping[str, Rule]) -> DataFra
         results[f"r{i}"] = F.when(wanted, rule.results(document))
         own = F.col(f"_results.r{i}")
         problems = rule.problems(own)
-        value = F.to_json(
-            as_struct(rule.output(own, document)), {"ignoreNullFields": "false", "timeZone": "UTC"}
-        )
+        options = {"ignoreNullFields": str(rule.sparse), "timeZone": "UTC"}
+        value = unmarked(F.to_json(as_struct(rule.output(own, document)), options))
         passed = verdict("TRANSFORMED", value) if rule.mappings or rule.enrichments else unchanged
         verdicts[entity] = (
             F.when(F.isnull(own), verdict("FILTERED", F.lit(None)))
@@ -74,7 +80,7 @@ def apply_entity_rules(records: DataFrame, rules: Mapping[str, Rule]) -> DataFra
     judged = F.when(~document.is_object, verdict("UNREADABLE", F.col("payload"))).otherwise(
         choose(F.col("entity"), verdicts, unchanged)
     )
-    parsed = parse_payloads(records.dropDuplicates(["record_id"]))
+    parsed = parse_payloads(without_copies(records, "record_id"))
     return computed_once(parsed, "_results", as_struct(results)).select(
         "record_id", "api_id", "entity", F.inline(F.array(judged))
     )
@@ -136,7 +142,7 @@ def filter_matches(
     }
     names = choose(F.col("entity"), passed, labels_where({}))
     return (
-        object_records(records.where(F.col("entity").isin(*filters)))
+        object_records(spread(records).where(F.col("entity").isin(*filters)))
         .select(F.explode(names).alias("filter_name"), "record_id", "api_id")
         .distinct()
     )

@@ -12,10 +12,12 @@ from feedmill.functions.rules import Enrichment, Rule, renaming
 from feedmill.functions.times import parse_rfc3339
 from feedmill.operators import custom, extraction, schemas, transform
 from feedmill.session import output_folder
-from feedmill.sinks.tables import append_new
+from feedmill.sinks.tables import append_new, pin
 from feedmill.sources.rule_tables import DeclaredField, load_filters, load_mappings
 from feedmill.sources.tables import CONFIGS, FIELD_MAPPINGS, FILTER_RULES, RECORDS
 
+ENTITIES = ("order", "reading", "lead", "company", "employee", "account")
+
 # The stored filter that each entity's rule applies.
 ENTITY_FILTERS = {"order": "paid", "lead": "open_lead", "employee": "sound_tax_id"}
 
@@ -70,31 +72,36 @@ def transform_records(
     """Apply each entity's rule to its records, and write them to `records` by outcome.
 
     An entity's rule is its stored mappings, the stored filter that `filters` names for it, and
-    lineage fields. `rules` registers others, which take precedence.
+    lineage fields. `rules` registers others, which take precedence. An unknown filter is an error.
     """
     stored = load_mappings(FIELD_MAPPINGS.read(spark, data_dir))
     conditions = load_filters(FILTER_RULES.read(spark, data_dir))
+    for entity, name in filters.items():
+        # The default names are a suggestion, which a fleet without such filters need not follow.
+        if name not in conditions.get(entity, {}) and filters is not ENTITY_FILTERS:
+            raise ValueError(f"There is no filter {name!r} for the entity {entity!r}.")
     stored_rules = {
         entity: Rule(
-            [item.mapping for item in stored if item.entity == entity],
+            mappings := [item.mapping for item in stored if item.entity == entity],
             conditions.get(entity, {}).get(filters.get(entity), ()),
-            LINEAGE,
+            LINEAGE if mappings else (),
         )
-        for entity in dict.fromkeys(item.entity for item in stored)
+        for entity in dict.fromkeys([*(item.entity for item in stored), *filters])
     }
-    results = transform.apply_entity_rules(
-        RECORDS.read(spark, data_dir), stored_rules | dict(rules or {})
-    )
-    return append_new(
-        results, f"{output_folder(spark, output_dir)}/records", ["record_id"], ["outcome"]
-    )
+    out, rules = output_folder(spark, output_dir), stored_rules | dict(rules or {})
+    pin(spark, out, rules=rules)
+    results = transform.apply_entity_rules(RECORDS.read(spark, data_dir), rules)
+    return append_new(results, f"{out}/records", ["record_id"], ["outcome"])
 
 
 def rename_fields(
     spark: SparkSession, data_dir: str, fields: Mapping[str, Mapping[str, str]] = CONTACT_FIELDS
 ) -> DataFrame:
-    """Copy each entity's fields, of whatever type, to new paths and return the records as JSON."""
-    records = RECORDS.read(spark, data_dir).where(F.col("entity").isin(*fields))
+    """Copy each entity's fields, of whatever type, to new paths and return the records as JSON.
+
+    A field that a record lacks is left out. Records of other entities pass unchanged.
+    """
+    records = RECORDS.read(spark, data_dir)
     rules = {entity: renaming(targets) for entity, targets in fields.items()}
     return transform.apply_entity_rules(records, rules).drop("problems")
 
@@ -176,14 +183,16 @@ def custom_record_step(
     processor: custom.BatchProcessor = _deflate,
     quality_rule: Callable[[Json], Column] = _has_update_time,
     schema_provider: custom.SchemaProvider = _common_fields,
+    entities: Sequence[str] = ENTITIES,
 ) -> DataFrame:
     """Run a batch processor, a quality rule and a schema provider over all records.
 
     Writes each record's result to `processed` and returns the totals per API. The defaults compress
     each payload, ask for a readable update time and declare the fields that all entities share.
+    The provider is asked for each of `entities`; records of any other have no schema to break.
     """
     records, record = RECORDS.read(spark, data_dir), extraction.payload()
-    declared = custom.provided_schemas(records, schema_provider)
+    declared = {entity: fields for entity in entities if (fields := schema_provider(entity))}
     results = (
         extraction.parse_payloads(records.dropDuplicates(["record_id"]))
         .select(

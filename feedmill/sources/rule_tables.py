@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedmill.functions.rules import CONVERSIONS, Condition, FieldMapping, Validation
+from feedmill.functions.templates import simple_placeholders
 
 MAX_RULE_ROWS = 10_000
 _MATCHES_NOTHING = "(?!)"
@@ -43,8 +44,8 @@ def load_mappings(table: DataFrame) -> list[StoredMapping]:
         mapping = FieldMapping(
             row.source_path,
             row.target_path,
-            declared if declared in CONVERSIONS else "json",
-            row.value_template,
+            declared if declared in CONVERSIONS else "verbatim",
+            row.value_template and simple_placeholders(row.value_template),
             row.default_value,
             validation=Validation(
                 row.is_required, row.match_pattern, row.min_length, row.max_length

@@ -7,7 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from feedmill.functions import json_values
+from feedmill.functions.json_values import Json
 from feedmill.functions.rules import Condition, Enrichment, FieldMapping, Rule, Validation
+from feedmill.functions.templates import Scope, render, simple_placeholders
 from feedmill.operators import custom, extraction, quality, transform
 from feedmill.plans.transform import (
     ENTITY_FILTERS,
@@ -18,7 +21,8 @@ from feedmill.plans.transform import (
 from feedmill.sources import rule_tables
 from tests.models import MODELS
 from tests.models import common as c
-from tests.support import evaluate, rows_of, table
+from tests.models.pages import same_json
+from tests.support import assert_cases, copy_tables, evaluate, rows_of, table
 
 
 def records(spark, *payloads):
@@ -96,7 +100,7 @@ def test_failing_values_are_replaced_by_their_defaults(spark):
     cleaned = (
         quality.validate_fields(parsed, limits, {"d": "x"}).orderBy("record_id").select("payload")
     )
-    assert rows_of(cleaned) == [('{"a":{"b":null,"z":1},"d":"x"}',), ('{"c": 1.0}',)]
+    assert rows_of(cleaned) == [('{"a": {"b": null, "z": 1}, "d": "x"}',), ('{"c": 1.0}',)]
 
 
 def test_stored_rules_agree_with_their_parts(spark, awkward):
@@ -122,15 +126,51 @@ def test_stored_rules_agree_with_their_parts(spark, awkward):
         assert failed_text is None or result[record_id][1] in ("REJECTED", "FILTERED")
 
 
-def test_renaming_keeps_values_of_any_type(spark, sample):
-    renamed = {row[0]: row[4] for row in rows_of(rename_fields(spark, sample.folder))}
-    employees = sample.objects("employee")
-    assert employees
-    for row in employees:
-        before, after = json.loads(row.payload), json.loads(renamed[row.record_id])
-        assert after["source_id"] == before.get("id")
-        assert after["contact"] == {name: before.get(name) for name in ("name", "email", "address")}
-        assert after.keys() == {"source_id", "contact", "processed_timestamp", "processed_id"}
+def test_renaming_keeps_values_exact_and_skips_missing_ones(spark, awkward):
+    renamed = {row[0]: row[4] for row in rows_of(rename_fields(spark, awkward.folder))}
+    assert renamed.keys() == {row.record_id for row in awkward.records}
+    assert all(renamed[row.record_id] == row.payload for row in awkward.objects("company"))
+    for row in awkward.objects("employee"):
+        after = c.parse(renamed[row.record_id])
+        assert after.pop("processed_timestamp") and after.pop("processed_id")
+        contact = {
+            name: row.json[name] for name in ("name", "email", "address") if name in row.json
+        }
+        expected = {"source_id": row.json["id"]} if "id" in row.json else {}
+        assert same_json(after, expected | ({"contact": contact} if contact else {}))
+
+
+def test_an_unknown_filter_is_refused_and_a_filter_needs_no_mappings(spark, sample, tmp_path):
+    with pytest.raises(ValueError, match="piad"):
+        transform_records(spark, sample.folder, filters={"order": "piad"})
+    unmapped = copy_tables(sample.folder, tmp_path / "in", field_mappings=lambda rows: rows[:0])
+    orders = transform_records(spark, str(unmapped)).where("entity = 'order'")
+    assert {"FILTERED", "UNCHANGED"} <= {row.outcome for row in orders.collect()}
+
+
+def test_a_stored_template_has_only_simple_placeholders(spark):
+    template = simple_placeholders("${1}${'a'}${length(b)}<${upper(value)}|${2*3}|${value}>")
+    assert (
+        evaluate(spark, lambda x: render(template, Scope(variables={"value": x})), ["v"])
+        == ["<V|6|v>"]
+    )
+
+
+def test_numbers_compare_by_all_their_digits(spark):
+    def above(x):
+        document = Json.parsed(json_values.parse(x), x)
+        limits = ("9007199254740992", "-0.1", "0")
+        return F.array(
+            *(Condition("v", "GREATER_THAN", [limit]).holds(document) for limit in limits)
+        )
+
+    cases = {
+        '{"v": 9007199254740993}': [True, True, True],
+        '{"v": "9007199254740992.0"}': [False, True, True],
+        f'{{"v": -0.0{"9" * 50}}}': [False, True, False],
+        '{"v": 1e-400}': [False, True, True],
+    }
+    assert_cases(spark, above, cases)
 
 
 def test_a_failing_processor_costs_only_the_records_at_fault(spark):

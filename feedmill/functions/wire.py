@@ -119,6 +119,28 @@ class ProtobufMessage:
         return F.coalesce((_joined if field.repeated else bind)(value, tagged), F.lit(b""))
 
 
+def encode_cells(cells: Column, as_avro: Column) -> Column:
+    """A message whose fields differ from row to row, as Avro or else as Protobuf.
+
+    Each cell is a struct of `string`, `double` and `boolean`, of which at most one is not null.
+    """
+
+    def field(cell: Column, index: Column) -> Column:
+        encoded = []
+        for name in ("string", "double", "boolean"):
+            tag = _varint((index + 1) * 8 + _PROTOBUF_TYPES[name][1])
+            avro = F.concat(F.lit(b"\x02"), _scalar(name, cell[name], _zigzag))
+            protobuf = F.concat(tag, _scalar(name, cell[name], _varint))
+            encoded.append(
+                F.when(F.isnotnull(cell[name]), F.when(as_avro, avro).otherwise(protobuf))
+            )
+        return F.coalesce(*encoded, F.when(as_avro, F.lit(b"\x00")).otherwise(F.lit(b"")))
+
+    return F.aggregate(
+        F.transform(cells, field), F.lit(b""), lambda head, tail: F.concat(head, tail)
+    )
+
+
 def _scalar(field_type: str, value: Column, integer_bytes: Encoder) -> Column:
     if field_type == "string":
         return F.concat(integer_bytes(F.octet_length(value)), value.cast("binary"))

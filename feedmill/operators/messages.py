@@ -6,20 +6,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions import paths
+from feedmill.functions import ciphers
+from feedmill.functions.arrays import as_struct
 from feedmill.functions.urls import join_url
 from feedmill.operators import protection
 from feedmill.operators.extraction import (
-    ID,
     PAGE_ORDER,
     RECORD_IDENTITY,
     explode_records,
     page_data,
-    pages,
     record,
+    unreadable_reason,
 )
 from feedmill.operators.offsets import offset_path
 from feedmill.operators.schemas import bad_fields
+from feedmill.session import materialize
 from feedmill.sources.rule_tables import DeclaredField
 
 MESSAGE_COLUMNS = (
@@ -31,6 +32,7 @@ MESSAGE_COLUMNS = (
     "source_url",
     "source_offset",
     "record_key",
+    "key_sealed",
     "requested_at",
     "processed_at",
 )
@@ -57,83 +59,107 @@ def message_settings(configs: DataFrame) -> DataFrame:
     )
 
 
-def distinct_pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
-    """Each page of the given APIs once, with its `message_settings`."""
-    return pages(responses, message_settings(configs), distinct=True)
+def with_receipts(classified: DataFrame, key: Column | None, *facts: str) -> DataFrame:
+    """Add to the rows of `classify_responses` a `receipt`, which says what became of each.
+
+    It travels with the response's records, so that one pass yields both. A rejected response's has
+    its body, which with a key is encrypted as a whole if it may hold ruled fields.
+    """
+    outcome = F.col("outcome")
+    reason = F.when(outcome == "DATA_FORMAT", unreadable_reason(F.col("body"))).otherwise(outcome)
+    rows = classified.withColumns(
+        {"_body": F.when(F.col("rejected"), F.col("body")), "sealed": F.lit(False)}
+    )
+    rows = rows if key is None else protection.seal_whole(rows, "_body", key)
+    fields = {name: F.col(name) for name in (*_QUARANTINE_COLUMNS, "rejected", *facts)}
+    receipt = as_struct(fields | {"reason": reason, "body": F.col("_body")})
+    return rows.select(*classified.columns, receipt.alias("receipt"))
+
+
+def carries_receipt() -> Column:
+    """Whether a row is the first that its response gave, or stands for one without records."""
+    return F.coalesce("record_seq", F.lit(0)) == 0
 
 
-def keyed_records(page_rows: DataFrame, text_paths: Sequence[paths.Path] = ()) -> DataFrame:
-    """One row per record of `distinct_pages`, with its `record_key` and `source_offset`.
+def split_receipts(rows: DataFrame, *columns: Column | str) -> tuple[DataFrame, DataFrame]:
+    """Compute the rows made of `with_receipts` once, and return their records and receipts."""
+    receipt = F.when(carries_receipt(), F.col("receipt")).alias("receipt")
+    both = materialize(rows.select(*columns, receipt))
+    records = both.where(F.isnotnull("record_seq")).drop("receipt")
+    return records, both.where(F.isnotnull("receipt")).select("receipt.*")
+
+
+def quarantined(receipts: DataFrame) -> DataFrame:
+    """The rejected responses among some receipts, with a `reason`."""
+    return receipts.where("rejected").select(*_QUARANTINE_COLUMNS)
+
+
+def keyed_records(page_rows: DataFrame) -> DataFrame:
+    """The records of pages with `message_settings`, with their `record_key` and `source_offset`.
 
     Both are read before anything is encrypted, since a ciphertext resumes nothing.
     """
-    data, item, offset = page_data(), record(), F.col("offset_path")
+    data, item = page_data(), record()
     ruled = protection.with_relevant_rules(page_rows, F.coalesce(data.element_names, data.names))
-    records = explode_records(ruled, [ID, offset, *text_paths], F.col("field_rules.path"))
-    return records.withColumns(
-        {"source_offset": item.at(offset).text, "record_key": item.at(ID).text}
+    return explode_records(ruled).withColumns(
+        {"source_offset": item.at(F.col("offset_path")).text, "record_key": item["id"].text}
     )
 
 
 def with_values(records: DataFrame, key: Column) -> DataFrame:
     """Complete the `MESSAGE_COLUMNS` of `keyed_records`.
 
-    `value` is the record as JSON with its ruled fields encrypted; a string gives its content.
+    `value` is the record as it was sent, but for its ruled fields; a string gives its content.
+    Where the id is ruled, `key_sealed` says that `record_key` is a token for it. See `opened_key`.
     """
-    protected = protection.with_ciphertexts(record().value, F.col("sealed_fields"))
-    return protection.with_sealed_fields(records, record(), key).withColumns(
+    item, name, is_secret = record(), F.col("record_key"), protection.is_ruled("id")
+    protected = protection.with_ciphertexts(item.source, F.col("sealed_fields"))
+    content = F.when(item.source.startswith('"'), item.value.cast("string"))
+    return protection.with_sealed_fields(records, item, key).withColumns(
         {
             "key": F.lit(None).cast("string"),
-            "value": protected.cast("string"),
+            "value": content.when(item.source != "null", protected),
+            "record_key": F.when(is_secret, ciphers.encrypt_token(name, key)).otherwise(name),
+            "key_sealed": is_secret,
             "processed_at": F.current_timestamp(),
         }
     )
 
 
-def to_messages(
-    page_rows: DataFrame, key: Column, text_paths: Sequence[paths.Path] = ()
-) -> DataFrame:
-    """One row per record of `distinct_pages`, with the `MESSAGE_COLUMNS` and all others."""
-    return with_values(keyed_records(page_rows, text_paths), key)
-
+def opened_key(key: Column) -> Column:
+    """The text of the id of a written message."""
+    name = F.col("record_key")
+    return (
+        F.when(F.col("key_sealed"), ciphers.decrypt(name, key)).otherwise(name).alias("record_key")
+    )
 
-def quarantined(classified: DataFrame, key: Column | None = None) -> DataFrame:
-    """The rejected rows of `classify_responses`, each once, with a `reason`.
 
-    With a key, a body that may hold ruled fields is encrypted as a whole.
-    """
-    rejected = classified.where("rejected").withColumnRenamed("outcome", "reason")
-    if key is None:
-        rows = rejected.withColumn("sealed", F.lit(False))
-    else:
-        rows = protection.seal_whole(rejected, "body", key)
-    return rows.select(*_QUARANTINE_COLUMNS).dropDuplicates(["response_id"])
+def to_messages(page_rows: DataFrame, key: Column) -> DataFrame:
+    """The records of pages with `message_settings`, with the `MESSAGE_COLUMNS` and all others."""
+    return with_values(keyed_records(page_rows), key)
 
 
 def checked_messages(
     page_rows: DataFrame, schemas: Mapping[str, Sequence[DeclaredField]], key: Column
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Messages with their `bad_fields`, whether those get them `rejected`, and their `version`.
 
-    The version is the text of `updated_at`. A record without a key gets a version of its own.
+    The version is the text of `updated_at`, or a token for it if that is ruled. A record without a
+    key gets a version of its own. The receipts of the responses are returned too.
     """
-    item, updated_at = record(), paths.dotted("updated_at")
-    strict_entity = F.when(F.col("schema_enforce") == "STRICT", F.col("entity"))
+    item = record()
+    updated, sealed = item["updated_at"].text, protection.is_ruled("updated_at")
     version = F.when(F.isnull("record_key"), F.concat_ws("/", *RECORD_IDENTITY))
-    return (
-        to_messages(page_rows, key, [updated_at])
-        .select(
-            *MESSAGE_COLUMNS,
-            "connector_name",
-            "task_no",
-            "request_url",
-            "status_code",
-            "retry_count",
-            bad_fields(item, strict_entity, schemas).alias("bad_fields"),
-            version.otherwise(item.at(updated_at).text).alias("version"),
-        )
-        .withColumn("rejected", F.size("bad_fields") > 0)
+    version = version.when(sealed, ciphers.encrypt_token(updated, key)).otherwise(updated)
+    strict_entity = F.when(F.col("schema_enforce") == "STRICT", F.col("entity"))
+    checked, receipts = split_receipts(
+        to_messages(page_rows, key),
+        *MESSAGE_COLUMNS,
+        *("connector_name", "task_no", "request_url", "status_code", "retry_count"),
+        bad_fields(item, strict_entity, schemas).alias("bad_fields"),
+        version.alias("version"),
     )
+    return checked.withColumn("rejected", F.size("bad_fields") > 0), receipts
 
 
 def first_deliveries(checked: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.operators import changes
-from feedmill.operators.extraction import PAGE_ORDER, RECORD_IDENTITY
+from feedmill.operators import changes, messages
+from feedmill.operators.extraction import PAGE_ORDER, RECORD_IDENTITY, classify_responses
+from feedmill.operators.paging import odata_apis
 from feedmill.session import materialize, output_folder
-from feedmill.sinks.tables import append_new, upsert
+from feedmill.sinks.tables import DEFAULT_BUCKETS, Buckets, Snapshots, append_new
+from feedmill.sources.intake import Intake
 from feedmill.sources.replay import DEFAULT_INCREMENTS, increments
 from feedmill.sources.tables import CONFIGS, RECORDS, RESPONSES
 
@@ -31,21 +33,23 @@ def odata_delta_upsert(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_INCREMENTS,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge OData pages, in increments as they landed, into the current state `entities`.
 
     A deletion stays in the table as a row marked `removed`, so that a late page cannot revive its
-    entity. Records without an id go to `quarantine`.
+    entity. Records without an id go to `quarantine`. The table is hashed into `buckets`, of which
+    an increment rewrites only those that it changes, and a later run reads only new pages.
     """
-    out = output_folder(spark, output_dir)
-    records = materialize(
-        changes.entity_changes(RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir))
-    )
-    append_new(
-        records.where(F.isnull("record_key")).distinct(), f"{out}/quarantine", RECORD_IDENTITY
-    )
-    for increment in increments(records.where(F.isnotnull("record_key")), "landed_at", batches):
-        entities = upsert(increment, f"{out}/entities", changes.ENTITY, [*PAGE_ORDER, "record_seq"])
-    return entities.where(~F.col("removed")).select(
+    run = Intake(spark, data_dir, output_dir)
+    classified = classify_responses(run.responses(), odata_apis(run.configs))
+    rows = changes.entity_changes(messages.with_receipts(classified, None))
+    records, receipts = messages.split_receipts(rows, *rows.drop("receipt").columns)
+    entities = Buckets(Snapshots(spark, f"{run.out}/entities"), changes.ENTITY, buckets)
+    with run.settling(receipts, quarantine=False):
+        run.append("quarantine", records.where(F.isnull("record_key")), RECORD_IDENTITY)
+        for increment in increments(records.where(F.isnotnull("record_key")), "landed_at", batches):
+            entities.upsert(increment, [*PAGE_ORDER, "record_seq"])
+    return entities.read(records).where(~F.col("removed")).select(
         *changes.ENTITY, "name", "revenue", "response_id", F.col("requested_at").alias("changed_at")
     )

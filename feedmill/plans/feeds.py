@@ -1,5 +1,7 @@
 """Feeds of one entity each: a rule or a message schema, and the table that it fills."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from feedmill.functions.wire import AvroMessage, Field, ProtobufMessage
 from feedmill.operators import extraction, messages
 from feedmill.operators.extraction import RECORD_IDENTITY, payload, record
 from feedmill.operators.transform import apply_rule
-from feedmill.session import alongside, output_folder
+from feedmill.session import output_folder
 from feedmill.sinks.tables import append_new, publish, write_text_once
-from feedmill.sources.tables import CONFIGS, RECORDS, RESPONSES
+from feedmill.sources.intake import Intake
+from feedmill.sources.tables import CONFIGS, RECORDS
 
 PAID_ORDERS = Rule(
     mappings=[
@@ -91,33 +94,31 @@ LEAD_MESSAGE = ProtobufMessage(
 
 
 def order_feed_transform(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dates: Sequence[str] | None = None,
 ) -> DataFrame:
     """Turn order pages into the typed table `orders` of paid orders.
 
     A value that does not convert is null, and its text is kept in the table's `problems`. Bad
     responses go to `quarantine`, and records that are no objects to `stray_records`.
     """
-    out = output_folder(spark, output_dir)
-    apis = CONFIGS.read(spark, data_dir).where(F.col("entity") == "order")
-    responses = RESPONSES.read(spark, data_dir)
-    page_rows = extraction.pages(responses, apis)
-    item = record()
-    keep = [*RECORD_IDENTITY, "api_id"]
-
-    def write_quarantine() -> None:
-        classified = extraction.classify_responses(responses, apis)
-        append_new(messages.quarantined(classified), f"{out}/quarantine", ["response_id"])
+    run, item = Intake(spark, data_dir, output_dir, dates), record()
+    apis, keep = run.configs.where(F.col("entity") == "order"), [*RECORD_IDENTITY, "api_id"]
+    classified = messages.with_receipts(extraction.classify_responses(run.responses(), apis), None)
+    records, receipts = messages.split_receipts(
+        extraction.explode_records(classified), *keep, "requested_at", "record", "record_source"
+    )
 
     def write_strays() -> None:
-        strays = extraction.explode_records(page_rows, text_paths=()).where(~item.is_object)
-        strays = strays.select(*keep, F.to_json(item.value).alias("record_json")).distinct()
-        append_new(strays, f"{out}/stray_records", RECORD_IDENTITY)
-
-    with alongside(spark, write_quarantine, write_strays):
-        records = extraction.explode_records(page_rows, PAID_ORDERS.text_paths)
-        orders = apply_rule(records, PAID_ORDERS, item, keep).distinct()
-        written = append_new(orders, f"{out}/orders", RECORD_IDENTITY)
+        strays = records.where(~item.is_object)
+        strays = strays.select(*keep, "requested_at", item.source.alias("record_json"))
+        run.append("stray_records", strays, RECORD_IDENTITY)
+
+    with run.settling(receipts, write_strays):
+        orders = apply_rule(records, PAID_ORDERS, item, [*keep, "requested_at"])
+        written = run.append("orders", orders, RECORD_IDENTITY)
     return written.select(
         *keep,
         *(mapping.target for mapping in PAID_ORDERS.mappings),

@@ -1,10 +1,12 @@
 """Ingest jobs: from landed responses to protected records in one folder per topic.
 
-Every job may be run again on the same or on more input; it adds only what its tables lack. The
-key is the `key` argument or, without one, the `FEEDMILL_KEY` environment variable.
+Every job may be run again on the same or on more input, and parses only the responses that are new.
+`dates` narrows that to a first and a last date of request. The key is the `key` argument or,
+without one, the `FEEDMILL_KEY` environment variable. A run under another key or other encryption
+rules than its output folder was written with fails.
 """
 
-from contextlib import AbstractContextManager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.text import trimmed
 from feedmill.functions.times import utc_date
 from feedmill.keys import key_column
-from feedmill.operators import chaining, failures, messages, offsets, paging, protection
+from feedmill.operators import binary, chaining, failures, messages, offsets, paging, protection
 from feedmill.operators.extraction import (
     PAGE_ORDER,
     RECORD_IDENTITY,
@@ -20,138 +22,210 @@ from feedmill.operators.extraction import (
     computed_once,
     pages,
 )
-from feedmill.session import alongside, materialize, output_folder
-from feedmill.sinks.tables import append_new, publish, upsert
+from feedmill.operators.messages import MESSAGE_COLUMNS, split_receipts, to_messages, with_receipts
+from feedmill.session import materialize, output_folder
+from feedmill.sinks.tables import append_new, publish, upsert, write_text_once
 from feedmill.sources.dumps import read_dumps
+from feedmill.sources.intake import Intake
 from feedmill.sources.rule_tables import load_schemas
-from feedmill.sources.tables import COMMITS, CONFIGS, RECORD_SCHEMAS, RESPONSES
+from feedmill.sources.tables import (
+    COMMITS,
+    CONFIGS,
+    RECORD_SCHEMAS,
+    RESPONSES,
+    configs_with_options,
+)
 
 
 def ingest_to_topics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, key: bytes | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    key: bytes | None = None,
+    dates: Sequence[str] | None = None,
 ) -> DataFrame:
     """Write the records of all but the OData APIs to their topics, each tagged with its offset.
 
     Responses that yield nothing go to `quarantine` with a reason and stop nothing.
     """
-    out, secret = output_folder(spark, output_dir), key_column(spark, key)
-    responses, configs = RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir)
+    run, secret = _start(spark, data_dir, output_dir, key, dates)
     wanted = ~F.col("offset_mode").eqNullSafe("ODATA_PAGINATION")
-    with _quarantining(classify_responses(responses, configs, "left").where(wanted), secret, out):
-        page_rows = messages.distinct_pages(responses, configs.where(wanted))
-        written = _write_topics(messages.to_messages(page_rows, secret), out)
+    responses = with_receipts(_classified(run, run.configs, "left").where(wanted), secret)
+    columns = [name for name in MESSAGE_COLUMNS if name not in ("record_key", "key_sealed")]
+    records, receipts = split_receipts(to_messages(responses, secret), *columns)
+    with run.settling(receipts):
+        written = run.append("topics", records, RECORD_IDENTITY, ["topic"])
     return written.select(
         *RECORD_IDENTITY, "api_id", "topic", "source_url", "source_offset", "value"
     )
 
 
 def odata_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, key: bytes | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    key: bytes | None = None,
+    dates: Sequence[str] | None = None,
 ) -> DataFrame:
     """Write the records of OData APIs to their topics, tagged with their page's next or delta link.
 
     Then `offsets` gets each API's last link and its type, even if that page had no records.
     """
-    out, secret = output_folder(spark, output_dir), key_column(spark, key)
-    apis = paging.odata_apis(CONFIGS.read(spark, data_dir))
-    responses = RESPONSES.read(spark, data_dir)
-    with _quarantining(classify_responses(responses, apis), secret, out):
-        page_rows = paging.with_odata_links(messages.distinct_pages(responses, apis))
-        records = messages.to_messages(page_rows, secret)
-        written = _write_topics(records.withColumn("source_offset", F.col("page_offset")), out)
-    links = paging.with_odata_links(pages(responses, apis)).select(
-        "api_id", *PAGE_ORDER, F.col("page_offset").alias("offset_value"), "link_type"
+    run, secret = _start(spark, data_dir, output_dir, key, dates)
+    linked = paging.with_odata_links(_classified(run, paging.odata_apis(run.configs)))
+    rows = to_messages(with_receipts(linked, secret, "page_offset", "link_type"), secret)
+    offset = F.col("page_offset")
+    records, receipts = split_receipts(rows.withColumn("source_offset", offset), *MESSAGE_COLUMNS)
+    links = receipts.where(F.col("reason").isin("DATA", "NO_DATA")).select(
+        "api_id", *PAGE_ORDER, offset.alias("offset_value"), "link_type"
     )
-    upsert(links, f"{out}/offsets", ["api_id"], PAGE_ORDER)
+    with run.settling(receipts):
+        written = run.append("topics", records, RECORD_IDENTITY, ["topic"])
+        upsert(links, f"{run.out}/offsets", ["api_id"], PAGE_ORDER)
     return written.select(
-        *RECORD_IDENTITY, "api_id", "topic", "record_key", "source_offset", "value"
+        *RECORD_IDENTITY, "api_id", "topic", messages.opened_key(secret), "source_offset", "value"
     )
 
 
 def snapshot_incremental_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, key: bytes | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    key: bytes | None = None,
+    dates: Sequence[str] | None = None,
 ) -> DataFrame:
     """From APIs that resend everything, write only the records beyond the committed offset.
 
     Only after the records are written does `offsets` get each API's last offset among them.
     """
-    out, secret = output_folder(spark, output_dir), key_column(spark, key)
-    apis = CONFIGS.read(spark, data_dir).where(F.col("offset_mode") == "SNAPSHOT_PAGINATION")
-    responses = RESPONSES.read(spark, data_dir)
+    run, secret = _start(spark, data_dir, output_dir, key, dates)
+    apis = run.configs.where(F.col("offset_mode") == "SNAPSHOT_PAGINATION")
     restored = offsets.with_latest_commit(apis, COMMITS.read(spark, data_dir)).withColumn(
         "stored_offset", F.coalesce("offset_value", "initial_offset")
     )
     offset = F.col("source_offset")
-    with _quarantining(classify_responses(responses, apis), secret, out):
-        records = messages.keyed_records(messages.distinct_pages(responses, restored))
-        records = computed_once(records, "source_offset", trimmed(offset))
-        kept = records.where(offsets.is_beyond(offset, F.col("stored_offset")))
-        written = _write_topics(messages.with_values(kept, secret), out, "stored_offset")
-    order = [*PAGE_ORDER, "record_seq"]
-    reached = written.where(offset != "").select("api_id", *order, offset.alias("offset_value"))
-    upsert(reached, f"{out}/offsets", ["api_id"], order)
+    beyond = offsets.is_beyond(offset, F.col("stored_offset"))
+    rows = messages.keyed_records(with_receipts(_classified(run, restored), secret))
+    rows = computed_once(rows, "source_offset", trimmed(offset))
+    rows = messages.with_values(rows.where(beyond | messages.carries_receipt()), secret)
+    records, receipts = split_receipts(rows, *MESSAGE_COLUMNS, "stored_offset")
+    records, order = records.where(beyond), [*PAGE_ORDER, "record_seq"]
+    reached = records.where(offset != "").select("api_id", *order, offset.alias("offset_value"))
+    with run.settling(receipts):
+        written = run.append("topics", records, RECORD_IDENTITY, ["topic"])
+        upsert(reached, f"{run.out}/offsets", ["api_id"], order)
     return written.select(
         *RECORD_IDENTITY, "api_id", offset.alias("record_offset"), "stored_offset"
     )
 
 
+def binary_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    key: bytes | None = None,
+    dates: Sequence[str] | None = None,
+) -> DataFrame:
+    """Write the records of the APIs that ask for Avro or Protobuf as messages of declared fields.
+
+    Each message names its schema, a file in `schemas`. Records that are no objects or whose entity
+    declares no fields go to `stray_records`, and bad responses to `quarantine`.
+    """
+    run, secret = _start(spark, data_dir, output_dir, key, dates)
+    configs = messages.message_settings(configs_with_options(spark, data_dir))
+    apis = materialize(binary.with_message_fields(configs, RECORD_SCHEMAS.read(spark, data_dir)))
+    for name, text in binary.schema_files(apis).items():
+        write_text_once(spark, f"{run.out}/schemas/{name}", text)
+
+    linked = paging.with_odata_links(classify_responses(run.responses(), apis))
+    rows = binary.encoded(to_messages(with_receipts(linked, secret), secret))
+    records, receipts = split_receipts(rows, *rows.drop("receipt").columns)
+    place, stray = (*RECORD_IDENTITY, "api_id", "requested_at"), F.isnotnull("reason")
+
+    def write_strays() -> None:
+        strays = records.where(stray).select(*place, "reason", "record_json")
+        run.append("stray_records", strays, RECORD_IDENTITY)
+
+    with run.settling(receipts, write_strays):
+        sound = records.where(~stray).drop("reason", "record_json")
+        written = run.append("topics", sound, RECORD_IDENTITY, ["topic", "output_format"])
+    stable = F.when(~F.col("has_rules"), F.col("value")).alias("stable_value")
+    return written.select(
+        *RECORD_IDENTITY, "api_id", "topic", "output_format", "record_offset", "value", stable
+    )
+
+
 def chained_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, key: bytes | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    key: bytes | None = None,
+    dates: Sequence[str] | None = None,
 ) -> DataFrame:
     """Write parent and child records to their topics, and return the children with their parents.
 
-    A child page waits in `held_pages` while no parent page has the value that it was requested for.
-    `broken_chains` lists the APIs whose parents are unknown or circular.
+    A child page waits in `held_pages`, and is tried again by each run, while `parent_values` lacks
+    the value that it was requested for. `broken_chains` lists the APIs whose parents are unknown or
+    circular.
     """
-    out, secret = output_folder(spark, output_dir), key_column(spark, key)
-    responses, configs = RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir)
-    values = materialize(chaining.values_in_pages(responses, configs))
-    apis = chaining.chained_apis(configs)
-    page_rows = messages.distinct_pages(chaining.with_parent_page(responses, apis, values), apis)
+    run, secret = _start(spark, data_dir, output_dir, key, dates)
+    responses, apis = run.responses(), messages.message_settings(chaining.chained_apis(run.configs))
+    offered = chaining.values_in_pages(responses, run.configs)
+    offered = append_new(offered, f"{run.out}/parent_values", offered.columns)
+    responses = chaining.with_parent_page(responses, apis, offered)
     attached = F.isnotnull("parent_response_id")
     parentage = ("parent_api_id", "parent_value", "parent_response_id")
     ready = F.isnull("parent_api_id") | attached
 
     def report_broken_chains() -> None:
-        broken = chaining.dependencies(configs).where(F.col("verdict") != "OK")
-        publish(broken, f"{out}/broken_chains")
+        broken = chaining.dependencies(run.configs).where(F.col("verdict") != "OK")
+        publish(broken, f"{run.out}/broken_chains")
 
     def hold_pages() -> None:
-        held = protection.seal_whole(page_rows.where(~ready), "body", secret)
+        held = protection.seal_whole(pages(responses.where(~ready), apis), "body", secret)
         publish(
             held.select("api_id", *PAGE_ORDER, "parent_api_id", "parent_value", "body", "sealed"),
-            f"{out}/held_pages",
+            f"{run.out}/held_pages",
         )
 
-    with alongside(spark, report_broken_chains, hold_pages):
-        records = messages.to_messages(page_rows.where(ready), secret)
-        written = _write_topics(records, out, *parentage)
+    classified = with_receipts(classify_responses(responses.where(ready), apis), secret)
+    records, receipts = split_receipts(
+        to_messages(classified, secret), *MESSAGE_COLUMNS, *parentage
+    )
+    with run.settling(receipts, report_broken_chains, hold_pages):
+        written = run.append("topics", records, RECORD_IDENTITY, ["topic"])
     return written.where(attached).select(
-        *RECORD_IDENTITY, "api_id", "topic", "record_key", *parentage
+        *RECORD_IDENTITY, "api_id", "topic", messages.opened_key(secret), *parentage
     )
 
 
 def checked_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, key: bytes | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    key: bytes | None = None,
+    dates: Sequence[str] | None = None,
 ) -> DataFrame:
     """Extract, validate, drop redeliveries, encrypt and route, and return the counts per API.
 
-    The job fails if its tables do not hold exactly the records that it counted.
+    `examined` notes what was decided of each record. The job fails if its other tables do not hold
+    exactly those records.
     """
-    out, secret = output_folder(spark, output_dir), key_column(spark, key)
-    responses, configs = RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir)
-    schemas = load_schemas(RECORD_SCHEMAS.read(spark, data_dir))
-    checked = materialize(
-        messages.checked_messages(messages.distinct_pages(responses, configs), schemas, secret)
-    )
-
-    delivered = append_new(
-        messages.first_deliveries(checked), f"{out}/topics", messages.DELIVERY, ["topic"]
-    )
-    letters = failures.protected_dead_letters(responses, checked, configs, secret)
-    letters = append_new(letters, f"{out}/dead_letters", RECORD_IDENTITY)
-
-    counts = publish(messages.reconcile(checked, delivered, letters, configs), f"{out}/counts")
+    run, secret = _start(spark, data_dir, output_dir, key, dates)
+    schemas, out = load_schemas(RECORD_SCHEMAS.read(spark, data_dir)), run.out
+    classified = with_receipts(_classified(run, run.configs), secret)
+    checked, receipts = messages.checked_messages(classified, schemas, secret)
+    failed = run.responses().join(receipts.where("rejected"), "response_id", "left_semi")
+    letters = failures.protected_dead_letters(failed, checked, run.configs, secret)
+    decisions = checked.select(*RECORD_IDENTITY, "requested_at", *messages.DELIVERY, "rejected")
+
+    with run.settling(receipts, quarantine=False):
+        first = messages.first_deliveries(checked)
+        delivered = append_new(first, f"{out}/topics", messages.DELIVERY, ["topic"])
+        letters = append_new(letters, f"{out}/dead_letters", RECORD_IDENTITY)
+        examined = run.append("examined", decisions, RECORD_IDENTITY)
+
+    counts = publish(messages.reconcile(examined, delivered, letters, run.configs), f"{out}/counts")
     if mismatch := counts.where(~F.col("reconciled")).first():
         raise RuntimeError(f"The written tables differ from the counts: {mismatch.asDict()}")
     return counts.drop("reconciled")
@@ -162,14 +236,15 @@ def multi_api_error_policy(
 ) -> DataFrame:
     """Merge each task's APIs into one flow in which a failure is skipped or halts the task.
 
-    Writes `delivered` and `errors`, and returns what became of each API's responses.
+    Returns what became of each API's responses. A late failure changes the fate of those after it,
+    so `delivered` and `errors` are published as snapshots.
     """
     out = output_folder(spark, output_dir)
     responses = RESPONSES.read(spark, data_dir).drop("request_headers", "response_headers")
     halts = materialize(failures.task_halts(responses, CONFIGS.read(spark, data_dir)))
     fates, fate = failures.with_fates(responses, halts), F.col("fate")
-    append_new(fates.where(fate == "delivered"), f"{out}/delivered", ["response_id"])
-    append_new(fates.where(fate.isin("ignored", "fatal")), f"{out}/errors", ["response_id"])
+    publish(fates.where(fate == "delivered"), f"{out}/delivered")
+    publish(fates.where(fate.isin("ignored", "fatal")), f"{out}/errors")
     return failures.count_fates(fates, halts)
 
 
@@ -216,13 +291,17 @@ def land_dumps(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return append_new(dated, f"{out}/{RESPONSES.name}.parquet", ["response_id"], ["request_date"])
 
 
-def _write_topics(records: DataFrame, out: str, *more_columns: str) -> DataFrame:
-    rows = records.select(*messages.MESSAGE_COLUMNS, *more_columns)
-    return append_new(rows, f"{out}/topics", RECORD_IDENTITY, ["topic"])
-
+def _start(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    key: bytes | None,
+    dates: Sequence[str] | None,
+) -> tuple[Intake, Column]:
+    secret, run = key_column(spark, key), Intake(spark, data_dir, output_dir, dates)
+    run.pin_encryption(key)
+    return run, secret
 
-def _quarantining(classified: DataFrame, secret: Column, out: str) -> AbstractContextManager:
-    def write() -> None:
-        append_new(messages.quarantined(classified, secret), f"{out}/quarantine", ["response_id"])
 
-    return alongside(classified.sparkSession, write)
+def _classified(run: Intake, apis: DataFrame, how: str = "inner") -> DataFrame:
+    return classify_responses(run.responses(), messages.message_settings(apis), how)

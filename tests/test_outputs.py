@@ -3,20 +3,22 @@
 import base64
 import json
 from collections import Counter
-from datetime import date
+from datetime import UTC, date, datetime
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from feedmill import keys
-from feedmill.catalog import jobs
+from feedmill.catalog import job_sql, jobs
 from feedmill.operators import failures
 from feedmill.sinks.tables import Snapshots
+from feedmill.sources.intake import Intake
 from tests.models import MODELS, aes
 from tests.models import common as c
-from tests.models.pages import Protected, odata_link, same_json
-from tests.support import assert_same_rows, copy_tables, rows_of, run_job
+from tests.models.pages import Protected, items, key_of, odata_link, same_json
+from tests.support import assert_same_rows, copy_tables, rows_of, run_job, run_sql
 
 JOBS = jobs()
 
@@ -89,6 +91,8 @@ def test_an_incremental_load_stores_its_last_offsets(run, written, awkward):
     assert dict(written("offsets", "api_id", "offset_value")) == {
         row[2]: row[3] for row in kept if row[3]
     }
+    rejected = rejects(awkward, "offset_mode", "SNAPSHOT_PAGINATION")
+    assert_same_rows(written("quarantine", "response_id", "reason"), rejected)
 
 
 def test_child_pages_without_a_parent_are_held(run, written, awkward):
@@ -256,8 +260,10 @@ def test_the_order_feed_keeps_what_it_cannot_use(run, written, awkward):
         )
 
 
-def test_leads_are_nested_json_with_their_nulls(run, tmp_path):
+def test_leads_are_nested_json_with_their_nulls(run, written, awkward, tmp_path):
     run("lead_feed_transform")
+    leads = sum(row.entity == "lead" for row in awkward.records)
+    assert len(written("quarantine", "reason")) == leads - len(awkward.objects("lead")) > 0
     files = (tmp_path / "out" / "leads").glob("*.json")
     people = [
         json.loads(line)["person"] for file in files for line in file.read_text().splitlines()
@@ -287,3 +293,166 @@ def test_the_start_check_sorts_revisions_and_counts_codes(run, written):
     assert len(written("refused", "revision")) == sum(not row[4] for row in revisions)
     codes = Counter(code for _, _, errors, warnings, _ in revisions for code in errors + warnings)
     assert dict(written("counts", "code", "violations")) == codes
+
+
+def with_bodies(tables, folder, body, rules):
+    """A copy of some tables in which all bodies and payloads, and all APIs' rules, are the same."""
+
+    def set_all(**values):
+        def change(rows):
+            for name, value in values.items():
+                column = pa.array([value] * len(rows), pa.string())
+                rows = rows.set_column(rows.schema.get_field_index(name), name, column)
+            return rows[:40]
+
+        return change
+
+    return copy_tables(
+        tables.folder,
+        folder,
+        api_responses=set_all(body=f"[{body}]"),
+        api_records=set_all(payload=body),
+        api_configs=set_all(encryption_rules=rules, data_pointer=None),
+    )
+
+
+@pytest.mark.parametrize(
+    "name, table, column",
+    [
+        ("ingest_to_topics", "topics", "value"),
+        ("odata_ingest", "topics", "value"),
+        ("encrypt_by_rules", "records", "payload"),
+    ],
+)
+def test_records_keep_their_text_and_show_no_ruled_id(
+    run, written, awkward, tmp_path, name, table, column
+):
+    body = f'{{"z": {"1234567890" * 4}123, "id": "made-up-id", "a": [1e400, 1.50, 10.0]}}'
+    run(name, with_bodies(awkward, tmp_path / "in", body, "id:DETERMINISTIC"))
+    assert set(written(table, column)) == {(body.replace("made-up-id", aes.seal("made-up-id")),)}
+    assert "made-up-id" not in str(written(table, F.struct("*").dropFields("source_offset")))
+
+    with pytest.raises(ValueError, match="different settings for api_id"):
+        run(name, with_bodies(awkward, tmp_path / "in", body, "id:DETERMINISTIC,z:AES_GCM"))
+    with pytest.raises(ValueError, match="different keys"):
+        run(name, tmp_path / "in", key=aes.NEW_KEY)
+
+
+def test_other_rules_need_another_folder(run, written, awkward):
+    failures = Counter(row[1:3] for row in rows_of(run("validate_values")))
+    assert {row[:2]: row[2] for row in written("counts", "*")} == failures
+    with pytest.raises(ValueError, match="different limits"):
+        run("validate_values", entity="lead")
+
+
+def test_a_run_parses_only_new_responses_of_its_dates(run, written, awkward, tmp_path):
+    run("odata_ingest", dates=["2025-05-13", "2025-05-13"])
+    assert {time.astimezone(UTC).day for (time,) in written("ledger", "requested_at")} == {13}
+
+    def spoil_seen_bodies(rows):
+        seen = pc.less(rows["requested_at"], datetime(2025, 5, 14, tzinfo=UTC))
+        return rows.set_column(
+            rows.schema.get_field_index("body"), "body", pc.if_else(seen, "{", rows["body"])
+        )
+
+    found = run(
+        "odata_ingest",
+        copy_tables(awkward.folder, tmp_path / "in", api_responses=spoil_seen_bodies),
+    )
+    assert_same_rows(rows_of(found), MODELS["odata_ingest"](awkward))
+    assert_same_rows(
+        written("quarantine", "response_id", "reason"),
+        rejects(awkward, "offset_mode", "ODATA_PAGINATION"),
+    )
+
+
+def rejects(tables, setting, value):
+    own = {api_id for api_id, api in tables.apis.items() if getattr(api, setting) == value}
+    return [(row[0], row[2]) for row in MODELS["split_rejects"](tables) if row[3] and row[1] in own]
+
+
+def test_a_run_that_dies_before_its_ledger_is_completed(run, written, awkward, monkeypatch):
+    append = Intake.append
+
+    def crash_at_ledger(intake, table, *arguments):
+        if table == "ledger":
+            raise OSError("A power cut, made up for the test.")
+        return append(intake, table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Intake, "append", crash_at_ledger)
+        run("order_feed_transform")
+    assert_same_rows(rows_of(run("order_feed_transform")), MODELS["order_feed_transform"](awkward))
+    assert_same_rows(
+        written("quarantine", "response_id", "reason"), rejects(awkward, "entity", "order")
+    )
+
+
+def test_commits_count_in_whatever_order_they_land(run, awkward, tmp_path):
+    def every_other(rows):
+        return rows.take(list(range(1, len(rows), 2)))
+
+    run(
+        "offset_store_upsert",
+        copy_tables(awkward.folder, tmp_path / "in", offset_commits=every_other),
+    )
+    expected = run_sql(job_sql()["offset_store_upsert"], awkward.folder)
+    assert_same_rows(rows_of(run("offset_store_upsert")), rows_of(expected))
+
+
+def test_api_health_counts_its_breakers(run, written):
+    states = Counter(row[3] for row in rows_of(run("api_health")))
+    assert dict(written("breaker_counts", "*")) == states
+    assert Counter(row[3] for row in rows_of(run("api_health", own_breakers=True))) != states
+
+
+def test_odata_records_without_an_id_are_quarantined(run, written, awkward):
+    run("odata_delta_upsert")
+    found = items(awkward.pages_where("offset_mode", "ODATA_PAGINATION"))
+    keyless = [(page.response_id, seq) for page, seq, item in found if key_of(item) is None]
+    assert_same_rows(written("quarantine", "response_id", "record_seq"), keyless)
+
+
+def test_unreadable_values_are_quarantined(run, written):
+    damaged = [row[:1] for row in rows_of(run("decrypt_values")) if row[3] == "UNREADABLE"]
+    assert damaged and sorted(written("quarantine", "value_id")) == sorted(damaged)
+
+
+def test_binary_messages_decode_under_the_schema_that_they_name(
+    spark, run, written, awkward, tmp_path
+):
+    kept, avro = {row[:2] for row in rows_of(run("binary_ingest"))}, spark._jvm.org.apache.avro
+    for file, value in dict(written("topics", "schema_file", "value")).items():
+        text = (tmp_path / "out" / "schemas" / file).read_text()
+        if file.endswith(".avsc"):
+            decoder = avro.io.DecoderFactory.get().binaryDecoder(value, None)
+            avro.generic.GenericDatumReader(avro.Schema.Parser().parse(text)).read(None, decoder)
+            assert decoder.isEnd()
+
+    binary = [
+        p
+        for p in awkward.pages
+        if awkward.option(p.api_id, "output_format") in ("AVRO", "PROTOBUF")
+    ]
+    everything = {(page.response_id, seq) for page, seq, _ in items(binary)}
+    assert set(written("stray_records", "response_id", "record_seq")) == everything - kept
+    links = {row[:2]: row[5] for row in MODELS["odata_ingest"](awkward) if row[:2] in kept}
+    offsets = {
+        row[:2]: row[2] for row in written("topics", "response_id", "record_seq", "source_offset")
+    }
+    assert links and links.items() <= offsets.items() and written("quarantine", "reason")
+
+
+def test_written_requests_carry_the_usual_headers(run, written):
+    run("request_payloads")
+    for method, url, own, sent in written(
+        "requests", "http_method", "request_url", "headers", "sent_headers"
+    ):
+        assert url.startswith("https://") and set(own) <= set(sent)
+        assert sum(line.startswith("user-agent: ") for line in sent) == 1
+        assert ("content-type: application/json" in sent) == (method == "POST")
+
+
+def test_each_bad_key_of_an_api_has_a_reason(run, written):
+    keys = [(*row[:3], key) for row in rows_of(run("api_start_check")) for key in row[3]]
+    assert sorted(row[:4] for row in written("refused", "*") if row[4]) == sorted(keys)

@@ -1,23 +1,25 @@
 """The streaming jobs. Each catches up with its input table and returns what its sinks then hold.
 
-By default a job backfills: it plays the table, in order of time, as `batches` increments. The
-stream is stopped after each, so all that it remembers has to come back from its saved progress.
-With `batches=0` it reads the table's own files instead, and a later run on the same output folder
-handles just the files that were added since. For a stream that keeps running, call the function in
-`feedmill.streaming` with an interval.
+A job plays the files of its table that its output folder has not seen, in order of time, as
+`batches` increments. The stream is stopped after each, so all that it remembers has to come back
+from its saved progress. With `batches=0` it reads the new files directly instead. Either way a
+later run takes in whatever has landed since, copies and late rows included. For a stream that keeps
+running, call the function in `feedmill.streaming` with an interval.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from feedmill.keys import key_bytes, key_column
+from feedmill.operators.messages import opened_key
 from feedmill.session import output_folder
-from feedmill.sinks.tables import Snapshots, read_files
+from feedmill.sinks.tables import Snapshots, pin
 from feedmill.sources.replay import DEFAULT_INCREMENTS, arrivals
-from feedmill.sources.tables import COMMITS, CONFIGS, RECORDS, REQUESTS, RESPONSES, Table
+from feedmill.sources.tables import COMMITS, CONFIGS, OPTIONS, RECORDS, REQUESTS, RESPONSES, Table
 from feedmill.streaming import records, requests, responses
 from feedmill.streaming.batches import StreamRun
 
@@ -33,14 +35,16 @@ def stream_ingest_restart(
     """Ingest responses as a stream that is stopped and resumed, and return the topics' records."""
     configs = CONFIGS.read(spark, data_dir)
     replay = _Replay(spark, data_dir, output_dir, batches, progress_dir)
+    pin(spark, replay.run.output_dir, keys=key_bytes(key))
     replay.play(
         RESPONSES, "landed_at", lambda stream, run: responses.ingest(stream, configs, run, key)
     )
-    return replay.sink(
+    written = replay.sink(
         "topics",
         "response_id BIGINT, record_seq INT, api_id BIGINT, topic STRING, requested_at TIMESTAMP,"
-        " record_key STRING, value STRING",
+        " record_key STRING, value STRING, key_sealed BOOLEAN",
     )
+    return written.withColumn("record_key", opened_key(key_column(spark, key))).drop("key_sealed")
 
 
 def stream_paged_offsets(
@@ -105,10 +109,13 @@ def stream_chain_join(
     replay.play(
         RECORDS, "emitted_at", lambda stream, run: records.release_children(stream, configs, run)
     )
-    return replay.sink(
-        "released",
-        "record_id BIGINT, api_id BIGINT, parent_value STRING, parent_record_id BIGINT,"
-        " released_at TIMESTAMP",
+    link = "parent_api_id BIGINT, chaining_pointer STRING, parent_value STRING"
+    parent = f"{link}, first_record STRUCT<emitted_at: TIMESTAMP, record_id: BIGINT>"
+    released = replay.sink(
+        "released", f"record_id BIGINT, api_id BIGINT, emitted_at TIMESTAMP, {parent}"
+    )
+    return records.with_first_parents(released, replay.sink("older_parents", parent)).select(
+        "record_id", "api_id", "parent_value", "parent_record_id", "released_at"
     )
 
 
@@ -139,10 +146,16 @@ def stream_breaker(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_INCREMENTS,
+    own_breakers: bool = False,
 ) -> DataFrame:
-    """Track each API's circuit breaker over a stream of requests, and return the final states."""
+    """Track each API's circuit breaker over a stream of requests, and return the final states.
+
+    With `own_breakers`, each follows its API's options instead of the fleet's defaults.
+    """
+    options = OPTIONS.read(spark, data_dir) if own_breakers else None
     replay = _Replay(spark, data_dir, output_dir, batches)
-    replay.play(REQUESTS, "ts", requests.track_breakers, requests.BREAKER_COLUMNS)
+    start = partial(requests.track_breakers, options=options)
+    replay.play(REQUESTS, "ts", start, requests.BREAKER_COLUMNS)
     return replay.state("breakers").select(
         "api_id",
         "breaker_state",
@@ -190,9 +203,7 @@ class _Replay:
     ):
         out = output_folder(spark, output_dir)
         self.spark, self.data_dir, self.batches = spark, data_dir, batches
-        # Increments are in order, so a short memory for copies loses nothing.
-        horizon = "1 hour" if batches else None
-        self.run = StreamRun(out, progress_dir or f"{out}/progress", copy_horizon=horizon)
+        self.run = StreamRun(out, progress_dir or f"{out}/progress")
 
     def play(
         self,
@@ -214,8 +225,7 @@ class _Replay:
 
     def sink(self, name: str, columns: str) -> DataFrame:
         """Some columns of a sink, over all batches."""
-        schema = StructType.fromDDL(columns)
-        return read_files(self.spark, f"{self.run.output_dir}/{name}", schema).select(*schema.names)
+        return self.run.sink(self.spark, name, columns)
 
     def state(self, name: str) -> DataFrame:
         """A state table as the last batch left it."""

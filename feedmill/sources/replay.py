@@ -1,7 +1,8 @@
 """Playing landed data again: as increments, as a stream of files, or as a paged source."""
 
+import itertools
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +23,36 @@ def increments(rows: DataFrame, by: str, count: int = DEFAULT_INCREMENTS) -> lis
 def arrivals(
     rows: DataFrame, by: str, inbox: str, count: int = DEFAULT_INCREMENTS
 ) -> Iterator[int]:
-    """Write one increment after another below `inbox`, pausing after each for a stream to read it.
+    """Play a table's files that `inbox` has not had, pausing after each increment for a stream.
 
-    The borders are estimates. They are stored, so that a replay which is started again writes just
-    the increments that are missing, without a gap.
+    A play is planned first: its files and its borders, which are estimates, are stored. One that is
+    started again so writes just the increments that are missing, without a gap. A file that has
+    changed counts as new. An increment that was written here is removed once it has been read.
     """
-    spark, borders_file = rows.sparkSession, f"{inbox}/_borders.json"
-    if not exists(spark, borders_file):
-        write_text_once(spark, borders_file, json.dumps(_borders(rows, by, count)))
-    for number, increment in enumerate(
-        _between(rows, by, json.loads(read_text(spark, borders_file)))
-    ):
-        Snapshots(spark, inbox).publish(increment, version=number)
-        yield number
+    spark, inbox_files = rows.sparkSession, Snapshots(rows.sparkSession, inbox)
+    file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    unplayed, numbers = (
+        {own for (own,) in rows.selectExpr(file).distinct().collect()}, itertools.count()
+    )
+
+    def rows_of(files: Collection[int]) -> DataFrame:
+        return rows.where(f"{file} IN ({', '.join(map(str, files)) or 'NULL'})")
+
+    for play in itertools.count():
+        if not exists(spark, plan_file := f"{inbox}/_play-{play}.json"):
+            if play and not unplayed:
+                return
+            plan = {"files": sorted(unplayed), "borders": _borders(rows_of(unplayed), by, count)}
+            write_text_once(spark, plan_file, json.dumps(plan))
+        plan = json.loads(read_text(spark, plan_file))
+        unplayed -= set(plan["files"])
+        for increment, number in zip(
+            _between(rows_of(plan["files"]), by, plan["borders"]), numbers
+        ):
+            if not exists(spark, receipt := f"{inbox}/_read-{number}"):
+                with inbox_files.lent(increment, number):
+                    yield number
+                    write_text_once(spark, receipt, "")
 
 
 def replay_counted_pages(spark: SparkSession, data_dir: str) -> DataFrame:

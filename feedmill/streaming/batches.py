@@ -4,44 +4,55 @@ Spark hands a batch that was cut short to the handler again, under the same numb
 folder per batch and add only what that folder lacks. State is one snapshot per batch, and a batch
 reads only the snapshots of earlier ones.
 
-State that depends on the order of a key's rows is kept in such tables rather than in
-`applyInPandasWithState`, which would sort all rows that a hot API has in a batch in one worker's
-memory. Here each batch runs the batch operators, which spread such a key over the cluster.
+There is no watermark, which would drop late rows. Nor is there `applyInPandasWithState`, which
+would sort all rows that a hot API has in a batch in one worker's memory. Each batch runs the batch
+operators, which spread such a key over the cluster.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
-from feedmill.session import materialize
-from feedmill.sinks.tables import Snapshots, append_new, exists, read_files
+from feedmill.functions.times import MICROS_PER_MINUTE, period_number
+from feedmill.session import alongside
+from feedmill.sinks.tables import (
+    Buckets,
+    Snapshots,
+    append_new,
+    exists,
+    read_files,
+    read_text,
+    write_text_once,
+)
+
+_REWINDS = "api_id BIGINT, since BIGINT, batch BIGINT"
+
+Handler = Callable[["Batch"], None]
 
 
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream writes and saves its progress, and how often it looks for new rows.
 
-    Without an `interval`, such as '1 minute', it handles what has arrived and then stops.
-
-    Without a `copy_horizon` it remembers every row id for good, to tell copies. With one, such as
-    '6 hours', that state is bounded, and a row that lags the newest by more is taken for a copy.
+    Without an `interval`, such as '1 minute', it handles what has arrived and then stops. A stream
+    that depends on order holds each row until one that is `lateness` younger has come.
     """
 
     output_dir: str
     progress_dir: str
     interval: str | None = None
-    copy_horizon: str | None = None
+    lateness: timedelta = timedelta(0)
 
-    def start(self, stream: DataFrame, handle: Callable[["Batch"], None]) -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: Handler) -> StreamingQuery:
         """Start or resume the stream, calling `handle` for each of its batches."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # A stateful stream's own session has adaptive execution, and so skew joins, switched off.
+        # A stream's own session may have adaptive execution, and so skew joins, switched off.
         # A union that starts from no rows moves each batch back into the caller's session.
         no_rows = stream.sparkSession.range(1).limit(0).select()
 
@@ -56,35 +67,118 @@ class StreamRun:
         )
 
     def start_distinct(
-        self, stream: DataFrame, row_id: str, arrival: str, handle: Callable[["Batch"], None]
+        self, stream: DataFrame, time: str, row_id: str, handle: Handler
     ) -> StreamingQuery:
-        """Like `start`, but each row is handled once, whichever batches its copies come in."""
-        stream = stream.mapInArrow(partial(_without_near_copies, row_id), stream.schema)
-        distinct = stream.dropDuplicates([row_id])
-        if self.copy_horizon is not None:
-            # A watermark starts at the epoch, which would make any earlier row a late one.
-            distinct = (
-                stream.withColumn("_arrival", F.greatest(arrival, F.timestamp_seconds(F.lit(1))))
-                .withWatermark("_arrival", self.copy_horizon)
-                .dropDuplicates([row_id, "_arrival"])
-            )
+        """Like `start`, but each row is handled once, however late it or its copies come.
+
+        The table `seen` files each id under its row's own hour. Copies agree in that, so a batch
+        reads just the hours that it has rows of.
+        """
+        hour, path = period_number(F.col(time), 60 * MICROS_PER_MINUTE), f"{self.output_dir}/seen"
 
         def handle_distinct(batch: Batch) -> None:
-            # Reading a batch updates Spark's store of ids, which must happen once and in full.
-            rows = materialize(batch.rows.drop("_arrival"))
-            if batch.number == 0 or not rows.isEmpty():
-                handle(replace(batch, rows=rows))
+            spark, rows = batch.rows.sparkSession, batch.rows.dropDuplicates([row_id])
+            hours = batch.rows.select(hour).distinct().collect() if batch.number else []
+            folders = [f"{path}/hour={number}" for (number,) in hours]
+            if folders := [folder for folder in folders if exists(spark, folder)]:
+                seen = spark.read.schema(f"{row_id} BIGINT, batch BIGINT").parquet(*folders)
+                rows = rows.join(seen.where(F.col("batch") < batch.number), row_id, "left_anti")
+
+            def note_ids() -> None:
+                number = F.lit(batch.number).cast("bigint").alias("batch")
+                ids = batch.rows.select(row_id, number, hour.alias("hour"))
+                ids.write.partitionBy("hour").parquet(path, mode="append")
+
+            with alongside(spark, note_ids):
+                handle(replace(batch, rows=rows.select(*batch.rows.columns)))
+
+        return self.start(stream, handle_distinct)
+
+    def start_ordered(
+        self, stream: DataFrame, time: str, row_id: str, handle: Handler
+    ) -> StreamingQuery:
+        """Like `start_distinct`, but each API's rows are handled in order of time.
+
+        If a row is later than `lateness` allows, its API is rewound to a snapshot from before that
+        time. The batch then also gets the API's rows since, from the table `journal`, and what was
+        appended for them earlier is void. Read the sinks of such a stream with `sink`.
+        """
+
+        def handle_ordered(batch: Batch) -> None:
+            ripe = batch.append("journal", self._ripe(batch, time), [row_id])
+            handle(self._rewound(replace(batch, rows=ripe), time))
+
+        return self.start_distinct(stream, time, row_id, handle_ordered)
+
+    def sink(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
+        """Some columns of a sink over all batches, without the rows that a rewind has made void."""
+        schema, rewinds = (
+            StructType.fromDDL(f"{columns}, batch BIGINT"), f"{self.output_dir}/rewinds"
+        )
+        rows = read_files(spark, f"{self.output_dir}/{name}", schema)
+        if exists(spark, rewinds):
+            void = read_files(spark, rewinds, _REWINDS)
+            covers = (rows.api_id == void.api_id) & rows.batch.between(void.since, void.batch - 1)
+            rows = rows.join(void, covers, "left_anti")
+        return rows.select(*schema.names[:-1])
+
+    def _ripe(self, batch: "Batch", time: str) -> DataFrame:
+        """The rows that have waited long enough; the others stay in the state `waiting`."""
+        if not self.lateness:
+            return batch.rows
+        waiting, micros = batch.state("waiting"), F.unix_micros(time)
+        rows = batch.rows if waiting is None else batch.rows.unionByName(waiting)
+        limit = (
+            (rows.agg(F.max(micros)).first()[0] or 0) - self.lateness // timedelta(microseconds=1)
+        )
+        batch.save_state("waiting", rows.where(micros > limit))
+        return rows.where(micros <= limit)
 
-        return self.start(distinct, handle_distinct)
+    def _rewound(self, batch: "Batch", time: str) -> "Batch":
+        """The batch with the earlier rows of the APIs that it has late rows of.
+
+        Each batch notes the `newest` time so far and the batch `since` which it has redone rows.
+        """
+        spark, micros, clocks = (
+            batch.rows.sparkSession, F.unix_micros(time), f"{self.output_dir}/clocks"
+        )
+
+        def clock(number: int) -> dict:
+            return (
+                json.loads(read_text(spark, f"{clocks}/{number}"))
+                if number >= 0
+                else {"newest": -(2**63)}
+            )
+
+        oldest, newest = batch.rows.agg(F.min(micros), F.max(micros)).first()
+        reached, since, needed = clock(batch.number - 1)["newest"], batch.number, batch.number
+        while oldest is not None and (since > needed or clock(since - 1)["newest"] >= oldest):
+            since -= 1
+            needed = min(needed, clock(since)["since"])
+        own = {"newest": reached if newest is None else max(reached, newest), "since": since}
+        write_text_once(spark, f"{clocks}/{batch.number}", json.dumps(own))
+        if since == batch.number:
+            return batch
+
+        late = batch.rows.where(micros <= reached).select("api_id").distinct()
+        apis = batch.append(
+            "rewinds", late.withColumn("since", F.lit(since).cast("bigint")), ["api_id"]
+        )
+        again = batch.earlier("journal", batch.rows, since).join(apis, "api_id", "left_semi")
+        return replace(batch, rows=batch.rows.unionByName(again), rewind=(apis, since))
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch, with its share of the stream's sinks and state."""
+    """One micro-batch, with its share of the stream's sinks and state.
+
+    `rewind` holds the APIs that start again from an earlier batch, and that batch's number.
+    """
 
     rows: DataFrame
     number: int
     run: StreamRun
+    rewind: tuple[DataFrame, int] | None = None
 
     def append(
         self, sink: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
@@ -94,50 +188,30 @@ class Batch:
             rows, f"{self.run.output_dir}/{sink}/batch={self.number}", keys, partition_by
         )
 
-    def earlier(self, sink: str, like: DataFrame) -> DataFrame:
-        """What earlier batches have appended to a sink that has the columns of `like`."""
-        spark, path = self.rows.sparkSession, f"{self.run.output_dir}/{sink}"
-        if not exists(spark, path):
-            return like.limit(0)
-        schema = like.withColumn("batch", F.lit(0).cast("bigint")).schema
-        return read_files(spark, path, schema).where(F.col("batch") < self.number).drop("batch")
+    def earlier(self, sink: str, like: DataFrame, since: int) -> DataFrame:
+        """What the batches from `since` up to this one appended to a sink with like columns."""
+        schema = StructType(list(like.schema)).add("batch", LongType())
+        rows = read_files(self.rows.sparkSession, f"{self.run.output_dir}/{sink}", schema)
+        return rows.where(F.col("batch").between(since, self.number - 1)).drop("batch")
 
     def state(self, name: str) -> DataFrame | None:
-        """A state table as the batch before left it; None in the first batch."""
-        return self._snapshots(name).latest(before=self.number)
+        """A state table as the batch before left it, or a rewind restores it; None at first."""
+        latest = self._snapshots(name).latest(before=self.number)
+        if self.rewind is None:
+            return latest
+        apis, since = self.rewind
+        others, old = (
+            latest.join(apis, "api_id", "left_anti"), self._snapshots(name).latest(before=since)
+        )
+        return others if old is None else others.unionByName(old.join(apis, "api_id", "left_semi"))
 
     def save_state(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a state table. Do this last, so that it is never ahead of the sinks."""
         return self._snapshots(name).publish(rows, version=self.number)
 
-    def rows_after(
-        self, rows: DataFrame, reached: DataFrame | None, keys: Sequence[str], order: Sequence[str]
-    ) -> DataFrame:
-        """The rows that follow the one which their key has `reached` in earlier batches.
-
-        The others cannot be judged without taking verdicts back. They are copies, or they broke the
-        stream's order, and are kept in the sink `out_of_order`.
-        """
-        if reached is None:
-            return rows
-        key, moment = F.struct(*keys).alias("_key"), F.struct(*order)
-        placed = rows.select("*", key).join(
-            reached.select(key, moment.alias("_reached")), "_key", "left"
-        )
-        overtaken = placed.where(moment < F.col("_reached")).select(*rows.columns)
-        if not overtaken.isEmpty():
-            self.append("out_of_order", overtaken.dropDuplicates(list(order)), order)
-        follows = F.isnull("_reached") | (moment > F.col("_reached"))
-        return placed.where(follows).select(*rows.columns)
+    def buckets(self, name: str, keys: Sequence[str], count: int) -> Buckets:
+        """A state table too large to read and write whole. Its versions are batch numbers."""
+        return Buckets(self._snapshots(name), keys, count)
 
     def _snapshots(self, name: str) -> Snapshots:
         return Snapshots(self.rows.sparkSession, f"{self.run.output_dir}/{name}")
-
-
-def _without_near_copies(
-    row_id: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Thin a flood of copies before the shuffle, as Spark does for tables but not for streams."""
-    for batch in batches:
-        firsts = np.unique(batch[row_id].to_numpy(), return_index=True)[1]
-        yield batch.take(firsts)

@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.operators import chaining, changes, failures
 from feedmill.operators.chaining import LINK
-from feedmill.operators.changes import RECORD_ORDER, RECORD_VERSION
-from feedmill.session import materialize
+from feedmill.operators.changes import RECORD_ORDER
+from feedmill.operators.skew import join_summary
+from feedmill.session import alongside, materialize
+from feedmill.sinks.tables import DEFAULT_BUCKETS
 from feedmill.streaming.batches import Batch, StreamRun
 
 
@@ -24,62 +26,78 @@ def split_dead_letters(records: DataFrame, configs: DataFrame, run: StreamRun) -
             "messages", failures.route_records(batch.rows, configs), ["record_id"], ["sink"]
         )
 
-    return run.start_distinct(records, "record_id", "emitted_at", handle)
+    return run.start_distinct(records, *RECORD_ORDER, handle)
 
 
 def drop_redeliveries(
     records: DataFrame, run: StreamRun, window: timedelta = changes.REDELIVERY_WINDOW
 ) -> StreamingQuery:
-    """Append to `kept` the records of an ordered stream that repeat none kept within the window.
+    """Append to `kept` the records that repeat none kept within the window.
 
     The state `recent` holds the kept identities whose window is still open, and no others.
     """
 
     def handle(batch: Batch) -> None:
-        recent = batch.state("recent")
-        arrived = materialize(changes.identities(batch.rows))
-        fresh = batch.rows_after(arrived, recent, RECORD_VERSION, RECORD_ORDER)
+        recent, fresh = batch.state("recent"), materialize(changes.identities(batch.rows))
         marked = changes.mark_redeliveries(
             fresh if recent is None else fresh.unionByName(recent), window
         )
         kept = materialize(marked.where(F.isnull("duplicate_of")).drop("duplicate_of"))
-        newly_kept = kept if recent is None else kept.join(recent, "record_id", "left_anti")
-        rows = batch.rows.dropDuplicates(["record_id"]).join(
-            newly_kept.select("record_id", "record_key"), "record_id"
-        )
+        rows = batch.rows.join(kept.select("record_id", "record_key"), "record_id")
         batch.append("kept", rows, ["record_id"])
         micros = F.unix_micros("emitted_at")
         oldest_open = kept.agg(F.max(micros)).scalar() - window // timedelta(microseconds=1)
         batch.save_state("recent", kept.where(micros > oldest_open))
 
-    return run.start(records, handle)
+    return run.start_ordered(records, *RECORD_ORDER, handle)
 
 
-def release_children(records: DataFrame, configs: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Append each child record to `released` as soon as both it and its first parent have come.
+def release_children(
+    records: DataFrame, configs: DataFrame, run: StreamRun, buckets: int = DEFAULT_BUCKETS
+) -> StreamingQuery:
+    """Append each child record to `released` as soon as both it and a parent have come.
 
-    `parent_values` and `held` only grow. A value is new in just one batch, and that batch releases
-    all children held for it, so nothing has to be taken out of `held`.
+    `parent_values` has the first parent of each value, and `held` the children that still wait.
+    Both are hashed into `buckets`, of which a batch reads and writes only those that its values
+    fall in. A late parent that is older than the known one is noted in `older_parents`; see
+    `with_first_parents`.
     """
-    feeds = chaining.child_apis(configs).select("api_id", *chaining.FEED)
+    feeds, link = chaining.child_apis(configs).select("api_id", *chaining.FEED), list(LINK)
 
     def handle(batch: Batch) -> None:
-        offered = chaining.values_in_records(batch.rows, configs)
-        known = batch.earlier("parent_values", offered)
-        new_values = batch.append(
-            "parent_values", offered.join(known, list(LINK), "left_anti"), LINK
-        )
-
-        children = batch.rows.join(feeds, "api_id")
-        matched = children.join(new_values.unionByName(known), list(LINK), "left")
-        waiting = F.isnull("first_record")
-        awaited = batch.earlier("held", children).join(new_values, list(LINK))
-        batch.append("held", matched.where(waiting).drop("first_record"), ["record_id"])
-        released = matched.where(~waiting).unionByName(awaited).select(
-            *batch.rows.columns,
-            F.col("first_record.record_id").alias("parent_record_id"),
-            F.greatest("emitted_at", "first_record.emitted_at").alias("released_at"),
-        )
-        batch.append("released", released, ["record_id"])
-
-    return run.start_distinct(records, "record_id", "emitted_at", handle)
+        values, held = (batch.buckets(name, link, buckets) for name in ("parent_values", "held"))
+        offered = materialize(chaining.values_in_records(batch.rows, configs))
+        children = materialize(batch.rows.join(feeds, "api_id"))
+        touched = values.touched_by(offered.select(link).union(children.select(link)))
+
+        known = values.read(offered, touched, before=batch.number)
+        firsts = offered.union(known).groupBy(link).agg(F.min("first_record").alias("first_record"))
+        children = children.union(held.read(children, touched, before=batch.number))
+        matched, waiting = join_summary(children, firsts, link, "left"), F.isnull("first_record")
+
+        def note_older_parents() -> None:
+            both = offered.join(known.withColumnRenamed("first_record", "known"), link)
+            batch.append("older_parents", both.where("first_record < known").drop("known"), link)
+
+        with alongside(records.sparkSession, note_older_parents):
+            batch.append("released", _with_parent(matched.where(~waiting)), ["record_id"])
+        with alongside(records.sparkSession, lambda: values.replace(firsts, touched, batch.number)):
+            held.replace(matched.where(waiting).drop("first_record"), touched, batch.number)
+
+    return run.start_distinct(records, *RECORD_ORDER, handle)
+
+
+def with_first_parents(released: DataFrame, older_parents: DataFrame) -> DataFrame:
+    """The released children, each under the first parent of its value, also if that came later."""
+    older = older_parents.groupBy(*LINK).agg(F.min("first_record").alias("older"))
+    rows = join_summary(released, older, LINK, "left")
+    return _with_parent(rows.withColumn("first_record", F.least("first_record", "older")))
+
+
+def _with_parent(children: DataFrame) -> DataFrame:
+    return children.withColumns(
+        {
+            "parent_record_id": F.col("first_record.record_id"),
+            "released_at": F.greatest("emitted_at", "first_record.emitted_at"),
+        }
+    )

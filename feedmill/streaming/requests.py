@@ -1,4 +1,4 @@
-"""Streams of logged requests. All but `measure` need each API's requests in order of time."""
+"""Streams of logged requests. All but `measure` take each API's requests in order of time."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,26 +28,29 @@ def throttle(log: DataFrame, configs: DataFrame, run: StreamRun) -> StreamingQue
     verdicts = [throttling.allowed_by(name).alias(f"{name}_allowed") for name in names]
 
     def handle(batch: Batch) -> None:
-        reached = batch.state("limiters")
-        fresh = batch.rows_after(batch.rows, reached, API, REQUEST_ORDER)
-        judged = materialize(throttling.limiter_states(fresh, configs, names, _resumed(reached)))
+        reached = _resumed(batch.state("limiters"))
+        judged = materialize(throttling.limiter_states(batch.rows, configs, names, reached))
         batch.append(
             "verdicts", _new(judged).select("request_id", "api_id", *verdicts), ["request_id"]
         )
         batch.save_state("limiters", last_rows(judged.drop("resumed"), API, REQUEST_ORDER))
 
-    return run.start(log.select(*THROTTLE_COLUMNS), handle)
+    return run.start_ordered(log.select(*THROTTLE_COLUMNS), *REQUEST_ORDER, handle)
 
 
-def track_breakers(log: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Keep `breakers` up to date: each API's state, and how often it opened and blocked."""
+def track_breakers(
+    log: DataFrame, run: StreamRun, options: DataFrame | None = None
+) -> StreamingQuery:
+    """Keep `breakers` up to date: each API's state, and how often it opened and blocked.
+
+    With `options`, each breaker follows its API's own settings.
+    """
 
     def handle(batch: Batch) -> None:
         reached = batch.state("breakers")
-        fresh = batch.rows_after(batch.rows, reached, API, REQUEST_ORDER)
-        batch.save_state("breakers", breaker.current_states(fresh, reached))
+        batch.save_state("breakers", breaker.current_states(batch.rows, reached, options))
 
-    return run.start(log.select(*BREAKER_COLUMNS), handle)
+    return run.start_ordered(log.select(*BREAKER_COLUMNS), *REQUEST_ORDER, handle)
 
 
 def raise_alerts(log: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -59,8 +62,7 @@ def raise_alerts(log: DataFrame, run: StreamRun) -> StreamingQuery:
 
     def handle(batch: Batch) -> None:
         reached, last_alerts = batch.state("figures"), batch.state("last_alerts")
-        fresh = batch.rows_after(batch.rows, reached, API, REQUEST_ORDER)
-        figures = materialize(alerts.running_figures(fresh, _resumed(reached)))
+        figures = materialize(alerts.running_figures(batch.rows, _resumed(reached)))
         candidates = alerts.conditions(_new(figures))
         if last_alerts is not None:
             candidates = candidates.unionByName(_resumed(last_alerts), allowMissingColumns=True)
@@ -69,7 +71,7 @@ def raise_alerts(log: DataFrame, run: StreamRun) -> StreamingQuery:
         batch.save_state("last_alerts", last_rows(raised, ["api_id", "alert_type"], REQUEST_ORDER))
         batch.save_state("figures", last_rows(figures.drop("resumed"), API, REQUEST_ORDER))
 
-    return run.start(log.select(*ALERT_COLUMNS), handle)
+    return run.start_ordered(log.select(*ALERT_COLUMNS), *REQUEST_ORDER, handle)
 
 
 def measure(log: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -92,7 +94,7 @@ def measure(log: DataFrame, run: StreamRun) -> StreamingQuery:
         )
         batch.append("metrics", sums, ["api_id", "window_start"])
 
-    return run.start_distinct(log.select(*METRIC_COLUMNS), "request_id", "logged_at", handle)
+    return run.start_distinct(log.select(*METRIC_COLUMNS), "logged_at", "request_id", handle)
 
 
 def window_totals(metrics: DataFrame) -> DataFrame:

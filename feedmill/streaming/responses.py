@@ -30,17 +30,18 @@ def ingest(
     apis = messages.message_settings(configs)
 
     def handle(batch: Batch) -> None:
+        classified = messages.with_receipts(classify_responses(batch.rows, apis, "left"), secret)
+        records, receipts = messages.split_receipts(
+            messages.to_messages(classified, secret), *messages.MESSAGE_COLUMNS
+        )
+
         def write_quarantine() -> None:
-            classified = classify_responses(batch.rows, configs, "left")
-            batch.append("quarantine", messages.quarantined(classified, secret), ["response_id"])
+            batch.append("quarantine", messages.quarantined(receipts), ["response_id"])
 
         with alongside(batch.rows.sparkSession, write_quarantine):
-            records = messages.to_messages(pages(batch.rows, apis), secret)
-            batch.append(
-                "topics", records.select(*messages.MESSAGE_COLUMNS), RECORD_IDENTITY, ["topic"]
-            )
+            batch.append("topics", records, RECORD_IDENTITY, ["topic"])
 
-    return run.start_distinct(responses, "response_id", "landed_at", handle)
+    return run.start_distinct(responses, "landed_at", "response_id", handle)
 
 
 def track_cursors(
@@ -88,4 +89,4 @@ def track_cursors(
     needed = successes.select(
         "api_id", *PAGE_ORDER, "landed_at", "request_url", "status_code", "body"
     )
-    return run.start_distinct(needed, "response_id", "landed_at", handle)
+    return run.start_distinct(needed, "landed_at", "response_id", handle)

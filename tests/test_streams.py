@@ -1,7 +1,9 @@
 """Streams under crashes, copies in later batches and rows out of order."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -9,10 +11,12 @@ from pyspark.sql import functions as F
 from feedmill.catalog import jobs
 from feedmill.sinks.tables import Snapshots
 from feedmill.sources.tables import CONFIGS, RECORDS, REQUESTS
-from feedmill.streaming import records, requests
+from feedmill.streaming import requests
 from feedmill.streaming.batches import Batch, StreamRun
+from tests.awkward import START
 from tests.models import MODELS
-from tests.support import assert_same_rows, rows_of, run_job
+from tests.support import assert_same_rows, copy_tables, rows_of, run_job
+from tests.test_jobs import expected_rows
 
 
 def feed(spark, table, increments, start, folder, **options):
@@ -21,6 +25,7 @@ def feed(spark, table, increments, start, folder, **options):
     for rows in increments:
         rows.write.mode("append").parquet(inbox)
         start(table.stream(spark, inbox), run).awaitTermination()
+    return run
 
 
 @pytest.mark.parametrize(
@@ -30,6 +35,7 @@ def feed(spark, table, increments, start, folder, **options):
         ("stream_paged_offsets", "save_state"),
         ("stream_alert_dedup", "save_state"),
         ("stream_chain_join", "append"),
+        ("stream_dead_letter_split", "append"),
     ],
 )
 def test_a_crash_within_a_batch_loses_and_doubles_nothing(
@@ -52,34 +58,95 @@ def test_a_crash_within_a_batch_loses_and_doubles_nothing(
     assert_same_rows(rows_of(run()), MODELS[name](awkward))
 
 
-@pytest.mark.parametrize("horizon", [None, "1 day"])
-def test_copies_in_a_later_batch_are_dropped(spark, sample, tmp_path, horizon):
-    rows, configs = RECORDS.read(spark, sample.folder), CONFIGS.read(spark, sample.folder)
+# Each stream's table and the time by which it is cut into what lands first and what lands later.
+STREAMS = {
+    "stream_ingest_restart": ("api_responses", "requested_at"),
+    "stream_paged_offsets": ("api_responses", "requested_at"),
+    "stream_dead_letter_split": ("api_records", "emitted_at"),
+    "stream_record_dedup": ("api_records", "emitted_at"),
+    "stream_chain_join": ("api_records", "emitted_at"),
+    "stream_throttle": ("request_log", "ts"),
+    "stream_breaker": ("request_log", "ts"),
+    "stream_alert_dedup": ("request_log", "ts"),
+    "stream_metrics": ("request_log", "ts"),
+}
+
+
+@pytest.fixture(scope="module")
+def resumed_streams(request, spark, awkward, tmp_path_factory):
+    """Each selected stream, run on part of its table and again once all of that has landed.
+
+    What lands later is new rows, copies, and rows that are up to three hours late.
+    """
+
+    def run(name, folder):
+        table, time = STREAMS[name]
+
+        def first_part(rows):
+            early = pc.less(rows[time], START + timedelta(minutes=160))
+            on_time = [
+                number % 5 > 0 or api_id % 2 == 0
+                for number, api_id in enumerate(rows["api_id"].to_pylist())
+            ]
+            return rows.filter(pc.and_(early, on_time))
+
+        data = copy_tables(awkward.folder, folder / "in", **{table: first_part})
+        run_job(jobs()[name], spark, data, output_dir=str(folder / "out"))
+        copy_tables(awkward.folder, data)
+        return rows_of(run_job(jobs()[name], spark, data, output_dir=str(folder / "out")))
+
+    selected = [item for item in request.session.items if "resumed_streams" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        names = [item.callspec.params["name"] for item in selected]
+        yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_resumed_stream_takes_in_all_that_has_landed_since(resumed_streams, awkward, name):
+    assert_same_rows(resumed_streams[name].result(), expected_rows(name, awkward))
+
+
+def test_a_late_row_rewinds_only_its_api_and_only_as_far_as_needed(spark, awkward, tmp_path):
+    log, configs = REQUESTS.read(spark, awkward.folder), CONFIGS.read(spark, awkward.folder)
+    early = F.col("ts") < START + timedelta(hours=1)
+    late = ~early & (F.col("api_id") == 1) & (F.col("request_id") % 2 == 0)
+    parts = [log.where(early), log.where(~early & ~late), log.where(late)]
+    run = feed(
+        spark, REQUESTS, parts, lambda rows, run: requests.throttle(rows, configs, run), tmp_path
+    )
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/rewinds")) == [(1, 1, 2)]
+    found = run.sink(spark, "verdicts", "request_id BIGINT, api_id BIGINT, token_allowed BOOLEAN")
+    assert_same_rows(rows_of(found), [row[:3] for row in MODELS["throttle_token_bucket"](awkward)])
 
-    def start(stream, run):
-        return records.split_dead_letters(stream, configs, run)
 
+def test_rows_within_the_lateness_need_no_rewind(spark, awkward, tmp_path):
+    log, minutes = REQUESTS.read(spark, awkward.folder), timedelta(minutes=1)
+    first = F.col("ts") < START + 60 * minutes
+    first |= (F.col("ts") < START + 90 * minutes) & (F.col("request_id") % 2 == 0)
     feed(
         spark,
-        RECORDS,
-        [rows.where("record_id % 2 = 0"), rows],
-        start,
+        REQUESTS,
+        [log.where(first), log],
+        requests.track_breakers,
         tmp_path,
-        copy_horizon=horizon,
+        lateness=30 * minutes,
+    )
+    assert not (tmp_path / "out" / "rewinds").exists()
+    ripe = sum(row.ts <= awkward.requests[-1].ts - 30 * minutes for row in awkward.requests)
+    assert spark.read.parquet(f"{tmp_path}/out/journal").count() == ripe
+    assert (
+        Snapshots(spark, f"{tmp_path}/out/waiting").latest().count() == len(awkward.requests) - ripe
     )
-    found = spark.read.parquet(f"{tmp_path}/out/messages").select("record_id")
-    assert_same_rows(rows_of(found), [(row.record_id,) for row in sample.records])
 
 
-def test_rows_behind_their_key_are_set_aside(spark, awkward, tmp_path):
-    log = REQUESTS.read(spark, awkward.folder)
-    early = log.where(F.col("ts") < awkward.requests[1000].ts)
-    feed(spark, REQUESTS, [early, log], requests.track_breakers, tmp_path)
-    states = Snapshots(spark, f"{tmp_path}/out/breakers").latest()
-    columns = "api_id", "breaker_state", "times_opened", "blocked_requests", "opened_at"
-    assert_same_rows(rows_of(states.select(*columns)), MODELS["stream_breaker"](awkward))
-    behind = early.agg(F.countDistinct("request_id") - F.countDistinct("api_id")).first()[0]
-    assert spark.read.parquet(f"{tmp_path}/out/out_of_order").count() == behind
+def test_the_ingest_stream_quarantines_and_leaves_no_copy_of_its_input(spark, awkward, tmp_path):
+    run_job(
+        jobs()["stream_ingest_restart"], spark, awkward.folder, output_dir=str(tmp_path), batches=1
+    )
+    rejected = [(row[0], row[2]) for row in MODELS["split_rejects"](awkward) if row[3]]
+    found = spark.read.parquet(f"{tmp_path}/quarantine").select("response_id", "reason")
+    assert_same_rows(rows_of(found), rejected)
+    assert not list((tmp_path / "progress" / "inbox").rglob("*.parquet"))
 
 
 def test_identities_are_forgotten_after_their_window(spark, sample, tmp_path):
@@ -104,14 +171,14 @@ def test_a_job_can_follow_the_files_of_its_table(spark, sample, tmp_path):
     )
 
 
-def test_batches_of_a_stateful_stream_can_split_skewed_joins(spark, sample, tmp_path):
+def test_batches_of_a_stream_can_split_skewed_joins(spark, sample, tmp_path):
     adaptive = []
 
     def note_setting(batch):
         adaptive.append(batch.rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
 
     def start(stream, run):
-        return run.start_distinct(stream, "record_id", "emitted_at", note_setting)
+        return run.start_distinct(stream, "emitted_at", "record_id", note_setting)
 
     feed(spark, RECORDS, [RECORDS.read(spark, sample.folder)], start, tmp_path)
     assert adaptive == ["true"]

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from feedmill.operators.skew import HotKeys, join_summary
 from feedmill.session import materialize
 
+# A chain that is not hot becomes one array, so no setting may let it be much longer than this.
+LONGEST_IN_MEMORY = 100_000
+
 
 def walk(links: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Walk each key's chain from its start until it ends, breaks or closes a loop.

@@ -69,7 +69,10 @@ class TokenBucket:
 
 @dataclass(frozen=True)
 class WindowQuota:
-    """Inputs: window number and quota. A sliding quota is shared with the window just before."""
+    """Inputs: window number, quota and, if a row stands for a whole window, its requests.
+
+    A sliding quota is shared with the window just before.
+    """
 
     inputs: tuple[str, str]
     sliding: bool
@@ -82,8 +85,10 @@ class WindowQuota:
         granted = _clamp(quota - admitted - before, 0, demand)
         return window, admitted + granted, before, granted
 
-    def digest(self, windows, quotas):
-        return Counter(zip(windows, quotas))
+    def digest(self, windows, quotas, demands=None):
+        return (
+            dict(zip(zip(windows, quotas), demands)) if demands else Counter(zip(windows, quotas))
+        )
 
     def skip(self, state, digest):
         for (window, quota), demand in digest.items():
@@ -93,47 +98,52 @@ class WindowQuota:
 
 @dataclass(frozen=True)
 class CircuitBreaker:
-    """Inputs: time and outcome. Failures add up until the breaker has opened and closed again."""
+    """Inputs: time, outcome and, if each key has its own, the threshold and the pause.
+
+    Failures add up until the breaker has opened and closed again.
+    """
 
     inputs: tuple[str, str]
     threshold: int
     pause: int
     fields = ("phase", "failures", "opened_at", "blocked")
 
-    def step(self, state, now, outcome):
+    def step(self, state, now, outcome, *own):
+        threshold, pause = own or (self.threshold, self.pause)
         phase, failures, opened_at, _ = state or (CLOSED, 0, 0, 0)
-        if phase == OPEN and now - opened_at <= self.pause:
+        if phase == OPEN and now - opened_at <= pause:
             return OPEN, failures, opened_at, 1
         if outcome == COUNTED_FAILURE:
-            if failures + 1 >= self.threshold:
-                return OPEN, self.threshold, now, 0
+            if failures + 1 >= threshold:
+                return OPEN, threshold, now, 0
             return CLOSED, failures + 1, 0, 0
         if phase == CLOSED:
             return CLOSED, failures, 0, 0
         return (CLOSED, 0, 0, 0) if outcome == SUCCESS else (HALF_OPEN, failures, 0, 0)
 
-    def digest(self, times, outcomes):
+    def digest(self, times, outcomes, *own):
+        threshold, pause = [column[0] for column in own] or (self.threshold, self.pause)
         # The slice's last state if it is entered CLOSED with a count, or probed first at row i.
-        from_closed = [(CLOSED, count, 0, 0) for count in range(self.threshold)]
-        from_probe = [(HALF_OPEN, self.threshold, 0, 0)] * (len(times) + 1)
+        from_closed = [(CLOSED, count, 0, 0) for count in range(threshold)]
+        from_probe = [(HALF_OPEN, threshold, 0, 0)] * (len(times) + 1)
         for i in reversed(range(len(times))):
             if outcomes[i] == COUNTED_FAILURE:
-                probe = bisect_right(times, times[i] + self.pause, i)
-                stays_open = (OPEN, self.threshold, times[i], 0)
+                probe = bisect_right(times, times[i] + pause, i)
+                stays_open = (OPEN, threshold, times[i], 0)
                 from_probe[i] = from_probe[probe] if probe < len(times) else stays_open
                 from_closed = [*from_closed[1:], from_probe[i]]
             else:
                 from_probe[i] = from_closed[0] if outcomes[i] == SUCCESS else from_probe[i + 1]
-        last = min(bisect_right(times, times[0] + self.pause), len(times) - 1)
+        last = min(bisect_right(times, times[0] + pause), len(times) - 1)
         changes = [i for i in range(last) if from_probe[i] != from_probe[i + 1]] + [last]
-        return from_closed, [times[i] for i in changes], [from_probe[i] for i in changes]
+        return pause, from_closed, [times[i] for i in changes], [from_probe[i] for i in changes]
 
     def skip(self, state, digest):
-        from_closed, times, from_probe = digest
+        pause, from_closed, times, from_probe = digest
         phase, failures, opened_at, _ = state or (CLOSED, 0, 0, 0)
         if phase == CLOSED:
             return from_closed[failures]
-        probe = bisect_right(times, opened_at + self.pause) if phase == OPEN else 0
+        probe = bisect_right(times, opened_at + pause) if phase == OPEN else 0
         return from_probe[probe] if probe < len(times) else state
 
 

@@ -30,16 +30,28 @@ class HotKeys:
     slices: int = 0
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Scan the key columns once. If there are too many hot keys to list, all count as hot."""
+    def find(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        weight: Column | None = None,
+        at_most: int | None = None,
+    ) -> "HotKeys":
+        """Scan the key columns once. If there are too many hot keys to list, all count as hot.
+
+        `weight` says how many rows each will become. A sample could miss the few that weigh much,
+        so all are then counted. `at_most` is the caller's own limit, where the session's is too
+        high.
+        """
         spark = rows.sparkSession
         limit = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-        key_hash = F.xxhash64(*keys)
+        limit = min(limit, at_most or limit)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit) if weight is None else 1.0
+        key_hash, size = F.xxhash64(*keys), F.count("*") if weight is None else F.sum(weight)
         found = (
             rows.sample(fraction, seed=0)
             .groupBy(key_hash.alias("key_hash"))
-            .count()
+            .agg(size.alias("count"))
             .where(F.col("count") > limit * fraction)
             .orderBy(F.desc("count"))
             .take(MAX_LISTED_KEYS + 1)
@@ -47,7 +59,7 @@ class HotKeys:
         if not found:
             return cls()
         if len(found) > MAX_LISTED_KEYS:
-            is_hot, hot_rows = F.lit(True), rows.count()
+            is_hot, hot_rows = F.lit(True), rows.agg(size).first()[0]
         else:
             is_hot = key_hash.isin([row["key_hash"] for row in found])
             hot_rows = sum(row["count"] for row in found) / fraction

@@ -1,9 +1,10 @@
 """Keeping one row per key and pause, where only kept rows start a pause."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.operators.chains import reach
@@ -28,10 +29,19 @@ def thin(
     hot = HotKeys.find(rows, keys)
     ordinary, busy = hot.split(rows.withColumn("_at", F.unix_micros(time)))
     timeline = Timeline.of(ordinary, keys, ["_at", row_id], HotKeys())
+    # Most keys are over within one pause, so their first row is the only one kept.
+    own = Window.partitionBy(*keys).orderBy("_at", row_id)
+    last = F.last("_at").over(own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    spans = timeline.whole.withColumns(
+        {"kept_id": F.first(row_id).over(own), "_brief": last - F.first("_at").over(own) < micros}
+    )
+    lasting = replace(timeline, whole=spans.where(~F.col("_brief")))
     thinned = (
-        fold(timeline, _cooldown=Cooldown(("_at", row_id), micros))
+        fold(lasting, _cooldown=Cooldown(("_at", row_id), micros))
         .rows.withColumn("kept_id", F.col("_cooldown.kept_id"))
         .drop("_cooldown")
+        .unionByName(spans.where("_brief"))
+        .drop("_brief")
     )
     if busy is not None:
         thinned = thinned.unionByName(_thin_hot_keys(busy, keys, row_id, micros, hot.slices))

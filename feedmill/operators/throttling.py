@@ -58,10 +58,7 @@ def allowed_by(name: str) -> Column:
 
 def fixed_window(log: DataFrame, configs: DataFrame) -> DataFrame:
     """The first requests of each window pass. Denials change nothing, so a rank decides."""
-    rows = _with_limits(log, configs).select(
-        "api_id", *REQUEST_ORDER, "window_ms", "window_no", "quota"
-    )
-    ranked = Timeline.of(rows, ["api_id", "window_no"], REQUEST_ORDER).running(rank=position()).rows
+    ranked = _ranked_in_windows(log, configs)
     start = F.timestamp_millis(F.col("window_no") * F.col("window_ms")).alias("window_start")
     allowed = F.col("rank") <= F.col("quota")
     return ranked.select(
@@ -70,9 +67,19 @@ def fixed_window(log: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def sliding_window(log: DataFrame, configs: DataFrame) -> DataFrame:
-    """A request passes while its window and the one before have admitted fewer than the quota."""
-    allowed = allowed_by("sliding")
-    return limiter_states(log, configs, ["sliding"]).select(
+    """A request passes while its window and the one before have admitted fewer than the quota.
+
+    How many a window admits depends only on the counts of the windows, so only those are folded.
+    """
+    window = ["api_id", "window_no"]
+    demand = _with_limits(log, configs).groupBy(*window, "quota").agg(
+        F.count_distinct("request_id").alias("demand")
+    )
+    counts = Timeline.of(demand, ["api_id"], ["window_no"], HotKeys.find(log, ["api_id"]))
+    limiter = WindowQuota(("window_no", "quota", "demand"), sliding=True)
+    admitted = fold(counts, limiter=limiter).rows.select(*window, "limiter.admitted")
+    allowed = F.col("rank") <= F.col("admitted")
+    return _ranked_in_windows(log, configs).join(admitted, window).select(
         "request_id", "api_id", allowed.alias("allowed"), _window_wait(allowed)
     )
 
@@ -136,6 +143,13 @@ def pooled_windows(log: DataFrame, configs: DataFrame, scopes: Sequence[str]) ->
     )
 
 
+def _ranked_in_windows(log: DataFrame, configs: DataFrame) -> DataFrame:
+    rows = _with_limits(log, configs).select(
+        "api_id", *REQUEST_ORDER, "window_ms", "window_no", "quota"
+    )
+    return Timeline.of(rows, ["api_id", "window_no"], REQUEST_ORDER).running(rank=position()).rows
+
+
 def _limits() -> dict[str, Column]:
     return {
         "rate": positive_or(F.col("rate_per_second"), DEFAULT_RATE_PER_SECOND),

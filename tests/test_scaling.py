@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from feedmill.catalog import jobs
 from feedmill.operators import chains, skew
+from feedmill.operators.extraction import estimated_records
 from feedmill.operators.skew import HOT_KEY_ROWS, HotKeys
 from feedmill.operators.timeline import SLICE, Previous, Timeline, position
+from feedmill.sources.intake import Intake
+from feedmill.sources.tables import CONFIGS, RESPONSES
 from tests.support import rows_of, setting
 
 
@@ -40,6 +43,26 @@ def test_a_hot_key_is_cut_into_small_slices(skewed):
     assert found == [(n + 1, 3 * n, 3 * n - 3 if n else None) for n in range(10_000)]
 
 
+def test_a_key_with_few_large_pages_is_hot(spark):
+    page = "[" + ",".join(['{"id":1}'] * 91) + "]"
+    pages = spark.range(6).select(
+        (F.col("id") < 3).alias("key"), F.when(F.col("id") < 3, page).alias("body")
+    )
+    with setting(spark, HOT_KEY_ROWS, 200):
+        _, hot = HotKeys.find(pages, ["key"], weight=estimated_records()).split(pages)
+    assert rows_of(hot.select("key")) == [(True,)] * 3
+
+
+def test_a_date_range_is_pruned_in_the_scan(spark, sample, tmp_path):
+    dated = RESPONSES.read(spark, sample.folder).withColumn(
+        "request_date", F.to_date("requested_at")
+    )
+    dated.write.partitionBy("request_date").parquet(f"{tmp_path}/api_responses.parquet")
+    CONFIGS.read(spark, sample.folder).write.parquet(f"{tmp_path}/api_configs.parquet")
+    plan = plan_of(Intake(spark, str(tmp_path), None, ["2025-05-14", "2025-05-14"]).responses())
+    assert re.search(r"PartitionFilters.*>= 2025-05-14", plan) and "LessThan(requested_at" in plan
+
+
 def test_a_flood_of_copies_counts_once(skewed):
     flood = skewed.withColumn("id", F.when(F.isnull("key"), 0).otherwise(F.col("id")))
     assert Timeline.of(flood, ["key"], ["id"]).sliced.count() == 1

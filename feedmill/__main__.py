@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from feedmill.catalog import jobs
 from feedmill.session import build_session
@@ -13,9 +13,11 @@ from feedmill.sinks.tables import publish
 _NOT_OPTIONS = ("spark", "data_dir", "output_dir", "key", "new_key")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, catalog: Mapping[str, Callable] | None = None
+) -> None:
     """Run a job and show its first rows. One without tables of its own publishes `result`."""
-    catalog = jobs()
+    catalog = catalog or jobs()
     listing = (f"  {name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in catalog.items())
     parser = argparse.ArgumentParser(
         prog="feedmill",

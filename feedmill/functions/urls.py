@@ -1,6 +1,6 @@
 """Taking URLs apart and putting them together. Malformed URLs never raise."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -83,11 +83,14 @@ def query_param(url: Column, name: Column | str) -> Column:
     return F.try_element_at(named, F.lit(-1))["value"]
 
 
-def with_query_params(url: Column, params: Mapping[str, Column]) -> Column:
-    """The URL with these parameters set, and all parameters sorted and encoded anew."""
-    given = F.array(*(entry(F.lit(name), value.cast("string")) for name, value in params.items()))
+def with_query_params(
+    url: Column, params: Sequence[tuple[Column | str, Column]], instead_of: Sequence[str] = ()
+) -> Column:
+    """The URL with these parameters set, the later of a name winning, sorted and encoded anew."""
+    others = F.filter(_decoded_pairs(url), lambda pair: ~pair["name"].isin(*instead_of))
+    given = F.array(*(entry(F.lit(name), value.cast("string")) for name, value in params))
     encoded = F.transform(
-        last_per_name(F.concat(_decoded_pairs(url), given)),
+        last_per_name(F.concat(others, given)),
         lambda pair: F.concat(F.url_encode(pair["name"]), F.lit("="), F.url_encode(pair["value"])),
     )
     return F.concat(without_query(url), F.lit("?"), F.array_join(encoded, "&"))

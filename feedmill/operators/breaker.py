@@ -12,23 +12,64 @@ from feedmill.functions.errors import is_success, trips_breaker
 from feedmill.operators import machines
 from feedmill.operators.folds import fold
 from feedmill.operators.skew import HotKeys
-from feedmill.operators.timeline import Timeline
+from feedmill.operators.timeline import Latest, Previous, Timeline
 from feedmill.operators.traffic import REQUEST_ORDER
 
 FAILURE_THRESHOLD = 5
 RECOVERY_SECONDS = 30
 
+# What a connector may set instead.
+THRESHOLD_RANGE = (1, 100)
+RECOVERY_MS_RANGE = (5000, 300_000)
+
 
 def replay(
     log: DataFrame,
     resume_from: DataFrame | None = None,
     threshold: int = FAILURE_THRESHOLD,
     recovery_seconds: int = RECOVERY_SECONDS,
+    options: DataFrame | None = None,
 ) -> DataFrame:
     """Each distinct request with its `outcome` and the `breaker` after it.
 
     `resume_from` holds the last row of each API from an earlier call; those rows are returned too.
+    An API's own settings in `options` take precedence where they are within the allowed ranges.
     """
+    return _replayed(log, resume_from, threshold, recovery_seconds, options).rows
+
+
+def outages(log: DataFrame, options: DataFrame) -> DataFrame:
+    """The spells from a breaker's opening until it closes, under each API's own settings."""
+    closed, moment = F.col("breaker.phase") == machines.CLOSED, F.struct(*REQUEST_ORDER)
+    was_closed = F.coalesce("was_closed", F.lit(True))
+    return (
+        _replayed(log, None, FAILURE_THRESHOLD, RECOVERY_SECONDS, options, "record_count")
+        .running(was_closed=Previous(closed))
+        .running(opening=Latest(F.when(was_closed & ~closed, moment)))
+        .rows.where(~(was_closed & closed))
+        .groupBy(
+            "api_id",
+            F.col("opening.request_id").alias("first_request_id"),
+            F.col("opening.ts").alias("opened_at"),
+        )
+        .agg(
+            F.max(F.when(closed, F.col("ts"))).alias("closed_at"),
+            (F.count_if(has_opened()) - 1).alias("reopenings"),
+            F.count_if(was_blocked()).alias("blocked_requests"),
+            F.sum(F.when(was_blocked(), F.col("record_count"))).alias("blocked_records"),
+        )
+        .fillna({"blocked_records": 0})
+    )
+
+
+def _replayed(
+    log: DataFrame,
+    resume_from: DataFrame | None,
+    threshold: int,
+    recovery_seconds: int,
+    options: DataFrame | None,
+    *kept: str,
+) -> Timeline:
     status = F.col("status_code")
     outcome = (
         F.when(is_success(status), machines.SUCCESS)
@@ -38,24 +79,28 @@ def replay(
         )
         .otherwise(machines.OTHER_FAILURE)
     )
-    rows = log.select(
-        "api_id", *REQUEST_ORDER, F.unix_micros("ts").alias("at"), outcome.alias("outcome")
-    )
+    rows, pause = log, recovery_seconds * machines.SECOND
+    inputs = {"at": F.unix_micros("ts"), "outcome": outcome}
+    if options is not None:
+        count, millis = F.col("breaker_threshold"), F.col("breaker_recovery_ms")
+        rows = log.join(options.select("api_id", count, millis), "api_id", "left")
+        inputs["threshold"] = F.when(count.between(*THRESHOLD_RANGE), count).otherwise(threshold)
+        inputs["pause"] = F.when(millis.between(*RECOVERY_MS_RANGE), millis * 1000).otherwise(pause)
+    rows = rows.withColumns(inputs).select("api_id", *REQUEST_ORDER, *inputs, *kept)
     if resume_from is not None:
         rows = rows.unionByName(resume_from, allowMissingColumns=True)
-    machine = machines.CircuitBreaker(
-        ("at", "outcome"), threshold, recovery_seconds * machines.SECOND
-    )
     timeline = Timeline.of(rows, ["api_id"], REQUEST_ORDER, HotKeys.find(log, ["api_id"]))
-    return fold(timeline, breaker=machine).rows
+    return fold(timeline, breaker=machines.CircuitBreaker(tuple(inputs), threshold, pause))
 
 
-def current_states(log: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def current_states(
+    log: DataFrame, earlier: DataFrame | None = None, options: DataFrame | None = None
+) -> DataFrame:
     """Each API's last row of `replay`, with how often its breaker has opened and blocked.
 
     `earlier` is this function's result for the requests before those in `log`.
     """
-    replayed = replay(log, earlier)
+    replayed = replay(log, earlier, options=options)
 
     def so_far(name: str, own_share: Column) -> Column:
         if earlier is None:

@@ -19,10 +19,10 @@ DEGRADED_SECONDS = 600
 GRADES = ("UP", "DEGRADED", "DOWN", "UNKNOWN")
 
 
-def api_grades(log: DataFrame, configs: DataFrame) -> DataFrame:
+def api_grades(log: DataFrame, configs: DataFrame, options: DataFrame | None = None) -> DataFrame:
     """Each configured API's grade by its success rate; DOWN whenever its breaker ends open."""
     figures = (
-        breaker.replay(log)
+        breaker.replay(log, options=options)
         .groupBy("api_id")
         .agg(
             F.count("*").alias("requests"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.functions.text import to_integer, trimmed
+from feedmill.operators.api_checks import PARENTS, api_faults, chaining_list
 from feedmill.operators.settings import (
     BASE_URL,
     MAX_APIS,
@@ -59,7 +60,6 @@ PAGINATION_TYPES = {
     "cursor": "CURSOR",
     "link_header": "LINK_HEADER",
 }
-PARENTS = "api.chaining.parent.child.relationship"
 _OTHER_KEYS = (
     "apis.num",
     "tasks.max",
@@ -74,6 +74,7 @@ _IDS_PER_CONNECTOR = 100
 def api_table(settings: DataFrame) -> DataFrame:
     """One row per API of each connector's latest revision that can start, defaults filled in.
 
+    An API that its task would refuse is left out; `api_faults` says why.
     API N of a connector gets the id `connector_id * 100 + N`, which no later revision changes. APIs
     are dealt to the connector's tasks in turn.
     """
@@ -108,9 +109,11 @@ def api_table(settings: DataFrame) -> DataFrame:
         "parent_api_id": _api_id(_parent_number(name)),
         "encryption_rules": F.when(encrypts, setting("field.encryption.rules")),
     }
+    settings = settings.join(current, list(REVISION), "left_semi")
     return (
-        by_revision(settings.join(current, list(REVISION), "left_semi"), keys)
-        .withColumn("number", F.explode(F.sequence(F.lit(1), _typed("apis.num", 1))))
+        by_revision(settings, keys)
+        .join(api_faults(settings).where(F.size("faults") == 0), list(REVISION))
+        .withColumn("number", F.substring("api_name", 4, 2).cast("int"))
         .select(
             *(
                 columns[f.name].try_cast(f.dataType).alias(f.name)
@@ -127,9 +130,8 @@ def _typed(key: Column | str, default: int | str | None) -> Column:
 
 
 def _parent_number(child: Column) -> Column:
-    """The number of an API's parent in a list such as `api2:api1, api3:api1`; the last counts."""
-    entry = F.concat(F.lit(r"(?:\A|,)\s*"), child, F.lit(r"\s*:\s*api([0-9]{1,2})\s*(?=,|\z)"))
-    return F.try_element_at(F.regexp_extract_all(setting(PARENTS), entry, 1), F.lit(-1)).cast("int")
+    parent = F.try_element_at(F.map_from_entries(chaining_list()), child)
+    return F.substring(parent, 4, 2).try_cast("int")
 
 
 def _api_id(number: Column) -> Column:

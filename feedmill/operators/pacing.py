@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.numbers import positive_or
 from feedmill.operators import paging
 from feedmill.operators.extraction import PAGE_ORDER, pages, record_count
 from feedmill.operators.folds import fold
@@ -24,9 +25,12 @@ MAX_FACTOR = 4
 _LOG_UNITS = 10**12
 
 
-def adaptive_intervals(log: DataFrame, interval_ms: int = DEFAULT_INTERVAL_MS) -> DataFrame:
+def adaptive_intervals(
+    log: DataFrame, options: DataFrame, interval_ms: int = DEFAULT_INTERVAL_MS
+) -> DataFrame:
     """After each poll, the `empty_polls` in a row and the `interval_ms` that the API has earned.
 
+    Each API starts from its own interval, and keeps it if its adaptive polling is switched off.
     The factors are added as logarithms, which makes the rule a bounded sum that can be sliced.
     """
     had_data = F.col("had_data")
@@ -46,24 +50,21 @@ def adaptive_intervals(log: DataFrame, interval_ms: int = DEFAULT_INTERVAL_MS) -
         .with_columns(empty_polls=empty_polls, change=change)
     )
     pace = BoundedSum(("change",), -_log(MAX_FACTOR), _log(MAX_FACTOR))
-    interval = F.round(F.exp(F.col("pace.level") / _LOG_UNITS) * interval_ms).cast("bigint")
-    return fold(timeline, pace=pace).rows.select(
+    own = positive_or(F.col("request_interval_ms"), interval_ms)
+    paced = F.round(F.exp(F.col("pace.level") / _LOG_UNITS) * own).try_cast("bigint")
+    interval = F.when(~F.col("adaptive_polling"), own).otherwise(paced)
+    return fold(timeline, pace=pace).rows.join(options, "api_id", "left").select(
         "request_id", "api_id", had_data, "empty_polls", interval.alias("interval_ms")
     )
 
 
-def due_times(
-    responses: DataFrame,
-    configs: DataFrame,
-    interval_ms: int,
-    next_link_ms: int,
-    delta_link_ms: int,
-) -> DataFrame:
+def due_times(responses: DataFrame, configs: DataFrame, interval_ms: int) -> DataFrame:
     """Per configured API, when its next poll is `due_at` and whether it is `ready` for one.
 
-    An OData API in the middle of its pages and one that waits for changes have intervals of their
-    own. An API that was never polled has no due time: it is due at once. A child API is ready
-    once its parent has returned a record.
+    `configs` has the APIs' options too. An OData API in the middle of its pages and one that waits
+    for changes may have intervals of their own, else the API's, else `interval_ms`. An API that was
+    never polled has no due time: it is due at once. A child API is ready once its parent has
+    returned a record.
     """
     polled = responses.groupBy("api_id").agg(F.max("requested_at").alias("last_polled_at"))
     links = (
@@ -79,13 +80,14 @@ def due_times(
         .groupBy(F.col("api_id").alias("parent_api_id"))
         .agg(F.bool_or(record_count() > 0).alias("delivered"))
     )
-    due_micros = F.unix_micros("last_polled_at") + F.col("interval_ms") * 1000
+    due_micros = F.try_add(
+        F.unix_micros("last_polled_at"), F.try_multiply("interval_ms", F.lit(1000))
+    )
     link_type = F.col("link_type")
-    interval = (
-        F.when(link_type == "NEXTLINK", next_link_ms)
-        .when(link_type == "DELTALINK", delta_link_ms)
-        .otherwise(interval_ms)
+    after_link = F.when(link_type == "NEXTLINK", F.col("next_link_interval_ms")).when(
+        link_type == "DELTALINK", F.col("delta_link_interval_ms")
     )
+    interval = positive_or(after_link, positive_or(F.col("request_interval_ms"), interval_ms))
     return (
         join_summary(configs, fruitful, ["parent_api_id"], "left")
         .join(polled, "api_id", "left")

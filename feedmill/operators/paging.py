@@ -4,6 +4,8 @@ A run is one pass through an API's pages. Where a run fetched the same page twic
 fetch counts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from feedmill.functions.arrays import bind
 from feedmill.functions.errors import is_success
 from feedmill.functions.headers import link_target
 from feedmill.functions.numbers import ceil_div, floor_div, percent
-from feedmill.functions.text import non_empty, to_integer
-from feedmill.operators.chains import walk
+from feedmill.functions.text import is_blank, non_empty, to_integer
+from feedmill.operators.chains import LONGEST_IN_MEMORY, walk
 from feedmill.operators.extraction import (
     PAGE_ORDER,
     body,
@@ -263,20 +265,23 @@ def with_odata_links(page_rows: DataFrame) -> DataFrame:
 def with_next_url(page_rows: DataFrame) -> DataFrame:
     """Add `next_url`, the request for the page after each page, whichever way its API pages.
 
-    It is null at the end of a run. A delta link is such an end: it starts the next run.
+    It is null at the end of a run: after a delta link, which starts the next run, and where a
+    counted API reaches its page cap. Parameters get the names that the API's options give them.
     """
     page, url, size = body(), F.col("request_url"), F.col("page_size")
     has_pointer = F.col("next_page_pointer") != ""
     cursor = F.when(has_pointer, _cursor_at_pointer()).otherwise(paging.next_cursor(page))
-    by_number = F.when(
-        (size > 0) & paging.has_more(page, size), numbered_url(url, requested_page() + 1)
-    )
-    by_cursor = bind(
-        cursor,
-        lambda found: F.when(
-            F.isnotnull(found), urls.with_query_params(url, {"cursor": found, "limit": size})
-        ),
-    )
+
+    def numbered(page_no: Column) -> Column:
+        return F.when(page_no < F.col("max_pages"), numbered_url(url, page_no, _own_name))
+
+    def with_cursor(found: Column) -> Column:
+        params = [(_own_name("cursor"), found), (_own_name("limit"), size)]
+        return F.when(F.isnotnull(found), urls.with_query_params(url, params, ["cursor", "limit"]))
+
+    goes_on = (size > 0) & paging.has_more(page, size)
+    by_number = F.when(goes_on, bind(requested_page() + 1, numbered))
+    by_cursor = bind(cursor, with_cursor)
     kind, odata = F.col("pagination_type"), F.col("offset_mode") == "ODATA_PAGINATION"
     link = F.when(odata, paging.link_member(page, F.col("next_link_field"))).otherwise(
         link_target(F.col("response_headers"))
@@ -302,14 +307,21 @@ def requested_page() -> Column:
     return F.coalesce(bind(_page_parameter(), page).try_cast("int"), F.lit(0)).cast("bigint")
 
 
-def numbered_url(url: Column, page_no: Column) -> Column:
+def numbered_url(url: Column, page_no: Column, named: Callable[[str], Column] = F.lit) -> Column:
     """A URL of a counted API, rewritten to ask for the given page, from 0."""
     size = F.col("page_size").cast("bigint")
-    by_offset = urls.with_query_params(url, {"offset": page_no * size, "limit": size})
-    by_page = urls.with_query_params(url, {"page": page_no + 1, "size": size})
+    by_offset, by_page = (
+        urls.with_query_params(url, [(named(name), own[name]) for name in own], list(own))
+        for own in ({"offset": page_no * size, "limit": size}, {"page": page_no + 1, "size": size})
+    )
     return F.when(F.col("pagination_type") == "OFFSET_LIMIT", by_offset).otherwise(by_page)
 
 
+def _own_name(parameter: str) -> Column:
+    name = F.col(f"{parameter}_param")
+    return F.when(is_blank(name), parameter).otherwise(name)
+
+
 def _page_parameter() -> Column:
     name = F.when(F.col("pagination_type") == "OFFSET_LIMIT", "offset").otherwise("page")
     return bind(urls.query_param(F.col("request_url"), name), to_integer)
@@ -351,7 +363,7 @@ def _walk_pages(
         .select(*RUN, "node", "page.*")
         .withColumn("start_rank", F.when(F.col("may_start"), F.struct(*PAGE_ORDER)))
     )
-    return walk(links, RUN, HotKeys.find(responses, RUN))
+    return walk(links, RUN, HotKeys.find(responses, RUN, at_most=LONGEST_IN_MEMORY))
 
 
 def _capped(walked: DataFrame, successor_name: str) -> DataFrame:

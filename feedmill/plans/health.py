@@ -6,16 +6,22 @@ from pyspark.sql import functions as F
 from feedmill.operators import alerts, health, streaks
 from feedmill.session import materialize, output_folder
 from feedmill.sinks.tables import publish
-from feedmill.sources.tables import CONFIGS, REQUESTS
+from feedmill.sources.tables import CONFIGS, OPTIONS, REQUESTS
 
 
-def api_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def api_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, own_breakers: bool = False
+) -> DataFrame:
     """Grade each API by its circuit breaker and success rate.
 
     Publishes the grades as `health` and the number of APIs per breaker state as `breaker_counts`.
+    With `own_breakers`, each breaker follows its API's options instead of the fleet's defaults.
     """
     out = output_folder(spark, output_dir)
-    grades = health.api_grades(REQUESTS.read(spark, data_dir), CONFIGS.read(spark, data_dir))
+    log, configs = REQUESTS.read(spark, data_dir), CONFIGS.read(spark, data_dir)
+    grades = health.api_grades(
+        log, configs, OPTIONS.read(spark, data_dir) if own_breakers else None
+    )
     grades = publish(grades, f"{out}/health")
     publish(
         grades.groupBy("breaker_state").agg(F.count("*").alias("apis")), f"{out}/breaker_counts"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill.operators import extraction, paging
 from feedmill.session import output_folder
 from feedmill.sinks.tables import publish
-from feedmill.sources.tables import CONFIGS, RESPONSES
+from feedmill.sources.tables import CONFIGS, RESPONSES, configs_with_options
 
 
 def counted_page_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,8 @@ def odata_next_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the URL that follows each page, however its API pages; last pages have none."""
-    page_rows = extraction.pages(RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir))
+    configs = configs_with_options(spark, data_dir)
+    page_rows = extraction.pages(RESPONSES.read(spark, data_dir), configs)
     return (
         paging.with_next_url(page_rows)
         .select("response_id", *paging.RUN, "next_url")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill.operators import pacing, poll_yield, streaks
 from feedmill.session import materialize, output_folder
 from feedmill.sinks.tables import publish
-from feedmill.sources.tables import CONFIGS, REQUESTS, RESPONSES
+from feedmill.sources.tables import OPTIONS, REQUESTS, RESPONSES, configs_with_options
 
 
 def empty_poll_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,19 +17,16 @@ def adaptive_poll_intervals(
     spark: SparkSession, data_dir: str, interval_ms: int = pacing.DEFAULT_INTERVAL_MS
 ) -> DataFrame:
     """Give the interval after each poll, which data shortens and idleness stretches."""
-    return pacing.adaptive_intervals(REQUESTS.read(spark, data_dir), interval_ms)
+    log, options = REQUESTS.read(spark, data_dir), OPTIONS.read(spark, data_dir)
+    return pacing.adaptive_intervals(log, options, interval_ms)
 
 
 def next_poll_times(
-    spark: SparkSession,
-    data_dir: str,
-    interval_ms: int = pacing.DEFAULT_INTERVAL_MS,
-    next_link_ms: int = 2000,
-    delta_link_ms: int = 600_000,
+    spark: SparkSession, data_dir: str, interval_ms: int = pacing.DEFAULT_INTERVAL_MS
 ) -> DataFrame:
-    """Say when each API is due again: sooner after a next link, later after a delta link."""
-    responses, configs = RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir)
-    return pacing.due_times(responses, configs, interval_ms, next_link_ms, delta_link_ms)
+    """Say when each API is due again, by its own interval or that for its last OData link."""
+    configs = configs_with_options(spark, data_dir)
+    return pacing.due_times(RESPONSES.read(spark, data_dir), configs, interval_ms)
 
 
 def poll_yield_model(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.operators import breaker, retrying
-from feedmill.sources.tables import CONFIGS, REQUESTS
+from feedmill.sources.tables import CONFIGS, OPTIONS, REQUESTS
 
 
 def circuit_breaker_states(
@@ -24,6 +24,11 @@ def circuit_breaker_states(
     )
 
 
+def breaker_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the spells in which a breaker, under its own settings, cuts its API off."""
+    return breaker.outages(REQUESTS.read(spark, data_dir), OPTIONS.read(spark, data_dir))
+
+
 def retry_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each failed attempt whether its API's policy retries it, and after what delay."""
     return retrying.decisions(REQUESTS.read(spark, data_dir), CONFIGS.read(spark, data_dir))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.operators import onboarding, quality, settings
+from feedmill.operators import api_checks, onboarding, quality, settings
 from feedmill.session import materialize, output_folder
 from feedmill.sinks.tables import append_new, publish
-from feedmill.sources.tables import SETTINGS
+from feedmill.sources.tables import EXTRA_SETTINGS, SETTINGS
 
 
 def connector_start_check(
@@ -27,9 +27,23 @@ def connector_start_check(
     return revisions
 
 
+def api_start_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the settings that keep each API of each revision from running.
+
+    Publishes `refused`, with a row and a reason for each such setting.
+    """
+    apis = materialize(api_checks.api_faults(_all_settings(spark, data_dir)))
+    identity = [*settings.REVISION, "api_name"]
+    publish(
+        apis.select(*identity, F.inline("faults")), f"{output_folder(spark, output_dir)}/refused"
+    )
+    valid = (F.size("faults") == 0).alias("api_valid")
+    return apis.select(*identity, F.col("faults.setting_key").alias("bad_keys"), valid)
+
+
 def apis_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of APIs from each connector's latest revision that can start."""
-    return onboarding.api_table(SETTINGS.read(spark, data_dir))
+    return onboarding.api_table(materialize(_all_settings(spark, data_dir)))
 
 
 def setting_violations(
@@ -56,3 +70,8 @@ def settings_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def plaintext_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the secrets that are stored in clear, without showing them."""
     return settings.secrets_in_clear(SETTINGS.read(spark, data_dir))
+
+
+def _all_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = (table.read(spark, data_dir) for table in (SETTINGS, EXTRA_SETTINGS))
+    return api_checks.merged_settings(*tables)

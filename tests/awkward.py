@@ -32,6 +32,7 @@ ODD_VALUES = (
     "1000",
     "12345678.90",
     *("2147483648", "9223372036854775807", "-9223372036854775808", "18446744073709551616"),
+    *("1234567890" * 4 + "123", "1234567890" * 4 + "124", "9007199254740993"),
     '""',
     '" "',
     '"7"',
@@ -233,6 +234,8 @@ def write_fleet(folder, sample_dir, seed=0):
         "sealed_values": maker.with_copies(maker.sealed_value, 60),
         "offset_commits": [maker.commit(number) for number in range(60)],
         "connector_settings": maker.settings(keys),
+        "extra_settings": maker.extra_settings(sample("extra_settings").to_pylist()),
+        "api_options": [maker.options(api_id) for api_id in range(-1, APIS - 2)],
         "field_mappings": sample("field_mappings").to_pylist() + _odd_mappings(),
         "filter_rules": sample("filter_rules").to_pylist() + _odd_filters(),
         "record_schemas": sample("record_schemas").to_pylist(),
@@ -302,7 +305,7 @@ class _Maker:
             api_path=pick(
                 "/o", "o/${offset}", "/o?p=${parent_value}&v=${parent_api_id}&z=${zone}", ""
             ),
-            http_method="GET",
+            http_method=("GET", "POST", "POST", "post")[api_id % 4],
             request_params=pick(
                 None, "", "after=${offset}&x=${b}${a}", " c = ${offset} &flag&=&d=e=f"
             ),
@@ -478,6 +481,52 @@ class _Maker:
             sealed_at=START,
         )
 
+    def options(self, api_id):
+        pick, names = self.pick, (None, None, " ", "from", "limit", "size")
+        return dict(
+            api_id=api_id,
+            request_interval_ms=pick(None, 0, 5000, 90_000),
+            next_link_interval_ms=pick(None, -1, 2000),
+            delta_link_interval_ms=pick(None, 600_000),
+            header_template=pick(
+                None,
+                " ACCEPT : a:b |X-At:${offset}.*x-at: ${parent_value}|none||: x|Empty:",
+                "User-Agent: own\\EOf:${parent_api_id} ${zone}",
+            ),
+            header_separator=pick(None, "", ".*", "\\E"),
+            body_template=pick(None, '{"after": "${offset}", "of": "${parent_value}${x}"}'),
+            **{
+                f"{name}_param": pick(*names)
+                for name in ("offset", "limit", "page", "size", "cursor")
+            },
+            adaptive_polling=pick(None, True, False),
+            output_format=pick("AVRO", "PROTOBUF", pick("AVRO", "JSON_SR", "avro", None)),
+            breaker_threshold=pick(None, 0, 1, 2, 101) if api_id != 1 else 3,
+            breaker_recovery_ms=pick(None, 4999, 5000, 60_000, 300_000),
+        )
+
+    def extra_settings(self, sample):
+        usual = {}
+        for row in sample:
+            usual.setdefault(row["setting_key"], []).append(row["setting_value"])
+        usual["api.chaining.parent.child.relationship"] = (
+            *(" api2 : api1,junk", "api1:api1", "api1:api2,api2:api1", "api2:api9,api2:api1"),
+            "api2:api1:x",
+        )
+        usual["apis.num"] = ("3",)
+        return [
+            dict(
+                connector_id=connector,
+                revision=revision,
+                setting_key=key,
+                setting_value=self.pick(*values if revision % 2 else (*values, *SETTING_VALUES)),
+            )
+            for connector in (1, 2)
+            for revision in (1, 2, *range(4, 40, 3))
+            for key, values in usual.items()
+            if self.chance.random() < 0.7
+        ]
+
     def settings(self, keys):
         usual = {"apis.num": "2", "http.auth.type": "oauth2", "pagination.type": "cursor"}
         return [
@@ -524,6 +573,8 @@ def _odd_filters():
         ("BETWEEN", ["1"]),
         ("LESS_THAN", ["1e9"]),
         ("RESEMBLES", ["1"]),
+        ("GREATER_THAN", ["9007199254740992"]),
+        ("BETWEEN", ["-9223372036854775807.5", "1234567890" * 4 + "123"]),
     ]
     return [
         dict(

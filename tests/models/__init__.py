@@ -4,7 +4,7 @@ A model takes the tables and yields the job's rows as tuples, in the order of it
 stands for a value that the job is free to choose.
 """
 
-from tests.models import pages, records, requests
+from tests.models import pages, records, requests, settings
 from tests.models.common import ANY, MODELS, Tables
 
-__all__ = ["ANY", "MODELS", "Tables", "pages", "records", "requests"]
+__all__ = ["ANY", "MODELS", "Tables", "pages", "records", "requests", "settings"]

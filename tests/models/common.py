@@ -186,6 +186,7 @@ class Tables:
         self.mappings = self._read("field_mappings", "mapping_id")
         self.filters = self._read("filter_rules", "rule_id")
         self.fields = self._read("record_schemas", "field_id")
+        self.options = {row.api_id: row for row in self._read("api_options", "api_id")}
         self.last_commit = {commit.api_id: commit for commit in self.commits}
         for row in self.requests + self.responses + self.records:
             row.api = self.apis.get(row.api_id)
@@ -201,6 +202,21 @@ class Tables:
     def pages(self):
         return [row for row in self.responses if row.api and row.json is not MISSING]
 
+    @cached_property
+    def revisions(self):
+        order, found = ("connector_id", "revision", "setting_key"), {}
+        for table in ("connector_settings", "extra_settings"):
+            for row in self._read(table, *order):
+                place = found.setdefault if table == "connector_settings" else found.get
+                own = place((row.connector_id, row.revision), {})
+                if row.setting_value is not None:
+                    own.setdefault(row.setting_key, row.setting_value)
+        return found
+
+    def option(self, api_id, name, default=None, low=None, high=float("inf")):
+        value = getattr(self.options.get(api_id), name, None)
+        return default if value is None or low is not None and not low <= value <= high else value
+
     def pages_where(self, setting, *values):
         return [page for page in self.pages if getattr(page.api, setting) in values]
 

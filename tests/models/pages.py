@@ -1,6 +1,7 @@
 """Models of the jobs that read responses."""
 
 import re
+import struct
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from itertools import count, pairwise
@@ -9,7 +10,7 @@ from urllib.parse import quote_plus
 from tests.models import aes
 from tests.models import common as c
 from tests.models.common import ANY, MISSING, first, member, model, ok, only, text, trim
-from tests.models.records import rules_of, schema_violations
+from tests.models.records import rules_of, schema_violations, varint, zigzag
 
 COUNTED = ("OFFSET_LIMIT", "PAGE_SIZE")
 TOTALS = ("total", "totalCount", "total_count", "totalElements", "total_elements")
@@ -37,7 +38,7 @@ class Protected:
                     != (clear, cipher == "DETERMINISTIC")
                 ):
                     return False
-        return same_json(found, wanted)
+        return c.compact(found) == c.compact(wanted)
 
     def __repr__(self):
         return f"Protected({c.compact(self.record)}, {self.rules})"
@@ -445,17 +446,21 @@ def missing_page_requests(t):
                 yield *run, n, numbered_url(with_total[-1], n)
 
 
-def with_params(url, **params):
-    pairs = sorted((c.url_params(url) | params).items())
+def with_params(url, options=None, **params):
+    def own(name):
+        return getattr(options, f"{name}_param", None)
+
+    others = {name: value for name, value in c.url_params(url).items() if name not in params}
+    pairs = sorted((others | {trim(own(n)) and own(n) or n: v for n, v in params.items()}).items())
     query = "&".join("=".join(quote_plus(str(side), "*") for side in pair) for pair in pairs)
     return re.split("[?#]", url)[0] + "?" + query.replace("~", "%7E")
 
 
-def numbered_url(page, n):
+def numbered_url(page, n, options=None):
     size = page.api.page_size
     if page.api.pagination_type == "OFFSET_LIMIT":
-        return with_params(page.request_url, offset=n * size, limit=size)
-    return with_params(page.request_url, page=n + 1, size=size)
+        return with_params(page.request_url, options, offset=n * size, limit=size)
+    return with_params(page.request_url, options, page=n + 1, size=size)
 
 
 def resolved(link, page):
@@ -481,7 +486,7 @@ def odata_target(page):
 def next_page_requests(t):
     usual_cursors = {row[0]: row[2] for row in page_continuation(t)}
     for page in t.pages:
-        api, url, size = page.api, None, page.api.page_size
+        api, url, size, options = page.api, None, page.api.page_size, t.options.get(page.api_id)
         if api.offset_mode == "ODATA_PAGINATION":
             url = odata_target(page)
         elif api.pagination_type == "LINK_HEADER":
@@ -489,15 +494,13 @@ def next_page_requests(t):
         elif api.pagination_type == "CURSOR" or api.offset_mode == "CURSOR_PAGINATION":
             own = text(c.at_pointer(page.json, api.next_page_pointer))
             cursor = own if api.next_page_pointer else usual_cursors[page.response_id]
-            url = cursor and with_params(page.request_url, cursor=cursor, limit=size)
+            url = cursor and with_params(page.request_url, options, cursor=cursor, limit=size)
         elif api.pagination_type in COUNTED and size > 0 and has_more(page):
             offset, number = (
                 c.integer(c.url_params(page.request_url).get(n)) or 0 for n in ("offset", "page")
             )
-            url = numbered_url(
-                page,
-                max(1, offset // size + 1 if api.pagination_type == "OFFSET_LIMIT" else number),
-            )
+            n = max(1, offset // size + 1 if api.pagination_type == "OFFSET_LIMIT" else number)
+            url = n < api.max_pages and numbered_url(page, n, options)
         if url:
             yield page.response_id, page.api_id, page.run_id, url
 
@@ -511,7 +514,9 @@ def next_poll_times(t):
     }
     fruitful = {None, *(page.api_id for page in t.pages if page.items)}
     for api_id, api in t.apis.items():
-        interval = {"NEXTLINK": 2000, "DELTALINK": 600_000}.get(links.get(api_id), 60_000)
+        interval = t.option(api_id, "request_interval_ms", 60_000, low=1)
+        if kind := {"NEXTLINK": "next", "DELTALINK": "delta"}.get(links.get(api_id)):
+            interval = t.option(api_id, f"{kind}_link_interval_ms", interval, low=1)
         last = polled.get(api_id)
         due = last and last + timedelta(milliseconds=interval)
         yield api_id, links.get(api_id), interval, last, due, api.parent_api_id in fruitful
@@ -708,3 +713,79 @@ def mask_sensitive_headers(t):
                     hidden = len(value or "") - 8
                     value = value[:4] + "*" * min(hidden, 10) + value[-4:] if hidden > 0 else "***"
                 yield row.response_id, side, number, name, value, secret
+
+
+class SameLength(bytes):
+    """Equal to any message as long as this one, which is all that random IVs leave to compare."""
+
+    def __eq__(self, other):
+        return len(self) == len(other)
+
+
+def binary_message(item, api, fields, as_avro):
+    sealed, kind = c.parse(c.compact(item)), bytes
+    for path, cipher in sorted(rules_of(api).items()):
+        *above, name = path.split(".")
+        if (clear := text(member(sealed, *above, name))) is not None:
+            known = cipher in ("AES_GCM", "RANDOM", "DETERMINISTIC")
+            member(sealed, *above)[name] = aes.seal(clear) if known else None
+            declared = any(field.field_name == path.split(".")[0] for field in fields)
+            kind = SameLength if known and declared and cipher != "DETERMINISTIC" else kind
+    message = b""
+    for number, field in enumerate(fields, 1):
+        value = member(sealed, field.field_name)
+        if c.absent(value) or c.kind(item[field.field_name]) != field.json_type:
+            message += b"\0" * as_avro
+            continue
+        raw = text(value).encode()
+        wire_type, data = 2, (zigzag if as_avro else varint)(len(raw)) + raw
+        if isinstance(value, c.Number | bool):
+            wire_type, data = (
+                (0, bytes([value])) if c.kind(value) == "boolean" else (1, struct.pack("<d", value))
+            )
+        message += (b"\2" if as_avro else varint(number << 3 | wire_type)) + data
+    return kind(message)
+
+
+@model
+def binary_ingest(t):
+    declared = c.grouped(t.fields, lambda field: field.entity)
+    for page, seq, item in items(t.pages):
+        api, kind = page.api, t.option(page.api_id, "output_format")
+        if kind in ("AVRO", "PROTOBUF") and declared[api.entity] and isinstance(item, dict):
+            value = binary_message(item, api, declared[api.entity], kind == "AVRO")
+            offset, stable = (
+                text(c.at_pointer(item, api.offset_pointer)), not trim(api.encryption_rules)
+            )
+            values = value, value if stable else None
+            yield page.response_id, seq, api.api_id, api.topic, kind, offset, *values
+
+
+@model
+def request_payloads(t):
+    records = c.by_api(t.records)
+    for api_id, api in t.apis.items():
+        known = [getattr(t.last_commit.get(api_id), "offset_value", None), api.initial_offset]
+        if api.offset_mode == "SIMPLE_INCREMENTING":
+            known = [*(value for value in known if c.integer(value) is not None), "0"]
+        found = {
+            text(c.at_pointer(r.json, api.chaining_pointer)) for r in records[api.parent_api_id]
+        }
+        for value in [None] if api.parent_api_id is None else found - {None}:
+            parent = getattr(t.apis.get(api.parent_api_id), "api_name", None)
+            names = {"offset": first(*known, ""), "parent_value": value, "parent_api_id": parent}
+            header_text, body = (
+                re.sub(
+                    r"\$\{([^}]+)\}",
+                    lambda m: first(names.get(m[1]), m[0]),
+                    t.option(api_id, own, ""),
+                )
+                for own in ("header_template", "body_template")
+            )
+            headers = {"accept": "application/json"}
+            for piece in header_text.split(t.option(api_id, "header_separator") or "|"):
+                name, colon, content = map(trim, piece.partition(":"))
+                headers |= {name.lower(): content} if name and colon else {}
+            lines = [f"{name}: {headers[name]}" for name in sorted(headers)]
+            body = body if api.http_method == "POST" else None
+            yield api_id, value or "", api.http_method, lines, body

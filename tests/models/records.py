@@ -4,6 +4,7 @@ import re
 import struct
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 
 from tests.models import aes
 from tests.models import common as c
@@ -230,6 +231,10 @@ def convert_types(t):
             )
 
 
+def exact(value):
+    return None if c.loose_number(value) is None else Decimal(value)
+
+
 def condition_holds(rule, record):
     value, name, operands = c.at_path(record, rule.field_path), rule.filter_op, rule.operands or []
     presence = {
@@ -239,9 +244,9 @@ def condition_holds(rule, record):
     }
     if name in presence or c.absent(value):
         return presence.get(name, False)
-    found, amount, listed = text(value), c.loose_number(value), set(operands) - {None}
+    found, amount, listed = text(value), exact(value), set(operands) - {None}
     operand, second = (*operands, None, None)[:2]
-    low, high = c.loose_number(operand), c.loose_number(second)
+    low, high = exact(operand), exact(second)
     tests = {}
     if listed:
         tests |= {"IN": found in listed, "NOT_IN": found not in listed}

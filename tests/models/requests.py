@@ -164,6 +164,30 @@ def circuit_breaker_states(t):
         )
 
 
+@model
+def breaker_outages(t):
+    spells = []
+    for api_id, rows in c.by_api(t.requests).items():
+        threshold = t.option(api_id, "breaker_threshold", 5, 1, 100)
+        pause = timedelta(
+            milliseconds=t.option(api_id, "breaker_recovery_ms", 30_000, 5000, 300_000)
+        )
+        failures, spell, opened = 0, None, None
+        for row in rows:
+            if spell is None:
+                if (failures := failures + bool(is_counted(row))) == threshold:
+                    spells.append(
+                        spell := [api_id, row.request_id, opened := row.ts, None, 0, 0, 0]
+                    )
+            elif row.ts - opened <= pause:
+                spell[5:] = spell[5] + 1, spell[6] + (row.record_count or 0)
+            elif ok(row):
+                spell[3], spell, failures = row.ts, None, 0
+            elif is_counted(row):
+                spell[4], opened = spell[4] + 1, row.ts
+    return list(map(tuple, spells))
+
+
 @model
 def stream_breaker(t):
     for api_id, rows in c.by_api(t.requests).items():
@@ -278,12 +302,12 @@ def adaptive_poll_intervals(t):
     for api_id, polls in c.by_api(
         r for r in t.requests if ok(r) and r.record_count is not None
     ).items():
-        empty, interval = 0, 60_000
+        empty, interval = 0, (own := t.option(api_id, "request_interval_ms", 60_000, low=1))
+        scope = 4 if t.option(api_id, "adaptive_polling", True) else 1
         for poll in polls:
             empty = 0 if poll.record_count > 0 else empty + 1
-            interval = min(
-                240_000, max(15_000, interval * (0.8 if empty == 0 else 1 if empty < 3 else 1.5))
-            )
+            interval *= 0.8 if empty == 0 else 1 if empty < 3 else 1.5
+            interval = min(own * scope, max(own / scope, interval))
             yield (
                 poll.request_id,
                 api_id,

@@ -44,7 +44,7 @@ def test_the_last_decodable_parameter_counts(spark):
 
 def test_setting_parameters(spark):
     cases = {"p": "p?page=2", "p?z=a%20b&page=1&flag#top": "p?page=2&z=a+b"}
-    assert_cases(spark, lambda x: urls.with_query_params(x, {"page": F.lit(2)}), cases)
+    assert_cases(spark, lambda x: urls.with_query_params(x, [("page", F.lit(2))]), cases)
 
 
 def test_tokens_are_decoded_once(spark):

@@ -1,7 +1,8 @@
 """Judge quality by how far a document's histograms are from those of its language.
 
-Shouting, symbol soup and tables have an odd mix of characters. Keyword lists and menus lack the
-common words of running text. Both show as a large Jensen-Shannon distance to a reference.
+Shouting, symbol soup and tables have an odd mix of characters. Keyword lists and menus have
+separators where running text has its common words. Both show as a large Jensen-Shannon distance to
+a reference.
 """
 
 import string
@@ -70,7 +71,10 @@ class Limits:
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's shares of the character classes, and of its common `words` and all others."""
+    """A language's shares of the character classes, and of its common `words`.
+
+    Two more word shares follow: that of all other words, and that of marks that stand alone.
+    """
 
     lang: str | None
     characters: np.ndarray
@@ -86,14 +90,14 @@ def references(docs: DataFrame, common_words: int = 24) -> list[Reference]:
         raise ValueError(f"There can be references for at most {MAX_LANGUAGES} languages.")
 
     def keys(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        # The number of all words follows the character classes.
-        sums = np.zeros((len(names), _CLASSES + 1), np.int64)
+        # The numbers of all words and of lone marks follow the character classes.
+        sums = np.zeros((len(names), _CLASSES + 2), np.int64)
 
         def terms() -> Iterator[np.ndarray]:
             for batch, block in blocks(batches):
                 words, rows = block.words(alphanumeric), batch["row"].to_numpy()
-                lengths = np.diff(words.bounds)
-                np.add.at(sums, rows, np.column_stack([_character_counts(block), lengths]))
+                lengths, marks = np.diff(words.bounds), _lone_marks(block.words(), words)
+                np.add.at(sums, rows, np.column_stack([_character_counts(block), lengths, marks]))
                 yield _term_keys(words) | np.repeat(rows, lengths)
 
         yield from buckets.tallies(terms())
@@ -106,7 +110,7 @@ def references(docs: DataFrame, common_words: int = 24) -> list[Reference]:
     # Word keys are negative. Spark picks each task's commonest before it ranks them all.
     kind = Window.partitionBy(F.col("key").bitwiseAND(255), F.col("key") < 0)
     place = F.row_number().over(kind.orderBy(F.desc("count"), "key"))
-    top = counts.withColumn("place", place).where(F.col("place") <= max(common_words, _CLASSES + 1))
+    top = counts.withColumn("place", place).where(F.col("place") <= max(common_words, _CLASSES + 2))
     table = top.toArrow().sort_by("key")
     key, count, place = (table[name].to_numpy() for name in ("key", "count", "place"))
 
@@ -114,12 +118,10 @@ def references(docs: DataFrame, common_words: int = 24) -> list[Reference]:
     for row, name in enumerate(names):
         is_sum = (key & 255 == row) & (key >= 0)
         is_word = (key & 255 == row) & (key < 0) & (place <= common_words)
-        *characters, terms = np.bincount(key[is_sum] >> 8, count[is_sum], _CLASSES + 1)
+        *characters, terms, marks = np.bincount(key[is_sum] >> 8, count[is_sum], _CLASSES + 2)
         if terms:
-            words = np.append(count[is_word], terms - count[is_word].sum())
-            found.append(
-                Reference(name, _shares(np.array(characters)), key[is_word] - row, words / terms)
-            )
+            words = _shares(np.append(count[is_word], [terms - count[is_word].sum(), marks]))
+            found.append(Reference(name, _shares(np.array(characters)), key[is_word] - row, words))
     return found
 
 
@@ -186,6 +188,12 @@ def _term_keys(words: Words) -> np.ndarray:
     return words.hashes.view(np.int64) & ~255 | -(1 << 63)
 
 
+def _lone_marks(words: Words, terms: Words) -> np.ndarray:
+    """How many of each text's words between white space have no letter or digit."""
+    held = np.diff(np.searchsorted(terms.starts, words.starts), append=len(terms.starts))
+    return sums_within(held == 0, words.bounds)
+
+
 def _duplicate_lines(block: Block, words: Words) -> np.ndarray:
     edges = np.union1d(np.flatnonzero(block.data == 10) + 1, block.bounds)
     worded = np.flatnonzero(np.diff(np.searchsorted(words.starts, edges)))
@@ -205,16 +213,16 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 def _measure(block: Block, known: list[Reference]) -> pa.Array:
     words, terms = block.words(lower=False), block.words(alphanumeric)
-    characters, keys = _character_counts(block), _term_keys(terms)
+    characters, keys, marks = _character_counts(block), _term_keys(terms), _lone_marks(words, terms)
 
     vocabulary = np.unique(np.concatenate([[0], *(reference.words for reference in known)]))
     bins = pc.index_in(keys, pa.array(vocabulary)).fill_null(len(vocabulary) - 1).to_numpy()
     distances = np.ones((len(known) + 1, 2, len(block)))
     for reference, own in zip(known, distances):
-        width = len(reference.word_shares)
+        width = len(reference.words) + 1
         counts = _histograms((find(reference.words, vocabulary) % width)[bins], terms.bounds, width)
         own[0] = jensen_shannon(_shares(characters), reference.characters)
-        own[1] = jensen_shannon(_shares(counts), reference.word_shares)
+        own[1] = jensen_shannon(_shares(np.column_stack([counts, marks])), reference.word_shares)
     nearest = np.where(np.diff(block.bounds) > 0, distances.sum(axis=1).argmin(axis=0), len(known))
     by_characters, by_words = distances[nearest, :, np.arange(len(block))].T
 

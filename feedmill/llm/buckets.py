@@ -121,6 +121,9 @@ def shared_prints(
     bucket and the others go anywhere, so that even the commonest fills no bucket.
     """
     count = bucket_count(expected)
+    # A task that runs again must route its records the same way, so its rows need a fixed order.
+    if "Exchange" in rows._jdf.queryExecution().executedPlan().toString():
+        rows = rows.sortWithinPartitions(*rows.columns)
 
     def settle(columns: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """Flag the distinct rows, the first of each fingerprint, and those that share theirs."""

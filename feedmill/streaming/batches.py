@@ -112,11 +112,9 @@ class StreamRun:
 
     def sink(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
         """Some columns of a sink over all batches, without the rows that a rewind has made void."""
-        schema, rewinds = (
-            StructType.fromDDL(f"{columns}, batch BIGINT"), f"{self.output_dir}/rewinds"
-        )
+        schema = StructType.fromDDL(f"{columns}, batch BIGINT")
         rows = read_files(spark, f"{self.output_dir}/{name}", schema)
-        if exists(spark, rewinds):
+        if exists(spark, rewinds := f"{self.output_dir}/rewinds"):
             void = read_files(spark, rewinds, _REWINDS)
             covers = (rows.api_id == void.api_id) & rows.batch.between(void.since, void.batch - 1)
             rows = rows.join(void, covers, "left_anti")
@@ -128,9 +126,8 @@ class StreamRun:
             return batch.rows
         waiting, micros = batch.state("waiting"), F.unix_micros(time)
         rows = batch.rows if waiting is None else batch.rows.unionByName(waiting)
-        limit = (
-            (rows.agg(F.max(micros)).first()[0] or 0) - self.lateness // timedelta(microseconds=1)
-        )
+        newest = rows.agg(F.max(micros)).first()[0] or 0
+        limit = newest - self.lateness // timedelta(microseconds=1)
         batch.save_state("waiting", rows.where(micros > limit))
         return rows.where(micros <= limit)
 
@@ -139,16 +136,13 @@ class StreamRun:
 
         Each batch notes the `newest` time so far and the batch `since` which it has redone rows.
         """
-        spark, micros, clocks = (
-            batch.rows.sparkSession, F.unix_micros(time), f"{self.output_dir}/clocks"
-        )
+        spark, micros = batch.rows.sparkSession, F.unix_micros(time)
+        clocks = f"{self.output_dir}/clocks"
 
         def clock(number: int) -> dict:
-            return (
-                json.loads(read_text(spark, f"{clocks}/{number}"))
-                if number >= 0
-                else {"newest": -(2**63)}
-            )
+            if number < 0:
+                return {"newest": -(2**63)}
+            return json.loads(read_text(spark, f"{clocks}/{number}"))
 
         oldest, newest = batch.rows.agg(F.min(micros), F.max(micros)).first()
         reached, since, needed = clock(batch.number - 1)["newest"], batch.number, batch.number

@@ -96,7 +96,9 @@ def repeated_starts(blocks: DataFrame, length: int, seed: int, keep: Keep) -> Da
     def later(batches: Batches) -> Batches:
         for block, found in buckets.unpack(batches, _RANK_RUN):
             rank = _block_ranks(block, found)
-            at = np.flatnonzero((rank >= 0) & (rank - (block << OFFSET_BITS) < np.arange(len(rank))))
+            at = np.flatnonzero(
+                (rank >= 0) & (rank - (block << OFFSET_BITS) < np.arange(len(rank)))
+            )
             starts, counts = runs(at - np.arange(len(at)))
             yield pa.record_batch(
                 {"block": [block], "lows": [at[starts]], "highs": [at[starts] + counts]}
@@ -148,7 +150,9 @@ def _pairs(ranks: DataFrame, offset: int) -> DataFrame:
             starts, lengths = runs(
                 positions - np.arange(len(left)), left - positions, right - left, left >> _CELL_BITS
             )
-            outer = pa.table([positions[starts], left[starts], right[starts], lengths], _PAIR_COLUMNS)
+            outer = pa.table(
+                [positions[starts], left[starts], right[starts], lengths], _PAIR_COLUMNS
+            )
             both = pa.concat_tables([outer, pa.table(inner)], promote_options="default")
             yield from both.combine_chunks().to_batches()
 
@@ -176,7 +180,9 @@ def _reranked(pairs: DataFrame) -> DataFrame:
                 carried = [positions[last], left[last], right[last]]
 
     cell = [F.shiftright("left", _CELL_BITS), F.col("right") - F.col("left")]
-    ordered = pairs.select(*_PAIR_COLUMNS).repartition(*cell).sortWithinPartitions(*cell, "position")
+    ordered = (
+        pairs.select(*_PAIR_COLUMNS).repartition(*cell).sortWithinPartitions(*cell, "position")
+    )
     return ordered.mapInArrow(rerank, PACKED)
 
 
@@ -203,7 +209,9 @@ def _hot_routes(blocks: DataFrame, seed: int, gram: int) -> np.ndarray:
         for number, (_, data, at) in enumerate(_block_seeds(batches, seed)):
             if number == 0:
                 at = at[first_equal(_seed_columns(data, at, seed)) == np.arange(len(at))]
-                routes, seeds = np.unique(window_minima(data, gram, seed)[0][at], return_counts=True)
+                routes, seeds = np.unique(
+                    window_minima(data, gram, seed)[0][at], return_counts=True
+                )
                 many = seeds > 8 * seed
                 yield pa.record_batch({"route": routes[many].view(np.int64), "seeds": seeds[many]})
 
@@ -221,7 +229,7 @@ def _seed_ranks(blocks: DataFrame, seed: int) -> DataFrame:
     gram = (3 * seed + 7) // 8
     width = 2 * seed - gram
     piece = np.dtype([("position", "<i8"), ("seeds", "<u2"), ("data", np.uint8, (width,))])
-    count = buckets.bucket_count(blocks.count() << OFFSET_BITS)
+    count = buckets.bucket_count(blocks.count() << OFFSET_BITS - 1)
     blocks = blocks.select("block", "data", "offsets", "sizes")
     hot = _hot_routes(blocks, seed, gram)
 

@@ -60,15 +60,19 @@ def repeated_spans(docs: DataFrame, length: int = 100, seed: int = 32) -> DataFr
         raise ValueError(f"The length must be from 1 to {_STRETCH} and the seed positive.")
     with corpus.scratch(docs.sparkSession) as keep:
         known = keep(corpus.identities(docs).where(F.col("n_bytes") >= length))
-        firsts = known.groupBy("digest", "key").agg(F.min("id").alias("first_id"))
-        copies = known.join(firsts, ["digest", "key"]).where("id > first_id")
+        firsts = keep(
+            known.groupBy("digest", "key")
+            .agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
+        )
+        copies = known.join(firsts.where("n > 1"), ["digest", "key"]).where("id > first_id")
         whole = copies.select("id", "key", F.lit(0).alias("start"), F.col("n_bytes").alias("end"))
 
         total = known.agg(F.sum("n_bytes")).first()[0] or 0
         suspects = firsts.join(_suspect_spans(docs, length, total), "key")
         suspects = suspects.select(F.col("first_id").alias("id"), "key", "spans")
         laid_out = keep(_laid_out(keep(_stretches(docs, suspects))))
-        found = _in_documents(doubling.repeated_starts(laid_out, length, seed, keep), laid_out, length)
+        repeated = doubling.repeated_starts(laid_out, length, seed, keep)
+        found = _in_documents(repeated, laid_out, length)
 
         every = found.unionByName(whole.distinct()).groupBy("id", "key")
         listed = every.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -77,7 +81,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, seed: int = 32) -> DataFr
 
 def _suspect_spans(docs: DataFrame, length: int, total: int) -> DataFrame:
     """Per text `key`, `spans` that between them hold each of its strings that may repeat, once."""
-    gram = (8 * length + 24) // 25
+    gram = (length + 1) // 2
 
     def prints(batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
         for batch, block in blocks(batches):
@@ -89,7 +93,8 @@ def _suspect_spans(docs: DataFrame, length: int, total: int) -> DataFrame:
                 np.diff(starts, append=len(new)), block.bounds[rows + 1] - length + 1 - starts
             )
             starts, rows, windows = (column[windows > 0] for column in (starts, rows, windows))
-            yield minima[starts], batch["key"].to_numpy()[rows], starts - block.bounds[rows], windows
+            keys = batch["key"].to_numpy()[rows]
+            yield minima[starts], keys, starts - block.bounds[rows], windows
 
     def unite(batches: Batches) -> Batches:
         for _, found in buckets.unpack(batches, _PRINT):
@@ -110,7 +115,9 @@ def _suspect_spans(docs: DataFrame, length: int, total: int) -> DataFrame:
 def _stretches(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     """The `id`, `key`, `start` and bytes, as `text`, of each suspect span."""
     texts = docs.select(
-        corpus.doc_id().alias("id"), corpus.text_key().alias("key"), corpus.text_bytes().alias("data")
+        corpus.doc_id().alias("id"),
+        corpus.text_key().alias("key"),
+        corpus.text_bytes().alias("data"),
     )
     rows = texts.join(suspects.hint("shuffle_hash"), ["id", "key"])
     rows = rows.select("id", "key", "data", F.inline("spans"))
@@ -135,7 +142,8 @@ def _laid_out(stretches: DataFrame) -> DataFrame:
             )
 
     order = ("id", "key", "start")
-    return stretches.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(lay_out, _BLOCKS)
+    ordered = stretches.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.mapInArrow(lay_out, _BLOCKS)
 
 
 def _in_documents(repeated: DataFrame, laid_out: DataFrame, length: int) -> DataFrame:
@@ -150,5 +158,7 @@ def _in_documents(repeated: DataFrame, laid_out: DataFrame, length: int) -> Data
                 columns = [ids[at], keys[at], lows + shift, highs + shift + length - 1]
                 yield pa.record_batch(columns, ["id", "key", "start", "end"])
 
-    rows = repeated.join(laid_out, "block").select("lows", "highs", "offsets", "ids", "keys", "starts")
+    rows = repeated.join(laid_out, "block").select(
+        "lows", "highs", "offsets", "ids", "keys", "starts"
+    )
     return rows.mapInArrow(translate, "id BIGINT, key BIGINT, start BIGINT, end BIGINT")

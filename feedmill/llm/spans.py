@@ -52,7 +52,9 @@ def without(text: Column, spans: Column, whole_characters: bool = False) -> Colu
         rows = zip(block.bounds.tolist(), block.bounds[1:].tolist(), cuts.to_pylist())
         return pa.array([rest(block.data[a:b], own or []) for a, b, own in rows], pa.binary())
 
-    return F.arrow_udf(cut_all, "BINARY")(text, spans)
+    touched, whole = F.array_size(spans) > 0, F.coalesce(text, F.lit("")).cast("binary")
+    cut = F.arrow_udf(cut_all, "BINARY")(F.when(touched, text), spans)
+    return F.when(touched, cut).otherwise(whole)
 
 
 def cut_documents(rows: DataFrame) -> DataFrame:
@@ -69,4 +71,6 @@ def cut_documents(rows: DataFrame) -> DataFrame:
     if "n_chars" in fields.names:
         changed = changed.withField("n_chars", F.length("rest").cast(fields["n_chars"].dataType))
     left = rows.where(~F.col("touched") | F.col("rest").rlike(r"\S"))
-    return left.select(F.when(left.touched, changed).otherwise(left.doc).alias("doc")).select("doc.*")
+    return (
+        left.select(F.when(left.touched, changed).otherwise(left.doc).alias("doc")).select("doc.*")
+    )

@@ -56,7 +56,7 @@ def test_junk_is_far_from_every_language_and_prose_is_not(spark, known):
     junk = [
         " ".join(words).upper(),
         "### ".join(words),
-        " / ".join(words),
+        " / ".join(dict.fromkeys(words)),
         " ".join(word for word in words if word not in COMMON["north"]),
         " ".join(str(n * n) for n in range(200)),
     ]

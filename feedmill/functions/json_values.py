@@ -12,11 +12,11 @@ Two things about VARIANTs shape this module:
 """
 
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import paths
@@ -88,6 +88,7 @@ class Json:
     source: Column | None = None
     path: paths.Path = ()
     _start: str = "$"
+    _taken: tuple[Column, Column] | None = None
     _below: dict[str, "Json"] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
@@ -102,11 +103,27 @@ class Json:
 
     def at(self, path: paths.Path) -> "Json":
         """The value at a path below this one."""
-        return replace(self, path=paths.join(self.path, path))
+        return replace(self, path=paths.join(self.path, path), _taken=None)
+
+    def project(self, rows: DataFrame, wanted: Mapping[str, Column]) -> tuple[DataFrame, "Json"]:
+        """Add the value and the type at each dotted path as columns, in the rows that want them.
+
+        The document that is returned reads those columns, however often it is asked for a path.
+        """
+        document, values, types = replace(self), {}, {}
+        for number, (path, is_wanted) in enumerate(wanted.items()):
+            value, kind = f"_value{number}", f"_type{number}"
+            values[value], types[kind] = (
+                F.when(is_wanted, self[path].value), F.schema_of_variant(value)
+            )
+            document._below[path] = replace(self[path], _taken=(F.col(value), F.col(kind)))
+        return rows.withColumns(values).withColumns(types), document
 
     @cached_property
     def value(self) -> Column:
         """The value as a VARIANT, which is SQL null where the value is missing."""
+        if self._taken:
+            return self._taken[0]
         return (
             self.root if paths.is_root(self.path) and self._start == "$" else self._read("variant")
         )
@@ -237,10 +254,10 @@ class Json:
 
     @cached_property
     def _type(self) -> Column:
-        return F.schema_of_variant(self.value)
+        return self._taken[1] if self._taken else F.schema_of_variant(self.value)
 
     def _is(self, variant_types: str) -> Column:
-        return F.rlike(self._type, F.lit(rf"\A(?:{variant_types})"))
+        return F.substring(self._type, 1, 3).isin([name[:3] for name in variant_types.split("|")])
 
     def _only(self, variant_types: str, spark_type: str) -> Column:
         return F.when(self._is(variant_types), self._read(spark_type))
@@ -251,6 +268,8 @@ class Json:
     @cached_property
     def _location(self) -> tuple[Column, Column | str]:
         """A VARIANT and a path in Spark's notation. Steps which that cannot say are taken first."""
+        if self._taken:
+            return self.value, "$"
         node, route = self.root, self._start
         if not isinstance(self.path, tuple):
             path = paths.as_column(self.path)

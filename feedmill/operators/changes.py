@@ -16,7 +16,7 @@ from feedmill.operators.extraction import (
     parse_payloads,
     payload,
     record,
-    records_with_sources,
+    whole_records,
 )
 from feedmill.operators.skew import HotKeys
 from feedmill.operators.thinning import thin
@@ -68,7 +68,7 @@ def snapshot_changes(responses: DataFrame, configs: DataFrame) -> DataFrame:
         added = F.when(F.isnull(old), "ADDITION")
         return added.when(F.isnull(new), "REMOVAL").when(old != new, "MODIFICATION")
 
-    keyed = F.filter(F.transform(records_with_sources(), digest), lambda e: F.isnotnull(e["name"]))
+    keyed = F.filter(F.transform(whole_records(), digest), lambda e: F.isnotnull(e["name"]))
     hot = HotKeys.find(responses, ["api_id"], weight=estimated_records())
     apis = configs.where(F.col("offset_mode") == "SNAPSHOT_PAGINATION")
     snapshots = pages(responses, apis).select(

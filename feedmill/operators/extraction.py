@@ -5,9 +5,13 @@ array at its API's data pointer, nulls included, or the lone value there.
 
 Copies of a row pass through. Callers drop them where their rows are narrowest, so that a job which
 only needs a few values of each body never shuffles the bodies.
+
+Building a large expression takes thousands of calls into the JVM, which a stream would repeat for
+every batch. Those without parameters are therefore cached, here and in other operators.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,28 +49,35 @@ def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
 
 def parse_bodies(responses: DataFrame, configs: DataFrame, how: str = "inner") -> DataFrame:
     """Responses with their API's settings and `document`, which is null unless they are pages."""
-    data_path = paths.pointer_column(F.col("data_pointer"), empty_is_root=True)
-    rows = with_config(responses, configs.withColumn("data_path", data_path), how)
+    rows = with_config(responses, configs.withColumn("data_path", _data_path()), how)
     text = F.when(F.col("status_code").between(200, 299), F.col("body"))
     return computed_once(rows, "document", json_values.parse(text))
 
 
+@cache
+def _data_path() -> Column:
+    return paths.pointer_column(F.col("data_pointer"), empty_is_root=True)
+
+
 def pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """The pages of the given APIs, with their settings."""
     succeeded = responses.where(F.col("status_code").between(200, 299))
     return parse_bodies(succeeded, configs).where(F.isnotnull("document"))
 
 
+@cache
 def body() -> Json:
     """The body of a page."""
     return Json.parsed(F.col("document"), F.col("body"))
 
 
+@cache
 def page_data() -> Json:
     """The value at the data pointer of a page."""
     return body().at(F.col("data_path"))
 
 
+@cache
 def record_count() -> Column:
     """The number of records in a response, 0 if it is no page of a configured API."""
     data = page_data()
@@ -95,6 +106,12 @@ def records_with_sources(text_paths: Sequence[paths.Path] | None = None) -> Colu
     return bind(F.coalesce(data.elements, F.when(data.has_value, F.array(data.value))), zipped)
 
 
+@cache
+def whole_records() -> Column:
+    """`records_with_sources` with the source of every record."""
+    return records_with_sources()
+
+
 def explode_records(
     page_rows: DataFrame, text_paths: Sequence[paths.Path] | None = None
 ) -> DataFrame:
@@ -103,7 +120,8 @@ def explode_records(
     Responses that carry a `receipt` also give a row, without `record_seq`, if they have no records.
     """
     explode = F.posexplode_outer if "receipt" in page_rows.columns else F.posexplode
-    records = explode(records_with_sources(text_paths)).alias("record_seq", "_item")
+    items = whole_records() if text_paths is None else records_with_sources(text_paths)
+    records = explode(items).alias("record_seq", "_item")
     return page_rows.select("*", records).select("*", "_item.*").drop("_item", "document", "body")
 
 
@@ -113,11 +131,14 @@ def estimated_records() -> Column:
     return F.greatest(neighbours + 1, F.octet_length("body") / 256, F.lit(1))
 
 
-def unreadable_reason(text: Column) -> Column:
-    """Why a text could not be parsed."""
+@cache
+def unreadable_reason(column: str) -> Column:
+    """Why the text in a column could not be parsed."""
+    text = F.col(column)
     return F.when(json_values.exceeds_parser(text), "PARSER_LIMIT").otherwise("DATA_FORMAT")
 
 
+@cache
 def record() -> Json:
     """The record in a row of `explode_records`."""
     return Json(F.col("record"), F.col("record_source"))
@@ -150,6 +171,7 @@ def parse_payloads(records: DataFrame) -> DataFrame:
     return computed_once(records, "document", json_values.parse(F.col("payload")))
 
 
+@cache
 def payload() -> Json:
     """The payload in a row of `parse_payloads`."""
     return Json.parsed(F.col("document"), F.col("payload"))
@@ -164,7 +186,7 @@ def non_object_records(records: DataFrame) -> DataFrame:
     """The distinct records that `object_records` leaves out, with a `reason`."""
     reason = (
         F.when(F.isnull("payload"), "NO_PAYLOAD")
-        .when(F.isnull("document"), unreadable_reason(F.col("payload")))
+        .when(F.isnull("document"), unreadable_reason("payload"))
         .otherwise("NOT_AN_OBJECT")
     )
     return (

@@ -1,7 +1,7 @@
 """Turning pages into the messages of their topics, and setting aside what cannot be."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +66,7 @@ def with_receipts(classified: DataFrame, key: Column | None, *facts: str) -> Dat
     its body, which with a key is encrypted as a whole if it may hold ruled fields.
     """
     outcome = F.col("outcome")
-    reason = F.when(outcome == "DATA_FORMAT", unreadable_reason(F.col("body"))).otherwise(outcome)
+    reason = F.when(outcome == "DATA_FORMAT", unreadable_reason("body")).otherwise(outcome)
     rows = classified.withColumns(
         {"_body": F.when(F.col("rejected"), F.col("body")), "sealed": F.lit(False)}
     )
@@ -102,10 +102,15 @@ def keyed_records(page_rows: DataFrame) -> DataFrame:
     data, item = page_data(), record()
     ruled = protection.with_relevant_rules(page_rows, F.coalesce(data.element_names, data.names))
     return explode_records(ruled).withColumns(
-        {"source_offset": item.at(F.col("offset_path")).text, "record_key": item["id"].text}
+        {"source_offset": _offset_text(), "record_key": item["id"].text}
     )
 
 
+@cache
+def _offset_text() -> Column:
+    return record().at(F.col("offset_path")).text
+
+
 def with_values(records: DataFrame, key: Column) -> DataFrame:
     """Complete the `MESSAGE_COLUMNS` of `keyed_records`.
 
@@ -113,7 +118,7 @@ def with_values(records: DataFrame, key: Column) -> DataFrame:
     Where the id is ruled, `key_sealed` says that `record_key` is a token for it. See `opened_key`.
     """
     item, name, is_secret = record(), F.col("record_key"), protection.is_ruled("id")
-    protected = protection.with_ciphertexts(item.source, F.col("sealed_fields"))
+    protected = protection.with_ciphertexts("record_source")
     content = F.when(item.source.startswith('"'), item.value.cast("string"))
     return protection.with_sealed_fields(records, item, key).withColumns(
         {

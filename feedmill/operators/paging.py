@@ -5,6 +5,7 @@ fetch counts.
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -229,6 +230,13 @@ def with_odata_links(page_rows: DataFrame) -> DataFrame:
     `page_offset` is what a restart must remember of the page and `next_path` the request that
     follows it. Both are known for a page without records, too.
     """
+    for columns in _odata_link_columns():
+        page_rows = page_rows.withColumns(columns)
+    return page_rows
+
+
+@cache
+def _odata_link_columns() -> list[dict[str, Column]]:
     link, token, path = F.col("link"), F.col("token"), F.col("api_path")
     skips = F.isnotnull("skip_token")
     token_only = (F.col("token_mode") == "TOKEN_ONLY") & F.isnotnull(token)
@@ -240,26 +248,20 @@ def with_odata_links(page_rows: DataFrame) -> DataFrame:
         .when(link.startswith("?"), F.concat(F.substring_index(path, "?", 1), link))
         .otherwise(urls.path_and_query(link))
     )
-    return (
-        page_rows.withColumns(
-            {
-                "next_link": paging.link_member(body(), F.col("next_link_field")),
-                "delta_link": paging.link_member(body(), F.col("delta_link_field")),
-            }
-        )
-        .withColumn("link", F.coalesce("next_link", "delta_link"))
-        .withColumn("skip_token", paging.link_token(link, F.col("skip_token_param")))
-        .withColumn(
-            "token", F.coalesce("skip_token", paging.link_token(link, F.col("delta_token_param")))
-        )
-        .withColumns(
-            {
-                "link_type": link_type,
-                "page_offset": F.when(token_only, token).otherwise(urls.path_and_query(link)),
-                "next_path": next_path,
-            }
-        )
-    )
+    return [
+        {
+            "next_link": paging.link_member(body(), F.col("next_link_field")),
+            "delta_link": paging.link_member(body(), F.col("delta_link_field")),
+        },
+        {"link": F.coalesce("next_link", "delta_link")},
+        {"skip_token": paging.link_token(link, F.col("skip_token_param"))},
+        {"token": F.coalesce("skip_token", paging.link_token(link, F.col("delta_token_param")))},
+        {
+            "link_type": link_type,
+            "page_offset": F.when(token_only, token).otherwise(urls.path_and_query(link)),
+            "next_path": next_path,
+        },
+    ]
 
 
 def with_next_url(page_rows: DataFrame) -> DataFrame:

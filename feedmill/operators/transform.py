@@ -53,7 +53,13 @@ def apply_entity_rules(records: DataFrame, rules: Mapping[str, Rule]) -> DataFra
     their payload, and FILTERED ones no value. UNREADABLE ones, which are no JSON objects, and
     REJECTED ones, which have problems, keep their payload for inspection.
     """
-    document = payload()
+    parsed, document = _with_paths(
+        parse_payloads(without_copies(records, "record_id")),
+        {
+            entity: [*(m.source for m in rule.mappings), *(test.path for test in rule.conditions)]
+            for entity, rule in rules.items()
+        },
+    )
     no_problems = Rule().problems(F.lit(None))
 
     def verdict(outcome: str, value: Column, problems: Column = no_problems) -> Column:
@@ -80,7 +86,6 @@ def apply_entity_rules(records: DataFrame, rules: Mapping[str, Rule]) -> DataFra
     judged = F.when(~document.is_object, verdict("UNREADABLE", F.col("payload"))).otherwise(
         choose(F.col("entity"), verdicts, unchanged)
     )
-    parsed = parse_payloads(without_copies(records, "record_id"))
     return computed_once(parsed, "_results", as_struct(results)).select(
         "record_id", "api_id", "entity", F.inline(F.array(judged))
     )
@@ -133,7 +138,13 @@ def filter_matches(
     records: DataFrame, filters: Mapping[str, Mapping[str, Sequence[Condition]]]
 ) -> DataFrame:
     """One row per record and filter of its entity that it passes."""
-    document = payload()
+    objects, document = _with_paths(
+        object_records(spread(records).where(F.col("entity").isin(*filters))),
+        {
+            entity: [test.path for conditions in named.values() for test in conditions]
+            for entity, named in filters.items()
+        },
+    )
     passed = {
         entity: labels_where(
             {name: passes(conditions, document) for name, conditions in named.items()}
@@ -141,11 +152,7 @@ def filter_matches(
         for entity, named in filters.items()
     }
     names = choose(F.col("entity"), passed, labels_where({}))
-    return (
-        object_records(spread(records).where(F.col("entity").isin(*filters)))
-        .select(F.explode(names).alias("filter_name"), "record_id", "api_id")
-        .distinct()
-    )
+    return objects.select(F.explode(names).alias("filter_name"), "record_id", "api_id").distinct()
 
 
 def rendered_fields(
@@ -210,6 +217,15 @@ def rule_coverage(
     )
 
 
+def _with_paths(parsed: DataFrame, used: Mapping[str, Sequence[str]]) -> tuple[DataFrame, Json]:
+    """Look each path up once, in the records of the entities that use it."""
+    users = {}
+    for entity, own in used.items():
+        for path in own:
+            users.setdefault(path, {})[entity] = None
+    return payload().project(parsed, {path: F.col("entity").isin(*users[path]) for path in users})
+
+
 def _per_mapping(
     records: DataFrame,
     stored: Sequence[StoredMapping],

@@ -121,7 +121,16 @@ def test_checked_ingest_notices_a_table_that_differs_from_its_counts(
         run("checked_ingest", sample.folder)
 
 
-def test_the_error_policy_writes_what_it_counts(run, written):
+def test_the_error_policy_writes_what_it_counts_after_late_failures(
+    run, written, awkward, tmp_path
+):
+    def successes(rows):
+        return rows.filter(pc.field("status_code") == 200)
+
+    run(
+        "multi_api_error_policy",
+        copy_tables(awkward.folder, tmp_path / "in", api_responses=successes),
+    )
     delivered, failed = (
         run("multi_api_error_policy").selectExpr("sum(delivered)", "sum(ignored + fatal)").first()
     )
@@ -456,3 +465,14 @@ def test_written_requests_carry_the_usual_headers(run, written):
 def test_each_bad_key_of_an_api_has_a_reason(run, written):
     keys = [(*row[:3], key) for row in rows_of(run("api_start_check")) for key in row[3]]
     assert sorted(row[:4] for row in written("refused", "*") if row[4]) == sorted(keys)
+
+
+def test_first_deliveries_are_kept_with_their_payload(run, written, awkward):
+    first = {row[0] for row in rows_of(run("record_dedup")) if row[2] is None}
+    expected = [(row.record_id, row.payload) for row in awkward.records if row.record_id in first]
+    assert_same_rows(written("kept", "record_id", "payload"), expected)
+
+
+def test_setting_violations_are_counted(run, written):
+    found = Counter(row[3:] for row in rows_of(run("setting_violations")))
+    assert {row[:2]: row[2] for row in written("counts", "*")} == found

@@ -50,20 +50,26 @@ _TILE_TOKENS = 1 << 18
 _SET_TOKENS = 256
 
 
-def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def similar_groups(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_shingles`, and the least id linked to it as `component_id`.
 
     Words are split at ASCII white space and A to Z are lower-cased. A document's set is its
     distinct runs of `width` words, or all its words as one if it has fewer. Two documents link if
     the Jaccard similarity of their sets is at least `threshold`, and links are followed through.
+    `count_links` adds `n_links`, the number of other rows that each links with directly. For that,
+    all different texts of a group must be compared, which takes time quadratic in their number.
 
     A null or blank text has an empty set and links with nothing. Repeated rows get the same result,
     and different texts under one id are judged apart. A null id counts as greater than all others.
     Columns other than `doc_id` and `text` are ignored.
     """
-    named = lambda column: F.nullif(F.col(column), F.lit(corpus.NO_ID))
-    return _members(docs, width, threshold).select(
-        named("id").alias("doc_id"), "n_shingles", named("leader.id").alias("component_id")
+    return _members(docs, width, threshold, count_links).select(
+        F.nullif("id", F.lit(corpus.NO_ID)).alias("doc_id"),
+        "n_shingles",
+        F.nullif("leader.id", F.lit(corpus.NO_ID)).alias("component_id"),
+        *(["n_links"] if count_links else []),
     )
 
 
@@ -77,20 +83,28 @@ def one_per_group(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Da
     return kept.select("doc.*")
 
 
-def _members(docs: DataFrame, width: int, threshold: float) -> DataFrame:
+def _members(docs: DataFrame, width: int, threshold: float, count_links: bool = False) -> DataFrame:
     """Each row's `id`, `key` and `n_shingles`, and the id and key of its group's `leader`."""
     bands = Bands(threshold)
     with corpus.scratch(docs.sparkSession) as keep:
         known = keep(corpus.identities(docs))
         sets = keep(_sets(docs, known, width, bands))
-        labels = _labels(sets.where("text IS NOT NULL").select("node", "text"), bands, keep)
+        hopeful = sets.where("text IS NOT NULL").select("node", "text")
+        labels = _labels(hopeful, bands, keep)
 
         texts = _labelled(sets.select("node", "digest", "id", "key", "n_shingles"), labels)
         firsts = texts.groupBy("component").agg(F.min(F.struct("id", "key")).alias("first"))
-        texts = texts.join(as_lookup(firsts), "component").select("digest", "n_shingles", "first")
+        texts = texts.join(as_lookup(firsts), "component").drop("id", "key")
+        if count_links:
+            texts = keep(
+                texts.join(known.groupBy("digest").agg(F.count("*").alias("copies")), "digest")
+            )
+            texts = texts.join(_reached_rows(texts, hopeful, bands), "node", "left").selectExpr(
+                "*", "if(n_shingles > 0, coalesce(reached, copies) - 1, 0) AS n_links"
+            )
         leader = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.struct("id", "key"))
-        rows = known.join(texts, "digest")
-        return corpus.store(rows.select("id", "key", "n_shingles", leader.alias("leader")))
+        rows, more = known.join(texts, "digest"), ["n_links"] if count_links else []
+        return corpus.store(rows.select("id", "key", "n_shingles", leader.alias("leader"), *more))
 
 
 def _sets(docs: DataFrame, known: DataFrame, width: int, bands: Bands) -> DataFrame:
@@ -245,10 +259,50 @@ def _postings(sets: DataFrame, bands: Bands, keep: corpus.Keep) -> DataFrame:
 
 
 def _links(members: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
-    """Compare the `left` members of each `hub` and `part` with its others, and link components."""
+    """Links between the components of those `_tiles` members that are similar."""
+
+    def link(batches: Batches) -> Batches:
+        forests = (
+            stars(*(own[at] for own, at in zip(labels, np.nonzero(linked))))
+            for linked, labels in _compared(batches, bands, "component")
+        )
+        for ends in buckets.pooled(forests):
+            yield pa.record_batch(list(ends), ["a", "b"])
+
+    return _tiles(members, sets, "component").mapInArrow(link, "a BIGINT, b BIGINT")
+
+
+def _reached_rows(texts: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
+    """How many rows each `node` is similar to, its own included, among those of its component."""
+
+    def count(batches: Batches) -> Batches:
+        for linked, (nodes, _), (_, copies) in _compared(batches, bands, "node", "copies"):
+            yield pa.record_batch([nodes, linked @ copies], ["node", "reached"])
+
+    members = texts.selectExpr(
+        "component AS hub",
+        "0 AS part",
+        "explode(array(true, false)) AS left",
+        "node",
+        "copies",
+        "n_shingles AS size",
+    )
+    counts = _tiles(members, sets, "node", "copies").mapInArrow(
+        count, "node BIGINT, reached BIGINT"
+    )
+    return counts.groupBy("node").agg(F.sum("reached").alias("reached"))
+
+
+def _tiles(members: DataFrame, sets: DataFrame, *kept: str) -> DataFrame:
+    """Sets in tiles, where the `left` members of each `hub` and `part` meet all its others once."""
     members, left = members.distinct(), F.col("left")
-    load = lambda side: F.ceil(F.sum(F.when(side, F.col("size") + _SET_TOKENS)) / _TILE_TOKENS)
-    grids = members.groupBy("hub", "part").agg(load(left).alias("high"), load(~left).alias("wide"))
+
+    def chunks(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, F.col("size") + _SET_TOKENS)) / _TILE_TOKENS)
+
+    grids = members.groupBy("hub", "part").agg(
+        chunks(left).alias("high"), chunks(~left).alias("wide")
+    )
     placed = members.join(as_lookup(grids.dropna()), ["hub", "part"]).join(sets, "node")
     placed = placed.selectExpr(
         "*",
@@ -256,25 +310,22 @@ def _links(members: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
         "explode(sequence(0, if(left, wide, high) - 1)) AS other",
     )
     tile = "if(left, own * wide + other, other * wide + own) * 2 + part AS tile"
-    placed = placed.selectExpr("hub", tile, "left", "component", "text")
-
-    def compare(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        rows = (row for batch, _ in blocks(batches) for row in batch.to_pylist())
-        for _, group in itertools.groupby(rows, lambda row: (row["hub"], row["tile"])):
-            tokens, labels = ([], []), ([], [])
-            for row in group:
-                tokens[row["left"]].append(np.frombuffer(row["text"], np.uint64))
-                labels[row["left"]].append(row["component"])
+    placed = placed.selectExpr("hub", tile, "left", "text", *kept)
+    return placed.repartition("hub", "tile").sortWithinPartitions("hub", "tile")
+
+
+def _compared(batches: Batches, bands: Bands, *kept: str) -> Iterator[tuple]:
+    """Per tile, which sets of one side are like which of the other, and both sides' `kept`."""
+    rows = (row for batch, _ in blocks(batches) for row in batch.to_pylist())
+    for _, group in itertools.groupby(rows, lambda row: (row["hub"], row["tile"])):
+        sides = [], []
+        for row in group:
+            sides[row["left"]].append(row)
+        if all(sides):
+            tokens = [[np.frombuffer(row["text"], np.uint64) for row in side] for side in sides]
             sizes = np.add.outer(*([len(own) for own in side] for side in tokens))
-            linked = np.nonzero(bands.similar(_common_tokens(*tokens), sizes))
-            yield stars(*(np.array(own)[at] for own, at in zip(labels, linked)))
-
-    def link(batches: Batches) -> Batches:
-        for ends in buckets.pooled(compare(batches)):
-            yield pa.record_batch(list(ends), ["a", "b"])
-
-    tiles = placed.repartition("hub", "tile").sortWithinPartitions("hub", "tile")
-    return tiles.mapInArrow(link, "a BIGINT, b BIGINT")
+            columns = ([np.array([row[name] for row in side]) for side in sides] for name in kept)
+            yield bands.similar(_common_tokens(*tokens), sizes), *columns
 
 
 def _common_tokens(above: list[np.ndarray], beside: list[np.ndarray]) -> np.ndarray:

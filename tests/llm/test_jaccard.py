@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -22,13 +23,15 @@ def shingles(text, width):
 
 def brute_force(rows, width, threshold):
     sets, groups = [shingles(r[1], width) for r in rows], list(range(len(rows)))
+    links = Counter()
     for a, b in itertools.combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
         if common and common >= Fraction(str(threshold)) * (len(sets[a]) + len(sets[b]) - common):
+            links.update((a, b))
             groups = [groups[a] if group == groups[b] else group for group in groups]
     named = [(group, r[0]) for group, r in zip(groups, rows) if r[0] is not None]
     least = dict(sorted(named, reverse=True))
-    return [(r[0], len(own), least.get(group)) for r, own, group in zip(rows, sets, groups)]
+    return [(r[0], len(sets[n]), least.get(groups[n]), links[n]) for n, r in enumerate(rows)]
 
 
 def crowded_rows():
@@ -46,7 +49,7 @@ def crowded_rows():
 def test_groups_match_all_pairs(spark, monkeypatch, width, threshold):
     monkeypatch.setattr(jaccard, "_TILE_TOKENS", 8000)
     rows = crowded_rows() + odd_rows()
-    found = jaccard.similar_groups(frame(spark, rows), width, threshold).collect()
+    found = jaccard.similar_groups(frame(spark, rows), width, threshold, count_links=True).collect()
     assert unordered(found) == unordered(brute_force(rows, width, threshold))
 
 

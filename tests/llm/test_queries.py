@@ -57,7 +57,7 @@ def test_benchmark_overlap(spark, folder, docs):
 
 def test_near_duplicate_groups(spark, folder, docs):
     found = queries.near_duplicate_groups(spark, folder).collect()
-    assert sorted(map(tuple, found)) == test_jaccard.brute_force(docs, 3, 0.9)
+    assert sorted(map(tuple, found)) == [r[:3] for r in test_jaccard.brute_force(docs, 3, 0.9)]
 
 
 def test_quality_verdicts(spark, folder, docs):

@@ -318,7 +318,7 @@ def exceeds_parser(text: Column) -> Column:
 
 def unmarked(text: Column) -> Column:
     """JSON that was printed from `Json.verbatim` values, with their numbers restored."""
-    return F.regexp_replace(text, f'"{_MARK}([-+.0-9eE]+)"', "$1")
+    return F.regexp_replace(text, rf'(\\?"){_MARK}([-+.0-9eE]+)\1|{_MARK}', "$2")
 
 
 def canonical(text: Column) -> Column:

@@ -39,8 +39,6 @@ CONVERSIONS = {
     "object": ("variant", lambda value: F.when(value.is_object, value.value)),
     "array": ("variant", lambda value: F.when(F.isnotnull(value.length), value.value)),
     "json": ("variant", lambda value: value.value),
-    # For output as JSON, where it keeps every number as it was written.
-    "verbatim": ("variant", lambda value: value.verbatim),
 }
 
 _PRESENCE_TESTS = {
@@ -116,10 +114,11 @@ class FieldMapping:
         """The source value as the target type."""
         return CONVERSIONS[self.type][1](document[self.source])
 
-    def apply(self, document: Json) -> Column:
+    def apply(self, document: Json, for_json: bool = False) -> Column:
         """A struct of `outcome`, `value` and, if the conversion failed, the `failed_text`.
 
-        The outcome is MAPPED, MISSING, JSON_NULL, UNCONVERTIBLE or INVALID.
+        The outcome is MAPPED, MISSING, JSON_NULL, UNCONVERTIBLE or INVALID. With `for_json`, a
+        VARIANT is `Json.verbatim`, and a JSON null stays one.
         """
         found, nothing = document[self.source], F.lit(None)
         spark_type = CONVERSIONS[self.type][0] if self.template is None else "string"
@@ -133,17 +132,19 @@ class FieldMapping:
             value = converted
             if self.template is not None:
                 value = render(self.template, Scope(variables={"value": converted}))
-            for_null = default if self.default_on_null else nothing
+            copied = for_json and spark_type == "variant"
+            for_null = found.value if copied and not self.validation.required else nothing
+            for_null = default if self.default_on_null else for_null
             verdict = F.when(F.isnull(found.value), result("MISSING", default))
             verdict = verdict.when(F.is_variant_null(found.value), result("JSON_NULL", for_null))
-            if self.type not in ("string", "boolean", "json", "verbatim"):
+            if self.type not in ("string", "boolean", "json"):
                 failure = result("UNCONVERTIBLE", nothing, found.text)
                 verdict = verdict.when(F.isnull(converted), failure)
             if self.validation != Validation():
                 text, invalid = value.cast("string"), result("INVALID", default)
                 for broken in self.validation.violations(text, text.try_cast("double")).values():
                     verdict = verdict.when(broken, invalid)
-            return verdict.otherwise(result("MAPPED", value))
+            return verdict.otherwise(result("MAPPED", found.verbatim if copied else value))
 
         typed = f"struct<outcome: string, value: {spark_type}, failed_text: string>"
         return bind(self.convert(document), assess).cast(typed)
@@ -256,9 +257,11 @@ class Rule:
         tested = [condition.path for condition in self.conditions if condition.reads_text]
         return [paths.dotted(path) for path in dict.fromkeys(sources + tested)]
 
-    def results(self, document: Json) -> Column:
+    def results(self, document: Json, for_json: bool = False) -> Column:
         """The results of all mappings, for `output` and `problems` to share."""
-        return as_struct({f"m{i}": m.apply(document) for i, m in enumerate(self.mappings)})
+        return as_struct(
+            {f"m{i}": m.apply(document, for_json) for i, m in enumerate(self.mappings)}
+        )
 
     def output(self, results: Column, document: Json) -> dict[str, Column]:
         """The top-level fields of the output. Templates can name targets and source paths."""
@@ -290,7 +293,7 @@ class Rule:
 def renaming(targets: Mapping[str, str]) -> Rule:
     """A rule that copies each source that exists to its target as it is, and stamps the result."""
     return Rule(
-        [FieldMapping(source, target, "verbatim") for source, target in targets.items()],
+        [FieldMapping(source, target, "json") for source, target in targets.items()],
         enrichments=[
             Enrichment("processed_timestamp", "EPOCH_MILLIS"),
             Enrichment("processed_id", "UUID"),

@@ -18,10 +18,14 @@ DEFAULT_BURST_SIZE = 200
 DEFAULT_WINDOW_MS = 60_000
 OVERLOAD_PENALTY = 5
 
+WINDOW_ORDER = ("window_no", "fresh")
+WINDOWS = {
+    "fixed": WindowQuota(("window_no", "quota", "demand"), sliding=False),
+    "sliding": WindowQuota(("window_no", "quota", "demand"), sliding=True),
+}
+
 # A leaky bucket is a token bucket seen from the other side: its level is the tokens missing.
 LIMITERS = {
-    "fixed": WindowQuota(("window_no", "quota"), sliding=False),
-    "sliding": WindowQuota(("window_no", "quota"), sliding=True),
     "token": TokenBucket(("at", "rate", "burst", "cost")),
     "leaky": TokenBucket(("at", "rate", "burst", "unit_cost")),
 }
@@ -43,7 +47,7 @@ def limiter_states(
     rows = (
         _with_limits(log, configs)
         .withColumns(inputs)
-        .select("api_id", *REQUEST_ORDER, "window_ms", *needed)
+        .select("api_id", *REQUEST_ORDER, *needed)
     )
     if resume_from is not None:
         rows = rows.unionByName(resume_from, allowMissingColumns=True)
@@ -67,21 +71,36 @@ def fixed_window(log: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def sliding_window(log: DataFrame, configs: DataFrame) -> DataFrame:
-    """A request passes while its window and the one before have admitted fewer than the quota.
+    """A request passes while its window and the one before have admitted fewer than the quota."""
+    allowed = F.col("sliding_allowed")
+    return window_verdicts(log, configs, window_states(log, configs)).select(
+        "request_id", "api_id", allowed.alias("allowed"), _window_wait(allowed)
+    )
+
+
+def window_states(
+    log: DataFrame, configs: DataFrame, resume_from: DataFrame | None = None
+) -> DataFrame:
+    """Each window with requests, and the state of the fixed and the sliding limiter after it.
 
     How many a window admits depends only on the counts of the windows, so only those are folded.
+    `resume_from` holds the last row of each API from an earlier call; those are not `fresh`.
     """
-    window = ["api_id", "window_no"]
-    demand = _with_limits(log, configs).groupBy(*window, "quota").agg(
-        F.count_distinct("request_id").alias("demand")
-    )
-    counts = Timeline.of(demand, ["api_id"], ["window_no"], HotKeys.find(log, ["api_id"]))
-    limiter = WindowQuota(("window_no", "quota", "demand"), sliding=True)
-    admitted = fold(counts, limiter=limiter).rows.select(*window, "limiter.admitted")
-    allowed = F.col("rank") <= F.col("admitted")
-    return _ranked_in_windows(log, configs).join(admitted, window).select(
-        "request_id", "api_id", allowed.alias("allowed"), _window_wait(allowed)
-    )
+    windows = _with_limits(log, configs).groupBy("api_id", "window_no", "quota")
+    rows = windows.agg(F.count_distinct("request_id").alias("demand"), F.lit(True).alias("fresh"))
+    if resume_from is not None:
+        earlier = resume_from.withColumn("fresh", F.lit(False))
+        rows = rows.unionByName(earlier, allowMissingColumns=True)
+    hot = HotKeys.find(log, ["api_id"])
+    return fold(Timeline.of(rows, ["api_id"], WINDOW_ORDER, hot), **WINDOWS).rows
+
+
+def window_verdicts(log: DataFrame, configs: DataFrame, states: DataFrame, *kept: str) -> DataFrame:
+    """Each distinct request with `fixed_allowed` and `sliding_allowed`, which its rank decides."""
+    granted = states.where("fresh").select("api_id", "window_no", *WINDOWS)
+    verdicts = {f"{name}_allowed": F.col("rank") <= F.col(name)["allowed"] for name in WINDOWS}
+    ranked = _ranked_in_windows(log, configs, *kept)
+    return join_summary(ranked, granted, ["api_id", "window_no"]).withColumns(verdicts)
 
 
 def token_bucket(log: DataFrame, configs: DataFrame) -> DataFrame:
@@ -143,9 +162,9 @@ def pooled_windows(log: DataFrame, configs: DataFrame, scopes: Sequence[str]) ->
     )
 
 
-def _ranked_in_windows(log: DataFrame, configs: DataFrame) -> DataFrame:
+def _ranked_in_windows(log: DataFrame, configs: DataFrame, *kept: str) -> DataFrame:
     rows = _with_limits(log, configs).select(
-        "api_id", *REQUEST_ORDER, "window_ms", "window_no", "quota"
+        "api_id", *REQUEST_ORDER, "window_ms", "window_no", "quota", *kept
     )
     return Timeline.of(rows, ["api_id", "window_no"], REQUEST_ORDER).running(rank=position()).rows
 

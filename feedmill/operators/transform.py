@@ -72,7 +72,7 @@ def apply_entity_rules(records: DataFrame, rules: Mapping[str, Rule]) -> DataFra
         wanted = (
             (F.col("entity") == entity) & document.is_object & passes(rule.conditions, document)
         )
-        results[f"r{i}"] = F.when(wanted, rule.results(document))
+        results[f"r{i}"] = F.when(wanted, rule.results(document, for_json=True))
         own = F.col(f"_results.r{i}")
         problems = rule.problems(own)
         options = {"ignoreNullFields": str(rule.sparse), "timeZone": "UTC"}

@@ -24,7 +24,7 @@ from feedmill.operators.extraction import (
 )
 from feedmill.operators.messages import MESSAGE_COLUMNS, split_receipts, to_messages, with_receipts
 from feedmill.session import materialize, output_folder
-from feedmill.sinks.tables import append_new, publish, upsert, write_text_once
+from feedmill.sinks.tables import append_new, pin, publish, upsert, write_text_once
 from feedmill.sources.dumps import read_dumps
 from feedmill.sources.intake import Intake
 from feedmill.sources.rule_tables import load_schemas
@@ -213,6 +213,7 @@ def checked_ingest(
     """
     run, secret = _start(spark, data_dir, output_dir, key, dates)
     schemas, out = load_schemas(RECORD_SCHEMAS.read(spark, data_dir)), run.out
+    pin(spark, out, schemas=schemas)
     classified = with_receipts(_classified(run, run.configs), secret)
     checked, receipts = messages.checked_messages(classified, schemas, secret)
     failed = run.responses().join(receipts.where("rejected"), "response_id", "left_semi")
@@ -257,7 +258,8 @@ def dead_letter_export(
     """Write every failed or unreadable response to `dead_letters`, with its context."""
     responses, configs = RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir)
     failed = failures.failed_responses(responses, configs)
-    path = f"{output_folder(spark, output_dir)}/dead_letters"
+    pin(spark, out := output_folder(spark, output_dir), key_strategy=key_strategy)
+    path = f"{out}/dead_letters"
     return append_new(failures.dead_letters(failed, key_strategy), path, ["response_id"]).select(
         "response_id",
         "dlq_topic",

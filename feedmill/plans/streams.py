@@ -16,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.keys import key_bytes, key_column
 from feedmill.operators.messages import opened_key
+from feedmill.operators.protection import RULE_COLUMNS
 from feedmill.session import output_folder
-from feedmill.sinks.tables import Snapshots, pin
+from feedmill.sinks.tables import Snapshots, pin, pin_rows
 from feedmill.sources.replay import DEFAULT_INCREMENTS, arrivals
 from feedmill.sources.tables import COMMITS, CONFIGS, OPTIONS, RECORDS, REQUESTS, RESPONSES, Table
 from feedmill.streaming import records, requests, responses
@@ -36,6 +37,7 @@ def stream_ingest_restart(
     configs = CONFIGS.read(spark, data_dir)
     replay = _Replay(spark, data_dir, output_dir, batches, progress_dir)
     pin(spark, replay.run.output_dir, keys=key_bytes(key))
+    pin_rows(configs.select(RULE_COLUMNS), replay.run.output_dir, "api_id")()
     replay.play(
         RESPONSES, "landed_at", lambda stream, run: responses.ingest(stream, configs, run, key)
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedmill.keys import key_bytes
 from feedmill.operators.extraction import without_copies
 from feedmill.operators.messages import quarantined
+from feedmill.operators.protection import RULE_COLUMNS
 from feedmill.session import alongside, output_folder
 from feedmill.sinks.tables import append_new, exists, pin, pin_rows, read_files
 from feedmill.sources.tables import CONFIGS, RESPONSES
@@ -58,8 +59,7 @@ class Intake:
     def pin_encryption(self, key: bytes | None) -> None:
         """Fail if the folder was written under another key, or other rules for some API."""
         pin(self.spark, self.out, keys=key_bytes(key))
-        rules = self.configs.select("api_id", "api_name", "encryption_rules")
-        self._side_writes.append(pin_rows(rules, self.out, "api_id"))
+        self._side_writes.append(pin_rows(self.configs.select(RULE_COLUMNS), self.out, "api_id"))
 
     @contextmanager
     def settling(

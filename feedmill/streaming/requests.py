@@ -23,17 +23,22 @@ METRIC_COLUMNS = (*ALERT_COLUMNS, "logged_at")
 
 
 def throttle(log: DataFrame, configs: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Append the verdicts of all four limiters to `verdicts`; `limiters` carries their state."""
+    """Append the verdicts of all four limiters to `verdicts`.
+
+    `buckets` carries the state of the token and leaky buckets, and `windows` that of the others.
+    """
     names = list(throttling.LIMITERS)
     verdicts = [throttling.allowed_by(name).alias(f"{name}_allowed") for name in names]
+    verdicts += [f"{name}_allowed" for name in throttling.WINDOWS]
 
     def handle(batch: Batch) -> None:
-        reached = _resumed(batch.state("limiters"))
+        reached = _resumed(batch.state("buckets"))
         judged = materialize(throttling.limiter_states(batch.rows, configs, names, reached))
-        batch.append(
-            "verdicts", _new(judged).select("request_id", "api_id", *verdicts), ["request_id"]
-        )
-        batch.save_state("limiters", last_rows(judged.drop("resumed"), API, REQUEST_ORDER))
+        windows = materialize(throttling.window_states(batch.rows, configs, batch.state("windows")))
+        rows = throttling.window_verdicts(_new(judged), configs, windows, *names)
+        batch.append("verdicts", rows.select("request_id", "api_id", *verdicts), ["request_id"])
+        batch.save_state("windows", last_rows(windows, API, throttling.WINDOW_ORDER))
+        batch.save_state("buckets", last_rows(judged.drop("resumed"), API, REQUEST_ORDER))
 
     return run.start_ordered(log.select(*THROTTLE_COLUMNS), *REQUEST_ORDER, handle)
 

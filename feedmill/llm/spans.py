@@ -1,11 +1,11 @@
 """Spans of a text, as half-open ranges of its UTF-8 bytes, and cutting them out."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.texts import Block, lists, structs
+from feedmill.functions.arrays import bind
+from feedmill.llm.texts import lists, structs
 from feedmill.llm.vectors import merge_spans
 
 SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
@@ -35,26 +35,23 @@ def without(text: Column, spans: Column, whole_characters: bool = False) -> Colu
     With `whole_characters`, a character goes if any of its bytes does, so the rest is valid UTF-8.
     """
 
-    def rest(data: np.ndarray, cuts: list[dict]) -> bytes:
-        pieces, resume = [], 0
-        for cut in cuts:
-            start, end = cut["start"], cut["end"]
-            while whole_characters and start > 0 and data[start] & 0xC0 == 0x80:
-                start -= 1
-            while whole_characters and end < len(data) and data[end] & 0xC0 == 0x80:
-                end += 1
-            pieces.append(data[resume:start])
-            resume = end
-        return b"".join([*pieces, data[resume:]])
-
-    def cut_all(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        block = Block.of(texts)
-        rows = zip(block.bounds.tolist(), block.bounds[1:].tolist(), cuts.to_pylist())
-        return pa.array([rest(block.data[a:b], own or []) for a, b, own in rows], pa.binary())
-
-    touched, whole = F.array_size(spans) > 0, F.coalesce(text, F.lit("")).cast("binary")
-    cut = F.arrow_udf(cut_all, "BINARY")(F.when(touched, text), spans)
-    return F.when(touched, cut).otherwise(whole)
+    def outside(data: Column) -> Column:
+        def widened(edge: Column, step: int) -> Column:
+            if not whole_characters:
+                return edge
+            nearby = [edge + step * distance for distance in range(4)]
+            inside = (F.substring(data, at + 1, 1).between(b"\x80", b"\xbf") for at in nearby)
+            return F.coalesce(*(F.when(~own, at) for own, at in zip(inside, nearby)), edge)
+
+        def piece(end_before: Column, start_after: Column) -> Column:
+            first = F.coalesce(widened(end_before, 1), F.lit(0))
+            last = F.coalesce(widened(start_after, -1), F.length(data))
+            return F.substring(data, first + 1, last - first).cast("string")
+
+        pieces = F.zip_with(F.array_prepend(spans["end"], None), spans["start"], piece)
+        return F.coalesce(F.array_join(pieces, "").cast("binary"), data)
+
+    return bind(F.coalesce(text, F.lit("")).cast("binary"), outside)
 
 
 def cut_documents(rows: DataFrame) -> DataFrame:

@@ -27,6 +27,9 @@ PAGE_ORDER = ("requested_at", "response_id")
 RECORD_IDENTITY = ("response_id", "record_seq")
 ID = paths.dotted("id")
 
+# So many ids take 32 MB.
+MAX_LISTED_COPIES = 4_000_000
+
 
 def with_config(rows: DataFrame, configs: DataFrame, how: str = "inner") -> DataFrame:
     """Rows with their API's settings and `configured`. A row's own columns win a clash of names."""
@@ -41,8 +44,16 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
-    """Each of some wide rows once. The ids tell which have copies, and only those are sorted."""
+    """Each of some wide rows once.
+
+    The ids tell which rows have copies, and only those are shuffled, unless they are too many to
+    list.
+    """
     repeated = rows.groupBy(row_id).count().where(F.col("count") > 1).select(row_id)
+    listed = repeated.limit(MAX_LISTED_COPIES + 1).toArrow()
+    if len(listed) > MAX_LISTED_COPIES:
+        return rows.dropDuplicates([row_id])
+    repeated = F.broadcast(rows.sparkSession.createDataFrame(listed))
     single, copied = (rows.join(repeated, row_id, how) for how in ("left_anti", "left_semi"))
     return spread(single.union(copied.dropDuplicates([row_id])).select(*rows.columns), rows)
 

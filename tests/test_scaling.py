@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.catalog import jobs
-from feedmill.operators import chains, skew
-from feedmill.operators.extraction import estimated_records
+from feedmill.operators import chains, extraction, skew
 from feedmill.operators.skew import HOT_KEY_ROWS, HotKeys
 from feedmill.operators.timeline import SLICE, Previous, Timeline, position
 from feedmill.sources.intake import Intake
@@ -49,7 +48,7 @@ def test_a_key_with_few_large_pages_is_hot(spark):
         (F.col("id") < 3).alias("key"), F.when(F.col("id") < 3, page).alias("body")
     )
     with setting(spark, HOT_KEY_ROWS, 200):
-        _, hot = HotKeys.find(pages, ["key"], weight=estimated_records()).split(pages)
+        _, hot = HotKeys.find(pages, ["key"], weight=extraction.estimated_records()).split(pages)
     assert rows_of(hot.select("key")) == [(True,)] * 3
 
 
@@ -63,6 +62,13 @@ def test_a_date_range_is_pruned_in_the_scan(spark, sample, tmp_path):
     assert re.search(r"PartitionFilters.*>= 2025-05-14", plan) and "LessThan(requested_at" in plan
 
 
+@pytest.mark.parametrize("listed", [0, 1000])
+def test_copies_are_dropped_whether_or_not_they_can_be_listed(spark, monkeypatch, listed):
+    monkeypatch.setattr(extraction, "MAX_LISTED_COPIES", listed)
+    rows = spark.range(150).select((F.col("id") % 100).alias("id"))
+    assert sorted(rows_of(extraction.without_copies(rows, "id"))) == [(n,) for n in range(100)]
+
+
 def test_a_flood_of_copies_counts_once(skewed):
     flood = skewed.withColumn("id", F.when(F.isnull("key"), 0).otherwise(F.col("id")))
     assert Timeline.of(flood, ["key"], ["id"]).sliced.count() == 1

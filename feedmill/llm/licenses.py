@@ -147,9 +147,8 @@ def scan_licenses(
         words = block.words(alphanumeric)
         texts, firsts, hashes = words.shingles(width)
         known = np.flatnonzero(sieve[(hashes >> np.uint64(44)).view(np.int64)])
-        texts, places, hashes = (
-            texts[known], firsts[known] - words.bounds[texts[known]], hashes[known]
-        )
+        texts, hashes = texts[known], hashes[known]
+        places = firsts[known] - words.bounds[texts]
         found = [[] for _ in range(len(block))]
         for shelf in shelves:
             for text, template, first, last, share in shelf.matches(texts, places, hashes):

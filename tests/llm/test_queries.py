@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import shutil
 import zlib
 
 import numpy as np
@@ -16,6 +17,7 @@ from tests.llm import (
     test_ngram_model,
     test_repeats,
 )
+from tests.llm.samples import frame, row
 from tests.llm.test_tokens import BYTES, WORDS, ids_of
 
 
@@ -107,3 +109,25 @@ def test_language_model_scores(spark, folder, docs):
         assert (r.doc_id, r.n_tokens, r.n_known, pytest.approx(r.base_score)) == expected[:4]
     assert found[0].train_tokens == sum(r.n_tokens for r in found if not r.held_out)
     assert sum(r.score - r.base_score for r in found if r.held_out) > 0
+
+
+@pytest.mark.parametrize(
+    "report, results",
+    [
+        (queries.benchmark_overlap, (0, 0, 0, sha256(b""), False)),
+        (queries.near_duplicate_groups, (0, 1)),
+        (queries.quality_verdicts, (0, 0, 0, 0, 0, True, False)),
+        (queries.packed_pieces, (0, 1, crc32([1]), 1, 0, 0)),
+        (queries.predicted_languages, (False, "und", 0)),
+        (queries.token_file_digests, (0, 1, crc32([2]))),
+        (queries.license_findings, (False, "", 0)),
+        (queries.repeated_strings, (0, 0, 0, sha256(b""))),
+        (queries.language_model_scores, (True, 1, 0, 0, 0, 0)),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_table_without_any_text(spark, folder, tmp_path, report, results):
+    shutil.copy(f"{folder}/benchmark.parquet", tmp_path)
+    frame(spark, [row(1, None)], 1).write.parquet(f"{tmp_path}/documents.parquet")
+    (found,) = report(spark, str(tmp_path)).collect()
+    assert found[1:][: len(results)] == results

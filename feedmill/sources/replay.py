@@ -31,9 +31,8 @@ def arrivals(
     """
     spark, inbox_files = rows.sparkSession, Snapshots(rows.sparkSession, inbox)
     file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
-    unplayed, numbers = (
-        {own for (own,) in rows.selectExpr(file).distinct().collect()}, itertools.count()
-    )
+    unplayed = {own for (own,) in rows.selectExpr(file).distinct().collect()}
+    numbers = itertools.count()
 
     def rows_of(files: Collection[int]) -> DataFrame:
         return rows.where(f"{file} IN ({', '.join(map(str, files)) or 'NULL'})")

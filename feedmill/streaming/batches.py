@@ -194,9 +194,8 @@ class Batch:
         if self.rewind is None:
             return latest
         apis, since = self.rewind
-        others, old = (
-            latest.join(apis, "api_id", "left_anti"), self._snapshots(name).latest(before=since)
-        )
+        others = latest.join(apis, "api_id", "left_anti")
+        old = self._snapshots(name).latest(before=since)
         return others if old is None else others.unionByName(old.join(apis, "api_id", "left_semi"))
 
     def save_state(self, name: str, rows: DataFrame) -> DataFrame:

@@ -20,6 +20,10 @@ from feedmill.llm.vectors import bounds_of, heads, mix, owners_of, ranges, stabl
 _SPARE_SEGMENTS = 1.3
 _BAND_RATIO = Fraction(3, 2)
 
+# The fewer tokens a subset has, the more unrelated sets share it. For subsets of 0, 1, 2 and more
+# tokens, this is how many sixteenths of an entry their lists are taken to hold beyond the known.
+_CHANCE_ENTRIES = np.array([1 << 16, 256, 16, 4, 2, 1, 0])
+
 
 @dataclass(frozen=True)
 class Sets:
@@ -75,9 +79,13 @@ class Cut:
         A step costs its lookups and the length of the lists that they find. Subsets are listed
         under their key, and subsets less a token under the complement of theirs.
         """
-        first = 1 + list_length(self.subsets)
-        near = np.bincount(self.segments, 1 + list_length(self.deletions()), len(first))
-        second = np.maximum(first, 2 + near.astype(np.int64) + list_length(~self.subsets))
+
+        def lookup(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+            return 16 * (1 + list_length(keys)) + _CHANCE_ENTRIES.take(sizes, mode="clip")
+
+        first, near = lookup(self.subsets, self.sizes), lookup(~self.subsets, self.sizes)
+        np.add.at(near, self.segments, lookup(self.deletions(), self.sizes[self.segments] - 1))
+        second = np.maximum(first, near)
         costs = np.minimum(np.column_stack([first, second]).ravel(), (1 << 24) - 1)
         order = stable_order(owners_of(2 * self.bounds) << 24 | costs)
         steps = order[ranges(2 * self.bounds[:-1], self.differences + 1)]

@@ -43,7 +43,7 @@ _PAIR_COLUMNS = ("position", "left", "right", "length")
 _ROUND = f"position BIGINT, left BIGINT, right BIGINT, length BIGINT, {PACKED}"
 
 # Runs of pairs are cut where the left rank enters another cell, so that overlapping runs meet.
-_CELL_BITS = 10
+_CELL_BITS = 7
 _CHUNK = 1 << 15
 _HOT_ROUTES = 4096
 

@@ -45,9 +45,9 @@ _POSTINGS = (
 # The allocation knows the lengths of this many of the longest lists and takes the others as short.
 _KNOWN_LISTS = 100_000
 
-# One side of a tile holds about this many tokens, where each set counts as a few more than it has.
+# One side of a tile holds about this many tokens, where each set counts as more than it has.
 _TILE_TOKENS = 1 << 18
-_SET_TOKENS = 256
+_SET_TOKENS = 1024
 
 
 def similar_groups(

@@ -47,7 +47,7 @@ def crowded_rows():
 
 @pytest.mark.parametrize("width, threshold", [(3, 0.9), (5, 0.8)])
 def test_groups_match_all_pairs(spark, monkeypatch, width, threshold):
-    monkeypatch.setattr(jaccard, "_TILE_TOKENS", 8000)
+    monkeypatch.setattr(jaccard, "_TILE_TOKENS", 24 * jaccard._SET_TOKENS)
     rows = crowded_rows() + odd_rows()
     found = jaccard.similar_groups(frame(spark, rows), width, threshold, count_links=True).collect()
     assert unordered(found) == unordered(brute_force(rows, width, threshold))

@@ -1,25 +1,32 @@
 """Building blocks for expressions over arrays and structs."""
 
 from collections.abc import Callable, Mapping
+from functools import lru_cache
 from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+@lru_cache(maxsize=4096, typed=True)
+def constant(value: str | int | bool | None) -> Column:
+    """A literal that is made only once, since making one takes four calls into the JVM."""
+    return F.lit(value)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once; Spark shares no subexpressions inside lambdas."""
-    return F.get(F.transform(F.array(value), body), 0)
+    return F.transform(F.array(value), body)[0]
 
 
 def first_match(items: Column, matches: Callable[[Column], Column]) -> Column:
     """The first item that matches, else null."""
-    return F.get(F.filter(items, matches), 0)
+    return F.get(F.filter(items, matches), constant(0))
 
 
 def as_struct(fields: Mapping[str, Column]) -> Column:
     """Named columns as one struct."""
-    return F.named_struct(*chain.from_iterable((F.lit(name), fields[name]) for name in fields))
+    return F.named_struct(*chain.from_iterable((constant(name), fields[name]) for name in fields))
 
 
 def entry(name: Column, value: Column) -> Column:

@@ -14,16 +14,17 @@ Two things about VARIANTs shape this module:
 import secrets
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import paths
-from feedmill.functions.arrays import as_struct, bind
+from feedmill.functions.arrays import as_struct, bind, constant
 from feedmill.functions.numbers import exact_number
 from feedmill.functions.text import to_integer, to_number
 
+_WHITE_SPACE = " \t\r\n"
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_REST})*+)([-+.0-9eE]++)'
 _TOKEN = rf'"{_STRING_REST}|[-0-9][-+.0-9eE]*+|[^"0-9-]++'
@@ -65,6 +66,8 @@ _AS_WRITTEN = rf"""node -> if(startswith(node, '{_MARK}'), substr(node, {len(_MA
 _SCALAR_KINDS = """map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
     'BOO', 'boolean', 'VOI', 'null')"""
 
+_fixed = cache(F.expr)
+
 
 def parse(text: Column) -> Column:
     """The parsed form of a text for `Json.parsed`; null unless all of it is one JSON value.
@@ -113,9 +116,7 @@ class Json:
         document, values, types = replace(self), {}, {}
         for number, (path, is_wanted) in enumerate(wanted.items()):
             value, kind = f"_value{number}", f"_type{number}"
-            values[value], types[kind] = (
-                F.when(is_wanted, self[path].value), F.schema_of_variant(value)
-            )
+            values[value], types[kind] = F.when(is_wanted, self[path].value), _type_of(value)
             document._below[path] = replace(self[path], _taken=(F.col(value), F.col(kind)))
         return rows.withColumns(values).withColumns(types), document
 
@@ -136,7 +137,7 @@ class Json:
     @cached_property
     def has_value(self) -> Column:
         """Whether the value is neither missing nor null."""
-        return ~F.is_variant_null(F.coalesce(self.value, F.parse_json(F.lit("null"))))
+        return ~F.is_variant_null(F.coalesce(self.value, _fixed("parse_json('null')")))
 
     @cached_property
     def is_object(self) -> Column:
@@ -151,7 +152,7 @@ class Json:
     @cached_property
     def kind(self) -> Column:
         """`object`, `array`, `string`, `number`, `boolean` or `null`; SQL null if missing."""
-        scalar = F.try_element_at(F.expr(_SCALAR_KINDS), F.substring(self._type, 1, 3))
+        scalar = F.try_element_at(_fixed(_SCALAR_KINDS), self._type)
         return (
             F.when(self.is_object, "object")
             .when(F.isnotnull(self.length), "array")
@@ -225,7 +226,7 @@ class Json:
 
         Missing and null values have no text.
         """
-        printed = F.try_variant_get(self.value, "$", "string")
+        printed = F.try_variant_get(self.value, constant("$"), "string")
         if self.source is None:
             return printed
         return F.coalesce(F.when(self.needs_source, self._from_source(_AS_WRITTEN)), printed)
@@ -254,10 +255,10 @@ class Json:
 
     @cached_property
     def _type(self) -> Column:
-        return self._taken[1] if self._taken else F.schema_of_variant(self.value)
+        return self._taken[1] if self._taken else _type_of(self.value)
 
     def _is(self, variant_types: str) -> Column:
-        return F.substring(self._type, 1, 3).isin([name[:3] for name in variant_types.split("|")])
+        return self._type.isin([constant(name[:3]) for name in variant_types.split("|")])
 
     def _only(self, variant_types: str, spark_type: str) -> Column:
         return F.when(self._is(variant_types), self._read(spark_type))
@@ -266,29 +267,29 @@ class Json:
         return F.try_variant_get(*self._location, spark_type)
 
     @cached_property
-    def _location(self) -> tuple[Column, Column | str]:
+    def _location(self) -> tuple[Column, Column]:
         """A VARIANT and a path in Spark's notation. Steps which that cannot say are taken first."""
         if self._taken:
-            return self.value, "$"
+            return self.value, constant("$")
         node, route = self.root, self._start
         if not isinstance(self.path, tuple):
             path = paths.as_column(self.path)
             direct = path["direct"]
             start = F.try_variant_get(node, route, "variant")
-            stepwise = F.call_function("aggregate", path["steps"], start, F.expr(_MOVE_IN_VALUE))
+            stepwise = F.call_function("aggregate", path["steps"], start, _fixed(_MOVE_IN_VALUE))
             node = F.when(F.isnull(direct), stepwise).otherwise(node)
-            return node, F.coalesce(F.concat(F.lit(route), direct), F.lit("$"))
+            return node, F.coalesce(F.concat(constant(route), direct), constant("$"))
         for step in self.path:
             if step.direct is None:
                 node, route = _take(Json(node, None, (), route), step), "$"
             else:
                 route += step.direct
-        return node, route
+        return node, constant(route)
 
     def _from_source(self, finish: str) -> Column:
         marked = _marked(_stripped(self.source))
         steps = paths.as_column(self.path)["steps"]
-        return F.call_function("aggregate", steps, marked, F.expr(_MOVE_IN_TEXT), F.expr(finish))
+        return F.call_function("aggregate", steps, marked, _fixed(_MOVE_IN_TEXT), _fixed(finish))
 
 
 def skeleton(text: Column) -> Column:
@@ -372,16 +373,22 @@ def spliced(text: Column, names: Column, replacement: Column) -> Column:
     return F.aggregate(F.reverse(F.aggregate(names, no_levels, descend)), replacement, ascend)
 
 
+def _type_of(value: Column | str) -> Column:
+    """The first three letters of a VARIANT's type."""
+    return F.substring(F.schema_of_variant(value), constant(1), constant(3))
+
+
 def _stripped(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t\r\n"))
+    return F.btrim(text, constant(_WHITE_SPACE))
 
 
 def _is_array(text: Column) -> Column:
-    return _stripped(text).startswith("[")
+    # Trimming the right end too would make Spark index every character of the text.
+    return F.ltrim(text, constant(_WHITE_SPACE)).startswith("[")
 
 
 def _marked(text: Column) -> Column:
-    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+    return F.regexp_replace(text, constant(_NEXT_NUMBER), constant(f'$1"{_MARK}$2"'))
 
 
 def _elements(array: Column) -> Column:

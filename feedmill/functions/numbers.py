@@ -5,7 +5,16 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedmill.functions.arrays import as_struct, bind
+# The two steps from a number's text to its sign, decimal point and significant digits.
+_SPLIT = r"""written -> named_struct(
+    'negative', startswith(written, '-'),
+    'figures', trim(LEADING '0' FROM replace(regexp_extract(written, '[.0-9]+', 0), '.')),
+    'decimals', length(regexp_extract(written, r'\.([0-9]+)')),
+    'exponent', coalesce(try_cast(regexp_extract(written, '[eE](.+)') AS DECIMAL(37, 0)), 0))"""
+_NORMALISE = """parts -> named_struct(
+    'sign', CASE WHEN parts.figures = '' THEN 0 WHEN parts.negative THEN -1 ELSE 1 END,
+    'point', if(parts.figures = '', 0, parts.exponent + (length(parts.figures) - parts.decimals)),
+    'digits', trim(TRAILING '0' FROM parts.figures))"""
 
 
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
@@ -35,28 +44,21 @@ def bit_length(count: Column) -> Column:
 
 def exact_number(text: Column) -> Column:
     """A number of any length as `sign * 0.digits * 10^point`, which is equal for equal numbers."""
-    fraction = F.regexp_extract(text, r"\.([0-9]+)", 1)
-    exponent = F.regexp_extract(text, r"[eE](.+)", 1).try_cast("decimal(37, 0)")
-
-    def parts(figures: Column) -> Column:
-        sign = F.when(figures == "", 0).when(text.startswith("-"), -1).otherwise(1)
-        point = F.coalesce(exponent, F.lit(0)) + (F.length(figures) - F.length(fraction))
-        digits = F.rtrim(figures, F.lit("0"))
-        return as_struct(
-            {"sign": sign, "point": F.when(figures == "", 0).otherwise(point), "digits": digits}
-        )
-
-    return bind(F.ltrim(F.concat(F.regexp_extract(text, "[0-9]+", 0), fraction), F.lit("0")), parts)
+    return _through(text, _SPLIT, _NORMALISE)
 
 
 def compare_exactly(text: Column, other: Decimal) -> Column:
     """-1, 0 or 1 as the number written in `text` is below, at or above `other`."""
     sign, digits = int(other.compare(0)), "".join(map(str, other.as_tuple().digits)).strip("0")
-    point = F.lit(other.adjusted() + 1 if sign else 0).cast("decimal(38, 0)")
-    fixed = as_struct({"sign": F.lit(sign), "point": point, "digits": F.lit(digits)})
-
-    def order(own: Column) -> Column:
-        by_parts = (own > fixed).cast("int") - (own < fixed).cast("int")
-        return F.when(own["sign"] == sign, by_parts * sign).otherwise(by_parts)
-
-    return bind(bind(text, exact_number), order)
+    point = f"cast({other.adjusted() + 1 if sign else 0} AS DECIMAL(38, 0))"
+    fixed = f"named_struct('sign', {sign}, 'point', {point}, 'digits', '{digits}')"
+    order = f"own -> (int(own > {fixed}) - int(own < {fixed})) * if(own.sign = {sign}, {sign}, 1)"
+    return _through(exact_number(text), order)
+
+
+def _through(value: Column, *steps: str) -> Column:
+    """A value passed through SQL lambdas, which are far quicker to build than Python ones."""
+    values = F.array(value)
+    for step in steps:
+        values = F.call_function("transform", values, F.expr(step))
+    return values[0]

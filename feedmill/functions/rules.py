@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedmill.functions import paths
-from feedmill.functions.arrays import as_struct, bind
+from feedmill.functions.arrays import as_struct, bind, constant
 from feedmill.functions.json_values import Json
 from feedmill.functions.numbers import compare_exactly
 from feedmill.functions.templates import Scope, render
@@ -120,12 +120,12 @@ class FieldMapping:
         The outcome is MAPPED, MISSING, JSON_NULL, UNCONVERTIBLE or INVALID. With `for_json`, a
         VARIANT is `Json.verbatim`, and a JSON null stays one.
         """
-        found, nothing = document[self.source], F.lit(None)
+        found, nothing = document[self.source], constant(None)
         spark_type = CONVERSIONS[self.type][0] if self.template is None else "string"
         default = nothing if self.default is None else F.lit(self.default).try_cast(spark_type)
 
         def result(outcome: str, value: Column, failed_text: Column = nothing) -> Column:
-            fields = {"outcome": F.lit(outcome), "value": value, "failed_text": failed_text}
+            fields = {"outcome": constant(outcome), "value": value, "failed_text": failed_text}
             return as_struct(fields)
 
         def assess(converted: Column) -> Column:
@@ -172,7 +172,7 @@ class Condition:
         """Whether a record passes the test; never null."""
         value, name = document[self.path], self.operator
         given = [operand for operand in self.operands if operand is not None]
-        test = F.lit(False)
+        test = constant(False)
         if name in _PRESENCE_TESTS:
             test = _PRESENCE_TESTS[name](value)
         elif name in _TEXT_TESTS and self.operands and self.operands[0] is not None:
@@ -187,7 +187,7 @@ class Condition:
             ]
             if len(comparisons) == len(_NUMBER_TESTS[name]):
                 test = reduce(operator.and_, comparisons)
-        return F.coalesce(test, F.lit(False))
+        return F.coalesce(test, constant(False))
 
 
 def _order(value: Json, other: Decimal) -> Column:
@@ -202,7 +202,7 @@ def _order(value: Json, other: Decimal) -> Column:
 
 def passes(conditions: Sequence[Condition], document: Json) -> Column:
     """Conditions joined from left to right, without precedence. No condition passes everything."""
-    verdict, with_and = F.lit(True), True
+    verdict, with_and = constant(True), True
     for condition in conditions:
         test = condition.holds(document)
         verdict, with_and = verdict & test if with_and else verdict | test, condition.and_next

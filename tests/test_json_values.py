@@ -1,12 +1,14 @@
 """Parsing JSON and reading values from it."""
 
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedmill.functions import json_values, paths
 from feedmill.functions.json_values import Json
+from feedmill.functions.numbers import compare_exactly
 from tests.support import assert_cases, evaluate, rows_of, table
 
 # The example of RFC 6901, section 5, with an object whose names look like indexes.
@@ -160,6 +162,13 @@ def test_canonical_text(spark, left, right, equal):
     assert (first == second) == equal
 
 
+@pytest.mark.parametrize("other", ["0", "-0.0", "1.50", "-1.5", "0.001", "100", "9" * 43])
+def test_numbers_of_any_length_compare_like_decimals(spark, other):
+    texts = ["0", "-0", "+1.5", "15e-1", "-1.50", "-2", "0.0010", "1E2", "1e400", "9" * 42 + "8"]
+    cases = {text: int(Decimal(text).compare(Decimal(other))) for text in texts}
+    assert_cases(spark, lambda x: compare_exactly(x, Decimal(other)), cases)
+
+
 def test_splicing_leaves_all_else_as_it_was_written(spark):
     deep = "[" * 990 + '"]",1.50' + "]" * 990
     cases = {
@@ -182,6 +191,7 @@ def test_elements_are_cut_from_the_source(spark):
             '{"b": 1.0, "a": "],"}', "1e400", "null"
         ],
         '{"e": {"d": 1}, "d": 10.0 }': ["10.0"],
+        '\r\n\t{"d":\r\n\t [1.0]\n}\n': ["1.0"],
         '{"d": [1.0,' + "[" * 99 + "1e400" + "]" * 99 + ",2]}": [
             "1.0", "[" * 99 + "1e400" + "]" * 99, "2"
         ],

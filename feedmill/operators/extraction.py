@@ -21,7 +21,7 @@ from feedmill.functions.arrays import bind
 from feedmill.functions.errors import is_success
 from feedmill.functions.json_values import Json
 from feedmill.functions.text import is_blank
-from feedmill.session import spread
+from feedmill.session import idle_cores
 
 PAGE_ORDER = ("requested_at", "response_id")
 RECORD_IDENTITY = ("response_id", "record_seq")
@@ -47,15 +47,17 @@ def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
     """Each of some wide rows once.
 
     The ids tell which rows have copies, and only those are shuffled, unless they are too many to
-    list.
+    list. A table that has to be dealt over the cores anyway loses its copies in that shuffle.
     """
+    if idle_cores(rows):
+        return rows.dropDuplicates([row_id])
     repeated = rows.groupBy(row_id).count().where(F.col("count") > 1).select(row_id)
     listed = repeated.limit(MAX_LISTED_COPIES + 1).toArrow()
     if len(listed) > MAX_LISTED_COPIES:
         return rows.dropDuplicates([row_id])
     repeated = F.broadcast(rows.sparkSession.createDataFrame(listed))
     single, copied = (rows.join(repeated, row_id, how) for how in ("left_anti", "left_semi"))
-    return spread(single.union(copied.dropDuplicates([row_id])).select(*rows.columns), rows)
+    return single.union(copied.dropDuplicates([row_id])).select(*rows.columns)
 
 
 def parse_bodies(responses: DataFrame, configs: DataFrame, how: str = "inner") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedmill.operators import changes, messages
 from feedmill.operators.extraction import PAGE_ORDER, RECORD_IDENTITY, classify_responses
 from feedmill.operators.paging import odata_apis
-from feedmill.session import materialize, output_folder
+from feedmill.session import materialize, output_folder, spread
 from feedmill.sinks.tables import DEFAULT_BUCKETS, Buckets, Snapshots, append_new
 from feedmill.sources.intake import Intake
 from feedmill.sources.replay import DEFAULT_INCREMENTS, increments
@@ -16,7 +16,8 @@ from feedmill.sources.tables import CONFIGS, RECORDS, RESPONSES
 def record_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the records that came again within an hour, and write the others to `kept`."""
     records = RECORDS.read(spark, data_dir)
-    marked = materialize(changes.mark_redeliveries(materialize(changes.identities(records))))
+    identified = materialize(changes.identities(spread(records)))
+    marked = materialize(changes.mark_redeliveries(identified))
     first_deliveries = marked.where(F.isnull("duplicate_of"))
     kept = records.dropDuplicates(["record_id"]).join(first_deliveries, "record_id", "left_semi")
     append_new(kept, f"{output_folder(spark, output_dir)}/kept", ["record_id"])

@@ -24,6 +24,10 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream checkpoints in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A few jobs or batches fill Spark's 100 places for compiled code, and a stream's own session
+    # would compile all of it again under a class loader of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Settings that apply unless the cluster or the caller has made a choice.
@@ -85,10 +89,15 @@ def stored_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < 1 << 62)
 
 
-def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Deal rows over the cores if their `source` is too small for Spark to split its files."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(source or rows)
-    return rows.repartition(min(cores, size >> 18)) if 1 << 19 <= size < cores << 22 else rows
+def idle_cores(rows: DataFrame) -> int:
+    """How many cores rows could keep busy whose files are too small for Spark to split; else 0."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows)
+    return min(cores, size >> 18) if 1 << 19 <= size < cores << 22 else 0
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows over their `idle_cores`."""
+    return rows.repartition(cores) if (cores := idle_cores(rows)) else rows
 
 
 def materialize(rows: DataFrame) -> DataFrame:

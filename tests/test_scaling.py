@@ -11,6 +11,7 @@ from feedmill.catalog import jobs
 from feedmill.operators import chains, extraction, skew
 from feedmill.operators.skew import HOT_KEY_ROWS, HotKeys
 from feedmill.operators.timeline import SLICE, Previous, Timeline, position
+from feedmill.session import idle_cores
 from feedmill.sources.intake import Intake
 from feedmill.sources.tables import CONFIGS, RESPONSES
 from tests.support import rows_of, setting
@@ -69,6 +70,16 @@ def test_copies_are_dropped_whether_or_not_they_can_be_listed(spark, monkeypatch
     assert sorted(rows_of(extraction.without_copies(rows, "id"))) == [(n,) for n in range(100)]
 
 
+def test_a_table_too_small_to_split_loses_its_copies_in_one_shuffle(spark, tmp_path):
+    number = F.col("id") % 20_000
+    rows = spark.range(30_000).select(number.alias("id"), F.sha2(number.cast("string"), 256))
+    rows.toDF("id", "body").coalesce(1).write.parquet(path := f"{tmp_path}/rows")
+    assert idle_cores(stored := spark.read.parquet(path))
+    distinct = extraction.without_copies(stored, "id")
+    assert len(re.findall(r"^\(\d+\) \w*Exchange", plan_of(distinct), re.M)) == 1
+    assert sorted(rows_of(distinct)) == sorted(set(rows_of(stored)))
+
+
 def test_a_flood_of_copies_counts_once(skewed):
     flood = skewed.withColumn("id", F.when(F.isnull("key"), 0).otherwise(F.col("id")))
     assert Timeline.of(flood, ["key"], ["id"]).sliced.count() == 1

@@ -4,7 +4,7 @@ The model grows with its corpus and no machine holds all of it. It is cut into s
 word of a trigram. To score, each trigram goes to its shard, and the costs are summed by document.
 
 Every word and trigram is counted and none is pruned. Trigrams name the commonest words by ids, and
-all others by one class, in which each has the share of its own exact count. A middle word that is
+all others by their keys, so each word keeps its own contexts. A middle word that is
 too common for one shard is split by its preceding word. Each part then backs off to the bigrams of
 its own trigrams, which keeps all probabilities summing to one.
 """
@@ -19,18 +19,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.llm import buckets, corpus
+from feedmill.llm import buckets, corpus, ngram_records
 from feedmill.llm.buckets import PACKED, Batches
-from feedmill.llm.ngram_trie import COST_STEPS, ID_BITS, ID_MASK, Trie, cost_of
+from feedmill.llm.ngram_records import ANY, KEYED, ids_of, keyed, tallied
+from feedmill.llm.ngram_trie import COST_STEPS, Trie, cost_of
 from feedmill.llm.texts import Block, blocks, lists
-from feedmill.llm.vectors import bounds_of, owners_of, sums_within, totals
+from feedmill.llm.vectors import bounds_of, numbered, owners_of, sums_within, totals
 from feedmill.session import output_folder, stored_bytes
 
-# The key that stands for the end of a document, and the ids of its beginning and of the rare words.
-_END = 1
-_BEGIN, _RARE = 0, 1
+# The key that stands for the end of a document, and the id of its beginning.
+_END = -1
+_BEGIN = 0
 
-_QUESTION = np.dtype([("gram", "<i8"), ("owner", "<i8")])
 _UNIGRAMS = "doc_id BIGINT, owner BIGINT, n BIGINT, known BIGINT, logs DOUBLE, rare ARRAY<BIGINT>"
 
 
@@ -54,22 +54,28 @@ class _Vocabulary:
     shard_tokens: int
 
     def ids(self, keys: np.ndarray) -> np.ndarray:
-        return self.keys.get_indexer(keys) + (_RARE + 1)
+        return self.keys.get_indexer(keys) + (KEYED + 1)
 
-    def grams(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The trigram that ends at each token, and the bounds of each text's."""
+    def grams(self, block: Block) -> tuple[np.ndarray, ...]:
+        """Each token's middle, preceding and own word, and the bounds of each text's tokens."""
         keys, bounds = _tokens(block)
         words = self.ids(keys)
+        np.copyto(words, keys, where=words == KEYED)
         middles = np.roll(words, 1)
         middles[bounds[:-1]] = _BEGIN
         firsts = np.roll(middles, 1)
         firsts[bounds[:-1]] = _BEGIN
-        return (middles << ID_BITS | firsts) << ID_BITS | words, bounds
+        return middles, firsts, words, bounds
 
-    def shards(self, grams: np.ndarray) -> np.ndarray:
-        middles = grams >> 2 * ID_BITS
-        scatter = (grams >> ID_BITS & ID_MASK) * 0x9E3779B97F % self.spreads[middles]
-        return (self.starts[middles] + scatter) // self.shard_tokens
+    def pooled_grams(self, batches: Batches) -> Iterator[np.ndarray]:
+        """The trigrams of all texts, a portion at a time."""
+        return map(np.stack, buckets.pooled(self.grams(block)[:3] for _, block in blocks(batches)))
+
+    def shards(self, middles: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+        """The shard of each middle word; its neighbour picks the part of one that is split."""
+        ids = ids_of(middles)
+        scatter = np.where(ids == KEYED, middles, neighbours) * 0x9E3779B97F % self.spreads[ids]
+        return (self.starts[ids] + scatter) // self.shard_tokens
 
 
 @dataclass(frozen=True)
@@ -93,12 +99,12 @@ class NgramModel:
     ) -> "NgramModel":
         """Learn from every `text` of `docs`, into a new folder that all executors can reach.
 
-        At most `word_ids` words get an id, which bounds what is broadcast. A shard covers about
-        `shard_tokens` tokens and takes 200 bytes of memory per token to build; for a very large
+        At most `word_ids` words get an id, which bounds what is broadcast; the others travel as
+        keys. A shard covers about `shard_tokens` tokens and is built in memory; for a very large
         corpus, raise that to some millions to get fewer files.
         """
-        if not 0 <= word_ids < ID_MASK:
-            raise ValueError(f"There must be fewer than {ID_MASK} word ids.")
+        if not 0 <= word_ids < ANY - KEYED:
+            raise ValueError(f"There must be fewer than {ANY - KEYED} word ids.")
         spark, texts = docs.sparkSession, corpus.spread(docs).select("text")
         path = output_folder(spark, path)
 
@@ -121,7 +127,9 @@ class NgramModel:
         row = (F.lit(int(value)).cast("bigint").alias(name) for name, value in settings.items())
         corpus.store(spark.range(1, numPartitions=1).select(*row), f"{path}/settings")
         model = cls.load(spark, path)
-        corpus.store(_built_shards(texts, path, model._vocabulary), f"{path}/shards")
+        with corpus.scratch(spark) as keep:
+            merged = keep(_merged_counts(texts, model._vocabulary))
+            corpus.store(_built_shards(texts, merged, path, model._vocabulary), f"{path}/shards")
         return model
 
     @classmethod
@@ -135,7 +143,7 @@ class NgramModel:
         # As many documents begin as end.
         counts = np.append([own[named["key"].to_numpy() == _END].sum(), total - own.sum()], own)
         # Each word, and one more for all unseen ones, counts once more than it was seen.
-        mass = np.append([1, counts[_RARE] + distinct - len(own) + 1], own + 1)
+        mass = np.append([1, 1], own + 1)
         vocabulary = _Vocabulary(
             pd.Index(named["key"].to_numpy()),
             counts,
@@ -180,15 +188,13 @@ class NgramModel:
             rows = rows.join(sums, "owner")
 
             all_mass = self.train_tokens + self.distinct_tokens + 1
-            rare_mass = round(self._vocabulary.value["unigrams"][_RARE] * all_mass)
             rare_logs = rows.rare_logs / rows.copies
-            within_class = rare_logs - (rows.n - rows.known) * F.log10(F.lit(rare_mass))
             scored = rows.select(
                 "doc_id",
                 rows.n.alias("n_tokens"),
                 F.expr("known + rare_known DIV copies AS n_known"),
                 (rows.logs + rare_logs - rows.n * F.log10(F.lit(all_mass))).alias("unigram_score"),
-                (within_class - rows.cost / rows.copies / COST_STEPS).alias("score"),
+                (rare_logs - rows.cost / rows.copies / COST_STEPS).alias("score"),
             )
             return corpus.store(scored)
 
@@ -198,15 +204,15 @@ class NgramModel:
 
         def add_up(batches: Batches) -> Batches:
             vocabulary = _Vocabulary(**shared.value)
-            logs = np.append([0, 0], np.log10(vocabulary.counts[_RARE + 1 :] + 1))
+            logs = np.append([0, 0], np.log10(vocabulary.counts[KEYED + 1 :] + 1))
             for batch, block in blocks(batches):
                 keys, bounds = _tokens(block)
                 ids = vocabulary.ids(keys)
                 columns = {
                     "n": np.diff(bounds),
-                    "known": sums_within(ids != _RARE, bounds),
+                    "known": sums_within(ids != KEYED, bounds),
                     "logs": np.add.reduceat(logs[ids], bounds[:-1]),
-                    "rare": lists(owners_of(bounds)[ids == _RARE], len(block), keys[ids == _RARE]),
+                    "rare": lists(owners_of(bounds)[ids == KEYED], len(block), keys[ids == KEYED]),
                 }
                 yield pa.record_batch({name: batch[name] for name in ("doc_id", "owner")} | columns)
 
@@ -221,15 +227,13 @@ class NgramModel:
         def ask(batches: Batches) -> Batches:
             vocabulary = _Vocabulary(**shared.value)
 
-            def questions() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            def questions() -> Iterator[tuple[np.ndarray, ...]]:
                 for batch, block in blocks(batches):
-                    grams, bounds = vocabulary.grams(block)
-                    yield grams, np.repeat(batch["owner"].to_numpy(), np.diff(bounds))
+                    *grams, bounds = vocabulary.grams(block)
+                    yield *grams, np.repeat(batch["owner"].to_numpy(), np.diff(bounds))
 
-            for grams, owners in buckets.pooled(questions()):
-                yield buckets.pack(
-                    vocabulary.shards(grams), buckets.records_of(_QUESTION, grams, owners)
-                )
+            for *grams, owners in buckets.pooled(questions()):
+                yield ngram_records.pack(vocabulary.shards(*grams[:2]), np.stack(grams), owners)
 
         # A bit per shard tells a shard without trigrams from a file that has gone missing.
         filled = np.zeros(shared.value["starts"][-1] // shared.value["shard_tokens"] + 1, bool)
@@ -242,15 +246,13 @@ class NgramModel:
                 for shard, payloads in buckets.payloads_by_bucket(batches):
                     has_file = filled[shard // 8] >> shard % 8 & 1
                     trie = Trie.open(_shard_file(uri, shard)) if has_file else None
-                    for asked in buckets.decode_portions(payloads, _QUESTION):
-                        asked = asked.take(np.argsort(asked["gram"]))
-                        grams = np.ascontiguousarray(asked["gram"])
+                    for grams, owners in ngram_records.unpack(payloads):
                         own = (
                             trie.costs(grams, unigram_costs)
                             if trie
-                            else unigram_costs[grams & ID_MASK]
+                            else unigram_costs[ids_of(grams[2])]
                         )
-                        yield asked["owner"], own
+                        yield owners, own
 
             for owners, own in buckets.pooled(costs()):
                 sums = buckets.records_of(buckets.COUNT, *totals(owners, own))
@@ -268,23 +270,50 @@ def _shard_file(uri: str, shard: int) -> str:
     return f"{uri}/trie/{shard // 1000}/{shard}.bin"
 
 
-def _built_shards(texts: DataFrame, path: str, shared: Broadcast) -> DataFrame:
+def _merged_counts(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """The counts that a shard needs but cannot take from its own trigrams, packed by shard."""
+    tokens = shared.value["counts"][KEYED]
+    count = buckets.bucket_count(2 * tokens)
+
+    def send(batches: Batches) -> Batches:
+        vocabulary = _Vocabulary(**shared.value)
+        for grams in vocabulary.pooled_grams(batches):
+            grams, counts = tallied(grams.compress(keyed(grams[2]), axis=1))
+            yield ngram_records.pack(buckets.bucket_of(grams[2], count), grams, counts)
+
+    def merge(batches: Batches) -> Batches:
+        vocabulary = _Vocabulary(**shared.value)
+        for _, payloads in buckets.payloads_by_bucket(batches):
+            grams, counts = ngram_records.summed(payloads)
+            rare = keyed(grams[2])
+            yield _word_counts(vocabulary, grams.compress(rare, axis=1), counts[rare])
+
+    sent = (texts if tokens else texts.limit(0)).mapInArrow(send, PACKED)
+    return buckets.gathered(sent).mapInArrow(merge, PACKED)
+
+
+def _word_counts(vocabulary: _Vocabulary, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """From all trigrams that end in some words, the counts of those words for their shards."""
+    shards, (_, word_of) = vocabulary.shards(*grams[:2]), numbered(grams[2])
+    at, _ = numbered(shards * len(word_of) + word_of)
+    words = np.stack(np.broadcast_arrays(ANY, ANY, grams[2, at]))
+    return ngram_records.pack(shards[at], words, totals(word_of, counts)[1][word_of[at]])
+
+
+def _built_shards(texts: DataFrame, merged: DataFrame, path: str, shared: Broadcast) -> DataFrame:
     """Count all trigrams and write each shard's trie; a row per `shard` tells its size."""
     uri = corpus.qualified(texts.sparkSession, path)
 
     def count(batches: Batches) -> Batches:
         vocabulary = _Vocabulary(**shared.value)
-        for (grams,) in buckets.pooled(vocabulary.grams(block)[:1] for _, block in blocks(batches)):
-            counted = buckets.records_of(buckets.COUNT, *np.unique_counts(grams))
-            yield buckets.pack(vocabulary.shards(counted["key"]), counted)
+        for grams, counts in map(tallied, vocabulary.pooled_grams(batches)):
+            yield ngram_records.pack(vocabulary.shards(*grams[:2]), grams, counts)
 
     def build(batches: Batches) -> Batches:
         for shard, payloads in buckets.payloads_by_bucket(batches):
-            grams, counts = buckets.summed(payloads)
-            order = np.argsort(grams)
-            trie = Trie.estimate(grams[order], counts[order], shared.value["unigrams"])
-            size = trie.save(_shard_file(uri, shard))
-            yield pa.record_batch({"shard": [shard], "trigrams": [len(grams)], "bytes": [size]})
+            trie = Trie.estimate(*ngram_records.summed(payloads), shared.value["unigrams"])
+            size, trigrams = trie.save(_shard_file(uri, shard)), trie.trigrams.costs.size
+            yield pa.record_batch({"shard": [shard], "trigrams": [trigrams], "bytes": [size]})
 
-    counts = buckets.gathered(texts.mapInArrow(count, PACKED))
+    counts = buckets.gathered(texts.mapInArrow(count, PACKED).union(merged))
     return counts.mapInArrow(build, "shard BIGINT, trigrams BIGINT, bytes BIGINT")

@@ -8,6 +8,10 @@ shard holds all the counts that its estimates need:
 
 In the last level a word is stored relative to its context, as its rank among the followers of the
 middle word, which is a much smaller number than its id.
+
+Words that are named by keys get ids of the shard's own, after those of the common words. Their
+probabilities are stored divided by their count plus one. A shard that has never met such a word
+can thus answer for it as for an unseen one, and the caller multiplies by that number either way.
 """
 
 import tempfile
@@ -19,11 +23,8 @@ import numpy as np
 from pyarrow import fs
 
 from feedmill.llm.elias_fano import EliasFano, Packed
-from feedmill.llm.vectors import bounds_of, runs, stable_order
-
-# A trigram is one number: the ids of its middle, preceding and following word, from high to low.
-ID_BITS = 21
-ID_MASK = (1 << ID_BITS) - 1
+from feedmill.llm.ngram_records import ANY, KEYED, ids_of, keyed
+from feedmill.llm.vectors import bounds_of, find, runs, stable_order
 
 DISCOUNT = 0.75
 
@@ -39,6 +40,13 @@ def cost_of(probabilities: np.ndarray) -> np.ndarray:
     )
 
 
+def _local_ids(grams: np.ndarray, keys: np.ndarray, first: int) -> np.ndarray:
+    """Number the words in `keys` from `first` on; other keys and `ANY` get the next number."""
+    ids, at = grams.flatten(), np.flatnonzero(grams.view(np.uint64) >= ANY)
+    ids[at] = first + find(keys, ids[at]) % (len(keys) + 1)
+    return ids.reshape(grams.shape)
+
+
 class Level(NamedTuple):
     """The children of all nodes of the level above, which `pointers` delimits.
 
@@ -80,15 +88,25 @@ class Trie(NamedTuple):
     bigrams: Level
     contexts: Level
     trigrams: Level
+    keys: np.ndarray
 
     @classmethod
     def estimate(cls, grams: np.ndarray, counts: np.ndarray, unigrams: np.ndarray) -> "Trie":
-        """Interpolate ascending, distinct trigrams with their bigrams and the given `unigrams`."""
-        pairs = grams >> 2 * ID_BITS << ID_BITS | grams & ID_MASK
-        by_pair = stable_order(pairs)
-        firsts, predecessors = runs(pairs[by_pair])
-        pairs, pair_of = pairs[by_pair[firsts]], np.empty(len(grams), np.int64)
-        pair_of[by_pair] = np.repeat(np.arange(len(pairs)), predecessors)
+        """Interpolate distinct trigrams with their bigrams and the given `unigrams`.
+
+        `unigrams[KEYED]` is the probability of an unseen word. For each key that ends a trigram,
+        `grams` must also hold (ANY, ANY, key), with the count of that word in the whole corpus.
+        """
+        keys, common = np.unique_counts(grams[keyed(grams)]).values, len(unigrams)
+        ids, width = _local_ids(grams, keys, common), common + len(keys) + 1
+        is_word, masses = grams[0] == ANY, np.ones(len(keys) + 1)
+        masses[ids[2, is_word] - common] += counts[is_word]
+
+        pairs, rows = ids[0] * width + ids[2], np.flatnonzero(~is_word)
+        rows = rows[stable_order(pairs[rows])]
+        starts, predecessors = runs(pairs[rows])
+        pairs, pair_of = pairs[rows[starts]], np.empty(len(counts), np.int64)
+        pair_of[rows] = np.repeat(np.arange(len(pairs)), predecessors)
 
         def smooth(contexts: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> tuple:
             starts, kinds = runs(contexts)
@@ -97,32 +115,44 @@ class Trie(NamedTuple):
             own = (counts - DISCOUNT) / np.repeat(total, kinds) + np.repeat(weight, kinds) * lower
             return contexts[starts], kinds, weight, own
 
-        words = pairs & ID_MASK
-        middles, followers, weights, pair_odds = smooth(
-            pairs >> ID_BITS, predecessors, unigrams[words]
+        middles, words = np.divmod(pairs, width)
+        masses = masses[np.maximum(words - common, -1)]
+        lower = unigrams[np.where(words < common, words, KEYED)] * masses
+        middles, followers, weights, pair_odds = smooth(middles, predecessors, lower)
+
+        contexts = ids[0] * width + ids[1]
+        rows = rows[stable_order(contexts[rows])]
+        pair_of = pair_of[rows]
+        contexts, ends, context_weights, odds = smooth(
+            contexts[rows], counts[rows], pair_odds[pair_of]
         )
-        contexts, ends, context_weights, odds = smooth(grams >> ID_BITS, counts, pair_odds[pair_of])
         ranks = np.arange(len(pairs)) - np.repeat(bounds_of(followers)[:-1], followers)
+        children = np.diff(np.searchsorted(contexts, middles * width), append=len(contexts))
         return cls(
             Level.of(np.array([len(middles)]), middles, weights),
-            Level.of(followers, words, pair_odds),
-            Level.of(runs(contexts >> ID_BITS)[1], contexts & ID_MASK, context_weights),
-            Level.of(ends, ranks[pair_of], odds),
+            Level.of(followers, words, pair_odds / masses),
+            Level.of(children, contexts % width, context_weights),
+            Level.of(ends, ranks[pair_of], odds / masses[pair_of]),
+            keys,
         )
 
     def costs(self, grams: np.ndarray, unigram_costs: np.ndarray) -> np.ndarray:
-        """The cost of each trigram's last word; it is fastest if they ascend."""
-        costs = unigram_costs[grams & ID_MASK]
-        rows, middles, _ = self.middles.find(np.zeros_like(grams), grams >> 2 * ID_BITS)
+        """The cost of each trigram's last word."""
+        costs, width = unigram_costs[ids_of(grams[2])], len(unigram_costs) + len(self.keys) + 1
+        middles, firsts, words = _local_ids(grams, self.keys, len(unigram_costs))
+        rows = stable_order(middles * width + words)
+        found, middles, _ = self.middles.find(np.zeros_like(rows), middles[rows])
+        rows = rows[found]
         costs[rows] += self.middles.costs.get(middles)
 
-        ranks, words = np.full(len(rows), -1), grams[rows] & ID_MASK
-        order = stable_order(middles << ID_BITS | words)
-        found, nodes, own_ranks = self.bigrams.find(middles[order], words[order])
-        costs[rows[order[found]]], ranks[order[found]] = self.bigrams.costs.get(nodes), own_ranks
+        ranks = np.full(len(rows), -1)
+        found, nodes, own_ranks = self.bigrams.find(middles, words[rows])
+        costs[rows[found]], ranks[found] = self.bigrams.costs.get(nodes), own_ranks
 
-        found, contexts, _ = self.contexts.find(middles, grams[rows] >> ID_BITS & ID_MASK)
-        rows, ranks = rows[found], ranks[found]
+        firsts = firsts[rows]
+        order = stable_order(middles * width + firsts)
+        found, contexts, _ = self.contexts.find(middles, firsts[order])
+        rows, ranks = rows[order[found]], ranks[order[found]]
         costs[rows] += self.contexts.costs.get(contexts)
 
         seen = np.flatnonzero(ranks >= 0)
@@ -132,9 +162,10 @@ class Trie(NamedTuple):
 
     def save(self, uri: str) -> int:
         """Write the file and return its size. It appears whole, also if a task runs twice."""
-        arrays = [
+        *levels, keys = self
+        arrays = [Packed(len(keys), 64, np.append(keys, 0).astype("<i8").view(np.uint8))] + [
             array
-            for pointers, labels, costs in self
+            for pointers, labels, costs in levels
             for array in (pointers.low, pointers.high, labels.low, labels.high, costs)
         ]
         system, path = fs.FileSystem.from_uri(uri)
@@ -164,5 +195,7 @@ class Trie(NamedTuple):
             for size, width in data[:at].view("<i8").reshape(-1, 2).tolist():
                 yield Packed(size, width, data[at : (at := at + Packed.bytes_for(size, width))])
 
-        fives = zip(*[arrays(5 * len(cls._fields))] * 5)
-        return cls(*(Level(EliasFano(a, b), EliasFano(c, d), costs) for a, b, c, d, costs in fives))
+        keys, *rest = arrays(1 + 5 * (len(cls._fields) - 1))
+        fives = zip(*[iter(rest)] * 5)
+        levels = (Level(EliasFano(a, b), EliasFano(c, d), costs) for a, b, c, d, costs in fives)
+        return cls(*levels, keys.data.view("<i8")[: keys.size])

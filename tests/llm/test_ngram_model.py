@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from feedmill.llm.elias_fano import EliasFano
 from feedmill.llm.ngram_model import NgramModel
-from feedmill.llm.ngram_trie import COST_STEPS, DISCOUNT, ID_BITS, Trie, cost_of
+from feedmill.llm.ngram_records import ANY, ID_BITS
+from feedmill.llm.ngram_trie import COST_STEPS, DISCOUNT, Trie, cost_of
 from tests.llm.samples import frame, lower_ascii, odd_rows, prose, row
 
 TRAINING = [row(n, prose(n % 25, 80, "south")) for n in range(40)]
@@ -71,6 +72,33 @@ def test_rare_words_keep_exact_counts_and_split_shards_still_predict(spark):
     assert {own.doc_id for own in by_gain[: len(TRAINING)]} == {r[0] for r in TRAINING}
 
 
+def checked_scores(spark, **settings):
+    """The scores of seen and unseen texts under some settings, which must match brute force."""
+    training = TRAINING + odd_rows()[:5]
+    rows = training + [row(100 + n, prose(100 + n, 80, "south")) for n in range(9)]
+    found = NgramModel.fit(frame(spark, training), **settings).score(frame(spark, rows)).collect()
+    for own, expected in paired(found, brute_force(training, rows)):
+        assert own[:3] == expected[:3] and own.unigram_score == pytest.approx(expected[3])
+        assert own.score == pytest.approx(expected[4], abs=0.025 + 0.008 * own.n_tokens)
+    return {own.doc_id: own.score for own in found}
+
+
+@pytest.mark.parametrize("word_ids", [0, 150])
+def test_words_without_an_id_keep_their_own_contexts(spark, word_ids):
+    checked_scores(spark, word_ids=word_ids)
+
+
+def test_a_shard_tells_apart_more_words_than_there_are_ids():
+    firsts = np.arange(1, 2**ID_BITS + 10) << 32
+    grams = np.stack([np.full_like(firsts, 2), firsts, 2 + np.arange(len(firsts)) % 3])
+    unigrams = np.full(5, 1 / 5)
+    trie = Trie.estimate(grams, np.ones_like(firsts), unigrams)
+    word = grams[2, -1]
+    asked = np.array([[2, firsts[-1], word], [2, firsts[-2], word], [2, ANY, word]]).T
+    costs = trie.costs(asked, cost_of(unigrams))
+    assert 10 ** (-costs / COST_STEPS) == pytest.approx([1 / 2, 1 / 4, 1 / 3], rel=0.04)
+
+
 def test_empty_tables(spark):
     model = NgramModel.fit(frame(spark, []))
     assert model.score(frame(spark, [])).collect() == []
@@ -79,13 +107,12 @@ def test_empty_tables(spark):
 
 def test_probabilities_from_a_mapped_file_sum_to_one(tmp_path):
     ids = np.random.default_rng(0).zipf(1.5, (3, 5000)) % 30
-    grams, counts = np.unique((ids[0] << ID_BITS | ids[1]) << ID_BITS | ids[2], return_counts=True)
+    grams, counts = np.unique(ids, axis=1, return_counts=True)
     unigrams = np.full(32, 1 / 32)
     assert Trie.estimate(grams, counts, unigrams).save(
         uri := (tmp_path / "trie").as_uri()
-    ) < 4 * len(grams)
-    a, b, c = np.indices((32, 32, 32)).reshape(3, -1)
-    costs = Trie.open(uri).costs((a << ID_BITS | b) << ID_BITS | c, cost_of(unigrams))
+    ) < 4 * len(counts)
+    costs = Trie.open(uri).costs(np.indices((32, 32, 32)).reshape(3, -1), cost_of(unigrams))
     assert np.allclose((10 ** (-costs / COST_STEPS)).reshape(-1, 32).sum(axis=1), 1, atol=0.06)
 
 

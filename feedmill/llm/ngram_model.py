@@ -4,9 +4,10 @@ The model grows with its corpus and no machine holds all of it. It is cut into s
 word of a trigram. To score, each trigram goes to its shard, and the costs are summed by document.
 
 Every word and trigram is counted and none is pruned. Trigrams name the commonest words by ids, and
-all others by their keys, so each word keeps its own contexts. A middle word that is
-too common for one shard is split by its preceding word. Each part then backs off to the bigrams of
-its own trigrams, which keeps all probabilities summing to one.
+all others by their keys, so each word keeps its own contexts. A middle word that is too common for
+one shard is split by its preceding word. Its bigrams are counted over all parts, and each is kept
+in the parts that use it and in a home part, which the others ask. The scores therefore don't depend
+on how the model is cut.
 """
 
 from collections.abc import Iterator
@@ -21,10 +22,10 @@ from pyspark.sql import functions as F
 
 from feedmill.llm import buckets, corpus, ngram_records
 from feedmill.llm.buckets import PACKED, Batches
-from feedmill.llm.ngram_records import ANY, KEYED, ids_of, keyed, tallied
-from feedmill.llm.ngram_trie import COST_STEPS, Trie, cost_of
+from feedmill.llm.ngram_records import ANY, ID_BITS, KEYED, ids_of, keyed, tallied
+from feedmill.llm.ngram_trie import COST_STEPS, Splits, Trie, cost_of
 from feedmill.llm.texts import Block, blocks, lists
-from feedmill.llm.vectors import bounds_of, numbered, owners_of, sums_within, totals
+from feedmill.llm.vectors import bounds_of, first_equal, numbered, owners_of, sums_within, totals
 from feedmill.session import output_folder, stored_bytes
 
 # The key that stands for the end of a document, and the id of its beginning.
@@ -71,8 +72,18 @@ class _Vocabulary:
         """The trigrams of all texts, a portion at a time."""
         return map(np.stack, buckets.pooled(self.grams(block)[:3] for _, block in blocks(batches)))
 
+    def is_split(self, middles: np.ndarray) -> np.ndarray:
+        ids = ids_of(middles)
+        return (ids != KEYED) & (self.spreads[ids] > 1)
+
+    def split_words(self) -> np.ndarray:
+        return np.flatnonzero(self.is_split(np.arange(len(self.counts))))
+
     def shards(self, middles: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
-        """The shard of each middle word; its neighbour picks the part of one that is split."""
+        """The shard of each middle word.
+
+        If it is split, the preceding word picks a trigram's part and the next one a bigram's home.
+        """
         ids = ids_of(middles)
         scatter = np.where(ids == KEYED, middles, neighbours) * 0x9E3779B97F % self.spreads[ids]
         return (self.starts[ids] + scatter) // self.shard_tokens
@@ -80,7 +91,7 @@ class _Vocabulary:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A model in a folder: the counts of all `words`, its `settings`, `shards` and `trie` files."""
+    """A model in a folder: counts of `words` and `splits`, `settings`, `shards`, `trie` files."""
 
     path: str
     words: DataFrame
@@ -129,6 +140,7 @@ class NgramModel:
         model = cls.load(spark, path)
         with corpus.scratch(spark) as keep:
             merged = keep(_merged_counts(texts, model._vocabulary))
+            corpus.store(buckets.added_up(merged.where("bucket < 0")), f"{path}/splits")
             corpus.store(_built_shards(texts, merged, path, model._vocabulary), f"{path}/shards")
         return model
 
@@ -221,7 +233,7 @@ class NgramModel:
     def _trigram_costs(self, texts: DataFrame) -> DataFrame:
         """The total `cost` of each `owner`'s trigrams."""
         spark, path, shared = texts.sparkSession, self.path, self._vocabulary
-        uri = corpus.qualified(spark, path)
+        uri, splits = corpus.qualified(spark, path), _splits(spark, path)
         owner_buckets = buckets.bucket_count(stored_bytes(texts) / 100)
 
         def ask(batches: Batches) -> Batches:
@@ -241,52 +253,80 @@ class NgramModel:
         filled = np.packbits(filled, bitorder="little")
 
         def answer(batches: Batches) -> Batches:
-            def costs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-                unigram_costs = cost_of(shared.value["unigrams"])
+            """Sums of costs in buckets below zero, and questions for the homes of bigrams."""
+            vocabulary = _Vocabulary(**shared.value)
+            unigram_costs, whole = cost_of(vocabulary.unigrams), Splits(*splits.value)
+            nothing = np.zeros((3, 0), np.int64)
+            empty = Trie.estimate(nothing, nothing[0], vocabulary.unigrams)
+
+            def costs() -> Iterator[tuple[np.ndarray, ...]]:
                 for shard, payloads in buckets.payloads_by_bucket(batches):
+                    if shard < 0:
+                        yield *buckets.summed(payloads), *nothing
+                        continue
                     has_file = filled[shard // 8] >> shard % 8 & 1
-                    trie = Trie.open(_shard_file(uri, shard)) if has_file else None
+                    trie = Trie.open(_shard_file(uri, shard)) if has_file else empty
                     for grams, owners in ngram_records.unpack(payloads):
-                        own = (
-                            trie.costs(grams, unigram_costs)
-                            if trie
-                            else unigram_costs[ids_of(grams[2])]
-                        )
-                        yield owners, own
-
-            for owners, own in buckets.pooled(costs()):
+                        own, lacking, lower = trie.partial_costs(grams, unigram_costs)
+                        split = lacking & vocabulary.is_split(grams[0])
+                        away, unseen = split & (grams[1] != ANY), split & (grams[1] == ANY)
+                        # The home of an unseen bigram may hold nothing of its middle word.
+                        middles, _, words = grams.compress(unseen, axis=1)
+                        lower[unseen] = whole.back_off_costs(middles) + unigram_costs[ids_of(words)]
+                        own += (lacking & ~away) * lower
+                        yield owners, own, owners[away], grams[0][away], grams[2][away]
+
+            for owners, own, askers, middles, words in buckets.pooled(costs()):
                 sums = buckets.records_of(buckets.COUNT, *totals(owners, own))
-                yield buckets.pack(buckets.bucket_of(sums["key"], owner_buckets), sums)
-
-        # Any task can open any shard, so Spark is free to split the questions to a busy one.
-        questions = (
-            texts.select("owner", "text").mapInArrow(ask, PACKED).hint("rebalance", "bucket")
-        )
-        answers = questions.sortWithinPartitions("bucket").mapInArrow(answer, PACKED)
+                yield buckets.pack(~buckets.bucket_of(sums["key"], owner_buckets), sums)
+                homes = vocabulary.shards(middles, words)
+                yield ngram_records.pack(homes, _grams_of(middles, ANY, words), askers)
+
+        def answered(rows: DataFrame) -> DataFrame:
+            # Any task can open any shard, so Spark is free to split the questions to a busy one.
+            rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+            return rows.mapInArrow(answer, PACKED)
+
+        answers = answered(texts.select("owner", "text").mapInArrow(ask, PACKED))
+        if len(_Vocabulary(**shared.value).split_words()):
+            answers = answered(answers)
         return buckets.added_up(answers).toDF("owner", "cost")
 
 
+def _grams_of(*names: np.ndarray | int) -> np.ndarray:
+    return np.stack(np.broadcast_arrays(*names))
+
+
 def _shard_file(uri: str, shard: int) -> str:
     return f"{uri}/trie/{shard // 1000}/{shard}.bin"
 
 
 def _merged_counts(texts: DataFrame, shared: Broadcast) -> DataFrame:
-    """The counts that a shard needs but cannot take from its own trigrams, packed by shard."""
-    tokens = shared.value["counts"][KEYED]
+    """The counts that a shard needs but cannot take from its own trigrams, packed by shard.
+
+    Buckets below zero count the trigrams of a split word under twice its id, and its bigrams under
+    the next number.
+    """
+    known = _Vocabulary(**shared.value)
+    tokens = known.counts[KEYED] + known.counts[known.split_words()].sum()
     count = buckets.bucket_count(2 * tokens)
 
     def send(batches: Batches) -> Batches:
         vocabulary = _Vocabulary(**shared.value)
         for grams in vocabulary.pooled_grams(batches):
-            grams, counts = tallied(grams.compress(keyed(grams[2]), axis=1))
-            yield ngram_records.pack(buckets.bucket_of(grams[2], count), grams, counts)
+            wanted = keyed(grams[2]) | vocabulary.is_split(grams[0])
+            grams, counts = tallied(grams.compress(wanted, axis=1))
+            # All trigrams meet that end in the same key, or else in the same two words.
+            ends = np.where(keyed(grams[2]), grams[2], grams[0] << ID_BITS | grams[2])
+            yield ngram_records.pack(buckets.bucket_of(ends, count), grams, counts)
 
     def merge(batches: Batches) -> Batches:
         vocabulary = _Vocabulary(**shared.value)
         for _, payloads in buckets.payloads_by_bucket(batches):
             grams, counts = ngram_records.summed(payloads)
-            rare = keyed(grams[2])
+            rare, split = keyed(grams[2]), vocabulary.is_split(grams[0])
             yield _word_counts(vocabulary, grams.compress(rare, axis=1), counts[rare])
+            yield from _bigram_counts(vocabulary, grams.compress(split, axis=1))
 
     sent = (texts if tokens else texts.limit(0)).mapInArrow(send, PACKED)
     return buckets.gathered(sent).mapInArrow(merge, PACKED)
@@ -296,13 +336,38 @@ def _word_counts(vocabulary: _Vocabulary, grams: np.ndarray, counts: np.ndarray)
     """From all trigrams that end in some words, the counts of those words for their shards."""
     shards, (_, word_of) = vocabulary.shards(*grams[:2]), numbered(grams[2])
     at, _ = numbered(shards * len(word_of) + word_of)
-    words = np.stack(np.broadcast_arrays(ANY, ANY, grams[2, at]))
+    words = _grams_of(ANY, ANY, grams[2, at])
     return ngram_records.pack(shards[at], words, totals(word_of, counts)[1][word_of[at]])
 
 
+def _bigram_counts(vocabulary: _Vocabulary, grams: np.ndarray) -> Batches:
+    """From all trigrams that end in some bigrams, how many each has, for its parts and its home."""
+    middles, firsts, words = grams
+    first = first_equal([middles, words])
+    predecessors = np.bincount(first)
+    pairs = np.flatnonzero(predecessors)
+    rows = np.append(first, pairs)
+    shards = vocabulary.shards(middles[rows], np.append(firsts, words[pairs]))
+    at, _ = numbered(shards * len(first) + rows)
+    rows = rows[at]
+    bigrams = _grams_of(middles[rows], ANY, words[rows])
+    yield ngram_records.pack(shards[at], bigrams, predecessors[rows])
+
+    keys, counts = np.unique_counts(np.append(2 * middles, 2 * middles[pairs] + 1))
+    yield buckets.pack(~(keys % 256), buckets.records_of(buckets.COUNT, keys, counts))
+
+
+def _splits(spark: SparkSession, path: str) -> Broadcast:
+    """The fields of a model's `Splits`; only words with an id are split."""
+    sums = spark.read.parquet(f"{path}/splits").toArrow().sort_by("key")
+    keys, counts = (column.to_numpy() for column in sums.columns)
+    return spark.sparkContext.broadcast((keys[::2] // 2, counts[::2], counts[1::2]))
+
+
 def _built_shards(texts: DataFrame, merged: DataFrame, path: str, shared: Broadcast) -> DataFrame:
     """Count all trigrams and write each shard's trie; a row per `shard` tells its size."""
     uri = corpus.qualified(texts.sparkSession, path)
+    splits = _splits(texts.sparkSession, path)
 
     def count(batches: Batches) -> Batches:
         vocabulary = _Vocabulary(**shared.value)
@@ -311,9 +376,10 @@ def _built_shards(texts: DataFrame, merged: DataFrame, path: str, shared: Broadc
 
     def build(batches: Batches) -> Batches:
         for shard, payloads in buckets.payloads_by_bucket(batches):
-            trie = Trie.estimate(*ngram_records.summed(payloads), shared.value["unigrams"])
+            grams, counts = ngram_records.summed(payloads)
+            trie = Trie.estimate(grams, counts, shared.value["unigrams"], Splits(*splits.value))
             size, trigrams = trie.save(_shard_file(uri, shard)), trie.trigrams.costs.size
             yield pa.record_batch({"shard": [shard], "trigrams": [trigrams], "bytes": [size]})
 
-    counts = buckets.gathered(texts.mapInArrow(count, PACKED).union(merged))
+    counts = buckets.gathered(texts.mapInArrow(count, PACKED).union(merged.where("bucket >= 0")))
     return counts.mapInArrow(build, "shard BIGINT, trigrams BIGINT, bytes BIGINT")

@@ -1,7 +1,7 @@
 """One shard of a trigram model: Kneser-Ney estimates in an Elias-Fano trie.
 
 The layout follows Pibiri and Venturini (2017). A trigram is filed under its middle word, so that a
-shard holds all the counts that its estimates need:
+shard holds most of the counts that its estimates need; the others are sent to it:
 
     middle word -> following word                      P(next | middle)
                 -> preceding word -> following word    P(next | preceding, middle)
@@ -60,7 +60,8 @@ class Level(NamedTuple):
     @classmethod
     def of(cls, children: np.ndarray, labels: np.ndarray, probabilities: np.ndarray) -> "Level":
         pointers = bounds_of(children)
-        raised = labels + np.repeat(bounds_of(labels[pointers[1:] - 1] + 1)[:-1], children)
+        sizes = children[children > 0]
+        raised = labels + np.repeat(bounds_of(labels[np.cumsum(sizes) - 1] + 1)[:-1], sizes)
         costs = Packed.of(cost_of(probabilities), _COST_BITS)
         return cls(EliasFano.of(pointers), EliasFano.of(raised), costs)
 
@@ -70,7 +71,8 @@ class Level(NamedTuple):
         parents, labels = parents[firsts], labels[firsts]
         families, asked = runs(parents)
         begin, end = self.pointers.get(parents[families]), self.pointers.get(parents[families] + 1)
-        floor = np.where(begin > 0, self.labels.get(np.maximum(begin - 1, 0)) + 1, 0)
+        floor = np.zeros_like(begin)
+        floor[begin > 0] = self.labels.get(begin[begin > 0] - 1) + 1
         nodes, equal = self.labels.successor(np.repeat(floor, asked) + labels)
         found = equal & (nodes < np.repeat(end, asked))
         ranks, kept = nodes - np.repeat(begin, asked), repeats * found
@@ -81,6 +83,18 @@ class Level(NamedTuple):
         )
 
 
+class Splits(NamedTuple):
+    """The split middle words, ascending, and how many trigrams and bigrams each has in all."""
+
+    middles: np.ndarray
+    trigrams: np.ndarray
+    bigrams: np.ndarray
+
+    def back_off_costs(self, middles: np.ndarray) -> np.ndarray:
+        at = find(self.middles, middles)
+        return cost_of(DISCOUNT * self.bigrams[at] / self.trigrams[at])
+
+
 class Trie(NamedTuple):
     """`middles` and `contexts` hold back-off weights, and the other two levels probabilities."""
 
@@ -91,11 +105,19 @@ class Trie(NamedTuple):
     keys: np.ndarray
 
     @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray, unigrams: np.ndarray) -> "Trie":
+    def estimate(
+        cls,
+        grams: np.ndarray,
+        counts: np.ndarray,
+        unigrams: np.ndarray,
+        splits: Splits | None = None,
+    ) -> "Trie":
         """Interpolate distinct trigrams with their bigrams and the given `unigrams`.
 
         `unigrams[KEYED]` is the probability of an unseen word. For each key that ends a trigram,
         `grams` must also hold (ANY, ANY, key), with the count of that word in the whole corpus.
+        For each bigram of a middle word in `splits` it must hold (middle, ANY, word), with the
+        number of different words that precede it in the whole corpus.
         """
         keys, common = np.unique_counts(grams[keyed(grams)]).values, len(unigrams)
         ids, width = _local_ids(grams, keys, common), common + len(keys) + 1
@@ -108,19 +130,28 @@ class Trie(NamedTuple):
         pairs, pair_of = pairs[rows[starts]], np.empty(len(counts), np.int64)
         pair_of[rows] = np.repeat(np.arange(len(pairs)), predecessors)
 
-        def smooth(contexts: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> tuple:
-            starts, kinds = runs(contexts)
-            total = np.add.reduceat(counts, starts)
+        is_pair = ~is_word & (grams[1] == ANY)
+        predecessors[pair_of[is_pair]] = counts[is_pair]
+
+        def smooth(
+            contexts: np.ndarray, counts: np.ndarray, lower: np.ndarray, whole: Splits | None = None
+        ) -> tuple:
+            starts, held = runs(contexts)
+            total, kinds = np.add.reduceat(counts, starts), held.copy()
+            if whole:
+                at = find(whole.middles, contexts[starts])
+                split, at = at >= 0, at[at >= 0]
+                total[split], kinds[split] = whole.trigrams[at], whole.bigrams[at]
             weight = DISCOUNT * kinds / total
-            own = (counts - DISCOUNT) / np.repeat(total, kinds) + np.repeat(weight, kinds) * lower
-            return contexts[starts], kinds, weight, own
+            own = (counts - DISCOUNT) / np.repeat(total, held) + np.repeat(weight, held) * lower
+            return contexts[starts], held, weight, own
 
         middles, words = np.divmod(pairs, width)
         masses = masses[np.maximum(words - common, -1)]
         lower = unigrams[np.where(words < common, words, KEYED)] * masses
-        middles, followers, weights, pair_odds = smooth(middles, predecessors, lower)
+        middles, followers, weights, pair_odds = smooth(middles, predecessors, lower, splits)
 
-        contexts = ids[0] * width + ids[1]
+        contexts, rows = ids[0] * width + ids[1], rows[~is_pair[rows]]
         rows = rows[stable_order(contexts[rows])]
         pair_of = pair_of[rows]
         contexts, ends, context_weights, odds = smooth(
@@ -137,17 +168,27 @@ class Trie(NamedTuple):
         )
 
     def costs(self, grams: np.ndarray, unigram_costs: np.ndarray) -> np.ndarray:
-        """The cost of each trigram's last word."""
-        costs, width = unigram_costs[ids_of(grams[2])], len(unigram_costs) + len(self.keys) + 1
+        """The cost of each trigram's last word, if no middle word is split."""
+        costs, lacking, lower = self.partial_costs(grams, unigram_costs)
+        return costs + lacking * lower
+
+    def partial_costs(self, grams: np.ndarray, unigram_costs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each trigram's cost so far, whether its bigram is lacking here, and its cost if unseen.
+
+        A lacking bigram's cost is still to be added; another part of a split word may have it.
+        """
+        costs, lacking = np.zeros(grams.shape[1], np.int64), np.ones(grams.shape[1], bool)
+        lower, width = unigram_costs[ids_of(grams[2])], len(unigram_costs) + len(self.keys) + 1
         middles, firsts, words = _local_ids(grams, self.keys, len(unigram_costs))
         rows = stable_order(middles * width + words)
         found, middles, _ = self.middles.find(np.zeros_like(rows), middles[rows])
         rows = rows[found]
-        costs[rows] += self.middles.costs.get(middles)
+        lower[rows] += self.middles.costs.get(middles)
 
         ranks = np.full(len(rows), -1)
         found, nodes, own_ranks = self.bigrams.find(middles, words[rows])
         costs[rows[found]], ranks[found] = self.bigrams.costs.get(nodes), own_ranks
+        lacking[rows[found]] = False
 
         firsts = firsts[rows]
         order = stable_order(middles * width + firsts)
@@ -158,7 +199,7 @@ class Trie(NamedTuple):
         seen = np.flatnonzero(ranks >= 0)
         found, nodes, _ = self.trigrams.find(contexts[seen], ranks[seen])
         costs[rows[seen[found]]] = self.trigrams.costs.get(nodes)
-        return costs
+        return costs, lacking, lower
 
     def save(self, uri: str) -> int:
         """Write the file and return its size. It appears whole, also if a task runs twice."""

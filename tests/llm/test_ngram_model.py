@@ -88,6 +88,14 @@ def test_words_without_an_id_keep_their_own_contexts(spark, word_ids):
     checked_scores(spark, word_ids=word_ids)
 
 
+def test_scores_do_not_depend_on_how_middle_words_are_split(spark):
+    assert checked_scores(spark, shard_tokens=3) == checked_scores(spark)
+
+
+def test_split_words_back_off_to_words_without_an_id(spark):
+    checked_scores(spark, word_ids=150, shard_tokens=40)
+
+
 def test_a_shard_tells_apart_more_words_than_there_are_ids():
     firsts = np.arange(1, 2**ID_BITS + 10) << 32
     grams = np.stack([np.full_like(firsts, 2), firsts, 2 + np.arange(len(firsts)) % 3])

@@ -41,8 +41,8 @@ _CLASSES = len(CHARACTER_CLASSES) + 4
 MAX_LANGUAGES = 256
 
 _MEASURES = """STRUCT<n_words: BIGINT, word_chars: BIGINT, n_symbols: BIGINT, n_dup_lines: BIGINT,
-    n_repeat_words: BIGINT, n_characters: BIGINT, n_terms: BIGINT, reference_lang: STRING,
-    character_distance: DOUBLE, word_distance: DOUBLE>"""
+    n_repeat_words: BIGINT, n_characters: BIGINT, n_terms: BIGINT, n_marks: BIGINT,
+    reference_lang: STRING, character_distance: DOUBLE, word_distance: DOUBLE>"""
 
 
 def _byte_classes() -> np.ndarray:
@@ -140,7 +140,8 @@ def judge(docs: DataFrame, known: list[Reference], limits: Limits = Limits()) ->
 
     `n_words`, `word_chars`, `n_dup_lines` and `n_repeat_words`, which counts the words in repeated
     runs of three, take words between ASCII white space. Too few words or too many repeated ones
-    are `base_failed`. The word histogram takes `n_terms` lower-cased words without punctuation.
+    are `base_failed`. The word histogram takes `n_terms` lower-cased words without punctuation
+    and `n_marks` marks that stand alone; both count towards its length and so towards `min_terms`.
 
     A document is measured against the reference nearest to it, `reference_lang`, so a null or wrong
     label costs it nothing. The word limit widens by what chance alone adds to a short text. A null
@@ -162,8 +163,9 @@ def judge(docs: DataFrame, known: list[Reference], limits: Limits = Limits()) ->
     )
     # A sample of n from k + 1 bins is expected to diverge by k / (8 n ln 2).
     bins = max((len(reference.words) for reference in known), default=0)
-    chance = F.try_divide(F.lit(bins / 8), rows.n_terms * F.ln(F.lit(2)))
-    odd_words = (rows.n_terms >= limits.min_terms) & (
+    sample = rows.n_terms + rows.n_marks
+    chance = F.try_divide(F.lit(bins / 8), sample * F.ln(F.lit(2)))
+    odd_words = (sample >= limits.min_terms) & (
         rows.word_distance**2 - chance > limits.max_word_distance**2
     )
     kept = ~base_failed & ~(odd_characters | odd_words).eqNullSafe(True)
@@ -235,6 +237,7 @@ def _measure(block: Block, known: list[Reference]) -> pa.Array:
         n_repeat_words=_repeated_words(words),
         n_characters=characters.sum(axis=1),
         n_terms=np.diff(terms.bounds),
+        n_marks=marks,
         reference_lang=pa.array([*(own.lang for own in known), None], pa.string()).take(nearest),
         character_distance=pa.array(by_characters, mask=nearest == len(known)),
         word_distance=pa.array(by_words, mask=nearest == len(known)),

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from feedmill.llm.divergence import judge, references
+from feedmill.llm.divergence import Limits, judge, references
 from tests.llm.samples import COMMON, frame, lower_ascii, odd_rows, prose, row, unordered
 
 CLEAN = [row(n, prose(n, 60 + 5 * n, lang), lang) for n, lang in enumerate([*COMMON] * 20)]
@@ -68,6 +68,13 @@ def test_junk_is_far_from_every_language_and_prose_is_not(spark, known):
     assert {r.doc_id: r.reference_lang for r in found if r.kept} == {r[0]: r[2] for r in CLEAN}
 
 
+def test_lone_marks_count_towards_the_length_of_the_word_histogram(spark, known):
+    entries = [word for word in dict.fromkeys(prose("menu", 300).split()) if len(word) > 8]
+    (found,) = judge(frame(spark, [row(1, " | ".join(entries[:30]))]), known).collect()
+    assert (found.n_words, found.n_terms, found.base_failed) == (59, 30, False)
+    assert found.character_distance < Limits().max_character_distance and not found.kept
+
+
 def test_the_word_distance_is_the_jensen_shannon_distance(spark, known):
     def shares(text):
         words = [word if word in COMMON["north"] else None for word in lower_ascii(text).split()]

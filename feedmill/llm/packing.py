@@ -7,10 +7,11 @@ last one needs padding.
 
 After r rounds a queue has given floor(r * quantum) tokens, or all that it has. Every task can
 therefore work out the deficits at any point of the stream, and the partitions together give exactly
-what one scheduler would.
+what one scheduler would. That takes a step per source and piece, so with many sources the quanta
+stay in a table instead, and Spark puts the turns of all queues in order, to the same stream.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +24,12 @@ from feedmill.llm.buckets import Batches
 from feedmill.llm.texts import blocks
 from feedmill.llm.tokens import Encoder
 from feedmill.llm.vectors import bounds_of, owners_of, ranges, runs
+from feedmill.operators.skew import join_summary
 
 _PIECES = """doc_id BIGINT, source STRING, start BIGINT, length BIGINT, doc_tokens BIGINT,
     sequence_id BIGINT, offset BIGINT, ids BINARY"""
+_TURNS = """doc_id BIGINT, source STRING, ahead BIGINT, n BIGINT, round BIGINT, start BIGINT,
+    length BIGINT, text BINARY"""
 
 # Quanta and deficits are counted in this many parts of a token.
 UNIT = 1 << 16
@@ -59,10 +63,10 @@ class Schedule:
         """The round, from 0, in which queues give the tokens with these numbers."""
         return ((tokens + 1) * UNIT - 1) // self.quanta[queues]
 
-    def place(self, queues: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> tuple:
-        """Cut stretches of the queues where other tokens come between theirs in the stream.
+    def turns(self, queues: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> tuple:
+        """Cut stretches of the queues into what they give in each round.
 
-        Returns each piece's stretch, its start in there, its length and its position in the stream.
+        Returns each turn's stretch, its round, and where it begins and ends in its queue.
         """
         opening = self.round_of(queues, firsts)
         turns = np.minimum(self.round_of(queues, firsts + counts - 1) - opening + 1, counts)
@@ -72,6 +76,15 @@ class Schedule:
         rounds = np.maximum(opening[rows] + turn, self.round_of(queues, firsts + turn))
         begins = np.maximum(self.given(queues, rounds), firsts)
         ends = np.minimum(self.given(queues, rounds + 1), firsts + counts[rows])
+        return rows, rounds, begins, ends
+
+    def place(self, queues: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> tuple:
+        """Cut stretches of the queues where other tokens come between theirs in the stream.
+
+        Returns each piece's stretch, its start in there, its length and its position in the stream.
+        """
+        rows, rounds, begins, ends = self.turns(queues, firsts, counts)
+        queues, firsts = queues[rows], firsts[rows]
         positions = begins - self.given(queues, rounds)
         for other in range(len(self.lengths)):
             positions += self.given(other, rounds + (other < queues))
@@ -93,9 +106,9 @@ def pack(
     and its `ids` as little-endian 32-bit integers. Every token is in exactly one piece.
 
     A source's target is its share of all tokens times its entry in `weights`, by default 1. Without
-    weights the mixture holds to the end; otherwise the others go on when a source runs out. The
-    `max_sources` largest sources and those in `weights` have a queue each, and the rest share one.
-    Within a queue, documents are shuffled by `seed`.
+    weights the mixture holds to the end; otherwise the others go on when a source runs out. Every
+    source has a queue of its own, in which documents are shuffled by `seed`. Up to `max_sources`
+    queues are sent to every task; more take another shuffle, which moves no token.
 
     A null or empty text is just the end id, and a null source is the source "". Every row is
     packed, repeated ones and those without an id too. An empty table gives no pieces. Columns other
@@ -108,16 +121,25 @@ def pack(
 
     name = F.coalesce("source", F.lit(""))
     sources = corpus.store(encoded.groupBy(name.alias("name")).agg(F.sum("n").alias("n")))
-    ranked = sources.orderBy(F.col("name").isin(list(weights)).desc(), F.desc("n"), "name")
-    own = dict(sorted(ranked.limit(max_sources + len(weights)).collect()))
+    own = dict(sorted(sources.head(max_sources + 1)))
+    if len(own) > max_sources:
+        queues = _queues(sources, weights, window)
+        queued = join_summary(encoded.withColumn("queue", name), queues, ["queue"])
+        turns = corpus.store(_turns(_in_line(queued), encoder.dtype))
+        return _pieces(_in_stream(turns, window), _as_placed, window, encoder.dtype)
+
     lengths, targets = list(own.values()), [n * weights.get(key, 1) for key, n in own.items()]
-    if rest := (sources.agg(F.sum("n")).first()[0] or 0) - sum(lengths):
-        lengths, targets = [*lengths, rest], [*targets, rest]
     schedule = Schedule.of(lengths, targets, window)
 
-    listed = F.array_position(F.lit(list(own)).cast("array<string>"), name)
-    queued = encoded.withColumn("queue", F.pmod(listed - 1, len(own) + 1))
-    return _pieces(_in_line(queued, lengths), schedule, window, encoder.dtype)
+    def place(batch: pa.RecordBatch) -> tuple:
+        return schedule.place(*(batch[column].to_numpy() for column in ("queue", "ahead", "n")))
+
+    queue = F.array_position(F.lit(list(own)).cast("array<string>"), name) - 1
+    queued = encoded.withColumns(
+        {"queue": queue, "queue_tokens": F.lit(lengths).cast("array<bigint>")[queue]}
+    )
+    lined_up = _in_line(queued).select("doc_id", "source", "queue", "ahead", "n", "text")
+    return _pieces(lined_up, place, window, encoder.dtype)
 
 
 def sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -147,14 +169,20 @@ def _encoded(docs: DataFrame, encoder: Encoder, seed: int) -> DataFrame:
     )
 
 
-def _in_line(queued: DataFrame, lengths: list[int]) -> DataFrame:
-    """Add the number of tokens that are `ahead` of each document in its queue."""
-    slices = (
-        F.lit([min(n // _SLICE_TOKENS + 8, _MAX_SLICES) for n in lengths]).cast("array<bigint>")
-    )
-    rows = queued.withColumn(
-        "slice", F.shiftright(F.shiftright("draw", 32) * slices[queued.queue], 32)
+def _queues(sources: DataFrame, weights: dict[str, float], window: int) -> DataFrame:
+    """Each source as a `queue` with its `queue_tokens`, and its `quantum` as in `Schedule.of`."""
+    given = sources.sparkSession.createDataFrame(
+        [(name, float(weight)) for name, weight in weights.items()], "name STRING, weight DOUBLE"
     )
+    rows, target = sources.join(F.broadcast(given), "name", "left"), F.expr("n * nvl(weight, 1)")
+    quantum = F.ceil(target / rows.agg(F.sum(target)).first()[0] * window * UNIT)
+    return rows.select("name", "n", quantum).toDF("queue", "queue_tokens", "quantum")
+
+
+def _in_line(queued: DataFrame) -> DataFrame:
+    """Add the number of tokens that are `ahead` of each document in its queue."""
+    slices = F.expr(f"least(queue_tokens DIV {_SLICE_TOKENS} + 8, {_MAX_SLICES})")
+    rows = queued.withColumn("slice", F.shiftright(F.shiftright("draw", 32) * slices, 32))
 
     earlier = F.sum("n").over(Window.partitionBy("queue").orderBy("slice")) - F.col("n")
     totals = rows.groupBy("queue", "slice").agg(F.sum("n").alias("n"))
@@ -164,11 +192,52 @@ def _in_line(queued: DataFrame, lengths: list[int]) -> DataFrame:
     return rows.withColumn("ahead", F.col("earlier") + so_far - F.col("n"))
 
 
-def _pieces(lined_up: DataFrame, schedule: Schedule, window: int, dtype: np.dtype) -> DataFrame:
+def _turns(lined_up: DataFrame, dtype: np.dtype) -> DataFrame:
+    """What each document gives in each `round`: `length` ids from `start` on, as `text`."""
+
+    def cut(batches: Batches) -> Batches:
+        for batch, block in blocks(batches):
+            lengths, quanta, ahead, counts = (
+                batch[name].to_numpy() for name in ("queue_tokens", "quantum", "ahead", "n")
+            )
+            own = np.arange(len(block))
+            rows, rounds, begins, ends = Schedule(lengths, quanta).turns(own, ahead, counts)
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(rows) for name in ("doc_id", "source", "ahead", "n")},
+                    "round": rounds,
+                    "start": begins - ahead[rows],
+                    "length": ends - begins,
+                    "text": _binaries(block.data.view(dtype), bounds_of(ends - begins)),
+                }
+            )
+
+    return lined_up.mapInArrow(cut, _TURNS)
+
+
+def _in_stream(turns: DataFrame, window: int) -> DataFrame:
+    """Add each turn's `position` in the stream, which is numbered in slices of whole rounds."""
+    rows = turns.withColumn("slice", F.expr(f"round DIV {_SLICE_TOKENS // window + 1}"))
+    earlier = F.sum("length").over(Window.orderBy("slice")) - F.col("length")
+    totals = rows.groupBy("slice").agg(F.sum("length").alias("length"))
+    rows = rows.join(totals.select("slice", earlier.alias("earlier")), "slice")
+    line = Window.partitionBy("slice").orderBy("round", F.coalesce("source", F.lit("")), "ahead")
+    so_far = F.sum("length").over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.withColumn("position", F.col("earlier") + so_far - F.col("length"))
+
+
+def _as_placed(turns: pa.RecordBatch) -> tuple:
+    columns = (turns[name].to_numpy() for name in ("start", "length", "position"))
+    return np.arange(len(turns)), *columns
+
+
+def _pieces(stretches: DataFrame, place: Callable, window: int, dtype: np.dtype) -> DataFrame:
+    """Cut at the ends of sequences; `place` answers for a batch as `Schedule.place` does."""
+
     def cut(batches: Batches) -> Batches:
         for batch, block in blocks(batches, 1 << 20):
-            queues, ahead, counts = (batch[name].to_numpy() for name in ("queue", "ahead", "n"))
-            rows, starts, lengths, positions = schedule.place(queues, ahead, counts)
+            counts = batch["n"].to_numpy()
+            rows, starts, lengths, positions = place(batch)
             spanned = (positions + lengths - 1) // window - positions // window + 1
             at, sequence = owners_of(bounds_of(spanned)), ranges(positions // window, spanned)
             begins = np.maximum(positions[at], sequence * window)
@@ -186,9 +255,7 @@ def _pieces(lined_up: DataFrame, schedule: Schedule, window: int, dtype: np.dtyp
                 }
             )
 
-    return (
-        lined_up.select("doc_id", "source", "queue", "ahead", "n", "text").mapInArrow(cut, _PIECES)
-    )
+    return stretches.mapInArrow(cut, _PIECES)
 
 
 def _binaries(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:

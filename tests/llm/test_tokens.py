@@ -145,15 +145,35 @@ def test_pieces_hold_every_token_once_and_fill_each_window_to_the_mixture(spark)
     assert joined == b"".join(p.ids for p in pieces) + b"\x07\0\0\0" * (-totals.total() % 256)
 
 
-def test_weights_shift_the_mixture_and_small_sources_share_a_queue(spark):
+def test_weights_shift_the_mixture_of_all_sources(spark):
     rows = [row(n, prose(n % 10, 50), source="abcd"[n // 10]) for n in range(40)]
     encoder = Encoder(spark, tokenizer_file(WORDS), 1)
     pieces = packing.pack(frame(spark, rows), encoder, 64, {"d": 5}, max_sources=1).collect()
     first = Counter({p.source: p.length for p in pieces if p.sequence_id == 0})
-    assert (first["a"], first["d"], first["b"] + first["c"]) == (8, 40, 16)
+    assert (first["a"], first["d"], first["b"], first["c"]) == (8, 40, 8, 8)
     assert sum(p.length for p in pieces) == sum(len(ids_of(WORDS, r[1], 1)) for r in rows)
 
 
+def test_each_of_many_sources_keeps_its_share_of_every_window(spark):
+    rows = [row(n, prose(n, 10 + n % 30), source=f"s{n % 100}") for n in range(200)]
+    docs, encoder = frame(spark, rows + odd_rows()[:8]), Encoder(spark, tokenizer_file(WORDS), 1)
+
+    def stream(**settings):
+        return sorted(
+            (1024 * p.sequence_id + p.offset + n, p.source, p.doc_id, p.start + n, token)
+            for p in packing.pack(docs, encoder, 1024, **settings).collect()
+            for n, token in enumerate(np.frombuffer(p.ids, "<u4").tolist())
+        )
+
+    found = stream()
+    sources = [source for _, source, *_ in found]
+    targets = {source: 1024 * n / len(found) for source, n in Counter(sources).items()}
+    for at in range(0, len(found) - 1024, 1024):
+        window = Counter(sources[at : at + 1024])
+        assert all(abs(window[source] - target) < 12 for source, target in targets.items())
+    assert found == stream(max_sources=200)
+
+
 def test_an_empty_table(spark, tmp_path):
     encoder = Encoder(spark, tokenizer_file(BYTES), 2)
     token_files.write_tokens(frame(spark, []), str(tmp_path), encoder)

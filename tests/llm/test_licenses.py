@@ -25,6 +25,39 @@ def test_each_notice_is_told_from_its_relatives_and_located(spark):
         assert texts[found.doc_id].encode()[match.start : match.end].decode() == notice.upper()
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions
+   and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of
+   conditions and the following disclaimer in the documentation and/or other materials provided
+   with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def test_whole_licence_texts_are_matched_from_end_to_end(spark):
+    clause = (
+        "3. {} be used to endorse or promote products derived from this software without specific "
+        "prior written permission."
+    ).format
+    holder = "Neither the name of the copyright holder nor the names of its contributors may"
+    thirds = ["", clause(holder), clause("The name of the author may not")]
+    rows = [row(n, BSD.format(third)) for n, third in enumerate(thirds)]
+    found = sorted(scan_licenses(frame(spark, rows)).collect())
+    assert [r.licenses for r in found] == [["BSD-2-Clause"], ["BSD-3-Clause"], ["BSD-3-Clause"]]
+    assert [r.matches[0][1:] for r in found[:2]] == [(0, len(r[1]) - 1, 1) for r in rows[:2]]
+    assert all(max(NOTICES[name], key=len).endswith(" SOFTWARE") for name in ("MIT", "ISC"))
+
+
 def pairs(text):
     words = re.findall(r"\w+", text)
     return list(zip(words, words[1:]))

@@ -16,7 +16,8 @@ from feedmill.session import output_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in none of the languages that `lang` names, and those without a letter.
 
-    Where no document is labelled there is nothing to judge by, and all stay.
+    Script and spelling decide, so a close relative of a named language may stay. Where no document
+    is labelled there is nothing to judge by, and all stay.
     """
     model = languages.LanguageModel.fit(docs)
     return languages.keep_identified(docs, model) if model.languages else docs

@@ -168,6 +168,19 @@ class LanguageModel:
         scores[candidates < candidates.any(axis=0)] = -2 * penalty - 1
         return scores
 
+    def familiarity(self, words: _Spelling) -> np.ndarray:
+        """Each text's log odds of being spelled in learned languages rather than an unknown one.
+
+        In the unknown language all trigrams are equally likely. Each word is taken in the language
+        that suits it best, and words in a script that none writes don't count.
+        """
+        best = np.full(len(words.lengths), -np.inf, np.float32)
+        for weights in self.weights:
+            np.maximum(best, np.add.reduceat(weights.take(words.grams), words.letter_starts), best)
+        odds = best + words.lengths * np.log(self.weights.shape[1])
+        odds *= self.writes.any(axis=0)[words.scripts]
+        return np.bincount(owners_of(words.bounds), odds, len(words.bounds) - 1)
+
 
 def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
     """The labels with the greatest sum of `scores` (word by label) less `penalty` per change.
@@ -218,12 +231,16 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 20.0) -> Da
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.3, penalty: float = 20.0
 ) -> DataFrame:
-    """The documents, unchanged, to which `identify` gives a language with at least `min_score`."""
-    score = _verdict(docs, model, penalty)["score"]
+    """The documents, unchanged, to which `identify` gives a language with at least `min_score`.
+
+    That score only compares the learned languages, so a text must also be spelled more like them
+    than like an unknown language. A close relative of a learned language may still pass.
+    """
+    score = _verdict(docs, model, penalty, strict=True)["score"]
     return corpus.spread(docs).where(score >= max(min_score, np.finfo(float).tiny.item()))
 
 
-def _verdict(docs: DataFrame, model: LanguageModel, penalty: float) -> Column:
+def _verdict(docs: DataFrame, model: LanguageModel, penalty: float, strict: bool = False) -> Column:
     if not model.languages:
         weights = np.zeros((1, 1 << _FEATURE_BITS), np.float32)
         model = LanguageModel([UNDETERMINED], weights, np.zeros((1, _SCRIPT_SLOTS), bool))
@@ -234,19 +251,24 @@ def _verdict(docs: DataFrame, model: LanguageModel, penalty: float) -> Column:
         own = LanguageModel(**fields)
         for texts in columns:
             groups = Block.of(texts).split((16 << 20) // max(len(own.languages), 4))
-            yield pa.concat_arrays([_judge(group, own, alphabet, penalty) for _, group in groups])
+            yield pa.concat_arrays(
+                [_judge(group, own, alphabet, penalty, strict) for _, group in groups]
+            )
 
     return F.arrow_udf(judge, _VERDICT)(F.col("text"))
 
 
-def _judge(texts: Block, model: LanguageModel, alphabet: np.ndarray, penalty: float) -> pa.Array:
+def _judge(
+    texts: Block, model: LanguageModel, alphabet: np.ndarray, penalty: float, strict: bool
+) -> pa.Array:
     def spelled() -> Iterator[tuple[np.ndarray, ...]]:
         for _, block in texts.split(BLOCK_BYTES):
             found = _Spelling(block, alphabet)
             scores, counts = model.word_scores(found, penalty).T, np.diff(found.bounds)
-            yield scores, counts, found.starts, found.ends, found.lengths, found.scripts
+            familiar = model.familiarity(found) > 0 if strict else np.ones(len(block), bool)
+            yield familiar, scores, counts, found.starts, found.ends, found.lengths, found.scripts
 
-    scores, counts, starts, ends, lengths, scripts = map(np.concatenate, zip(*spelled()))
+    familiar, scores, counts, starts, ends, lengths, scripts = map(np.concatenate, zip(*spelled()))
     scores, bounds, width = np.ascontiguousarray(scores), bounds_of(counts), len(model.languages)
     labels, owners = viterbi(scores, bounds, penalty), owners_of(bounds)
 
@@ -266,6 +288,6 @@ def _judge(texts: Block, model: LanguageModel, alphabet: np.ndarray, penalty: fl
     found = structs(start=starts[firsts], end=ends[firsts + words - 1], lang=names.take(labels))
     return structs(
         lang_pred=names.take(np.where(counts > 0, main, width)),
-        score=share * posterior,
+        score=familiar * share * posterior,
         spans=lists(owners, len(texts), found),
     )

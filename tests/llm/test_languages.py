@@ -53,6 +53,18 @@ def test_odd_rows(spark, model):
     assert not {1, 9000, 9002, 9003, 2**62} & set(ids)
 
 
+def test_an_unknown_language_in_a_known_script_is_dropped(spark, model):
+    # These sentences are made up for the test.
+    foreign = [
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi nad rzekę, żeby popatrzeć na zachód słońca.",
+        "The weather was fine, so we walked through the woods and watched the birds by the river.",
+    ]
+    own = labelled(range(100, 400), 12) + [row(400, f"{prose(1, 30)} {prose(2, 30, 'south')}")]
+    docs = frame(spark, own + [row(n, text, lang=None) for n, text in enumerate(foreign)])
+    assert all(r.score > 0.3 for r in identify(docs, model).collect())
+    assert {r.doc_id for r in keep_identified(docs, model).collect()} == {r[0] for r in own}
+
+
 def test_empty_tables(spark, model):
     assert identify(frame(spark, []), model).collect() == []
     (found,) = (

@@ -40,8 +40,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share nine tenths of their three-word shingles."""
-    return jaccard.similar_groups(DOCUMENTS.read(spark, data_dir), width=3, threshold=0.9)
+    """Group the documents that share nine tenths of their three-word shingles; count links."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    return jaccard.similar_groups(docs, width=3, threshold=0.9, count_links=True)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm import (
+    collocations,
     corpus,
     decontamination,
     divergence,
@@ -14,7 +15,9 @@ from feedmill.llm import (
     languages,
     licenses,
     packing,
+    periodic,
     repeats,
+    secret_scan,
     shards,
     spans,
     token_files,
@@ -149,3 +152,33 @@ def language_model_scores(
         F.col("unigram_score").alias("base_score"),
         "score",
     )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report where each document repeats itself back to back for twelve words or more."""
+    return periodic.summarize(periodic.find_runs(DOCUMENTS.read(spark, data_dir), min_words=12))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most cohesive phrases of two to four words."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    return collocations.mine(docs, max_words=4, min_count=30, subsumed_percent=80, top=2000)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where each document holds something that looks like a credential, without showing it."""
+    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda own: own["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        places = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(places, ",")
+
+    return secret_scan.find_secrets(DOCUMENTS.read(spark, data_dir)).select(
+        "doc_id",
+        *(F.array_size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from feedmill.llm.vectors import (
     ODD,
@@ -109,21 +110,41 @@ class Block:
         """A copy of the bytes with eight zeros after them."""
         return np.concatenate([self.data, np.zeros(8, np.uint8)])
 
-    def words(self, in_word: Callable = not_space, lower: bool = True) -> Words:
-        """The longest runs of bytes that `in_word` flags; `lower` hashes A to Z as a to z."""
+    def lowered(self) -> np.ndarray:
+        """The `padded` bytes with A to Z as a to z."""
         data = self.padded()
-        if lower:
-            data |= (data - np.uint8(65) < 26).view(np.uint8) * np.uint8(32)
+        data |= (data - np.uint8(65) < 26).view(np.uint8) * np.uint8(32)
+        return data
+
+    def word_edges(self, in_word: Callable = not_space) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and the ends of the longest runs of bytes that `in_word` flags."""
         inside = in_word(self.data)
-        joined = np.zeros(len(inside) + 1, bool)
-        np.logical_and(inside[1:], inside[:-1], out=joined[1:-1])
-        joined[self.bounds] = False
-        starts = np.flatnonzero(inside > joined[:-1])
-        ends = np.flatnonzero(inside > joined[1:]) + 1
-        hashes = hash_pieces(data, starts, ends - starts)
+        linked = np.zeros(len(inside) + 1, bool)
+        np.logical_and(inside[1:], inside[:-1], out=linked[1:-1])
+        linked[self.bounds] = False
+        return np.flatnonzero(inside > linked[:-1]), np.flatnonzero(inside > linked[1:]) + 1
+
+    def words(self, in_word: Callable = not_space, lower: bool = True) -> Words:
+        """The words at `word_edges` with their hashes; `lower` hashes A to Z as a to z."""
+        starts, ends = self.word_edges(in_word)
+        hashes = hash_pieces(self.lowered() if lower else self.padded(), starts, ends - starts)
         return Words(starts, ends, hashes, np.searchsorted(starts, self.bounds))
 
 
+def cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of some ascending pieces of `data` that do not overlap."""
+    edges = np.append(np.column_stack([starts, ends]), len(data)).astype(np.int64, copy=False)
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    with_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
+
+def joined(pieces: pa.LargeBinaryArray, bounds: np.ndarray, between: bytes) -> pa.LargeBinaryArray:
+    """The pieces from each bound up to the next as one value."""
+    separator = pa.scalar(between, pa.large_binary())
+    return pc.binary_join(pa.LargeListArray.from_arrays(bounds, pieces), separator)
+
+
 def blocks(
     batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, Block]]:

@@ -11,11 +11,14 @@ import pytest
 
 from feedmill.llm import queries
 from tests.llm import (
+    test_collocations,
     test_decontamination,
     test_divergence,
     test_jaccard,
     test_ngram_model,
+    test_periodic,
     test_repeats,
+    test_secret_scan,
 )
 from tests.llm.samples import frame, row
 from tests.llm.test_tokens import BYTES, WORDS, ids_of
@@ -111,6 +114,28 @@ def test_language_model_scores(spark, folder, docs):
     assert sum(r.score - r.base_score for r in found if r.held_out) > 0
 
 
+def test_periodic_runs(spark, folder, docs):
+    found = sorted(map(tuple, queries.periodic_runs(spark, folder).collect()))
+    assert found == [test_periodic.brute_force(*doc[:2]) for doc in docs]
+
+
+def test_top_collocations(spark, folder, docs):
+    found = sorted(map(tuple, queries.top_collocations(spark, folder).collect()))
+    assert found and found == test_collocations.brute_force(docs)
+
+
+def test_secret_findings(spark, folder, docs):
+    def expected(doc_id, text):
+        base = ("assign", "access", "hex")
+        places = ["{}:{}:{}".format(*own) for own in test_secret_scan.brute_force(text)]
+        counts = (sum(place.startswith(kind) for place in places) for kind in base)
+        digest = sha256(",".join(place for place in places if place.startswith(base)).encode())
+        return doc_id, *counts, digest, ",".join(places)
+
+    found = sorted(map(tuple, queries.secret_findings(spark, folder).collect()))
+    assert found == [expected(*doc[:2]) for doc in docs]
+
+
 @pytest.mark.parametrize(
     "report, results",
     [
@@ -123,6 +148,8 @@ def test_language_model_scores(spark, folder, docs):
         (queries.license_findings, (False, "", 0)),
         (queries.repeated_strings, (0, 0, 0, sha256(b""))),
         (queries.language_model_scores, (True, 1, 0, 0, 0, 0)),
+        (queries.periodic_runs, (0, None, None, None, None, sha256(b""), sha256(b""))),
+        (queries.secret_findings, (0, 0, 0, sha256(b""), "")),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )

@@ -9,65 +9,68 @@ Two things about VARIANTs shape this module:
   form they were sent in: `1.50` is not `1.5` to the API that issued it. `Json` therefore also
   remembers the source text, and goes back to it for just those values. Whole records are never
   printed from a VARIANT: they are cut out of the source, and changes are spliced into that text.
+
+`json_text` steps in for valid documents that are beyond the limits of Spark's parser.
 """
 
-import secrets
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import cache, cached_property
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions import paths
+from feedmill.functions import json_text, paths
 from feedmill.functions.arrays import as_struct, bind, constant
+from feedmill.functions.json_text import ANY_LENGTH, FOLD_MARK, MARK, STRING_REST, fixed
 from feedmill.functions.numbers import exact_number
 from feedmill.functions.text import to_integer, to_number
 
 _WHITE_SPACE = " \t\r\n"
-_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
-_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_REST})*+)([-+.0-9eE]++)'
-_TOKEN = rf'"{_STRING_REST}|[-0-9][-+.0-9eE]*+|[^"0-9-]++'
-
-# Spark's parser refuses JSON that is nested this deep or has a number this long.
-PARSER_LIMIT = 1000
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{STRING_REST})*+)([-+.0-9eE]++)'
+_NEXT_SHORT_NUMBER = (
+    rf'\G((?:[^"0-9-]++|"{STRING_REST}|-?[0-9]{{19}}[-+.0-9eE]*+)*+)'
+    r"-?[0-9]++(?:([.eE])[-+]?([0-9])[-+0-9eE]*+)?"
+)
+_TOKEN = rf'"{STRING_REST}|[-0-9][-+.0-9eE]*+|[^"0-9-]++'
 
 # One value of valid JSON. Regular expressions cannot recurse, so this nests only so many levels.
 _LEVELS = 48
-_OPENING, _CLOSING = rf'[\[{{](?:[^"\[\]{{}}]++|"{_STRING_REST}|', r")*+[\]}]"
-_VALUE = rf'(?:"{_STRING_REST}|[-+.\w]++|{_OPENING * _LEVELS}(?!){_CLOSING * _LEVELS})'
+_OPENING, _CLOSING = rf'[\[{{](?:[^"\[\]{{}}]++|"{STRING_REST}|', r")*+[\]}]"
+_VALUE = rf'(?:"{STRING_REST}|[-+.\w]++|{_OPENING * _LEVELS}(?!){_CLOSING * _LEVELS})'
 
 # An object's text as pieces: up to a member's colon, its value, and so on, and then the rest.
 # In both patterns, a value that is nested deeper takes all that follows with it.
-_PIECES = rf'(?s)(?<=:)(?:\s*+{_VALUE}|.++)|[^"]*+"{_STRING_REST}\s*+:|.++'
+_PIECES = rf'(?s)(?<=:)(?:\s*+{_VALUE}|.++)|[^"]*+"{STRING_REST}\s*+:|.++'
 _ELEMENTS = rf"(?s)(?:\A\s*+\[|\G\s*+,)\s*+({_VALUE}|[\[{{].++)"
 
-# This marks the end of a text, and numbers that pass through Spark's JSON writer as strings. It is
-# drawn anew by each process, so that no input can hold it.
-_MARK = f"#{secrets.token_urlsafe(9)}"
-
 # One move along a path: through a VARIANT, and through text in which the path is known to exist.
 _MOVE_IN_VALUE = """(node, step) -> coalesce(
     try_element_at(try_cast(node AS MAP<STRING, VARIANT>), step.name),
     get(try_cast(node AS ARRAY<VARIANT>), step.index),
     if(step.name IS NULL AND try_cast(node AS ARRAY<BOOLEAN>) IS NULL, node, NULL))"""
-_MOVE_IN_TEXT = """(node, step) -> coalesce(
-    if(startswith(node, '['), get(from_json(node, 'ARRAY<STRING>'), step.index), NULL),
-    if(step.name IS NULL, node, from_json(node, 'MAP<STRING, STRING>')[step.name]))"""
-
-# The two ends of a walk through text. The first unquotes the marked numbers. The writer has also
-# escaped surrogate pairs, so it escapes everything else and reads the whole as a JSON string.
-_AS_WRITTEN = rf"""node -> if(startswith(node, '{_MARK}'), substr(node, {len(_MARK) + 1}),
-    cast(try_parse_json('"' || regexp_replace(
-        regexp_replace(node, '"{_MARK}([-+.0-9eE]+)"', '$1'),
-        r'(\\)\\|\\(?!uD[89A-F])|"', r'\\$0$1') || '"') AS STRING))"""
+_MOVE_IN_TEXT = f"""(node, step) -> coalesce(
+    if(startswith(node, '['), get(from_json(node, 'ARRAY<STRING>', {ANY_LENGTH}), step.index), NULL),
+    if(step.name IS NULL, node, from_json(node, 'MAP<STRING, STRING>', {ANY_LENGTH})[step.name]))"""
+
+# Numbers pass through a walk as marked strings, which its end unquotes. Spark's JSON writer has
+# also escaped surrogate pairs, so the end escapes all else and reads the whole as a JSON string.
+_AS_WRITTEN = rf"""node -> if(startswith(node, '{MARK}'), substr(node, {len(MARK) + 1}),
+    transform(from_json('["' || regexp_replace(
+        regexp_replace(node, '"{MARK}([-+.0-9eE]+)"|{json_text.NAME_MARKS}', '$1'),
+        r'(\\)\\|\\(?!uD[89A-F])|"', r'\\$0$1') || '"]', 'ARRAY<STRING>', {ANY_LENGTH}),
+        {json_text.UNFOLDING})[0])"""
+
+# The same as a VARIANT whose numbers stay marked. What no VARIANT would keep is folded as a whole.
+_AS_VERBATIM = f"""node -> coalesce(
+    if(contains(node, '{MARK}:') OR contains(node, '{FOLD_MARK}'), cast('{FOLD_MARK}'
+        || hex(transform(array(node), {_AS_WRITTEN})[0]) || '{FOLD_MARK}' AS VARIANT), NULL),
+    try_parse_json(if(startswith(node, '#'), '"' || node || '"', node)))"""
 
 # The JSON type of a scalar, by the first letters of its VARIANT type.
 _SCALAR_KINDS = """map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
     'BOO', 'boolean', 'VOI', 'null')"""
 
-_fixed = cache(F.expr)
-
 
 def parse(text: Column) -> Column:
     """The parsed form of a text for `Json.parsed`; null unless all of it is one JSON value.
@@ -75,9 +78,8 @@ def parse(text: Column) -> Column:
     Spark's parser stops after the first value and ignores the rest. Parsing the text inside an
     array, in front of a known last element, exposes anything that trails it.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
-    is_whole = F.expr(f"pair -> try_variant_get(pair, '$[1]', 'string') = '{_MARK}'")
-    return F.get(F.call_function("filter", F.array(pair), is_whole), 0)
+    pair = json_text.parsed(F.concat(F.lit("["), text, F.lit(f',"{MARK}"]')))
+    return _provided(pair, f"pair -> try_variant_get(pair, '$[1]', 'string') = '{MARK}'")
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,6 +94,7 @@ class Json:
     path: paths.Path = ()
     _start: str = "$"
     _taken: tuple[Column, Column] | None = None
+    _walkable: Column | None = None
     _below: dict[str, "Json"] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
@@ -113,7 +116,8 @@ class Json:
 
         The document that is returned reads those columns, however often it is asked for a path.
         """
-        document, values, types = replace(self), {}, {}
+        document, types = replace(self, _walkable=F.col("_walkable")), {}
+        values = {"_walkable": json_text.walkable(self.source)}
         for number, (path, is_wanted) in enumerate(wanted.items()):
             value, kind = f"_value{number}", f"_type{number}"
             values[value], types[kind] = F.when(is_wanted, self[path].value), _type_of(value)
@@ -137,7 +141,7 @@ class Json:
     @cached_property
     def has_value(self) -> Column:
         """Whether the value is neither missing nor null."""
-        return ~F.is_variant_null(F.coalesce(self.value, _fixed("parse_json('null')")))
+        return ~F.is_variant_null(F.coalesce(self.value, fixed("parse_json('null')")))
 
     @cached_property
     def is_object(self) -> Column:
@@ -152,7 +156,7 @@ class Json:
     @cached_property
     def kind(self) -> Column:
         """`object`, `array`, `string`, `number`, `boolean` or `null`; SQL null if missing."""
-        scalar = F.try_element_at(_fixed(_SCALAR_KINDS), self._type)
+        scalar = F.try_element_at(fixed(_SCALAR_KINDS), self._type)
         return (
             F.when(self.is_object, "object")
             .when(F.isnotnull(self.length), "array")
@@ -243,15 +247,25 @@ class Json:
             )
 
         def split(node: Column) -> Column:
-            return F.when(_is_array(node), _elements(node)).otherwise(F.array(_stripped(node)))
+            lone = F.when(F.isnotnull(node), F.array(_stripped(node)))
+            return F.when(_is_array(node), _elements(node)).otherwise(lone)
 
-        return F.aggregate(paths.as_column(self.path)["steps"], self.source, move, split)
+        def cut(text: Column) -> Column:
+            return F.aggregate(paths.as_column(self.path)["steps"], text, move, split)
+
+        elements = _at_any_depth(self.source, cut, "array<string>")
+        return F.call_function("transform", elements, fixed(json_text.UNFOLDING))
 
     @cached_property
     def verbatim(self) -> Column:
         """The value as a VARIANT whose JSON has its numbers as written once it is `unmarked`."""
-        marked = "node -> try_parse_json(if(startswith(node, '#'), '\"' || node || '\"', node))"
-        return F.coalesce(F.when(self.needs_source, self._from_source(marked)), self.value)
+        return F.coalesce(F.when(self.needs_source, self._from_source(_AS_VERBATIM)), self.value)
+
+    @cached_property
+    def unfolded(self) -> Column:
+        """The value as a VARIANT, parsed only now if it lay too deep to be with its document."""
+        deeper = json_text.parsed(json_text.unfolded(self.string))
+        return F.when(self.string.startswith(FOLD_MARK), deeper).otherwise(self.value)
 
     @cached_property
     def _type(self) -> Column:
@@ -276,7 +290,7 @@ class Json:
             path = paths.as_column(self.path)
             direct = path["direct"]
             start = F.try_variant_get(node, route, "variant")
-            stepwise = F.call_function("aggregate", path["steps"], start, _fixed(_MOVE_IN_VALUE))
+            stepwise = F.call_function("aggregate", path["steps"], start, fixed(_MOVE_IN_VALUE))
             node = F.when(F.isnull(direct), stepwise).otherwise(node)
             return node, F.coalesce(F.concat(constant(route), direct), constant("$"))
         for step in self.path:
@@ -287,20 +301,27 @@ class Json:
         return node, constant(route)
 
     def _from_source(self, finish: str) -> Column:
-        marked = _marked(_stripped(self.source))
+        source = json_text.walkable(self.source) if self._walkable is None else self._walkable
+        marked = _marked(_stripped(source))
         steps = paths.as_column(self.path)["steps"]
-        return F.call_function("aggregate", steps, marked, _fixed(_MOVE_IN_TEXT), _fixed(finish))
+        return F.call_function("aggregate", steps, marked, fixed(_MOVE_IN_TEXT), fixed(finish))
+
+
+def compact(text: Column) -> Column:
+    """Valid JSON other than a string as `Json.text` has it: without layout or needless escapes."""
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    return Json(constant(None), wrapped, (paths.Step(None, 0),))._from_source(_AS_WRITTEN)
 
 
 def skeleton(text: Column) -> Column:
-    """Valid JSON with every string emptied and every number 0, which leaves only its build."""
-    emptied = F.regexp_replace(text, rf'("{_STRING_REST}\s*+:)|("){_STRING_REST}', "$1$2$2")
-    return F.regexp_replace(emptied, _NEXT_NUMBER, r"$1\0")
+    """Valid JSON with its strings emptied and its numbers cut to the least that tells their type."""
+    emptied = F.regexp_replace(text, rf'("{STRING_REST}\s*+:)|("){STRING_REST}', "$1$2$2")
+    return F.regexp_replace(emptied, _NEXT_SHORT_NUMBER, r"$1\0$2$3")
 
 
 def depth(text: Column) -> Column:
     """How many containers of valid JSON lie within each other at most."""
-    brackets = F.regexp_replace(text, rf'"{_STRING_REST}|[^"\[\]{{}}]++', "")
+    brackets = F.regexp_replace(text, rf'"{STRING_REST}|[^"\[\]{{}}]++', "")
 
     def count(seen: Column, bracket: Column) -> Column:
         still_open = seen["open"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
@@ -310,16 +331,9 @@ def depth(text: Column) -> Column:
     return F.aggregate(F.split(brackets, ""), start, count)["most"]
 
 
-def exceeds_parser(text: Column) -> Column:
-    """Whether a text is nested too deep, or has too long a number, to be parsed even if valid."""
-    brackets = F.length(text) - F.length(F.translate(text, "[{", ""))
-    too_deep = F.when(brackets >= PARSER_LIMIT, depth(text) >= PARSER_LIMIT).otherwise(False)
-    return too_deep | text.rlike(f"(?<![0-9])[0-9]{{{PARSER_LIMIT}}}")
-
-
 def unmarked(text: Column) -> Column:
     """JSON that was printed from `Json.verbatim` values, with their numbers restored."""
-    return F.regexp_replace(text, rf'(\\?"){_MARK}([-+.0-9eE]+)\1|{_MARK}', "$2")
+    return F.regexp_replace(json_text.unfolded(text), rf'(\\?"){MARK}([-+.0-9eE]+)\1|{MARK}', "$2")
 
 
 def canonical(text: Column) -> Column:
@@ -335,7 +349,7 @@ def canonical(text: Column) -> Column:
         dot = F.when(point < length, ".").otherwise("")
         plain = F.overlay(padded, dot, F.greatest(point, F.lit(1)) + 1, 0)
         fits = (length <= 38) & point.between(length - 38, 38)
-        other = F.concat(F.lit(f'"{_MARK}'), sign, digits, F.lit("e"), number["point"], F.lit('"'))
+        other = F.concat(F.lit(f'"{MARK}'), sign, digits, F.lit("e"), number["point"], F.lit('"'))
         return F.when(fits, F.concat(sign, plain)).otherwise(other)
 
     def respelled(token: Column) -> Column:
@@ -344,7 +358,7 @@ def canonical(text: Column) -> Column:
 
     may_be_unusual = text.rlike(r"[0-9][eE]|[-.0-9]{39}")
     exact = F.when(may_be_unusual, _map_tokens(text, respelled)).otherwise(text)
-    return F.to_json(F.try_parse_json(exact))
+    return F.to_json(json_text.parsed(exact))
 
 
 def spliced(text: Column, names: Column, replacement: Column) -> Column:
@@ -357,11 +371,6 @@ def spliced(text: Column, names: Column, replacement: Column) -> Column:
     def level(name: Column, node: Column) -> Column:
         return as_struct({"name": name, "pieces": _pieces(node)})
 
-    def descend(levels: Column, name: Column) -> Column:
-        above = F.try_element_at(levels, F.lit(-1))
-        node = F.when(F.isnull(above), text).otherwise(_member(above["pieces"], above["name"]))
-        return F.array_append(levels, level(name, node))
-
     def ascend(child: Column, parent: Column) -> Column:
         def piece(old: Column, at: Column) -> Column:
             padded = F.concat(F.regexp_extract(old, r"\A\s*", 0), _stripped(child))
@@ -369,8 +378,16 @@ def spliced(text: Column, names: Column, replacement: Column) -> Column:
 
         return F.array_join(F.transform(parent["pieces"], piece), "")
 
-    no_levels = F.array().cast("array<struct<name: string, pieces: array<string>>>")
-    return F.aggregate(F.reverse(F.aggregate(names, no_levels, descend)), replacement, ascend)
+    def splice(whole: Column) -> Column:
+        def descend(levels: Column, name: Column) -> Column:
+            above = F.try_element_at(levels, F.lit(-1))
+            inner = _member(above["pieces"], above["name"])
+            return F.array_append(levels, level(name, F.nvl2(above, inner, whole)))
+
+        no_levels = F.array().cast("array<struct<name: string, pieces: array<string>>>")
+        return F.aggregate(F.reverse(F.aggregate(names, no_levels, descend)), replacement, ascend)
+
+    return json_text.unfolded(_at_any_depth(text, splice, "string"))
 
 
 def _type_of(value: Column | str) -> Column:
@@ -388,32 +405,33 @@ def _is_array(text: Column) -> Column:
 
 
 def _marked(text: Column) -> Column:
-    return F.regexp_replace(text, constant(_NEXT_NUMBER), constant(f'$1"{_MARK}$2"'))
+    return F.regexp_replace(text, constant(_NEXT_NUMBER), constant(f'$1"{MARK}$2"'))
+
+
+def _at_any_depth(text: Column, cut: Callable[[Column], Column], result_type: str) -> Column:
+    """`cut` of a text or, where that is null for its depth, of the text folded to `_LEVELS`."""
+
+    def attempt(found: Column, is_second: Column) -> Column:
+        shallow = F.when(is_second, json_text.folded(text, _LEVELS)).otherwise(text)
+        return F.coalesce(found, cut(shallow))
+
+    return F.aggregate(fixed("array(false, true)"), constant(None).cast(result_type), attempt)
 
 
 def _elements(array: Column) -> Column:
-    """The text of each element. Beyond `_LEVELS`, values stay exact but their layout does not."""
+    """The text of each element; null if one is nested beyond `_LEVELS`."""
     found = F.regexp_extract_all(F.concat(array, F.lit("#")), F.lit(_ELEMENTS), 1)
-    parsed = Json(F.try_parse_json(_marked(array))).elements
-    printed = F.transform(parsed, lambda value: unmarked(F.to_json(value)))
-    return bind(
-        found,
-        lambda own: F.when(F.try_element_at(own, F.lit(-1)).endswith("#"), printed).otherwise(own),
-    )
+    return _provided(found, "found -> endswith(try_element_at(found, -1), '#') IS NOT TRUE")
 
 
 def _pieces(members: Column) -> Column:
-    """An object's `_PIECES`. Beyond `_LEVELS`, values stay exact but their layout does not."""
+    """An object's `_PIECES`; null if a member is nested beyond `_LEVELS`."""
+    return _provided(F.regexp_extract_all(members, F.lit(_PIECES), 0), "found -> size(found) % 2 = 1")
 
-    def member(own: Column, index: Column) -> Column:
-        name = F.to_json(own["key"].cast("variant"))
-        lead = F.concat(F.when(index == 0, "{").otherwise(","), name, F.lit(":"))
-        return F.array(lead, unmarked(F.to_json(own["value"])))
 
-    parsed = F.map_entries(Json(F.try_parse_json(_marked(members))).members)
-    printed = F.array_append(F.flatten(F.transform(parsed, member)), "}")
-    found = F.regexp_extract_all(members, F.lit(_PIECES), 0)
-    return bind(found, lambda own: F.when(F.array_size(own) % 2 == 0, printed).otherwise(own))
+def _provided(value: Column, test: str) -> Column:
+    """The value if it passes a SQL lambda, else null."""
+    return F.get(F.call_function("filter", F.array(value), fixed(test)), constant(0))
 
 
 def _is_value_of(pieces: Column, at: Column, name: Column) -> Column:

@@ -16,7 +16,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions import json_values, paths
+from feedmill.functions import json_text, json_values, paths
 from feedmill.functions.arrays import bind
 from feedmill.functions.errors import is_success
 from feedmill.functions.json_values import Json
@@ -43,23 +43,33 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
-    """Each of some wide rows once.
+def without_copies(rows: DataFrame, row_id: str, ids: DataFrame | None = None) -> DataFrame:
+    """Each of some wide rows once. `ids` may give their ids from a narrower table.
 
     The ids tell which rows have copies, and only those are shuffled, unless they are too many to
     list. A table that has to be dealt over the cores anyway loses its copies in that shuffle.
     """
-    if idle_cores(rows):
+    counts = (rows if ids is None else ids).groupBy(row_id).count()
+    if idle_cores(rows) or (repeated := _listed(counts.where("count > 1").select(row_id))) is None:
         return rows.dropDuplicates([row_id])
-    repeated = rows.groupBy(row_id).count().where(F.col("count") > 1).select(row_id)
-    listed = repeated.limit(MAX_LISTED_COPIES + 1).toArrow()
-    if len(listed) > MAX_LISTED_COPIES:
-        return rows.dropDuplicates([row_id])
-    repeated = F.broadcast(rows.sparkSession.createDataFrame(listed))
     single, copied = (rows.join(repeated, row_id, how) for how in ("left_anti", "left_semi"))
     return single.union(copied.dropDuplicates([row_id])).select(*rows.columns)
 
 
+def sifted(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of wide rows to ids, which shuffles no row if the ids can be listed."""
+    listed = None if idle_cores(rows) else _listed(ids)
+    return rows.join(ids if listed is None else listed, ids.columns, how).select(*rows.columns)
+
+
+def _listed(ids: DataFrame) -> DataFrame | None:
+    """Some ids for a broadcast; None if there are too many."""
+    found = ids.limit(MAX_LISTED_COPIES + 1).toArrow()
+    if len(found) > MAX_LISTED_COPIES:
+        return None
+    return F.broadcast(ids.sparkSession.createDataFrame(found))
+
+
 def parse_bodies(responses: DataFrame, configs: DataFrame, how: str = "inner") -> DataFrame:
     """Responses with their API's settings and `document`, which is null unless they are pages."""
     rows = with_config(responses, configs.withColumn("data_path", _data_path()), how)
@@ -146,9 +156,8 @@ def estimated_records() -> Column:
 
 @cache
 def unreadable_reason(column: str) -> Column:
-    """Why the text in a column could not be parsed."""
-    text = F.col(column)
-    return F.when(json_values.exceeds_parser(text), "PARSER_LIMIT").otherwise("DATA_FORMAT")
+    """Why the text in a column could not be parsed: it is no JSON, or too much for one VARIANT."""
+    return F.when(json_text.is_valid(F.col(column)), "PARSER_LIMIT").otherwise("DATA_FORMAT")
 
 
 @cache
@@ -195,17 +204,22 @@ def object_records(records: DataFrame) -> DataFrame:
     return parse_payloads(records).where(payload().is_object)
 
 
-def non_object_records(records: DataFrame) -> DataFrame:
-    """The distinct records that `object_records` leaves out, with a `reason`."""
-    reason = (
+@cache
+def non_object_reason() -> Column:
+    """Why the payload in a row of `parse_payloads` is no JSON object."""
+    return (
         F.when(F.isnull("payload"), "NO_PAYLOAD")
         .when(F.isnull("document"), unreadable_reason("payload"))
         .otherwise("NOT_AN_OBJECT")
     )
+
+
+def non_object_records(records: DataFrame) -> DataFrame:
+    """The distinct records that `object_records` leaves out, with a `reason`."""
     return (
         parse_payloads(records)
         .where(~payload().is_object)
-        .select(*records.columns, reason.alias("reason"))
+        .select(*records.columns, non_object_reason().alias("reason"))
         .dropDuplicates(["record_id"])
     )
 

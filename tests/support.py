@@ -67,6 +67,14 @@ def copy_tables(source, target: Path, **changes: Callable[[pa.Table], pa.Table])
     return target
 
 
+def with_values(rows: pa.Table, **columns: Iterable) -> pa.Table:
+    """A table in which some columns have other values."""
+    for name, values in columns.items():
+        field = rows.schema.field(name)
+        rows = rows.set_column(rows.schema.get_field_index(name), field, pa.array(values, field.type))
+    return rows
+
+
 def run_sql(query: str, data_dir) -> pa.Table:
     """The result of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as database:

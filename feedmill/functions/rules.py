@@ -190,6 +190,26 @@ class Condition:
         return F.coalesce(test, constant(False))
 
 
+@dataclass(frozen=True)
+class ListCondition(Condition):
+    """IN or NOT_IN, where each operand names a list in a table; see `operators.value_lists`.
+
+    Texts compare exactly. Both fail on a missing or null value, and a list without rows is empty.
+    """
+
+    def __post_init__(self):
+        if self.operator not in ("IN", "NOT_IN") or not self.operands:
+            raise ValueError(f"The list test of {self.path} must be IN or NOT_IN some lists.")
+
+    def holds(self, document: Json) -> Column:
+        raise ValueError(f"The test of {self.path} needs its lists, which this job does not take.")
+
+    def holds_for(self, text: Column, holders: Column) -> Column:
+        """Whether a text passes, given the names of the lists that hold it; never null."""
+        is_listed = F.coalesce(F.arrays_overlap(holders, F.lit(list(self.operands))), F.lit(False))
+        return F.isnotnull(text) & (is_listed == (self.operator == "IN"))
+
+
 def _order(value: Json, other: Decimal) -> Column:
     """-1, 0 or 1 as a value is below, at or above a number. Digits break a tie of doubles."""
 
@@ -201,10 +221,14 @@ def _order(value: Json, other: Decimal) -> Column:
 
 
 def passes(conditions: Sequence[Condition], document: Json) -> Column:
-    """Conditions joined from left to right, without precedence. No condition passes everything."""
+    """Whether a record passes the `chained` conditions."""
+    return chained(conditions, [condition.holds(document) for condition in conditions])
+
+
+def chained(conditions: Sequence[Condition], tests: Sequence[Column]) -> Column:
+    """The conditions' tests joined from left to right, without precedence; true if there are none."""
     verdict, with_and = constant(True), True
-    for condition in conditions:
-        test = condition.holds(document)
+    for condition, test in zip(conditions, tests, strict=True):
         verdict, with_and = verdict & test if with_and else verdict | test, condition.and_next
     return verdict
 

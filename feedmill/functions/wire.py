@@ -1,18 +1,22 @@
-"""Avro and Protobuf encoding of flat messages with built-in functions.
+"""Avro and Protobuf encoding of nested messages with built-in functions.
 
 Spark's own `to_avro` and `to_protobuf` need jars that a plain installation lacks, and neither
-reads from schemaless JSON. A value of another type than its field declares counts as absent.
+reads from schemaless JSON. A value of another type than its field declares counts as absent, at
+any depth, and such an element of an array is skipped.
 """
 
 import json
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from feedmill.functions.arrays import bind
 from feedmill.functions.json_values import Json
+from feedmill.functions.paths import Step
 
 Encoder = Callable[[Column], Column]
 
@@ -27,96 +31,155 @@ _PROTOBUF_TYPES = {
 }
 
 
+@dataclass(frozen=True)
+class Array:
+    """The type of an array whose elements have the type `item`."""
+
+    item: "FieldType"
+
+
 @dataclass(frozen=True)
 class Field:
-    """A top-level member and its type: `long`, `double`, `string` or `boolean`."""
+    """A member and its type: `long`, `double`, `string`, `boolean`, an `Array` or a list of fields.
+
+    `repeated` is short for an `Array` of the type.
+    """
 
     name: str
-    type: str
+    type: "FieldType"
     repeated: bool = False
 
-    def read(self, document: Json) -> Column:
-        """The typed value, or for a repeated field the elements that have the type."""
-        value, reader = document[self.name], _READERS[self.type]
-        if not self.repeated:
-            return getattr(value, reader)
-        typed = F.transform(value.elements, lambda item: getattr(Json(item), reader))
-        return F.array_compact(typed)
+    @property
+    def full_type(self) -> "FieldType":
+        """The type, with `repeated` spelled out."""
+        return Array(self.type) if self.repeated else self.type
+
+    def within(self, parent: Json) -> Json:
+        """The member of an object."""
+        return parent.at((Step(self.name),))
+
+
+FieldType = str | Array | Sequence[Field]
+
+
+def field_type(spark_type: DataType) -> FieldType:
+    """The type that a Spark type stands for, so that a schema can be written as DDL."""
+    if isinstance(spark_type, StructType):
+        return [Field(own.name, field_type(own.dataType)) for own in spark_type]
+    if isinstance(spark_type, ArrayType):
+        return Array(field_type(spark_type.elementType))
+    if spark_type.typeName() not in _READERS:
+        raise ValueError(f"A message cannot hold the type {spark_type.simpleString()}.")
+    return spark_type.typeName()
 
 
 @dataclass(frozen=True)
 class AvroMessage:
-    """An Avro record in which every field is a union of null, first, and its type."""
+    """An Avro record in which every field, but no element, is a union of null and its type."""
 
     name: str
     fields: Sequence[Field]
     file_suffix = "avsc"
 
     def schema_text(self) -> str:
-        """The schema that a reader needs."""
+        """The schema that a reader needs. A nested record is named after its path."""
+        return json.dumps(self._declared(self.fields, *_identifiers([self.name])), indent=2)
+
+    def encode(self, document: Json) -> Column:
+        """The binary encoding of an object, without container or schema id."""
+        return self._encoded(self.fields, document)
+
+    def _declared(self, kind: FieldType, path: str) -> object:
+        if isinstance(kind, str):
+            return kind
+        if isinstance(kind, Array):
+            return {"type": "array", "items": self._declared(kind.item, path)}
         fields = [
             {
-                "name": field.name,
-                "type": [
-                    "null",
-                    {"type": "array", "items": field.type} if field.repeated else field.type,
-                ],
+                "name": name,
+                "type": ["null", self._declared(field.full_type, f"{path}.{name}_record")],
                 "default": None,
             }
-            for field in self.fields
+            for name, field in zip(_identifiers([own.name for own in kind]), kind)
         ]
-        return json.dumps({"type": "record", "name": self.name, "fields": fields}, indent=2)
-
-    def encode(self, document: Json) -> Column:
-        """The binary encoding of one record, without container or schema id."""
-        return F.concat(*(self._field(field, field.read(document)) for field in self.fields))
-
-    def _field(self, field: Field, value: Column) -> Column:
-        def present(found: Column) -> Column:
-            if not field.repeated:
-                return _scalar(field.type, found, _zigzag)
-            block = _joined(found, lambda item: _scalar(field.type, item, _zigzag))
-            blocks = F.when(F.size(found) > 0, F.concat(_zigzag(F.size(found)), block))
-            return F.concat(F.coalesce(blocks, F.lit(b"")), F.lit(b"\x00"))
-
-        return bind(
-            value,
-            lambda v: F.when(F.isnull(v), F.lit(b"\x00")).otherwise(
-                F.concat(F.lit(b"\x02"), present(v))
-            ),
-        )
+        return {"type": "record", "name": path, "fields": fields}
+
+    def _encoded(self, kind: FieldType, value: Json) -> Column:
+        """A value's bytes; null unless it has the type."""
+        if isinstance(kind, str):
+            return _typed_scalar(kind, value, _zigzag)
+        zero = F.lit(b"\x00")
+        if isinstance(kind, Array):
+            items = F.transform(value.elements, lambda own: self._encoded(kind.item, Json(own)))
+            return bind(
+                F.array_compact(items),
+                lambda own: F.when(F.array_size(own) == 0, zero).otherwise(
+                    F.concat(_zigzag(F.array_size(own)), _joined(own), zero)
+                ),
+            )
+        fields = (self._encoded(field.full_type, field.within(value)) for field in kind)
+        unions = (F.coalesce(F.concat(F.lit(b"\x02"), own), zero) for own in fields)
+        return F.when(value.is_object, F.concat(F.lit(b""), *unions))
 
 
 @dataclass(frozen=True)
 class ProtobufMessage:
-    """A proto2 message whose optional and repeated fields are numbered from 1."""
+    """A proto2 message whose optional and repeated fields are numbered from 1.
+
+    Protobuf has no arrays of arrays, so an inner one is a message with the single field `items`.
+    """
 
     name: str
     fields: Sequence[Field]
     file_suffix = "proto"
 
     def schema_text(self) -> str:
-        """The schema that a reader needs."""
-        lines = ['syntax = "proto2";', "", f"message {self.name} {{"]
-        for number, field in enumerate(self.fields, 1):
-            label = "repeated" if field.repeated else "optional"
-            lines.append(f"  {label} {_PROTOBUF_TYPES[field.type][0]} {field.name} = {number};")
-        return "\n".join([*lines, "}", ""])
+        """The schema that a reader needs. A nested message is declared within its parent."""
+        declared = self._declared(self.fields, *_identifiers([self.name]))
+        return "\n".join(['syntax = "proto2";', "", *declared, ""])
 
     def encode(self, document: Json) -> Column:
-        """The wire encoding of one message, without framing or schema id."""
-        return F.concat(
-            *(self._field(n, f, f.read(document)) for n, f in enumerate(self.fields, 1))
-        )
-
-    @staticmethod
-    def _field(number: int, field: Field, value: Column) -> Column:
-        tag = _varint(F.lit(number << 3 | _PROTOBUF_TYPES[field.type][1]))
-
-        def tagged(item: Column) -> Column:
-            return F.when(F.isnotnull(item), F.concat(tag, _scalar(field.type, item, _varint)))
-
-        return F.coalesce((_joined if field.repeated else bind)(value, tagged), F.lit(b""))
+        """The wire encoding of an object, without framing or schema id."""
+        return self._body(self.fields, document)
+
+    def _declared(self, fields: Sequence[Field], name: str) -> list[str]:
+        names = [field.name for field in fields]
+        names, lines = _identifiers([*names, *map(str.title, names)]), []
+        for number, (field, own, type_name) in enumerate(zip(fields, names, names[len(fields) :]), 1):
+            kind = field.full_type
+            label, item = ("repeated", kind.item) if isinstance(kind, Array) else ("optional", kind)
+            if isinstance(item, str):
+                type_name = _PROTOBUF_TYPES[item][0]
+            else:
+                inner = [Field("items", item)] if isinstance(item, Array) else item
+                lines += self._declared(inner, type_name)
+            lines.append(f"{label} {type_name} {own} = {number};")
+        return [f"message {name} {{", *(f"  {line}" for line in lines), "}"]
+
+    def _body(self, fields: Sequence[Field], value: Json) -> Column:
+        encoded = (self._field(n, f.full_type, f.within(value)) for n, f in enumerate(fields, 1))
+        return F.concat(F.lit(b""), *encoded)
+
+    def _field(self, number: int, kind: FieldType, value: Json) -> Column:
+        item = kind.item if isinstance(kind, Array) else kind
+        tag = _varint(F.lit(number << 3 | (_PROTOBUF_TYPES[item][1] if isinstance(item, str) else 2)))
+
+        def tagged(own: Json) -> Column:
+            return F.concat(tag, self._payload(item, own))
+
+        if isinstance(kind, Array):
+            return F.coalesce(_joined(value.elements, lambda own: tagged(Json(own))), F.lit(b""))
+        return F.coalesce(tagged(value), F.lit(b""))
+
+    def _payload(self, kind: FieldType, value: Json) -> Column:
+        """What follows a value's tag; null unless it has the type."""
+        if isinstance(kind, str):
+            return _typed_scalar(kind, value, _varint)
+        if isinstance(kind, Array):
+            body = F.when(F.isnotnull(value.length), self._field(1, kind, value))
+        else:
+            body = F.when(value.is_object, self._body(kind, value))
+        return bind(body, lambda own: F.concat(_varint(F.length(own)), own))
 
 
 def encode_cells(cells: Column, as_avro: Column) -> Column:
@@ -141,12 +204,28 @@ def encode_cells(cells: Column, as_avro: Column) -> Column:
     )
 
 
-def _scalar(field_type: str, value: Column, integer_bytes: Encoder) -> Column:
-    if field_type == "string":
+def _identifiers(names: Sequence[str]) -> list[str]:
+    """Distinct names that both formats allow, such as `_odata_etag` for `@odata.etag`."""
+    taken = []
+    for name in names:
+        name = re.sub(r"\W|\A(?=\d|\Z)", "_", name, flags=re.ASCII)
+        while name in taken:
+            name += "_"
+        taken.append(name)
+    return taken
+
+
+def _typed_scalar(kind: str, value: Json, integer_bytes: Encoder) -> Column:
+    found = getattr(value, _READERS[kind])
+    return bind(found, lambda own: F.when(F.isnotnull(own), _scalar(kind, own, integer_bytes)))
+
+
+def _scalar(kind: str, value: Column, integer_bytes: Encoder) -> Column:
+    if kind == "string":
         return F.concat(integer_bytes(F.octet_length(value)), value.cast("binary"))
-    if field_type == "double":
+    if kind == "double":
         return _little_endian(value)
-    if field_type == "boolean":
+    if kind == "boolean":
         return F.when(value, F.lit(b"\x01")).otherwise(F.lit(b"\x00"))
     return integer_bytes(value)
 
@@ -176,5 +255,5 @@ def _little_endian(double: Column) -> Column:
     return F.unhex(swapped)
 
 
-def _joined(items: Column, item_bytes: Encoder) -> Column:
+def _joined(items: Column, item_bytes: Encoder = lambda own: own) -> Column:
     return F.unhex(F.array_join(F.transform(items, lambda item: F.hex(item_bytes(item))), ""))

@@ -4,8 +4,6 @@ A field that is encrypted as a whole becomes a string, so the schema depends on
 The fields are therefore a column of the API, and one expression serves every entity and format.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,8 +54,8 @@ def schema_files(apis: DataFrame) -> dict[str, str]:
     for file, output_format, entity, names, types in bounded_rows(
         shapes.dropna().distinct(), "schema_file"
     ):
-        fields = [wire.Field(*pair) for pair in zip(_identifiers(names), types)]
-        files[file] = FORMATS[output_format](*_identifiers([entity.title()]), fields).schema_text()
+        fields = [wire.Field(*pair) for pair in zip(names, types)]
+        files[file] = FORMATS[output_format](entity.title(), fields).schema_text()
     return files
 
 
@@ -82,7 +80,7 @@ def encoded(messages: DataFrame) -> DataFrame:
     return computed_once(messages, "_protected", json_values.parse(F.col("value"))).select(
         *RECORD_IDENTITY,
         *("api_id", "topic", "output_format", "schema_file", "key", "source_url"),
-        *("requested_at", "processed_at", "receipt"),
+        *("requested_at", "processed_at", "edition", "receipt"),
         F.when(is_odata, F.col("page_offset")).otherwise(offset).alias("source_offset"),
         offset.alias("record_offset"),
         (~is_blank(F.col("encryption_rules"))).alias("has_rules"),
@@ -90,14 +88,3 @@ def encoded(messages: DataFrame) -> DataFrame:
         F.when(F.isnotnull(reason), as_json).alias("record_json"),
         value.alias("value"),
     )
-
-
-def _identifiers(names: list[str]) -> list[str]:
-    """Distinct names that both formats allow, such as `_odata_etag` for `@odata.etag`."""
-    taken = []
-    for name in names:
-        name = re.sub(r"\W|\A(?=\d|\Z)", "_", name, flags=re.ASCII)
-        while name in taken:
-            name += "_"
-        taken.append(name)
-    return taken

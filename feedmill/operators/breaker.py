@@ -12,7 +12,7 @@ from feedmill.functions.errors import is_success, trips_breaker
 from feedmill.operators import machines
 from feedmill.operators.folds import fold
 from feedmill.operators.skew import HotKeys
-from feedmill.operators.timeline import Latest, Previous, Timeline
+from feedmill.operators.timeline import Latest, Previous, Timeline, Total
 from feedmill.operators.traffic import REQUEST_ORDER
 
 FAILURE_THRESHOLD = 5
@@ -93,32 +93,28 @@ def _replayed(
     return fold(timeline, breaker=machines.CircuitBreaker(tuple(inputs), threshold, pause))
 
 
-def current_states(
-    log: DataFrame, earlier: DataFrame | None = None, options: DataFrame | None = None
+def running_states(
+    log: DataFrame, resume_from: DataFrame | None = None, options: DataFrame | None = None
 ) -> DataFrame:
-    """Each API's last row of `replay`, with how often its breaker has opened and blocked.
+    """The rows of `replay` with the `breaker_state`, and how often it has opened and blocked so far.
 
-    `earlier` is this function's result for the requests before those in `log`.
+    `resume_from` holds the last row of each API from an earlier call; those rows are returned too.
     """
-    replayed = replay(log, earlier, options=options)
 
     def so_far(name: str, own_share: Column) -> Column:
-        if earlier is None:
+        if resume_from is None:
             return own_share
         # An earlier row brings the figure up to and including itself.
         return F.when(F.isnull("breaker_state"), own_share).otherwise(F.col(name))
 
     return (
-        replayed.groupBy("api_id")
-        .agg(
-            F.max(F.struct(*REQUEST_ORDER, "at", "outcome", "breaker")).alias("last"),
-            F.sum(so_far("times_opened", has_opened().cast("int"))).alias("times_opened"),
-            F.sum(so_far("blocked_requests", was_blocked().cast("int"))).alias("blocked_requests"),
-            F.max(so_far("opened_at", F.when(has_opened(), F.col("ts")))).alias("opened_at"),
+        _replayed(log, resume_from, FAILURE_THRESHOLD, RECOVERY_SECONDS, options)
+        .running(
+            times_opened=Total(so_far("times_opened", has_opened().cast("int"))),
+            blocked_requests=Total(so_far("blocked_requests", was_blocked().cast("int"))),
+            opened_at=Latest(so_far("opened_at", F.when(has_opened(), F.col("ts")))),
         )
-        .select("*", "last.*")
-        .drop("last")
-        .withColumn("breaker_state", state_name())
+        .rows.withColumn("breaker_state", state_name())
     )
 
 

@@ -101,6 +101,7 @@ def entity_changes(page_rows: DataFrame) -> DataFrame:
         *PAGE_ORDER,
         "record_seq",
         "landed_at",
+        "edition",
         "receipt",
         item.source.alias("record_json"),
         item.at(ID).text.alias("record_key"),

@@ -82,7 +82,9 @@ def misfit_records(checked: DataFrame) -> DataFrame:
     )
 
 
-def dead_letters(failures: DataFrame, key_strategy: str = DEFAULT_KEY_STRATEGY) -> DataFrame:
+def dead_letters(
+    failures: DataFrame, key_strategy: str = DEFAULT_KEY_STRATEGY, *kept: str
+) -> DataFrame:
     """Failures as messages for their connector's dead-letter topic, with credentials masked."""
     if key_strategy not in KEY_STRATEGIES:
         raise ValueError(
@@ -118,6 +120,7 @@ def dead_letters(failures: DataFrame, key_strategy: str = DEFAULT_KEY_STRATEGY)
         truncated(F.col("body")).alias("response_payload"),
         F.unix_millis("requested_at").alias("timestamp_ms"),
         F.coalesce("retry_count", F.lit(0)).alias("retry_count"),
+        *kept,
     ).withColumns(
         {
             "dlq_key": F.concat_ws("_", *key_parts),

@@ -36,6 +36,17 @@ MESSAGE_COLUMNS = (
     "requested_at",
     "processed_at",
 )
+
+# The settings of an API that decide its messages, and those that add OData links to them.
+MESSAGE_SETTINGS = ("topic", "base_url", "api_path", "offset_mode", "data_pointer", "offset_pointer")
+LINK_SETTINGS = (
+    "token_mode",
+    "next_link_field",
+    "delta_link_field",
+    "skip_token_param",
+    "delta_token_param",
+)
+
 DELIVERY = ("api_id", "record_key", "version")
 _QUARANTINE_COLUMNS = (
     "response_id",
@@ -84,14 +95,19 @@ def carries_receipt() -> Column:
 def split_receipts(rows: DataFrame, *columns: Column | str) -> tuple[DataFrame, DataFrame]:
     """Compute the rows made of `with_receipts` once, and return their records and receipts."""
     receipt = F.when(carries_receipt(), F.col("receipt")).alias("receipt")
-    both = materialize(rows.select(*columns, receipt))
+    both = materialize(rows.select(*columns, *_edition(rows), receipt))
     records = both.where(F.isnotnull("record_seq")).drop("receipt")
-    return records, both.where(F.isnotnull("receipt")).select("receipt.*")
+    return records, both.where(F.isnotnull("receipt")).select("receipt.*", *_edition(rows))
 
 
 def quarantined(receipts: DataFrame) -> DataFrame:
     """The rejected responses among some receipts, with a `reason`."""
-    return receipts.where("rejected").select(*_QUARANTINE_COLUMNS)
+    return receipts.where("rejected").select(*_QUARANTINE_COLUMNS, *_edition(receipts))
+
+
+def _edition(rows: DataFrame) -> list[str]:
+    """Where an API's settings have an `edition`, it stays with all that is made under them."""
+    return ["edition"] if "edition" in rows.columns else []
 
 
 def keyed_records(page_rows: DataFrame) -> DataFrame:

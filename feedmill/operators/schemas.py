@@ -1,6 +1,6 @@
 """The shapes of schemaless records: how they drift, what they merge to, and what they violate."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +68,7 @@ def merged_schemas(records: DataFrame, configs: DataFrame) -> DataFrame:
         F.array_distinct(values["field_path"]), lambda path: _typed_path(path, once)
     )
     fields = materialize(
-        computed_once(parse_payloads(skeletons), "values", _all_values(payload()))
+        computed_once(parse_payloads(skeletons), "values", all_values(payload()))
         .select("topic", "count", F.inline(F.concat(values, per_record)))
         .groupBy("topic", "field_path", "json_type")
         .agg(F.sum("count").alias("count"))
@@ -113,7 +113,7 @@ def enforce(
     return checked.select(*records.columns, "bad_fields", (~refused).alias("accepted"))
 
 
-def _all_values(document: Json) -> Column:
+def all_values(document: Json, type_of: Callable[[Json], Column] = lambda own: own.kind) -> Column:
     """The `(field_path, json_type)` of a document and of everything in it, level by level."""
 
     def node(path: Column, value: Column) -> Column:
@@ -132,10 +132,11 @@ def _all_values(document: Json) -> Column:
 
     def descend(walk: Column, _: Column) -> Column:
         level = walk["level"]
-        typed = F.transform(level, lambda n: _typed_path(n["path"], Json(n["value"]).kind))
+        typed = F.transform(level, lambda n: _typed_path(n["path"], type_of(Json(n["value"]))))
+        below = F.flatten(F.transform(level, children))
         deeper = {
             "found": F.concat(walk["found"], typed),
-            "level": F.flatten(F.transform(level, children)),
+            "level": F.transform(below, lambda n: node(n["path"], Json(n["value"]).unfolded)),
         }
         return F.when(F.size(level) > 0, as_struct(deeper)).otherwise(walk)
 

@@ -103,6 +103,16 @@ def window_verdicts(log: DataFrame, configs: DataFrame, states: DataFrame, *kept
     return join_summary(ranked, granted, ["api_id", "window_no"]).withColumns(verdicts)
 
 
+def with_request_states(verdicts: DataFrame) -> DataFrame:
+    """The rows of `window_verdicts` with each limiter's state after the request, not its window."""
+
+    def so_far(state: Column) -> Column:
+        later = F.greatest(state["allowed"] - F.col("rank"), F.lit(0))
+        return state.withField("admitted", state["admitted"] - later)
+
+    return verdicts.withColumns({name: so_far(F.col(name)) for name in WINDOWS})
+
+
 def token_bucket(log: DataFrame, configs: DataFrame) -> DataFrame:
     """A request passes if a token is left; an answer of 429 drains more."""
     allowed = allowed_by("token")

@@ -1,19 +1,20 @@
 """Applying mappings, filters, templates and whole rules to records, in one pass over them."""
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.arrays import as_struct, choose, labels_where
+from feedmill.functions.arrays import as_struct, bind, choose, labels_where
 from feedmill.functions.json_values import Json, unmarked
 from feedmill.functions.numbers import percent
-from feedmill.functions.rules import Condition, Enrichment, Rule, passes
+from feedmill.functions.rules import Condition, Enrichment, FieldMapping, Rule, passes
 from feedmill.functions.templates import Scope, render
 from feedmill.operators.extraction import (
     computed_once,
+    non_object_reason,
     object_records,
     parse_payloads,
     payload,
@@ -23,6 +24,9 @@ from feedmill.operators.timeline import Timeline, position
 from feedmill.session import spread
 from feedmill.sources.rule_tables import StoredMapping
 
+SCREENING_OUTCOMES = ("rejected", "filtered_out", "written")
+COUNTERS = ("records_in", "bytes_in", *SCREENING_OUTCOMES)
+
 # The column of `converted_values` that receives each target type.
 _TYPED_COLUMNS = {
     "int": "long_value",
@@ -46,20 +50,17 @@ def apply_rule(rows: DataFrame, rule: Rule, document: Json, keep: Sequence[str])
     )
 
 
-def apply_entity_rules(records: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+def apply_entity_rules(
+    records: DataFrame, rules: Mapping[str, Rule], lacking_filter: Collection[str] = ()
+) -> DataFrame:
     """Give every distinct record an `outcome`, a JSON `value` and `problems` by its entity's rule.
 
     TRANSFORMED records have the rule's output. UNCHANGED ones, whose rule at most filters, have
     their payload, and FILTERED ones no value. UNREADABLE ones, which are no JSON objects, and
-    REJECTED ones, which have problems, keep their payload for inspection.
+    REJECTED ones, which have problems, keep their payload for inspection. So do the records of
+    entities that are `lacking_filter`, which are set aside as NO_FILTER.
     """
-    parsed, document = _with_paths(
-        parse_payloads(without_copies(records, "record_id")),
-        {
-            entity: [*(m.source for m in rule.mappings), *(test.path for test in rule.conditions)]
-            for entity, rule in rules.items()
-        },
-    )
+    parsed, document = _with_rule_paths(without_copies(records, "record_id"), rules)
     no_problems = Rule().problems(F.lit(None))
 
     def verdict(outcome: str, value: Column, problems: Column = no_problems) -> Column:
@@ -75,14 +76,14 @@ def apply_entity_rules(records: DataFrame, rules: Mapping[str, Rule]) -> DataFra
         results[f"r{i}"] = F.when(wanted, rule.results(document, for_json=True))
         own = F.col(f"_results.r{i}")
         problems = rule.problems(own)
-        options = {"ignoreNullFields": str(rule.sparse), "timeZone": "UTC"}
-        value = unmarked(F.to_json(as_struct(rule.output(own, document)), options))
+        value = _as_json(rule, own, document)
         passed = verdict("TRANSFORMED", value) if rule.mappings or rule.enrichments else unchanged
         verdicts[entity] = (
             F.when(F.isnull(own), verdict("FILTERED", F.lit(None)))
             .when(F.size(problems) > 0, verdict("REJECTED", F.col("payload"), problems))
             .otherwise(passed)
         )
+    verdicts |= dict.fromkeys(lacking_filter, verdict("NO_FILTER", F.col("payload")))
     judged = F.when(~document.is_object, verdict("UNREADABLE", F.col("payload"))).otherwise(
         choose(F.col("entity"), verdicts, unchanged)
     )
@@ -91,6 +92,62 @@ def apply_entity_rules(records: DataFrame, rules: Mapping[str, Rule]) -> DataFra
     )
 
 
+def screen(records: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """Give each record, copies included, an `outcome` by its entity's rule, and its `bytes_in`.
+
+    A record is `rejected`, with a `reason` and its payload as `value`, if it is no JSON object or
+    lacks a required field. Else it is `filtered_out` or `written`, as the rule's nested JSON or, if
+    that maps nothing, unchanged. A value that does not convert is null and stops nothing.
+    """
+    parsed, document = _with_rule_paths(records, rules)
+    entity, as_sent = F.col("entity"), F.col("payload")
+
+    def lacking(rule: Rule) -> Column:
+        required = [own for own in rule.mappings if own.validation.required]
+        return labels_where({own.source: _is_lacking(own, document) for own in required})
+
+    def output(rule: Rule) -> Column:
+        if not (rule.mappings or rule.enrichments):
+            return as_sent
+        return bind(rule.results(document, True), lambda own: _as_json(rule, own, document))
+
+    missing = choose(entity, {name: lacking(rule) for name, rule in rules.items()}, labels_where({}))
+    reason = F.when(~document.is_object, non_object_reason()).when(
+        F.size("missing_fields") > 0, "MISSING_FIELD"
+    )
+    passing = {name: passes(rule.conditions, document) for name, rule in rules.items()}
+    outcome = F.when(F.isnotnull("reason"), "rejected")
+    outcome = outcome.when(choose(entity, passing, F.lit(True)), "written").otherwise("filtered_out")
+    mapped = choose(entity, {name: output(rule) for name, rule in rules.items()}, as_sent)
+    value = choose(F.col("outcome"), {"written": mapped, "rejected": as_sent}, F.lit(None))
+    return (
+        parsed.withColumn("missing_fields", F.when(document.is_object, missing))
+        .withColumn("reason", reason)
+        .withColumn("outcome", outcome)
+        .select(
+            *("record_id", "api_id", "entity", "outcome", "reason", "missing_fields"),
+            value.alias("value"),
+            F.coalesce(F.octet_length(as_sent), F.lit(0)).alias("bytes_in"),
+        )
+    )
+
+
+def screening_counters() -> list[Column]:
+    """The aggregates that count what `screen` made of some records."""
+    return [
+        F.count("*").alias("records_in"),
+        F.coalesce(F.sum("bytes_in"), F.lit(0)).alias("bytes_in"),
+        *(F.count_if(F.col("outcome") == name).alias(name) for name in SCREENING_OUTCOMES),
+    ]
+
+
+def screening_totals(counted: DataFrame) -> DataFrame:
+    """The sums of stored `screening_counters` per API, and the share that was not rejected."""
+    totals = counted.groupBy("api_id").agg(*(F.sum(name).alias(name) for name in COUNTERS))
+    accepted = F.col("records_in") - F.col("rejected")
+    return totals.withColumn("success_pct", percent(accepted, F.col("records_in")))
+
+
 def mapped_texts(records: DataFrame, stored: Sequence[StoredMapping]) -> DataFrame:
     """One row per record and text mapping of its entity, with the outcome and the value."""
     document = payload()
@@ -186,11 +243,7 @@ def rule_coverage(
     document = payload()
 
     def is_lacking(item: StoredMapping) -> Column:
-        found = document[item.mapping.source]
-        return (
-            F.col("entity").eqNullSafe(item.entity)
-            & (~found.has_value | found.string.eqNullSafe(""))
-        )
+        return F.col("entity").eqNullSafe(item.entity) & _is_lacking(item.mapping, document)
 
     required = [item for item in stored if item.mapping.validation.required]
     incomplete = document.is_object & reduce(operator.or_, map(is_lacking, required), F.lit(False))
@@ -217,6 +270,24 @@ def rule_coverage(
     )
 
 
+def _is_lacking(mapping: FieldMapping, document: Json) -> Column:
+    found = document[mapping.source]
+    return ~found.has_value | found.string.eqNullSafe("")
+
+
+def _as_json(rule: Rule, results: Column, document: Json) -> Column:
+    options = {"ignoreNullFields": str(rule.sparse), "timeZone": "UTC"}
+    return unmarked(F.to_json(as_struct(rule.output(results, document)), options))
+
+
+def _with_rule_paths(records: DataFrame, rules: Mapping[str, Rule]) -> tuple[DataFrame, Json]:
+    used = {
+        entity: [*(own.source for own in rule.mappings), *(test.path for test in rule.conditions)]
+        for entity, rule in rules.items()
+    }
+    return _with_paths(parse_payloads(records), used)
+
+
 def _with_paths(parsed: DataFrame, used: Mapping[str, Sequence[str]]) -> tuple[DataFrame, Json]:
     """Look each path up once, in the records of the entities that use it."""
     users = {}

@@ -1,26 +1,33 @@
 """Jobs that reduce repeated deliveries to what has changed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.operators import changes, messages
 from feedmill.operators.extraction import PAGE_ORDER, RECORD_IDENTITY, classify_responses
 from feedmill.operators.paging import odata_apis
+from feedmill.operators.timeline import last_rows
 from feedmill.session import materialize, output_folder, spread
-from feedmill.sinks.tables import DEFAULT_BUCKETS, Buckets, Snapshots, append_new
+from feedmill.sinks.deltas import Deltas
+from feedmill.sinks.tables import publish
 from feedmill.sources.intake import Intake
 from feedmill.sources.replay import DEFAULT_INCREMENTS, increments
 from feedmill.sources.tables import CONFIGS, RECORDS, RESPONSES
 
 
 def record_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Find the records that came again within an hour, and write the others to `kept`."""
+    """Find the records that came again within an hour, and publish the others as `kept`.
+
+    That is a snapshot, because a late delivery may turn a kept record into a duplicate.
+    """
     records = RECORDS.read(spark, data_dir)
     identified = materialize(changes.identities(spread(records)))
     marked = materialize(changes.mark_redeliveries(identified))
     first_deliveries = marked.where(F.isnull("duplicate_of"))
     kept = records.dropDuplicates(["record_id"]).join(first_deliveries, "record_id", "left_semi")
-    append_new(kept, f"{output_folder(spark, output_dir)}/kept", ["record_id"])
+    publish(kept, f"{output_folder(spark, output_dir)}/kept")
     return marked.select("record_id", "api_id", "duplicate_of")
 
 
@@ -34,23 +41,23 @@ def odata_delta_upsert(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_INCREMENTS,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge OData pages, in increments as they landed, into the current state `entities`.
 
     A deletion stays in the table as a row marked `removed`, so that a late page cannot revive its
-    entity. Records without an id go to `quarantine`. The table is hashed into `buckets`, of which
-    an increment rewrites only those that it changes, and a later run reads only new pages.
+    entity. Records without an id go to `quarantine`. The table is kept as `Deltas`, so an increment
+    writes only the entities that it changes and reads none. A later run parses only new pages.
     """
-    run = Intake(spark, data_dir, output_dir)
+    run = Intake(spark, data_dir, output_dir, settings=["offset_mode", "data_pointer"])
     classified = classify_responses(run.responses(), odata_apis(run.configs))
     rows = changes.entity_changes(messages.with_receipts(classified, None))
-    records, receipts = messages.split_receipts(rows, *rows.drop("receipt").columns)
-    entities = Buckets(Snapshots(spark, f"{run.out}/entities"), changes.ENTITY, buckets)
+    records, receipts = messages.split_receipts(rows, *rows.drop("receipt", "edition").columns)
+    newest = partial(last_rows, keys=[*changes.ENTITY, "edition"], order=[*PAGE_ORDER, "record_seq"])
+    entities = Deltas(spark, f"{run.out}/entities", newest)
     with run.settling(receipts, quarantine=False):
         run.append("quarantine", records.where(F.isnull("record_key")), RECORD_IDENTITY)
         for increment in increments(records.where(F.isnotnull("record_key")), "landed_at", batches):
-            entities.upsert(increment, [*PAGE_ORDER, "record_seq"])
-    return entities.read(records).where(~F.col("removed")).select(
+            entities.append(increment)
+    return run.editions.current(entities.read(records.schema)).where(~F.col("removed")).select(
         *changes.ENTITY, "name", "revenue", "response_id", F.col("requested_at").alias("changed_at")
     )

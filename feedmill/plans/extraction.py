@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.headers import mask_headers
 from feedmill.operators import extraction
 from feedmill.session import output_folder
-from feedmill.sinks.tables import append_new
+from feedmill.sinks.editions import Editions
 from feedmill.sources.tables import CONFIGS, RECORDS, RESPONSES
 
 WATCHED_POINTERS = (
@@ -67,21 +67,22 @@ def typed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every response to either `accepted` or `rejects`, and return the outcome of each.
 
-    Credentials in the headers are masked; bodies are kept as they are.
+    Credentials in the headers are masked; bodies are kept as they are. The responses of an API
+    whose data pointer has changed are judged again; see `sinks.editions`.
     """
-    out = output_folder(spark, output_dir)
-    responses = RESPONSES.read(spark, data_dir)
+    out, responses = output_folder(spark, output_dir), RESPONSES.read(spark, data_dir)
+    editions = Editions(CONFIGS.read(spark, data_dir), out, ["data_pointer"])
     classified = (
-        extraction.classify_responses(responses, CONFIGS.read(spark, data_dir), "left")
-        .select(*responses.columns, "outcome", "rejected", "records")
+        extraction.classify_responses(responses, editions.configs, "left")
+        .select(*responses.columns, "outcome", "rejected", "records", "edition")
         .withColumns(
             {name: mask_headers(F.col(name)) for name in ("request_headers", "response_headers")}
         )
     )
-    accepted, rejects = (
-        append_new(
-            classified.where(side).dropDuplicates(["response_id"]), f"{out}/{name}", ["response_id"]
+    identity, sides = ["response_id"], {"accepted": "NOT rejected", "rejects": "rejected"}
+    with editions.taking_effect():
+        accepted, rejects = (
+            editions.append(name, classified.where(side).dropDuplicates(identity), identity)
+            for name, side in sides.items()
         )
-        for name, side in (("accepted", ~F.col("rejected")), ("rejects", F.col("rejected")))
-    )
     return accepted.union(rejects).select("response_id", "api_id", "outcome", "rejected", "records")

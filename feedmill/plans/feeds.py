@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedmill.functions.rules import Condition, Enrichment, FieldMapping, Rule
-from feedmill.functions.wire import AvroMessage, Field, ProtobufMessage
+from feedmill.functions.wire import AvroMessage, Field, ProtobufMessage, field_type
 from feedmill.operators import extraction, messages
 from feedmill.operators.extraction import RECORD_IDENTITY, payload, record
 from feedmill.operators.transform import apply_rule
 from feedmill.session import output_folder
-from feedmill.sinks.tables import append_new, publish, write_text_once
+from feedmill.sinks.editions import Editions
+from feedmill.sinks.tables import append_new, pin, publish, write_text_once
 from feedmill.sources.intake import Intake
 from feedmill.sources.tables import CONFIGS, RECORDS
 
@@ -92,6 +94,11 @@ LEAD_MESSAGE = ProtobufMessage(
     ],
 )
 
+ORDER_SCHEMA = """id BIGINT, status STRING, total_price DOUBLE, gift BOOLEAN,
+    customer STRUCT<id: BIGINT, name: STRING, email: STRING,
+        address: STRUCT<street: STRING, city: STRING>>,
+    lines ARRAY<STRUCT<sku: STRING, quantity: DOUBLE, price: DOUBLE>>"""
+
 
 def order_feed_transform(
     spark: SparkSession,
@@ -104,7 +111,7 @@ def order_feed_transform(
     A value that does not convert is null, and its text is kept in the table's `problems`. Bad
     responses go to `quarantine`, and records that are no objects to `stray_records`.
     """
-    run, item = Intake(spark, data_dir, output_dir, dates), record()
+    run, item = Intake(spark, data_dir, output_dir, dates, ["entity", "data_pointer"]), record()
     apis, keep = run.configs.where(F.col("entity") == "order"), [*RECORD_IDENTITY, "api_id"]
     classified = messages.with_receipts(extraction.classify_responses(run.responses(), apis), None)
     records, receipts = messages.split_receipts(
@@ -173,14 +180,42 @@ def avro_record_sink(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write sensor readings to their topics as Avro messages, with the schema beside them."""
-    return _write_encoded(spark, data_dir, output_dir, "reading", READING_MESSAGE)
+    value = READING_MESSAGE.encode(payload()).alias("value")
+    return _write_encoded(spark, data_dir, output_dir, "reading", [READING_MESSAGE], value)
 
 
 def protobuf_record_sink(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write leads to their topics as Protobuf messages, with the schema beside them."""
-    return _write_encoded(spark, data_dir, output_dir, "lead", LEAD_MESSAGE)
+    value = LEAD_MESSAGE.encode(payload()).alias("value")
+    return _write_encoded(spark, data_dir, output_dir, "lead", [LEAD_MESSAGE], value)
+
+
+def nested_binary_sink(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    entity: str = "order",
+    schema: str = ORDER_SCHEMA,
+) -> DataFrame:
+    """Write orders as Avro and as Protobuf messages that keep their objects and arrays typed.
+
+    `schema` is DDL of BIGINT, DOUBLE, STRING and BOOLEAN in structs and arrays of any depth. `topics`
+    gets a folder per topic and `format`, with both schemas beside it. Payloads that are no objects
+    go to `quarantine`. Returns the two messages of each record side by side.
+    """
+    fields = field_type(StructType.fromDDL(schema))
+    formats = {
+        "avro": AvroMessage(entity.title(), fields),
+        "protobuf": ProtobufMessage(entity.title(), fields),
+    }
+    values = F.array(*(message.encode(payload()) for message in formats.values()))
+    both = F.explode(F.map_from_arrays(F.lit(list(formats)), values)).alias("format", "value")
+    written = _write_encoded(spark, data_dir, output_dir, entity, [*formats.values()], both, "format")
+    return written.groupBy("record_id", "topic").agg(
+        *(F.max(F.when(written.format == n, written.value)).alias(f"{n}_value") for n in formats)
+    )
 
 
 def _records_of(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
@@ -201,16 +236,18 @@ def _write_encoded(
     data_dir: str,
     output_dir: str | None,
     entity: str,
-    message: AvroMessage | ProtobufMessage,
+    declared: Sequence[AvroMessage | ProtobufMessage],
+    encoded: Column,
+    *folders: str,
 ) -> DataFrame:
-    out = output_folder(spark, output_dir)
-    records = _records_of(spark, data_dir, entity)
+    out, records = output_folder(spark, output_dir), _records_of(spark, data_dir, entity)
+    editions = Editions(CONFIGS.read(spark, data_dir), out, ["topic"])
+    pin(spark, out, schemas=declared)
     _quarantine_non_objects(records, out)
-    write_text_once(spark, f"{out}/{message.name}.{message.file_suffix}", message.schema_text())
-    routed = extraction.with_config(
-        records.dropDuplicates(["record_id"]), CONFIGS.read(spark, data_dir)
-    )
-    encoded = extraction.object_records(routed).select(
-        "record_id", "topic", message.encode(payload()).alias("value")
-    )
-    return append_new(encoded, f"{out}/topics", ["record_id"], ["topic"])
+    for message in declared:
+        write_text_once(spark, f"{out}/{message.name}.{message.file_suffix}", message.schema_text())
+    routed = extraction.with_config(extraction.without_copies(records, "record_id"), editions.configs)
+    rows = extraction.object_records(routed).select("record_id", "api_id", "edition", "topic", encoded)
+    with editions.taking_effect():
+        written = editions.append("topics", rows, ["record_id", *folders], ["topic", *folders])
+    return written.drop("api_id", "edition")

@@ -1,9 +1,10 @@
 """Ingest jobs: from landed responses to protected records in one folder per topic.
 
 Every job may be run again on the same or on more input, and parses only the responses that are new.
-`dates` narrows that to a first and a last date of request. The key is the `key` argument or,
-without one, the `FEEDMILL_KEY` environment variable. A run under another key or other encryption
-rules than its output folder was written with fails.
+`dates` narrows that to a first and a last date of request. Where an API's settings have changed, its
+responses are taken in again and supersede its earlier rows; `sinks.editions.read_current` reads the
+tables without those. The key is the `key` argument or, without one, the `FEEDMILL_KEY` environment
+variable. A run under another key or other encryption rules than its folder was written with fails.
 """
 
 from collections.abc import Sequence
@@ -11,10 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.text import trimmed
+from feedmill.functions.text import is_blank, trimmed
 from feedmill.functions.times import utc_date
-from feedmill.keys import key_column
-from feedmill.operators import binary, chaining, failures, messages, offsets, paging, protection
+from feedmill.keys import key_bytes, key_column
+from feedmill.operators import (
+    binary,
+    chaining,
+    corrections,
+    failures,
+    messages,
+    offsets,
+    paging,
+    protection,
+    redrive,
+)
 from feedmill.operators.extraction import (
     PAGE_ORDER,
     RECORD_IDENTITY,
@@ -24,7 +35,8 @@ from feedmill.operators.extraction import (
 )
 from feedmill.operators.messages import MESSAGE_COLUMNS, split_receipts, to_messages, with_receipts
 from feedmill.session import materialize, output_folder
-from feedmill.sinks.tables import append_new, pin, publish, upsert, write_text_once
+from feedmill.sinks.editions import Editions
+from feedmill.sinks.tables import append_new, pin, publish, read_files, write_text_once
 from feedmill.sources.dumps import read_dumps
 from feedmill.sources.intake import Intake
 from feedmill.sources.rule_tables import load_schemas
@@ -60,6 +72,43 @@ def ingest_to_topics(
     )
 
 
+def replay_changed_settings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    key: bytes | None = None,
+    configs: DataFrame | None = None,
+) -> DataFrame:
+    """Ingest all APIs and, where a topic or pointer has changed, correct what was delivered.
+
+    Only the changed APIs are taken in again. `corrections` gets their added, replaced and withdrawn
+    messages under the number of the change, for consumers that have read the old ones. Returns what
+    the latest change did to every message. An API with a blank topic has no messages. `configs`
+    takes the place of the API table, to try other settings or to return to earlier ones.
+    """
+    run, secret = _start(spark, data_dir, output_dir, key, None, configs=configs)
+    rows = to_messages(with_receipts(_classified(run, run.configs, "left"), secret), secret)
+    records, receipts = split_receipts(rows, *MESSAGE_COLUMNS, corrections.fingerprint(secret))
+    records, editions = records.where(~is_blank(F.col("topic"))), run.editions
+    with run.settling(receipts):
+        current = run.append("topics", records, RECORD_IDENTITY, ["topic"])
+        stored = read_files(spark, f"{run.out}/topics", records.schema)
+        due = corrections.corrections(stored, editions.changed_apis())
+        corrected = append_new(
+            due if editions.is_changing else due.limit(0),
+            f"{run.out}/corrections/change={editions.version}",
+            RECORD_IDENTITY,
+        )
+    return corrections.with_change_types(current, corrected).select(
+        *RECORD_IDENTITY,
+        "api_id",
+        "change_type",
+        "topic",
+        F.col("source_offset").alias("record_offset"),
+        messages.opened_key(secret),
+    )
+
+
 def odata_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -71,17 +120,17 @@ def odata_ingest(
 
     Then `offsets` gets each API's last link and its type, even if that page had no records.
     """
-    run, secret = _start(spark, data_dir, output_dir, key, dates)
+    run, secret = _start(spark, data_dir, output_dir, key, dates, *messages.LINK_SETTINGS)
     linked = paging.with_odata_links(_classified(run, paging.odata_apis(run.configs)))
     rows = to_messages(with_receipts(linked, secret, "page_offset", "link_type"), secret)
     offset = F.col("page_offset")
     records, receipts = split_receipts(rows.withColumn("source_offset", offset), *MESSAGE_COLUMNS)
     links = receipts.where(F.col("reason").isin("DATA", "NO_DATA")).select(
-        "api_id", *PAGE_ORDER, offset.alias("offset_value"), "link_type"
+        "api_id", *PAGE_ORDER, offset.alias("offset_value"), "link_type", "edition"
     )
     with run.settling(receipts):
         written = run.append("topics", records, RECORD_IDENTITY, ["topic"])
-        upsert(links, f"{run.out}/offsets", ["api_id"], PAGE_ORDER)
+        run.upsert("offsets", links, PAGE_ORDER)
     return written.select(
         *RECORD_IDENTITY, "api_id", "topic", messages.opened_key(secret), "source_offset", "value"
     )
@@ -98,7 +147,7 @@ def snapshot_incremental_load(
 
     Only after the records are written does `offsets` get each API's last offset among them.
     """
-    run, secret = _start(spark, data_dir, output_dir, key, dates)
+    run, secret = _start(spark, data_dir, output_dir, key, dates, "initial_offset")
     apis = run.configs.where(F.col("offset_mode") == "SNAPSHOT_PAGINATION")
     restored = offsets.with_latest_commit(apis, COMMITS.read(spark, data_dir)).withColumn(
         "stored_offset", F.coalesce("offset_value", "initial_offset")
@@ -110,10 +159,12 @@ def snapshot_incremental_load(
     rows = messages.with_values(rows.where(beyond | messages.carries_receipt()), secret)
     records, receipts = split_receipts(rows, *MESSAGE_COLUMNS, "stored_offset")
     records, order = records.where(beyond), [*PAGE_ORDER, "record_seq"]
-    reached = records.where(offset != "").select("api_id", *order, offset.alias("offset_value"))
+    reached = records.where(offset != "").select(
+        "api_id", *order, offset.alias("offset_value"), "edition"
+    )
     with run.settling(receipts):
         written = run.append("topics", records, RECORD_IDENTITY, ["topic"])
-        upsert(reached, f"{run.out}/offsets", ["api_id"], order)
+        run.upsert("offsets", reached, order)
     return written.select(
         *RECORD_IDENTITY, "api_id", offset.alias("record_offset"), "stored_offset"
     )
@@ -131,15 +182,17 @@ def binary_ingest(
     Each message names its schema, a file in `schemas`. Records that are no objects or whose entity
     declares no fields go to `stray_records`, and bad responses to `quarantine`.
     """
-    run, secret = _start(spark, data_dir, output_dir, key, dates)
-    configs = messages.message_settings(configs_with_options(spark, data_dir))
-    apis = materialize(binary.with_message_fields(configs, RECORD_SCHEMAS.read(spark, data_dir)))
+    configs, declared = configs_with_options(spark, data_dir), RECORD_SCHEMAS.read(spark, data_dir)
+    settings = ("entity", "output_format", *messages.LINK_SETTINGS)
+    run, secret = _start(spark, data_dir, output_dir, key, dates, *settings, configs=configs)
+    pin(spark, run.out, schemas=load_schemas(declared))
+    apis = materialize(binary.with_message_fields(messages.message_settings(run.configs), declared))
     for name, text in binary.schema_files(apis).items():
         write_text_once(spark, f"{run.out}/schemas/{name}", text)
 
     linked = paging.with_odata_links(classify_responses(run.responses(), apis))
     rows = binary.encoded(to_messages(with_receipts(linked, secret), secret))
-    records, receipts = split_receipts(rows, *rows.drop("receipt").columns)
+    records, receipts = split_receipts(rows, *rows.drop("receipt", "edition").columns)
     place, stray = (*RECORD_IDENTITY, "api_id", "requested_at"), F.isnotnull("reason")
 
     def write_strays() -> None:
@@ -166,15 +219,19 @@ def chained_ingest(
 
     A child page waits in `held_pages`, and is tried again by each run, while `parent_values` lacks
     the value that it was requested for. `broken_chains` lists the APIs whose parents are unknown or
-    circular.
+    circular. A child's first parent page is looked up on reading, since an earlier one may yet land.
     """
-    run, secret = _start(spark, data_dir, output_dir, key, dates)
+    configs = materialize(chaining.with_chain_settings(CONFIGS.read(spark, data_dir)))
+    run, secret = _start(
+        spark, data_dir, output_dir, key, dates, *chaining.CHAIN_SETTINGS, configs=configs
+    )
     responses, apis = run.responses(), messages.message_settings(chaining.chained_apis(run.configs))
-    offered = chaining.values_in_pages(responses, run.configs)
-    offered = append_new(offered, f"{run.out}/parent_values", offered.columns)
+    offered = chaining.values_in_pages(responses, configs)
+    offered = run.editions.append(
+        "parent_values", offered.withColumn("api_id", F.col("parent_api_id")), offered.columns
+    )
     responses = chaining.with_parent_page(responses, apis, offered)
     attached = F.isnotnull("parent_response_id")
-    parentage = ("parent_api_id", "parent_value", "parent_response_id")
     ready = F.isnull("parent_api_id") | attached
 
     def report_broken_chains() -> None:
@@ -190,11 +247,13 @@ def chained_ingest(
 
     classified = with_receipts(classify_responses(responses.where(ready), apis), secret)
     records, receipts = split_receipts(
-        to_messages(classified, secret), *MESSAGE_COLUMNS, *parentage
+        to_messages(classified, secret), *MESSAGE_COLUMNS, "parent_api_id", "parent_value"
     )
     with run.settling(receipts, report_broken_chains, hold_pages):
         written = run.append("topics", records, RECORD_IDENTITY, ["topic"])
-    return written.where(attached).select(
+    children = chaining.with_parent_page(written.drop("parent_api_id"), configs, offered)
+    parentage = ("parent_api_id", "parent_value", "parent_response_id")
+    return children.where(attached).select(
         *RECORD_IDENTITY, "api_id", "topic", messages.opened_key(secret), *parentage
     )
 
@@ -211,7 +270,8 @@ def checked_ingest(
     `examined` notes what was decided of each record. The job fails if its other tables do not hold
     exactly those records.
     """
-    run, secret = _start(spark, data_dir, output_dir, key, dates)
+    settings = ("entity", "schema_enforce", "connector_name", "task_no")
+    run, secret = _start(spark, data_dir, output_dir, key, dates, *settings)
     schemas, out = load_schemas(RECORD_SCHEMAS.read(spark, data_dir)), run.out
     pin(spark, out, schemas=schemas)
     classified = with_receipts(_classified(run, run.configs), secret)
@@ -222,8 +282,8 @@ def checked_ingest(
 
     with run.settling(receipts, quarantine=False):
         first = messages.first_deliveries(checked)
-        delivered = append_new(first, f"{out}/topics", messages.DELIVERY, ["topic"])
-        letters = append_new(letters, f"{out}/dead_letters", RECORD_IDENTITY)
+        delivered = run.editions.append("topics", first, messages.DELIVERY, ["topic"])
+        letters = run.editions.append("dead_letters", letters, RECORD_IDENTITY)
         examined = run.append("examined", decisions, RECORD_IDENTITY)
 
     counts = publish(messages.reconcile(examined, delivered, letters, run.configs), f"{out}/counts")
@@ -256,11 +316,14 @@ def dead_letter_export(
     key_strategy: str = failures.DEFAULT_KEY_STRATEGY,
 ) -> DataFrame:
     """Write every failed or unreadable response to `dead_letters`, with its context."""
-    responses, configs = RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir)
-    failed = failures.failed_responses(responses, configs)
-    pin(spark, out := output_folder(spark, output_dir), key_strategy=key_strategy)
-    path = f"{out}/dead_letters"
-    return append_new(failures.dead_letters(failed, key_strategy), path, ["response_id"]).select(
+    settings = ("topic", "connector_name", "task_no")
+    editions = Editions(CONFIGS.read(spark, data_dir), output_folder(spark, output_dir), settings)
+    failed = failures.failed_responses(RESPONSES.read(spark, data_dir), editions.configs)
+    letters = failures.dead_letters(failed, key_strategy, "edition")
+    pin(spark, editions.folder, key_strategy=key_strategy)
+    with editions.taking_effect():
+        written = editions.append("dead_letters", letters, ["response_id"])
+    return written.select(
         "response_id",
         "dlq_topic",
         "dlq_key",
@@ -278,6 +341,23 @@ def dead_letter_export(
     )
 
 
+def dead_letter_redrive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Close the dead letters that a later fetch made good, and plan a new attempt for the others.
+
+    `requests` gets one call per request that is worth retrying, and `parked` the dead letters that
+    need a person. Both are snapshots, so a later run drops whatever has recovered since.
+    """
+    out, outcome = output_folder(spark, output_dir), F.col("outcome")
+    responses, configs = RESPONSES.read(spark, data_dir), CONFIGS.read(spark, data_dir)
+    judged = publish(redrive.judge_dead_letters(responses, configs), f"{out}/outcomes")
+    again = judged.where(outcome == "RETRY").select(*redrive.REQUEST, "response_id", "failures")
+    publish(again, f"{out}/requests")
+    publish(judged.where(outcome == "PARKED").drop("outcome", "recovered_by"), f"{out}/parked")
+    return judged.select("response_id", "api_id", "outcome", "recovered_by", "failures")
+
+
 def land_dumps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the JSON-lines dumps in `data_dir` into a response table that is partitioned by date.
 
@@ -299,10 +379,12 @@ def _start(
     output_dir: str | None,
     key: bytes | None,
     dates: Sequence[str] | None,
+    *more_settings: str,
+    configs: DataFrame | None = None,
 ) -> tuple[Intake, Column]:
-    secret, run = key_column(spark, key), Intake(spark, data_dir, output_dir, dates)
-    run.pin_encryption(key)
-    return run, secret
+    settings = (*messages.MESSAGE_SETTINGS, *more_settings)
+    run = Intake(spark, data_dir, output_dir, dates, settings, configs, key_bytes(key))
+    return run, key_column(spark, key)
 
 
 def _classified(run: Intake, apis: DataFrame, how: str = "inner") -> DataFrame:

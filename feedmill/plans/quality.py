@@ -1,13 +1,14 @@
 """Jobs that check records against limits and schemas, and that find out their schemas."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.rules import Validation
-from feedmill.operators import extraction, quality, schemas
-from feedmill.session import output_folder
+from feedmill.operators import evolution, extraction, quality, schemas
+from feedmill.session import materialize, output_folder, spread
 from feedmill.sinks.tables import append_new, pin, pin_rows, publish
 from feedmill.sources.rule_tables import load_schemas
 from feedmill.sources.tables import CONFIGS, RECORD_SCHEMAS, RECORDS
@@ -71,3 +72,23 @@ def schema_inference(
     """Merge all records of each topic into one nested schema, published by topic as `schemas`."""
     merged = schemas.merged_schemas(RECORDS.read(spark, data_dir), CONFIGS.read(spark, data_dir))
     return publish(merged, f"{output_folder(spark, output_dir)}/schemas", ["topic"])
+
+
+def schema_evolution(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period_minutes: int = 60
+) -> DataFrame:
+    """Version each topic's nested schema hour by hour, and grade each change as breaking or not.
+
+    `schemas` has the paths and types of each distinct schema once, under its `schema_id`. `versions`
+    names the schema of every topic and hour, and says whether it can read the records of the one
+    before. That and `changes` are snapshots, since a late record may alter an earlier hour.
+    """
+    out, records = output_folder(spark, output_dir), spread(RECORDS.read(spark, data_dir))
+    configs, period = CONFIGS.read(spark, data_dir), timedelta(minutes=period_minutes)
+    fields = materialize(evolution.versioned_schemas(records, configs, period))
+    versions = materialize(evolution.versions(fields))
+    identity, named = ["schema_id", "field_path"], fields.join(versions, list(evolution.VERSION))
+    append_new(named.select(*identity, "types").distinct(), f"{out}/schemas", identity)
+    changes = publish(evolution.graded_changes(fields, versions), f"{out}/changes")
+    publish(evolution.with_compatibility(versions, changes), f"{out}/versions")
+    return changes

@@ -1,13 +1,20 @@
 """The streaming jobs. Each catches up with its input table and returns what its sinks then hold.
 
-A job plays the files of its table that its output folder has not seen, in order of time, as
-`batches` increments. The stream is stopped after each, so all that it remembers has to come back
-from its saved progress. With `batches=0` it reads the new files directly instead. Either way a
-later run takes in whatever has landed since, copies and late rows included. For a stream that keeps
-running, call the function in `feedmill.streaming` with an interval.
+A table that is a folder is read where it lies, oldest files first. No batch admits more than
+`max_bytes` of them, unless a single file is larger; by default that is a share of the table which
+makes at least `batches` batches and gives each core at most 256 MB. A table that is a lone file
+cannot be admitted in parts, so it is copied, in order of time, into as many increments. Either way
+the stream is stopped and resumed on the way, so all that it remembers has to come back from its saved
+progress. With `batches=0` nothing is copied and the stream runs through.
+
+A later run takes in whatever has landed since, copies and late rows included. It fails if settings
+that decide the output have changed, because a stream cannot take back what it has appended. For a
+stream that keeps running, call the function in `feedmill.streaming` with an interval.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +22,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.keys import key_bytes, key_column
-from feedmill.operators.messages import opened_key
+from feedmill.operators import transform
+from feedmill.operators.chaining import FEED
+from feedmill.operators.messages import MESSAGE_SETTINGS, opened_key
 from feedmill.operators.protection import RULE_COLUMNS
-from feedmill.session import output_folder
-from feedmill.sinks.tables import Snapshots, pin, pin_rows
+from feedmill.session import output_folder, stored_bytes
+from feedmill.sinks.tables import Snapshots, file_stamp, pin, pin_rows
 from feedmill.sources.replay import DEFAULT_INCREMENTS, arrivals
-from feedmill.sources.tables import COMMITS, CONFIGS, OPTIONS, RECORDS, REQUESTS, RESPONSES, Table
+from feedmill.sources.rule_tables import load_rules
+from feedmill.sources.tables import (
+    COMMITS,
+    CONFIGS,
+    FIELD_MAPPINGS,
+    FILTER_RULES,
+    OPTIONS,
+    RECORDS,
+    REQUESTS,
+    RESPONSES,
+    Table,
+)
 from feedmill.streaming import records, requests, responses
 from feedmill.streaming.batches import StreamRun
 
+MAX_BYTES_PER_CORE = 256 << 20
+
+# The stored filter that each entity's records must pass on a stream.
+STREAM_FILTERS = {"order": "paid", "reading": "mild", "lead": "open_lead"}
+
 
 def stream_ingest_restart(
     spark: SparkSession,
@@ -32,12 +57,13 @@ def stream_ingest_restart(
     progress_dir: str | None = None,
     key: bytes | None = None,
     batches: int = DEFAULT_INCREMENTS,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Ingest responses as a stream that is stopped and resumed, and return the topics' records."""
     configs = CONFIGS.read(spark, data_dir)
-    replay = _Replay(spark, data_dir, output_dir, batches, progress_dir)
+    replay = _Replay(spark, data_dir, output_dir, batches, max_bytes, progress_dir=progress_dir)
     pin(spark, replay.run.output_dir, keys=key_bytes(key))
-    pin_rows(configs.select(RULE_COLUMNS), replay.run.output_dir, "api_id")()
+    replay.pin(configs.select(*RULE_COLUMNS, *MESSAGE_SETTINGS))
     replay.play(
         RESPONSES, "landed_at", lambda stream, run: responses.ingest(stream, configs, run, key)
     )
@@ -54,10 +80,12 @@ def stream_paged_offsets(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_INCREMENTS,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Stream the pages that cursor APIs got since their last commit, and return the offsets."""
     configs, commits = CONFIGS.read(spark, data_dir), COMMITS.read(spark, data_dir)
-    replay = _Replay(spark, data_dir, output_dir, batches)
+    replay = _Replay(spark, data_dir, output_dir, batches, max_bytes)
+    replay.pin(configs.select("api_id", "offset_mode", "next_page_pointer"))
     replay.play(
         RESPONSES,
         "landed_at",
@@ -72,10 +100,12 @@ def stream_dead_letter_split(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_INCREMENTS,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Split a stream of records between their topics and dead-letter topics, each exactly once."""
     configs = CONFIGS.read(spark, data_dir)
-    replay = _Replay(spark, data_dir, output_dir, batches)
+    replay = _Replay(spark, data_dir, output_dir, batches, max_bytes)
+    replay.pin(configs.select("api_id", "topic", "connector_name"))
     replay.play(
         RECORDS, "emitted_at", lambda stream, run: records.split_dead_letters(stream, configs, run)
     )
@@ -85,14 +115,39 @@ def stream_dead_letter_split(
     )
 
 
+def stream_transform(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    progress_dir: str | None = None,
+    filters: Mapping[str, str] = STREAM_FILTERS,
+    batches: int = DEFAULT_INCREMENTS,
+    max_bytes: int | None = None,
+) -> DataFrame:
+    """Map and filter a backlog of records in bounded batches, and return the counters per API.
+
+    `records` gets the written records as nested JSON under `outcome=written`, and quarantines the
+    rejected ones, with payload and reason, under `outcome=rejected`. `filters` names each entity's
+    stored filter; one that is not stored passes nothing.
+    """
+    stored = FIELD_MAPPINGS.read(spark, data_dir), FILTER_RULES.read(spark, data_dir)
+    replay = _Replay(spark, data_dir, output_dir, batches, max_bytes, progress_dir=progress_dir)
+    pin(spark, replay.run.output_dir, rules=(rules := load_rules(*stored, filters)))
+    replay.play(RECORDS, "emitted_at", lambda stream, run: records.transform(stream, rules, run))
+    columns = ", ".join(f"{name} BIGINT" for name in ("api_id", *transform.COUNTERS))
+    return transform.screening_totals(replay.sink("counters", columns))
+
+
 def stream_record_dedup(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_INCREMENTS,
+    max_bytes: int | None = None,
+    lateness_minutes: float = 0,
 ) -> DataFrame:
     """Drop from a stream the records that come again within an hour, and return the others."""
-    replay = _Replay(spark, data_dir, output_dir, batches)
+    replay = _Replay(spark, data_dir, output_dir, batches, max_bytes, lateness_minutes)
     replay.play(RECORDS, "emitted_at", records.drop_redeliveries)
     return replay.sink(
         "kept", "record_id BIGINT, api_id BIGINT, record_key STRING, emitted_at TIMESTAMP"
@@ -104,10 +159,12 @@ def stream_chain_join(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_INCREMENTS,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Hold streamed child records until their parent has come, and return the released ones."""
     configs = CONFIGS.read(spark, data_dir)
-    replay = _Replay(spark, data_dir, output_dir, batches)
+    replay = _Replay(spark, data_dir, output_dir, batches, max_bytes)
+    replay.pin(configs.select("api_id", *FEED))
     replay.play(
         RECORDS, "emitted_at", lambda stream, run: records.release_children(stream, configs, run)
     )
@@ -126,10 +183,13 @@ def stream_throttle(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_INCREMENTS,
+    max_bytes: int | None = None,
+    lateness_minutes: float = 0,
 ) -> DataFrame:
     """Run all four rate limiters over a stream of requests, and return their verdicts."""
     configs = CONFIGS.read(spark, data_dir)
-    replay = _Replay(spark, data_dir, output_dir, batches)
+    replay = _Replay(spark, data_dir, output_dir, batches, max_bytes, lateness_minutes)
+    replay.pin(configs.select("api_id", "rate_per_second", "burst_size", "rate_window_ms"))
     replay.play(
         REQUESTS,
         "ts",
@@ -148,14 +208,19 @@ def stream_breaker(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_INCREMENTS,
+    max_bytes: int | None = None,
     own_breakers: bool = False,
+    lateness_minutes: float = 0,
 ) -> DataFrame:
     """Track each API's circuit breaker over a stream of requests, and return the final states.
 
     With `own_breakers`, each follows its API's options instead of the fleet's defaults.
     """
     options = OPTIONS.read(spark, data_dir) if own_breakers else None
-    replay = _Replay(spark, data_dir, output_dir, batches)
+    replay = _Replay(spark, data_dir, output_dir, batches, max_bytes, lateness_minutes)
+    pin(spark, replay.run.output_dir, own_breakers=own_breakers)
+    if own_breakers:
+        replay.pin(options.select("api_id", "breaker_threshold", "breaker_recovery_ms"))
     start = partial(requests.track_breakers, options=options)
     replay.play(REQUESTS, "ts", start, requests.BREAKER_COLUMNS)
     return replay.state("breakers").select(
@@ -172,9 +237,11 @@ def stream_alert_dedup(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_INCREMENTS,
+    max_bytes: int | None = None,
+    lateness_minutes: float = 0,
 ) -> DataFrame:
     """Raise alerts from a stream of requests, at most one per API and type every 15 minutes."""
-    replay = _Replay(spark, data_dir, output_dir, batches)
+    replay = _Replay(spark, data_dir, output_dir, batches, max_bytes, lateness_minutes)
     replay.play(REQUESTS, "ts", requests.raise_alerts, requests.ALERT_COLUMNS)
     schema = "request_id BIGINT, alert_type STRING, api_id BIGINT, ts TIMESTAMP, severity STRING"
     return replay.sink("alerts", schema).withColumnRenamed("ts", "raised_at")
@@ -185,9 +252,10 @@ def stream_metrics(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_INCREMENTS,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Keep five-minute figures per API over a stream of requests, counting late rows apart."""
-    replay = _Replay(spark, data_dir, output_dir, batches)
+    replay = _Replay(spark, data_dir, output_dir, batches, max_bytes)
     replay.play(REQUESTS, "logged_at", requests.measure, requests.METRIC_COLUMNS)
     return requests.window_totals(spark.read.parquet(f"{replay.run.output_dir}/metrics"))
 
@@ -201,11 +269,17 @@ class _Replay:
         data_dir: str,
         output_dir: str | None,
         batches: int,
+        max_bytes: int | None,
+        lateness_minutes: float = 0,
         progress_dir: str | None = None,
     ):
-        out = output_folder(spark, output_dir)
-        self.spark, self.data_dir, self.batches = spark, data_dir, batches
-        self.run = StreamRun(out, progress_dir or f"{out}/progress")
+        out, lateness = output_folder(spark, output_dir), timedelta(minutes=lateness_minutes)
+        self.spark, self.data_dir, self.batches, self.max_bytes = spark, data_dir, batches, max_bytes
+        self.run = StreamRun(out, progress_dir or f"{out}/progress", lateness=lateness)
+
+    def pin(self, settings: DataFrame) -> None:
+        """Fail if the stream has run under other settings for some API."""
+        pin_rows(settings, self.run.output_dir, "api_id")()
 
     def play(
         self,
@@ -214,16 +288,20 @@ class _Replay:
         start: Callable[[DataFrame, StreamRun], StreamingQuery],
         columns: Sequence[str] = ("*",),
     ) -> None:
-        """Run a stream over the table, in increments ordered `by` a column, until it is through."""
-        if not self.batches:
-            # The braces make a pattern, which a stream accepts for a lone file as well as a folder.
-            own_files = f"{self.data_dir}/{{{table.name}.parquet}}"
-            start(table.stream(self.spark, own_files), self.run).awaitTermination()
-            return
-        inbox = f"{self.run.progress_dir}/inbox"
+        """Run a stream over the table until it is through. A lone file is cut `by` a column."""
         rows = table.read(self.spark, self.data_dir).select(*columns)
-        for _ in arrivals(rows, by, inbox, self.batches):
-            start(table.stream(self.spark, inbox), self.run).awaitTermination()
+        size, cores = max(stored_bytes(rows), 1), self.spark.sparkContext.defaultParallelism
+        limit = self.max_bytes or min(-(-size // max(self.batches, 1)), cores * MAX_BYTES_PER_CORE)
+        if self.batches and (stamp := file_stamp(self.spark, table.path(self.data_dir))):
+            inbox, count = f"{self.run.progress_dir}/inbox", max(self.batches, -(-size // limit))
+            for _ in arrivals(rows, stamp, by, inbox, count):
+                stream = table.stream(self.spark, inbox, self.max_bytes)
+                start(stream, self.run).awaitTermination()
+            return
+        stream = table.follow(self.spark, self.data_dir, limit)
+        first = replace(self.run, max_batches=1 if self.batches else None)
+        if not StreamRun.finish(start(stream, first)):
+            start(stream, self.run).awaitTermination()
 
     def sink(self, name: str, columns: str) -> DataFrame:
         """Some columns of a sink, over all batches."""

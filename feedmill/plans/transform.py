@@ -8,12 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.json_values import Json
-from feedmill.functions.rules import Enrichment, Rule, renaming
+from feedmill.functions.rules import Condition, Enrichment, ListCondition, Rule, renaming
 from feedmill.functions.times import parse_rfc3339
-from feedmill.operators import custom, extraction, schemas, transform
+from feedmill.operators import custom, extraction, schemas, transform, value_lists
 from feedmill.session import output_folder
-from feedmill.sinks.tables import append_new, pin
-from feedmill.sources.rule_tables import DeclaredField, load_filters, load_mappings
+from feedmill.sinks.tables import append_new, pin, publish
+from feedmill.sources.rule_tables import (
+    MISSING_FILTER,
+    DeclaredField,
+    load_filters,
+    load_mappings,
+    load_rules,
+)
 from feedmill.sources.tables import CONFIGS, FIELD_MAPPINGS, FILTER_RULES, RECORDS
 
 ENTITIES = ("order", "reading", "lead", "company", "employee", "account")
@@ -38,6 +44,27 @@ CONTACT_FIELDS = {
     },
 }
 
+# The entity and the path whose texts make up each list of addresses.
+ADDRESS_LISTS = {
+    "buyers": ("order", "customer.email"),
+    "leads": ("lead", "email"),
+    "staff": ("employee", "email"),
+}
+ADDRESS_FILTERS = {
+    "order": {
+        "known_buyer": [
+            ListCondition("customer.email", "IN", ["leads"], and_next=False),
+            ListCondition("customer.email", "IN", ["staff"]),
+        ]
+    },
+    "lead": {
+        "fresh_lead": [
+            ListCondition("email", "NOT_IN", ["buyers"]),
+            ListCondition("email", "NOT_IN", ["staff"]),
+        ]
+    },
+}
+
 ORDER_TEMPLATES = {
     "label": "${upper(currency)}-${id}: ${lower(customer.name)} (${length(notes)})${unknown}",
     "handling": "${if (status == 'paid') {ship} else {hold}}",
@@ -72,25 +99,17 @@ def transform_records(
     """Apply each entity's rule to its records, and write them to `records` by outcome.
 
     An entity's rule is its stored mappings, the stored filter that `filters` names for it, and
-    lineage fields. `rules` registers others, which take precedence. An unknown filter is an error.
+    lineage fields. `rules` registers others, which take precedence. Naming an unknown filter is an
+    error. Where one of the default filters is not stored, no record escapes it: those of its entity
+    are set aside, untransformed, as NO_FILTER.
     """
-    stored = load_mappings(FIELD_MAPPINGS.read(spark, data_dir))
-    conditions = load_filters(FILTER_RULES.read(spark, data_dir))
-    for entity, name in filters.items():
-        # The default names are a suggestion, which a fleet without such filters need not follow.
-        if name not in conditions.get(entity, {}) and filters is not ENTITY_FILTERS:
-            raise ValueError(f"There is no filter {name!r} for the entity {entity!r}.")
-    stored_rules = {
-        entity: Rule(
-            mappings := [item.mapping for item in stored if item.entity == entity],
-            conditions.get(entity, {}).get(filters.get(entity), ()),
-            LINEAGE if mappings else (),
-        )
-        for entity in dict.fromkeys([*(item.entity for item in stored), *filters])
-    }
-    out, rules = output_folder(spark, output_dir), stored_rules | dict(rules or {})
-    pin(spark, out, rules=rules)
-    results = transform.apply_entity_rules(RECORDS.read(spark, data_dir), rules)
+    stored = FIELD_MAPPINGS.read(spark, data_dir), FILTER_RULES.read(spark, data_dir)
+    rules = load_rules(*stored, filters, LINEAGE) | dict(rules or {})
+    lacking = [entity for entity, rule in rules.items() if rule.conditions is MISSING_FILTER]
+    if lacking and filters is not ENTITY_FILTERS:
+        raise ValueError(f"There is no filter {filters[lacking[0]]!r} for the entity {lacking[0]!r}.")
+    pin(spark, out := output_folder(spark, output_dir), rules=rules)
+    results = transform.apply_entity_rules(RECORDS.read(spark, data_dir), rules, lacking)
     return append_new(results, f"{out}/records", ["record_id"], ["outcome"])
 
 
@@ -124,6 +143,26 @@ def filter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform.filter_matches(RECORDS.read(spark, data_dir), filters)
 
 
+def value_list_filter(
+    spark: SparkSession,
+    data_dir: str,
+    filters: Mapping[str, Mapping[str, Sequence[Condition]]] = ADDRESS_FILTERS,
+    lists: DataFrame | str | Mapping[str, Sequence[str]] = ADDRESS_LISTS,
+) -> DataFrame:
+    """List the records that pass filters on membership in value lists of any size.
+
+    `filters` has each entity's named filters, in which a `ListCondition` chains with any other.
+    `lists` is a table of `list_name` and `value`, the path of one, or for each list the entity and
+    the path of the records that fill it. The defaults find orders by known people, and fresh leads.
+    """
+    records = RECORDS.read(spark, data_dir)
+    if isinstance(lists, str):
+        lists = spark.read.parquet(lists)
+    elif isinstance(lists, Mapping):
+        lists = value_lists.lists_in_records(records, lists)
+    return value_lists.list_matches(records, filters, lists)
+
+
 def render_templates(
     spark: SparkSession,
     data_dir: str,
@@ -187,8 +226,9 @@ def custom_record_step(
 ) -> DataFrame:
     """Run a batch processor, a quality rule and a schema provider over all records.
 
-    Writes each record's result to `processed` and returns the totals per API. The defaults compress
-    each payload, ask for a readable update time and declare the fields that all entities share.
+    Publishes each record's result as `processed` and returns the totals per API. That is a snapshot,
+    since no job can tell whether your code has changed. The defaults compress each payload, ask for
+    a readable update time and declare the fields that all entities share.
     The provider is asked for each of `entities`; records of any other have no schema to break.
     """
     records, record = RECORDS.read(spark, data_dir), extraction.payload()
@@ -213,7 +253,7 @@ def custom_record_step(
         )
     )
     return (
-        append_new(results, f"{output_folder(spark, output_dir)}/processed", ["record_id"])
+        publish(results, f"{output_folder(spark, output_dir)}/processed")
         .groupBy("api_id")
         .agg(
             F.count("*").alias("records"),

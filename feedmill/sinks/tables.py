@@ -17,8 +17,6 @@ from pyspark.sql.types import StructType
 
 from feedmill.operators.timeline import last_rows
 
-DEFAULT_BUCKETS = 16
-
 
 def append_new(
     rows: DataFrame,
@@ -75,15 +73,20 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return Snapshots(rows.sparkSession, path).publish(rows, partition_by=partition_by)
 
 
-def upsert(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Publish the last row of each key among the stored and the given ones, and return the table.
+def upsert(
+    rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    valid: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+) -> DataFrame:
+    """Publish the last row of each key among the given and the `valid` stored ones; return them.
 
     `order` decides, not arrival, so a late or repeated row changes nothing.
     """
     stored = Snapshots(rows.sparkSession, path).latest(rows.schema)
-    return publish(
-        last_rows(rows if stored is None else rows.unionByName(stored), keys, order), path
-    )
+    both = rows if stored is None else rows.unionByName(valid(stored))
+    return publish(last_rows(both, keys, order), path)
 
 
 @dataclass(frozen=True)
@@ -97,11 +100,21 @@ class Snapshots:
         """The folders of the complete snapshots, or of those below a version, newest first."""
         return (folder for _, folder in self._complete(lambda v: before is None or v < before))
 
+    def folder(self, version: int) -> str | None:
+        """The folder of one version; None unless it is complete."""
+        system, location = _locate(self.spark, self.path)
+        if not system.exists(location):
+            return None
+        named = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"v{version:010d}-*")
+        names = sorted(item.getPath().getName() for item in system.listStatus(location, named))
+        attempts = (f"{self.path}/{name}" for name in reversed(names))
+        return next((own for own in attempts if exists(self.spark, f"{own}/_SUCCESS")), None)
+
     def latest(
         self, schema: StructType | str | None = None, before: int | None = None
     ) -> DataFrame | None:
         """The newest snapshot, or the newest below version `before`; None if there is none."""
-        folder = next(self.complete(before), None)
+        folder = before and self.folder(before - 1) or next(self.complete(before), None)
         return None if folder is None else read_files(self.spark, folder, schema)
 
     def next_version(self) -> int:
@@ -125,15 +138,13 @@ class Snapshots:
     ) -> DataFrame:
         """Write the given or the next version and return it. An existing version stays as it is."""
         version = self.next_version() if version is None else version
-        folder = next((found for _, found in self._complete(lambda v: v == version)), None)
-        folder = folder or self._write_version(rows, version, partition_by)
+        folder = self.folder(version) or self._write_version(rows, version, partition_by)
         return read_files(self.spark, folder, rows.schema).select(*rows.columns)
 
     @contextmanager
     def lent(self, rows: DataFrame, version: int) -> Iterator[None]:
         """Publish a version for a block. If this call wrote it, it goes once that succeeds."""
-        is_new = next(self._complete(lambda v: v == version), None) is None
-        folder = self._write_version(rows, version, ()) if is_new else None
+        folder = None if self.folder(version) else self._write_version(rows, version, ())
         yield
         if folder is not None:
             system, location = _locate(self.spark, folder)
@@ -151,57 +162,6 @@ class Snapshots:
                 yield int(name[1]), folder
 
 
-@dataclass(frozen=True)
-class Buckets:
-    """A table of current state, hashed by `keys`. Each snapshot holds just the changed buckets."""
-
-    snapshots: Snapshots
-    keys: Sequence[str]
-    count: int
-
-    def __post_init__(self):
-        pin(self.snapshots.spark, self.snapshots.path, buckets=self.count)
-
-    def touched_by(self, rows: DataFrame) -> list[int]:
-        """The buckets that some rows belong to."""
-        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
-
-    def read(
-        self, like: DataFrame, buckets: Sequence[int] | None = None, before: int | None = None
-    ) -> DataFrame:
-        """The rows of some or all buckets, with the columns of `like`, below a version if given."""
-        spark, folders = self.snapshots.spark, []
-        wanted = {f"bucket={n}" for n in (range(self.count) if buckets is None else buckets)}
-        for snapshot in self.snapshots.complete(before):
-            found = wanted & {path.rpartition("/")[2] for path in list_folder(spark, snapshot)}
-            folders += [f"{snapshot}/{name}" for name in sorted(found)]
-            if not (wanted := wanted - found):
-                break
-        if not folders:
-            return like.limit(0)
-        schema = like.withColumn("placeholder", F.lit(True)).schema
-        rows = spark.read.schema(schema).parquet(*folders)
-        return rows.where(F.isnull("placeholder")).select(*like.columns)
-
-    def replace(self, rows: DataFrame, buckets: Sequence[int], version: int | None = None) -> None:
-        """Publish `rows` as all that these buckets now hold."""
-        # A placeholder gives an emptied bucket a folder, which hides its earlier rows.
-        numbers = F.explode(F.lit(list(buckets)).cast("array<bigint>")).alias("bucket")
-        marks = rows.sparkSession.range(1, numPartitions=1).select(numbers)
-        marked = rows.withColumn("bucket", self._bucket()).unionByName(
-            marks.withColumn("placeholder", F.lit(True)), allowMissingColumns=True
-        )
-        self.snapshots.publish(marked.hint("rebalance", "bucket"), version, ["bucket"])
-
-    def upsert(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Keep the last row of each key by `order` among the stored and the given ones."""
-        touched = self.touched_by(rows)
-        self.replace(last_rows(rows.union(self.read(rows, touched)), self.keys, order), touched)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), self.count)
-
-
 def read_files(
     spark: SparkSession, path: str, schema: StructType | str | None, file_format: str = "parquet"
 ) -> DataFrame:
@@ -215,6 +175,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_stamp(spark: SparkSession, path: str) -> list[int] | None:
+    """The size of a file and the time of its last change; None for a folder."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return None if status.isDirectory() else [status.getLen(), status.getModificationTime()]
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The paths directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, path)

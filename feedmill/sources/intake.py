@@ -1,20 +1,20 @@
-"""Taking in each landed response once, however often a job runs."""
+"""Taking in each landed response once under its API's settings, however often a job runs."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.keys import key_bytes
-from feedmill.operators.extraction import without_copies
-from feedmill.operators.messages import quarantined
+from feedmill.operators.extraction import sifted, without_copies
+from feedmill.operators.messages import MESSAGE_SETTINGS, quarantined
 from feedmill.operators.protection import RULE_COLUMNS
 from feedmill.session import alongside, output_folder
-from feedmill.sinks.tables import append_new, exists, pin, pin_rows, read_files
+from feedmill.sinks.editions import Editions
+from feedmill.sinks.tables import exists, pin, pin_rows, read_files, upsert
 from feedmill.sources.tables import CONFIGS, RESPONSES
 
-_LEDGER = "response_id BIGINT, requested_at TIMESTAMP"
+_LEDGER = "response_id BIGINT, api_id BIGINT, requested_at TIMESTAMP, edition BIGINT"
 _DAY_SECONDS = 86_400
 
 
@@ -22,8 +22,15 @@ class Intake:
     """One run of a job over the responses that its output folder has not seen.
 
     The table `ledger` lists the responses that are done with, so that no body is parsed again. It
-    is written last, and a run that dies before is completed by the next. `dates` gives the first
-    and the last UTC date of request to look at, which prunes both the responses and the ledger.
+    is written last, and a run that dies before is completed by the next. An entry holds only for the
+    `settings` that its API had: once one of those columns changes, the API's responses are taken in
+    again and supersede its rows, so the tables read as after a fresh run. See `Editions`.
+
+    `dates` gives the first and the last UTC date of request to look at, which prunes both the
+    responses and the ledger. An API whose settings have changed is redone for all dates even so.
+
+    With a `key`, the run fails if the folder was written under another or under other encryption
+    rules, because superseding the rows would leave their files readable.
     """
 
     def __init__(
@@ -32,45 +39,47 @@ class Intake:
         data_dir: str,
         output_dir: str | None,
         dates: Sequence[str] | None = None,
+        settings: Sequence[str] = MESSAGE_SETTINGS,
+        configs: DataFrame | None = None,
+        key: bytes | None = None,
     ):
         self.spark, self.out = spark, output_folder(spark, output_dir)
-        self.configs = CONFIGS.read(spark, data_dir)
-        self._resumed, self._period, self._side_writes = exists(spark, self.out), None, []
-
-        landed, wanted = RESPONSES.read(spark, data_dir), F.lit(True)
+        configs = CONFIGS.read(spark, data_dir) if configs is None else configs
+        self._period, self._side_writes = None, []
+        if key is not None:
+            self._side_writes.append(pin_rows(configs.select(RULE_COLUMNS), self.out, "api_id"))
+        self.editions = Editions(configs, self.out, settings)
+        self.configs = self.editions.configs
+        if key is not None:
+            pin(spark, self.out, keys=key)
+
+        self._landed = landed = RESPONSES.read(spark, data_dir)
+        self._seen = None
+        if exists(spark, ledger := f"{self.out}/ledger"):
+            self._seen = self.editions.current(read_files(spark, ledger, _LEDGER))
         if dates is not None:
-            first, last = (F.lit(date).cast("date") for date in dates)
-            start, end = (
-                F.unix_date(day).cast("bigint") * _DAY_SECONDS for day in (first, last + 1)
-            )
-            moment = F.col("requested_at")
-            wanted = (moment >= F.timestamp_seconds(start)) & (moment < F.timestamp_seconds(end))
-            if "request_date" in landed.columns:
-                landed = landed.where(F.col("request_date").between(first, last))
-        self._unseen = landed.where(wanted)
-        if exists(spark, f"{self.out}/ledger"):
-            seen = read_files(spark, f"{self.out}/ledger", _LEDGER).where(wanted)
-            self._unseen = self._unseen.join(seen, "response_id", "left_anti")
+            self._landed = landed.where(_requested_on(landed, dates))
+            if self.editions.is_changing:
+                redone = self.editions.changed_apis().where(F.isnotnull("previous_edition"))
+                others = landed.where(~_requested_on(landed, dates))
+                self._landed = self._landed.unionByName(others.join(redone, "api_id", "left_semi"))
+            elif self._seen is not None:
+                self._seen = self._seen.where(_requested_on(self._seen, dates))
 
     def responses(self) -> DataFrame:
-        """The new responses, each once."""
-        return without_copies(self._unseen, "response_id")
-
-    def pin_encryption(self, key: bytes | None) -> None:
-        """Fail if the folder was written under another key, or other rules for some API."""
-        pin(self.spark, self.out, keys=key_bytes(key))
-        self._side_writes.append(pin_rows(self.configs.select(RULE_COLUMNS), self.out, "api_id"))
+        """The responses to take in, each once."""
+        rows = self._landed
+        if self._seen is not None:
+            new_ids = rows.select("response_id").join(self._seen, "response_id", "left_anti")
+            rows = sifted(rows, new_ids, "left_semi")
+        return without_copies(rows, "response_id")
 
     @contextmanager
     def settling(
         self, receipts: DataFrame, *side_writes: Callable[[], object], quarantine: bool = True
     ) -> Iterator[None]:
-        """Quarantine the rejected responses during the block, and enter all in the ledger after it.
-
-        Those of unconfigured APIs are not entered, so that they are taken in once their API is
-        known.
-        """
-        if self._resumed:
+        """Quarantine the rejected responses during the block, and enter all in the ledger after."""
+        if not self.editions.is_first:
             micros = F.unix_micros("requested_at")
             edges = receipts.agg(F.min(micros), F.max(micros)).first()
             self._period = F.col("requested_at").between(
@@ -81,13 +90,30 @@ class Intake:
             if quarantine:
                 self.append("quarantine", quarantined(receipts), ["response_id"])
 
-        with alongside(self.spark, write_quarantine, *self._side_writes, *side_writes):
-            yield
-        done = receipts.where(F.col("reason") != "UNCONFIGURED")
-        self.append("ledger", done.select("response_id", "requested_at"), ["response_id"])
+        with self.editions.taking_effect():
+            with alongside(self.spark, write_quarantine, *self._side_writes, *side_writes):
+                yield
+            done = receipts.select("response_id", "api_id", "requested_at", "edition")
+            self.append("ledger", done, ["response_id"])
 
     def append(
         self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """While settling, add rows that have `requested_at` to a table, and return it."""
-        return append_new(rows, f"{self.out}/{table}", keys, partition_by, within=self._period)
+        """While settling, add rows that have `requested_at` to a table; return its current rows."""
+        return self.editions.append(table, rows, keys, partition_by, self._period)
+
+    def upsert(self, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """While settling, publish each API's last row among the current and the given ones."""
+        return upsert(rows, f"{self.out}/{table}", ["api_id"], order, self.editions.current)
+
+
+def _requested_on(rows: DataFrame, dates: Sequence[str]) -> Column:
+    first, last = (F.lit(date).cast("date") for date in dates)
+    start, end = (
+        F.timestamp_seconds(F.unix_date(day).cast("bigint") * _DAY_SECONDS)
+        for day in (first, last + 1)
+    )
+    within = (F.col("requested_at") >= start) & (F.col("requested_at") < end)
+    if "request_date" in rows.columns:
+        within &= F.col("request_date").between(first, last)
+    return within

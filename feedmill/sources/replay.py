@@ -2,7 +2,7 @@
 
 import itertools
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,33 +21,24 @@ def increments(rows: DataFrame, by: str, count: int = DEFAULT_INCREMENTS) -> lis
 
 
 def arrivals(
-    rows: DataFrame, by: str, inbox: str, count: int = DEFAULT_INCREMENTS
+    rows: DataFrame, stamp: list[int], by: str, inbox: str, count: int = DEFAULT_INCREMENTS
 ) -> Iterator[int]:
-    """Play a table's files that `inbox` has not had, pausing after each increment for a stream.
+    """Play the rows of a lone file into `inbox`, pausing after each increment for a stream.
 
-    A play is planned first: its files and its borders, which are estimates, are stored. One that is
-    started again so writes just the increments that are missing, without a gap. A file that has
-    changed counts as new. An increment that was written here is removed once it has been read.
+    A play is planned first: the file's `stamp` and the borders, which are estimates, are stored.
+    One that is started again so writes just the increments that are missing, without a gap. A file
+    that has changed is played anew. An increment that was written here is removed once it is read.
     """
     spark, inbox_files = rows.sparkSession, Snapshots(rows.sparkSession, inbox)
-    file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
-    unplayed = {own for (own,) in rows.selectExpr(file).distinct().collect()}
-    numbers = itertools.count()
-
-    def rows_of(files: Collection[int]) -> DataFrame:
-        return rows.where(f"{file} IN ({', '.join(map(str, files)) or 'NULL'})")
-
+    numbers, plan = itertools.count(), {}
     for play in itertools.count():
         if not exists(spark, plan_file := f"{inbox}/_play-{play}.json"):
-            if play and not unplayed:
+            if plan.get("stamp") == stamp:
                 return
-            plan = {"files": sorted(unplayed), "borders": _borders(rows_of(unplayed), by, count)}
+            plan = {"stamp": stamp, "borders": _borders(rows, by, count)}
             write_text_once(spark, plan_file, json.dumps(plan))
         plan = json.loads(read_text(spark, plan_file))
-        unplayed -= set(plan["files"])
-        for increment, number in zip(
-            _between(rows_of(plan["files"]), by, plan["borders"]), numbers
-        ):
+        for increment, number in zip(_between(rows, by, plan["borders"]), numbers):
             if not exists(spark, receipt := f"{inbox}/_read-{number}"):
                 with inbox_files.lent(increment, number):
                     yield number

@@ -5,17 +5,28 @@ plan, so they are read whole, behind a check of their size.
 """
 
 from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedmill.functions.rules import CONVERSIONS, Condition, FieldMapping, Validation
+from feedmill.functions.rules import (
+    CONVERSIONS,
+    Condition,
+    Enrichment,
+    FieldMapping,
+    Rule,
+    Validation,
+)
 from feedmill.functions.templates import simple_placeholders
 
 MAX_RULE_ROWS = 10_000
 _MATCHES_NOTHING = "(?!)"
 
+# Stands for a filter that is not stored. Like any test without operands, it passes nothing.
+MISSING_FILTER = (Condition("", "IN"),)
+
 
 class StoredMapping(NamedTuple):
     """A mapping with its id and entity. `declared_type` is the target type as it was stored."""
@@ -66,6 +77,28 @@ def load_filters(table: DataFrame) -> dict[str, dict[str, list[Condition]]]:
     return dict(filters)
 
 
+def load_rules(
+    mappings: DataFrame,
+    filter_rules: DataFrame,
+    filters: Mapping[str, str],
+    enrichments: Sequence[Enrichment] = (),
+) -> dict[str, Rule]:
+    """Each entity's stored mappings, the filter that `filters` names for it, and the enrichments.
+
+    An entity without mappings is not enriched either.
+    """
+    stored, conditions = load_mappings(mappings), load_filters(filter_rules)
+    chosen = {e: conditions.get(e, {}).get(name, MISSING_FILTER) for e, name in filters.items()}
+    return {
+        entity: Rule(
+            own := [item.mapping for item in stored if item.entity == entity],
+            chosen.get(entity, ()),
+            enrichments if own else (),
+        )
+        for entity in dict.fromkeys([*(item.entity for item in stored), *filters])
+    }
+
+
 def load_schemas(table: DataFrame) -> dict[str, list[DeclaredField]]:
     """The declared fields of each entity."""
     schemas = defaultdict(list)

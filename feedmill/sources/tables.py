@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.operators.skew import as_lookup
 from feedmill.session import prepare
-from feedmill.sinks.tables import exists
+from feedmill.sinks.tables import exists, file_stamp
 
 _HEADERS = "ARRAY<STRUCT<name: STRING, value: STRING>>"
 
@@ -22,16 +22,35 @@ class Table:
     schema: str
     optional: bool = False
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The whole table."""
-        path = f"{data_dir}/{self.name}.parquet"
-        paths = [] if self.optional and not exists(spark, path) else [path]
-        return prepare(spark).read.schema(self.schema).parquet(*paths)
-
-    def stream(self, spark: SparkSession, inbox: str, **options: str) -> DataFrame:
-        """The rows of the Parquet files that arrive anywhere below `inbox`."""
+    def path(self, data_dir: str) -> str:
+        """Where the table lies."""
+        return f"{data_dir}/{self.name}.parquet"
+
+    def read(self, spark: SparkSession, data_dir: str, files: list[str] | None = None) -> DataFrame:
+        """The whole table, or just some of its files."""
+        path, reader = self.path(data_dir), prepare(spark).read.schema(self.schema)
+        if files is None:
+            files = [] if self.optional and not exists(spark, path) else [path]
+        elif not file_stamp(spark, path):
+            reader = reader.option("basePath", path)
+        return reader.parquet(*files)
+
+    def follow(self, spark: SparkSession, data_dir: str, max_bytes: int) -> DataFrame:
+        """The table as a stream of its own files, oldest first.
+
+        A batch admits at most `max_bytes` of them, or a single larger one.
+        """
+        path = self.path(data_dir)
+        # The braces make a pattern, which a stream accepts for a lone file too.
+        path = f"{data_dir}/{{{self.name}.parquet}}" if file_stamp(spark, path) else path
         reader = prepare(spark).readStream.schema(self.schema)
-        return reader.options(recursiveFileLookup="true", **options).parquet(inbox)
+        return reader.option("maxBytesPerTrigger", max_bytes).parquet(path)
+
+    def stream(self, spark: SparkSession, inbox: str, max_bytes: int | None = None) -> DataFrame:
+        """The rows of the Parquet files that arrive anywhere below `inbox`; see `follow`."""
+        reader = prepare(spark).readStream.schema(self.schema).option("recursiveFileLookup", True)
+        limit = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
+        return reader.options(**limit).parquet(inbox)
 
 
 # One row per API. It grows with the fleet, so joins leave broadcasting to Spark's size check.

@@ -9,29 +9,28 @@ would sort all rows that a hot API has in a batch in one worker's memory. Each b
 operators, which spread such a key over the cluster.
 """
 
+import itertools
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
 from feedmill.functions.times import MICROS_PER_MINUTE, period_number
-from feedmill.session import alongside
-from feedmill.sinks.tables import (
-    Buckets,
-    Snapshots,
-    append_new,
-    exists,
-    read_files,
-    read_text,
-    write_text_once,
-)
-
-_REWINDS = "api_id BIGINT, since BIGINT, batch BIGINT"
+from feedmill.operators.extraction import sifted, without_copies
+from feedmill.session import alongside, materialize, stored_bytes
+from feedmill.sinks.deltas import Deltas
+from feedmill.sinks.tables import Snapshots, append_new, exists, read_files, write_text_once
+
+# A batch of wide rows up to this size loses its copies in a plain shuffle, which takes fewer jobs.
+SHUFFLED_BYTES = 32 << 20
+
+_PAUSED = "The stream has handled as many batches as it was asked to."
 
 Handler = Callable[["Batch"], None]
 
@@ -41,22 +40,26 @@ class StreamRun:
     """Where a stream writes and saves its progress, and how often it looks for new rows.
 
     Without an `interval`, such as '1 minute', it handles what has arrived and then stops. A stream
-    that depends on order holds each row until one that is `lateness` younger has come.
+    that depends on order holds each row until one that is `lateness` younger has come. With
+    `max_batches` it also stops after so many batches, and its next start goes on from there.
     """
 
     output_dir: str
     progress_dir: str
     interval: str | None = None
     lateness: timedelta = timedelta(0)
+    max_batches: int | None = None
 
     def start(self, stream: DataFrame, handle: Handler) -> StreamingQuery:
         """Start or resume the stream, calling `handle` for each of its batches."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # A stream's own session may have adaptive execution, and so skew joins, switched off.
         # A union that starts from no rows moves each batch back into the caller's session.
-        no_rows = stream.sparkSession.range(1).limit(0).select()
+        no_rows, handled = stream.sparkSession.range(1).limit(0).select(), itertools.count()
 
         def handle_rows(rows: DataFrame, number: int) -> None:
+            if next(handled) == self.max_batches:
+                raise InterruptedError(_PAUSED)
             handle(Batch(no_rows.unionByName(rows, allowMissingColumns=True), number, self))
 
         return (
@@ -66,60 +69,92 @@ class StreamRun:
             .start()
         )
 
+    @staticmethod
+    def finish(query: StreamingQuery) -> bool:
+        """Wait for a stream to stop, and say whether it caught up rather than met `max_batches`."""
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            if _PAUSED not in str(error):
+                raise
+            return False
+        return True
+
     def start_distinct(
-        self, stream: DataFrame, time: str, row_id: str, handle: Handler
+        self, stream: DataFrame, time: str, row_id: str, handle: Handler, wide: bool = False
     ) -> StreamingQuery:
         """Like `start`, but each row is handled once, however late it or its copies come.
 
         The table `seen` files each id under its row's own hour. Copies agree in that, so a batch
-        reads just the hours that it has rows of.
+        reads just the hours that it has rows of. Of `wide` rows, only copies are shuffled.
         """
         hour, path = period_number(F.col(time), 60 * MICROS_PER_MINUTE), f"{self.output_dir}/seen"
 
         def handle_distinct(batch: Batch) -> None:
-            spark, rows = batch.rows.sparkSession, batch.rows.dropDuplicates([row_id])
-            hours = batch.rows.select(hour).distinct().collect() if batch.number else []
-            folders = [f"{path}/hour={number}" for (number,) in hours]
+            spark, number = batch.rows.sparkSession, F.lit(batch.number).cast("bigint")
+            ids = batch.rows.select(row_id, number.alias("batch"), hour.alias("hour"))
+            if by_ids := wide and stored_bytes(batch.rows) > SHUFFLED_BYTES:
+                rows = without_copies(batch.rows, row_id, ids := materialize(ids))
+            else:
+                rows = batch.rows.dropDuplicates([row_id])
+            hours = ids.select("hour").distinct().collect() if batch.number else []
+            folders = [f"{path}/hour={own}" for (own,) in hours]
             if folders := [folder for folder in folders if exists(spark, folder)]:
                 seen = spark.read.schema(f"{row_id} BIGINT, batch BIGINT").parquet(*folders)
-                rows = rows.join(seen.where(F.col("batch") < batch.number), row_id, "left_anti")
-
-            def note_ids() -> None:
-                number = F.lit(batch.number).cast("bigint").alias("batch")
-                ids = batch.rows.select(row_id, number, hour.alias("hour"))
-                ids.write.partitionBy("hour").parquet(path, mode="append")
+                seen = seen.where(F.col("batch") < batch.number).select(row_id)
+                if by_ids:
+                    rows = sifted(rows, seen.join(ids, row_id, "left_semi"), "left_anti")
+                else:
+                    rows = rows.join(seen, row_id, "left_anti")
 
-            with alongside(spark, note_ids):
+            with alongside(spark, lambda: ids.write.partitionBy("hour").parquet(path, "append")):
                 handle(replace(batch, rows=rows.select(*batch.rows.columns)))
 
         return self.start(stream, handle_distinct)
 
     def start_ordered(
-        self, stream: DataFrame, time: str, row_id: str, handle: Handler
+        self,
+        stream: DataFrame,
+        time: str,
+        row_id: str,
+        handle: Handler,
+        wide: bool = False,
+        forgets: bool = False,
     ) -> StreamingQuery:
-        """Like `start_distinct`, but each API's rows are handled in order of time.
+        """Like `start_distinct`, but each API's rows are handled in order of time, then id.
 
-        If a row is later than `lateness` allows, its API is rewound to a snapshot from before that
-        time. The batch then also gets the API's rows since, from the table `journal`, and what was
-        appended for them earlier is void. Read the sinks of such a stream with `sink`.
+        Every API has its own clock, the last of its rows so far. A row that is later than `lateness`
+        allows rewinds just that API, and just to that row: the batch also gets the API's rows after
+        it, from the table `journal`, and `Batch.recall` gives the state before it. What was appended
+        for those rows earlier is void, so read the sinks of such a stream with `sink`.
+
+        A handler that `forgets` state by the time of all APIs has it recalled from its history for
+        every API that lags behind that time.
         """
 
         def handle_ordered(batch: Batch) -> None:
-            ripe = batch.append("journal", self._ripe(batch, time), [row_id])
-            handle(self._rewound(replace(batch, rows=ripe), time))
+            rows = batch.append("journal", self._ripe(batch, time), [row_id])
+            clocks = _Clocks(replace(batch, rows=rows), (time, row_id), forgets)
+            with alongside(rows.sparkSession, clocks.advance):
+                handle(clocks.rewound())
 
-        return self.start_distinct(stream, time, row_id, handle_ordered)
+        return self.start_distinct(stream, time, row_id, handle_ordered, wide)
 
     def sink(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
-        """Some columns of a sink over all batches, without the rows that a rewind has made void."""
-        schema = StructType.fromDDL(f"{columns}, batch BIGINT")
-        rows = read_files(spark, f"{self.output_dir}/{name}", schema)
-        if exists(spark, rewinds := f"{self.output_dir}/rewinds"):
-            void = read_files(spark, rewinds, _REWINDS)
-            covers = (rows.api_id == void.api_id) & rows.batch.between(void.since, void.batch - 1)
-            rows = rows.join(void, covers, "left_anti")
+        """Some columns of a sink over all batches, without the rows that a rewind has made void.
+
+        For an ordered stream, they must include the id of its rows.
+        """
+        schema, path = StructType.fromDDL(f"{columns}, batch BIGINT"), f"{self.output_dir}/{name}"
+        rows = spark.read.schema(schema).parquet(*[path] * exists(spark, path))
+        if exists(spark, redone := f"{self.output_dir}/redone"):
+            rows = _not_redone(rows, spark.read.parquet(redone))
         return rows.select(*schema.names[:-1])
 
+    def figures(self, spark: SparkSession) -> DataFrame:
+        """What each finished batch has passed to `Batch.note`. It can be read while a stream runs."""
+        return spark.read.json(f"{self.output_dir}/batches", pathGlobFilter="*.json")
+
     def _ripe(self, batch: "Batch", time: str) -> DataFrame:
         """The rows that have waited long enough; the others stay in the state `waiting`."""
         if not self.lateness:
@@ -131,48 +166,27 @@ class StreamRun:
         batch.save_state("waiting", rows.where(micros > limit))
         return rows.where(micros <= limit)
 
-    def _rewound(self, batch: "Batch", time: str) -> "Batch":
-        """The batch with the earlier rows of the APIs that it has late rows of.
 
-        Each batch notes the `newest` time so far and the batch `since` which it has redone rows.
-        """
-        spark, micros = batch.rows.sparkSession, F.unix_micros(time)
-        clocks = f"{self.output_dir}/clocks"
-
-        def clock(number: int) -> dict:
-            if number < 0:
-                return {"newest": -(2**63)}
-            return json.loads(read_text(spark, f"{clocks}/{number}"))
-
-        oldest, newest = batch.rows.agg(F.min(micros), F.max(micros)).first()
-        reached, since, needed = clock(batch.number - 1)["newest"], batch.number, batch.number
-        while oldest is not None and (since > needed or clock(since - 1)["newest"] >= oldest):
-            since -= 1
-            needed = min(needed, clock(since)["since"])
-        own = {"newest": reached if newest is None else max(reached, newest), "since": since}
-        write_text_once(spark, f"{clocks}/{batch.number}", json.dumps(own))
-        if since == batch.number:
-            return batch
+@dataclass(frozen=True)
+class Rewind:
+    """The `apis` that go back, each to its late row `since`, in the `order` of time and id.
 
-        late = batch.rows.where(micros <= reached).select("api_id").distinct()
-        apis = batch.append(
-            "rewinds", late.withColumn("since", F.lit(since).cast("bigint")), ["api_id"]
-        )
-        again = batch.earlier("journal", batch.rows, since).join(apis, "api_id", "left_semi")
-        return replace(batch, rows=batch.rows.unionByName(again), rewind=(apis, since))
+    The batches before `first_batch` have no row of theirs after that.
+    """
+
+    apis: DataFrame
+    order: tuple[str, str]
+    first_batch: int
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch, with its share of the stream's sinks and state.
-
-    `rewind` holds the APIs that start again from an earlier batch, and that batch's number.
-    """
+    """One micro-batch, with its share of the stream's sinks and state."""
 
     rows: DataFrame
     number: int
     run: StreamRun
-    rewind: tuple[DataFrame, int] | None = None
+    rewind: Rewind | None = None
 
     def append(
         self, sink: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
@@ -183,28 +197,105 @@ class Batch:
         )
 
     def earlier(self, sink: str, like: DataFrame, since: int) -> DataFrame:
-        """What the batches from `since` up to this one appended to a sink with like columns."""
+        """What the batches from `since` up to this one appended to a sink, with their `batch`."""
         schema = StructType(list(like.schema)).add("batch", LongType())
         rows = read_files(self.rows.sparkSession, f"{self.run.output_dir}/{sink}", schema)
-        return rows.where(F.col("batch").between(since, self.number - 1)).drop("batch")
+        return rows.where(F.col("batch").between(since, self.number - 1))
+
+    def note(self, **figures: float) -> None:
+        """Store some figures of this batch. If it is replayed, those of its first time stay."""
+        text = json.dumps({"batch": self.number} | figures)
+        path = f"{self.run.output_dir}/batches/{self.number}.json"
+        write_text_once(self.rows.sparkSession, path, text)
 
     def state(self, name: str) -> DataFrame | None:
-        """A state table as the batch before left it, or a rewind restores it; None at first."""
-        latest = self._snapshots(name).latest(before=self.number)
-        if self.rewind is None:
-            return latest
-        apis, since = self.rewind
-        others = latest.join(apis, "api_id", "left_anti")
-        old = self._snapshots(name).latest(before=since)
-        return others if old is None else others.unionByName(old.join(apis, "api_id", "left_semi"))
+        """A state table as the batch before left it; None at first."""
+        return self.snapshots(name).latest(before=self.number)
 
     def save_state(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a state table. Do this last, so that it is never ahead of the sinks."""
-        return self._snapshots(name).publish(rows, version=self.number)
+        return self.snapshots(name).publish(rows, version=self.number)
+
+    def remember(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store the history of a state in an ordered stream, and return it as it was written.
+
+        That is the state after each of this batch's rows, and the rows that it resumed from. Each
+        has the API, time and id of its row.
+        """
+        numbered = rows.withColumn("batch", F.lit(self.number))
+        return self.save_state(f"{name}_history", numbered).drop("batch")
+
+    def recall(self, name: str) -> DataFrame | None:
+        """Like `state`, but a rewound API has the rows of its history that precede its late row.
 
-    def buckets(self, name: str, keys: Sequence[str], count: int) -> Buckets:
+        These include all that the state then held, and maybe older rows and repeats of them.
+        """
+        if self.rewind is None:
+            return self.state(name)
+        apis, order, first = self.rewind.apis, self.rewind.order, self.rewind.first_batch
+        folders = map(self.snapshots(f"{name}_history").folder, range(first, self.number))
+        latest, history = self.state(name), self.rows.sparkSession.read.parquet(*folders)
+        history = history.select(*latest.columns, "batch")
+        if first:
+            start = self.snapshots(name).latest(latest.schema, before=first)
+            history = history.union(start.withColumn("batch", F.lit(first - 1)))
+        before = history.join(apis, "api_id").where(F.struct(*order) < F.col("since"))
+        valid = _not_redone(before, self.earlier("redone", self.rows.select(order[1]), first))
+        return latest.join(apis, "api_id", "left_anti").unionByName(valid.select(*latest.columns))
+
+    def deltas(self, name: str, merge: Callable[[DataFrame], DataFrame]) -> Deltas:
         """A state table too large to read and write whole. Its versions are batch numbers."""
-        return Buckets(self._snapshots(name), keys, count)
+        return Deltas(self.rows.sparkSession, f"{self.run.output_dir}/{name}", merge)
 
-    def _snapshots(self, name: str) -> Snapshots:
+    def snapshots(self, name: str) -> Snapshots:
+        """All versions of a state table."""
         return Snapshots(self.rows.sparkSession, f"{self.run.output_dir}/{name}")
+
+
+@dataclass(frozen=True)
+class _Clocks:
+    """The event-time clock of each API around one batch; see `StreamRun.start_ordered`."""
+
+    batch: Batch
+    order: tuple[str, str]
+    is_shared: bool
+
+    def advance(self) -> None:
+        """Publish the `clocks` after this batch."""
+        clocks = self.batch.rows.select("api_id", F.struct(*self.order).alias("clock"))
+        if self.batch.number:
+            clocks = clocks.union(self._before(self.batch.number))
+        self.batch.save_state("clocks", clocks.groupBy("api_id").agg(F.max("clock").alias("clock")))
+
+    def rewound(self) -> Batch:
+        """The batch with the earlier rows that follow its late ones, whose ids go to `redone`."""
+        batch, place = self.batch, F.struct(*self.order)
+        if batch.number == 0:
+            return batch
+        firsts = batch.rows.groupBy("api_id").agg(F.min(place).alias("since"))
+        if (late := self._late(firsts, batch.number)).isEmpty():
+            return batch
+        apis, first = batch.append("rewinds", late, ["api_id"]), batch.number - 1
+        while first > 0 and not self._late(apis, first).isEmpty():
+            first = max(0, 2 * first - batch.number)
+        journal = batch.earlier("journal", batch.rows, first).join(apis, "api_id")
+        again = journal.where(place > F.col("since")).select(*batch.rows.columns)
+        batch.append("redone", again.select(self.order[1]), self.order[1:])
+        return replace(batch, rows=batch.rows.union(again), rewind=Rewind(apis, self.order, first))
+
+    def _late(self, apis: DataFrame, number: int) -> DataFrame:
+        """The APIs whose clock had passed `since` when the batch of this number began."""
+        clocks = self._before(number)
+        if self.is_shared:
+            return apis.where(F.col("since") < clocks.agg(F.max("clock")).scalar())
+        return apis.join(clocks, "api_id").where("since < clock").drop("clock")
+
+    def _before(self, number: int) -> DataFrame:
+        schema = "api_id BIGINT, clock STRUCT<{}: TIMESTAMP, {}: BIGINT>".format(*self.order)
+        return self.batch.snapshots("clocks").latest(schema, before=number)
+
+
+def _not_redone(rows: DataFrame, redone: DataFrame) -> DataFrame:
+    """The rows whose id no later `batch` has redone."""
+    (row_id, _), again = redone.columns, redone.toDF("_id", "_batch")
+    return rows.join(again, F.expr(f"{row_id} = _id AND batch < _batch"), "left_anti")

@@ -1,20 +1,43 @@
 """Streams of records."""
 
+import time
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedmill.functions.rules import Rule
 from feedmill.operators import chaining, changes, failures
 from feedmill.operators.chaining import LINK
 from feedmill.operators.changes import RECORD_ORDER
-from feedmill.operators.skew import join_summary
+from feedmill.operators.skew import as_lookup, join_summary
+from feedmill.operators.transform import COUNTERS, screen, screening_counters
 from feedmill.session import alongside, materialize
-from feedmill.sinks.tables import DEFAULT_BUCKETS
 from feedmill.streaming.batches import Batch, StreamRun
 
 
+def transform(records: DataFrame, rules: Mapping[str, Rule], run: StreamRun) -> StreamingQuery:
+    """Append each record once to `records`, under the outcome that `screen` gives it.
+
+    The same pass observes the batch's totals, which `StreamRun.figures` has with its duration.
+    `counters` gets them per API, from the narrow columns of what was written.
+    """
+
+    def handle(batch: Batch) -> None:
+        started, totals = time.monotonic(), Observation()
+        screened = screen(batch.rows, rules).observe(totals, *screening_counters())
+        written = batch.append("records", screened, ["record_id"], ["outcome"])
+        per_api = written.groupBy("api_id").agg(*screening_counters())
+        # Spark drops an observation together with the plan of a batch that proves to be all copies.
+        is_empty = batch.append("counters", per_api, ["api_id"]).isEmpty()
+        figures = dict.fromkeys(COUNTERS, 0) if is_empty else totals.get
+        batch.note(**figures, seconds=time.monotonic() - started)
+
+    return run.start_distinct(records, *RECORD_ORDER, handle, wide=True)
+
+
 def split_dead_letters(records: DataFrame, configs: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append each record once to `messages`, under `sink=records` or `sink=dead_letters`.
 
@@ -26,7 +49,7 @@ def split_dead_letters(records: DataFrame, configs: DataFrame, run: StreamRun) -
             "messages", failures.route_records(batch.rows, configs), ["record_id"], ["sink"]
         )
 
-    return run.start_distinct(records, *RECORD_ORDER, handle)
+    return run.start_distinct(records, *RECORD_ORDER, handle, wide=True)
 
 
 def drop_redeliveries(
@@ -38,42 +61,40 @@ def drop_redeliveries(
     """
 
     def handle(batch: Batch) -> None:
-        recent, fresh = batch.state("recent"), materialize(changes.identities(batch.rows))
+        recent, fresh = batch.recall("recent"), materialize(changes.identities(batch.rows))
         marked = changes.mark_redeliveries(
             fresh if recent is None else fresh.unionByName(recent), window
         )
-        kept = materialize(marked.where(F.isnull("duplicate_of")).drop("duplicate_of"))
+        kept = batch.remember("recent", marked.where(F.isnull("duplicate_of")).drop("duplicate_of"))
         rows = batch.rows.join(kept.select("record_id", "record_key"), "record_id")
         batch.append("kept", rows, ["record_id"])
         micros = F.unix_micros("emitted_at")
         oldest_open = kept.agg(F.max(micros)).scalar() - window // timedelta(microseconds=1)
         batch.save_state("recent", kept.where(micros > oldest_open))
 
-    return run.start_ordered(records, *RECORD_ORDER, handle)
+    return run.start_ordered(records, *RECORD_ORDER, handle, wide=True, forgets=True)
 
 
-def release_children(
-    records: DataFrame, configs: DataFrame, run: StreamRun, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def release_children(records: DataFrame, configs: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append each child record to `released` as soon as both it and a parent have come.
 
     `parent_values` has the first parent of each value, and `held` the children that still wait.
-    Both are hashed into `buckets`, of which a batch reads and writes only those that its values
-    fall in. A late parent that is older than the known one is noted in `older_parents`; see
+    Both are `Deltas`: a batch merges only the rows of its own values, and writes only what it adds
+    or releases. A late parent that is older than the known one is noted in `older_parents`; see
     `with_first_parents`.
     """
     feeds, link = chaining.child_apis(configs).select("api_id", *chaining.FEED), list(LINK)
 
     def handle(batch: Batch) -> None:
-        values, held = (batch.buckets(name, link, buckets) for name in ("parent_values", "held"))
+        values, held = batch.deltas("parent_values", _first_parents), batch.deltas("held", _unpaired)
         offered = materialize(chaining.values_in_records(batch.rows, configs))
         children = materialize(batch.rows.join(feeds, "api_id"))
-        touched = values.touched_by(offered.select(link).union(children.select(link)))
+        asked = as_lookup(offered.select(link).union(children.select(link)).distinct())
 
-        known = values.read(offered, touched, before=batch.number)
-        firsts = offered.union(known).groupBy(link).agg(F.min("first_record").alias("first_record"))
-        children = children.union(held.read(children, touched, before=batch.number))
-        matched, waiting = join_summary(children, firsts, link, "left"), F.isnull("first_record")
+        known = materialize(values.read(offered.schema, batch.number, only=asked))
+        woken = materialize(held.read(children.schema, batch.number, only=offered.select(link)))
+        firsts, waiting = _first_parents(offered.union(known)), F.isnull("first_record")
+        matched = join_summary(children.unionByName(woken), firsts, link, "left")
 
         def note_older_parents() -> None:
             both = offered.join(known.withColumnRenamed("first_record", "known"), link)
@@ -81,10 +102,11 @@ def release_children(
 
         with alongside(records.sparkSession, note_older_parents):
             batch.append("released", _with_parent(matched.where(~waiting)), ["record_id"])
-        with alongside(records.sparkSession, lambda: values.replace(firsts, touched, batch.number)):
-            held.replace(matched.where(waiting).drop("first_record"), touched, batch.number)
+        cancelled = woken.withColumn("payload", F.lit(None))
+        with alongside(records.sparkSession, lambda: values.append(offered, batch.number)):
+            held.append(matched.where(waiting).drop("first_record").unionByName(cancelled), batch.number)
 
-    return run.start_distinct(records, *RECORD_ORDER, handle)
+    return run.start_distinct(records, *RECORD_ORDER, handle, wide=True)
 
 
 def with_first_parents(released: DataFrame, older_parents: DataFrame) -> DataFrame:
@@ -94,6 +116,16 @@ def with_first_parents(released: DataFrame, older_parents: DataFrame) -> DataFra
     return _with_parent(rows.withColumn("first_record", F.least("first_record", "older")))
 
 
+def _first_parents(values: DataFrame) -> DataFrame:
+    return values.groupBy(*LINK).agg(F.min("first_record").alias("first_record"))
+
+
+def _unpaired(held: DataFrame) -> DataFrame:
+    """A child is entered when it is held and again when it is released, and the two cancel out."""
+    entries = held.groupBy("record_id").agg(F.first(F.struct(*held.columns)), F.count("*"))
+    return entries.toDF("id", "row", "entries").where("entries = 1").select("row.*")
+
+
 def _with_parent(children: DataFrame) -> DataFrame:
     return children.withColumns(
         {

@@ -1,5 +1,7 @@
 """Streams of logged requests. All but `measure` take each API's requests in order of time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,7 @@ from feedmill.streaming.batches import Batch, StreamRun
 WINDOW_MICROS = 5 * MICROS_PER_MINUTE
 LATE_AFTER_MICROS = 10 * MICROS_PER_MINUTE
 API = ("api_id",)
+ALERT = (*API, "alert_type")
 
 # Spark cannot see which columns a batch handler uses, so each stream selects its own.
 THROTTLE_COLUMNS = (*API, *REQUEST_ORDER, "status_code")
@@ -25,20 +28,27 @@ METRIC_COLUMNS = (*ALERT_COLUMNS, "logged_at")
 def throttle(log: DataFrame, configs: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append the verdicts of all four limiters to `verdicts`.
 
-    `buckets` carries the state of the token and leaky buckets, and `windows` that of the others.
+    `limiters` carries the state of all four after each API's last request.
     """
-    names = list(throttling.LIMITERS)
-    verdicts = [throttling.allowed_by(name).alias(f"{name}_allowed") for name in names]
-    verdicts += [f"{name}_allowed" for name in throttling.WINDOWS]
+    buckets, windows = list(throttling.LIMITERS), list(throttling.WINDOWS)
+    place, in_window = [*API, *REQUEST_ORDER], ["window_no", "quota", *windows]
+    verdicts = {f"{name}_allowed": throttling.allowed_by(name) for name in buckets}
+    verdicts |= {f"{name}_allowed": F.col(f"{name}_allowed") for name in windows}
 
     def handle(batch: Batch) -> None:
-        reached = _resumed(batch.state("buckets"))
-        judged = materialize(throttling.limiter_states(batch.rows, configs, names, reached))
-        windows = materialize(throttling.window_states(batch.rows, configs, batch.state("windows")))
-        rows = throttling.window_verdicts(_new(judged), configs, windows, *names)
-        batch.append("verdicts", rows.select("request_id", "api_id", *verdicts), ["request_id"])
-        batch.save_state("windows", last_rows(windows, API, throttling.WINDOW_ORDER))
-        batch.save_state("buckets", last_rows(judged.drop("resumed"), API, REQUEST_ORDER))
+        reached = _resumed(batch, "limiters")
+        judged = throttling.limiter_states(
+            batch.rows, configs, buckets, reached and reached.select(*place, *buckets, "resumed")
+        )
+        quotas = throttling.window_states(
+            batch.rows, configs, reached and reached.select(*API, *in_window)
+        )
+        rows = throttling.window_verdicts(materialize(_new(judged)), configs, quotas, *buckets)
+        rows = throttling.with_request_states(rows).withColumns(verdicts)
+        rows = rows.select(*place, *buckets, *in_window, *verdicts)
+        history = batch.remember("limiters", _together(rows, reached))
+        batch.append("verdicts", _new(history).select("request_id", *API, *verdicts), ["request_id"])
+        batch.save_state("limiters", _last(history.drop(*verdicts)))
 
     return run.start_ordered(log.select(*THROTTLE_COLUMNS), *REQUEST_ORDER, handle)
 
@@ -52,8 +62,8 @@ def track_breakers(
     """
 
     def handle(batch: Batch) -> None:
-        reached = batch.state("breakers")
-        batch.save_state("breakers", breaker.current_states(batch.rows, reached, options))
+        states = breaker.running_states(batch.rows, _resumed(batch, "breakers"), options)
+        batch.save_state("breakers", _last(batch.remember("breakers", states)))
 
     return run.start_ordered(log.select(*BREAKER_COLUMNS), *REQUEST_ORDER, handle)
 
@@ -63,18 +73,15 @@ def raise_alerts(log: DataFrame, run: StreamRun) -> StreamingQuery:
 
     `figures` carries each API's running figures and `last_alerts` what it raised last.
     """
-    identity = ["request_id", "alert_type"]
 
     def handle(batch: Batch) -> None:
-        reached, last_alerts = batch.state("figures"), batch.state("last_alerts")
-        figures = materialize(alerts.running_figures(batch.rows, _resumed(reached)))
-        candidates = alerts.conditions(_new(figures))
-        if last_alerts is not None:
-            candidates = candidates.unionByName(_resumed(last_alerts), allowMissingColumns=True)
-        raised = batch.append("alerts", _new(alerts.raised(candidates)), identity)
-        raised = raised if last_alerts is None else raised.unionByName(last_alerts)
-        batch.save_state("last_alerts", last_rows(raised, ["api_id", "alert_type"], REQUEST_ORDER))
-        batch.save_state("figures", last_rows(figures.drop("resumed"), API, REQUEST_ORDER))
+        figures = alerts.running_figures(batch.rows, _resumed(batch, "figures"))
+        figures, earlier = batch.remember("figures", figures), _resumed(batch, "last_alerts", ALERT)
+        candidates = _together(alerts.conditions(_new(figures)), earlier)
+        raised = batch.remember("last_alerts", alerts.raised(candidates))
+        batch.append("alerts", _new(raised), ["request_id", "alert_type"])
+        batch.save_state("last_alerts", _last(raised, ALERT))
+        batch.save_state("figures", _last(figures))
 
     return run.start_ordered(log.select(*ALERT_COLUMNS), *REQUEST_ORDER, handle)
 
@@ -113,9 +120,18 @@ def window_totals(metrics: DataFrame) -> DataFrame:
     )
 
 
-def _resumed(state: DataFrame | None) -> DataFrame | None:
-    """Rows of earlier batches, marked so that `_new` can take them out again."""
-    return None if state is None else state.withColumn("resumed", F.lit(True))
+def _last(history: DataFrame, keys: Sequence[str] = API) -> DataFrame:
+    return last_rows(history.drop("resumed"), keys, REQUEST_ORDER)
+
+
+def _resumed(batch: Batch, name: str, keys: Sequence[str] = API) -> DataFrame | None:
+    """The state that a batch goes on from, marked so that `_new` can take it out again."""
+    state = batch.recall(name)
+    return None if state is None else _last(state, keys).withColumn("resumed", F.lit(True))
+
+
+def _together(rows: DataFrame, resumed: DataFrame | None) -> DataFrame:
+    return rows if resumed is None else rows.unionByName(resumed, allowMissingColumns=True)
 
 
 def _new(rows: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def ingest(
         with alongside(batch.rows.sparkSession, write_quarantine):
             batch.append("topics", records, RECORD_IDENTITY, ["topic"])
 
-    return run.start_distinct(responses, "landed_at", "response_id", handle)
+    return run.start_distinct(responses, "landed_at", "response_id", handle, wide=True)
 
 
 def track_cursors(
@@ -89,4 +89,4 @@ def track_cursors(
     needed = successes.select(
         "api_id", *PAGE_ORDER, "landed_at", "request_url", "status_code", "body"
     )
-    return run.start_distinct(needed, "landed_at", "response_id", handle)
+    return run.start_distinct(needed, "landed_at", "response_id", handle, wide=True)

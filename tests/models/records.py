@@ -5,6 +5,7 @@ import struct
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
+from itertools import pairwise
 
 from tests.models import aes
 from tests.models import common as c
@@ -561,3 +562,143 @@ def key_rotation(t):
     for row in t.sealed:
         if (clear := aes.unseal(row.ciphertext)) is not None:
             yield row.value_id, row.cipher_type, *ciphertexts(clear, row.cipher_type, aes.NEW_KEY)
+
+
+@model
+def value_list_filter(t):
+    def addresses(entity, path):
+        found = ((row, text(c.at_path(row.json, path))) for row in t.objects(entity))
+        return [(row, address) for row, address in found if address is not None]
+
+    orders, leads = addresses("order", "customer.email"), addresses("lead", "email")
+    for name, tested, others, wanted in (
+        ("known_buyer", orders, leads, True),
+        ("fresh_lead", leads, orders, False),
+    ):
+        listed = {address for _, address in others + addresses("employee", "email")}
+        for row, address in tested:
+            if (address in listed) == wanted:
+                yield name, row.record_id, row.api_id, address
+
+
+def screening_outcomes(t):
+    filters = {"order": "paid", "reading": "mild", "lead": "open_lead"}
+    passed = {own[:2] for own in filter_records(t)}
+    for row in t.records:
+        required = [m.source_path for m in t.mappings if m.is_required and m.entity == row.entity]
+        if not isinstance(row.json, dict) or not all(text(c.at_path(row.json, p)) for p in required):
+            yield row, "rejected"
+        elif row.entity in filters and (filters[row.entity], row.record_id) not in passed:
+            yield row, "filtered_out"
+        else:
+            yield row, "written"
+
+
+@model
+def stream_transform(t):
+    for api_id, rows in c.grouped(screening_outcomes(t), lambda own: own[0].api_id).items():
+        counts = Counter(outcome for _, outcome in rows)
+        yield (
+            api_id,
+            len(rows),
+            sum(len((row.payload or "").encode()) for row, _ in rows),
+            *(counts[outcome] for outcome in ("rejected", "filtered_out", "written")),
+            100 * (len(rows) - counts["rejected"]) / len(rows),
+        )
+
+
+def nested_schema(records):
+    types, objects = defaultdict(set), defaultdict(list)
+
+    def visit(node, path):
+        number = "double" if strict_integer(node) is None else "long"
+        types[path].add(c.kind(node).replace("number", number))
+        below = [("*", element) for element in node] if isinstance(node, list) else []
+        if isinstance(node, dict):
+            below = [(name.replace("~", "~0").replace("/", "~1"), own) for name, own in node.items()]
+            objects[path].append(dict(below))
+        for token, value in below:
+            visit(value, f"{path}/{token}")
+
+    for record in records:
+        visit(record, "")
+    for path, own in types.items():
+        parent, _, token = path.rpartition("/")
+        if path and token != "*" and any(token not in members for members in objects[parent]):
+            own.add("null")
+    return dict(types)
+
+
+@model
+def schema_evolution(t):
+    def version(row):
+        return row.api.topic, row.emitted_at.replace(minute=0, second=0, microsecond=0)
+
+    hours = c.grouped((row for row in t.objects() if row.api), version)
+    schemas = [(*key, nested_schema(row.json for row in hours[key])) for key in sorted(hours)]
+    for (earlier_topic, _, old), (topic, hour, new) in pairwise(schemas):
+        for path in (old | new) if topic == earlier_topic else ():
+            before, after = old.get(path, set()), new.get(path, set())
+            if not before:
+                in_old_object = "object" in old.get(path.rpartition("/")[0], ())
+                is_required = not path.endswith("/*") and "null" not in after
+                change, breaks = "ADDITION", is_required and in_old_object
+            elif not after:
+                change, breaks = "REMOVAL", False
+            else:
+                lost = before - after - ({"long"} if "double" in after else set())
+                change, breaks = "MODIFICATION", bool(lost)
+            if before != after:
+                yield topic, hour, path, change, sorted(before), sorted(after), breaks
+
+
+def wire_scalar(value, kind, integer):
+    if kind == "long" and strict_integer(value) is not None:
+        return integer(strict_integer(value))
+    if kind == "double" and c.number(value) is not None:
+        return struct.pack("<d", c.number(value))
+    if kind == "string" and isinstance(value, str):
+        return integer(len(value.encode())) + value.encode()
+    return bytes([value]) if kind == "boolean" and isinstance(value, bool) else None
+
+
+def as_avro(value, kind):
+    if isinstance(kind, str):
+        return wire_scalar(value, kind, zigzag)
+    if not isinstance(value, type(kind)):
+        return None
+    if isinstance(kind, list):
+        items = [own for item in value if (own := as_avro(item, kind[0])) is not None]
+        return (zigzag(len(items)) if items else b"") + b"".join(items) + b"\0"
+    fields = (as_avro(member(value, name), own) for name, own in kind.items())
+    return b"".join(b"\0" if field is None else b"\2" + field for field in fields)
+
+
+def as_protobuf(value, fields):
+    message = b""
+    for number, (name, kind) in enumerate(fields.items(), 1):
+        items = [member(value, name)]
+        if isinstance(kind, list):
+            items, kind = only(items[0], list) or [], kind[0]
+        for item in items:
+            if isinstance(kind, dict) and isinstance(item, dict):
+                body = as_protobuf(item, kind)
+                message += varint(8 * number + 2) + varint(len(body)) + body
+            elif body := wire_scalar(item, kind, lambda own: varint(own % 2**64)):
+                message += varint(8 * number + {"double": 1, "string": 2}.get(kind, 0)) + body
+    return message
+
+
+@model
+def nested_binary_sink(t):
+    address = {"street": "string", "city": "string"}
+    order = {
+        "id": "long",
+        "status": "string",
+        "total_price": "double",
+        "gift": "boolean",
+        "customer": {"id": "long", "name": "string", "email": "string", "address": address},
+        "lines": [{"sku": "string", "quantity": "double", "price": "double"}],
+    }
+    for row in (row for row in t.objects("order") if row.api):
+        yield row.record_id, row.api.topic, as_avro(row.json, order), as_protobuf(row.json, order)

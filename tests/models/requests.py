@@ -270,24 +270,44 @@ def alert_dedup(t):
             sent[api.connector_id] += 1
 
 
+def is_retryable(row):
+    if row.status_code is None:
+        return row.error_class not in (
+            "RuntimeException",
+            "IllegalArgumentException",
+            "IllegalStateException",
+            "CertificateException",
+        )
+    statuses = {401, 408, 429, 502, 503, 504}
+    for entry in (c.trim(row.api.retry_on_status) or "400-").split(","):
+        if found := re.fullmatch(r"([0-9]+)(-([0-9]*))?", c.trim(entry)):
+            statuses.update(
+                range(int(found[1]), int((found[3] or 9999) if found[2] else found[1]) + 1)
+            )
+    return row.status_code in statuses
+
+
+@model
+def dead_letter_redrive(t):
+    def request(row):
+        return row.api_id, row.http_method, row.request_url, row.parent_value
+
+    events = (row for row in t.responses if row.api and (not ok(row) or c.trim(row.body)))
+    for rows in c.grouped(events, request).values():
+        failures = 0
+        for at, row in enumerate(rows):
+            failures = failures + 1 if row.json is c.MISSING else 0
+            page = next((own.response_id for own in rows[at:] if own.json is not c.MISSING), None)
+            last = "RETRY" if ok(row) or is_retryable(row) else "PARKED"
+            outcome = "RECOVERED" if page is not None else last if row is rows[-1] else "SUPERSEDED"
+            if failures:
+                yield row.response_id, row.api_id, outcome, page, failures
+
+
 @model
 def retry_decisions(t):
-    final = (
-        "RuntimeException",
-        "IllegalArgumentException",
-        "IllegalStateException",
-        "CertificateException",
-    )
     for row in (row for row in t.requests if row.api and not ok(row)):
-        api, statuses = row.api, {401, 408, 429, 502, 503, 504}
-        for entry in (c.trim(api.retry_on_status) or "400-").split(","):
-            if found := re.fullmatch(r"([0-9]+)(-([0-9]*))?", c.trim(entry)):
-                statuses.update(
-                    range(int(found[1]), int((found[3] or 9999) if found[2] else found[1]) + 1)
-                )
-        retryable = (
-            row.error_class not in final if row.status_code is None else row.status_code in statuses
-        )
+        api, retryable = row.api, is_retryable(row)
         will_retry, delays = retryable and row.attempt < api.max_retries, (None, None)
         if will_retry and api.retry_policy == "CONSTANT_VALUE":
             delays = api.retry_backoff_ms, api.retry_backoff_ms

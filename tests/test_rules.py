@@ -18,6 +18,7 @@ from feedmill.plans.transform import (
     rename_fields,
     transform_records,
 )
+from feedmill.sinks.tables import Snapshots
 from feedmill.sources import rule_tables
 from tests.models import MODELS
 from tests.models import common as c
@@ -197,7 +198,7 @@ def test_the_custom_step_accounts_for_every_record(spark, awkward, tmp_path):
     ) == [(undated, size, 0)]
 
     outputs = dict(
-        rows_of(spark.read.parquet(f"{tmp_path}/processed").select("record_id", "output"))
+        rows_of(Snapshots(spark, f"{tmp_path}/processed").latest().select("record_id", "output"))
     )
     for row in awkward.records:
         assert (

@@ -9,8 +9,9 @@ from feedmill.functions import json_values
 from feedmill.functions.json_values import Json
 from feedmill.functions.wire import AvroMessage, Field, ProtobufMessage
 from feedmill.operators import failures
-from feedmill.sinks import kafka
-from feedmill.sinks.tables import Buckets, Snapshots, append_new, upsert
+from feedmill.operators.timeline import last_rows
+from feedmill.sinks import deltas, kafka
+from feedmill.sinks.tables import Snapshots, append_new, upsert
 from feedmill.sources.tables import CONFIGS, RESPONSES
 from tests.support import evaluate, rows_of, table
 
@@ -74,14 +75,23 @@ def test_a_late_upsert_changes_nothing(spark, tmp_path):
     assert set(rows_of(stored)) == {(1, 5, "new"), (2, 1, None)}
 
 
-def test_an_increment_rewrites_only_its_own_buckets(spark, tmp_path):
-    state = Buckets(Snapshots(spark, str(tmp_path)), ["id"], 8)
-    state.upsert(spark.range(100).selectExpr("id", "1 AS at"), ["at"])
-    state.upsert(change := spark.range(1).selectExpr("id", "2 AS at"), ["at"])
-    assert len(list(Path(next(state.snapshots.complete())).glob("bucket=*"))) == 1
-    assert dict(rows_of(state.read(change))) == dict.fromkeys(range(100), 1) | {0: 2}
-    state.replace(change.limit(0), touched := state.touched_by(change))
-    assert state.read(change, touched).count() == 0 < state.read(change).count()
+def test_an_increment_writes_only_its_own_keys_and_reads_stay_short(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deltas, "FAN_IN", 2)
+    state = deltas.Deltas(spark, str(tmp_path), lambda rows: last_rows(rows, ["id"], ["at"]))
+    state.append(everything := spark.range(100).selectExpr("id", "3 AS at"))
+    for at in range(1, 7):
+        state.append(spark.range(at, at + 2).selectExpr("id", f"{at} AS at"))
+    assert spark.read.parquet(state.runs()[0]).count() == 2 and len(state.runs()) == 3
+
+    def read(**options):
+        return dict(rows_of(state.read(everything.schema, **options)))
+
+    expected = dict.fromkeys(range(100), 3) | {4: 4, 5: 5, 6: 6, 7: 6}
+    assert read() == expected
+    assert read(before=5, only=spark.range(5, 7)) == {5: 4, 6: 3}
+    state.append(everything.selectExpr("id", "9 AS at"), version=6)
+    Path(state.runs()[-1], "_SUCCESS").unlink()
+    assert read() == expected and len(state.runs()) == 4
 
 
 def test_avro_messages_decode_with_the_avro_library(spark):

@@ -36,6 +36,7 @@ def feed(spark, table, increments, start, folder, **options):
         ("stream_alert_dedup", "save_state"),
         ("stream_chain_join", "append"),
         ("stream_dead_letter_split", "append"),
+        ("stream_transform", "append"),
     ],
 )
 def test_a_crash_within_a_batch_loses_and_doubles_nothing(
@@ -63,6 +64,7 @@ STREAMS = {
     "stream_ingest_restart": ("api_responses", "requested_at"),
     "stream_paged_offsets": ("api_responses", "requested_at"),
     "stream_dead_letter_split": ("api_records", "emitted_at"),
+    "stream_transform": ("api_records", "emitted_at"),
     "stream_record_dedup": ("api_records", "emitted_at"),
     "stream_chain_join": ("api_records", "emitted_at"),
     "stream_throttle": ("request_log", "ts"),
@@ -114,7 +116,10 @@ def test_a_late_row_rewinds_only_its_api_and_only_as_far_as_needed(spark, awkwar
     run = feed(
         spark, REQUESTS, parts, lambda rows, run: requests.throttle(rows, configs, run), tmp_path
     )
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/rewinds")) == [(1, 1, 2)]
+    since = min(rows_of(parts[2].select("ts", "request_id")))
+    after = [row for row in awkward.requests if row.api_id == 1 and (row.ts, row.request_id) > since]
+    redone = [(row.request_id, 2) for row in after if row.request_id % 2]
+    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/out/redone")), redone)
     found = run.sink(spark, "verdicts", "request_id BIGINT, api_id BIGINT, token_allowed BOOLEAN")
     assert_same_rows(rows_of(found), [row[:3] for row in MODELS["throttle_token_bucket"](awkward)])
 

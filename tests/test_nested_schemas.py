@@ -15,12 +15,8 @@ from tests.awkward import START
 from tests.support import copy_tables, rows_of, with_values
 from tests.test_sinks import encoded
 
-FIELDS = field_type(
-    StructType.fromDDL(
-        """grid ARRAY<ARRAY<BIGINT>>,
-        string STRUCT<string: STRUCT<rows: ARRAY<STRUCT<ok: BOOLEAN, tags: ARRAY<STRING>>>>>"""
-    )
-)
+SCHEMA = """grid ARRAY<ARRAY<BIGINT>>,
+    string STRUCT<string: STRUCT<rows: ARRAY<STRUCT<ok: BOOLEAN, tags: ARRAY<STRING>>>>>"""
 ROWS = [{"ok": False, "tags": ["é" * 200, 7, ""]}, None, {}, {"ok": "true", "tags": []}]
 MESSAGE = {"grid": [[-1, 1.5, 2], 3, []], "string": {"string": {"rows": ROWS}}}
 
@@ -51,7 +47,7 @@ def protobuf_class(schema_text):
 
 
 def test_nested_avro_decodes_with_the_avro_library(spark):
-    message = AvroMessage("Sample", FIELDS)
+    message = AvroMessage("Sample", field_type(StructType.fromDDL(SCHEMA)))
     rows = [{"ok": False, "tags": ["é" * 200, ""]}, {"ok": None, "tags": None}, {"ok": None, "tags": []}]
     assert from_avro(spark, message.schema_text(), *encoded(spark, message, [MESSAGE])) == {
         "grid": [[-1, 2], []],
@@ -60,7 +56,7 @@ def test_nested_avro_decodes_with_the_avro_library(spark):
 
 
 def test_nested_protobuf_equals_that_of_the_protobuf_library(spark):
-    message = ProtobufMessage("Sample", FIELDS)
+    message = ProtobufMessage("Sample", field_type(StructType.fromDDL(SCHEMA)))
     expected = protobuf_class(message.schema_text())(
         grid=[{"items": [-1, 2]}, {}],
         string={"string": {"rows": [{"ok": False, "tags": ["é" * 200, ""]}, {}, {}]}},

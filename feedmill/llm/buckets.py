@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from feedmill.llm.texts import Block
 from feedmill.llm.vectors import first_equal, mix, reuse_freed_memory, runs, stable_order, totals
 
 PACKED = "bucket BIGINT, records BINARY"
@@ -15,6 +16,10 @@ COUNT = np.dtype([("key", "<i8"), ("count", "<i8")])
 # How many records a task handles at a time, on either side of a shuffle.
 RECORDS = 1 << 19
 
+# A row of at least so many records is laid out byte plane by byte plane, which compresses well.
+# Shorter rows, as a corpus of very many buckets has them, cost no step in Python.
+_PLANED_RECORDS = 64
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -37,18 +42,21 @@ def records_of(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
 
 
 def pack(buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket. Records are laid out byte plane by byte plane, which compresses well."""
+    """One row per bucket, with its records in their order."""
     order = stable_order(buckets)
     buckets = buckets[order]
     table = records.view(np.uint8).reshape(len(records), records.itemsize).take(order, axis=0)
-    starts, lengths = runs(buckets)
-    payloads = [table[at : at + n].T.tobytes() for at, n in zip(starts.tolist(), lengths.tolist())]
-    return pa.record_batch(
-        {
-            "bucket": pa.array(buckets[starts], pa.int64()),
-            "records": pa.array(payloads, pa.binary()),
-        }
-    )
+    bounds = np.append(runs(buckets)[0], len(buckets))
+    for own in _planed(table, bounds):
+        own[:] = own.T.reshape(own.shape)
+    buffers = [None, pa.py_buffer(bounds * records.itemsize), pa.py_buffer(table.ravel())]
+    payloads = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+    return pa.record_batch({"bucket": pa.array(buckets[bounds[:-1]], pa.int64()), "records": payloads})
+
+
+def _planed(table: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    long = np.flatnonzero(np.diff(bounds) >= _PLANED_RECORDS)
+    return (table[start:end] for start, end in zip(bounds[long].tolist(), bounds[long + 1].tolist()))
 
 
 def gathered(rows: DataFrame) -> DataFrame:
@@ -56,23 +64,25 @@ def gathered(rows: DataFrame) -> DataFrame:
     return rows.repartition("bucket").sortWithinPartitions("bucket")
 
 
-def payloads_by_bucket(batches: Batches) -> Iterator[tuple[int, Iterator[pa.Buffer]]]:
-    """Each bucket of gathered rows with the packed records of those rows."""
+def payloads_by_bucket(batches: Batches) -> Iterator[tuple[int, Iterator[pa.Array]]]:
+    """Each bucket of gathered rows with the packed records of those rows, some rows at a time."""
     reuse_freed_memory()
-    rows = (
-        (bucket, payload.as_buffer())
+    slices = (
+        (batch["bucket"][start].as_py(), batch["records"].slice(start, length))
         for batch in batches
-        for bucket, payload in zip(batch["bucket"].to_pylist(), batch["records"])
+        for start, length in zip(*runs(batch["bucket"].to_numpy()))
     )
-    for bucket, group in itertools.groupby(rows, lambda row: row[0]):
-        yield bucket, (payload for _, payload in group)
+    for bucket, group in itertools.groupby(slices, lambda own: own[0]):
+        yield bucket, (payloads for _, payloads in group)
 
 
-def decode(payloads: Iterable[pa.Buffer], layout: np.dtype) -> np.ndarray:
+def decode(payloads: Iterable[pa.Array], layout: np.dtype) -> np.ndarray:
     """The records of some packed rows."""
-    planes = [np.frombuffer(payload, np.uint8).reshape(layout.itemsize, -1) for payload in payloads]
-    table = np.empty((sum(plane.shape[1] for plane in planes), layout.itemsize), np.uint8)
-    return np.concatenate([plane.T for plane in planes], out=table).view(layout).ravel()
+    rows = Block.of(pa.concat_arrays([own.cast(pa.large_binary()) for own in payloads]))
+    table = rows.data.reshape(-1, layout.itemsize).copy()
+    for own in _planed(table, rows.bounds // layout.itemsize):
+        own[:] = own.reshape(layout.itemsize, -1).T
+    return table.view(layout).ravel()
 
 
 def unpack(batches: Batches, layout: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
@@ -81,9 +91,9 @@ def unpack(batches: Batches, layout: np.dtype) -> Iterator[tuple[int, np.ndarray
         yield bucket, decode(payloads, layout)
 
 
-def decode_portions(payloads: Iterable[pa.Buffer], layout: np.dtype) -> Iterator[np.ndarray]:
+def decode_portions(payloads: Iterable[pa.Array], layout: np.dtype) -> Iterator[np.ndarray]:
     """The records of any number of packed rows, about `RECORDS` at a time."""
-    for portion in _filled(payloads, lambda payload: payload.size // layout.itemsize):
+    for portion in _filled(payloads, lambda own: own.total_values_length // layout.itemsize):
         yield decode(portion, layout)
 
 
@@ -159,7 +169,7 @@ def tallies(keys: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray
     return (totals(part.view(np.int64), counts) for part, counts in pooled(counted))
 
 
-def summed(payloads: Iterable[pa.Buffer]) -> tuple[np.ndarray, np.ndarray]:
+def summed(payloads: Iterable[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys and total counts of any number of packed rows of `COUNT` records."""
     keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for more in decode_portions(payloads, COUNT):

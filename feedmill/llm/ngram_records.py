@@ -47,7 +47,7 @@ def pack(targets: np.ndarray, grams: np.ndarray, values: np.ndarray) -> pa.Recor
     return buckets.pack(np.append(targets, targets[at]), records)
 
 
-def unpack(payloads: Iterable[pa.Buffer]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def unpack(payloads: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The trigrams and values of any number of packed rows, a portion at a time."""
     for records in buckets.decode_portions(payloads, buckets.COUNT):
         is_gram = records["key"] >= 0
@@ -58,7 +58,7 @@ def unpack(payloads: Iterable[pa.Buffer]) -> Iterator[tuple[np.ndarray, np.ndarr
         yield grams, records["count"][is_gram]
 
 
-def summed(payloads: Iterable[pa.Buffer]) -> tuple[np.ndarray, np.ndarray]:
+def summed(payloads: Iterable[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct trigrams and total counts of any number of packed rows."""
     grams, counts = np.zeros((3, 0), np.int64), np.zeros(0, np.int64)
     for more, amounts in unpack(payloads):

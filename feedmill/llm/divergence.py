@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedmill.llm import buckets, corpus
 from feedmill.llm.buckets import Batches
 from feedmill.llm.texts import Block, Words, alphanumeric, blocks, hash_pieces, structs
-from feedmill.llm.vectors import find, first_equal, owners_of, sums_within
+from feedmill.llm.vectors import find, first_equal, owners_of, stable_order, sums_within
 from feedmill.session import stored_bytes
 
 SYMBOLS = "#*$%&|<>"
@@ -37,9 +37,6 @@ CHARACTER_CLASSES = (
 )
 _CLASSES = len(CHARACTER_CLASSES) + 4
 
-# A counted key holds the language in its lowest byte, and above it a class or a word's hash.
-MAX_LANGUAGES = 256
-
 _MEASURES = """STRUCT<n_words: BIGINT, word_chars: BIGINT, n_symbols: BIGINT, n_dup_lines: BIGINT,
     n_repeat_words: BIGINT, n_characters: BIGINT, n_terms: BIGINT, n_marks: BIGINT,
     reference_lang: STRING, character_distance: DOUBLE, word_distance: DOUBLE>"""
@@ -73,21 +70,23 @@ class Limits:
 class Reference:
     """A language's shares of the character classes, and of its common `words`.
 
-    Two more word shares follow: that of all other words, and that of marks that stand alone.
+    Two more word shares follow: that of all other words, and that of marks that stand alone. Words
+    are hashes without their lowest `spare_bits`, in which the languages were told apart for counting.
     """
 
     lang: str | None
     characters: np.ndarray
     words: np.ndarray
     word_shares: np.ndarray
+    spare_bits: int
 
 
 def references(docs: DataFrame, common_words: int = 24) -> list[Reference]:
-    """One reference per `lang`, null included, from exact counts over all of `docs`."""
+    """One reference per `lang`, however many and null included, from exact counts over `docs`."""
     lang = F.col("lang").cast("string")
-    names = [row[0] for row in docs.select(lang).distinct().orderBy(1).head(MAX_LANGUAGES + 1)]
-    if len(names) > MAX_LANGUAGES:
-        raise ValueError(f"There can be references for at most {MAX_LANGUAGES} languages.")
+    names = docs.select(lang).distinct().toArrow()["lang"].sort(null_placement="at_start")
+    # A counted key holds the language in its lowest bits, and above them a class or a word's hash.
+    bits = max(8, len(names).bit_length())
 
     def keys(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         # The numbers of all words and of lone marks follow the character classes.
@@ -95,33 +94,34 @@ def references(docs: DataFrame, common_words: int = 24) -> list[Reference]:
 
         def terms() -> Iterator[np.ndarray]:
             for batch, block in blocks(batches):
-                words, rows = block.words(alphanumeric), batch["row"].to_numpy()
+                words, rows = block.words(alphanumeric), pc.index_in(batch["lang"], names).to_numpy()
                 lengths, marks = np.diff(words.bounds), _lone_marks(block.words(), words)
                 np.add.at(sums, rows, np.column_stack([_character_counts(block), lengths, marks]))
-                yield _term_keys(words) | np.repeat(rows, lengths)
+                yield _term_keys(words, bits) | np.repeat(rows, lengths)
 
         yield from buckets.tallies(terms())
         rows, classes = np.nonzero(sums)
-        yield classes << 8 | rows, sums[rows, classes]
+        yield classes << bits | rows, sums[rows, classes]
 
-    listed = F.array_position(F.lit(names).cast("array<string>"), lang)
-    texts = corpus.spread(docs).select((F.coalesce(listed, F.lit(1)) - 1).alias("row"), "text")
+    texts = corpus.spread(docs).select(lang, "text")
     counts = buckets.count_keys(texts, keys, stored_bytes(docs) / 16)
     # Word keys are negative. Spark picks each task's commonest before it ranks them all.
-    kind = Window.partitionBy(F.col("key").bitwiseAND(255), F.col("key") < 0)
+    kind = Window.partitionBy(F.col("key").bitwiseAND((1 << bits) - 1), F.col("key") < 0)
     place = F.row_number().over(kind.orderBy(F.desc("count"), "key"))
     top = counts.withColumn("place", place).where(F.col("place") <= max(common_words, _CLASSES + 2))
     table = top.toArrow().sort_by("key")
-    key, count, place = (table[name].to_numpy() for name in ("key", "count", "place"))
+    cells = np.column_stack([table[name].to_numpy() for name in ("key", "count", "place")])
+    cells = cells[stable_order(rows := cells[:, 0] % (1 << bits))]
 
     found = []
-    for row, name in enumerate(names):
-        is_sum = (key & 255 == row) & (key >= 0)
-        is_word = (key & 255 == row) & (key < 0) & (place <= common_words)
-        *characters, terms, marks = np.bincount(key[is_sum] >> 8, count[is_sum], _CLASSES + 2)
+    for name, own in zip(names.to_pylist(), np.split(cells, np.cumsum(np.bincount(rows)))):
+        key, count, place = own.T
+        is_sum, is_word = key >= 0, (key < 0) & (place <= common_words)
+        *characters, terms, marks = np.bincount(key[is_sum] >> bits, count[is_sum], _CLASSES + 2)
         if terms:
-            words = _shares(np.append(count[is_word], [terms - count[is_word].sum(), marks]))
-            found.append(Reference(name, _shares(np.array(characters)), key[is_word] - row, words))
+            shares = _shares(np.append(count[is_word], [terms - count[is_word].sum(), marks]))
+            words = key[is_word] >> bits << bits
+            found.append(Reference(name, _shares(np.array(characters)), words, shares, bits))
     return found
 
 
@@ -147,7 +147,12 @@ def judge(docs: DataFrame, known: list[Reference], limits: Limits = Limits()) ->
     label costs it nothing. The word limit widens by what chance alone adds to a short text. A null
     or empty text has counts of zero, null distances, and fails. Without references, all distances
     are null and only the counts decide. Each row is judged on its own; other columns are ignored.
+
+    Of equally near references the first counts, which in `references` is the least by name. An empty
+    table gives no rows, and a text of any length is measured whole by one task.
     """
+    if len({reference.spare_bits for reference in known}) > 1:
+        raise ValueError("These references were counted apart and hash their words differently.")
 
     def measure(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
@@ -186,8 +191,8 @@ def _character_counts(block: Block) -> np.ndarray:
     return _histograms(_BYTE_CLASSES.take(block.data), block.bounds, _CLASSES + 1)[:, :-1]
 
 
-def _term_keys(words: Words) -> np.ndarray:
-    return words.hashes.view(np.int64) & ~255 | -(1 << 63)
+def _term_keys(words: Words, spare_bits: int) -> np.ndarray:
+    return words.hashes.view(np.int64) & -(1 << spare_bits) | -(1 << 63)
 
 
 def _lone_marks(words: Words, terms: Words) -> np.ndarray:
@@ -215,7 +220,8 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 def _measure(block: Block, known: list[Reference]) -> pa.Array:
     words, terms = block.words(lower=False), block.words(alphanumeric)
-    characters, keys, marks = _character_counts(block), _term_keys(terms), _lone_marks(words, terms)
+    characters, marks = _character_counts(block), _lone_marks(words, terms)
+    keys = _term_keys(terms, known[0].spare_bits if known else 0)
 
     vocabulary = np.unique(np.concatenate([[0], *(reference.words for reference in known)]))
     bins = pc.index_in(keys, pa.array(vocabulary)).fill_null(len(vocabulary) - 1).to_numpy()

@@ -6,17 +6,20 @@ change of language costs a penalty.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm import buckets, corpus
 from feedmill.llm.buckets import Batches
 from feedmill.llm.texts import BLOCK_BYTES, Block, blocks, lists, structs
-from feedmill.llm.vectors import bounds_of, owners_of, ranges, runs
+from feedmill.llm.vectors import bounds_of, owners_of, ranges, runs, totals
 
 UNDETERMINED = "und"
 
@@ -53,9 +56,16 @@ _SCRIPT_SLOTS = len(SCRIPTS) + 2
 # A language is written in a script if that has this share of its letters.
 _SCRIPT_SHARE = 0.01
 
-# The model has this many hashed features per language, which with MAX_LANGUAGES bounds its size.
+# Each language has this many hashed features, and after them a count of letters for each script.
 _FEATURE_BITS = 17
-MAX_LANGUAGES = 256
+_FEATURES = 1 << _FEATURE_BITS
+_CELLS = _FEATURES + _SCRIPT_SLOTS
+
+# A model keeps only the features that a language has shown, at 8 bytes each, and at most so many.
+MAX_MODEL_FEATURES = 1 << 24
+
+# A task keeps the weights of this many languages laid out in full.
+_DENSE_LANGUAGES = 64
 
 # The most that one word counts against a language, so that a name or loan word changes no label.
 _WORD_EVIDENCE = 6.0
@@ -111,53 +121,100 @@ class _Spelling:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log probability of each feature, and the scripts in use, by language, commonest first."""
+    """The log probability of each feature, and the scripts in use, by language, commonest first.
+
+    Language i has shown the `features` from `bounds[i]` to `bounds[i + 1]`, with their `weights`.
+    All its other features weigh `unseen[i]`. Where `shift` is not 0, so many low bits of a feature
+    are ignored.
+    """
 
     languages: list[str]
-    weights: np.ndarray
     writes: np.ndarray
+    bounds: np.ndarray
+    features: np.ndarray
+    weights: np.ndarray
+    unseen: np.ndarray
+    shift: int
 
     @classmethod
     def fit(cls, docs: DataFrame) -> "LanguageModel":
-        """Learn from `text` and `lang` of all rows in which neither is null."""
-        labelled = corpus.spread(docs).select(F.col("lang").cast("string"), "text")
-        ranked = docs.groupBy(F.col("lang").cast("string").alias("lang")).count().dropna()
-        names = [
-            row.lang for row in ranked.orderBy(F.desc("count"), "lang").head(MAX_LANGUAGES + 1)
-        ]
-        if len(names) > MAX_LANGUAGES:
-            raise ValueError(f"A model can tell at most {MAX_LANGUAGES} languages apart.")
-        alphabet, features = _alphabet(), 1 << _FEATURE_BITS
+        """Learn from `text` and `lang` of all rows in which neither is null.
+
+        There may be any number of languages. If together they show more than `MAX_MODEL_FEATURES`,
+        which takes over 128 large ones, each is hashed into fewer features and none is left out.
+        """
+        labelled = corpus.spread(docs).select(F.col("lang").cast("string"), "text").dropna()
+        ranked = docs.groupBy(F.col("lang").cast("string").alias("lang")).count().dropna().toArrow()
+        names = ranked.sort_by([("count", "descending"), ("lang", "ascending")])["lang"]
+        alphabet = _alphabet()
 
         def count(batches: Batches) -> Batches:
-            counts = np.zeros(len(names) * (features + _SCRIPT_SLOTS), np.int64)
-            for batch, block in blocks(batches):
-                found = _Spelling(block, alphabet)
-                rows = np.repeat(batch["row"].to_numpy(), np.diff(found.bounds))
-                rows *= features + _SCRIPT_SLOTS
-                np.add.at(counts, np.repeat(rows, found.lengths) + found.grams, 1)
-                np.add.at(counts, rows + found.words, 1)
-                np.add.at(counts, rows + features + found.scripts, found.lengths)
-            cells = np.flatnonzero(counts)
-            yield buckets.pack(cells >> 10, buckets.records_of(buckets.COUNT, cells, counts[cells]))
-
-        row = F.array_position(F.lit(names).cast("array<string>"), F.col("lang")) - 1
-        texts = labelled.dropna().select(row.alias("row"), "text")
-        cells = buckets.added_up(texts.mapInArrow(count, buckets.PACKED)).toArrow()
-        counts = np.zeros((len(names), features + _SCRIPT_SLOTS))
-        counts.ravel()[cells["key"].to_numpy()] = cells["count"].to_numpy()
-
-        seen, letters = counts[:, :features] + 0.1, counts[:, features:]
-        # A floor common to all languages keeps a small one from winning every unseen feature.
-        shares = 0.99 * seen / seen.sum(axis=1, keepdims=True) + 0.01 / features
+            # The commonest languages are counted in place, and the cells of the others listed.
+            dense = np.zeros(min(len(names), _DENSE_LANGUAGES) * _CELLS, np.int64)
+
+            def listed() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                for batch, block in blocks(batches):
+                    found, rows = _Spelling(block, alphabet), pc.index_in(batch["lang"], names)
+                    rows = np.repeat(rows.to_numpy().astype(np.int64) * _CELLS, np.diff(found.bounds))
+                    for cells, amounts in (
+                        (np.repeat(rows, found.lengths) + found.grams, 1),
+                        (rows + found.words, 1),
+                        (rows + _FEATURES + found.scripts, found.lengths),
+                    ):
+                        if rows.max(initial=0) < len(dense):
+                            np.add.at(dense, cells, amounts)
+                        else:
+                            yield totals(cells, np.broadcast_to(amounts, cells.shape))
+                yield np.flatnonzero(dense), dense[dense > 0]
+
+            for cells, counts in (totals(*own) for own in buckets.pooled(listed())):
+                yield buckets.pack(cells >> 10, buckets.records_of(buckets.COUNT, cells, counts))
+
+        counted, shift = buckets.added_up(labelled.mapInArrow(count, buckets.PACKED)), 0
+        if len(names) * _FEATURES > MAX_MODEL_FEATURES and counted.count() > MAX_MODEL_FEATURES:
+            shift = min(((len(names) * _FEATURES - 1) // MAX_MODEL_FEATURES).bit_length(), _FEATURE_BITS)
+            within = F.col("key") % _CELLS
+            key = F.col("key") - F.when(within < _FEATURES, within % (1 << shift)).otherwise(0)
+            counted = counted.groupBy(key.alias("key")).agg(F.sum("count").alias("count"))
+        cells = counted.toArrow().sort_by("key")
+        return cls._of(names.to_pylist(), cells["key"].to_numpy(), cells["count"].to_numpy(), shift)
+
+    @classmethod
+    def _of(cls, names: list[str], cells: np.ndarray, counts: np.ndarray, shift: int) -> "LanguageModel":
+        rows, features = np.divmod(cells, _CELLS)
+        letters, is_script = np.zeros((len(names), _SCRIPT_SLOTS)), features >= _FEATURES
+        letters[rows[is_script], features[is_script] - _FEATURES] = counts[is_script]
         writes = letters > _SCRIPT_SHARE * letters.sum(axis=1, keepdims=True)
-        return cls(names, np.log(shares).astype(np.float32), writes)
+
+        rows, features, counts = rows[~is_script], features[~is_script], counts[~is_script]
+        width = _FEATURES >> shift
+        sums = np.bincount(rows, counts, len(names)) + 0.1 * width
+
+        def weight(seen: np.ndarray | int, total: np.ndarray) -> np.ndarray:
+            # A floor common to all languages keeps a small one from winning every unseen feature.
+            return np.log(0.99 * (seen + 0.1) / total + 0.01 / width).astype(np.float32)
+
+        bounds, shown = np.searchsorted(rows, np.arange(len(names) + 1)), features.astype(np.int32)
+        return cls(names, writes, bounds, shown, weight(counts, sums[rows]), weight(0, sums), shift)
+
+    def _all_weights(self) -> Iterator[np.ndarray]:
+        """Each language's weights of all features."""
+        return chain(self._dense, map(self._laid_out, range(len(self._dense), len(self.languages))))
+
+    @cached_property
+    def _dense(self) -> list[np.ndarray]:
+        return [*map(self._laid_out, range(min(len(self.languages), _DENSE_LANGUAGES)))]
+
+    def _laid_out(self, row: int) -> np.ndarray:
+        own, weights = slice(*self.bounds[row : row + 2]), np.full(_FEATURES, self.unseen[row])
+        weights.reshape(-1, 1 << self.shift)[self.features[own] >> self.shift] = self.weights[own, None]
+        return weights
 
     def word_scores(self, words: _Spelling, penalty: float) -> np.ndarray:
         """Each language's log score for each word, against that of the word's best language."""
         scores = np.empty((len(self.languages), len(words.lengths)), np.float32)
         candidates = self.writes.take(words.scripts, axis=1)
-        for own, weights, possible in zip(scores, self.weights, candidates):
+        for own, weights, possible in zip(scores, self._all_weights(), candidates):
             own[:] = -1e30
             if possible.any():
                 # Each letter is in three trigrams.
@@ -175,9 +232,9 @@ class LanguageModel:
         that suits it best, and words in a script that none writes don't count.
         """
         best = np.full(len(words.lengths), -np.inf, np.float32)
-        for weights in self.weights:
+        for weights in self._all_weights():
             np.maximum(best, np.add.reduceat(weights.take(words.grams), words.letter_starts), best)
-        odds = best + words.lengths * np.log(self.weights.shape[1])
+        odds = best + words.lengths * np.log(_FEATURES >> self.shift)
         odds *= self.writes.any(axis=0)[words.scripts]
         return np.bincount(owners_of(words.bounds), odds, len(words.bounds) - 1)
 
@@ -223,6 +280,9 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 20.0) -> Da
     is its share of the letters times its posterior probability on those. Letters of a script that
     no language writes count for none. A text that is null or has no letter gets "und" and 0, and so
     does every text if nothing was learned. Only `text` decides, and each row is judged on its own.
+
+    An empty table gives no rows. A text of any length is labelled whole, in a step per word and
+    12 bytes of memory per word and language.
     """
     verdict = _verdict(docs, model, penalty).alias("verdict")
     return corpus.spread(docs).select("doc_id", verdict).select("doc_id", "verdict.*")
@@ -242,9 +302,8 @@ def keep_identified(
 
 def _verdict(docs: DataFrame, model: LanguageModel, penalty: float, strict: bool = False) -> Column:
     if not model.languages:
-        weights = np.zeros((1, 1 << _FEATURE_BITS), np.float32)
-        model = LanguageModel([UNDETERMINED], weights, np.zeros((1, _SCRIPT_SLOTS), bool))
-    shared = docs.sparkSession.sparkContext.broadcast((vars(model), _alphabet()))
+        model = LanguageModel._of([UNDETERMINED], *np.zeros((2, 0), np.int64), shift=0)
+    shared = docs.sparkSession.sparkContext.broadcast((asdict(model), _alphabet()))
 
     def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fields, alphabet = shared.value

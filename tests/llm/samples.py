@@ -1,6 +1,7 @@
 """Made-up documents for the tests, odd ones included."""
 
 import random
+import string
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -47,6 +48,13 @@ def row(doc_id, text, lang="north", source="web"):
     return doc_id, text, lang, source, None if text is None else len(text)
 
 
+def many_languages(count, words):
+    """One document of random words in each of so many languages."""
+    rng = random.Random(0)
+    spelled = ("".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(count * words))
+    return [row(n, " ".join(own), f"lang{n}") for n, own in enumerate(zip(*[spelled] * words))]
+
+
 def odd_rows():
     """Nulls in every column, blank and very long texts, repeated rows and ids, extreme ids."""
     twice = row(9001, prose("twice", 70))

@@ -6,8 +6,17 @@ from collections import Counter
 
 import pytest
 
-from feedmill.llm.divergence import Limits, judge, references
-from tests.llm.samples import COMMON, frame, lower_ascii, odd_rows, prose, row, unordered
+from feedmill.llm.divergence import CHARACTER_CLASSES, Limits, judge, references
+from tests.llm.samples import (
+    COMMON,
+    frame,
+    lower_ascii,
+    many_languages,
+    odd_rows,
+    prose,
+    row,
+    unordered,
+)
 
 CLEAN = [row(n, prose(n, 60 + 5 * n, lang), lang) for n, lang in enumerate([*COMMON] * 20)]
 
@@ -37,6 +46,51 @@ def counts(doc_id, text):
     )
 
 
+def histograms(text):
+    """A text's character classes, and its terms with None for each mark that stands alone."""
+    classes = Counter()
+    for character, count in Counter(text or "").items():
+        own = (members for members in CHARACTER_CLASSES if character in members)
+        classes[next(own, len(character.encode()))] += count
+    words = re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(text))
+    terms = (re.findall("[0-9a-z\x80-\U0010ffff]+", word) or [None] for word in words)
+    return classes, Counter(term for own in terms for term in own)
+
+
+def distance(one, other):
+    p, q = ({key: own[key] / max(own.total(), 1) for key in one | other} for own in (one, other))
+    parts = (x * math.log2(2 * x / (p[key] + q[key])) for own in (p, q) for key, x in own.items() if x)
+    return math.sqrt(max(sum(parts) / 2, 0))
+
+
+def verdicts(docs, limits=Limits()):
+    """Whether each document is kept, with all of them as the references."""
+    measured, languages = [histograms(doc[1]) for doc in docs], {}
+    for doc, own in zip(docs, measured):
+        for total, part in zip(languages.setdefault(doc[2], (Counter(), Counter())), own):
+            total.update(part)
+
+    def binned(terms, common):
+        counts = Counter({term: terms[term] for term in [*common, None]})
+        return counts + Counter({"other terms": terms.total() - counts.total()})
+
+    known = []
+    for classes, terms in languages.values():
+        common = [term for term, _ in terms.most_common(25) if term][:24]
+        known.append((classes, binned(terms, common), common))
+    for doc, (classes, terms) in zip(docs, measured):
+        by_classes, by_words = min(
+            ((distance(classes, a), distance(binned(terms, common), b)) for a, b, common in known),
+            key=sum,
+        )
+        chance = 24 / (8 * max(terms.total(), 1) * math.log(2))
+        yield not (
+            counts(*doc[:2])[-1]
+            or classes.total() >= limits.min_characters and by_classes > limits.max_character_distance
+            or terms.total() >= limits.min_terms and by_words**2 - chance > limits.max_word_distance**2
+        )
+
+
 def test_counts_of_odd_rows(spark):
     rows = [
         *odd_rows(),
@@ -94,3 +148,10 @@ def test_empty_tables(spark, known):
     assert judge(frame(spark, []), known).collect() == []
     (found,) = judge(frame(spark, CLEAN[:1]), references(frame(spark, []))).collect()
     assert found.kept and found.word_distance is None
+
+
+def test_a_thousand_languages_and_a_tie_between_two(spark):
+    rows = many_languages(1000, words=3)
+    docs = frame(spark, [*rows, row(1000, rows[7][1], "twin"), row(1001, "no label", None)])
+    found = sorted(judge(docs, references(docs)).select("doc_id", "reference_lang").collect())
+    assert [lang for _, lang in found] == [*(own[2] for own in rows), "lang7", None]

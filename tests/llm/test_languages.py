@@ -5,14 +5,15 @@ import itertools
 import numpy as np
 import pytest
 
+from feedmill.llm import languages
 from feedmill.llm.languages import LanguageModel, identify, keep_identified, viterbi
 from feedmill.llm.vectors import bounds_of
-from tests.llm.samples import SYLLABLES, frame, odd_rows, prose, row
+from tests.llm.samples import SYLLABLES, frame, many_languages, odd_rows, prose, row
 
 
 def labelled(numbers, words):
-    languages = itertools.cycle(SYLLABLES)
-    return [row(n, prose(n, words, lang), lang) for n, lang in zip(numbers, languages)]
+    labels = itertools.cycle(SYLLABLES)
+    return [row(n, prose(n, words, lang), lang) for n, lang in zip(numbers, labels)]
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +87,18 @@ def test_viterbi_finds_the_best_labelling():
     for start, end in itertools.pairwise(bounds):
         own, paths = scores[start:end], itertools.product(range(3), repeat=end - start)
         assert total(own, labels[start:end]) == max(total(own, path) for path in paths)
+
+
+@pytest.mark.parametrize("count, most_features", [(1000, 1 << 24), (3, 1000)])
+def test_any_number_of_languages_is_learned(spark, monkeypatch, count, most_features):
+    monkeypatch.setattr(languages, "MAX_MODEL_FEATURES", most_features)
+    docs = frame(spark, rows := many_languages(count, words=3000 // count))
+    model = LanguageModel.fit(docs)
+    assert len(model.features) <= most_features and (model.shift > 0) == (count == 3)
+    assert sorted(r[:2] for r in identify(docs, model).collect()) == [r[:3:2] for r in rows]
+
+
+def test_a_tie_goes_to_the_commoner_language(spark):
+    rows = [row(1, "same words", "a"), row(2, "same words", "b"), row(3, None, "b")]
+    found = identify(frame(spark, rows[:1]), LanguageModel.fit(frame(spark, rows))).first()
+    assert (found.lang_pred, found.score) == ("b", 0.5)

@@ -5,9 +5,13 @@ where each block lies. To reshard, a minimum-cost flow says how many bytes each
 each new one. Blocks are chosen for those transfers from as few files as possible, and only those
 files are written anew. A new manifest then takes effect as a whole, and no file is ever changed.
 
+A group of equal texts that outgrows a block has blocks of its own. They may lie in many files, but
+move as one and share a shard, unless the group exceeds a whole shard.
+
 The number of blocks is a parameter and does not grow with the corpus, so planning stays small.
 """
 
+import heapq
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -23,7 +27,12 @@ from feedmill.sinks.tables import Snapshots
 
 MAX_BLOCKS = 1 << 20
 
-_MANIFEST = "block BIGINT, shard INT, file INT, generation STRING, bytes BIGINT, rows BIGINT"
+# Even a small shard has so many files, so that resharding can leave most of them alone.
+_LEAST_FILES = 4
+
+# The blocks of one group have its first as their `unit`; any other block is its own.
+_MANIFEST = """block BIGINT, unit BIGINT, shard INT, file INT, generation STRING, bytes BIGINT,
+    rows BIGINT"""
 
 
 def write_shards(
@@ -36,8 +45,8 @@ def write_shards(
     """Write all documents, with all their columns, as a new set of shards at `path`.
 
     A document's size is the UTF-8 length of its text plus one; a null text has none. Equal texts
-    share a block, and so always a shard, unless together they exceed a file or half a shard. Then
-    they are dealt by id. Every row is written, repeated ones and those without an id too.
+    share a shard unless together they exceed one. Every row is written, repeated ones and those
+    without an id too, and a text of any length stays whole. An empty table gives empty shards.
     """
     blocks = shards * blocks_per_shard
     if not 0 < blocks <= MAX_BLOCKS:
@@ -51,25 +60,24 @@ def write_shards(
         F.struct("*").alias("doc"),
     )
     with corpus.scratch(spark) as keep:
-        groups = keep(rows.groupBy("key").agg(F.sum("size").alias("bytes")))
-        shard_bytes = (groups.agg(F.sum("bytes")).first()[0] or 0) // shards
-        # There are at most as many groups of this size as there are blocks.
-        too_large = max(min(file_bytes, shard_bytes // 2), shard_bytes // blocks_per_shard + 1)
-        rows = rows.join(F.broadcast(groups.where(F.col("bytes") > too_large)), "key", "left")
-
-        files = shards * min(max(4, -(-shard_bytes // file_bytes)), blocks_per_shard)
-        dealt_by = F.xxhash64("key", F.when(F.col("bytes").isNotNull(), F.col("id")))
-        rows = rows.withColumn("block", F.pmod(dealt_by, blocks))
-        rows = rows.withColumn("file", (F.col("block") % files).cast("int"))
-        rows = rows.withColumn("shard", F.col("file") % shards).repartition("shard", "file")
-        in_block = Window.partitionBy("shard", "file", "block").orderBy("id", "key")
-        generation = _write(rows.withColumn("position", F.row_number().over(in_block) - 1), path)
-
+        sizes = keep(rows.drop("doc"))
+        total = sizes.agg(F.sum("size")).first()[0] or 0
+        groups = _large_groups(sizes, total // blocks + 1, blocks)
+        planned = _with_blocks(sizes, groups, blocks).groupBy("block", "unit")
+        planned = planned.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+        manifest = planned.toArrow().sort_by("block").to_pandas()
+    manifest["shard"] = _first_shards(manifest, shards, -(-total // shards))
+    reached = manifest.groupby("shard").bytes.cumsum() - manifest.bytes
+    part = reached // min(file_bytes, total // (_LEAST_FILES * shards) + 1)
+    manifest["file"] = manifest.groupby(["shard", part]).ngroup().astype("int32")
+
+    places = F.broadcast(_frame(spark, manifest.assign(generation="")).select("block", "shard", "file"))
+    rows = _with_blocks(rows, groups, blocks).join(places, "block")
+    rows = rows.repartitionById(max(manifest.file.nunique(), 1), "file")
+    in_block = Window.partitionBy("shard", "file", "block").orderBy("id", "key")
+    generation = _write(rows.withColumn("position", F.row_number().over(in_block) - 1), path)
     corpus.store(_as_stored(rows.withColumn("position", F.lit(0))).limit(0), f"{path}/columns")
-    written = _read(spark, path, [f"{path}/{generation}"]).groupBy("block")
-    manifest = written.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).toPandas()
-    manifest = manifest.assign(file=manifest.block % files, generation=generation)
-    _publish(spark, path, manifest.assign(shard=manifest.file % shards))
+    _publish(spark, path, manifest.assign(generation=generation))
 
 
 def reshard(
@@ -81,21 +89,26 @@ def reshard(
     """Deal the shards at `path` anew, and return each moved `block`, its `bytes` and both shards.
 
     `capacities` is the number of new shards of equal size, or the bytes that each may hold. They
-    are met to within about a block. `cost` is the price of moving a byte between two shards, for
-    stores in which some lie further apart.
+    are met to within about a block, unless whole groups cannot be fitted in otherwise.
+    `cost` is the price of moving a byte between two shards, where some lie further apart.
     """
     manifest = _manifest(spark, path)
     sizes = np.zeros(manifest.shard.to_numpy().max(initial=0) + 1, np.int64)
     np.add.at(sizes, manifest.shard, manifest.bytes)
     if isinstance(capacities, int):
         capacities = [-(-sizes.sum() // capacities)] * capacities
+    if sizes.sum() > sum(capacities):
+        raise ValueError(f"{sizes.sum()} bytes do not fit into capacities of {sum(capacities)}.")
     prices = np.array(
         [[cost(old, new) for new in range(len(capacities))] for old in range(len(sizes))]
     )
-    flow = cheapest_flow(sizes, np.array(capacities), prices)
+    old_shards, room = manifest.shard.to_numpy(), np.array(capacities)
+    targets = _place_groups(manifest, room, prices)
+    np.subtract.at(sizes, old_shards[targets >= 0], manifest.bytes[targets >= 0])
+    flow = cheapest_flow(sizes, room.clip(min=0), prices)
+    targets[targets < 0] = _deal_blocks(manifest[targets < 0], flow)
 
-    old_shards = manifest.shard.to_numpy()
-    manifest = manifest.assign(shard=_deal_blocks(manifest, flow))
+    manifest = manifest.assign(shard=targets)
     moved = manifest.shard != old_shards
     affected = manifest.file.isin(manifest.file[moved])
     if affected.any():
@@ -122,6 +135,52 @@ def read_shards(spark: SparkSession, path: str, shards: Sequence[int] | None = N
     )
 
 
+def _large_groups(sizes: DataFrame, block_bytes: int, first_block: int) -> DataFrame:
+    """Each `key` with more bytes than a block, with its `unit` and its number of `own_blocks`.
+
+    There are fewer such groups than blocks.
+    """
+    groups = sizes.groupBy("key").agg(F.sum("size").alias("bytes"))
+    keys, amounts = groups.where(F.col("bytes") > block_bytes).toArrow().sort_by("key").columns
+    counts = -(-amounts.to_numpy() // block_bytes)
+    table = pa.table({"key": keys, "unit": first_block + counts.cumsum() - counts, "own_blocks": counts})
+    return F.broadcast(sizes.sparkSession.createDataFrame(table))
+
+
+def _with_blocks(rows: DataFrame, groups: DataFrame, blocks: int) -> DataFrame:
+    unit, within = F.coalesce("unit", F.pmod("key", blocks)), F.pmod(F.xxhash64("id"), "own_blocks")
+    block = unit + F.coalesce(within, F.lit(0))
+    return rows.join(groups, "key", "left").withColumns({"unit": unit, "block": block})
+
+
+def _first_shards(manifest: pd.DataFrame, shards: int, capacity: int) -> pd.Series:
+    """Deal the units, largest first, to the emptiest shard; one too large for any goes by block."""
+    fits = manifest.groupby("unit").bytes.transform("sum") <= capacity
+    units, homes = manifest.unit.where(fits, manifest.block), {}
+    loads = [(0, shard) for shard in range(shards)]
+    sizes = manifest.bytes.groupby(units).sum().sort_values(ascending=False, kind="stable")
+    for unit, size in sizes.items():
+        load, homes[unit] = loads[0]
+        heapq.heapreplace(loads, (load + size, homes[unit]))
+    return units.map(homes).astype("int32")
+
+
+def _place_groups(manifest: pd.DataFrame, room: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    """The new shard of each block of a group that fits into one, else -1. This uses up `room`.
+
+    The largest go first, each to the cheapest shard that has room for it, or else to the emptiest.
+    """
+    targets, units = np.full(len(manifest), -1, np.int32), manifest.groupby("unit")
+    groups = units.bytes.agg(["sum", "size"]).sort_values("sum", ascending=False, kind="stable")
+    old_shards, sizes = manifest.shard.to_numpy(), manifest.bytes.to_numpy()
+    for unit, total in groups["sum"][(groups["size"] > 1) & (groups["sum"] <= room.max())].items():
+        own = units.indices[unit]
+        costs = np.where(room >= total, sizes[own] @ prices[old_shards[own]], np.inf)
+        targets[own] = target = np.lexsort((-room, costs))[0]
+        room[target] -= total
+    return targets
+
+
 def _deal_blocks(manifest: pd.DataFrame, flow: np.ndarray) -> np.ndarray:
     """The new shard of each block, so that the transfers come close to `flow`.
 

@@ -1,11 +1,13 @@
 """Resharding, as a round trip and against all possible flows."""
 
 import itertools
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from feedmill.llm.queries import balanced_shards
 from feedmill.llm.shards import read_shards, reshard, write_shards
 from feedmill.llm.transport import cheapest_flow
 from tests.llm.samples import frame, odd_rows, prose, row, unordered
@@ -47,6 +49,23 @@ def test_growing_moves_just_the_surplus_and_leaves_other_files(spark, tmp_path):
     assert uneven.keys() == {1, 2} and uneven[2] == pytest.approx(quarter, rel=0.02)
 
 
+def test_a_group_that_fits_a_shard_stays_in_one_across_its_files(spark, tmp_path):
+    texts = [prose(n, 30)[:100] for n in range(1300)]
+    texts += [prose("tenth", 30)[:100]] * 200 + [prose("sixth", 30)[:100]] * 300 + ["y" * 100] * 200
+    docs, path = frame(spark, [row(*own) for own in enumerate(texts)]), str(tmp_path)
+    write_shards(docs, path, shards=6, blocks_per_shard=128, file_bytes=9000)
+    for count, split in (6, []), (8, [texts[1500]]), (3, []):
+        found = balanced_shards(spark, path, count).collect()
+        assert sorted(r[:3] for r in found) == [
+            (n, 101, zlib.crc32(text.encode())) for n, text in enumerate(texts)
+        ]
+        homes = Counter(text for text, _ in {(texts[r.doc_id], r.shard) for r in found})
+        assert [text for text in homes if homes[text] > 1] == split
+        slots = [sorted(r.slot for r in found if r.shard == shard) for shard in range(count)]
+        assert all(own == list(range(len(own))) for own in slots)
+        assert all(len(own) == pytest.approx(2000 / count, rel=0.03) for own in slots)
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_and_empty_tables(spark, tmp_path, rows):
     docs = frame(spark, rows)

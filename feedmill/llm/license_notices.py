@@ -1,8 +1,10 @@
 """The customary notices of common licences, and the whole text of short ones, by SPDX identifier."""
 
 _GNU = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
@@ -17,6 +19,8 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -62,21 +66,42 @@ THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING N
 OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY
 OF SUCH DAMAGE"""
 
+# Phrases that name a licence, with its version where it has several.
+_NAMES = {
+    "Apache-1.1": ["Apache Software License, Version 1.1"],
+    "Apache-2.0": ["Apache License, Version 2.0", "www.apache.org/licenses/LICENSE-2.0"],
+    "MIT": ["under the MIT License"],
+    "BSD-2-Clause": ["under the BSD 2-Clause License"],
+    "BSD-3-Clause": ["under the BSD 3-Clause License"],
+    "ISC": ["under the ISC License"],
+    "MPL-1.1": ["Mozilla Public License Version 1.1", "Mozilla Public License, v. 1.1"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0", "Mozilla Public License, v. 2.0"],
+    "Unlicense": [],
+    "CC0-1.0": ["CC0 1.0 Universal"],
+    **{name: [f"{title}, version {version}"] for name, (title, version) in _GNU.items()},
+    **{
+        f"CC-{terms}-{version}": [
+            f"CC {terms} {version}",
+            f"Creative Commons {title if version == '4.0' else title.replace('atives', 's')} {version}",
+        ]
+        for terms, title in _CREATIVE_COMMONS.items()
+        for version in _CREATIVE_COMMONS_VERSIONS
+    },
+}
+
 _WORDINGS = {
     "Apache-2.0": [
         "under the Apache License, Version 2.0",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "MIT": [
-        "under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction",
         _MIT,
     ],
-    "BSD-2-Clause": ["under the BSD 2-Clause License", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"],
+    "BSD-2-Clause": [f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"],
     "BSD-3-Clause": [
-        "under the BSD 3-Clause License",
         "nor the names of its contributors may be used to endorse or promote products derived "
         "from this software without specific prior written permission",
         # Whoever the third clause names, these words tell it from the licence of two clauses.
@@ -91,19 +116,25 @@ _WORDINGS = {
     ],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
-    "CC0-1.0": ["CC0 1.0 Universal"],
     **{
-        name: [
-            f"{title}, version {version}",
-            f"{title} as published by the Free Software Foundation, either version {version}",
-        ]
+        name: [f"{title} as published by the Free Software Foundation, either version {version}"]
         for name, (title, version) in _GNU.items()
     },
-    **{
-        f"CC-{terms}-4.0": [f"CC {terms} 4.0", f"Creative Commons {title} 4.0"]
-        for terms, title in _CREATIVE_COMMONS.items()
-    },
 }
 
-NOTICES = {name: [*texts, f"SPDX-License-Identifier: {name}"] for name, texts in _WORDINGS.items()}
+_TAGGED = {name: [*texts, f"SPDX-License-Identifier: {name}"] for name, texts in _NAMES.items()}
+
+NOTICES = {name: [*texts, *_WORDINGS.get(name, ())] for name, texts in _TAGGED.items()}
 NOTICES["LicenseRef-All-Rights-Reserved"] = ["All rights reserved"]
+
+# What tells each licence from its relatives, and so must not be reworded in a notice that has it.
+TELLING_PHRASES = _TAGGED | {
+    name: [*_TAGGED[name], title, f"version {version}"] for name, (title, version) in _GNU.items()
+}
+
+# Passages of one licence that merely mention others.
+MENTIONS = (
+    "means either the GNU General Public License, Version 2.0, the GNU Lesser General Public "
+    "License, Version 2.1, the GNU Affero General Public License, Version 3.0",
+    "refer to the ordinary GNU General Public License, version 2",
+)

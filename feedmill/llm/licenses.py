@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm import corpus
-from feedmill.llm.license_notices import NOTICES
-from feedmill.llm.texts import Block, alphanumeric
+from feedmill.llm.license_notices import MENTIONS, NOTICES, TELLING_PHRASES
+from feedmill.llm.texts import Block, Words, alphanumeric
 from feedmill.llm.vectors import bounds_of, find, mix, portions, ranges, runs, sums_within
 
 _MATCH = pa.struct(
@@ -32,6 +32,8 @@ MAX_TEMPLATE_CHARACTERS = 8 << 20
 
 BAND_ROWS = 2
 
+_NO_LICENSE = ""
+
 
 def bands_needed(similarity: float, miss: float) -> int:
     """The fewest bands in which sets of that Jaccard similarity fail to meet at most at `miss`."""
@@ -52,6 +54,8 @@ class _Shelf:
 
     stride: int
     licenses: list[str]
+    # Per template, the word hashes of each phrase that a match must have as it is.
+    telling: list[list[bytes]]
     sizes: np.ndarray
     needed: np.ndarray
     vocabulary: np.ndarray
@@ -63,7 +67,7 @@ class _Shelf:
 
     @classmethod
     def of(cls, stride: int, templates: list[tuple], containment: float, miss: float) -> "_Shelf":
-        licenses, sets = zip(*templates)
+        licenses, telling, sets = zip(*templates)
         sizes = np.array([len(own) for own in sets])
         needed = np.ceil(containment * sizes - 1e-9).astype(np.int64)
         vocabulary, numbers = np.unique(np.concatenate(sets), return_inverse=True)
@@ -75,6 +79,7 @@ class _Shelf:
         return cls(
             stride,
             list(licenses),
+            list(telling),
             sizes,
             needed,
             vocabulary,
@@ -126,19 +131,22 @@ def scan_licenses(
     containment: float = 0.8,
     width: int = 2,
     miss: float = 1e-6,
+    telling: Mapping[str, Sequence[str]] = TELLING_PHRASES,
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, its sorted `licenses`, and its `matches` with their byte spans.
 
     `notices` gives each licence's templates. Words ignore ASCII case and punctuation, and a shingle
     is `width` of them. A template matches where one window holds the share `containment` of its
     shingles, which a notice does even if it is stretched by a quarter. Such a match is overlooked
-    with a probability of at most `miss`. Where matches of related licences cover mostly the same
-    words, the fullest counts.
+    with a probability of at most `miss`. Related licences differ in a name or a version, so a match
+    must also have, word for word, those of its licence's `telling` phrases that its template has.
 
-    A null or empty text has no matches. Each row is scanned on its own, whatever its id, and other
-    columns are ignored.
+    Where matches cover mostly the same words, the fullest counts; in a tie that of the longer
+    template, then the shorter, the earlier and the least by name. A null or empty text has no
+    matches, and an empty table gives no rows. Each row is scanned on its own and whole, whatever its
+    id and length, and other columns are ignored.
     """
-    shelves = _shelves(notices, containment, width, miss)
+    shelves = _shelves({**notices, _NO_LICENSE: MENTIONS}, telling, containment, width, miss)
     sieve = np.zeros(1 << 20, bool)
     for shelf in shelves:
         sieve[shelf.vocabulary >> np.uint64(44)] = True
@@ -152,11 +160,12 @@ def scan_licenses(
         found = [[] for _ in range(len(block))]
         for shelf in shelves:
             for text, template, first, last, share in shelf.matches(texts, places, hashes):
-                start = words.starts[words.bounds[text] + first] - block.bounds[text]
-                end = words.ends[words.bounds[text] + last + width - 1] - block.bounds[text]
-                found[text].append(
-                    (share, shelf.sizes[template], start, end, shelf.licenses[template])
-                )
+                own = slice(words.bounds[text] + first, words.bounds[text] + last + width)
+                if all(phrase in words.hashes[own].tobytes() for phrase in shelf.telling[template]):
+                    start, end = (words.starts[own][0], words.ends[own][-1]) - block.bounds[text]
+                    found[text].append(
+                        (share, shelf.sizes[template], start, end, shelf.licenses[template])
+                    )
         return [_fullest(own) for own in found]
 
     def scan(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -171,7 +180,12 @@ def scan_licenses(
     return rows.select("doc_id", names.alias("licenses"), "matches")
 
 
-def _shelves(notices: Mapping, containment: float, width: int, miss: float) -> list[_Shelf]:
+def _shelves(
+    notices: Mapping, telling: Mapping, containment: float, width: int, miss: float
+) -> list[_Shelf]:
+    def words_of(text: str) -> Words:
+        return Block.of(pa.array([text])).words(alphanumeric)
+
     templates = [(name, text) for name, texts in notices.items() for text in texts]
     if not (0 < containment <= 1 and 0 < miss < 1):
         raise ValueError("The containment and the chance of a miss must be shares above 0.")
@@ -179,11 +193,13 @@ def _shelves(notices: Mapping, containment: float, width: int, miss: float) -> l
         raise ValueError(f"The templates may have {MAX_TEMPLATE_CHARACTERS} characters in all.")
     by_stride = {}
     for name, text in templates:
-        _, _, hashes = Block.of(pa.array([text])).words(alphanumeric).shingles(width)
+        _, _, hashes = (words := words_of(text)).shingles(width)
         if len(hashes) == 0:
             raise ValueError(f"A template of {name} has fewer than {width} words.")
         stride = 1 << math.ceil(math.log2(1.25 * len(hashes)))
-        by_stride.setdefault(stride, []).append((name, np.unique(hashes, return_counts=True)[0]))
+        phrases = (words_of(phrase).hashes.tobytes() for phrase in telling.get(name, ()))
+        held = [phrase for phrase in phrases if phrase in words.hashes.tobytes()]
+        by_stride.setdefault(stride, []).append((name, held, np.sort(np.unique(hashes))))
     return [_Shelf.of(stride, own, containment, miss) for stride, own in by_stride.items()]
 
 
@@ -199,4 +215,5 @@ def _fullest(found: list[tuple]) -> list[dict]:
             for a, b, *_ in kept[max(at - 1, 0) : at + 1]
         ):
             kept.insert(at, (start, end, name, share))
-    return [dict(license=name, start=a, end=b, containment=share) for a, b, name, share in kept]
+    named = (match for match in kept if match[2] != _NO_LICENSE)
+    return [dict(license=name, start=a, end=b, containment=share) for a, b, name, share in named]

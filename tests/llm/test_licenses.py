@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from feedmill.llm.license_notices import NOTICES
+from feedmill.llm.license_notices import NOTICES, TELLING_PHRASES
 from feedmill.llm.licenses import BAND_ROWS, bands_needed, scan_licenses
 from tests.llm.samples import edited, frame, odd_rows, prose, row
 
@@ -63,6 +63,45 @@ def pairs(text):
     return list(zip(words, words[1:]))
 
 
+def brute_force(text):
+    """The licences of which some stretch of the text holds a template and its telling phrases."""
+
+    def spaced(phrase):
+        return " ".join(["", *re.findall("[0-9a-z\x80-\U0010ffff]+", phrase.lower()), ""])
+
+    own, found = pairs(spaced(text)), set()
+    for name, template in ((name, spaced(own)) for name in NOTICES for own in NOTICES[name]):
+        wanted, telling = set(pairs(template)), map(spaced, TELLING_PHRASES.get(name, ()))
+        starts = (at for at, pair in enumerate(own) if pair in wanted)
+        if any(5 * len(wanted & set(own[at : at + 2 * len(wanted)])) >= 4 * len(wanted) for at in starts):
+            if all(phrase in spaced(text) for phrase in telling if phrase in template):
+                found.add(name)
+    return sorted(found)
+
+
+def test_a_name_or_a_version_tells_licences_apart(spark):
+    published = "as published by the Free Software Foundation; either version"
+    cases = {
+        f"the GNU General Public License {published} 1, or any later version": ["GPL-1.0"],
+        f"the GNU General Public License {published} 7": [],
+        f"the GNU Library General Public License {published} 2 of the License": ["LGPL-2.0"],
+        "GNU General Public License as published by the Free Software Foundation, version 2": ["GPL-2.0"],
+        "subject to the terms of the Mozilla Public License, v. 1.1": ["MPL-1.1"],
+        "SPDX-License-Identifier: LGPL-2.0-only": ["LGPL-2.0"],
+        "a work licensed under version 3 of the GNU Affero General Public License": [],
+        "Creative Commons Attribution-ShareAlike 3.0 (CC BY-SA 3.0)": ["CC-BY-SA-3.0"],
+        "so that they refer to the ordinary GNU General Public License, version 2, instead": [],
+    }
+    found = sorted(scan_licenses(frame(spark, [row(*own) for own in enumerate(cases)])).collect())
+    assert dict(zip(cases, (r.licenses for r in found))) == cases
+
+
+def test_a_tie_goes_to_the_least_name(spark):
+    notices = dict.fromkeys(["made-up-b", "made-up-a"], ["one and the same notice"])
+    found = scan_licenses(frame(spark, [row(1, "One and the same notice")]), notices).first()
+    assert found.licenses == ["made-up-a"]
+
+
 def test_retrieval_misses_no_window_that_holds_enough(spark):
     notices = {f"made-up-{n}": [" ".join(f"t{n}w{k}" for k in range(4 + 3 * n))] for n in range(25)}
     rng, rows, expected = random.Random(0), [], {}

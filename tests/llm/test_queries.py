@@ -15,6 +15,7 @@ from tests.llm import (
     test_decontamination,
     test_divergence,
     test_jaccard,
+    test_licenses,
     test_ngram_model,
     test_periodic,
     test_repeats,
@@ -68,6 +69,7 @@ def test_near_duplicate_groups(spark, folder, docs):
 def test_quality_verdicts(spark, folder, docs):
     found = sorted(queries.quality_verdicts(spark, folder).collect())
     assert [r[:7] for r in found] == [test_divergence.counts(*doc[:2]) for doc in docs]
+    assert [r.kept for r in found] == list(test_divergence.verdicts(docs))
     good = {doc_id for doc_id, quality, _ in table(folder, "labels") if quality}
     assert all(r.kept != r.base_failed for r in found if r.doc_id in good)
 
@@ -94,7 +96,9 @@ def test_token_file_digests(spark, folder, docs):
 
 
 def test_license_findings(spark, folder, docs):
-    found = {r.doc_id for r in queries.license_findings(spark, folder).collect() if r.has_license}
+    rows = sorted(queries.license_findings(spark, folder).collect())
+    assert [r.licenses for r in rows] == [",".join(test_licenses.brute_force(doc[1])) for doc in docs]
+    found = {r.doc_id for r in rows if r.has_license}
     assert found == {doc[0] for doc in docs if "Licen" in doc[1] or "rights reserved" in doc[1]}
 
 

@@ -4,25 +4,19 @@ Each task cuts its documents into shards, builds an FM-index of a shard's words,
 test phrases and locates their occurrences. The corpus is never shuffled.
 """
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm import corpus, spans
 from feedmill.llm.fm_index import FmIndex
 from feedmill.llm.texts import Block, alphanumeric, lists, structs
-from feedmill.llm.vectors import (
-    bounds_of,
-    find,
-    merge_spans,
-    numbered,
-    owners_of,
-    ranges,
-    stable_order,
-)
+from feedmill.llm.vectors import bounds_of, find, merge_spans, numbered, ranges, stable_order
 
 _FOUND = (
     f"STRUCT<n_words: BIGINT, items: ARRAY<STRING>, words: {spans.SPANS}, spans: {spans.SPANS}>"
@@ -42,53 +36,68 @@ def find_contamination(
     of a shorter one. A word is hit if it lies in an occurrence of a phrase. `items` holds the
     distinct `item_id`s of those phrases as sorted strings, and `spans` their merged bytes.
 
-    The benchmark is searched in parts of about `benchmark_bytes`, which bounds what is broadcast.
+    A benchmark of up to `benchmark_bytes` is broadcast. A larger one lies in the shared folder, in
+    parts of that size, while each shard's one index is searched for all of them.
 
     A null text has no words, on either side. An item without an id hits but isn't listed. Each row
-    is judged on its own, whatever its id, and other columns are ignored.
+    is judged on its own, whatever its id, and other columns are ignored. An empty table gives no
+    rows, and a text longer than a shard is indexed whole as a shard of its own.
     """
-    found = _searched(
-        corpus.spread(docs).select("doc_id", "text"), benchmark, window, benchmark_bytes
-    )
-    n_hit = spans.covered(F.col("words")).alias("n_hit")
-    return found.select("doc.doc_id", "n_words", n_hit, "items", "spans")
+
+    def counted(found: DataFrame) -> DataFrame:
+        n_hit = spans.covered(F.col("words")).alias("n_hit")
+        items = F.sort_array(F.array_distinct(F.array_compact("items"))).alias("items")
+        return found.select("doc.doc_id", "n_words", n_hit, items, "spans")
+
+    texts = corpus.spread(docs).select("doc_id", "text")
+    return _searched(texts, benchmark, window, benchmark_bytes, counted)
 
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, benchmark_bytes: int = BENCHMARK_BYTES
 ) -> DataFrame:
     """The documents with all their columns and the found spans cut out, as by `cut_documents`."""
-    return spans.cut_documents(_searched(corpus.spread(docs), benchmark, window, benchmark_bytes))
+    return _searched(corpus.spread(docs), benchmark, window, benchmark_bytes, spans.cut_documents)
+
+
+def _searched(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int,
+    part_bytes: int,
+    finish: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """What `finish` makes of each document, as the struct `doc`, and all that was found in it."""
 
+    def searched(parts: Callable[[], Iterable[dict]]) -> DataFrame:
+        def search(texts: pa.Array) -> pa.Array:
+            shards = [_Shard(block) for _, block in Block.of(texts).split(SHARD_BYTES)]
+            for phrases in parts():
+                for shard in shards:
+                    shard.search(**phrases)
+            return pa.concat_arrays([shard.found() for shard in shards])
 
-def _searched(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
-    """Each document as the struct `doc`, with what all parts of the benchmark found in it."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1
-    rows = docs.select(F.struct("*").alias("doc"))
-    for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part)
-        found = _search(chosen.where("text != ''"), window, F.col("doc.text"))
-        columns = {name: found[name] for name in ("n_words", "items", "words", "spans")}
-        if part:
-            rows = corpus.store(rows)
-            columns["items"] = F.array_union("items", found["items"])
-            columns |= {
-                name: spans.merged(F.concat(name, found[name])) for name in ("words", "spans")
-            }
-        rows = rows.withColumns(columns)
-    return rows.withColumn("items", F.sort_array(F.array_distinct(F.array_compact("items"))))
+        found = F.arrow_udf(search, _FOUND)("text").alias("found")
+        return finish(docs.select(F.struct("*").alias("doc"), found).select("doc", "found.*"))
 
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''").distinct()
+    count = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1
+    if count == 1:
+        shared = docs.sparkSession.sparkContext.broadcast(_phrases(items.toArrow(), window))
+        return searched(lambda: [shared.value])
 
-def _search(items: DataFrame, window: int, text: Column) -> Column:
-    shared = items.sparkSession.sparkContext.broadcast(_phrases(items.toArrow(), window))
+    def prepared(part: pa.Table) -> pa.Table:
+        return pa.table({"phrases": [pickle.dumps(_phrases(part, window))]})
 
-    def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in columns:
-            shards = Block.of(texts).split(SHARD_BYTES)
-            yield pa.concat_arrays([_search_shard(shard, **shared.value) for _, shard in shards])
+    def stored_parts() -> Iterator[dict]:
+        for file in files:
+            yield from map(pickle.loads, pq.read_table(file)["phrases"].to_pylist())
 
-    return F.arrow_udf(search, _FOUND)(text)
+    number = F.pmod(F.xxhash64("item_id", "text"), count).cast("int")
+    by_part = items.withColumn("part", number).repartitionById(count, "part").groupBy("part")
+    with corpus.scratch(docs.sparkSession) as keep:
+        files = keep(by_part.applyInArrow(prepared, "phrases BINARY")).inputFiles()
+        return corpus.store(searched(stored_parts))
 
 
 def _phrases(items: pa.Table, window: int) -> dict:
@@ -108,36 +117,47 @@ def _phrases(items: pa.Table, window: int) -> dict:
     }
 
 
-def _search_shard(
-    shard: Block, *, vocabulary, spelling, starts, lengths, holders, holder_bounds, item_ids
-) -> pa.StructArray:
-    # Symbol 0 ends the shard, 1 ends a document, and the others are its distinct words.
-    words = shard.words(alphanumeric)
-    firsts, numbers = numbered(words.hashes)
-    index = FmIndex(np.append(np.insert(numbers + 2, words.bounds[1:], 1), 0))
-
-    symbols = np.zeros(len(vocabulary) + 1, np.int64)
-    symbols[find(vocabulary, words.hashes[firsts])] = np.arange(len(firsts)) + 2
-    symbols = symbols[spelling]
-    absent = bounds_of(symbols == 0)
-    phrases = np.flatnonzero(absent[starts + lengths] == absent[starts])
-    first_rows, counts = index.search(symbols, starts[phrases], lengths[phrases])
-    positions, phrases = index.locate(ranges(first_rows, counts)), np.repeat(phrases, counts)
-
-    docs = np.searchsorted(words.bounds + np.arange(len(shard) + 1), positions, "right") - 1
-    begins, ends = positions - docs, positions - docs + lengths[phrases]
-    origins = shard.bounds[docs]
-
-    def united(begins: np.ndarray, ends: np.ndarray) -> pa.Array:
-        owners, begins, ends = merge_spans(docs, begins, ends)
-        return lists(owners, len(shard), structs(start=begins, end=ends))
-
-    hit_docs, hit_phrases = np.divmod(np.unique(docs * len(starts) + phrases), max(len(starts), 1))
-    held = holder_bounds[hit_phrases + 1] - holder_bounds[hit_phrases]
-    found = item_ids.take(holders[ranges(holder_bounds[hit_phrases], held)])
-    return structs(
-        n_words=np.diff(words.bounds),
-        items=lists(hit_docs[owners_of(bounds_of(held))], len(shard), found),
-        words=united(begins - words.bounds[docs], ends - words.bounds[docs]),
-        spans=united(words.starts[begins] - origins, words.ends[ends - 1] - origins),
-    )
+class _Shard:
+    """The index of some documents' words, and the occurrences that were found in it so far."""
+
+    def __init__(self, block: Block):
+        self.block, self.words = block, block.words(alphanumeric)
+        firsts, numbers = numbered(self.words.hashes)
+        # Symbol 0 ends the shard, 1 ends a document, and the others are its distinct words.
+        self.index = FmIndex(np.append(np.insert(numbers + 2, self.words.bounds[1:], 1), 0))
+        self.distinct, self.hits, self.item_docs, self.items = self.words.hashes[firsts], [], [], []
+
+    def search(self, *, vocabulary, spelling, starts, lengths, holders, holder_bounds, item_ids) -> None:
+        """Locate some `_phrases`."""
+        symbols = np.zeros(len(vocabulary) + 1, np.int64)
+        symbols[find(vocabulary, self.distinct)] = np.arange(len(self.distinct)) + 2
+        symbols = symbols[spelling]
+        absent = bounds_of(symbols == 0)
+        phrases = np.flatnonzero(absent[starts + lengths] == absent[starts])
+        first_rows, counts = self.index.search(symbols, starts[phrases], lengths[phrases])
+        positions, phrases = self.index.locate(ranges(first_rows, counts)), np.repeat(phrases, counts)
+
+        borders = self.words.bounds + np.arange(len(self.block) + 1)
+        docs = np.searchsorted(borders, positions, "right") - 1
+        self.hits.append(np.stack([docs, positions - docs, positions - docs + lengths[phrases]]))
+
+        hit_docs, hit_phrases = np.divmod(np.unique(docs * len(starts) + phrases), max(len(starts), 1))
+        held = holder_bounds[hit_phrases + 1] - holder_bounds[hit_phrases]
+        self.item_docs.append(np.repeat(hit_docs, held))
+        self.items.append(item_ids.take(holders[ranges(holder_bounds[hit_phrases], held)]))
+
+    def found(self) -> pa.StructArray:
+        """Per document, the items and the merged words and bytes of all searches."""
+        words, count, (docs, begins, ends) = self.words, len(self.block), np.hstack(self.hits)
+        origins, order = self.block.bounds[docs], stable_order(item_docs := np.hstack(self.item_docs))
+
+        def united(begins: np.ndarray, ends: np.ndarray) -> pa.Array:
+            owners, begins, ends = merge_spans(docs, begins, ends)
+            return lists(owners, count, structs(start=begins, end=ends))
+
+        return structs(
+            n_words=np.diff(words.bounds),
+            items=lists(item_docs[order], count, pa.concat_arrays(self.items).take(order)),
+            words=united(begins - words.bounds[docs], ends - words.bounds[docs]),
+            spans=united(words.starts[begins] - origins, words.ends[ends - 1] - origins),
+        )

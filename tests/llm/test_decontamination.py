@@ -94,3 +94,10 @@ def test_the_index_locates_every_occurrence(alphabet):
     for start, length, first, count in zip(starts, lengths, *index.search(text, starts, lengths)):
         expected = [at for at in range(301) if listed[at : at + length] == listed[start:][:length]]
         assert sorted(index.locate(np.arange(first, first + count))) == expected
+
+
+def test_a_benchmark_of_many_parts_leaves_only_the_result(spark, benchmark, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedmill.session.shared_folder", lambda _: str(tmp_path))
+    left = decontaminate(frame(spark, [row(1, f"é ({prose('a', 30)})")]), benchmark, 10, 200)
+    assert [r.text for r in left.collect()] == ["é ()"]
+    assert [own.name in left.inputFiles()[0] for own in tmp_path.iterdir()] == [True]

@@ -58,12 +58,13 @@ def similar_groups(
     Words are split at ASCII white space and A to Z are lower-cased. A document's set is its
     distinct runs of `width` words, or all its words as one if it has fewer. Two documents link if
     the Jaccard similarity of their sets is at least `threshold`, and links are followed through.
-    `count_links` adds `n_links`, the number of other rows that each links with directly. For that,
-    all different texts of a group must be compared, which takes time quadratic in their number.
+    `count_links` adds `n_links`, the number of other rows that each links with directly. For that, every
+    candidate pair within a group is compared, and not just enough of them to connect it.
 
     A null or blank text has an empty set and links with nothing. Repeated rows get the same result,
     and different texts under one id are judged apart. A null id counts as greater than all others.
-    Columns other than `doc_id` and `text` are ignored.
+    Columns other than `doc_id` and `text` are ignored. An empty table gives no rows, and a text of
+    any length is one set, of 8 bytes per shingle.
     """
     return _members(docs, width, threshold, count_links).select(
         F.nullif("id", F.lit(corpus.NO_ID)).alias("doc_id"),
@@ -90,7 +91,7 @@ def _members(docs: DataFrame, width: int, threshold: float, count_links: bool =
         known = keep(corpus.identities(docs))
         sets = keep(_sets(docs, known, width, bands))
         hopeful = sets.where("text IS NOT NULL").select("node", "text")
-        labels = _labels(hopeful, bands, keep)
+        labels, postings = _labels(hopeful, bands, keep)
 
         texts = _labelled(sets.select("node", "digest", "id", "key", "n_shingles"), labels)
         firsts = texts.groupBy("component").agg(F.min(F.struct("id", "key")).alias("first"))
@@ -99,7 +100,8 @@ def _members(docs: DataFrame, width: int, threshold: float, count_links: bool =
             texts = keep(
                 texts.join(known.groupBy("digest").agg(F.count("*").alias("copies")), "digest")
             )
-            texts = texts.join(_reached_rows(texts, hopeful, bands), "node", "left").selectExpr(
+            reached = _reached_rows(texts, postings, hopeful, bands, keep)
+            texts = texts.join(reached, "node", "left").selectExpr(
                 "*", "if(n_shingles > 0, coalesce(reached, copies) - 1, 0) AS n_links"
             )
         leader = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.struct("id", "key"))
@@ -146,15 +148,15 @@ def _sets(docs: DataFrame, known: DataFrame, width: int, bands: Bands) -> DataFr
     return sets.dropDuplicates(["digest"]).withColumn("node", F.monotonically_increasing_id())
 
 
-def _labels(sets: DataFrame, bands: Bands, keep: corpus.Keep) -> DataFrame:
-    """The `component` of each `node` that is linked to a smaller one."""
+def _labels(sets: DataFrame, bands: Bands, keep: corpus.Keep) -> tuple[DataFrame, DataFrame]:
+    """The `component` of each `node` that is linked to a smaller one, and the lists where sets meet."""
     postings = _postings(sets, bands, keep)
     lists = postings.groupBy("list").agg(
         F.max_by("node", F.when(F.col("indexed"), _untied("centrality", "node"))).alias("pivot"),
         (F.max("probe") & (F.min("node") < F.max("node"))).alias("meeting"),
     )
     lists = lists.where("meeting AND pivot IS NOT NULL").select("list", "pivot")
-    postings = keep(postings.join(as_lookup(lists), "list").drop("centrality"))
+    postings = meetings = keep(postings.join(as_lookup(lists), "list").drop("centrality"))
 
     around_pivots = postings.where("probe OR node = pivot").selectExpr(
         "pivot AS hub", "0 AS part", "node = pivot AS left", "node", "node AS component", "size"
@@ -171,14 +173,15 @@ def _labels(sets: DataFrame, bands: Bands, keep: corpus.Keep) -> DataFrame:
     )
     lists = keep(lists.where("open").select("list", "hub"))
     if lists.isEmpty():
-        return labels
+        return labels, meetings
     # Probes from outside a list's largest group meet all entries, those inside only outside ones.
     roles = """stack(4,
         0, true, probe AND component != hub,    0, false, indexed,
         1, true, indexed AND component != hub,  1, false, probe AND component = hub
     ) AS (part, left, plays)"""
     rest = postings.join(lists, "list").selectExpr("hub", roles, "node", "component", "size")
-    return components(_links(rest.where("plays").drop("plays"), sets, bands).union(labels), keep)
+    links = _links(rest.where("plays").drop("plays"), sets, bands)
+    return components(links.union(labels), keep), meetings
 
 
 def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -272,20 +275,38 @@ def _links(members: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
     return _tiles(members, sets, "component").mapInArrow(link, "a BIGINT, b BIGINT")
 
 
-def _reached_rows(texts: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
-    """How many rows each `node` is similar to, its own included, among those of its component."""
+def _reached_rows(
+    texts: DataFrame, postings: DataFrame, sets: DataFrame, bands: Bands, keep: corpus.Keep
+) -> DataFrame:
+    """How many rows each `node` is similar to, its own included.
+
+    A node is counted for in one hub, which holds each of its candidates once. A component that fits
+    into a tile is a hub. In a larger one, the nodes whose longest lists have the same pivot form a
+    hub, which meets only the nodes that share a list with it, so a long chain takes linear work.
+    """
 
     def count(batches: Batches) -> Batches:
         for linked, (nodes, _), (_, copies) in _compared(batches, bands, "node", "copies"):
             yield pa.record_batch([nodes, linked @ copies], ["node", "reached"])
 
-    members = texts.selectExpr(
-        "component AS hub",
-        "0 AS part",
-        "explode(array(true, false)) AS left",
-        "node",
-        "copies",
-        "n_shingles AS size",
+    load = F.sum(F.col("n_shingles") + _SET_TOKENS).alias("load")
+    large = texts.groupBy("component").agg(load).where(F.col("load") > _TILE_TOKENS)
+    entries = keep(
+        postings.join(texts.join(as_lookup(large), "component"), "node").selectExpr(
+            "node", "probe", "indexed", *(f"xxhash64(component, {c}) AS {c}" for c in ("list", "pivot"))
+        )
+    )
+    lengths = entries.join(as_lookup(entries.groupBy("list").count()), "list")
+    homes = keep(lengths.groupBy("node").agg(F.max_by("pivot", _untied("count", "list")).alias("hub")))
+    roles = entries.join(homes, "node").groupBy("list", "hub")
+    roles = roles.agg(F.max("probe").alias("probes"), F.max("indexed").alias("holds"))
+    partners = entries.join(as_lookup(roles), "list").where("probes AND indexed OR holds AND probe")
+
+    own = texts.join(homes, "node", "left").selectExpr(
+        "coalesce(hub, component) AS hub", "node", "explode(array(true, false)) AS left"
+    )
+    members = own.union(partners.selectExpr("hub", "node", "false").distinct()).join(
+        texts.selectExpr("node", "0 AS part", "copies", "n_shingles AS size"), "node"
     )
     counts = _tiles(members, sets, "node", "copies").mapInArrow(
         count, "node BIGINT, reached BIGINT"

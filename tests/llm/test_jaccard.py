@@ -9,6 +9,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from feedmill.llm import jaccard
 from feedmill.llm import buckets, corpus, jaccard
 from feedmill.llm.components import components
 from feedmill.llm.segments import Bands, Sets
@@ -96,3 +97,20 @@ def test_components_of_a_shuffled_chain(spark, monkeypatch):
     with corpus.scratch(spark) as keep:
         found = dict(components(links, keep).collect())
     assert found == dict.fromkeys(range(1, 12), 0) | {51: 50}
+
+
+def test_counting_the_links_of_a_chain_takes_linear_work(spark, monkeypatch):
+    tiles, placed = jaccard._tiles, []
+
+    def counting_tiles(members, sets, *kept):
+        rows = tiles(members, sets, *kept)
+        placed.append(rows.count() if "copies" in kept else 0)
+        return rows
+
+    monkeypatch.setattr(jaccard, "_TILE_TOKENS", 1 << 13)
+    monkeypatch.setattr(jaccard, "_tiles", counting_tiles)
+    rows = [row(n, " ".join(f"w{at}" for at in range(4 * n, 4 * n + 100))) for n in range(600)]
+    found = jaccard.similar_groups(frame(spark, rows), 3, 0.9, count_links=True).collect()
+    assert sorted(r[::3] for r in found) == [(n, 2 - (n in (0, 599))) for n in range(600)]
+    # All pairs of the chain would put each set into 166 tiles.
+    assert sum(placed) < 40 * len(rows)

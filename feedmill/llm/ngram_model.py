@@ -176,7 +176,8 @@ class NgramModel:
         by the trigram model, to within 0.025 a token.
 
         A null text is empty and has just its end. Every row is scored, whatever its id. A model
-        that learned nothing gives every text 0. Other columns are ignored.
+        that learned nothing gives every text 0. Other columns are ignored. An empty table gives no
+        rows, and a text of any length is read whole by one task.
         """
         # Ids compress far better than hashes, so they name the documents wherever they can.
         ids = docs.groupBy(corpus.doc_id()).count()

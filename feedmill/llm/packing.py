@@ -112,7 +112,7 @@ def pack(
 
     A null or empty text is just the end id, and a null source is the source "". Every row is
     packed, repeated ones and those without an id too. An empty table gives no pieces. Columns other
-    than `doc_id`, `text` and `source` are ignored.
+    than `doc_id`, `text` and `source` are ignored. A text of any length is encoded whole.
     """
     weights = dict(weights or {})
     if window < 1 or any(weight <= 0 for weight in weights.values()):

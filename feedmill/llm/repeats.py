@@ -38,7 +38,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, seed: int = 32) -> DataFr
 
     A null text is empty and a null id comes last. Rows with the same id and text are one document
     and get the same result. Different texts under one id are ordered by their hash. Columns other
-    than `doc_id` and `text` are ignored.
+    than `doc_id` and `text` are ignored. An empty table gives no rows, and a text of any length is
+    read whole by one task.
     """
     rows = corpus.attach(docs.select("doc_id", "text"), repeated_spans(docs, length, seed))
     return rows.select(

@@ -1,8 +1,12 @@
 """The stages one after the other, on planted cases and odd rows."""
 
+from unittest.mock import patch
+
 import pytest
 
 import corpus_pipeline
+from feedmill.llm import corpus
+from feedmill.sources.tables import Table
 from tests.llm.samples import edited, frame, odd_rows, prose, row
 from tests.llm.test_tokens import WORDS, ids_of
 
@@ -22,10 +26,12 @@ def run(spark, folder, rows):
     """The table that each stage leaves."""
     items = spark.createDataFrame([(1, LEAK)], "item_id BIGINT, text STRING")
     items.write.parquet(f"{folder}/benchmark.parquet")
-    docs, tables = frame(spark, rows), []
-    for name, stage in corpus_pipeline.STAGES:
-        stage(spark, tables[-1] if tables else docs, str(folder)).write.parquet(f"{folder}/{name}")
-        tables.append(spark.read.parquet(f"{folder}/{name}"))
+    frame(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    # The declared schema would leave out the clashing columns.
+    with patch.object(corpus, "DOCUMENTS", Table("documents", docs.schema.toDDL())):
+        corpus_pipeline.run(spark, str(folder), f"{folder}/out")
+    tables = [spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES]
     assert all(table.dtypes == docs.dtypes for table in tables[:-1])
     return [table.collect() for table in tables]
 

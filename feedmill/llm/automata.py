@@ -5,7 +5,8 @@ The subset construction makes that deterministic, and partition refinement minim
 positions are the bits of an integer.
 
 Patterns may have literals, escapes, classes, `.`, groups, `(?i:...)` for ASCII letters in either
-case, `|`, and greedy `*`, `+`, `?` and `{n,m}`. Anchors, lookarounds and back references are refused.
+case, `|`, and greedy `*`, `+`, `?` and `{n,m}`. Anchors, lookarounds and back references are
+refused.
 """
 
 import re
@@ -157,7 +158,8 @@ def _bytes_of(atom: str, any_case: bool) -> frozenset[int]:
 
 def _parse(pattern: str) -> tuple:
     """A pattern as a tree of `bytes`, `either`, `sequence` and `repeat`."""
-    refusal, tokens = ValueError(f"No automaton can be made of {pattern!r}."), _TOKEN.findall(pattern)
+    refusal = ValueError(f"No automaton can be made of {pattern!r}.")
+    tokens = _TOKEN.findall(pattern)
     if "".join(tokens) != pattern or not pattern.isascii():
         raise refusal
     ahead = iter([*tokens, ")"])

@@ -51,12 +51,16 @@ def pack(buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
         own[:] = own.T.reshape(own.shape)
     buffers = [None, pa.py_buffer(bounds * records.itemsize), pa.py_buffer(table.ravel())]
     payloads = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
-    return pa.record_batch({"bucket": pa.array(buckets[bounds[:-1]], pa.int64()), "records": payloads})
+    return pa.record_batch(
+        {"bucket": pa.array(buckets[bounds[:-1]], pa.int64()), "records": payloads}
+    )
 
 
 def _planed(table: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
     long = np.flatnonzero(np.diff(bounds) >= _PLANED_RECORDS)
-    return (table[start:end] for start, end in zip(bounds[long].tolist(), bounds[long + 1].tolist()))
+    return (
+        table[start:end] for start, end in zip(bounds[long].tolist(), bounds[long + 1].tolist())
+    )
 
 
 def gathered(rows: DataFrame) -> DataFrame:

@@ -127,7 +127,9 @@ class _Shard:
         self.index = FmIndex(np.append(np.insert(numbers + 2, self.words.bounds[1:], 1), 0))
         self.distinct, self.hits, self.item_docs, self.items = self.words.hashes[firsts], [], [], []
 
-    def search(self, *, vocabulary, spelling, starts, lengths, holders, holder_bounds, item_ids) -> None:
+    def search(
+        self, *, vocabulary, spelling, starts, lengths, holders, holder_bounds, item_ids
+    ) -> None:
         """Locate some `_phrases`."""
         symbols = np.zeros(len(vocabulary) + 1, np.int64)
         symbols[find(vocabulary, self.distinct)] = np.arange(len(self.distinct)) + 2
@@ -135,13 +137,16 @@ class _Shard:
         absent = bounds_of(symbols == 0)
         phrases = np.flatnonzero(absent[starts + lengths] == absent[starts])
         first_rows, counts = self.index.search(symbols, starts[phrases], lengths[phrases])
-        positions, phrases = self.index.locate(ranges(first_rows, counts)), np.repeat(phrases, counts)
+        positions = self.index.locate(ranges(first_rows, counts))
+        phrases = np.repeat(phrases, counts)
 
         borders = self.words.bounds + np.arange(len(self.block) + 1)
         docs = np.searchsorted(borders, positions, "right") - 1
         self.hits.append(np.stack([docs, positions - docs, positions - docs + lengths[phrases]]))
 
-        hit_docs, hit_phrases = np.divmod(np.unique(docs * len(starts) + phrases), max(len(starts), 1))
+        hit_docs, hit_phrases = np.divmod(
+            np.unique(docs * len(starts) + phrases), max(len(starts), 1)
+        )
         held = holder_bounds[hit_phrases + 1] - holder_bounds[hit_phrases]
         self.item_docs.append(np.repeat(hit_docs, held))
         self.items.append(item_ids.take(holders[ranges(holder_bounds[hit_phrases], held)]))
@@ -149,7 +154,8 @@ class _Shard:
     def found(self) -> pa.StructArray:
         """Per document, the items and the merged words and bytes of all searches."""
         words, count, (docs, begins, ends) = self.words, len(self.block), np.hstack(self.hits)
-        origins, order = self.block.bounds[docs], stable_order(item_docs := np.hstack(self.item_docs))
+        origins = self.block.bounds[docs]
+        order = stable_order(item_docs := np.hstack(self.item_docs))
 
         def united(begins: np.ndarray, ends: np.ndarray) -> pa.Array:
             owners, begins, ends = merge_spans(docs, begins, ends)

@@ -71,7 +71,8 @@ class Reference:
     """A language's shares of the character classes, and of its common `words`.
 
     Two more word shares follow: that of all other words, and that of marks that stand alone. Words
-    are hashes without their lowest `spare_bits`, in which the languages were told apart for counting.
+    are hashes without their lowest `spare_bits`, in which the languages were told apart for
+    counting.
     """
 
     lang: str | None
@@ -94,7 +95,8 @@ def references(docs: DataFrame, common_words: int = 24) -> list[Reference]:
 
         def terms() -> Iterator[np.ndarray]:
             for batch, block in blocks(batches):
-                words, rows = block.words(alphanumeric), pc.index_in(batch["lang"], names).to_numpy()
+                words = block.words(alphanumeric)
+                rows = pc.index_in(batch["lang"], names).to_numpy()
                 lengths, marks = np.diff(words.bounds), _lone_marks(block.words(), words)
                 np.add.at(sums, rows, np.column_stack([_character_counts(block), lengths, marks]))
                 yield _term_keys(words, bits) | np.repeat(rows, lengths)
@@ -148,8 +150,8 @@ def judge(docs: DataFrame, known: list[Reference], limits: Limits = Limits()) ->
     or empty text has counts of zero, null distances, and fails. Without references, all distances
     are null and only the counts decide. Each row is judged on its own; other columns are ignored.
 
-    Of equally near references the first counts, which in `references` is the least by name. An empty
-    table gives no rows, and a text of any length is measured whole by one task.
+    Of equally near references the first counts, which in `references` is the least by name. An
+    empty table gives no rows, and a text of any length is measured whole by one task.
     """
     if len({reference.spare_bits for reference in known}) > 1:
         raise ValueError("These references were counted apart and hash their words differently.")

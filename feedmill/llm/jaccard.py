@@ -58,8 +58,8 @@ def similar_groups(
     Words are split at ASCII white space and A to Z are lower-cased. A document's set is its
     distinct runs of `width` words, or all its words as one if it has fewer. Two documents link if
     the Jaccard similarity of their sets is at least `threshold`, and links are followed through.
-    `count_links` adds `n_links`, the number of other rows that each links with directly. For that, every
-    candidate pair within a group is compared, and not just enough of them to connect it.
+    `count_links` adds `n_links`, the number of other rows that each links with directly. For that,
+    every candidate pair within a group is compared, and not just enough of them to connect it.
 
     A null or blank text has an empty set and links with nothing. Repeated rows get the same result,
     and different texts under one id are judged apart. A null id counts as greater than all others.
@@ -149,7 +149,7 @@ def _sets(docs: DataFrame, known: DataFrame, width: int, bands: Bands) -> DataFr
 
 
 def _labels(sets: DataFrame, bands: Bands, keep: corpus.Keep) -> tuple[DataFrame, DataFrame]:
-    """The `component` of each `node` that is linked to a smaller one, and the lists where sets meet."""
+    """The `component` of each `node` linked to a smaller one, and the lists where sets meet."""
     postings = _postings(sets, bands, keep)
     lists = postings.groupBy("list").agg(
         F.max_by("node", F.when(F.col("indexed"), _untied("centrality", "node"))).alias("pivot"),
@@ -293,11 +293,15 @@ def _reached_rows(
     large = texts.groupBy("component").agg(load).where(F.col("load") > _TILE_TOKENS)
     entries = keep(
         postings.join(texts.join(as_lookup(large), "component"), "node").selectExpr(
-            "node", "probe", "indexed", *(f"xxhash64(component, {c}) AS {c}" for c in ("list", "pivot"))
+            "node", "probe", "indexed", *(
+                f"xxhash64(component, {c}) AS {c}" for c in ("list", "pivot")
+            )
         )
     )
     lengths = entries.join(as_lookup(entries.groupBy("list").count()), "list")
-    homes = keep(lengths.groupBy("node").agg(F.max_by("pivot", _untied("count", "list")).alias("hub")))
+    homes = keep(
+        lengths.groupBy("node").agg(F.max_by("pivot", _untied("count", "list")).alias("hub"))
+    )
     roles = entries.join(homes, "node").groupBy("list", "hub")
     roles = roles.agg(F.max("probe").alias("probes"), F.max("indexed").alias("holds"))
     partners = entries.join(as_lookup(roles), "list").where("probes AND indexed OR holds AND probe")

@@ -155,7 +155,9 @@ class LanguageModel:
             def listed() -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 for batch, block in blocks(batches):
                     found, rows = _Spelling(block, alphabet), pc.index_in(batch["lang"], names)
-                    rows = np.repeat(rows.to_numpy().astype(np.int64) * _CELLS, np.diff(found.bounds))
+                    rows = np.repeat(
+                        rows.to_numpy().astype(np.int64) * _CELLS, np.diff(found.bounds)
+                    )
                     for cells, amounts in (
                         (np.repeat(rows, found.lengths) + found.grams, 1),
                         (rows + found.words, 1),
@@ -172,7 +174,9 @@ class LanguageModel:
 
         counted, shift = buckets.added_up(labelled.mapInArrow(count, buckets.PACKED)), 0
         if len(names) * _FEATURES > MAX_MODEL_FEATURES and counted.count() > MAX_MODEL_FEATURES:
-            shift = min(((len(names) * _FEATURES - 1) // MAX_MODEL_FEATURES).bit_length(), _FEATURE_BITS)
+            shift = min(
+                ((len(names) * _FEATURES - 1) // MAX_MODEL_FEATURES).bit_length(), _FEATURE_BITS
+            )
             within = F.col("key") % _CELLS
             key = F.col("key") - F.when(within < _FEATURES, within % (1 << shift)).otherwise(0)
             counted = counted.groupBy(key.alias("key")).agg(F.sum("count").alias("count"))
@@ -180,7 +184,9 @@ class LanguageModel:
         return cls._of(names.to_pylist(), cells["key"].to_numpy(), cells["count"].to_numpy(), shift)
 
     @classmethod
-    def _of(cls, names: list[str], cells: np.ndarray, counts: np.ndarray, shift: int) -> "LanguageModel":
+    def _of(
+        cls, names: list[str], cells: np.ndarray, counts: np.ndarray, shift: int
+    ) -> "LanguageModel":
         rows, features = np.divmod(cells, _CELLS)
         letters, is_script = np.zeros((len(names), _SCRIPT_SLOTS)), features >= _FEATURES
         letters[rows[is_script], features[is_script] - _FEATURES] = counts[is_script]
@@ -207,7 +213,8 @@ class LanguageModel:
 
     def _laid_out(self, row: int) -> np.ndarray:
         own, weights = slice(*self.bounds[row : row + 2]), np.full(_FEATURES, self.unseen[row])
-        weights.reshape(-1, 1 << self.shift)[self.features[own] >> self.shift] = self.weights[own, None]
+        alike = weights.reshape(-1, 1 << self.shift)
+        alike[self.features[own] >> self.shift] = self.weights[own, None]
         return weights
 
     def word_scores(self, words: _Spelling, penalty: float) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""The customary notices of common licences, and the whole text of short ones, by SPDX identifier."""
+"""The customary notices of common licences, and the whole text of short ones, by SPDX name."""
 
 _GNU = {
     "GPL-1.0": ("GNU General Public License", "1"),
@@ -19,7 +19,8 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+# The versions of those licences, with what each calls a ban on derivatives.
+_NO_DERIVATIVES = {"2.0": "NoDerivs", "2.5": "NoDerivs", "3.0": "NoDerivs", "4.0": "NoDerivatives"}
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -70,6 +71,7 @@ OF SUCH DAMAGE"""
 _NAMES = {
     "Apache-1.1": ["Apache Software License, Version 1.1"],
     "Apache-2.0": ["Apache License, Version 2.0", "www.apache.org/licenses/LICENSE-2.0"],
+    "Artistic-1.0": [],
     "MIT": ["under the MIT License"],
     "BSD-2-Clause": ["under the BSD 2-Clause License"],
     "BSD-3-Clause": ["under the BSD 3-Clause License"],
@@ -82,10 +84,10 @@ _NAMES = {
     **{
         f"CC-{terms}-{version}": [
             f"CC {terms} {version}",
-            f"Creative Commons {title if version == '4.0' else title.replace('atives', 's')} {version}",
+            f"Creative Commons {title.replace('NoDerivatives', wording)} {version}",
         ]
         for terms, title in _CREATIVE_COMMONS.items()
-        for version in _CREATIVE_COMMONS_VERSIONS
+        for version, wording in _NO_DERIVATIVES.items()
     },
 }
 
@@ -94,6 +96,10 @@ _WORDINGS = {
         "under the Apache License, Version 2.0",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
+    "Artistic-1.0": [
+        "The name of the Copyright Holder may not be used to endorse or promote products derived "
+        "from this software without specific prior written permission. 10. THIS PACKAGE IS PROVIDED"
+    ],
     "MIT": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '

@@ -143,8 +143,8 @@ def scan_licenses(
 
     Where matches cover mostly the same words, the fullest counts; in a tie that of the longer
     template, then the shorter, the earlier and the least by name. A null or empty text has no
-    matches, and an empty table gives no rows. Each row is scanned on its own and whole, whatever its
-    id and length, and other columns are ignored.
+    matches, and an empty table gives no rows. Each row is scanned on its own and whole, whatever
+    its id and length, and other columns are ignored.
     """
     shelves = _shelves({**notices, _NO_LICENSE: MENTIONS}, telling, containment, width, miss)
     sieve = np.zeros(1 << 20, bool)

@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 from feedmill.llm import corpus
 from feedmill.llm.spans import SPANS, cut_documents
 from feedmill.llm.texts import Block, cut_out, joined, lists, structs
-from feedmill.llm.vectors import ODD, bounds_of, heads, merge_spans, mix, owners_of, portions, ranges
+from feedmill.llm.vectors import (
+    ODD,
+    bounds_of,
+    heads,
+    merge_spans,
+    mix,
+    owners_of,
+    portions,
+    ranges,
+)
 
 # Periods below the first scale are scanned directly. Each scale ends where the next begins.
 _FIRST_SCALE = 16
@@ -72,7 +81,9 @@ def summarize(found: DataFrame) -> DataFrame:
     """
     ranked = F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run")))
     lines = F.transform(
-        "runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+        "runs", lambda run: F.format_string(
+            "%d,%d,%d\n", run["start"], run["length"], run["period"]
+        )
     )
     return found.withColumn("longest", F.array_min(ranked)["run"]).select(
         "doc_id",
@@ -152,7 +163,9 @@ class _Stretches:
         """The runs in which these cells of `size` symbols are the first to recur at their lag."""
         room = len(self.symbols) - cells - lags
         is_first = (room >= size) & self._recur(cells, lags, np.minimum(room, size))
-        is_first &= (cells == 0) | ~self._recur(np.maximum(cells - size, 0), lags, size * (cells > 0))
+        is_first &= (cells == 0) | ~self._recur(
+            np.maximum(cells - size, 0), lags, size * (cells > 0)
+        )
         cells, lags, room = cells[is_first], lags[is_first], room[is_first]
         starts = cells - _greatest(lambda n: self._recur(cells - n, lags, n), cells.clip(max=size))
         ends = cells + lags + _greatest(lambda n: self._recur(cells, lags, n), room)
@@ -192,7 +205,9 @@ def _search(min_words: int):
 
     def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
-            yield pa.concat_arrays([_searched(own, min_words) for _, own in Block.of(texts).split()])
+            yield pa.concat_arrays(
+                [_searched(own, min_words) for _, own in Block.of(texts).split()]
+            )
 
     return F.arrow_udf(search, _FOUND)
 

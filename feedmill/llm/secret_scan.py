@@ -115,7 +115,8 @@ class Scanner:
 
     def __init__(self, rules: Sequence[Rule], search: Automaton, forward: Automaton):
         self.rules, self.search = rules, search
-        self.steps, self.accepts = forward.moves[:, forward.classes].tolist(), forward.accepts.tolist()
+        self.steps = forward.moves[:, forward.classes].tolist()
+        self.accepts = forward.accepts.tolist()
         ahead = forward.accepts
         while ((more := ahead | np.bitwise_or.reduce(ahead[forward.moves], axis=1)) != ahead).any():
             ahead = more

@@ -71,7 +71,9 @@ def write_shards(
     part = reached // min(file_bytes, total // (_LEAST_FILES * shards) + 1)
     manifest["file"] = manifest.groupby(["shard", part]).ngroup().astype("int32")
 
-    places = F.broadcast(_frame(spark, manifest.assign(generation="")).select("block", "shard", "file"))
+    places = F.broadcast(
+        _frame(spark, manifest.assign(generation="")).select("block", "shard", "file")
+    )
     rows = _with_blocks(rows, groups, blocks).join(places, "block")
     rows = rows.repartitionById(max(manifest.file.nunique(), 1), "file")
     in_block = Window.partitionBy("shard", "file", "block").orderBy("id", "key")
@@ -143,7 +145,9 @@ def _large_groups(sizes: DataFrame, block_bytes: int, first_block: int) -> DataF
     groups = sizes.groupBy("key").agg(F.sum("size").alias("bytes"))
     keys, amounts = groups.where(F.col("bytes") > block_bytes).toArrow().sort_by("key").columns
     counts = -(-amounts.to_numpy() // block_bytes)
-    table = pa.table({"key": keys, "unit": first_block + counts.cumsum() - counts, "own_blocks": counts})
+    table = pa.table(
+        {"key": keys, "unit": first_block + counts.cumsum() - counts, "own_blocks": counts}
+    )
     return F.broadcast(sizes.sparkSession.createDataFrame(table))
 
 

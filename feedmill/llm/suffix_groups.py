@@ -77,7 +77,9 @@ def phrase_counts(
     if min(depth, min_count, budget) < 1:
         raise ValueError("The depth, the least count and the budget must be positive.")
     spark, lang = docs.sparkSession, F.col("lang").cast("string")
-    texts = corpus.spread(docs).select(F.ifnull(lang, F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
+    texts = corpus.spread(docs).select(
+        F.ifnull(lang, F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text"
+    )
     wanted = _CELLS_PER_GROUP * (stored_bytes(docs) // 2) // budget
     loads = _loads(texts, depth, min(max(MIN_CELLS, 1 << wanted.bit_length()), MAX_CELLS))
     # A small corpus gets smaller groups, so that every core has some.
@@ -209,7 +211,7 @@ class _Leaves:
 
     @classmethod
     def of(cls, batches: Batches, budget: int) -> "_Leaves":
-        """Unpack a group's rows. Equal leaves are merged whenever they pile up beyond the budget."""
+        """Unpack a group's rows. Equal leaves are merged whenever they exceed the budget."""
         held, size = [], 0
         for batch in batches:
             lines = pc.split_pattern(batch["leaves"].cast(pa.large_binary()), "\n")
@@ -218,7 +220,8 @@ class _Leaves:
             held.append(pa.table({"lang": langs, "leaf": lines.flatten(), "count": counts}))
             if (size := size + len(counts)) > budget:
                 by_leaf = pa.concat_tables(held).group_by(["lang", "leaf"], use_threads=False)
-                held = [by_leaf.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})]
+                merged = by_leaf.aggregate([("count", "sum")])
+                held = [merged.rename_columns({"count_sum": "count"})]
                 size, budget = len(held[0]), max(budget, 2 * len(held[0]))
         return cls(pa.concat_tables(held))
 

@@ -11,7 +11,9 @@ from feedmill.llm import buckets
 def test_records_keep_their_bucket_and_order_in_rows_of_any_length(count):
     rng = np.random.default_rng(0)
     targets = rng.zipf(1.2, 6000) % count
-    records = buckets.records_of(buckets.COUNT, rng.integers(-(2**62), 2**62, 6000), np.arange(6000))
+    records = buckets.records_of(
+        buckets.COUNT, rng.integers(-(2**62), 2**62, 6000), np.arange(6000)
+    )
     parts = (slice(0, 0), slice(0, 5000), slice(5000, None))
     rows = pa.Table.from_batches(buckets.pack(targets[own], records[own]) for own in parts)
     found = dict(buckets.unpack(rows.sort_by("bucket").to_batches(3), buckets.COUNT))

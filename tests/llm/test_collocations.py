@@ -81,7 +81,9 @@ def test_collocations_with_ties_and_odd_rows(spark):
 def test_a_thousand_languages(spark):
     rng = random.Random(0)
     rows = [row(n, " ".join(rng.choices("ab", k=12)), f"lang{n}") for n in range(1000)]
-    assert sorted(map(tuple, mine(frame(spark, rows), min_count=2).collect())) == brute_force(rows, 2)
+    assert sorted(
+        map(tuple, mine(frame(spark, rows), min_count=2).collect())
+    ) == brute_force(rows, 2)
 
 
 def test_scores_are_exact_beyond_64_bits(spark):
@@ -92,7 +94,9 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 
 def test_a_text_of_tens_of_megabytes(spark):
-    (found,) = mine(frame(spark, [row(1, "electroencephalography laboratories. " * 10**6)])).collect()
+    (found,) = mine(
+        frame(spark, [row(1, "electroencephalography laboratories. " * 10**6)])
+    ).collect()
     assert found[2:] == ("electroencephalography laboratories", *[10**6] * 3, 2 * 10**6, 10**6)
 
 

@@ -59,11 +59,13 @@ def histograms(text):
 
 def distance(one, other):
     p, q = ({key: own[key] / max(own.total(), 1) for key in one | other} for own in (one, other))
-    parts = (x * math.log2(2 * x / (p[key] + q[key])) for own in (p, q) for key, x in own.items() if x)
+    parts = (
+        x * math.log2(2 * x / (p[key] + q[key])) for own in (p, q) for key, x in own.items() if x
+    )
     return math.sqrt(max(sum(parts) / 2, 0))
 
 
-def verdicts(docs, limits=Limits()):
+def verdicts(docs):
     """Whether each document is kept, with all of them as the references."""
     measured, languages = [histograms(doc[1]) for doc in docs], {}
     for doc, own in zip(docs, measured):
@@ -86,8 +88,8 @@ def verdicts(docs, limits=Limits()):
         chance = 24 / (8 * max(terms.total(), 1) * math.log(2))
         yield not (
             counts(*doc[:2])[-1]
-            or classes.total() >= limits.min_characters and by_classes > limits.max_character_distance
-            or terms.total() >= limits.min_terms and by_words**2 - chance > limits.max_word_distance**2
+            or (classes.total() >= 200 and by_classes > 0.33)
+            or (terms.total() >= 50 and by_words**2 - chance > 0.36**2)
         )
 
 

@@ -73,7 +73,8 @@ def brute_force(text):
     for name, template in ((name, spaced(own)) for name in NOTICES for own in NOTICES[name]):
         wanted, telling = set(pairs(template)), map(spaced, TELLING_PHRASES.get(name, ()))
         starts = (at for at, pair in enumerate(own) if pair in wanted)
-        if any(5 * len(wanted & set(own[at : at + 2 * len(wanted)])) >= 4 * len(wanted) for at in starts):
+        stretches = (set(own[at : at + 2 * len(wanted)]) for at in starts)
+        if any(5 * len(wanted & stretch) >= 4 * len(wanted) for stretch in stretches):
             if all(phrase in spaced(text) for phrase in telling if phrase in template):
                 found.add(name)
     return sorted(found)
@@ -85,7 +86,9 @@ def test_a_name_or_a_version_tells_licences_apart(spark):
         f"the GNU General Public License {published} 1, or any later version": ["GPL-1.0"],
         f"the GNU General Public License {published} 7": [],
         f"the GNU Library General Public License {published} 2 of the License": ["LGPL-2.0"],
-        "GNU General Public License as published by the Free Software Foundation, version 2": ["GPL-2.0"],
+        "GNU General Public License as published by the Free Software Foundation, version 2": [
+            "GPL-2.0"
+        ],
         "subject to the terms of the Mozilla Public License, v. 1.1": ["MPL-1.1"],
         "SPDX-License-Identifier: LGPL-2.0-only": ["LGPL-2.0"],
         "a work licensed under version 3 of the GNU Affero General Public License": [],

@@ -97,7 +97,9 @@ def test_token_file_digests(spark, folder, docs):
 
 def test_license_findings(spark, folder, docs):
     rows = sorted(queries.license_findings(spark, folder).collect())
-    assert [r.licenses for r in rows] == [",".join(test_licenses.brute_force(doc[1])) for doc in docs]
+    assert [r.licenses for r in rows] == [
+        ",".join(test_licenses.brute_force(doc[1])) for doc in docs
+    ]
     found = {r.doc_id for r in rows if r.has_license}
     assert found == {doc[0] for doc in docs if "Licen" in doc[1] or "rights reserved" in doc[1]}
 

@@ -111,7 +111,9 @@ def test_findings_in_odd_rows(spark):
         "token=token = " + "x" * 12,
     ]
     rows = odd_rows() + [row(number, text) for number, text in enumerate(texts)]
-    found = [(r.doc_id, [*map(tuple, r.findings)]) for r in find_secrets(frame(spark, rows)).collect()]
+    found = [
+        (r.doc_id, [*map(tuple, r.findings)]) for r in find_secrets(frame(spark, rows)).collect()
+    ]
     assert unordered(found) == unordered((own[0], brute_force(own[1])) for own in rows)
     assert [[own[0] for own in dict(found)[n]] for n in range(len(RULES))] == [
         [rule.kind] for rule in RULES

@@ -1,11 +1,11 @@
-"""Checking and reshaping JSON text by a depth-aware scan, for documents that Spark's parser refuses.
+"""Checking and reshaping JSON by a depth-aware scan, for texts that Spark's parser refuses.
 
 That parser stops at 1,000 levels, at numbers of 1,000 digits, at names of 50,000 characters and at
 strings of 20 million, though all of these are valid JSON. The scan knows none of those limits. It
 is made of regular expressions and array functions, so it stays in the JVM, and only texts that the
 parser has refused ever reach it.
 
-The steps are SQL lambdas, each built by a single call into the JVM, since most plans hold several.
+The steps are written in SQL, which takes one call into the JVM, since most plans hold several.
 """
 
 import secrets
@@ -38,75 +38,73 @@ _PARSED_NAME_LENGTH = 50_000
 fixed = cache(F.expr)
 
 
-def _then(*steps: str) -> str:
-    """SQL lambdas, one after the other, as a single lambda."""
-    value = "array(given)"
-    for step in steps:
-        value = f"transform({value}, {step})"
-    return f"given -> {value}[0]"
-
-
 # With k for a name and v for a scalar, one pattern checks which token may follow which. A comma
 # then counts as closing and reopening the kind of container that it must stand in, so the text is
 # valid if its brackets pair up.
 _ITEM = r"(?:\[(?!\])|\{k)*+(?:[sv]|\[\]|\{\})[\]}]*+"
-_IS_VALID = _then(
-    rf"""text -> if(text RLIKE r'\A(?:[ \t\r\n\[\]{{}},:]++|"{CHARACTERS}"|{SCALAR})*+\z',
-        replace(regexp_replace(regexp_replace(regexp_replace(
-            text, r'"{STRING_REST}', 's'), r'{SCALAR}', 'v'), r'\s++', ''), 's:', 'k'), '')""",
-    rf"""shape -> shape RLIKE r'\A{_ITEM}(?:,k?+{_ITEM})*+\z' AND '' <=> aggregate(
-        regexp_extract_all(replace(replace(shape, ',k', '}}{{'), ',', ']['), r'[\[{{]++|[\]}}]++', 0),
+_TOKENS = rf'\A(?:[ \t\r\n\[\]{{}},:]++|"{CHARACTERS}"|{SCALAR})*+\z'
+_SHAPE = rf"""if(text RLIKE r'{_TOKENS}', replace(regexp_replace(regexp_replace(regexp_replace(
+    text, r'"{STRING_REST}', 's'), r'{SCALAR}', 'v'), r'\s++', ''), 's:', 'k'), '')"""
+_IS_VALID = rf"""exists(array({_SHAPE}), shape -> shape RLIKE r'\A{_ITEM}(?:,k?+{_ITEM})*+\z'
+    AND '' <=> aggregate(
+        regexp_extract_all(
+            replace(replace(shape, ',k', '}}{{'), ',', ']['), r'[\[{{]++|[\]}}]++', 0),
         '',
         (owed, run) -> CASE
-            WHEN ascii(run) IN (91, 123) THEN reverse(translate(run, '[{{', ']}}')) || owed
-            WHEN startswith(owed, run) THEN substr(owed, length(run) + 1) END)""",
-)
+            WHEN left(run, 1) IN ('[', '{{') THEN reverse(translate(run, '[{{', ']}}')) || owed
+            WHEN startswith(owed, run) THEN substr(owed, length(run) + 1) END))"""
+
+
+def fold_sql(part: str) -> str:
+    """SQL for the content of the string that stands for a folded part."""
+    masked = rf"""replace(replace({part}, '\\', '{MARK}/'), '"', '{MARK}!')"""
+    return f"'{FOLD_MARK}' || {masked} || '{MARK}>'"
+
+
+def unfold_sql(text: str) -> str:
+    """SQL for `unfolded`."""
+    bare = f"""replace(replace({text}, '"{FOLD_MARK}'), '{MARK}>"')"""
+    return rf"""replace(replace({bare}, '{MARK}!', '"'), '{MARK}/', '\\')"""
 
 
-def _folding(levels: int) -> str:
-    """A lambda that turns each container below so many levels into a marked string.
+def _folded(text: str, levels: int) -> str:
+    """SQL for `folded`.
 
     Each token ends in a bracket. Its depth follows from its rank among the brackets that face its
-    way, so no running sum is needed.
+    way, so no running sum is needed. The text is cut wherever that depth passes `levels`.
     """
-    return _then(
-        rf"""text -> transform(
-            regexp_extract_all(text || ']', r'(?:[^"\[\]{{}}]++|"{STRING_REST})*+.', 0),
-            (token, at) -> named_struct('at', at, 'text', token))""",
-        rf"""tokens -> array_join(sort_array(flatten(transform(array(1, 0), opens -> transform(
-            filter(tokens, t -> int(endswith(t.text, '[') OR endswith(t.text, '{{')) = opens),
-            (t, rank) -> named_struct('at', t.at, 'text',
-                if(abs(2 * rank + 1 - t.at) = {levels} + opens, t.text || chr(1), t.text))
-            )))).text, '')""",
-        rf"""cut -> array_join(transform(
-            split(regexp_replace(cut, r'([\[{{])(\x01)|\]\z', '$2$1'), chr(1)),
-            (part, n) -> if(n % 2 = 0, part, '"{FOLD_MARK}' || hex(part) || '{FOLD_MARK}"')), '')""",
-    )
-
-
-def _with_long_names(replacement: str) -> str:
-    """A lambda that drops the layout, replaces each over-long `name`, and folds the deep levels."""
-    return _then(
-        rf"""text -> array_join(transform(
-            regexp_extract_all(text, r'"{STRING_REST}(?:\s*+:)?|[^"\s]++', 0),
-            name -> if(endswith(name, ':') AND length(name) > {_PARSED_NAME_LENGTH},
-                {replacement}, name)), '')""",
-        _folding(_PARSED_LEVELS),
-    )
-
-
-UNFOLDING = f"""text -> if(contains(text, '{FOLD_MARK}'), array_join(transform(
-    split(text, '"?{FOLD_MARK}"?'), (part, n) -> if(n % 2 = 0, part, string(unhex(part)))), ''), text)"""
-
-_WITH_STAND_INS = _with_long_names("""'"sha256:' || sha2(name, 256) || '":'""")
-_RESCUED = f"""text -> if(
-    octet_length(text) > {_ALWAYS_PARSED_BYTES} AND transform(array(text), {_IS_VALID})[0],
-    from_json(transform(array(text), {_WITH_STAND_INS})[0], 'VARIANT', {ANY_LENGTH}), NULL)"""
-
-_WITH_NAMES_AS_VALUES = _with_long_names(f"""'"{MARK}:":' || rtrim(':', name) || ',"{MARK}=":'""")
-_WALKABLE = rf"""text -> if(
-    octet_length(text) <= {_ALWAYS_PARSED_BYTES} OR try_parse_json(text) IS NOT NULL, text,
-    transform(array(regexp_replace(text, r'("{STRING_REST})|\s++', '$1')), {_WITH_NAMES_AS_VALUES})[0])"""
+    tokens = rf"""transform(
+        regexp_extract_all({text} || ']', r'(?:[^"\[\]{{}}]++|"{STRING_REST})*+.', 0),
+        (token, at) -> named_struct('at', at, 'text', token))"""
+    cut = f"""array_join(sort_array(flatten(transform(array(1, 0), opens -> transform(
+        filter({tokens}, t -> int(endswith(t.text, '[') OR endswith(t.text, '{{')) = opens),
+        (t, rank) -> named_struct('at', t.at, 'text',
+            if(abs(2 * rank + 1 - t.at) = {levels} + opens, t.text || chr(1), t.text))
+        )))).text, '')"""
+    return rf"""array_join(transform(
+        split(regexp_replace({cut}, r'([\[{{])(\x01)|\]\z', '$2$1'), chr(1)),
+        (part, n) -> if(n % 2 = 0, part, '"' || {fold_sql("part")} || '"')), '')"""
+
+
+def _within_limits(for_long_name: str) -> str:
+    """SQL for `text` without layout, with each over-long `name` replaced and deep levels folded."""
+    compact = rf"""regexp_replace(text, r'("{STRING_REST})|\s++', '$1')"""
+    renamed = f"""array_join(transform(
+        regexp_extract_all({compact}, r'"{STRING_REST}:?|[^"]++', 0),
+        name -> if(endswith(name, ':') AND length(name) > {_PARSED_NAME_LENGTH},
+            {for_long_name}, name)), '')"""
+    return _folded(renamed, _PARSED_LEVELS)
+
+
+_WITH_DIGESTS = _within_limits("""'"sha256:' || sha2(name, 256) || '":'""")
+_RESCUED = f"""if(octet_length(text) > {_ALWAYS_PARSED_BYTES} AND {_IS_VALID},
+    from_json({_WITH_DIGESTS}, 'VARIANT', {ANY_LENGTH}), NULL)"""
+
+_NAMES_AS_VALUES = _within_limits(f"""'"{MARK}:":' || btrim(name, ':') || ',"{MARK}=":'""")
+_WALKABLE = f"""if(octet_length(text) <= {_ALWAYS_PARSED_BYTES} OR try_parse_json(text) IS NOT NULL,
+    text, {_NAMES_AS_VALUES})"""
+
+UNFOLDING = f"""text -> if(contains(text, '{FOLD_MARK}'), {unfold_sql("text")}, text)"""
 
 
 def is_valid(text: Column) -> Column:
@@ -125,19 +123,19 @@ def parsed(text: Column) -> Column:
 
 
 def walkable(text: Column) -> Column:
-    """Valid JSON in a form that `from_json` accepts. `NAME_MARKS` and `unfolded` undo the changes."""
+    """Valid JSON in a form that `from_json` accepts. `NAME_MARKS` and `unfolded` lead back."""
     return _applied(_WALKABLE, text)
 
 
 def folded(text: Column, levels: int) -> Column:
-    """Valid JSON that is nested at most `levels` deep, two or more; deeper parts become strings."""
-    return _applied(_folding(levels), text)
+    """Valid JSON cut to two or more `levels`. Each deeper part becomes a string, layout and all."""
+    return _applied(_folded("text", levels), text)
 
 
 def unfolded(text: Column) -> Column:
     """A part of a `folded` text, byte for byte as it was before."""
-    return _applied(UNFOLDING, text)
+    return F.call_function("transform", F.array(text), fixed(UNFOLDING))[0]
 
 
-def _applied(step: str, text: Column) -> Column:
-    return F.call_function("transform", F.array(text), fixed(step))[0]
+def _applied(sql: str, text: Column) -> Column:
+    return F.call_function("transform", F.array(text), fixed(f"text -> {sql}"))[0]

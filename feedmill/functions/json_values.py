@@ -50,21 +50,21 @@ _MOVE_IN_VALUE = """(node, step) -> coalesce(
     get(try_cast(node AS ARRAY<VARIANT>), step.index),
     if(step.name IS NULL AND try_cast(node AS ARRAY<BOOLEAN>) IS NULL, node, NULL))"""
 _MOVE_IN_TEXT = f"""(node, step) -> coalesce(
-    if(startswith(node, '['), get(from_json(node, 'ARRAY<STRING>', {ANY_LENGTH}), step.index), NULL),
+    if(startswith(node, '['),
+        get(from_json(node, 'ARRAY<STRING>', {ANY_LENGTH}), step.index), NULL),
     if(step.name IS NULL, node, from_json(node, 'MAP<STRING, STRING>', {ANY_LENGTH})[step.name]))"""
 
 # Numbers pass through a walk as marked strings, which its end unquotes. Spark's JSON writer has
 # also escaped surrogate pairs, so the end escapes all else and reads the whole as a JSON string.
-_AS_WRITTEN = rf"""node -> if(startswith(node, '{MARK}'), substr(node, {len(MARK) + 1}),
-    transform(from_json('["' || regexp_replace(
-        regexp_replace(node, '"{MARK}([-+.0-9eE]+)"|{json_text.NAME_MARKS}', '$1'),
-        r'(\\)\\|\\(?!uD[89A-F])|"', r'\\$0$1') || '"]', 'ARRAY<STRING>', {ANY_LENGTH}),
-        {json_text.UNFOLDING})[0])"""
+_UNESCAPED = rf"""from_json('["' || regexp_replace(
+    regexp_replace(node, '"{MARK}([-+.0-9eE]+)"|{json_text.NAME_MARKS}', '$1'),
+    r'(\\)\\|\\(?!uD[89A-F])|"', r'\\$0$1') || '"]', 'ARRAY<STRING>', {ANY_LENGTH})[0]"""
+_AS_WRITTEN = f"""node -> if(startswith(node, '{MARK}'), substr(node, {len(MARK) + 1}),
+    {json_text.unfold_sql(_UNESCAPED)})"""
 
 # The same as a VARIANT whose numbers stay marked. What no VARIANT would keep is folded as a whole.
-_AS_VERBATIM = f"""node -> coalesce(
-    if(contains(node, '{MARK}:') OR contains(node, '{FOLD_MARK}'), cast('{FOLD_MARK}'
-        || hex(transform(array(node), {_AS_WRITTEN})[0]) || '{FOLD_MARK}' AS VARIANT), NULL),
+_AS_VERBATIM = f"""node -> if(contains(node, '{MARK}:') OR contains(node, '{FOLD_MARK}'),
+    cast({json_text.fold_sql(json_text.unfold_sql(_UNESCAPED))} AS VARIANT),
     try_parse_json(if(startswith(node, '#'), '"' || node || '"', node)))"""
 
 # The JSON type of a scalar, by the first letters of its VARIANT type.
@@ -264,7 +264,7 @@ class Json:
     @cached_property
     def unfolded(self) -> Column:
         """The value as a VARIANT, parsed only now if it lay too deep to be with its document."""
-        deeper = json_text.parsed(json_text.unfolded(self.string))
+        deeper = json_text.parsed(json_text.unfolded(F.format_string('"%s"', self.string)))
         return F.when(self.string.startswith(FOLD_MARK), deeper).otherwise(self.value)
 
     @cached_property
@@ -314,7 +314,7 @@ def compact(text: Column) -> Column:
 
 
 def skeleton(text: Column) -> Column:
-    """Valid JSON with its strings emptied and its numbers cut to the least that tells their type."""
+    """Valid JSON with empty strings, and numbers cut to the least that tells their type."""
     emptied = F.regexp_replace(text, rf'("{STRING_REST}\s*+:)|("){STRING_REST}', "$1$2$2")
     return F.regexp_replace(emptied, _NEXT_SHORT_NUMBER, r"$1\0$2$3")
 
@@ -426,7 +426,8 @@ def _elements(array: Column) -> Column:
 
 def _pieces(members: Column) -> Column:
     """An object's `_PIECES`; null if a member is nested beyond `_LEVELS`."""
-    return _provided(F.regexp_extract_all(members, F.lit(_PIECES), 0), "found -> size(found) % 2 = 1")
+    found = F.regexp_extract_all(members, F.lit(_PIECES), 0)
+    return _provided(found, "found -> size(found) % 2 = 1")
 
 
 def _provided(value: Column, test: str) -> Column:

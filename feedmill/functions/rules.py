@@ -226,7 +226,7 @@ def passes(conditions: Sequence[Condition], document: Json) -> Column:
 
 
 def chained(conditions: Sequence[Condition], tests: Sequence[Column]) -> Column:
-    """The conditions' tests joined from left to right, without precedence; true if there are none."""
+    """The conditions' tests joined from left to right, without precedence; true for none."""
     verdict, with_and = constant(True), True
     for condition, test in zip(conditions, tests, strict=True):
         verdict, with_and = verdict & test if with_and else verdict | test, condition.and_next

@@ -145,8 +145,8 @@ class ProtobufMessage:
     def _declared(self, fields: Sequence[Field], name: str) -> list[str]:
         names = [field.name for field in fields]
         names, lines = _identifiers([*names, *map(str.title, names)]), []
-        for number, (field, own, type_name) in enumerate(zip(fields, names, names[len(fields) :]), 1):
-            kind = field.full_type
+        for number, (field, own) in enumerate(zip(fields, names), 1):
+            kind, type_name = field.full_type, names[len(fields) + number - 1]
             label, item = ("repeated", kind.item) if isinstance(kind, Array) else ("optional", kind)
             if isinstance(item, str):
                 type_name = _PROTOBUF_TYPES[item][0]
@@ -162,7 +162,8 @@ class ProtobufMessage:
 
     def _field(self, number: int, kind: FieldType, value: Json) -> Column:
         item = kind.item if isinstance(kind, Array) else kind
-        tag = _varint(F.lit(number << 3 | (_PROTOBUF_TYPES[item][1] if isinstance(item, str) else 2)))
+        _, wire_type = _PROTOBUF_TYPES[item if isinstance(item, str) else "string"]
+        tag = _varint(F.lit(number << 3 | wire_type))
 
         def tagged(own: Json) -> Column:
             return F.concat(tag, self._payload(item, own))

@@ -96,7 +96,7 @@ def _replayed(
 def running_states(
     log: DataFrame, resume_from: DataFrame | None = None, options: DataFrame | None = None
 ) -> DataFrame:
-    """The rows of `replay` with the `breaker_state`, and how often it has opened and blocked so far.
+    """The rows of `replay` with the `breaker_state`, and how often it has opened and blocked.
 
     `resume_from` holds the last row of each API from an earlier call; those rows are returned too.
     """

@@ -20,7 +20,7 @@ from feedmill.operators.extraction import (
 )
 from feedmill.operators.skew import HotKeys
 from feedmill.operators.thinning import thin
-from feedmill.operators.timeline import Previous, Timeline
+from feedmill.operators.timeline import Previous, Timeline, last_rows
 
 REDELIVERY_WINDOW = timedelta(minutes=60)
 RECORD_VERSION = ("api_id", "record_key", "version")
@@ -109,3 +109,8 @@ def entity_changes(page_rows: DataFrame) -> DataFrame:
         name.text.alias("name"),
         item["revenue"].loose_number.alias("revenue"),
     )
+
+
+def last_changes(changes: DataFrame) -> DataFrame:
+    """Of some `entity_changes`, the one that decides each entity under each edition."""
+    return last_rows(changes, [*ENTITY, "edition"], [*PAGE_ORDER, "record_seq"])

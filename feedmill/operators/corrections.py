@@ -33,7 +33,9 @@ def corrections(stored: DataFrame, changed_apis: DataFrame) -> DataFrame:
     old = own.where("edition = old").select(*place, compared.alias("before"))
     new = own.where("edition = new").select(*place, compared.alias("after"), *_SENT)
     change = (
-        F.when(F.isnull("before"), "ADDED").when(F.isnull("after"), "WITHDRAWN").otherwise("REPLACED")
+        F.when(F.isnull("before"), "ADDED")
+        .when(F.isnull("after"), "WITHDRAWN")
+        .otherwise("REPLACED")
     )
     return (
         new.join(old, place, "full")

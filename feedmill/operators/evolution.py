@@ -77,7 +77,9 @@ def graded_changes(schemas: DataFrame, listed: DataFrame) -> DataFrame:
     changed = old.join(new, place, "full").where("NOT old_types <=> new_types")
 
     before, after = F.col("old_types"), F.col("new_types")
-    promoted = (F.when(F.array_contains(after, wide), narrow) for wide, narrow in PROMOTIONS.items())
+    promoted = (
+        F.when(F.array_contains(after, wide), narrow) for wide, narrow in PROMOTIONS.items()
+    )
     loses_type = F.size(F.array_except(before, F.concat(after, F.array(*promoted)))) > 0
     is_required = _is_member() & ~F.array_contains(after, "null")
     breaks = F.when(F.isnull(before), is_required & F.array_contains("of_parent", "object"))
@@ -97,9 +99,8 @@ def with_compatibility(listed: DataFrame, changes: DataFrame) -> DataFrame:
         F.count("*").alias("changes"), F.count_if("is_breaking").alias("breaking_changes")
     )
     compatible = F.when(F.isnotnull("previous_at"), F.col("breaking_changes") == 0)
-    return (
-        listed.join(counts, list(VERSION), "left").fillna(0).withColumn("reads_previous", compatible)
-    )
+    counted = listed.join(counts, list(VERSION), "left").fillna(0)
+    return counted.withColumn("reads_previous", compatible)
 
 
 def _type_name(value: Json) -> Column:

@@ -73,8 +73,12 @@ def _listed(ids: DataFrame) -> DataFrame | None:
 def parse_bodies(responses: DataFrame, configs: DataFrame, how: str = "inner") -> DataFrame:
     """Responses with their API's settings and `document`, which is null unless they are pages."""
     rows = with_config(responses, configs.withColumn("data_path", _data_path()), how)
-    text = F.when(F.col("status_code").between(200, 299), F.col("body"))
-    return computed_once(rows, "document", json_values.parse(text))
+    return computed_once(rows, "document", _parsed_page())
+
+
+@cache
+def _parsed_page() -> Column:
+    return json_values.parse(F.when(F.col("status_code").between(200, 299), F.col("body")))
 
 
 @cache
@@ -171,6 +175,12 @@ def classify_responses(responses: DataFrame, configs: DataFrame, how: str = "inn
 
     A left join also keeps the responses of APIs that are not in `configs`, as UNCONFIGURED.
     """
+    parsed = parse_bodies(responses, configs, how)
+    return parsed.withColumn("records", record_count()).withColumns(_verdicts())
+
+
+@cache
+def _verdicts() -> dict[str, Column]:
     outcome = (
         F.when(~F.col("configured"), "UNCONFIGURED")
         .when(~is_success(F.col("status_code")), "REQUEST_FAILED")
@@ -181,11 +191,7 @@ def classify_responses(responses: DataFrame, configs: DataFrame, how: str = "inn
     )
     malformed = F.isnull("document") & ~is_blank(F.col("body"))
     rejected = ~F.col("configured") | ~is_success(F.col("status_code")) | malformed
-    return (
-        parse_bodies(responses, configs, how)
-        .withColumn("records", record_count())
-        .withColumns({"outcome": outcome, "rejected": rejected})
-    )
+    return {"outcome": outcome, "rejected": rejected}
 
 
 def parse_payloads(records: DataFrame) -> DataFrame:

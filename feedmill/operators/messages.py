@@ -38,7 +38,9 @@ MESSAGE_COLUMNS = (
 )
 
 # The settings of an API that decide its messages, and those that add OData links to them.
-MESSAGE_SETTINGS = ("topic", "base_url", "api_path", "offset_mode", "data_pointer", "offset_pointer")
+MESSAGE_SETTINGS = (
+    "topic", "base_url", "api_path", "offset_mode", "data_pointer", "offset_pointer"
+)
 LINK_SETTINGS = (
     "token_mode",
     "next_link_field",

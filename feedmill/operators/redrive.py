@@ -18,10 +18,10 @@ _FAILURE = ("status_code", "error_class", "error_message")
 def judge_dead_letters(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """Each failed or unreadable response of a configured API, with what should become of it.
 
-    The `outcome` is RECOVERED if the request later got a page, the first of which is `recovered_by`.
-    Else it is SUPERSEDED if the request failed again, and for the last failure RETRY or PARKED, by
-    the API's retry policy. An unreadable body is always worth a retry. `failures` counts the
-    request's dead letters since its last page, this one included.
+    The `outcome` is RECOVERED if the request later got a page, the first of which is
+    `recovered_by`. Else it is SUPERSEDED if the request failed again, and for the last failure
+    RETRY or PARKED, by the API's retry policy. An unreadable body is always worth a retry.
+    `failures` counts the request's dead letters since its last page, this one included.
 
     Bodies are only parsed, never shuffled, and a request that dominates is spread over tasks.
     """

@@ -111,13 +111,18 @@ def screen(records: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
             return as_sent
         return bind(rule.results(document, True), lambda own: _as_json(rule, own, document))
 
-    missing = choose(entity, {name: lacking(rule) for name, rule in rules.items()}, labels_where({}))
+    missing = choose(
+        entity, {name: lacking(rule) for name, rule in rules.items()}, labels_where({})
+    )
     reason = F.when(~document.is_object, non_object_reason()).when(
         F.size("missing_fields") > 0, "MISSING_FIELD"
     )
     passing = {name: passes(rule.conditions, document) for name, rule in rules.items()}
-    outcome = F.when(F.isnotnull("reason"), "rejected")
-    outcome = outcome.when(choose(entity, passing, F.lit(True)), "written").otherwise("filtered_out")
+    outcome = (
+        F.when(F.isnotnull("reason"), "rejected")
+        .when(choose(entity, passing, F.lit(True)), "written")
+        .otherwise("filtered_out")
+    )
     mapped = choose(entity, {name: output(rule) for name, rule in rules.items()}, as_sent)
     value = choose(F.col("outcome"), {"written": mapped, "rejected": as_sent}, F.lit(None))
     return (

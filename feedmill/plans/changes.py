@@ -1,14 +1,11 @@
 """Jobs that reduce repeated deliveries to what has changed."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.operators import changes, messages
-from feedmill.operators.extraction import PAGE_ORDER, RECORD_IDENTITY, classify_responses
+from feedmill.operators.extraction import RECORD_IDENTITY, classify_responses
 from feedmill.operators.paging import odata_apis
-from feedmill.operators.timeline import last_rows
 from feedmill.session import materialize, output_folder, spread
 from feedmill.sinks.deltas import Deltas
 from feedmill.sinks.tables import publish
@@ -52,8 +49,7 @@ def odata_delta_upsert(
     classified = classify_responses(run.responses(), odata_apis(run.configs))
     rows = changes.entity_changes(messages.with_receipts(classified, None))
     records, receipts = messages.split_receipts(rows, *rows.drop("receipt", "edition").columns)
-    newest = partial(last_rows, keys=[*changes.ENTITY, "edition"], order=[*PAGE_ORDER, "record_seq"])
-    entities = Deltas(spark, f"{run.out}/entities", newest)
+    entities = Deltas(spark, f"{run.out}/entities", changes.last_changes)
     with run.settling(receipts, quarantine=False):
         run.append("quarantine", records.where(F.isnull("record_key")), RECORD_IDENTITY)
         for increment in increments(records.where(F.isnotnull("record_key")), "landed_at", batches):

@@ -201,9 +201,9 @@ def nested_binary_sink(
 ) -> DataFrame:
     """Write orders as Avro and as Protobuf messages that keep their objects and arrays typed.
 
-    `schema` is DDL of BIGINT, DOUBLE, STRING and BOOLEAN in structs and arrays of any depth. `topics`
-    gets a folder per topic and `format`, with both schemas beside it. Payloads that are no objects
-    go to `quarantine`. Returns the two messages of each record side by side.
+    `schema` is DDL of BIGINT, DOUBLE, STRING and BOOLEAN in structs and arrays of any depth.
+    `topics` gets a folder per topic and `format`, with both schemas beside it. Payloads that are no
+    objects go to `quarantine`. Returns the two messages of each record side by side.
     """
     fields = field_type(StructType.fromDDL(schema))
     formats = {
@@ -212,7 +212,9 @@ def nested_binary_sink(
     }
     values = F.array(*(message.encode(payload()) for message in formats.values()))
     both = F.explode(F.map_from_arrays(F.lit(list(formats)), values)).alias("format", "value")
-    written = _write_encoded(spark, data_dir, output_dir, entity, [*formats.values()], both, "format")
+    written = _write_encoded(
+        spark, data_dir, output_dir, entity, [*formats.values()], both, "format"
+    )
     return written.groupBy("record_id", "topic").agg(
         *(F.max(F.when(written.format == n, written.value)).alias(f"{n}_value") for n in formats)
     )
@@ -246,8 +248,12 @@ def _write_encoded(
     _quarantine_non_objects(records, out)
     for message in declared:
         write_text_once(spark, f"{out}/{message.name}.{message.file_suffix}", message.schema_text())
-    routed = extraction.with_config(extraction.without_copies(records, "record_id"), editions.configs)
-    rows = extraction.object_records(routed).select("record_id", "api_id", "edition", "topic", encoded)
+    routed = extraction.with_config(
+        extraction.without_copies(records, "record_id"), editions.configs
+    )
+    rows = extraction.object_records(routed).select(
+        "record_id", "api_id", "edition", "topic", encoded
+    )
     with editions.taking_effect():
         written = editions.append("topics", rows, ["record_id", *folders], ["topic", *folders])
     return written.drop("api_id", "edition")

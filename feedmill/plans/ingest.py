@@ -1,10 +1,11 @@
 """Ingest jobs: from landed responses to protected records in one folder per topic.
 
 Every job may be run again on the same or on more input, and parses only the responses that are new.
-`dates` narrows that to a first and a last date of request. Where an API's settings have changed, its
-responses are taken in again and supersede its earlier rows; `sinks.editions.read_current` reads the
-tables without those. The key is the `key` argument or, without one, the `FEEDMILL_KEY` environment
-variable. A run under another key or other encryption rules than its folder was written with fails.
+`dates` narrows that to a first and a last date of request. Where an API's settings have changed,
+its responses are taken in again and supersede its earlier rows; `sinks.editions.read_current` reads
+the tables without those. The key is the `key` argument or, without one, the `FEEDMILL_KEY`
+environment variable. A run under another key or other encryption rules than its folder was written
+with fails.
 """
 
 from collections.abc import Sequence
@@ -219,7 +220,8 @@ def chained_ingest(
 
     A child page waits in `held_pages`, and is tried again by each run, while `parent_values` lacks
     the value that it was requested for. `broken_chains` lists the APIs whose parents are unknown or
-    circular. A child's first parent page is looked up on reading, since an earlier one may yet land.
+    circular. A child's first parent page is looked up on reading, since an earlier one may yet
+    land.
     """
     configs = materialize(chaining.with_chain_settings(CONFIGS.read(spark, data_dir)))
     run, secret = _start(

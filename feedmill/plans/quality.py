@@ -79,9 +79,9 @@ def schema_evolution(
 ) -> DataFrame:
     """Version each topic's nested schema hour by hour, and grade each change as breaking or not.
 
-    `schemas` has the paths and types of each distinct schema once, under its `schema_id`. `versions`
-    names the schema of every topic and hour, and says whether it can read the records of the one
-    before. That and `changes` are snapshots, since a late record may alter an earlier hour.
+    `schemas` has the paths and types of each distinct schema once, under its `schema_id`.
+    `versions` names the schema of every topic and hour, and says whether it can read the records of
+    the one before. That and `changes` are snapshots, since a late record may alter an earlier hour.
     """
     out, records = output_folder(spark, output_dir), spread(RECORDS.read(spark, data_dir))
     configs, period = CONFIGS.read(spark, data_dir), timedelta(minutes=period_minutes)

@@ -4,11 +4,12 @@ A table that is a folder is read where it lies, oldest files first. No batch adm
 `max_bytes` of them, unless a single file is larger; by default that is a share of the table which
 makes at least `batches` batches and gives each core at most 256 MB. A table that is a lone file
 cannot be admitted in parts, so it is copied, in order of time, into as many increments. Either way
-the stream is stopped and resumed on the way, so all that it remembers has to come back from its saved
-progress. With `batches=0` nothing is copied and the stream runs through.
+the stream is stopped and resumed on the way, so all that it remembers has to come back from its
+saved progress. With `batches=0` nothing is copied and the stream runs through.
 
 A later run takes in whatever has landed since, copies and late rows included. It fails if settings
-that decide the output have changed, because a stream cannot take back what it has appended. For a
+that decide the output have changed, because a stream cannot take back what it has appended, or if a
+file in a folder was rewritten after it had been read. For a
 stream that keeps running, call the function in `feedmill.streaming` with an interval.
 """
 
@@ -26,8 +27,9 @@ from feedmill.operators import transform
 from feedmill.operators.chaining import FEED
 from feedmill.operators.messages import MESSAGE_SETTINGS, opened_key
 from feedmill.operators.protection import RULE_COLUMNS
-from feedmill.session import output_folder, stored_bytes
+from feedmill.session import materialize, output_folder, stored_bytes
 from feedmill.sinks.tables import Snapshots, file_stamp, pin, pin_rows
+from feedmill.sources.files import list_files, refuse_changes
 from feedmill.sources.replay import DEFAULT_INCREMENTS, arrivals
 from feedmill.sources.rule_tables import load_rules
 from feedmill.sources.tables import (
@@ -49,6 +51,8 @@ MAX_BYTES_PER_CORE = 256 << 20
 # The stored filter that each entity's records must pass on a stream.
 STREAM_FILTERS = {"order": "paid", "reading": "mild", "lead": "open_lead"}
 
+_Start = Callable[[DataFrame, StreamRun], StreamingQuery]
+
 
 def stream_ingest_restart(
     spark: SparkSession,
@@ -274,20 +278,15 @@ class _Replay:
         progress_dir: str | None = None,
     ):
         out, lateness = output_folder(spark, output_dir), timedelta(minutes=lateness_minutes)
-        self.spark, self.data_dir, self.batches, self.max_bytes = spark, data_dir, batches, max_bytes
+        self.spark, self.data_dir = spark, data_dir
+        self.batches, self.max_bytes = batches, max_bytes
         self.run = StreamRun(out, progress_dir or f"{out}/progress", lateness=lateness)
 
     def pin(self, settings: DataFrame) -> None:
         """Fail if the stream has run under other settings for some API."""
         pin_rows(settings, self.run.output_dir, "api_id")()
 
-    def play(
-        self,
-        table: Table,
-        by: str,
-        start: Callable[[DataFrame, StreamRun], StreamingQuery],
-        columns: Sequence[str] = ("*",),
-    ) -> None:
+    def play(self, table: Table, by: str, start: _Start, columns: Sequence[str] = ("*",)) -> None:
         """Run a stream over the table until it is through. A lone file is cut `by` a column."""
         rows = table.read(self.spark, self.data_dir).select(*columns)
         size, cores = max(stored_bytes(rows), 1), self.spark.sparkContext.defaultParallelism
@@ -297,11 +296,21 @@ class _Replay:
             for _ in arrivals(rows, stamp, by, inbox, count):
                 stream = table.stream(self.spark, inbox, self.max_bytes)
                 start(stream, self.run).awaitTermination()
-            return
-        stream = table.follow(self.spark, self.data_dir, limit)
+        else:
+            self._drain(table, limit, start)
+
+    def _drain(self, table: Table, max_bytes: int, start: _Start) -> None:
+        files = materialize(list_files(self.spark, table.path(self.data_dir)))
+        listings = Snapshots(self.spark, f"{self.run.output_dir}/files")
+        if read := listings.latest(files.schema):
+            refuse_changes(files, read)
+        elif files.isEmpty():
+            raise FileNotFoundError(f"No file has landed in {table.path(self.data_dir)} yet.")
+        stream = table.follow(self.spark, self.data_dir, max_bytes)
         first = replace(self.run, max_batches=1 if self.batches else None)
         if not StreamRun.finish(start(stream, first)):
             start(stream, self.run).awaitTermination()
+        listings.publish(files)
 
     def sink(self, name: str, columns: str) -> DataFrame:
         """Some columns of a sink, over all batches."""

@@ -107,7 +107,9 @@ def transform_records(
     rules = load_rules(*stored, filters, LINEAGE) | dict(rules or {})
     lacking = [entity for entity, rule in rules.items() if rule.conditions is MISSING_FILTER]
     if lacking and filters is not ENTITY_FILTERS:
-        raise ValueError(f"There is no filter {filters[lacking[0]]!r} for the entity {lacking[0]!r}.")
+        raise ValueError(
+            f"There is no filter {filters[lacking[0]]!r} for the entity {lacking[0]!r}."
+        )
     pin(spark, out := output_folder(spark, output_dir), rules=rules)
     results = transform.apply_entity_rules(RECORDS.read(spark, data_dir), rules, lacking)
     return append_new(results, f"{out}/records", ["record_id"], ["outcome"])
@@ -226,10 +228,10 @@ def custom_record_step(
 ) -> DataFrame:
     """Run a batch processor, a quality rule and a schema provider over all records.
 
-    Publishes each record's result as `processed` and returns the totals per API. That is a snapshot,
-    since no job can tell whether your code has changed. The defaults compress each payload, ask for
-    a readable update time and declare the fields that all entities share.
-    The provider is asked for each of `entities`; records of any other have no schema to break.
+    Publishes each record's result as `processed` and returns the totals per API. That is a
+    snapshot, since no job can tell whether your code has changed. The defaults compress each
+    payload, ask for a readable update time and declare the fields that all entities share. The
+    provider is asked for each of `entities`; records of any other have no schema to break.
     """
     records, record = RECORDS.read(spark, data_dir), extraction.payload()
     declared = {entity: fields for entity in entities if (fields := schema_provider(entity))}

@@ -44,9 +44,12 @@ class Deltas:
             tier += 1
 
     def read(
-        self, schema: StructType | str, before: int | None = None, only: DataFrame | None = None
+        self,
+        schema: StructType | str | None = None,
+        before: int | None = None,
+        only: DataFrame | None = None,
     ) -> DataFrame:
-        """The merged rows, below a version if one is given.
+        """The merged rows, below a version if one is given. Give the schema if there may be none.
 
         `only` has the wanted values of some key columns. Other rows are then dropped as they are
         scanned, and never merged.
@@ -72,8 +75,8 @@ class Deltas:
         parts = range(FAN_IN * run, FAN_IN * (run + 1))
         return [folder for part in parts for folder in self._folders(tier - 1, part)]
 
-    def _rows(self, folders: list[str], schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _rows(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
+        return self.spark.read.load(folders, "parquet", schema)
 
     def _tier(self, number: int) -> Snapshots:
         return Snapshots(self.spark, f"{self.path}/tier-{number}")

@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.session import alongside
-from feedmill.sinks.tables import Snapshots, append_new, exists, read_files, write_text_once
+from feedmill.sinks.tables import (
+    Snapshots,
+    append_new,
+    exists,
+    list_folder,
+    read_files,
+    write_text_once,
+)
 
 # An API that is not configured has no settings and no edition.
 _SETTINGS = "api_id BIGINT, settings STRING, edition BIGINT, previous_edition BIGINT"
@@ -33,16 +40,18 @@ def read_current(
 class Editions:
     """One run's editions of an output folder, by the `columns` of `configs` that decide its rows.
 
-    `configs` gains the column `edition`. `is_changing` says that some API's earlier rows are being
-    superseded, and `version` counts the changes that the folder has seen.
+    `configs` gains the column `edition`. `is_first` says that the folder has no table yet, and
+    `is_changing` that some API's rows are being superseded. `version` counts the changes so far.
     """
 
     def __init__(self, configs: DataFrame, folder: str, columns: Sequence[str]):
         self.spark, self.folder = configs.sparkSession, folder
         self._snapshots = Snapshots(self.spark, f"{folder}/settings")
         text, stored = F.to_json(F.struct(*columns)), self._snapshots.latest(_SETTINGS)
-        self.is_first = stored is None
-        if self.is_first and not exists(self.spark, folder):
+        self.is_first = all(
+            own.startswith(f"{folder}/_") for own in list_folder(self.spark, folder)
+        )
+        if self.is_first:
             self.configs = configs.withColumn("edition", F.xxhash64(text, F.lit(0)))
             self._table = self.configs.select(
                 "api_id", text.alias("settings"), "edition", F.expr("edition AS previous_edition")
@@ -51,7 +60,7 @@ class Editions:
             return
 
         # New editions are noted before any row has them, so a run that dies leaves no strays.
-        self.is_first, self._table = False, self._revised(configs.withColumn("settings", text), stored)
+        self._table = self._revised(configs.withColumn("settings", text), stored)
         self.configs = configs.join(self._table.select("api_id", "edition"), "api_id")
         self.version = self._snapshots.next_version() - 1
         self.is_changing = not (exists(self.spark, self._marker()) or self.changed_apis().isEmpty())

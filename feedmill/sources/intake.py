@@ -22,9 +22,9 @@ class Intake:
     """One run of a job over the responses that its output folder has not seen.
 
     The table `ledger` lists the responses that are done with, so that no body is parsed again. It
-    is written last, and a run that dies before is completed by the next. An entry holds only for the
-    `settings` that its API had: once one of those columns changes, the API's responses are taken in
-    again and supersede its rows, so the tables read as after a fresh run. See `Editions`.
+    is written last, and a run that dies before is completed by the next. An entry holds only for
+    the `settings` that its API had: once one of those columns changes, the API's responses are
+    taken in again and supersede its rows, so the tables read as after a fresh run. See `Editions`.
 
     `dates` gives the first and the last UTC date of request to look at, which prunes both the
     responses and the ledger. An API whose settings have changed is redone for all dates even so.
@@ -47,11 +47,10 @@ class Intake:
         configs = CONFIGS.read(spark, data_dir) if configs is None else configs
         self._period, self._side_writes = None, []
         if key is not None:
+            pin(spark, self.out, keys=key)
             self._side_writes.append(pin_rows(configs.select(RULE_COLUMNS), self.out, "api_id"))
         self.editions = Editions(configs, self.out, settings)
         self.configs = self.editions.configs
-        if key is not None:
-            pin(spark, self.out, keys=key)
 
         self._landed = landed = RESPONSES.read(spark, data_dir)
         self._seen = None

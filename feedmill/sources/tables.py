@@ -10,6 +10,9 @@ from feedmill.sinks.tables import exists, file_stamp
 
 _HEADERS = "ARRAY<STRUCT<name: STRING, value: STRING>>"
 
+# By default a stream would skip a file that lands with a date a week behind the newest.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -44,13 +47,13 @@ class Table:
         # The braces make a pattern, which a stream accepts for a lone file too.
         path = f"{data_dir}/{{{self.name}.parquet}}" if file_stamp(spark, path) else path
         reader = prepare(spark).readStream.schema(self.schema)
-        return reader.option("maxBytesPerTrigger", max_bytes).parquet(path)
+        return reader.options(maxBytesPerTrigger=max_bytes, **_ANY_AGE).parquet(path)
 
     def stream(self, spark: SparkSession, inbox: str, max_bytes: int | None = None) -> DataFrame:
         """The rows of the Parquet files that arrive anywhere below `inbox`; see `follow`."""
         reader = prepare(spark).readStream.schema(self.schema).option("recursiveFileLookup", True)
         limit = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
-        return reader.options(**limit).parquet(inbox)
+        return reader.options(**limit, **_ANY_AGE).parquet(inbox)
 
 
 # One row per API. It grows with the fleet, so joins leave broadcasting to Spark's size check.

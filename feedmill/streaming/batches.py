@@ -25,7 +25,7 @@ from feedmill.functions.times import MICROS_PER_MINUTE, period_number
 from feedmill.operators.extraction import sifted, without_copies
 from feedmill.session import alongside, materialize, stored_bytes
 from feedmill.sinks.deltas import Deltas
-from feedmill.sinks.tables import Snapshots, append_new, exists, read_files, write_text_once
+from feedmill.sinks.tables import Snapshots, append_new, exists, write_text_once
 
 # A batch of wide rows up to this size loses its copies in a plain shuffle, which takes fewer jobs.
 SHUFFLED_BYTES = 32 << 20
@@ -123,10 +123,10 @@ class StreamRun:
     ) -> StreamingQuery:
         """Like `start_distinct`, but each API's rows are handled in order of time, then id.
 
-        Every API has its own clock, the last of its rows so far. A row that is later than `lateness`
-        allows rewinds just that API, and just to that row: the batch also gets the API's rows after
-        it, from the table `journal`, and `Batch.recall` gives the state before it. What was appended
-        for those rows earlier is void, so read the sinks of such a stream with `sink`.
+        Every API has its own clock, the last of its rows so far. A row that is later than
+        `lateness` allows rewinds just that API, and just to that row: the batch also gets the API's
+        rows after it, from the table `journal`, and `Batch.recall` gives the state before it. What
+        was appended for those rows earlier is void, so read the sinks of such a stream with `sink`.
 
         A handler that `forgets` state by the time of all APIs has it recalled from its history for
         every API that lags behind that time.
@@ -152,7 +152,7 @@ class StreamRun:
         return rows.select(*schema.names[:-1])
 
     def figures(self, spark: SparkSession) -> DataFrame:
-        """What each finished batch has passed to `Batch.note`. It can be read while a stream runs."""
+        """What each finished batch has passed to `Batch.note`; readable while the stream runs."""
         return spark.read.json(f"{self.output_dir}/batches", pathGlobFilter="*.json")
 
     def _ripe(self, batch: "Batch", time: str) -> DataFrame:
@@ -199,8 +199,10 @@ class Batch:
     def earlier(self, sink: str, like: DataFrame, since: int) -> DataFrame:
         """What the batches from `since` up to this one appended to a sink, with their `batch`."""
         schema = StructType(list(like.schema)).add("batch", LongType())
-        rows = read_files(self.rows.sparkSession, f"{self.run.output_dir}/{sink}", schema)
-        return rows.where(F.col("batch").between(since, self.number - 1))
+        spark, path = self.rows.sparkSession, f"{self.run.output_dir}/{sink}"
+        folders = (f"{path}/batch={number}" for number in range(since, self.number))
+        written = [folder for folder in folders if exists(spark, folder)]
+        return spark.read.schema(schema).option("basePath", path).parquet(*written)
 
     def note(self, **figures: float) -> None:
         """Store some figures of this batch. If it is replayed, those of its first time stay."""

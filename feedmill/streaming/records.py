@@ -86,7 +86,8 @@ def release_children(records: DataFrame, configs: DataFrame, run: StreamRun) ->
     feeds, link = chaining.child_apis(configs).select("api_id", *chaining.FEED), list(LINK)
 
     def handle(batch: Batch) -> None:
-        values, held = batch.deltas("parent_values", _first_parents), batch.deltas("held", _unpaired)
+        values = batch.deltas("parent_values", _first_parents)
+        held = batch.deltas("held", _unpaired)
         offered = materialize(chaining.values_in_records(batch.rows, configs))
         children = materialize(batch.rows.join(feeds, "api_id"))
         asked = as_lookup(offered.select(link).union(children.select(link)).distinct())
@@ -104,7 +105,9 @@ def release_children(records: DataFrame, configs: DataFrame, run: StreamRun) ->
             batch.append("released", _with_parent(matched.where(~waiting)), ["record_id"])
         cancelled = woken.withColumn("payload", F.lit(None))
         with alongside(records.sparkSession, lambda: values.append(offered, batch.number)):
-            held.append(matched.where(waiting).drop("first_record").unionByName(cancelled), batch.number)
+            held.append(
+                matched.where(waiting).drop("first_record").unionByName(cancelled), batch.number
+            )
 
     return run.start_distinct(records, *RECORD_ORDER, handle, wide=True)
 

@@ -47,7 +47,9 @@ def throttle(log: DataFrame, configs: DataFrame, run: StreamRun) -> StreamingQue
         rows = throttling.with_request_states(rows).withColumns(verdicts)
         rows = rows.select(*place, *buckets, *in_window, *verdicts)
         history = batch.remember("limiters", _together(rows, reached))
-        batch.append("verdicts", _new(history).select("request_id", *API, *verdicts), ["request_id"])
+        batch.append(
+            "verdicts", _new(history).select("request_id", *API, *verdicts), ["request_id"]
+        )
         batch.save_state("limiters", _last(history.drop(*verdicts)))
 
     return run.start_ordered(log.select(*THROTTLE_COLUMNS), *REQUEST_ORDER, handle)

@@ -586,7 +586,9 @@ def screening_outcomes(t):
     passed = {own[:2] for own in filter_records(t)}
     for row in t.records:
         required = [m.source_path for m in t.mappings if m.is_required and m.entity == row.entity]
-        if not isinstance(row.json, dict) or not all(text(c.at_path(row.json, p)) for p in required):
+        if not isinstance(row.json, dict) or not all(
+            text(c.at_path(row.json, p)) for p in required
+        ):
             yield row, "rejected"
         elif row.entity in filters and (filters[row.entity], row.record_id) not in passed:
             yield row, "filtered_out"
@@ -615,7 +617,9 @@ def nested_schema(records):
         types[path].add(c.kind(node).replace("number", number))
         below = [("*", element) for element in node] if isinstance(node, list) else []
         if isinstance(node, dict):
-            below = [(name.replace("~", "~0").replace("/", "~1"), own) for name, own in node.items()]
+            below = [
+                (name.replace("~", "~0").replace("/", "~1"), own) for name, own in node.items()
+            ]
             objects[path].append(dict(below))
         for token, value in below:
             visit(value, f"{path}/{token}")

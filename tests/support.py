@@ -71,7 +71,9 @@ def with_values(rows: pa.Table, **columns: Iterable) -> pa.Table:
     """A table in which some columns have other values."""
     for name, values in columns.items():
         field = rows.schema.field(name)
-        rows = rows.set_column(rows.schema.get_field_index(name), field, pa.array(values, field.type))
+        rows = rows.set_column(
+            rows.schema.get_field_index(name), field, pa.array(values, field.type)
+        )
     return rows
 
 

@@ -29,7 +29,7 @@ ORDERED = {
 
 
 def land(tables, folder, name, time, count):
-    """Lay a table out as files in which half of the rows come up to two files late; return those."""
+    """Lay a table out as files, which are returned. Half of the rows come up to two files late."""
     folder.mkdir()
     for own in os.listdir(tables.folder):
         if own != f"{name}.parquet":
@@ -110,10 +110,15 @@ def test_a_backlog_drains_in_bounded_batches_that_count_once(spark, awkward, tmp
         outcome, reason, value = stored[row.record_id]
         assert (outcome, reason is not None) == (expected, expected == "rejected")
         if outcome == "written" and targets[row.entity]:
-            assert json.loads(value).keys() == {m.target_path.split(".")[0] for m in targets[row.entity]}
+            members = {mapping.target_path.split(".")[0] for mapping in targets[row.entity]}
+            assert json.loads(value).keys() == members
         else:
             assert value == (None if outcome == "filtered_out" else row.payload)
 
+    files[0].write_bytes(files[1].read_bytes())
+    with pytest.raises(ValueError, match="has changed"):
+        run()
+
 
 def test_a_large_batch_shuffles_only_the_payloads_that_have_copies(spark, sample, tmp_path):
     files, handled, plans = land(sample, tmp_path / "in", "api_records", "emitted_at", 2), [], []

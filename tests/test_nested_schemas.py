@@ -24,7 +24,9 @@ MESSAGE = {"grid": [[-1, 1.5, 2], 3, []], "string": {"string": {"rows": ROWS}}}
 def from_avro(spark, schema_text, raw):
     avro = spark._jvm.org.apache.avro
     decoder = avro.io.DecoderFactory.get().binaryDecoder(raw, None)
-    value = avro.generic.GenericDatumReader(avro.Schema.Parser().parse(schema_text)).read(None, decoder)
+    value = avro.generic.GenericDatumReader(
+        avro.Schema.Parser().parse(schema_text)
+    ).read(None, decoder)
     assert decoder.isEnd()
     return json.loads(value.toString())
 
@@ -36,19 +38,25 @@ def protobuf_class(schema_text):
     file, within = descriptors.FileDescriptorProto(name="written.proto"), []
     for line in map(str.strip, schema_text.splitlines()[2:]):
         if opened := re.fullmatch(r"message (\w+) \{", line):
-            within.append((within[-1].nested_type if within else file.message_type).add(name=opened[1]))
+            within.append(
+                (within[-1].nested_type if within else file.message_type).add(name=opened[1])
+            )
         elif line == "}":
             within.pop()
         else:
             label, kind, name, number = re.fullmatch(r"(\w+) (\w+) (\w+) = (\d+);", line).groups()
             typed = {"type": f"TYPE_{kind.upper()}"} if kind.islower() else {"type_name": kind}
-            within[-1].field.add(name=name, number=int(number), label=f"LABEL_{label.upper()}", **typed)
+            within[-1].field.add(
+                name=name, number=int(number), label=f"LABEL_{label.upper()}", **typed
+            )
     return factory.GetMessages([file])[file.message_type[0].name]
 
 
 def test_nested_avro_decodes_with_the_avro_library(spark):
     message = AvroMessage("Sample", field_type(StructType.fromDDL(SCHEMA)))
-    rows = [{"ok": False, "tags": ["é" * 200, ""]}, {"ok": None, "tags": None}, {"ok": None, "tags": []}]
+    rows = [
+        {"ok": False, "tags": ["é" * 200, ""]}, {"ok": None, "tags": None}, {"ok": None, "tags": []}
+    ]
     assert from_avro(spark, message.schema_text(), *encoded(spark, message, [MESSAGE])) == {
         "grid": [[-1, 2], []],
         "string": {"string": {"rows": rows}},
@@ -73,11 +81,16 @@ def test_orders_decode_alike_under_the_schemas_beside_them(spark, awkward, tmp_p
     found = rows_of(nested_binary_sink(spark, awkward.folder, str(tmp_path)))
     order, schema = protobuf_class((tmp_path / "Order.proto").read_text()), tmp_path / "Order.avsc"
     for _, _, avro_value, protobuf_value in found[:40]:
-        one, other = from_avro(spark, schema.read_text(), avro_value), order.FromString(protobuf_value)
-        assert [line["sku"] or "" for line in one["lines"] or ()] == [own.sku for own in other.lines]
+        one = from_avro(spark, schema.read_text(), avro_value)
+        other = order.FromString(protobuf_value)
+        assert [line["sku"] or "" for line in one["lines"] or ()] == [
+            own.sku for own in other.lines
+        ]
         assert (one["customer"] is not None) == other.HasField("customer")
         assert other.SerializeToString() == protobuf_value
-    assert {own.name for own in tmp_path.glob("topics/topic=*/*")} == {"format=avro", "format=protobuf"}
+    assert {own.name for own in tmp_path.glob("topics/topic=*/*")} == {
+        "format=avro", "format=protobuf"
+    }
     unfit = sum(row.entity == "order" for row in awkward.records) - len(awkward.objects("order"))
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == unfit > 0
 
@@ -113,6 +126,7 @@ def test_versions_share_equal_schemas_and_say_what_they_can_read(spark, sample,
 
     versions = Snapshots(spark, f"{tmp_path}/out/versions").latest().orderBy("version_at")
     ids, readable = zip(*rows_of(versions.select("schema_id", "reads_previous")))
-    assert readable == (None, True, True, False, False) and [*map(ids.index, ids)] == [0, 0, 2, 0, 4]
+    assert readable == (None, True, True, False, False)
+    assert [*map(ids.index, ids)] == [0, 0, 2, 0, 4]
     schemas = spark.read.parquet(f"{tmp_path}/out/schemas")
     assert schemas.where(schemas.schema_id == ids[0]).count() == 4

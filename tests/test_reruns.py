@@ -75,7 +75,11 @@ def outputs(request, spark, awkward, earlier, tmp_path_factory):
     def run(name, out, *folders):
         for folder in folders:
             result = run_job(JOBS[name], spark, folder, output_dir=str(out))
-        return [comparable(rows) for rows in (result, *(table_in(spark, out, t) for t in CORRECTED[name]))]
+        return [
+            comparable(rows)
+            for rows in (result, *(table_in(spark, out, t)
+            for t in CORRECTED[name]))
+        ]
 
     selected = [item for item in request.session.items if "outputs" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
@@ -105,7 +109,8 @@ def test_a_stream_refuses_changed_settings(spark, awkward, earlier, tmp_path, na
 
 
 def test_a_change_of_settings_corrects_just_its_apis(spark, sample, tmp_path, monkeypatch):
-    body = '{"a": [{"id": 1, "n": "\\u0078"}, {"id": 2}, {"id": 3}], "b": [{"id":1,"n":"x"}, {"id":5}]}'
+    body = """{"a": [{"id": 1, "n": "\\u0078"}, {"id": 2}, {"id": 3}],
+        "b": [{"id":1,"n":"x"}, {"id":5}]}"""
     settings = {"topic": ["t"] * 2, "data_pointer": ["/a"] * 2, "offset_pointer": ["/id"] * 2}
     settings |= {"api_id": [1, 2], "encryption_rules": ["n:AES_GCM"] * 2}
     pages = {"response_id": [1, 2], "api_id": [1, 2], "status_code": [200] * 2}
@@ -118,7 +123,9 @@ def test_a_change_of_settings_corrects_just_its_apis(spark, sample, tmp_path, mo
             api_configs=lambda rows: with_values(rows[:2], **settings | changes),
             api_responses=lambda rows: with_values(rows[:2], **pages, body=bodies),
         )
-        rows = sorted(rows_of(run_job(JOBS["replay_changed_settings"], spark, folder, output_dir=out)))
+        rows = sorted(
+            rows_of(run_job(JOBS["replay_changed_settings"], spark, folder, output_dir=out))
+        )
         assert [row[3] for row in rows if row[0] == 2] == ["UNCHANGED"] * 3
         return [(row[3], row[6]) for row in rows if row[0] == 1]
 
@@ -161,7 +168,9 @@ def test_a_changed_api_is_redone_for_all_dates(spark, awkward, tmp_path):
     assert len(taken_in(configs, None)) == len(awkward.responses)
     moved = configs.replace(awkward.apis[1].topic, "moved", "topic")
     assert taken_in(moved, ["2025-05-14", "2025-05-14"]) == {
-        row.response_id for row in awkward.responses if row.api and row.api.topic == awkward.apis[1].topic
+        row.response_id for row in awkward.responses if row.api and row.api.topic == awkward.apis[
+            1
+        ].topic
     }
 
 

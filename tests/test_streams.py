@@ -117,7 +117,9 @@ def test_a_late_row_rewinds_only_its_api_and_only_as_far_as_needed(spark, awkwar
         spark, REQUESTS, parts, lambda rows, run: requests.throttle(rows, configs, run), tmp_path
     )
     since = min(rows_of(parts[2].select("ts", "request_id")))
-    after = [row for row in awkward.requests if row.api_id == 1 and (row.ts, row.request_id) > since]
+    after = [
+        row for row in awkward.requests if row.api_id == 1 and (row.ts, row.request_id) > since
+    ]
     redone = [(row.request_id, 2) for row in after if row.request_id % 2]
     assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/out/redone")), redone)
     found = run.sink(spark, "verdicts", "request_id BIGINT, api_id BIGINT, token_allowed BOOLEAN")

@@ -42,17 +42,23 @@ def test_list_conditions_chain_with_all_others(spark):
     }
     rows = records(spark, *map(json.dumps, PAYLOADS))
     filters = {"thing": {name: conditions for name, (conditions, _) in cases.items()}}
-    found = list_matches(rows.union(rows), filters, table(spark, LISTS, "list_name string, value string"))
+    found = list_matches(
+        rows.union(rows), filters, table(spark, LISTS, "list_name string, value string")
+    )
     assert sorted(row[:2] for row in rows_of(found)) == sorted(
         (name, record_id) for name, (_, passing) in cases.items() for record_id in passing
     )
 
 
 def test_a_million_values_are_joined_where_they_lie(spark):
-    lists = spark.range(0, 2_000_000, 2).select(F.lit("even").alias("list_name"), F.expr("id AS value"))
+    lists = spark.range(0, 2_000_000, 2).select(
+        F.lit("even").alias("list_name"), F.expr("id AS value")
+    )
     rows = records(spark, *(json.dumps({"n": n}) for n in (0, 7, 1_999_998, 2_000_000)))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        found = list_matches(rows, {"thing": {"odd": [ListCondition("n", "NOT_IN", ["even"])]}}, lists)
+        found = list_matches(
+            rows, {"thing": {"odd": [ListCondition("n", "NOT_IN", ["even"])]}}, lists
+        )
         assert sorted(row[3] for row in rows_of(found)) == ["2000000", "7"]
         assert "Broadcast" not in plan_of(found)
 

@@ -3,6 +3,7 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return documents with the columns that they were given. A null text counts as empty, an
 empty table gives an empty table, and other null or unknown columns are passed on as they are.
+A text of any length is taken whole. Of repeated rows one stays, and ties go to the least id.
 """
 
 from pyspark.sql import DataFrame, SparkSession

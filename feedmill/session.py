@@ -37,6 +37,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Listing a few hundred topic folders is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # Spark describes a plan anew at every adaptive step, and those of JSON jobs are long.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

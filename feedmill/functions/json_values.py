@@ -115,13 +115,14 @@ class Json:
         """Add the value and the type at each dotted path as columns, in the rows that want them.
 
         The document that is returned reads those columns, however often it is asked for a path.
+        All its paths also share one `json_text.walkable` source, which keeps the plan small.
         """
         document, types = replace(self, _walkable=F.col("_walkable")), {}
         values = {"_walkable": json_text.walkable(self.source)}
         for number, (path, is_wanted) in enumerate(wanted.items()):
             value, kind = f"_value{number}", f"_type{number}"
             values[value], types[kind] = F.when(is_wanted, self[path].value), _type_of(value)
-            document._below[path] = replace(self[path], _taken=(F.col(value), F.col(kind)))
+            document._below[path] = replace(document[path], _taken=(F.col(value), F.col(kind)))
         return rows.withColumns(values).withColumns(types), document
 
     @cached_property

@@ -39,6 +39,7 @@ _TYPED_COLUMNS = {
 
 def apply_rule(rows: DataFrame, rule: Rule, document: Json, keep: Sequence[str]) -> DataFrame:
     """The rows that pass the rule: the `keep` columns, its typed output and its `problems`."""
+    rows, document = document.project(rows, {})
     mapped = computed_once(
         rows.where(passes(rule.conditions, document)), "_results", rule.results(document)
     )

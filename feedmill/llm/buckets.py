@@ -2,6 +2,7 @@
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,12 @@ COUNT = np.dtype([("key", "<i8"), ("count", "<i8")])
 RECORDS = 1 << 19
 
 # A row of at least so many records is laid out byte plane by byte plane, which compresses well.
-# Shorter rows, as a corpus of very many buckets has them, cost no step in Python.
+# Shorter rows cost no step in Python.
 _PLANED_RECORDS = 64
 
+# One shuffle tells apart so many bits of a bucket's number, which leaves 16 records to a row.
+FAN_OUT_BITS = 15
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -119,6 +123,63 @@ def _filled(items: Iterable, size: Callable[..., int]) -> Iterator[list]:
         yield held
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way of records to their buckets, in as many hops as keep the rows long.
+
+    A portion that is dealt over a million buckets at once makes a Spark row of every record. It is
+    therefore dealt over wide ranges of buckets first. A relay pools what all tasks have sent to one
+    range, and deals that over narrower ones. Each hop's ranges are `1 << shift` buckets wide.
+
+    Records that are packed together for one bucket arrive in one row, in their order.
+    """
+
+    layout: np.dtype
+    shifts: tuple[int, ...]
+
+    @classmethod
+    def to(cls, count: int, layout: np.dtype = COUNT) -> "Route":
+        """The route to `count` buckets, and as many below zero. Up to 32,768 need no relay."""
+        bits = int(count - 1).bit_length()
+        hops = -(-bits // FAN_OUT_BITS)
+        return cls(layout, tuple(bits * left // hops for left in range(hops - 1, 0, -1)))
+
+    def pack(self, buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+        """The rows of the first hop. On their way to a relay, records carry their bucket."""
+        if not self.shifts:
+            return pack(buckets, records)
+        return pack(buckets >> self.shifts[0], records_of(self._addressed(), buckets, records))
+
+    def relayed(self, rows: DataFrame, others_below_zero: bool = False) -> DataFrame:
+        """The rows of `pack` as rows of one bucket each, which are yet to be `gathered`.
+
+        With `others_below_zero`, such rows were packed without this route and pass as they are.
+        """
+        if not self.shifts:
+            return rows
+        onward = Route(self.layout, self.shifts[1:])
+
+        def relay(batches: Batches) -> Batches:
+            for span, payloads in payloads_by_bucket(batches):
+                if others_below_zero and span < 0:
+                    for own in payloads:
+                        yield pa.record_batch({"bucket": np.full(len(own), span), "records": own})
+                    continue
+                for portion in decode_portions(payloads, self._addressed()):
+                    yield onward.pack(portion["bucket"].copy(), portion["record"].copy())
+
+        # A relay need not see all of a range, so Spark is free to split a large one.
+        by_range = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        return onward.relayed(by_range.mapInArrow(relay, PACKED), others_below_zero)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring the records in the rows of `pack` together by bucket."""
+        return gathered(self.relayed(rows))
+
+    def _addressed(self) -> np.dtype:
+        return np.dtype([("bucket", "<i8"), ("record", self.layout)])
+
+
 def shared_prints(
     rows: DataFrame,
     prints: Callable[[Batches], Iterator[tuple[np.ndarray, ...]]],
@@ -135,6 +196,7 @@ def shared_prints(
     bucket and the others go anywhere, so that even the commonest fills no bucket.
     """
     count = bucket_count(expected)
+    route = Route.to(count, layout)
     # A task that runs again must route its records the same way, so its rows need a fixed order.
     if "Exchange" in rows._jdf.queryExecution().executedPlan().toString():
         rows = rows.sortWithinPartitions(*rows.columns)
@@ -152,7 +214,8 @@ def shared_prints(
             distinct, witness, shared = settle([hashes, owners, *details])
             marked = hashes.astype(np.uint32) & ~np.uint32(1) | shared
             buckets = bucket_of(np.where(witness, hashes, hashes + owners.view(np.uint64)), count)
-            yield pack(buckets[distinct], records_of(layout, marked, owners, *details)[distinct])
+            records = records_of(layout, marked, owners, *details)
+            yield route.pack(buckets[distinct], records[distinct])
 
     def sift(batches: Batches) -> Batches:
         def found() -> Iterator[tuple[np.ndarray]]:
@@ -162,9 +225,9 @@ def shared_prints(
                 yield (records[distinct & shared | (marked & 1 == 1)],)
 
         for (records,) in pooled(found()):
-            yield pack(bucket_of(records["owner"], count), records)
+            yield route.pack(bucket_of(records["owner"], count), records)
 
-    return gathered(gathered(rows.mapInArrow(send, PACKED)).mapInArrow(sift, PACKED))
+    return route.gathered(route.gathered(rows.mapInArrow(send, PACKED)).mapInArrow(sift, PACKED))
 
 
 def tallies(keys: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -199,9 +262,10 @@ def count_keys(
     `expected` is a generous guess at the number of distinct keys.
     """
     count = bucket_count(expected)
+    route = Route.to(count)
 
     def send(batches: Batches) -> Batches:
         for found, counts in keys(batches):
-            yield pack(bucket_of(found, count), records_of(COUNT, found, counts))
+            yield route.pack(bucket_of(found, count), records_of(COUNT, found, counts))
 
-    return added_up(rows.mapInArrow(send, PACKED))
+    return added_up(route.relayed(rows.mapInArrow(send, PACKED)))

@@ -230,6 +230,7 @@ def _seed_ranks(blocks: DataFrame, seed: int) -> DataFrame:
     width = 2 * seed - gram
     piece = np.dtype([("position", "<i8"), ("seeds", "<u2"), ("data", np.uint8, (width,))])
     count = buckets.bucket_count(blocks.count() << OFFSET_BITS - 1)
+    route = buckets.Route.to(count, piece)
     blocks = blocks.select("block", "data", "offsets", "sizes")
     hot = _hot_routes(blocks, seed, gram)
 
@@ -253,7 +254,7 @@ def _seed_ranks(blocks: DataFrame, seed: int) -> DataFrame:
             starts = np.append(starts[~crowded], alone)
             seeds = np.append(seeds[~crowded], np.ones_like(alone))
             texts = sliding_window_view(np.pad(data, (0, width)), width)[starts]
-            yield buckets.pack(
+            yield route.pack(
                 buckets.bucket_of(np.append(routes[~crowded], own_routes), count),
                 buckets.records_of(piece, base + starts, seeds, texts),
             )
@@ -271,4 +272,5 @@ def _seed_ranks(blocks: DataFrame, seed: int) -> DataFrame:
             first = first_equal(_seed_columns(pieces["data"][order].ravel(), at, seed))
             yield _shared_ranks(ranges(pieces["position"][order], seeds), first)
 
-    return buckets.gathered(blocks.mapInArrow(send, PACKED)).mapInArrow(rank, PACKED)
+    sent = route.relayed(blocks.mapInArrow(send, PACKED), others_below_zero=True)
+    return buckets.gathered(sent).mapInArrow(rank, PACKED)

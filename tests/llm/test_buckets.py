@@ -19,3 +19,37 @@ def test_records_keep_their_bucket_and_order_in_rows_of_any_length(count):
     found = dict(buckets.unpack(rows.sort_by("bucket").to_batches(3), buckets.COUNT))
     assert found.keys() == set(targets.tolist())
     assert all(np.array_equal(own, records[targets == bucket]) for bucket, own in found.items())
+
+
+@pytest.mark.parametrize("count", [1, 1 << 15, 10**6, 10**8, 10**11])
+def test_rows_stay_long_however_many_buckets_there_are(count):
+    keys = np.arange(buckets.RECORDS)
+    route = buckets.Route.to(count)
+    rows = route.pack(buckets.bucket_of(keys, count), buckets.records_of(buckets.COUNT, keys, keys))
+    assert len(rows) <= len(keys) // 16
+    told_apart = -np.diff([(count - 1).bit_length(), *route.shifts, 0])
+    assert told_apart.max() <= buckets.FAN_OUT_BITS
+
+
+def test_relays_deliver_every_record_in_its_senders_order(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "FAN_OUT_BITS", 3)
+    route = buckets.Route.to(500)
+    assert len(route.shifts) == 2
+
+    def target(numbers):
+        """A third of the records share one bucket, and half of the others go below zero."""
+        return np.where(numbers % 3 == 0, 7, numbers * 31 % 1000 - 500)
+
+    def send(batches):
+        for batch in batches:
+            numbers = batch["id"].to_numpy()
+            senders = np.full(len(numbers), numbers[0])
+            yield route.pack(target(numbers), buckets.records_of(buckets.COUNT, numbers, senders))
+
+    sent = spark.range(20_000, numPartitions=4).mapInArrow(send, buckets.PACKED)
+    found = list(buckets.unpack(route.gathered(sent).toArrow().to_batches(), buckets.COUNT))
+    assert len(found) == len(dict(found))
+    assert sorted(np.concatenate([own["key"] for _, own in found])) == list(range(20_000))
+    for bucket, own in found:
+        assert (target(own["key"]) == bucket).all()
+        assert (np.diff(own["key"][np.argsort(own["count"], kind="stable")]) > 0).all()

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from feedmill.llm import buckets
 from feedmill.llm.repeats import remove_repeats, without_repeats
 from tests.llm.samples import edited, frame, odd_rows, prose, row, unordered
 
@@ -54,6 +55,12 @@ def test_texts_of_two_letters(spark, length, seed):
     assert_matches(spark, rows, length, seed)
 
 
+def test_fingerprints_and_seeds_may_pass_relays(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "FAN_OUT_BITS", 3)
+    base = prose(1, 400, "south")
+    assert_matches(spark, [row(n, edited(base, n, 12)) for n in range(20)] + [row(99, "ab" * 200)])
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(frame(spark, [])).count() == 0
 

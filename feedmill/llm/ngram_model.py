@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm import buckets, corpus, ngram_records
-from feedmill.llm.buckets import PACKED, Batches
+from feedmill.llm.buckets import PACKED, Batches, Route
 from feedmill.llm.ngram_records import ANY, ID_BITS, KEYED, ids_of, keyed, tallied
 from feedmill.llm.ngram_trie import COST_STEPS, Splits, Trie, cost_of
 from feedmill.llm.texts import Block, blocks, lists
@@ -32,9 +32,18 @@ from feedmill.session import output_folder, stored_bytes
 _END = -1
 _BEGIN = 0
 
+# Shards grow with the corpus to keep to so many files, as far as a task can build one in memory.
+_SHARD_FILES = 1 << 15
+_LEAST_SHARD_TOKENS, _MOST_SHARD_TOKENS = 1 << 18, 1 << 22
+
 _UNIGRAMS = "doc_id BIGINT, owner BIGINT, n BIGINT, known BIGINT, logs DOUBLE, rare ARRAY<BIGINT>"
 
 
+def shard_size(tokens: int) -> int:
+    """How many tokens a shard covers in a model that learns from so many."""
+    return min(max(tokens // _SHARD_FILES + 1, _LEAST_SHARD_TOKENS), _MOST_SHARD_TOKENS)
+
+
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """The keys of each text's words and of its end, and the bounds of each text's."""
     words = block.words()
@@ -79,6 +88,9 @@ class _Vocabulary:
     def split_words(self) -> np.ndarray:
         return np.flatnonzero(self.is_split(np.arange(len(self.counts))))
 
+    def shard_count(self) -> int:
+        return int(self.starts[-1]) // self.shard_tokens + 1
+
     def shards(self, middles: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
         """The shard of each middle word.
 
@@ -106,13 +118,13 @@ class NgramModel:
         docs: DataFrame,
         path: str | None = None,
         word_ids: int = 1 << 20,
-        shard_tokens: int = 1 << 18,
+        shard_tokens: int | None = None,
     ) -> "NgramModel":
         """Learn from every `text` of `docs`, into a new folder that all executors can reach.
 
         At most `word_ids` words get an id, which bounds what is broadcast; the others travel as
-        keys. A shard covers about `shard_tokens` tokens and is built in memory; for a very large
-        corpus, raise that to some millions to get fewer files.
+        keys. A shard covers about `shard_tokens` tokens and is built in memory; by default,
+        `shard_size` chooses that from the corpus.
         """
         if not 0 <= word_ids < ANY - KEYED:
             raise ValueError(f"There must be fewer than {ANY - KEYED} word ids.")
@@ -133,7 +145,7 @@ class NgramModel:
             "train_tokens": count @ having,
             "distinct_tokens": having.sum(),
             "least_count": count[np.cumsum(having) > word_ids].max(initial=0) + 1,
-            "shard_tokens": shard_tokens,
+            "shard_tokens": shard_tokens or shard_size(count @ having),
         }
         row = (F.lit(int(value)).cast("bigint").alias(name) for name, value in settings.items())
         corpus.store(spark.range(1, numPartitions=1).select(*row), f"{path}/settings")
@@ -236,6 +248,8 @@ class NgramModel:
         spark, path, shared = texts.sparkSession, self.path, self._vocabulary
         uri, splits = corpus.qualified(spark, path), _splits(spark, path)
         owner_buckets = buckets.bucket_count(stored_bytes(texts) / 100)
+        known = _Vocabulary(**shared.value)
+        route = Route.to(max(known.shard_count(), owner_buckets))
 
         def ask(batches: Batches) -> Batches:
             vocabulary = _Vocabulary(**shared.value)
@@ -246,27 +260,21 @@ class NgramModel:
                     yield *grams, np.repeat(batch["owner"].to_numpy(), np.diff(bounds))
 
             for *grams, owners in buckets.pooled(questions()):
-                yield ngram_records.pack(vocabulary.shards(*grams[:2]), np.stack(grams), owners)
-
-        # A bit per shard tells a shard without trigrams from a file that has gone missing.
-        filled = np.zeros(shared.value["starts"][-1] // shared.value["shard_tokens"] + 1, bool)
-        filled[spark.read.parquet(f"{path}/shards").select("shard").toArrow()[0].to_numpy()] = True
-        filled = np.packbits(filled, bitorder="little")
+                shards = vocabulary.shards(*grams[:2])
+                yield ngram_records.pack(route, shards, np.stack(grams), owners)
 
         def answer(batches: Batches) -> Batches:
             """Sums of costs in buckets below zero, and questions for the homes of bigrams."""
             vocabulary = _Vocabulary(**shared.value)
             unigram_costs, whole = cost_of(vocabulary.unigrams), Splits(*splits.value)
             nothing = np.zeros((3, 0), np.int64)
-            empty = Trie.estimate(nothing, nothing[0], vocabulary.unigrams)
 
             def costs() -> Iterator[tuple[np.ndarray, ...]]:
                 for shard, payloads in buckets.payloads_by_bucket(batches):
                     if shard < 0:
                         yield *buckets.summed(payloads), *nothing
                         continue
-                    has_file = filled[shard // 8] >> shard % 8 & 1
-                    trie = Trie.open(_shard_file(uri, shard)) if has_file else empty
+                    trie = Trie.open(_shard_file(uri, shard))
                     for grams, owners in ngram_records.unpack(payloads):
                         own, lacking, lower = trie.partial_costs(grams, unigram_costs)
                         split = lacking & vocabulary.is_split(grams[0])
@@ -279,19 +287,19 @@ class NgramModel:
 
             for owners, own, askers, middles, words in buckets.pooled(costs()):
                 sums = buckets.records_of(buckets.COUNT, *totals(owners, own))
-                yield buckets.pack(~buckets.bucket_of(sums["key"], owner_buckets), sums)
+                yield route.pack(~buckets.bucket_of(sums["key"], owner_buckets), sums)
                 homes = vocabulary.shards(middles, words)
-                yield ngram_records.pack(homes, _grams_of(middles, ANY, words), askers)
+                yield ngram_records.pack(route, homes, _grams_of(middles, ANY, words), askers)
 
         def answered(rows: DataFrame) -> DataFrame:
             # Any task can open any shard, so Spark is free to split the questions to a busy one.
-            rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+            rows = route.relayed(rows).hint("rebalance", "bucket").sortWithinPartitions("bucket")
             return rows.mapInArrow(answer, PACKED)
 
         answers = answered(texts.select("owner", "text").mapInArrow(ask, PACKED))
-        if len(_Vocabulary(**shared.value).split_words()):
+        if len(known.split_words()):
             answers = answered(answers)
-        return buckets.added_up(answers).toDF("owner", "cost")
+        return buckets.added_up(route.relayed(answers)).toDF("owner", "cost")
 
 
 def _grams_of(*names: np.ndarray | int) -> np.ndarray:
@@ -311,6 +319,7 @@ def _merged_counts(texts: DataFrame, shared: Broadcast) -> DataFrame:
     known = _Vocabulary(**shared.value)
     tokens = known.counts[KEYED] + known.counts[known.split_words()].sum()
     count = buckets.bucket_count(2 * tokens)
+    route = Route.to(max(count, known.shard_count()))
 
     def send(batches: Batches) -> Batches:
         vocabulary = _Vocabulary(**shared.value)
@@ -319,29 +328,31 @@ def _merged_counts(texts: DataFrame, shared: Broadcast) -> DataFrame:
             grams, counts = tallied(grams.compress(wanted, axis=1))
             # All trigrams meet that end in the same key, or else in the same two words.
             ends = np.where(keyed(grams[2]), grams[2], grams[0] << ID_BITS | grams[2])
-            yield ngram_records.pack(buckets.bucket_of(ends, count), grams, counts)
+            yield ngram_records.pack(route, buckets.bucket_of(ends, count), grams, counts)
 
     def merge(batches: Batches) -> Batches:
         vocabulary = _Vocabulary(**shared.value)
         for _, payloads in buckets.payloads_by_bucket(batches):
             grams, counts = ngram_records.summed(payloads)
             rare, split = keyed(grams[2]), vocabulary.is_split(grams[0])
-            yield _word_counts(vocabulary, grams.compress(rare, axis=1), counts[rare])
-            yield from _bigram_counts(vocabulary, grams.compress(split, axis=1))
+            yield _word_counts(route, vocabulary, grams.compress(rare, axis=1), counts[rare])
+            yield from _bigram_counts(route, vocabulary, grams.compress(split, axis=1))
 
     sent = (texts if tokens else texts.limit(0)).mapInArrow(send, PACKED)
-    return buckets.gathered(sent).mapInArrow(merge, PACKED)
+    return route.relayed(route.gathered(sent).mapInArrow(merge, PACKED))
 
 
-def _word_counts(vocabulary: _Vocabulary, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _word_counts(
+    route: Route, vocabulary: _Vocabulary, grams: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
     """From all trigrams that end in some words, the counts of those words for their shards."""
     shards, (_, word_of) = vocabulary.shards(*grams[:2]), numbered(grams[2])
     at, _ = numbered(shards * len(word_of) + word_of)
     words = _grams_of(ANY, ANY, grams[2, at])
-    return ngram_records.pack(shards[at], words, totals(word_of, counts)[1][word_of[at]])
+    return ngram_records.pack(route, shards[at], words, totals(word_of, counts)[1][word_of[at]])
 
 
-def _bigram_counts(vocabulary: _Vocabulary, grams: np.ndarray) -> Batches:
+def _bigram_counts(route: Route, vocabulary: _Vocabulary, grams: np.ndarray) -> Batches:
     """From all trigrams that end in some bigrams, how many each has, for its parts and its home."""
     middles, firsts, words = grams
     first = first_equal([middles, words])
@@ -352,10 +363,10 @@ def _bigram_counts(vocabulary: _Vocabulary, grams: np.ndarray) -> Batches:
     at, _ = numbered(shards * len(first) + rows)
     rows = rows[at]
     bigrams = _grams_of(middles[rows], ANY, words[rows])
-    yield ngram_records.pack(shards[at], bigrams, predecessors[rows])
+    yield ngram_records.pack(route, shards[at], bigrams, predecessors[rows])
 
     keys, counts = np.unique_counts(np.append(2 * middles, 2 * middles[pairs] + 1))
-    yield buckets.pack(~(keys % 256), buckets.records_of(buckets.COUNT, keys, counts))
+    yield route.pack(~(keys % 256), buckets.records_of(buckets.COUNT, keys, counts))
 
 
 def _splits(spark: SparkSession, path: str) -> Broadcast:
@@ -366,14 +377,19 @@ def _splits(spark: SparkSession, path: str) -> Broadcast:
 
 
 def _built_shards(texts: DataFrame, merged: DataFrame, path: str, shared: Broadcast) -> DataFrame:
-    """Count all trigrams and write each shard's trie; a row per `shard` tells its size."""
+    """Count all trigrams and write each shard's trie; a row per `shard` tells its size.
+
+    A shard without trigrams gets a file too, so readers need no list to tell it from a lost one.
+    """
     uri = corpus.qualified(texts.sparkSession, path)
     splits = _splits(texts.sparkSession, path)
+    shard_count = _Vocabulary(**shared.value).shard_count()
+    route = Route.to(shard_count)
 
     def count(batches: Batches) -> Batches:
         vocabulary = _Vocabulary(**shared.value)
         for grams, counts in map(tallied, vocabulary.pooled_grams(batches)):
-            yield ngram_records.pack(vocabulary.shards(*grams[:2]), grams, counts)
+            yield ngram_records.pack(route, vocabulary.shards(*grams[:2]), grams, counts)
 
     def build(batches: Batches) -> Batches:
         for shard, payloads in buckets.payloads_by_bucket(batches):
@@ -382,5 +398,7 @@ def _built_shards(texts: DataFrame, merged: DataFrame, path: str, shared: Broadc
             size, trigrams = trie.save(_shard_file(uri, shard)), trie.trigrams.costs.size
             yield pa.record_batch({"shard": [shard], "trigrams": [trigrams], "bytes": [size]})
 
-    counts = buckets.gathered(texts.mapInArrow(count, PACKED).union(merged.where("bucket >= 0")))
+    own = route.relayed(texts.mapInArrow(count, PACKED))
+    every_shard = texts.sparkSession.range(shard_count).select("id", F.lit(b""))
+    counts = buckets.gathered(own.union(merged.where("bucket >= 0")).union(every_shard))
     return counts.mapInArrow(build, "shard BIGINT, trigrams BIGINT, bytes BIGINT")

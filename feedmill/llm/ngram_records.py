@@ -38,13 +38,15 @@ def tallied(grams: np.ndarray, counts: np.ndarray | int = 1) -> tuple[np.ndarray
     return grams.take(at, axis=1), sums[at]
 
 
-def pack(targets: np.ndarray, grams: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """One row per target. Keys follow its trigrams as records of their own, marked by -1."""
+def pack(
+    route: buckets.Route, targets: np.ndarray, grams: np.ndarray, values: np.ndarray
+) -> pa.RecordBatch:
+    """Rows for a route. Keys follow a target's trigrams as records of their own, marked by -1."""
     middles, firsts, words = ids_of(grams)
     at, places = np.divmod(np.flatnonzero(np.column_stack(keyed(grams))), 3)
     numbers = np.append((middles << ID_BITS | firsts) << ID_BITS | words, np.full(len(at), -1))
     records = buckets.records_of(buckets.COUNT, numbers, np.append(values, grams[places, at]))
-    return buckets.pack(np.append(targets, targets[at]), records)
+    return route.pack(np.append(targets, targets[at]), records)
 
 
 def unpack(payloads: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

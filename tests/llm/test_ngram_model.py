@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from feedmill.llm import buckets
 from feedmill.llm.elias_fano import EliasFano
-from feedmill.llm.ngram_model import NgramModel
+from feedmill.llm.ngram_model import NgramModel, shard_size
 from feedmill.llm.ngram_records import ANY, ID_BITS
 from feedmill.llm.ngram_trie import COST_STEPS, DISCOUNT, Trie, cost_of
 from tests.llm.samples import frame, lower_ascii, odd_rows, prose, row
@@ -96,6 +97,16 @@ def test_split_words_back_off_to_words_without_an_id(spark):
     checked_scores(spark, word_ids=150, shard_tokens=40)
 
 
+def test_scores_are_the_same_when_trigrams_pass_relays(spark, monkeypatch):
+    direct = checked_scores(spark, word_ids=150, shard_tokens=40)
+    monkeypatch.setattr(buckets, "FAN_OUT_BITS", 4)
+    assert checked_scores(spark, word_ids=150, shard_tokens=40) == pytest.approx(direct)
+
+
+def test_shards_grow_with_the_corpus_up_to_what_a_task_can_build():
+    assert [shard_size(n) for n in (0, 10**9, 2**35 - 1, 10**13)] == [2**18, 2**18, 2**20, 2**22]
+
+
 def test_a_shard_tells_apart_more_words_than_there_are_ids():
     firsts = np.arange(1, 2**ID_BITS + 10) << 32
     grams = np.stack([np.full_like(firsts, 2), firsts, 2 + np.arange(len(firsts)) % 3])

@@ -38,6 +38,9 @@ UNIT = 1 << 16
 _SLICE_TOKENS = 1 << 18
 _MAX_SLICES = 1 << 20
 
+# The slices of the stream are summed up in bands of so many, which hold four billion tokens.
+_BAND_SLICES = 1 << 14
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -218,14 +221,24 @@ def _turns(lined_up: DataFrame, dtype: np.dtype) -> DataFrame:
 def _in_stream(turns: DataFrame, window: int) -> DataFrame:
     """Add each turn's `position` in the stream, which is numbered in slices of whole rounds."""
     rows = turns.withColumn("slice", F.expr(f"round DIV {_SLICE_TOKENS // window + 1}"))
-    earlier = F.sum("length").over(Window.orderBy("slice")) - F.col("length")
-    totals = rows.groupBy("slice").agg(F.sum("length").alias("length"))
-    rows = rows.join(totals.select("slice", earlier.alias("earlier")), "slice")
+    rows = rows.join(_slice_starts(rows), "slice")
     line = Window.partitionBy("slice").orderBy("round", F.coalesce("source", F.lit("")), "ahead")
     so_far = F.sum("length").over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return rows.withColumn("position", F.col("earlier") + so_far - F.col("length"))
 
 
+def _slice_starts(turns: DataFrame) -> DataFrame:
+    """How many tokens come `earlier` than each `slice`. One task sees only a row per band."""
+    length = F.col("length")
+    slices = turns.groupBy("slice").agg(F.sum(length).alias("length"))
+    slices = slices.withColumn("band", F.expr(f"slice DIV {_BAND_SLICES}"))
+    before_band = F.sum(length).over(Window.orderBy("band")) - length
+    bands = slices.groupBy("band").agg(F.sum(length).alias("length"))
+    slices = slices.join(bands.select("band", before_band.alias("before_band")), "band")
+    within_band = F.sum(length).over(Window.partitionBy("band").orderBy("slice")) - length
+    return slices.select("slice", (F.col("before_band") + within_band).alias("earlier"))
+
+
 def _as_placed(turns: pa.RecordBatch) -> tuple:
     columns = (turns[name].to_numpy() for name in ("start", "length", "position"))
     return np.arange(len(turns)), *columns

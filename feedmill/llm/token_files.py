@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedmill.llm import corpus
 from feedmill.llm.buckets import Batches
 from feedmill.llm.tokens import Encoder
+from feedmill.session import stored_bytes
 
 _TOKENS = "doc_id BIGINT, file INT, file_start BIGINT, n_tokens BIGINT, ids ARRAY<INT>"
 
@@ -31,13 +32,26 @@ _ENCODINGS = {
 
 @dataclass(frozen=True)
 class Layout:
-    """How the files are cut and encoded. By default there is a file per shuffle partition."""
+    """How the files are cut and encoded.
+
+    Unless `files` gives their number, there is one for every `input_bytes` of stored documents, and
+    at least two for each core.
+    """
 
     encoding: str = "dictionary"
     files: int | None = None
     row_group_bytes: int = 16 << 20
     page_bytes: int = 256 << 10
     page_rows: int = 256
+    input_bytes: int = 32 << 20
+
+    def file_count(self, docs: DataFrame) -> int:
+        """Into how many files documents are cut. Those of unknown size are measured first."""
+        if self.files:
+            return min(self.files, MAX_FILES)
+        size = stored_bytes(docs) or docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        return min(max(size // self.input_bytes + 1, 2 * cores), MAX_FILES)
 
     def options(self) -> dict[str, str | int]:
         """The options of the Parquet writer."""
@@ -58,7 +72,8 @@ def write_tokens(docs: DataFrame, path: str, encoder: Encoder, layout: Layout =
 
     A null or empty text is just the end id. Every row is written, repeated ones too. Rows with the
     same id are ordered by a hash of their text, and null ids come last. An empty table gives an
-    empty dataset. Columns other than `doc_id` and `text` are ignored.
+    empty dataset. Columns other than `doc_id` and `text` are ignored. A text of any length is
+    encoded whole, into one row.
     """
 
     def encode(batches: Batches) -> Batches:
@@ -76,9 +91,8 @@ def write_tokens(docs: DataFrame, path: str, encoder: Encoder, layout: Layout =
             written += len(ids)
 
     spark, order = docs.sparkSession, (corpus.doc_id(), corpus.text_key())
-    files = min(layout.files or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_FILES)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    rows = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    rows = texts.repartitionByRange(layout.file_count(texts), *order).sortWithinPartitions(*order)
     with corpus.releasing_shuffles(spark):
         rows.mapInArrow(encode, _TOKENS).write.options(**layout.options()).parquet(f"{path}/tokens")
 

@@ -91,6 +91,16 @@ def test_token_files_round_trip_in_order(spark, tmp_path, encoding, used):
     assert "EqualTo(doc_id,7)" in plan and "ids" not in plan
 
 
+def test_the_number_of_files_follows_the_size_of_the_documents(spark, tmp_path):
+    unsized = frame(spark, rows := [row(n, prose(n, 200)) for n in range(200)], partitions=1)
+    unsized.write.parquet(path := str(tmp_path / "docs"))
+    (file,) = (tmp_path / "docs").glob("*.parquet")
+    layout, stored = token_files.Layout(input_bytes=100), spark.read.parquet(path)
+    assert layout.file_count(stored) == file.stat().st_size // 100 + 1
+    assert layout.file_count(unsized) == sum(len(r[1]) for r in rows) // 100 + 1
+    assert token_files.Layout().file_count(stored) == 2 * spark.sparkContext.defaultParallelism
+
+
 def round_robin(lengths, quanta):
     """The queue and number of each token of the stream, served one by one."""
     deficits, served, stream = [0] * len(lengths), [0] * len(lengths), []
@@ -154,7 +164,9 @@ def test_weights_shift_the_mixture_of_all_sources(spark):
     assert sum(p.length for p in pieces) == sum(len(ids_of(WORDS, r[1], 1)) for r in rows)
 
 
-def test_each_of_many_sources_keeps_its_share_of_every_window(spark):
+def test_each_of_many_sources_keeps_its_share_of_every_window(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_SLICE_TOKENS", 512)
+    monkeypatch.setattr(packing, "_BAND_SLICES", 3)
     rows = [row(n, prose(n, 10 + n % 30), source=f"s{n % 100}") for n in range(200)]
     docs, encoder = frame(spark, rows + odd_rows()[:8]), Encoder(spark, tokenizer_file(WORDS), 1)
 

@@ -1,6 +1,9 @@
-"""Language ID, on held-out texts and against all labellings."""
+"""Language ID, on held-out texts, against plain Python and against all labellings."""
 
 import itertools
+import math
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -16,6 +19,72 @@ def labelled(numbers, words):
     return [row(n, prose(n, words, lang), lang) for n, lang in zip(numbers, labels)]
 
 
+@cache
+def letter(character):
+    """The number of a letter's script above its lower case; zero for other characters."""
+    within = (any(a <= ord(character) <= b for a, b in own) for own in languages.SCRIPTS.values())
+    script = [*within, True].index(True) + 1
+    return (script << 24 | ord(character.lower()[0])) * character.isalpha()
+
+
+@cache
+def trigram(first, middle, last):
+    mixed = (first * 0x9E3779B1 + middle) % 2**32
+    mixed = ((mixed ^ mixed >> 15) * 0x85EBCA6B + last) % 2**32
+    return (mixed ^ mixed >> 13) * 0xC2B2AE35 % 2**32
+
+
+def spelled(text):
+    """Each word's script, the features of its letters, and its own feature."""
+    letters = [0, *map(letter, text or ""), 0]
+    for script, places in itertools.groupby(range(len(letters)), lambda at: letters[at] >> 24):
+        if script:
+            grams = [trigram(*letters[at - 1 : at + 2]) for at in places]
+            yield script, tuple(own >> 15 for own in grams), sum(grams) * 0x9E3779B1 % 2**32 >> 15
+
+
+def brute_force(training, rows, penalty=20):
+    """Each row's id, language and score, by counters and a search that keeps whole paths."""
+    sizes = Counter(r[2] for r in training if r[2] is not None)
+    names = sorted(sizes, key=lambda name: (-sizes[name], name))
+    seen, scripts = defaultdict(Counter), defaultdict(Counter)
+    for _, text, name, *_ in training:
+        for script, grams, word in spelled(text):
+            seen[name].update([*grams, word])
+            scripts[name][script] += len(grams)
+    mass = {name: seen[name].total() + 0.1 * 2**17 for name in names}
+
+    def writers(script):
+        return [name for name in names if scripts[name][script] > scripts[name].total() / 100]
+
+    def weight(name, feature):
+        return math.log(0.99 * (seen[name][feature] + 0.1) / mass[name] + 0.01 / 2**17)
+
+    @cache
+    def scores(script, grams, word):
+        own = {n: sum(weight(n, g) for g in grams) / 3 + weight(n, word) for n in writers(script)}
+        ruled_out = dict.fromkeys(names, -2 * penalty - 1 if own else 0)
+        return ruled_out | {name: max(own[name] - max(own.values()), -6) for name in own}
+
+    for doc_id, text, *_ in rows:
+        words, paths = list(spelled(text)), dict.fromkeys(names, (0, None))
+        for word in words:
+            lead, leader = max(paths.values(), key=lambda path: path[0])
+            for name, own in paths.items():
+                total, path = max(own, (lead - penalty, leader), key=lambda path: path[0])
+                paths[name] = total + scores(*word)[name], (name, path)
+        letters, evidence = Counter(), defaultdict(Counter)
+        _, path = max(paths.values(), key=lambda path: path[0])
+        for word in reversed(words):
+            name, path = path
+            letters[name] += len(word[1]) * bool(writers(word[0]))
+            evidence[name].update(scores(*word))
+        main = max(names, key=letters.__getitem__)
+        odds = sum(math.exp(evidence[main][name] - evidence[main][main]) for name in names)
+        share = letters[main] / max(sum(len(word[1]) for word in words), 1)
+        yield doc_id, main if words else "und", share / odds
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return LanguageModel.fit(frame(spark, labelled(range(90), 150) + odd_rows()))

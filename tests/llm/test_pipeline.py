@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from feedmill.llm import corpus
 from feedmill.sources.tables import Table
-from tests.llm.samples import edited, frame, odd_rows, prose, row
+from tests.llm.samples import edited, frame, many_languages, odd_rows, prose, row
 from tests.llm.test_tokens import WORDS, ids_of
 
 LEAK, PASSAGE = prose("leak", 14), prose("passage", 60)
@@ -59,5 +59,12 @@ def test_all_that_is_left_is_packed(stages):
     assert sum(p.length for p in stages[4]) == sum(len(ids_of(WORDS, r.text, 1)) for r in stages[3])
 
 
+def test_a_thousand_languages_pass_all_stages(spark, tmp_path):
+    rows = many_languages(1000, words=3)
+    *_, clean, pieces = run(spark, tmp_path, rows)
+    assert {r[:5] for r in clean} == set(rows)
+    assert {piece.doc_id for piece in pieces} == set(range(1000))
+
+
 def test_an_empty_table(spark, tmp_path):
     assert run(spark, tmp_path, []) == [[]] * 5

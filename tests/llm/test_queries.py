@@ -15,6 +15,7 @@ from tests.llm import (
     test_decontamination,
     test_divergence,
     test_jaccard,
+    test_languages,
     test_licenses,
     test_ngram_model,
     test_periodic,
@@ -87,6 +88,15 @@ def test_predicted_languages(spark, folder, docs):
     assert np.mean([r.lang_pred == doc[2] for r, doc in zip(found, docs) if r.held_out]) > 0.95
 
 
+def test_predicted_languages_match_plain_python(spark, folder, docs):
+    training = [r for r in docs if not is_held_out(r[0], 4)]
+    found = {r.doc_id: r for r in queries.predicted_languages(spark, folder).collect()}
+    assert len(found) == len(docs)
+    for doc_id, language, score in test_languages.brute_force(training, docs):
+        assert found[doc_id].lang_pred == language
+        assert found[doc_id].score == pytest.approx(score, abs=1e-4)
+
+
 def test_token_file_digests(spark, folder, docs):
     ids = [ids_of(BYTES, doc[1], 2) for doc in docs]
     starts = itertools.accumulate(map(len, ids), initial=0)

@@ -78,15 +78,19 @@ def with_receipts(classified: DataFrame, key: Column | None, *facts: str) -> Dat
     It travels with the response's records, so that one pass yields both. A rejected response's has
     its body, which with a key is encrypted as a whole if it may hold ruled fields.
     """
-    outcome = F.col("outcome")
-    reason = F.when(outcome == "DATA_FORMAT", unreadable_reason("body")).otherwise(outcome)
     rows = classified.withColumns(
         {"_body": F.when(F.col("rejected"), F.col("body")), "sealed": F.lit(False)}
     )
     rows = rows if key is None else protection.seal_whole(rows, "_body", key)
+    return rows.withColumn("receipt", _receipt(facts)).drop("_body", "sealed")
+
+
+@cache
+def _receipt(facts: tuple[str, ...]) -> Column:
+    outcome = F.col("outcome")
+    reason = F.when(outcome == "DATA_FORMAT", unreadable_reason("body")).otherwise(outcome)
     fields = {name: F.col(name) for name in (*_QUARANTINE_COLUMNS, "rejected", *facts)}
-    receipt = as_struct(fields | {"reason": reason, "body": F.col("_body")})
-    return rows.select(*classified.columns, receipt.alias("receipt"))
+    return as_struct(fields | {"reason": reason, "body": F.col("_body")})
 
 
 def carries_receipt() -> Column:
@@ -112,15 +116,17 @@ def _edition(rows: DataFrame) -> list[str]:
     return ["edition"] if "edition" in rows.columns else []
 
 
-def keyed_records(page_rows: DataFrame) -> DataFrame:
+def keyed_records(page_rows: DataFrame, offset: Column | None = None) -> DataFrame:
     """The records of pages with `message_settings`, with their `record_key` and `source_offset`.
 
-    Both are read before anything is encrypted, since a ciphertext resumes nothing.
+    Both are read before anything is encrypted, since a ciphertext resumes nothing. An `offset`
+    takes the place of the value at the API's offset pointer.
     """
     data, item = page_data(), record()
     ruled = protection.with_relevant_rules(page_rows, F.coalesce(data.element_names, data.names))
+    offset = _offset_text() if offset is None else offset
     return explode_records(ruled).withColumns(
-        {"source_offset": _offset_text(), "record_key": item["id"].text}
+        {"source_offset": offset, "record_key": item["id"].text}
     )
 
 
@@ -157,9 +163,9 @@ def opened_key(key: Column) -> Column:
     )
 
 
-def to_messages(page_rows: DataFrame, key: Column) -> DataFrame:
+def to_messages(page_rows: DataFrame, key: Column, offset: Column | None = None) -> DataFrame:
     """The records of pages with `message_settings`, with the `MESSAGE_COLUMNS` and all others."""
-    return with_values(keyed_records(page_rows), key)
+    return with_values(keyed_records(page_rows, offset), key)
 
 
 def checked_messages(

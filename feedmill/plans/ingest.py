@@ -123,9 +123,9 @@ def odata_ingest(
     """
     run, secret = _start(spark, data_dir, output_dir, key, dates, *messages.LINK_SETTINGS)
     linked = paging.with_odata_links(_classified(run, paging.odata_apis(run.configs)))
-    rows = to_messages(with_receipts(linked, secret, "page_offset", "link_type"), secret)
     offset = F.col("page_offset")
-    records, receipts = split_receipts(rows.withColumn("source_offset", offset), *MESSAGE_COLUMNS)
+    rows = to_messages(with_receipts(linked, secret, "page_offset", "link_type"), secret, offset)
+    records, receipts = split_receipts(rows, *MESSAGE_COLUMNS)
     links = receipts.where(F.col("reason").isin("DATA", "NO_DATA")).select(
         "api_id", *PAGE_ORDER, offset.alias("offset_value"), "link_type", "edition"
     )

@@ -111,8 +111,10 @@ class Json:
         """The value at a path below this one."""
         return replace(self, path=paths.join(self.path, path), _taken=None)
 
-    def project(self, rows: DataFrame, wanted: Mapping[str, Column]) -> tuple[DataFrame, "Json"]:
-        """Add the value and the type at each dotted path as columns, in the rows that want them.
+    def project(
+        self, wanted: Mapping[str, Column]
+    ) -> tuple[Callable[[DataFrame], DataFrame], "Json"]:
+        """A step that adds the value and the type at each dotted path, in the rows that want them.
 
         The document that is returned reads those columns, however often it is asked for a path.
         All its paths also share one `json_text.walkable` source, which keeps the plan small.
@@ -123,7 +125,7 @@ class Json:
             value, kind = f"_value{number}", f"_type{number}"
             values[value], types[kind] = F.when(is_wanted, self[path].value), _type_of(value)
             document._below[path] = replace(document[path], _taken=(F.col(value), F.col(kind)))
-        return rows.withColumns(values).withColumns(types), document
+        return lambda rows: rows.withColumns(values).withColumns(types), document
 
     @cached_property
     def value(self) -> Column:

@@ -18,7 +18,7 @@ from feedmill.functions import paths
 from feedmill.functions.arrays import as_struct, bind, constant
 from feedmill.functions.json_values import Json
 from feedmill.functions.numbers import compare_exactly
-from feedmill.functions.templates import Scope, render
+from feedmill.functions.templates import Scope, random_id, render
 from feedmill.functions.text import PLAIN_DECIMAL, matches_whole
 from feedmill.functions.times import parse_rfc3339
 
@@ -254,8 +254,8 @@ class Enrichment:
             "COLUMN": lambda: F.col(self.value),
             "TIMESTAMP": F.current_timestamp,
             "EPOCH_MILLIS": lambda: F.unix_millis(F.current_timestamp()),
-            "UUID": F.uuid,
-            "RANDOM": F.rand,
+            "UUID": random_id,
+            "RANDOM": lambda: F.expr("rand()"),
         }
         if self.kind not in kinds:
             raise ValueError(f"Unknown enrichment {self.kind!r} for {self.target}.")

@@ -12,6 +12,7 @@ from feedmill.functions.json_values import Json, unmarked
 from feedmill.functions.numbers import percent
 from feedmill.functions.rules import Condition, Enrichment, FieldMapping, Rule, passes
 from feedmill.functions.templates import Scope, render
+from feedmill.operators.compiled import Step, compiled
 from feedmill.operators.extraction import (
     computed_once,
     non_object_reason,
@@ -39,16 +40,24 @@ _TYPED_COLUMNS = {
 
 def apply_rule(rows: DataFrame, rule: Rule, document: Json, keep: Sequence[str]) -> DataFrame:
     """The rows that pass the rule: the `keep` columns, its typed output and its `problems`."""
-    rows, document = document.project(rows, {})
-    mapped = computed_once(
-        rows.where(passes(rule.conditions, document)), "_results", rule.results(document)
-    )
+    return rows.transform(_applying(document, rule, keep))
+
+
+@compiled
+def _applying(document: Json, rule: Rule, keep: Sequence[str]) -> Step:
+    with_paths, document = document.project({})
+    wanted, results = passes(rule.conditions, document), rule.results(document)
     output = rule.output(F.col("_results"), document)
-    return mapped.select(
+    columns = [
         *keep,
         *(value.alias(name) for name, value in output.items()),
         rule.problems(F.col("_results")).alias("problems"),
-    )
+    ]
+
+    def step(rows: DataFrame) -> DataFrame:
+        return computed_once(with_paths(rows).where(wanted), "_results", results).select(columns)
+
+    return step
 
 
 def apply_entity_rules(
@@ -61,7 +70,13 @@ def apply_entity_rules(
     REJECTED ones, which have problems, keep their payload for inspection. So do the records of
     entities that are `lacking_filter`, which are set aside as NO_FILTER.
     """
-    parsed, document = _with_rule_paths(without_copies(records, "record_id"), rules)
+    parsed = parse_payloads(without_copies(records, "record_id"))
+    return parsed.transform(_judging(payload(), dict(rules), list(lacking_filter)))
+
+
+@compiled
+def _judging(document: Json, rules: Mapping[str, Rule], lacking_filter: Collection[str]) -> Step:
+    with_paths, document = _rule_paths(document, rules)
     no_problems = Rule().problems(F.lit(None))
 
     def verdict(outcome: str, value: Column, problems: Column = no_problems) -> Column:
@@ -88,8 +103,9 @@ def apply_entity_rules(
     judged = F.when(~document.is_object, verdict("UNREADABLE", F.col("payload"))).otherwise(
         choose(F.col("entity"), verdicts, unchanged)
     )
-    return computed_once(parsed, "_results", as_struct(results)).select(
-        "record_id", "api_id", "entity", F.inline(F.array(judged))
+    by_entity, verdict_columns = as_struct(results), F.inline(F.array(judged))
+    return lambda parsed: computed_once(with_paths(parsed), "_results", by_entity).select(
+        "record_id", "api_id", "entity", verdict_columns
     )
 
 
@@ -100,7 +116,12 @@ def screen(records: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     lacks a required field. Else it is `filtered_out` or `written`, as the rule's nested JSON or, if
     that maps nothing, unchanged. A value that does not convert is null and stops nothing.
     """
-    parsed, document = _with_rule_paths(records, rules)
+    return parse_payloads(records).transform(_screening(payload(), dict(rules)))
+
+
+@compiled
+def _screening(document: Json, rules: Mapping[str, Rule]) -> Step:
+    with_paths, document = _rule_paths(document, rules)
     entity, as_sent = F.col("entity"), F.col("payload")
 
     def lacking(rule: Rule) -> Column:
@@ -126,8 +147,9 @@ def screen(records: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     )
     mapped = choose(entity, {name: output(rule) for name, rule in rules.items()}, as_sent)
     value = choose(F.col("outcome"), {"written": mapped, "rejected": as_sent}, F.lit(None))
-    return (
-        parsed.withColumn("missing_fields", F.when(document.is_object, missing))
+    return lambda parsed: (
+        with_paths(parsed)
+        .withColumn("missing_fields", F.when(document.is_object, missing))
         .withColumn("reason", reason)
         .withColumn("outcome", outcome)
         .select(
@@ -201,8 +223,15 @@ def filter_matches(
     records: DataFrame, filters: Mapping[str, Mapping[str, Sequence[Condition]]]
 ) -> DataFrame:
     """One row per record and filter of its entity that it passes."""
-    objects, document = _with_paths(
-        object_records(spread(records).where(F.col("entity").isin(*filters))),
+    objects = object_records(spread(records).where(F.col("entity").isin(*filters)))
+    named = {entity: dict(own) for entity, own in filters.items()}
+    return objects.transform(_matching(payload(), named)).distinct()
+
+
+@compiled
+def _matching(document: Json, filters: Mapping[str, Mapping[str, Sequence[Condition]]]) -> Step:
+    with_paths, document = _entity_paths(
+        document,
         {
             entity: [test.path for conditions in named.values() for test in conditions]
             for entity, named in filters.items()
@@ -214,8 +243,8 @@ def filter_matches(
         )
         for entity, named in filters.items()
     }
-    names = choose(F.col("entity"), passed, labels_where({}))
-    return objects.select(F.explode(names).alias("filter_name"), "record_id", "api_id").distinct()
+    names = F.explode(choose(F.col("entity"), passed, labels_where({}))).alias("filter_name")
+    return lambda objects: with_paths(objects).select(names, "record_id", "api_id")
 
 
 def rendered_fields(
@@ -286,21 +315,21 @@ def _as_json(rule: Rule, results: Column, document: Json) -> Column:
     return unmarked(F.to_json(as_struct(rule.output(results, document)), options))
 
 
-def _with_rule_paths(records: DataFrame, rules: Mapping[str, Rule]) -> tuple[DataFrame, Json]:
+def _rule_paths(document: Json, rules: Mapping[str, Rule]) -> tuple[Step, Json]:
     used = {
         entity: [*(own.source for own in rule.mappings), *(test.path for test in rule.conditions)]
         for entity, rule in rules.items()
     }
-    return _with_paths(parse_payloads(records), used)
+    return _entity_paths(document, used)
 
 
-def _with_paths(parsed: DataFrame, used: Mapping[str, Sequence[str]]) -> tuple[DataFrame, Json]:
+def _entity_paths(document: Json, used: Mapping[str, Sequence[str]]) -> tuple[Step, Json]:
     """Look each path up once, in the records of the entities that use it."""
     users = {}
     for entity, own in used.items():
         for path in own:
             users.setdefault(path, {})[entity] = None
-    return payload().project(parsed, {path: F.col("entity").isin(*users[path]) for path in users})
+    return document.project({path: F.col("entity").isin(*users[path]) for path in users})
 
 
 def _per_mapping(

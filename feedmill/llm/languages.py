@@ -70,6 +70,9 @@ _DENSE_LANGUAGES = 64
 # The most that one word counts against a language, so that a name or loan word changes no label.
 _WORD_EVIDENCE = 6.0
 
+# So many words before a stretch of a long text are read to guess the scores that it begins with.
+_RUN_UP_WORDS = 64
+
 _VERDICT = """STRUCT<lang_pred: STRING, score: DOUBLE,
     spans: ARRAY<STRUCT<start: BIGINT, end: BIGINT, lang: STRING>>>"""
 
@@ -246,26 +249,60 @@ class LanguageModel:
         return np.bincount(owners_of(words.bounds), odds, len(words.bounds) - 1)
 
 
-def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
-    """The labels with the greatest sum of `scores` (word by label) less `penalty` per change.
+def _advanced(
+    scores: np.ndarray, counts: np.ndarray, entries: np.ndarray, penalty: float
+) -> np.ndarray:
+    """`_deficits` in lanes of `counts` words, each of which begins with its deficits in `entries`.
 
-    All texts advance together, a word at a time, with the longest in front.
+    All lanes advance together, a word at a time, with the longest in front.
     """
-    counts = np.diff(bounds)
     by_length = np.argsort(-counts, kind="stable")
     active = np.searchsorted(-counts[by_length], -np.arange(counts.max(initial=0)))
     steps = bounds_of(active)
     cells = steps[ranges(np.zeros_like(counts), counts)] + np.repeat(np.argsort(by_length), counts)
-    # How far the best path that ends in each label is behind the best of all.
-    behind = np.empty_like(scores)
+    behind, before = np.empty_like(scores), entries[by_length]
     behind[cells] = scores
-    before = np.zeros((len(counts), scores.shape[1]), scores.dtype)
     for start, count in zip(steps.tolist(), active.tolist()):
         now = behind[start : start + count]
         now += np.maximum(before[:count], -penalty)
         now -= np.maximum.reduce(now, axis=1, keepdims=True)
         before = now
-    behind = behind.take(cells, axis=0)
+    return behind.take(cells, axis=0)
+
+
+def _deficits(scores: np.ndarray, bounds: np.ndarray, penalty: float, lane: int) -> np.ndarray:
+    """How far the best path that ends in each word and label is behind the word's best of all.
+
+    Texts are cut into lanes, so that a long one needs no step per word. No path trails by more than
+    the penalty, so the deficits soon forget their past, and a few words before a lane nearly always
+    tell how it begins. Each such guess is checked, and a lane that began wrongly is done again.
+    """
+    lanes = -(-np.diff(bounds) // lane)
+    numbers = ranges(np.zeros_like(lanes), lanes)
+    firsts = np.repeat(bounds[:-1], lanes) + numbers * lane
+    counts, later = np.diff(firsts, append=len(scores)), np.flatnonzero(numbers)
+
+    entries = np.zeros((len(firsts), scores.shape[1]), scores.dtype)
+    run_ups = np.full(len(later), min(lane, _RUN_UP_WORDS))
+    ahead = scores[ranges(firsts[later] - run_ups, run_ups)]
+    guesses = _advanced(ahead, run_ups, entries[later], penalty)[run_ups.cumsum() - 1]
+    entries[later] = np.maximum(guesses, -penalty)
+
+    behind = _advanced(scores, counts, entries, penalty)
+    for first, count, guess in zip(firsts[later], counts[later], entries[later]):
+        entry, words = np.maximum(behind[first - 1], -penalty), slice(first, first + count)
+        if not np.array_equal(entry, guess):
+            behind[words] = _advanced(scores[words], np.array([count]), entry[None], penalty)
+    return behind
+
+
+def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float, lane: int = 512) -> np.ndarray:
+    """The labels with the greatest sum of `scores` (word by label) less `penalty` per change.
+
+    Text i has the words from `bounds[i]` to `bounds[i + 1]`. Stretches of `lane` words are worked
+    on side by side, which changes no label.
+    """
+    behind = _deficits(scores, bounds, penalty, lane)
 
     # Going back, a path stays in its label up to the word at which that was too far behind.
     starts, labels = [], []
@@ -288,8 +325,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 20.0) -> Da
     no language writes count for none. A text that is null or has no letter gets "und" and 0, and so
     does every text if nothing was learned. Only `text` decides, and each row is judged on its own.
 
-    An empty table gives no rows. A text of any length is labelled whole, in a step per word and
-    12 bytes of memory per word and language.
+    An empty table gives no rows. A text of any length is labelled whole, in about 13 bytes of
+    memory per word and language.
     """
     verdict = _verdict(docs, model, penalty).alias("verdict")
     return corpus.spread(docs).select("doc_id", verdict).select("doc_id", "verdict.*")

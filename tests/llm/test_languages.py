@@ -171,3 +171,14 @@ def test_a_tie_goes_to_the_commoner_language(spark):
     rows = [row(1, "same words", "a"), row(2, "same words", "b"), row(3, None, "b")]
     found = identify(frame(spark, rows[:1]), LanguageModel.fit(frame(spark, rows))).first()
     assert (found.lang_pred, found.score) == ("b", 0.5)
+
+
+@pytest.mark.parametrize("lane", [1, 7, 100])
+@pytest.mark.parametrize("evidence", [0.0, 0.05, 6.0])
+def test_lanes_change_no_label(lane, evidence):
+    """Strong evidence makes the guesses at the lanes' starts right, and weak evidence wrong."""
+    rng, bounds = np.random.default_rng(lane), np.array([0, 0, 1, 101, 301, 301, 3000])
+    spoken = np.repeat(rng.integers(3, size=30), 100)[:, None] == np.arange(3)
+    scores = (evidence * (spoken - 2 * rng.random((3000, 3)))).astype(np.float32)
+    whole = viterbi(scores, bounds, 4.0, lane=len(scores))
+    assert viterbi(scores, bounds, 4.0, lane).tolist() == whole.tolist()

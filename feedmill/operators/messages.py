@@ -20,7 +20,7 @@ from feedmill.operators.extraction import (
 )
 from feedmill.operators.offsets import offset_path
 from feedmill.operators.schemas import bad_fields
-from feedmill.session import materialize
+from feedmill.session import materialize, stored_bytes
 from feedmill.sources.rule_tables import DeclaredField
 
 MESSAGE_COLUMNS = (
@@ -49,6 +49,9 @@ LINK_SETTINGS = (
     "delta_token_param",
 )
 
+# Beyond so much input, copying the receipts costs less than reading past the records for each use.
+SEPARATE_RECEIPTS_BYTES = 64 << 20
+
 DELIVERY = ("api_id", "record_key", "version")
 _QUARANTINE_COLUMNS = (
     "response_id",
@@ -99,11 +102,18 @@ def carries_receipt() -> Column:
 
 
 def split_receipts(rows: DataFrame, *columns: Column | str) -> tuple[DataFrame, DataFrame]:
-    """Compute the rows made of `with_receipts` once, and return their records and receipts."""
+    """Compute the rows made of `with_receipts` once, and return their records and receipts.
+
+    Quarantine, offsets and ledger each read the receipts, and a checkpoint can skip no column. The
+    receipts of a large input are therefore set apart once, so that no reader pays for the records.
+    """
     receipt = F.when(carries_receipt(), F.col("receipt")).alias("receipt")
     both = materialize(rows.select(*columns, *_edition(rows), receipt))
     records = both.where(F.isnotnull("record_seq")).drop("receipt")
-    return records, both.where(F.isnotnull("receipt")).select("receipt.*", *_edition(rows))
+    receipts = both.where(F.isnotnull("receipt")).select("receipt.*", *_edition(rows))
+    if stored_bytes(rows) > SEPARATE_RECEIPTS_BYTES:
+        receipts = materialize(receipts)
+    return records, receipts
 
 
 def quarantined(receipts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.catalog import jobs
-from feedmill.operators import chains, extraction, skew
+from feedmill.operators import chains, extraction, messages, skew
 from feedmill.operators.skew import HOT_KEY_ROWS, HotKeys
 from feedmill.operators.timeline import SLICE, Previous, Timeline, position
 from feedmill.session import idle_cores
@@ -80,6 +80,18 @@ def test_a_table_too_small_to_split_loses_its_copies_in_one_shuffle(spark, tmp_p
     assert sorted(rows_of(distinct)) == sorted(set(rows_of(stored)))
 
 
+def test_the_receipts_of_a_large_input_are_read_without_its_records(spark, awkward, monkeypatch):
+    responses, configs = (table.read(spark, awkward.folder) for table in (RESPONSES, CONFIGS))
+    classified = extraction.classify_responses(responses, configs, "left")
+    rows = extraction.explode_records(messages.with_receipts(classified, None))
+    _, together = messages.split_receipts(rows, "record_seq", "record_source")
+    monkeypatch.setattr(messages, "SEPARATE_RECEIPTS_BYTES", 0)
+    _, apart = messages.split_receipts(rows, "record_seq", "record_source")
+    assert "record_source" in plan_of(together) and "record_source" not in plan_of(apart)
+    assert sorted(rows_of(apart), key=repr) == sorted(rows_of(together), key=repr)
+    assert apart.count() == responses.count()
+
+
 def test_a_flood_of_copies_counts_once(skewed):
     flood = skewed.withColumn("id", F.when(F.isnull("key"), 0).otherwise(F.col("id")))
     assert Timeline.of(flood, ["key"], ["id"]).sliced.count() == 1

@@ -6,12 +6,12 @@ at `offset`, so each round has Spark sort those pairs and rank them anew. A posi
 unique can be in no repeat and leaves.
 
 Inside a repeat, neighbouring positions have neighbouring ranks. Ranks and pairs therefore travel
-as runs, and a round costs a row per repeat instead of a row per byte. Each block also ranks its own
-positions first and sends only the first of each kind, so the commonest string arrives once per
-block. No hash decides that two strings are equal.
+as runs and are worked on as runs, and a round costs a step per repeat instead of one per byte. Each
+block also ranks its own positions first and sends only the first of each kind, so the commonest
+string arrives once per block. No hash decides that two strings are equal.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,12 @@ from feedmill.llm.vectors import (
     heads,
     limbs,
     mix,
+    owners_of,
     portions,
     ranges,
+    reuse_freed_memory,
     runs,
+    stable_order,
 )
 
 # A position is the number of its block, followed by this many bits of offset.
@@ -95,44 +98,122 @@ def repeated_starts(blocks: DataFrame, length: int, seed: int, keep: Keep) -> Da
 
     def later(batches: Batches) -> Batches:
         for block, found in buckets.unpack(batches, _RANK_RUN):
-            rank = _block_ranks(block, found)
-            at = np.flatnonzero(
-                (rank >= 0) & (rank - (block << OFFSET_BITS) < np.arange(len(rank)))
-            )
-            starts, counts = runs(at - np.arange(len(at)))
-            yield pa.record_batch(
-                {"block": [block], "lows": [at[starts]], "highs": [at[starts] + counts]}
-            )
+            edges, lags = _block_lags(block, found)
+            starts, counts = runs(lags > 0)
+            starts, counts = starts[lags[starts] > 0], counts[lags[starts] > 0]
+            lows, highs = edges[starts] - edges[0], edges[starts + counts] - edges[0]
+            yield pa.record_batch({"block": [block], "lows": [lows], "highs": [highs]})
 
     schema = "block BIGINT, lows ARRAY<BIGINT>, highs ARRAY<BIGINT>"
     return buckets.gathered(ranks).mapInArrow(later, schema)
 
 
-def _rank_runs(positions: np.ndarray, ranks: np.ndarray) -> pa.RecordBatch:
-    """The ranks of some positions as runs, packed for the blocks of those positions."""
-    starts, lengths = runs(positions - np.arange(len(positions)), ranks - positions)
-    found = buckets.records_of(_RANK_RUN, positions[starts], ranks[starts], lengths)
-    return buckets.pack(positions[starts] >> OFFSET_BITS, found)
+def _joined(
+    positions: np.ndarray, lengths: np.ndarray, kinds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first run and the total length of each series of adjoining runs of one kind."""
+    bounds = bounds_of(lengths)
+    firsts, counts = runs(positions - bounds[:-1], kinds)
+    return firsts, bounds[firsts + counts] - bounds[firsts]
 
 
-def _shared_ranks(positions: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
-    """Rank each position by the first of its kind, and leave out those that are alone."""
-    shared = np.flatnonzero(np.bincount(first)[first] > 1)
-    return _rank_runs(positions[shared], positions[first[shared]])
+def _edges(*points: np.ndarray) -> np.ndarray:
+    """The distinct values of some arrays, in order."""
+    edges = np.sort(np.concatenate(points))
+    return edges[heads(edges)]
 
 
-def _block_ranks(block: int, found: np.ndarray) -> np.ndarray:
-    """The rank at each offset of a block, or -1 where the position is unique."""
+def _cut(edges: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut runs at `edges`. Per part: its run, the last edge up to it, its start and its length."""
+    ends = starts + lengths
+    firsts = np.searchsorted(edges, starts, "right") - 1
+    counts = np.searchsorted(edges, ends) - firsts
+    owners, gaps = owners_of(bounds_of(counts)), ranges(firsts, counts)
+    begins = np.maximum(edges[gaps], starts[owners])
+    return owners, gaps, begins, np.minimum(edges[gaps + 1], ends[owners]) - begins
+
+
+def _rank_runs(positions: np.ndarray, ranks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Runs of ranks as records, with those joined that go on from the one before."""
+    firsts, lengths = _joined(positions, lengths, positions - ranks)
+    return buckets.records_of(_RANK_RUN, positions[firsts], ranks[firsts], lengths)
+
+
+def _for_blocks(parts: Iterable[np.ndarray]) -> Batches:
+    """Pack runs of ranks for their blocks, in portions large enough to keep the rows long."""
+    for (found,) in buckets.pooled((own,) for own in parts):
+        yield buckets.pack(found["position"] >> OFFSET_BITS, found)
+
+
+def _block_lags(block: int, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges that divide a block's positions, and the lag from each edge up to the next.
+
+    A lag is a position less its rank, or -1 where the position is unique.
+    """
     base = block << OFFSET_BITS
-    at = ranges(found["position"] - base, found["length"])
-    rank = np.full(at.max() + 1, -1)
-    rank[at] = ranges(found["rank"], found["length"])
+    # The last edge leaves room to look ahead from any position.
+    frame = np.array([base, base + (2 << OFFSET_BITS)])
+
+    def overlaid(starts, lengths, lags) -> tuple[np.ndarray, np.ndarray]:
+        edges = _edges(frame, starts, starts + lengths)
+        owners, gaps, _, _ = _cut(edges, starts, lengths)
+        greatest = np.full(len(edges) - 1, -1)
+        np.maximum.at(greatest, gaps, lags[owners])
+        changes = heads(greatest)
+        return edges[np.append(changes, True)], greatest[changes]
+
+    order = stable_order(found["position"])
+    found = _rank_runs(*(found[name][order] for name in _RANK_RUN.names))
+    positions, ranks, lengths = (found[name] for name in _RANK_RUN.names)
+    lags = positions - ranks
     # A position that was ranked within the block takes the rank of the one that stood in for it.
-    inner = found[(found["rank"] >= base) & (found["rank"] != found["position"])]
-    proxies = ranges(inner["rank"] - base, inner["length"])
-    rank[proxies] = np.where(rank[proxies] < 0, proxies + base, rank[proxies])
-    rank[ranges(inner["position"] - base, inner["length"])] = rank[proxies]
-    return rank
+    inner = (ranks >= base) & (lags > 0)
+    edges, outer = overlaid(np.where(inner, ranks, positions), lengths, np.where(inner, 0, lags))
+    owners, gaps, proxies, sizes = _cut(edges, ranks[inner], lengths[inner])
+    distances = lags[inner][owners]
+    return overlaid(
+        np.append(edges[:-1], proxies + distances),
+        np.append(np.diff(edges), sizes),
+        np.append(outer, outer[gaps] + distances),
+    )
+
+
+def _pair_runs(edges: np.ndarray, lags: np.ndarray, offset: int) -> np.ndarray:
+    """The `_PAIR_COLUMNS` of a block's runs of pairs, each of which lies within one cell."""
+    ranked = np.flatnonzero(lags >= 0)
+    parts = _cut(edges, edges[ranked] + offset, np.diff(edges)[ranked])
+    owners, gaps, ahead, lengths = (column[lags[parts[1]] >= 0] for column in parts)
+    left = ahead - offset - lags[ranked[owners]]
+    pairs = np.stack([ahead - offset, left, ahead - lags[gaps], lengths])
+
+    counts = (left + lengths - 1 >> _CELL_BITS) - (left >> _CELL_BITS) + 1
+    owners, cells = owners_of(bounds_of(counts)), ranges(left >> _CELL_BITS, counts)
+    begins = np.maximum(cells << _CELL_BITS, left[owners])
+    ends = np.minimum(cells + 1 << _CELL_BITS, (left + lengths)[owners])
+    return _parts_of(pairs, owners, pairs[0, owners] + begins - left[owners], ends - begins)
+
+
+def _parts_of(
+    pairs: np.ndarray, owners: np.ndarray, positions: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """The `_PAIR_COLUMNS` of some parts of runs of pairs."""
+    return np.vstack([pairs[:3, owners] + (positions - pairs[0, owners]), lengths])
+
+
+def _ranked_pairs(pairs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Rank runs of pairs among each other, in parts that are equal as a whole or not at all.
+
+    Per part: its run, its position, its rank, its length, and whether another part equals it.
+    """
+    positions, left, right, lengths = pairs
+    groups = first_equal([left >> _CELL_BITS, right - left])
+    starts = groups << _CELL_BITS | left & (1 << _CELL_BITS) - 1
+    edges = _edges(starts, starts + lengths)
+    owners, gaps, begins, lengths = _cut(edges, starts, lengths)
+    positions = begins + (positions - starts)[owners]
+    ranks = np.full(len(edges), np.iinfo(np.int64).max)
+    np.minimum.at(ranks, gaps, positions)
+    return owners, positions, ranks[gaps], lengths, np.bincount(gaps)[gaps] > 1
 
 
 def _pairs(ranks: DataFrame, offset: int) -> DataFrame:
@@ -140,19 +221,15 @@ def _pairs(ranks: DataFrame, offset: int) -> DataFrame:
 
     def pair_up(batches: Batches) -> Batches:
         for block, found in buckets.unpack(batches, _RANK_RUN):
-            rank = _block_ranks(block, found)
-            at = np.flatnonzero((rank[:-offset] >= 0) & (rank[offset:] >= 0))
-            left, right, positions = rank[at], rank[at + offset], at + (block << OFFSET_BITS)
-            first = first_equal([left, right])
-            sent = first == np.arange(len(at))
-            inner = _rank_runs(positions[~sent], positions[first[~sent]])
-            left, right, positions = left[sent], right[sent], positions[sent]
-            starts, lengths = runs(
-                positions - np.arange(len(left)), left - positions, right - left, left >> _CELL_BITS
-            )
-            outer = pa.table(
-                [positions[starts], left[starts], right[starts], lengths], _PAIR_COLUMNS
-            )
+            pairs = _pair_runs(*_block_lags(block, found), offset)
+            owners, positions, first, lengths, _ = _ranked_pairs(pairs)
+            sent = first == positions
+            others = _rank_runs(positions[~sent], first[~sent], lengths[~sent])
+            inner = buckets.pack(np.full(len(others), block), others)
+            owners, positions = owners[sent], positions[sent]
+            starts, lengths = _joined(positions, lengths[sent], owners)
+            pairs = _parts_of(pairs, owners[starts], positions[starts], lengths)
+            outer = pa.table(list(pairs), _PAIR_COLUMNS)
             both = pa.concat_tables([outer, pa.table(inner)], promote_options="default")
             yield from both.combine_chunks().to_batches()
 
@@ -162,28 +239,24 @@ def _pairs(ranks: DataFrame, offset: int) -> DataFrame:
 def _reranked(pairs: DataFrame) -> DataFrame:
     """Sort runs of pairs so that equal pairs meet, earliest first, and rank those that repeat."""
 
-    def rerank(batches: Batches) -> Batches:
+    def rerank(batches: Batches) -> Iterator[np.ndarray]:
         # The first positions of the cell in hand, which may go on in the next portion.
-        carried = [np.zeros(0, np.int64)] * 3
+        carried = np.zeros((len(_PAIR_COLUMNS), 0), np.int64)
         for batch in batches:
-            *starts, lengths = (batch[name].to_numpy() for name in _PAIR_COLUMNS)
-            for rows in portions(bounds_of(lengths), buckets.RECORDS // 4):
-                positions, left, right = (
-                    np.concatenate([before, ranges(start[rows], lengths[rows])])
-                    for before, start in zip(carried, starts)
-                )
-                first = first_equal([left, right])
-                yield _shared_ranks(positions, first)
-                cells, diagonals = left >> _CELL_BITS, right - left
-                last = np.flatnonzero((cells == cells[-1]) & (diagonals == diagonals[-1]))
-                last = last[first[last] == last]
-                carried = [positions[last], left[last], right[last]]
+            columns = np.stack([batch[name].to_numpy() for name in _PAIR_COLUMNS])
+            for rows in portions(bounds_of(columns[-1]), buckets.RECORDS):
+                own = np.hstack([carried, columns[:, rows]])
+                owners, positions, first, lengths, shared = _ranked_pairs(own)
+                yield _rank_runs(positions[shared], first[shared], lengths[shared])
+                cells, _ = runs(own[1] >> _CELL_BITS, own[2] - own[1])
+                last = (owners >= cells[-1]) & (first == positions)
+                carried = _parts_of(own, owners[last], positions[last], lengths[last])
 
     cell = [F.shiftright("left", _CELL_BITS), F.col("right") - F.col("left")]
     ordered = (
         pairs.select(*_PAIR_COLUMNS).repartition(*cell).sortWithinPartitions(*cell, "position")
     )
-    return ordered.mapInArrow(rerank, PACKED)
+    return ordered.mapInArrow(lambda batches: _for_blocks(rerank(batches)), PACKED)
 
 
 def _seed_columns(data: np.ndarray, at: np.ndarray, seed: int) -> list[np.ndarray]:
@@ -193,21 +266,51 @@ def _seed_columns(data: np.ndarray, at: np.ndarray, seed: int) -> list[np.ndarra
     return [numbers[step:][at] << np.uint64(64 - 8 * min(seed, 8)) for step in steps]
 
 
-def _block_seeds(batches: Batches, seed: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each block's first position, its bytes, and the offsets at which a whole seed starts."""
+def _block_seeds(batches: Batches, seed: int) -> Iterator[tuple]:
+    """Each block's first position, its bytes, and the offset and number of each text's seeds."""
     for batch in batches:
         for block, data, offsets, sizes in zip(*batch.columns):
-            counts = np.maximum(sizes.values.to_numpy() - seed + 1, 0)
-            at = ranges(offsets.values.to_numpy(), counts)
-            yield block.as_py() << OFFSET_BITS, np.frombuffer(data.as_buffer(), np.uint8), at
+            counts = sizes.values.to_numpy() - seed + 1
+            texts = offsets.values.to_numpy()[counts > 0], counts[counts > 0]
+            yield block.as_py() << OFFSET_BITS, np.frombuffer(data.as_buffer(), np.uint8), *texts
+
+
+def _ranked_seeds(pieces: np.ndarray, seed: int) -> tuple[np.ndarray, ...]:
+    """Rank the seeds in pieces of ascending position, in parts as `_ranked_pairs` does.
+
+    A copy of a piece takes the ranks of the first. Equal seeds have the same route and never lie in
+    one piece, so only different pieces with the same route are compared seed by seed.
+    """
+    numbers, seeds = np.arange(len(pieces)), pieces["seeds"].astype(np.int64)
+    data, width = pieces["data"].ravel(), pieces["data"].shape[1]
+    originals = first_equal([seeds, *_seed_columns(data, numbers * width, width)])
+    distinct = np.flatnonzero(originals == numbers)
+    routes = first_equal([pieces["route"][distinct]])
+    counts = np.where(np.bincount(routes)[routes] > 1, seeds[distinct], 1)
+
+    owners, offsets = np.repeat(distinct, counts), ranges(np.zeros_like(counts), counts)
+    first = first_equal(_seed_columns(data, owners * width + offsets, seed))
+    positions = ranges(pieces["position"][distinct], counts)
+    ranks, shared = positions[first], np.bincount(first)[first] > 1
+    starts, lengths = runs(owners, positions - ranks, shared)
+    # The first seed of a piece that is alone on its route stands for all of them.
+    lengths *= np.repeat(seeds[distinct] // counts, counts)[starts]
+
+    parts = np.bincount(owners[starts])
+    taken = ranges(bounds_of(parts)[originals], parts[originals])
+    owners, starts = np.repeat(numbers, parts[originals]), starts[taken]
+    shared = shared[starts] | (np.bincount(originals)[originals] > 1)[owners]
+    positions = pieces["position"][owners] + offsets[starts]
+    return owners, positions, ranks[starts], lengths[taken], shared
 
 
 def _hot_routes(blocks: DataFrame, seed: int, gram: int) -> np.ndarray:
     """The minima that very many different seeds share, judged by each partition's first block."""
 
     def crowded(batches: Batches) -> Batches:
-        for number, (_, data, at) in enumerate(_block_seeds(batches, seed)):
+        for number, (_, data, offsets, counts) in enumerate(_block_seeds(batches, seed)):
             if number == 0:
+                at = ranges(offsets, counts)
                 at = at[first_equal(_seed_columns(data, at, seed)) == np.arange(len(at))]
                 routes, seeds = np.unique(
                     window_minima(data, gram, seed)[0][at], return_counts=True
@@ -228,49 +331,59 @@ def _seed_ranks(blocks: DataFrame, seed: int) -> DataFrame:
     """
     gram = (3 * seed + 7) // 8
     width = 2 * seed - gram
-    piece = np.dtype([("position", "<i8"), ("seeds", "<u2"), ("data", np.uint8, (width,))])
+    piece = np.dtype(
+        [("position", "<i8"), ("seeds", "<u2"), ("route", "<u4"), ("data", np.uint8, (width,))]
+    )
     count = buckets.bucket_count(blocks.count() << OFFSET_BITS - 1)
     route = buckets.Route.to(count, piece)
     blocks = blocks.select("block", "data", "offsets", "sizes")
     hot = _hot_routes(blocks, seed, gram)
 
-    def send(batches: Batches) -> Batches:
-        for base, data, at in _block_seeds(batches, seed):
-            first = first_equal(_seed_columns(data, at, seed))
-            sent = first == np.arange(len(at))
-            inner = _rank_runs(base + at[~sent], base + at[first[~sent]])
-            # Ranks within the block share the shuffle, in buckets below zero.
-            yield inner.set_column(0, "bucket", pa.array(~inner["bucket"].to_numpy()))
+    def cut_out(base, data, starts, seeds, routes) -> np.ndarray:
+        texts = sliding_window_view(np.pad(data, (0, width)), width)[starts]
+        # What follows a piece's last seed is cleared, so that it tells no copies apart.
+        masks = sliding_window_view(np.repeat(np.uint8([255, 0]), width), width)
+        texts &= masks[width - (seeds + seed - 1)]
+        return buckets.records_of(piece, base + starts, seeds, routes.astype(np.uint32), texts)
 
-            at = at[sent]
+    def dealt(batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
+        for base, data, offsets, counts in _block_seeds(batches, seed):
             minima, new = window_minima(data, gram, seed)
-            starts, seeds = runs(at - np.arange(len(at)), np.cumsum(new[at]))
-            starts, routes = at[starts], minima[at[starts]]
-            crowded = find(hot, routes) >= 0
+            _, _, starts, seeds = _cut(np.append(np.flatnonzero(new), len(new)), offsets, counts)
+            pieces = cut_out(base, data, starts, seeds, minima[starts])
+            _, positions, first, seeds, _ = _ranked_seeds(pieces, seed)
+            sent = first == positions
+            inner = _rank_runs(positions[~sent], first[~sent], seeds[~sent])
+
+            starts, seeds = positions[sent] - base, seeds[sent]
+            crowded = find(hot, minima[starts]) >= 0
             alone = ranges(starts[crowded], seeds[crowded])
             own_routes = np.zeros(len(alone), np.uint64)
             for column in _seed_columns(data, alone, seed):
                 own_routes = mix(own_routes ^ column)
+            routes = np.append(minima[starts[~crowded]], own_routes)
             starts = np.append(starts[~crowded], alone)
             seeds = np.append(seeds[~crowded], np.ones_like(alone))
-            texts = sliding_window_view(np.pad(data, (0, width)), width)[starts]
-            yield route.pack(
-                buckets.bucket_of(np.append(routes[~crowded], own_routes), count),
-                buckets.records_of(piece, base + starts, seeds, texts),
-            )
+            # Ranks within the block share the shuffle, in buckets below zero.
+            below = ~(inner["position"] >> OFFSET_BITS)
+            targets = np.append(buckets.bucket_of(routes, count), below)
+            yield targets, cut_out(base, data, starts, seeds, routes), inner
+
+    def send(batches: Batches) -> Batches:
+        reuse_freed_memory()
+        for targets, pieces, inner in buckets.pooled(dealt(batches)):
+            yield route.pack(targets[targets >= 0], pieces)
+            yield buckets.pack(targets[targets < 0], inner)
 
-    def rank(batches: Batches) -> Batches:
+    def rank(batches: Batches) -> Iterator[np.ndarray]:
         for bucket, payloads in buckets.payloads_by_bucket(batches):
             if bucket < 0:
-                inner = buckets.decode(payloads, _RANK_RUN)
-                yield buckets.pack(np.full(len(inner), ~bucket), inner)
+                yield buckets.decode(payloads, _RANK_RUN)
                 continue
             pieces = buckets.decode(payloads, piece)
-            order = np.argsort(pieces["position"])
-            seeds = pieces["seeds"][order]
-            at = ranges(np.arange(len(pieces)) * width, seeds)
-            first = first_equal(_seed_columns(pieces["data"][order].ravel(), at, seed))
-            yield _shared_ranks(ranges(pieces["position"][order], seeds), first)
+            pieces = pieces.take(stable_order(pieces["position"]))
+            _, positions, first, lengths, shared = _ranked_seeds(pieces, seed)
+            yield _rank_runs(positions[shared], first[shared], lengths[shared])
 
     sent = route.relayed(blocks.mapInArrow(send, PACKED), others_below_zero=True)
-    return buckets.gathered(sent).mapInArrow(rank, PACKED)
+    return buckets.gathered(sent).mapInArrow(lambda batches: _for_blocks(rank(batches)), PACKED)

@@ -4,9 +4,10 @@ import random
 
 import pytest
 
-from feedmill.llm import buckets
+from feedmill.llm import buckets, doubling
 from feedmill.llm.repeats import remove_repeats, without_repeats
 from tests.llm.samples import edited, frame, odd_rows, prose, row, unordered
+from tests.support import setting, table
 
 
 def brute_force(rows, length):
@@ -61,6 +62,30 @@ def test_fingerprints_and_seeds_may_pass_relays(spark, monkeypatch):
     assert_matches(spark, [row(n, edited(base, n, 12)) for n in range(20)] + [row(99, "ab" * 200)])
 
 
+def test_runs_that_overlap_across_many_blocks_and_batches(spark):
+    rng, base = random.Random(0), prose(1, 300)
+
+    def excerpt():
+        start = rng.randrange(len(base))
+        return base[start : start + rng.randrange(400)] * rng.choice([1, 1, 3])
+
+    rows = [row(n, f"{excerpt()}{'=' * rng.randrange(130)}{excerpt()}") for n in range(150)]
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        assert_matches(spark, rows)
+
+
+def test_a_task_sends_one_row_of_ranks_to_a_block_however_many_buckets_it_has(spark):
+    text = prose(1, 400).encode()
+    blocks = table(
+        spark,
+        [(number, text, [0], [len(text)]) for number in range(40)],
+        "block BIGINT, data BINARY, offsets ARRAY<BIGINT>, sizes ARRAY<BIGINT>",
+    )
+    with setting(spark, "spark.sql.shuffle.partitions", 1):
+        ranks = doubling._seed_ranks(blocks, 32).toArrow()
+    assert sorted(ranks["bucket"].to_pylist()) == list(range(40))
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(frame(spark, [])).count() == 0
 

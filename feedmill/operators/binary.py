@@ -7,11 +7,11 @@ The fields are therefore a column of the API, and one expression serves every en
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions import json_values, paths, wire
-from feedmill.functions.arrays import as_struct
+from feedmill.functions import json_values, wire
+from feedmill.functions.arrays import as_struct, bind
 from feedmill.functions.json_values import Json
 from feedmill.functions.text import is_blank
-from feedmill.operators.extraction import RECORD_IDENTITY, computed_once, record
+from feedmill.operators.extraction import RECORD_IDENTITY, record
 from feedmill.operators.skew import join_summary
 from feedmill.sources.rule_tables import bounded_rows
 
@@ -32,7 +32,6 @@ def with_message_fields(configs: DataFrame, declared: DataFrame) -> DataFrame:
                 "name": name,
                 "json_type": kind,
                 "type": wire_type.when(kind == "boolean", "boolean").otherwise("string"),
-                "path": paths.members_column(F.array(name)),
             }
         )
 
@@ -65,19 +64,13 @@ def encoded(messages: DataFrame) -> DataFrame:
     A member counts if it has its declared type before anything is encrypted. An OData message's
     `source_offset` is its page's link, and `record_offset` is always the record's own.
     """
-    original, protected = record(), Json.parsed(F.col("_protected"), F.col("value"))
-
-    def cell(field: Column) -> Column:
-        value = protected.at(field["path"])
-        readers = {"string": value.text, "double": value.number, "boolean": value.boolean}
-        typed = {name: F.when(field["type"] == name, read) for name, read in readers.items()}
-        return F.when(original.at(field["path"]).kind == field["json_type"], as_struct(typed))
-
+    original = record()
     reason = F.when(~original.is_object, "NOT_AN_OBJECT").when(F.isnull("fields"), "NO_SCHEMA")
-    value = wire.encode_cells(F.transform("fields", cell), F.col("output_format") == "AVRO")
+    cells = bind(bind(original.members, _taken_apart), _cells)
+    value = wire.encode_cells(cells, F.col("output_format") == "AVRO")
     as_json = F.when(original.is_object, F.col("value")).otherwise(original.source)
     is_odata, offset = F.col("offset_mode") == "ODATA_PAGINATION", F.col("source_offset")
-    return computed_once(messages, "_protected", json_values.parse(F.col("value"))).select(
+    return messages.select(
         *RECORD_IDENTITY,
         *("api_id", "topic", "output_format", "schema_file", "key", "source_url"),
         *("requested_at", "processed_at", "edition", "receipt"),
@@ -88,3 +81,36 @@ def encoded(messages: DataFrame) -> DataFrame:
         F.when(F.isnotnull(reason), as_json).alias("record_json"),
         value.alias("value"),
     )
+
+
+def _taken_apart(members: Column) -> Column:
+    """A record's members as maps: the `original` and `protected` ones, and the latter's `sources`.
+
+    Spark parses a path that comes from a column anew for every read, which costs far more than
+    the read itself. Fields are therefore looked up by name in maps that are made once per record.
+    """
+    text = F.col("value")
+    protected = Json.parsed(json_values.parse(text), text)
+    holds_json = F.exists(
+        "fields", lambda field: (field["type"] == "string") & (field["json_type"] != "string")
+    )
+    return as_struct(
+        {
+            "original": members,
+            "protected": F.when(text == record().source, members).otherwise(protected.members),
+            "sources": F.when(F.isnotnull(members) & holds_json, protected.member_sources),
+        }
+    )
+
+
+def _cells(maps: Column) -> Column:
+    """The cell of each of a record's `fields`, from the maps of `_taken_apart`."""
+
+    def cell(field: Column) -> Column:
+        original, value = (Json(maps[side][field["name"]]) for side in ("original", "protected"))
+        text = json_values.member_text(value, maps["sources"][field["name"]])
+        readers = {"string": text, "double": value.number, "boolean": value.boolean}
+        typed = {name: F.when(field["type"] == name, read) for name, read in readers.items()}
+        return F.when(original.kind == field["json_type"], as_struct(typed))
+
+    return F.transform("fields", cell)

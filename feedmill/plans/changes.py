@@ -46,7 +46,7 @@ def odata_delta_upsert(
     writes only the entities that it changes and reads none. A later run parses only new pages.
     """
     run = Intake(spark, data_dir, output_dir, settings=["offset_mode", "data_pointer"])
-    classified = classify_responses(run.responses(), odata_apis(run.configs))
+    classified = classify_responses(run.responses(), odata_apis(run.configs), busy=run.busy_apis())
     rows = changes.entity_changes(messages.with_receipts(classified, None))
     records, receipts = messages.split_receipts(rows, *rows.drop("receipt", "edition").columns)
     entities = Deltas(spark, f"{run.out}/entities", changes.last_changes)

@@ -113,7 +113,8 @@ def order_feed_transform(
     """
     run, item = Intake(spark, data_dir, output_dir, dates, ["entity", "data_pointer"]), record()
     apis, keep = run.configs.where(F.col("entity") == "order"), [*RECORD_IDENTITY, "api_id"]
-    classified = messages.with_receipts(extraction.classify_responses(run.responses(), apis), None)
+    classified = extraction.classify_responses(run.responses(), apis, busy=run.busy_apis())
+    classified = messages.with_receipts(classified, None)
     records, receipts = messages.split_receipts(
         extraction.explode_records(classified), *keep, "requested_at", "record", "record_source"
     )

@@ -191,7 +191,8 @@ def binary_ingest(
     for name, text in binary.schema_files(apis).items():
         write_text_once(spark, f"{run.out}/schemas/{name}", text)
 
-    linked = paging.with_odata_links(classify_responses(run.responses(), apis))
+    classified = classify_responses(run.responses(), apis, busy=run.busy_apis())
+    linked = paging.with_odata_links(classified)
     rows = binary.encoded(to_messages(with_receipts(linked, secret), secret))
     records, receipts = split_receipts(rows, *rows.drop("receipt", "edition").columns)
     place, stray = (*RECORD_IDENTITY, "api_id", "requested_at"), F.isnotnull("reason")
@@ -247,7 +248,8 @@ def chained_ingest(
             f"{run.out}/held_pages",
         )
 
-    classified = with_receipts(classify_responses(responses.where(ready), apis), secret)
+    classified = classify_responses(responses.where(ready), apis, busy=run.busy_apis())
+    classified = with_receipts(classified, secret)
     records, receipts = split_receipts(
         to_messages(classified, secret), *MESSAGE_COLUMNS, "parent_api_id", "parent_value"
     )
@@ -390,4 +392,5 @@ def _start(
 
 
 def _classified(run: Intake, apis: DataFrame, how: str = "inner") -> DataFrame:
-    return classify_responses(run.responses(), messages.message_settings(apis), how)
+    settings = messages.message_settings(apis)
+    return classify_responses(run.responses(), settings, how, run.busy_apis())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedmill.operators.extraction import sifted, without_copies
 from feedmill.operators.messages import MESSAGE_SETTINGS, quarantined
 from feedmill.operators.protection import RULE_COLUMNS
+from feedmill.operators.skew import HotKeys
 from feedmill.session import alongside, output_folder
 from feedmill.sinks.editions import Editions
 from feedmill.sinks.tables import exists, pin, pin_rows, read_files, upsert
@@ -17,6 +18,9 @@ from feedmill.sources.tables import CONFIGS, RESPONSES
 _LEDGER = "response_id BIGINT, api_id BIGINT, requested_at TIMESTAMP, edition BIGINT"
 _DAY_SECONDS = 86_400
 
+# Turning so many responses into messages takes a task some seconds.
+_BUSY_API_RESPONSES = 10_000
+
 
 class Intake:
     """One run of a job over the responses that its output folder has not seen.
@@ -73,6 +77,10 @@ class Intake:
             rows = sifted(rows, new_ids, "left_semi")
         return without_copies(rows, "response_id")
 
+    def busy_apis(self) -> HotKeys:
+        """The APIs that have landed too many responses for one task to take in."""
+        return HotKeys.find(self._landed, ["api_id"], at_most=_BUSY_API_RESPONSES)
+
     @contextmanager
     def settling(
         self, receipts: DataFrame, *side_writes: Callable[[], object], quarantine: bool = True

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.catalog import jobs
-from feedmill.operators import chains, extraction, messages, skew
+from feedmill.operators import binary, chains, extraction, messages, paging, skew
 from feedmill.operators.skew import HOT_KEY_ROWS, HotKeys
 from feedmill.operators.timeline import SLICE, Previous, Timeline, position
+from feedmill.plans import ingest
 from feedmill.session import idle_cores
 from feedmill.sources.intake import Intake
-from feedmill.sources.tables import CONFIGS, RESPONSES
-from tests.support import rows_of, setting
+from feedmill.sources.tables import CONFIGS, RECORD_SCHEMAS, RESPONSES, configs_with_options
+from tests.models import MODELS, Tables
+from tests.support import assert_same_rows, copy_tables, rows_of, run_job, setting, with_values
 
 
 def plan_of(frame):
@@ -92,6 +94,50 @@ def test_the_receipts_of_a_large_input_are_read_without_its_records(spark, awkwa
     assert apart.count() == responses.count()
 
 
+def test_a_busy_api_is_ingested_by_many_tasks(spark, sample, tmp_path, monkeypatch):
+    busy = min(api_id for api_id in sample.apis if sample.option(api_id, "output_format") == "AVRO")
+    folder = copy_tables(
+        sample.folder,
+        tmp_path / "data",
+        api_responses=lambda rows: with_values(rows, api_id=[busy] * len(rows)),
+    )
+    loads = []
+
+    def counting(rows, *columns):
+        records, receipts = messages.split_receipts(rows, *columns)
+        loads.extend(n for _, n in rows_of(receipts.groupBy(F.spark_partition_id()).count()))
+        return records, receipts
+
+    monkeypatch.setattr(ingest, "split_receipts", counting)
+    with (
+        setting(spark, HOT_KEY_ROWS, 20),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        found = rows_of(run_job(ingest.binary_ingest, spark, folder))
+    assert found and max(loads) < sum(loads) / 2
+    assert_same_rows(found, MODELS["binary_ingest"](Tables(folder)))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_in_slices_equals_a_plain_one(spark, skewed, how):
+    lookup = spark.range(0, 1000, 2).selectExpr("id AS key", "-id AS fact")
+    expected = rows_of(skewed.join(lookup, "key", how))
+    for is_hot in (F.lit(True), F.col("key") < 10):
+        found = rows_of(HotKeys(is_hot, 7).join(skewed, lookup, ["key"], "id", how))
+        assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+def test_binary_fields_are_read_without_parsing_a_path_per_record(spark, sample):
+    configs = messages.message_settings(configs_with_options(spark, sample.folder))
+    apis = binary.with_message_fields(configs, RECORD_SCHEMAS.read(spark, sample.folder))
+    pages = extraction.classify_responses(RESPONSES.read(spark, sample.folder), apis)
+    pages = messages.with_receipts(paging.with_odata_links(pages), None)
+    rows = messages.to_messages(pages, F.lit(None).cast("binary")).withColumn("edition", F.lit(0))
+    plan = plan_of(binary.encoded(spark.createDataFrame([], rows.schema)))
+    assert "variant_get(" in plan and "concat($" not in plan
+
+
 def test_a_flood_of_copies_counts_once(skewed):
     flood = skewed.withColumn("id", F.when(F.isnull("key"), 0).otherwise(F.col("id")))
     assert Timeline.of(flood, ["key"], ["id"]).sliced.count() == 1

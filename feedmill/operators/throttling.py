stream_throttle: let the four limiters share each batch's inputs

Symptom: stream_throttle read 32.8 million rows to judge 1.2 million requests.
Evidence: The bucket and the window limiters each looked for hot APIs, read the batch with its redone rows and rebuilt the resumed state: four scans of the journal and two of the history in every rewound batch.
Fix: Work these inputs out once per batch. The limiters share one list of hot APIs and one resumed state, and the windows are counted from the rows that the buckets have already stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1940 -> 1259 s, shuffle 2.08 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 2.77 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6932 -> 3962 s, shuffle 44.46 -> 13.01 GB, spill 0.00 -> 0.00 GB, read 45.39 -> 15.76 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2244 -> 2066 s, shuffle 6.11 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 7.91 -> 2.78 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 382 -> 218 MB.

@@ -35,11 +35,16 @@ SCOPES = {"api": ("api_id",), "task": ("connector_id", "task_no"), "connector":
 
 
 def limiter_states(
-    log: DataFrame, configs: DataFrame, names: Sequence[str], resume_from: DataFrame | None = None
+    log: DataFrame,
+    configs: DataFrame,
+    names: Sequence[str],
+    resume_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Each distinct request with the state of each named limiter after it, all in one pass.
 
     `resume_from` holds the last row of each API from an earlier call; those rows are returned too.
+    Passing the log's `hot` APIs saves the scan that finds them.
     """
     cost = F.when(F.col("status_code") == 429, 1 + OVERLOAD_PENALTY).otherwise(1)
     inputs = {"at": F.unix_micros("ts"), "cost": cost, "unit_cost": F.lit(1)}
@@ -51,7 +56,7 @@ def limiter_states(
     )
     if resume_from is not None:
         rows = rows.unionByName(resume_from, allowMissingColumns=True)
-    timeline = Timeline.of(rows, ["api_id"], REQUEST_ORDER, HotKeys.find(log, ["api_id"]))
+    timeline = Timeline.of(rows, ["api_id"], REQUEST_ORDER, hot or HotKeys.find(log, ["api_id"]))
     return fold(timeline, **{name: LIMITERS[name] for name in names}).rows
 
 
@@ -79,27 +84,36 @@ def sliding_window(log: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def window_states(
-    log: DataFrame, configs: DataFrame, resume_from: DataFrame | None = None
+    log: DataFrame,
+    configs: DataFrame,
+    resume_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Each window with requests, and the state of the fixed and the sliding limiter after it.
 
     How many a window admits depends only on the counts of the windows, so only those are folded.
     `resume_from` holds the last row of each API from an earlier call; those are not `fresh`.
+    Passing the log's `hot` APIs saves the scan that finds them.
     """
     windows = _with_limits(log, configs).groupBy("api_id", "window_no", "quota")
     rows = windows.agg(F.count_distinct("request_id").alias("demand"), F.lit(True).alias("fresh"))
     if resume_from is not None:
         earlier = resume_from.withColumn("fresh", F.lit(False))
         rows = rows.unionByName(earlier, allowMissingColumns=True)
-    hot = HotKeys.find(log, ["api_id"])
+    hot = hot or HotKeys.find(log, ["api_id"])
     return fold(Timeline.of(rows, ["api_id"], WINDOW_ORDER, hot), **WINDOWS).rows
 
 
-def window_verdicts(log: DataFrame, configs: DataFrame, states: DataFrame, *kept: str) -> DataFrame:
-    """Each distinct request with `fixed_allowed` and `sliding_allowed`, which its rank decides."""
+def window_verdicts(
+    log: DataFrame, configs: DataFrame, states: DataFrame, *kept: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """Each distinct request with `fixed_allowed` and `sliding_allowed`, which its rank decides.
+
+    If the log's `hot` APIs are passed and there are none, it is not scanned for hot windows.
+    """
     granted = states.where("fresh").select("api_id", "window_no", *WINDOWS)
     verdicts = {f"{name}_allowed": F.col("rank") <= F.col(name)["allowed"] for name in WINDOWS}
-    ranked = _ranked_in_windows(log, configs, *kept)
+    ranked = _ranked_in_windows(log, configs, *kept, hot=hot)
     return join_summary(ranked, granted, ["api_id", "window_no"]).withColumns(verdicts)
 
 
@@ -172,11 +186,16 @@ def pooled_windows(log: DataFrame, configs: DataFrame, scopes: Sequence[str]) ->
     )
 
 
-def _ranked_in_windows(log: DataFrame, configs: DataFrame, *kept: str) -> DataFrame:
+def _ranked_in_windows(
+    log: DataFrame, configs: DataFrame, *kept: str, hot: HotKeys | None = None
+) -> DataFrame:
     rows = _with_limits(log, configs).select(
         "api_id", *REQUEST_ORDER, "window_ms", "window_no", "quota", *kept
     )
-    return Timeline.of(rows, ["api_id", "window_no"], REQUEST_ORDER).running(rank=position()).rows
+    # Only a hot API can have a hot window.
+    hot_windows = HotKeys() if hot and hot.is_hot is None else None
+    timeline = Timeline.of(rows, ["api_id", "window_no"], REQUEST_ORDER, hot_windows)
+    return timeline.running(rank=position()).rows
 
 
 def _limits() -> dict[str, Column]:

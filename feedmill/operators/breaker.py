stream_breaker: work out a rewind once, from summaries per API

Symptom: stream_breaker read 20.0 million rows and shuffled 167 MB to follow 1.2 million requests.
Evidence: The clocks, the test for late rows, the list of rewinds and the search for hot APIs each scanned the batch. The earlier journal was scanned three times a rewind, and the history was shuffled row by row to find one state per API.
Fix: Summarise each batch per API in one pass and answer all four from that summary. Fetch the rows to redo once, and cut the history to one row per API and batch before its join. The other ordered streams share this code; their stored tables keep their form.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1220 -> 1151 s, shuffle 1.21 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.05 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 159 -> 151 MB; at 6 GB of input CPU 3783 -> 3200 s, shuffle 15.34 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 22.55 -> 12.12 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1473 -> 1389 s, shuffle 2.71 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.18 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 352 -> 168 MB.

@@ -69,6 +69,7 @@ def _replayed(
     recovery_seconds: int,
     options: DataFrame | None,
     *kept: str,
+    hot: HotKeys | None = None,
 ) -> Timeline:
     status = F.col("status_code")
     outcome = (
@@ -89,16 +90,20 @@ def _replayed(
     rows = rows.withColumns(inputs).select("api_id", *REQUEST_ORDER, *inputs, *kept)
     if resume_from is not None:
         rows = rows.unionByName(resume_from, allowMissingColumns=True)
-    timeline = Timeline.of(rows, ["api_id"], REQUEST_ORDER, HotKeys.find(log, ["api_id"]))
+    timeline = Timeline.of(rows, ["api_id"], REQUEST_ORDER, hot or HotKeys.find(log, ["api_id"]))
     return fold(timeline, breaker=machines.CircuitBreaker(tuple(inputs), threshold, pause))
 
 
 def running_states(
-    log: DataFrame, resume_from: DataFrame | None = None, options: DataFrame | None = None
+    log: DataFrame,
+    resume_from: DataFrame | None = None,
+    options: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The rows of `replay` with the `breaker_state`, and how often it has opened and blocked.
 
     `resume_from` holds the last row of each API from an earlier call; those rows are returned too.
+    Passing the log's `hot` APIs saves the scan that finds them.
     """
 
     def so_far(name: str, own_share: Column) -> Column:
@@ -108,7 +113,7 @@ def running_states(
         return F.when(F.isnull("breaker_state"), own_share).otherwise(F.col(name))
 
     return (
-        _replayed(log, resume_from, FAILURE_THRESHOLD, RECOVERY_SECONDS, options)
+        _replayed(log, resume_from, FAILURE_THRESHOLD, RECOVERY_SECONDS, options, hot=hot)
         .running(
             times_opened=Total(so_far("times_opened", has_opened().cast("int"))),
             blocked_requests=Total(so_far("blocked_requests", was_blocked().cast("int"))),

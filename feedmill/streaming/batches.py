@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StructType
 
 from feedmill.functions.times import MICROS_PER_MINUTE, period_number
 from feedmill.operators.extraction import sifted, without_copies
+from feedmill.operators.skew import HotKeys
 from feedmill.session import alongside, materialize, stored_bytes
 from feedmill.sinks.deltas import Deltas
 from feedmill.sinks.tables import Snapshots, append_new, exists, write_text_once
@@ -181,12 +182,20 @@ class Rewind:
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch, with its share of the stream's sinks and state."""
+    """One micro-batch, with its share of the stream's sinks and state.
+
+    In an ordered stream, `sizes` has counts of `rows` that add up to those of each API.
+    """
 
     rows: DataFrame
     number: int
     run: StreamRun
     rewind: Rewind | None = None
+    sizes: DataFrame | None = None
+
+    def hot_apis(self) -> HotKeys:
+        """The APIs that are too large for one task in this batch of an ordered stream."""
+        return HotKeys.find(self.sizes, ["api_id"], weight=F.col("rows"))
 
     def append(
         self, sink: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
@@ -227,10 +236,14 @@ class Batch:
         numbered = rows.withColumn("batch", F.lit(self.number))
         return self.save_state(f"{name}_history", numbered).drop("batch")
 
-    def recall(self, name: str) -> DataFrame | None:
+    def recall(
+        self, name: str, needed: Callable[[DataFrame], DataFrame] = lambda history: history
+    ) -> DataFrame | None:
         """Like `state`, but a rewound API has the rows of its history that precede its late row.
 
         These include all that the state then held, and maybe older rows and repeats of them.
+        `needed` picks among them before the void ones are taken out, which may take a shuffle. It
+        sees the `batch` of each row and the late row of its API, `since`.
         """
         if self.rewind is None:
             return self.state(name)
@@ -241,7 +254,7 @@ class Batch:
         if first:
             start = self.snapshots(name).latest(latest.schema, before=first)
             history = history.union(start.withColumn("batch", F.lit(first - 1)))
-        before = history.join(apis, "api_id").where(F.struct(*order) < F.col("since"))
+        before = needed(history.join(apis, "api_id").where(F.struct(*order) < F.col("since")))
         valid = _not_redone(before, self.earlier("redone", self.rows.select(order[1]), first))
         return latest.join(apis, "api_id", "left_anti").unionByName(valid.select(*latest.columns))
 
@@ -254,43 +267,58 @@ class Batch:
         return Snapshots(self.rows.sparkSession, f"{self.run.output_dir}/{name}")
 
 
-@dataclass(frozen=True)
 class _Clocks:
     """The event-time clock of each API around one batch; see `StreamRun.start_ordered`."""
 
-    batch: Batch
-    order: tuple[str, str]
-    is_shared: bool
+    def __init__(self, batch: Batch, order: tuple[str, str], is_shared: bool):
+        self.batch, self.order, self.is_shared = batch, order, is_shared
+        self.summary = materialize(self._per_api())
 
     def advance(self) -> None:
         """Publish the `clocks` after this batch."""
-        clocks = self.batch.rows.select("api_id", F.struct(*self.order).alias("clock"))
-        if self.batch.number:
-            clocks = clocks.union(self._before(self.batch.number))
-        self.batch.save_state("clocks", clocks.groupBy("api_id").agg(F.max("clock").alias("clock")))
+        self.batch.save_state("clocks", self.summary.selectExpr("api_id", "next_clock AS clock"))
 
     def rewound(self) -> Batch:
         """The batch with the earlier rows that follow its late ones, whose ids go to `redone`."""
-        batch, place = self.batch, F.struct(*self.order)
+        sizes, place = self.summary.select("api_id", "rows"), F.struct(*self.order)
+        batch = replace(self.batch, sizes=sizes)
         if batch.number == 0:
             return batch
-        firsts = batch.rows.groupBy("api_id").agg(F.min(place).alias("since"))
-        if (late := self._late(firsts, batch.number)).isEmpty():
+        if (late := self._late(self.summary, batch.number).select("api_id", "since")).isEmpty():
             return batch
         apis, first = batch.append("rewinds", late, ["api_id"]), batch.number - 1
         while first > 0 and not self._late(apis, first).isEmpty():
             first = max(0, 2 * first - batch.number)
         journal = batch.earlier("journal", batch.rows, first).join(apis, "api_id")
-        again = journal.where(place > F.col("since")).select(*batch.rows.columns)
+        again = materialize(journal.where(place > F.col("since")).select(*batch.rows.columns))
         batch.append("redone", again.select(self.order[1]), self.order[1:])
-        return replace(batch, rows=batch.rows.union(again), rewind=Rewind(apis, self.order, first))
+        return replace(
+            batch,
+            rows=batch.rows.union(again),
+            rewind=Rewind(apis, self.order, first),
+            sizes=sizes.union(again.select("api_id", F.lit(1))),
+        )
+
+    def _per_api(self) -> DataFrame:
+        """Each API's clock before and after the batch, and the first and the number of its rows."""
+        batch, place, is_new = self.batch, F.struct(*self.order), F.col("is_new")
+        rows = batch.rows.select("api_id", *self.order, F.lit(True).alias("is_new"))
+        if batch.number:
+            rows = rows.union(self._before(batch.number).select("api_id", "clock.*", F.lit(False)))
+        return rows.groupBy("api_id").agg(
+            F.max(F.when(~is_new, place)).alias("clock"),
+            F.max(place).alias("next_clock"),
+            F.min(F.when(is_new, place)).alias("since"),
+            F.count_if(is_new).alias("rows"),
+        )
 
     def _late(self, apis: DataFrame, number: int) -> DataFrame:
         """The APIs whose clock had passed `since` when the batch of this number began."""
         clocks = self._before(number)
         if self.is_shared:
             return apis.where(F.col("since") < clocks.agg(F.max("clock")).scalar())
-        return apis.join(clocks, "api_id").where("since < clock").drop("clock")
+        timed = apis if "clock" in apis.columns else apis.join(clocks, "api_id")
+        return timed.where("api_id IS NOT NULL AND since < clock")
 
     def _before(self, number: int) -> DataFrame:
         schema = "api_id BIGINT, clock STRUCT<{}: TIMESTAMP, {}: BIGINT>".format(*self.order)

@@ -59,17 +59,20 @@ def drop_redeliveries(
 
     The state `recent` holds the kept identities whose window is still open, and no others.
     """
+    micros, length = F.unix_micros("emitted_at"), window // timedelta(microseconds=1)
+
+    def still_open(history: DataFrame) -> DataFrame:
+        """A window that had closed before its API's late record can drop none from there on."""
+        return history.where(micros > F.unix_micros("since.emitted_at") - length)
 
     def handle(batch: Batch) -> None:
-        recent, fresh = batch.recall("recent"), materialize(changes.identities(batch.rows))
-        marked = changes.mark_redeliveries(
-            fresh if recent is None else fresh.unionByName(recent), window
-        )
+        recent, fresh = batch.recall("recent", still_open), changes.identities(batch.rows)
+        identified = materialize(fresh if recent is None else fresh.unionByName(recent))
+        marked = changes.mark_redeliveries(identified, window)
         kept = batch.remember("recent", marked.where(F.isnull("duplicate_of")).drop("duplicate_of"))
         rows = batch.rows.join(kept.select("record_id", "record_key"), "record_id")
         batch.append("kept", rows, ["record_id"])
-        micros = F.unix_micros("emitted_at")
-        oldest_open = kept.agg(F.max(micros)).scalar() - window // timedelta(microseconds=1)
+        oldest_open = kept.agg(F.max(micros)).scalar() - length
         batch.save_state("recent", kept.where(micros > oldest_open))
 
     return run.start_ordered(records, *RECORD_ORDER, handle, wide=True, forgets=True)

@@ -9,8 +9,8 @@ import pytest
 from feedmill.operators import breaker, throttling
 from feedmill.operators.skew import HOT_KEY_ROWS
 from feedmill.sinks.tables import Snapshots
-from feedmill.sources.tables import REQUESTS
-from feedmill.streaming import requests
+from feedmill.sources.tables import RECORDS, REQUESTS
+from feedmill.streaming import records, requests
 from tests.awkward import START
 from tests.support import assert_same_rows, rows_of, setting, table
 from tests.test_streams import feed
@@ -103,3 +103,29 @@ def test_a_late_request_without_an_api_rewinds_nothing(spark, tmp_path):
     assert not (tmp_path / "out" / "rewinds").exists()
     clocks = Snapshots(spark, f"{tmp_path}/out/clocks").latest()
     assert rows_of(clocks.select("api_id", "clock.request_id")) == [(None, 3)]
+
+
+def test_a_rewind_recalls_only_open_windows_and_only_once(spark, tmp_path):
+    def delivered(*rows):
+        rows = [
+            (record_id, api_id, None, None, payload, START + timedelta(minutes=minute))
+            for record_id, api_id, payload, minute in rows
+        ]
+        return table(spark, rows + rows[:1], RECORDS.schema).coalesce(1)
+
+    # The payloads, the broken one included, are made up for the test.
+    a, b, c, broken = '{"id": "a"}', '{"id": "b"}', '{"id": "c"}', '{"id": '
+    parts = [
+        delivered((1, 1, a, 0), (2, 1, b, 140), (3, 1, c, 141), (4, 1, b, 230), (5, None, a, 225)),
+        delivered((6, 1, b, 200), (7, 1, c, 200), (8, None, a, 226), (9, 1, None, 201)),
+        delivered(),
+        # These go back to a window that the rewind before had no need of.
+        delivered((10, 1, a, 59), (11, 1, a, 60), (12, 1, broken, 61), (6, 1, b, 200)),
+    ]
+    with counted_reads(spark) as reads:
+        run = feed(spark, RECORDS, parts, records.drop_redeliveries, tmp_path)
+    kept = [(1, "a"), (2, "b"), (3, "c"), (5, "a"), (6, "b"), (9, None), (11, "a"), (12, None)]
+    assert_same_rows(rows_of(run.sink(spark, "kept", "record_id BIGINT, record_key STRING")), kept)
+    history = Snapshots(spark, f"{tmp_path}/out/recent_history").latest(before=2)
+    assert sorted(rows_of(history.select("record_id"))) == [(3,), (5,), (6,), (9,)]
+    assert reads["recent/v0000000002"] == 1
